@@ -148,7 +148,7 @@ def round_trips(classified: DataFrame) -> DataFrame:
         "sum(IF(buy_sent, ticks, 1)) AS tick_count",
         "max(IF(buy_sent, best, last_price)) AS best_price",
         "min(IF(buy_sent, worst, last_price)) AS worst_price",
-        "max_by(IF(buy_sent, final, last_price), 2 * block + int(sell_sent)) AS valued_at",
+        "max_by(IF(buy_sent, final, last_price), struct(block, turn_no)) AS valued_at",
     )
     return (
         resolved.where("buy_sent OR side = 'sell'")
