@@ -46,12 +46,12 @@ def session_name(ts: str, sessions: Sequence[Session]) -> Column:
 
 def minute_of_day(ts: str) -> str:
     """Whole minutes since midnight."""
-    return f"(pmod({epoch_seconds(ts)}, 86400) DIV 60)"
+    return f"(hour({ts}) * 60 + minute({ts}))"
 
 
 def epoch_seconds(ts: str) -> str:
-    """Whole seconds on the local clock since the start of year 1, so never negative."""
-    return f"bigint({ts} - TIMESTAMP_NTZ '0001-01-01 00:00:00')"
+    """Whole seconds on the local clock since the start of 1900."""
+    return f"bigint({ts} - TIMESTAMP_NTZ '1900-01-01 00:00:00')"
 
 
 def minute_start(ts: str) -> str:
@@ -66,4 +66,4 @@ def time_text(ts: str) -> str:
 
 def date_text(day: str) -> str:
     """A date as dd/MM/yyyy."""
-    return f"array_join(reverse(split(string({day}), '-')), '/')"
+    return f"date_format({day}, 'dd/MM/yyyy')"

@@ -1,17 +1,22 @@
 """Pick elements out of flat HTML with regular expressions, as Spark SQL text.
 
-Tag case and attributes don't matter and only closed elements count. An element nested in
-another of its own kind is not supported.
+Tag case and attributes don't matter. An element counts only if it is closed before another of
+its kind opens, so of nested elements of one kind only the innermost are found.
 """
 
 import re
 
 _TAG = "<[^>]*>"
-_FIRST_TBODY = r"(?is)\A(?>.*?<tbody\b[^>]*>)((?>.*?(?=</?tbody\b)))</tbody\s*>"
 
 
-def _element(tag: str, attributes: str = "[^>]*") -> str:
-    return rf"(?is)<{tag}\b{attributes}>(.*?)</{tag}\s*>"
+def _until(tag_start: str) -> str:
+    """Everything before the next tag that starts so. It never backtracks, however long the page."""
+    return f"(?:[^<]++|<(?!{tag_start}))*+"
+
+
+def _element(tag: str, attributes: str = "[^>]*+") -> str:
+    content = _until(rf"/?{tag}\b")
+    return rf"(?i)<{tag}\b{attributes}>({content})</{tag}\s*>"
 
 
 def elements(html: str, tag: str) -> str:
@@ -28,7 +33,8 @@ def divs(html: str, css_class: str) -> str:
 
 def table_rows(html: str) -> str:
     """The rows of the first tbody; none if it is missing or never closed."""
-    return elements(f"regexp_extract({html}, r'{_FIRST_TBODY}')", "tr")
+    first_body = r"(?i)\A" + _until(r"tbody\b") + _element("tbody")
+    return elements(f"regexp_extract({html}, r'{first_body}')", "tr")
 
 
 def without_tags(html: str) -> str:

@@ -3,9 +3,9 @@
 from barsieve.functions.exact import UNIT, rounded_ratio, to_units
 
 
-def plain(value: str) -> str:
-    """A number without exponent or grouping, or ``n/a`` when it is missing."""
-    return f"coalesce(format_number({value}, '0.################'), 'n/a')"
+def plain(value: str, missing: str = "n/a") -> str:
+    """A number without exponent or grouping."""
+    return f"coalesce(format_number({value}, '0.################'), '{missing}')"
 
 
 def _one_place(value: str) -> str:

@@ -12,6 +12,11 @@ from barsieve.sources.inputs import read_input
 from barsieve.sources.pages import quote_ticks
 from barsieve.sources.store import SnapshotTable
 from barsieve.streaming.alerts import IntradayMonitor
+from barsieve.streaming.quotes import SilentRecorder
+
+
+def _live_watchlist(spark: SparkSession, input_dir: str) -> Watchlist:
+    return Watchlist.from_log(read_input(spark, input_dir, "signal_log")).pinned()
 
 
 def open_monitor(
@@ -25,12 +30,17 @@ def open_monitor(
         spark,
         state_dir,
         outbox_dir,
-        watchlist=Watchlist.from_log(read_input(spark, input_dir, "signal_log")).pinned(),
+        watchlist=_live_watchlist(spark, input_dir),
         subscribers=materialize(current_subscribers(read_input(spark, input_dir, "subscribers"))),
         logged=read_input(spark, input_dir, "tick_log"),
     )
 
 
+def open_recorder(spark: SparkSession, input_dir: str, state_dir: str) -> SilentRecorder:
+    """The monitor's silent twin, for the signal history in ``input_dir``."""
+    return SilentRecorder(spark, state_dir, _live_watchlist(spark, input_dir))
+
+
 def open_tick_log(inherited: DataFrame, folder: str) -> SnapshotTable:
     """The table ``tick_log``. On first use it starts from the ``inherited`` rows."""
     table = SnapshotTable(inherited.sparkSession, f"{folder}/tick_log", INPUT_TABLES["tick_log"])

@@ -14,19 +14,22 @@ from pyspark.sql import functions as F
 from barsieve.functions.clock import epoch_seconds
 from barsieve.functions.exact import price_return, rounded_percent, to_units
 from barsieve.functions.messages import ALERT_MESSAGE
+from barsieve.functions.select import EARLIER, SO_FAR
 from barsieve.operators.ticks import each_once
 from barsieve.runtime import materialize, shuffle_partitions
-from barsieve.schemas import PAIR
+from barsieve.schemas import PAIR, names
 
 ALERT = """seq bigint, preset string, symbol string, ts timestamp_ntz, alert_no bigint, side string,
     last_price double, stop_price double, stop_pct double"""
+OUTBOX = """subscriber_id string, seq bigint, destination string, symbol string, preset string,
+    ts timestamp_ntz, side string, last_price double, stop_price double, stop_pct double,
+    message string"""
 ALERT_INPUTS = (*PAIR, "seq", "ts", "last_price", "breakout_l", "signal_label")
 
 # A pair without a past counts as having sold, so that it cannot sell before it has bought.
 NEW_PAIR_FLAGS = {"buy_sent": False, "sell_sent": True}
 
-EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-EARLIER_BLOCKS = f"(PARTITION BY symbol, preset ORDER BY block {EARLIER_ROWS})"
+EARLIER_BLOCKS = f"(PARTITION BY symbol, preset ORDER BY block {EARLIER})"
 
 _TRADING_DAY_SECONDS = 6 * 3600
 
@@ -43,9 +46,9 @@ def mark_turns(ticks: DataFrame, order: Sequence[str]) -> DataFrame:
     ``turn_no`` counts the block's turns so far.
     """
     in_block = f"PARTITION BY symbol, preset, block ORDER BY {', '.join(order)}"
-    previous = f"last(signal_label, true) OVER ({in_block} {EARLIER_ROWS})"
+    previous = f"last(signal_label, true) OVER ({in_block} {EARLIER})"
     turn = f"signal_label IS NOT NULL AND NOT signal_label <=> {previous} AS turn"
-    turn_no = f"count_if(turn) OVER ({in_block} ROWS UNBOUNDED PRECEDING) AS turn_no"
+    turn_no = f"count_if(turn) OVER ({in_block} {SO_FAR}) AS turn_no"
     return ticks.selectExpr("*", turn).selectExpr("*", turn_no)
 
 
@@ -107,7 +110,7 @@ def with_message(alerts: DataFrame) -> DataFrame:
 def route_alerts(alerts: DataFrame, subscribers: DataFrame) -> DataFrame:
     """One message per alert and ``realtime`` subscriber of its preset, active or not."""
     listeners = subscribers.where("realtime").select("subscriber_id", "destination", "preset")
-    return with_message(alerts).join(listeners, "preset")
+    return with_message(alerts).join(listeners, "preset").select(names(OUTBOX))
 
 
 def replay_alerts(classified: DataFrame) -> DataFrame:

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsieve.functions.exact import from_units, to_units
+from barsieve.functions.select import SO_FAR, WHOLE
 from barsieve.operators.bars import trailing_bars
+from barsieve.operators.indicators import ALL_BARS
 from barsieve.operators.scan import daily_rules
 from barsieve.operators.settings import Preset
 from barsieve.schemas import LEVELS, PRICES
@@ -27,8 +29,7 @@ CHART_INDICATORS = (
 CHART_KEY = "concat(preset, '_', symbol)"
 
 _CANDLE_DOWN = "open_price >= close_price"
-_WHOLE_SYMBOL = """(PARTITION BY symbol ORDER BY bar_date DESC
-    ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"""
+_WHOLE_SYMBOL = f"(PARTITION BY symbol ORDER BY bar_date DESC {WHOLE})"
 
 
 def _difference(high: str, low: str) -> str:
@@ -93,7 +94,7 @@ def zone_density(zones: DataFrame) -> DataFrame:
     One sweep over the edges replaces matching stretches with zones. It adds and removes whole
     volumes, not weights, so no rounding error is left behind by a zone that has ended.
     """
-    upwards = "(PARTITION BY symbol, kind ORDER BY price_from ROWS UNBOUNDED PRECEDING)"
+    upwards = f"(PARTITION BY symbol, kind ORDER BY price_from {SO_FAR})"
     return (
         zones.where("weight IS NOT NULL AND zone_low < zone_high")
         .selectExpr("*", "stack(2, zone_low, 1, zone_high, -1) AS (price_from, sign)")
@@ -132,11 +133,11 @@ def signal_charts(bars: DataFrame, presets: Sequence[Preset], profiles: DataFram
     The indicators are computed once, for the scan and the chart alike.
     """
     horizon = _with_volume_max(trailing_bars(bars))
-    verdict = """first(IF(eligible, signal_label, NULL))
-        OVER (PARTITION BY symbol, preset ORDER BY bar_date DESC ROWS UNBOUNDED PRECEDING)"""
+    verdict = f"""first(IF(eligible, signal_label, NULL))
+        OVER (PARTITION BY symbol, preset ORDER BY bar_date DESC {SO_FAR})"""
     titles = profiles.selectExpr("symbol", "upper(company) AS company", "market", "sector")
     return (
-        daily_rules(horizon, presets, CHART_INDICATORS, horizon=None)
+        daily_rules(horizon, presets, CHART_INDICATORS, ALL_BARS)
         .withColumn("signal_label", F.expr(verdict))
         .where("signal_label IS NOT NULL")
         .join(titles, "symbol")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsieve.functions.clock import epoch_seconds
+from barsieve.functions.select import EARLIER
 
 PERCENTILES = (10, 25, 50, 75, 90, 99)
 SPELL_GAP_SECONDS = 300
@@ -84,7 +85,7 @@ def spell_pieces(ticks: DataFrame, gap_seconds: int = SPELL_GAP_SECONDS) -> Data
 def join_spells(pieces: DataFrame, gap_seconds: int = SPELL_GAP_SECONDS) -> DataFrame:
     """Merge a symbol's spells that overlap or lie at most ``gap_seconds`` apart."""
     in_order = "PARTITION BY symbol ORDER BY first_ts"
-    reached = f"max(last_ts) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    reached = f"max(last_ts) OVER ({in_order} {EARLIER})"
     marked = pieces.selectExpr(
         "*", f"first_ts - {reached} > INTERVAL {gap_seconds} SECONDS AS after_gap"
     )

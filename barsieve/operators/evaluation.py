@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsieve.functions.exact import from_units, price_return, rounded_percent, to_units
+from barsieve.functions.select import BY_PAIR, EARLIER, SO_FAR
 from barsieve.operators.dates import AsOf
-from barsieve.operators.indicators import indicators
+from barsieve.operators.indicators import Scope, indicators
 from barsieve.operators.keyed import keep_first
 from barsieve.operators.ranking import number_rows
 from barsieve.operators.scan import with_tests
@@ -36,9 +37,8 @@ EVALUATION_INDICATORS = (
 ENTRY_RULE = ("sma_up", "sto_up", "gl_up", "above_mean")
 EXIT_RULE = ("sma_down", "gl_down", "value_ok", "price_ok")
 
-_BY_PAIR = "PARTITION BY symbol, preset ORDER BY bar_date"
-_SO_FAR = f"({_BY_PAIR} ROWS UNBOUNDED PRECEDING)"
-_BEFORE = f"({_BY_PAIR} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+_SO_FAR = f"({BY_PAIR} {SO_FAR})"
+_BEFORE = f"({BY_PAIR} {EARLIER})"
 
 
 def historical_signals(
@@ -46,7 +46,7 @@ def historical_signals(
 ) -> DataFrame:
     """Label each bar that ends 100 consecutive closes, from those 100 bars alone."""
     needed = [*EVALUATION_INDICATORS, *columns, "closes_seen"]
-    rows = indicators(bars, presets, needed, EVALUATION_HORIZON)
+    rows = indicators(bars, presets, needed, Scope(EVALUATION_HORIZON))
     evaluated = rows.where(f"closes_seen = {EVALUATION_HORIZON}")
     label = f"""CASE WHEN {" AND ".join(ENTRY_RULE)} THEN 'Entry'
         WHEN {" AND ".join(EXIT_RULE)} THEN 'Exit' END AS signal_label"""
@@ -62,7 +62,7 @@ def positions(signals: DataFrame) -> DataFrame:
         "*",
         f"last(signal_label = 'Entry', true) OVER {_SO_FAR} AS is_long",
         f"coalesce(last(signal_label = 'Entry', true) OVER {_BEFORE}, false) AS was_long",
-        f"coalesce(close - lag(close) OVER ({_BY_PAIR}), 0) AS move",
+        f"coalesce(close - lag(close) OVER ({BY_PAIR}), 0) AS move",
         f"first(close) OVER {_SO_FAR} AS first_close",
     )
 

@@ -7,6 +7,7 @@ turn the series that the preset picks into the rounded indicators.
 
 import re
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from decimal import Decimal
 from functools import reduce
 
@@ -30,6 +31,7 @@ from barsieve.operators.rolling import (
     formula,
     lag,
     lead,
+    newest,
     overall,
     recent,
     required,
@@ -37,7 +39,7 @@ from barsieve.operators.rolling import (
     so_far,
     with_series,
 )
-from barsieve.operators.settings import Preset
+from barsieve.operators.settings import LENGTHS, Preset
 
 # Lengths in bars that are the same under every preset.
 PERIODS = {"d": 1, "w": 5, "m": 20}
@@ -96,14 +98,38 @@ FORMULAS = {
 }
 
 
-def _over_horizon(function: str, series: Series, horizon: int | None) -> Series:
-    """An aggregate of the values that ``series`` has on the horizon's bars alone."""
-    if horizon is None:
-        return overall(function, series)
-    return recent(function, series, max(horizon - series.reach + 1, 1))
+@dataclass(frozen=True)
+class Scope:
+    """Which bars an indicator may look at, and at which bars its value is wanted.
 
+    Without a ``horizon``, averages, the maximum drawdown and the base of the changes refer to
+    all the symbol's bars. With one, every bar is judged as if it were the newest and only that
+    many bars had been loaded, so later bars never change it. With ``newest_only``, which is
+    cheaper, values hold for each symbol's newest bar alone.
+    """
+
+    horizon: int | None = None
+    newest_only: bool = False
+
+    def last(self, function: str, series: Series, length: int) -> Series:
+        """An aggregate of the last ``length`` values that no further window builds on."""
+        return (newest if self.newest_only else rolling)(function, series, length)
+
+    def all(self, function: str, series: Series) -> Series:
+        """An aggregate of the values that ``series`` has on the bars in scope alone."""
+        if self.horizon is None:
+            return overall(function, series)
+        return recent(function, series, max(self.horizon - series.reach + 1, 1))
+
+    def fits(self, series: Series) -> bool:
+        """Whether there can be enough bars in scope for ``series`` to have a value."""
+        return self.horizon is None or series.reach <= self.horizon
+
+
+ALL_BARS = Scope()
 
-def _bar_series(horizon: int | None) -> dict[str, Series]:
+
+def _bar_series(scope: Scope) -> dict[str, Series]:
     """The series that no preset affects, under the names that `FORMULAS` use."""
     day = formula("day", "unix_date(bar_date)")
     shares = formula("shares", "volume")
@@ -119,16 +145,16 @@ def _bar_series(horizon: int | None) -> dict[str, Series]:
         "future_day": lead(day, PERIODS["w"]),
         "value_hundredths": formula("value_hundredths", settle(value.name), value),
         "shares_short": shares_short,
-        "shares_long": rolling("sum", shares_short, VOLUME_LONG),
+        "shares_long": scope.last("sum", shares_short, VOLUME_LONG),
         "volume_peak": volume_peak,
         "prior_volume_peak": lag(volume_peak, 1),
     }
     for function in ("sum", "count"):
-        series[f"shares_{function}"] = _over_horizon(function, shares, horizon)
-        series[f"close_{function}"] = _over_horizon(function, CLOSE, horizon)
+        series[f"shares_{function}"] = scope.all(function, shares)
+        series[f"close_{function}"] = scope.all(function, CLOSE)
     for period, bars in PERIODS.items():
         past = series[f"past_{period}"] = lag(CLOSE, bars)
-        series[f"base_{period}"] = past if horizon else overall("last", past)
+        series[f"base_{period}"] = overall("last", past) if scope == ALL_BARS else past
         series[f"future_{period}"] = lead(CLOSE, bars)
     return series
 
@@ -164,7 +190,7 @@ def _fall(name: str, start: Series, places: int) -> Series:
     return formula(name, scaled_ratio(f"{start} - {LOW}", start.name, places + 2), start, LOW)
 
 
-def _preset_series(preset: Preset, horizon: int | None) -> dict[str, Series]:
+def _preset_series(preset: Preset, scope: Scope) -> dict[str, Series]:
     """The series that follow from a preset's lengths, under the names that `FORMULAS` use."""
     high_bars, low_bars = preset.breakout_high, preset.breakout_low
     top, bottom = rolling("max", HIGH, high_bars), rolling("min", LOW, low_bars)
@@ -173,8 +199,8 @@ def _preset_series(preset: Preset, horizon: int | None) -> dict[str, Series]:
     widest = rolling("max", _fall("spread", HIGH, 1), low_bars)
     coarse_fall, fine_fall = (_fall(f"fall{high_bars}_{places}", top, places) for places in (1, 2))
     return {
-        "short_sum": rolling("sum", CLOSE, preset.sma_short),
-        "long_sum": rolling("sum", CLOSE, preset.sma_long),
+        "short_sum": scope.last("sum", CLOSE, preset.sma_short),
+        "long_sum": scope.last("sum", CLOSE, preset.sma_long),
         "k_sum": k_sum,
         "d_sum": rolling("sum", k_sum, preset.sto_slow),
         "top": top,
@@ -183,12 +209,12 @@ def _preset_series(preset: Preset, horizon: int | None) -> dict[str, Series]:
         "peak": rolling("max", HIGH, low_bars),
         "ratio": ratio,
         "ratio_smoothed": rolling("sum", ratio, RATIO_SMOOTHING),
-        "ratio_sum": _over_horizon("sum", ratio, horizon),
-        "ratio_count": _over_horizon("count", ratio, horizon),
-        "recent_fall": rolling("max", coarse_fall, min(high_bars, DRAWDOWN_LIMIT)),
-        "deepest_fall": _over_horizon("max", fine_fall, horizon),
+        "ratio_sum": scope.all("sum", ratio),
+        "ratio_count": scope.all("count", ratio),
+        "recent_fall": scope.last("max", coarse_fall, min(high_bars, DRAWDOWN_LIMIT)),
+        "deepest_fall": scope.all("max", fine_fall),
         "widest": widest,
-        "widest_sum": rolling("sum", widest, high_bars),
+        "widest_sum": scope.last("sum", widest, high_bars),
     }
 
 
@@ -197,48 +223,42 @@ def _used_by(columns: Sequence[str], series: dict[str, Series]) -> dict[str, Ser
     return {name: value for name, value in series.items() if name in words}
 
 
-def _within(series: Series, horizon: int | None) -> str:
-    return "double(NULL)" if horizon and series.reach > horizon else series.name
-
-
-def _finish(rows: DataFrame, kept: list[str], picks: dict[str, str], columns: Sequence[str]):
-    picked = rows.selectExpr(*kept, *(f"nanvl({sql}, NULL) AS {name}" for name, sql in picks.items()))
-    return picked.selectExpr(*kept, *(f"{FORMULAS[name]} AS {name}" for name in columns))
+def _finish(
+    rows: DataFrame, kept: list[str], inputs: dict[str, str], columns: Sequence[str]
+) -> DataFrame:
+    named = rows.selectExpr(*kept, *(f"nanvl({inputs[name]}, NULL) AS {name}" for name in inputs))
+    return named.selectExpr(*kept, *(f"{FORMULAS[name]} AS {name}" for name in columns))
 
 
 def bar_indicators(bars: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add those ``columns`` of `FORMULAS` that need no preset, such as changes and volumes."""
-    series = _used_by(columns, _bar_series(None))
-    picks = {name: value.name for name, value in series.items()}
-    return _finish(with_series(bars, list(series.values())), bars.columns, picks, columns)
+    series = _used_by(columns, _bar_series(ALL_BARS))
+    inputs = {name: value.name for name, value in series.items()}
+    return _finish(with_series(bars, list(series.values())), bars.columns, inputs, columns)
 
 
 def indicators(
-    bars: DataFrame, presets: Sequence[Preset], columns: Sequence[str], horizon: int | None = None
+    bars: DataFrame, presets: Sequence[Preset], columns: Sequence[str], scope: Scope = ALL_BARS
 ) -> DataFrame:
     """One row per bar and preset, with the named ``columns`` of `FORMULAS`.
 
     ``bars`` are unique per symbol and date. The rows keep their columns and gain the preset's
     name and settings, with ``min_value_m`` in millions.
-
-    Without a ``horizon``, averages, the maximum drawdown and the base of the changes refer to
-    all the symbol's bars. With one, every bar is judged as if it were the newest and only that
-    many bars had been loaded, so later bars never change it.
     """
     if not presets:
         placeholder = Preset("", 0, 0, 0, 1, 1, 1, 1, 1, 1)
-        return indicators(bars, [placeholder], columns, horizon).limit(0)
-    passes = [_one_pass(bars, group, columns, horizon) for group in _groups(presets, columns, horizon)]
+        return indicators(bars, [placeholder], columns, scope).limit(0)
+    passes = [_one_pass(bars, group, columns, scope) for group in _groups(presets, columns, scope)]
     return reduce(DataFrame.union, passes)
 
 
 def _groups(
-    presets: Sequence[Preset], columns: Sequence[str], horizon: int | None
+    presets: Sequence[Preset], columns: Sequence[str], scope: Scope
 ) -> Iterator[dict[Preset, dict[str, Series]]]:
     """Presets and their series, in groups that keep a pass's rows and plan of bounded width."""
-    group, names = {}, set()
+    group, names, shared = {}, set(), _bar_series(scope)
     for preset in presets:
-        series = _used_by(columns, _preset_series(preset, horizon))
+        series = _used_by(columns, shared | _preset_series(preset, scope))
         needed = required(series.values()).keys()
         if group and len(names | needed) > MAX_SERIES_PER_PASS:
             yield group
@@ -248,7 +268,7 @@ def _groups(
     yield group
 
 
-def _settings(preset: Preset) -> dict[str, str]:
+def _settings(preset: Preset) -> dict[str, object]:
     """SQL constants for a preset. The name is spelled in hex, so it needs no quoting."""
     millions = float(Decimal(str(preset.min_value)).scaleb(-6))
     return {
@@ -256,37 +276,28 @@ def _settings(preset: Preset) -> dict[str, str]:
         "min_value_m": f"double('{millions}')",
         "price_min": f"double('{preset.price_min}')",
         "price_max": f"double('{preset.price_max}')",
-        "sma_short": f"{preset.sma_short}",
-        "sma_long": f"{preset.sma_long}",
-        "breakout_high": f"{preset.breakout_high}",
-        "sto_slow": f"{preset.sto_slow}",
+        **{length: getattr(preset, length) for length in LENGTHS},
     }
 
 
-def _pick(choices: list[str]) -> str:
-    """The choice at position ``preset_no``, naming each distinct one once."""
-    positions: dict[str, list[str]] = {}
-    for position, choice in enumerate(choices):
-        positions.setdefault(choice, []).append(str(position))
-    *others, (last, _) = positions.items()
-    cases = [f"WHEN preset_no IN ({', '.join(found)}) THEN {choice}" for choice, found in others]
-    return f"CASE {' '.join(cases)} ELSE {last} END" if cases else last
-
-
 def _one_pass(
-    bars: DataFrame,
-    group: dict[Preset, dict[str, Series]],
-    columns: Sequence[str],
-    horizon: int | None,
+    bars: DataFrame, group: dict[Preset, dict[str, Series]], columns: Sequence[str], scope: Scope
 ) -> DataFrame:
-    shared, own = _used_by(columns, _bar_series(horizon)), list(group.values())
-    wide = with_series(bars, [value for series in (shared, *own) for value in series.values()])
-
-    settings = [_settings(preset) for preset in group]
-    structs = [", ".join(f"{sql} AS {name}" for name, sql in row.items()) for row in settings]
-    numbered = ", ".join(f"struct({no} AS preset_no, {row})" for no, row in enumerate(structs))
-    picks = {name: _within(series, horizon) for name, series in shared.items()}
-    for name in own[0]:
-        picks[name] = _pick([_within(series[name], horizon) for series in own])
-    repeated = wide.selectExpr("*", f"inline(array({numbered}))")
-    return _finish(repeated, [*bars.columns, *settings[0]], picks, columns)
+    """Compute the group's series into one array per bar, and let each preset index it."""
+    used = [series for inputs in group.values() for series in inputs.values()]
+    wanted = {series.name: series for series in used if scope.fits(series)}
+    slots = {name: slot for slot, name in enumerate(wanted)}
+    packed = with_series(bars, list(wanted.values())).selectExpr(
+        *bars.columns, f"CAST(array({', '.join(slots)}) AS array<double>) AS series"
+    )
+
+    structs = []
+    for preset, inputs in group.items():
+        places = {f"{name}_slot": slots.get(series.name, -1) for name, series in inputs.items()}
+        fields = [f"{value} AS {name}" for name, value in (_settings(preset) | places).items()]
+        structs.append(f"struct({', '.join(fields)})")
+    repeated = packed.selectExpr("*", f"inline(array({', '.join(structs)}))")
+
+    preset, inputs = next(iter(group.items()))
+    picks = {name: f"get(series, {name}_slot)" for name in inputs}
+    return _finish(repeated, [*bars.columns, *_settings(preset)], picks, columns)

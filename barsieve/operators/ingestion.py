@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from barsieve.operators.bars import SCAN_HORIZON
 from barsieve.operators.keyed import keep_first, keep_last
+from barsieve.runtime import shuffle_partitions
 from barsieve.schemas import PRICES, PROFILE_RECORD, names
 from barsieve.sources import pages
 
@@ -38,8 +39,12 @@ def load_attempts(profiles: DataFrame, history_pages: DataFrame) -> DataFrame:
 
 
 def loaded_bars(attempts: DataFrame) -> DataFrame:
-    """The bars on the attempts' pages. Of a repeated date the topmost row wins."""
-    bars = keep_first(pages.history_bars(attempts), ["symbol", "bar_date"], ["row_index"])
+    """The bars on the attempts' pages. Of a repeated date the topmost row wins.
+
+    Pages are shuffled instead of their bars, which also spreads the parsing over all tasks.
+    """
+    spread = attempts.repartition(shuffle_partitions(attempts.sparkSession), "symbol")
+    bars = keep_first(pages.history_bars(spread), ["symbol", "bar_date"], ["row_index"])
     day_no = f"{SCAN_HORIZON - 1} - row_index AS day_no"
     return bars.selectExpr("symbol", "bar_date", day_no, *PRICES, "adj_close", "volume")
 

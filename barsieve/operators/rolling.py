@@ -19,8 +19,10 @@ from operator import attrgetter
 
 from pyspark.sql import DataFrame
 
+from barsieve.functions.select import BY_SYMBOL, SO_FAR, WHOLE
+
 _GAP = "double('nan')"
-_BY_SYMBOL = "PARTITION BY symbol ORDER BY bar_date"
+_NEUTRAL = {"sum": "0D", "count": "0D", "max": "double('-inf')"}
 _BLOCK = 5
 
 
@@ -44,13 +46,17 @@ class Series:
 
 def formula(name: str, sql: str, *inputs: Series) -> Series:
     """A value worked out within one bar, from its columns and the series ``inputs``."""
+    return _projection(name, f"coalesce({sql}, {_GAP})", *inputs)
+
+
+def _projection(name: str, sql: str, *inputs: Series) -> Series:
     passes, projections = max((series.step for series in inputs), default=(0, 0))
     reach = max((series.reach for series in inputs), default=1)
-    return Series(name, f"coalesce({sql}, {_GAP})", inputs, reach, (passes, projections + 1))
+    return Series(name, sql, inputs, reach, (passes, projections + 1))
 
 
 def _window(name: str, call: str, series: Series, frame: str = "", looks_back: int = 0) -> Series:
-    sql = f"{call} OVER ({_BY_SYMBOL} {frame})"
+    sql = f"{call} OVER ({BY_SYMBOL} {frame})"
     return Series(name, sql, (series,), series.reach + looks_back, (series.step[0] + 1, 0))
 
 
@@ -70,28 +76,27 @@ def lead(series: Series, bars: int) -> Series:
 def so_far(function: str, series: Series) -> Series:
     """An aggregate of the symbol's values up to this bar, with gaps as nulls."""
     call = f"{function}(nanvl({series}, NULL))"
-    return _window(f"{series}_{function}_so_far", call, series, "ROWS UNBOUNDED PRECEDING")
+    return _window(f"{series}_{function}_so_far", call, series, SO_FAR)
 
 
 def overall(function: str, series: Series) -> Series:
     """An aggregate of all the symbol's values, with gaps as nulls."""
     call = f"{function}(nanvl({series}, NULL))"
-    frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    return _window(f"{series}_{function}_overall", call, series, frame)
+    return _window(f"{series}_{function}_overall", call, series, WHOLE)
 
 
 def rolling(function: str, series: Series, length: int) -> Series:
     """The ``sum``, ``max`` or ``min`` of the last ``length`` values; missing unless all exist."""
     if function != "min":
         return _from_blocks(function, series, length, _GAP)
-    negated = formula(f"{series}_negated", f"-{series}", series)
+    negated = _projection(f"{series}_negated", f"-{series}", series)
     highest = _from_blocks("max", negated, length, _GAP)
-    return formula(f"{series}_min{length}", f"-{highest}", highest)
+    return _projection(f"{series}_min{length}", f"-{highest}", highest)
 
 
 def recent(function: str, series: Series, length: int) -> Series:
     """The ``sum``, ``count`` or ``max`` of whichever of the last ``length`` values exist."""
-    neutral = "double('-inf')" if function == "max" else "0D"
+    neutral = _NEUTRAL[function]
     term = f"IF(isnan({series}), {neutral}, {'1D' if function == 'count' else series})"
     terms = formula(f"{series}_to_{function}", term, series)
     if function != "max":
@@ -101,6 +106,19 @@ def recent(function: str, series: Series, length: int) -> Series:
     return replace(found, reach=series.reach)
 
 
+def newest(function: str, series: Series, length: int) -> Series:
+    """On every bar, the `rolling` ``sum`` or ``max`` of the symbol's newest bar.
+
+    One aggregate replaces all the lags, for callers that only keep that bar.
+    """
+    one = _projection("one", "1D")
+    place, size = so_far("count", one), overall("count", one)
+    term = f"IF({size} - {place} >= {length}, {_NEUTRAL[function]}, {series})"
+    name = f"{series}_newest_{function}{length}"
+    terms = _projection(name, f"IF({size} < {length}, {_GAP}, {term})", series, place, size)
+    return _window(f"{name}_overall", f"{function}({terms})", terms, WHOLE, length - 1)
+
+
 def _from_blocks(function: str, series: Series, length: int, before_start: str) -> Series:
     @cache
     def last(bars: int) -> Series:
@@ -114,7 +132,7 @@ def _from_blocks(function: str, series: Series, length: int, before_start: str)
         ]
         names = [part.name for part in parts]
         sql = " + ".join(names) if function == "sum" else f"greatest({', '.join(names)})"
-        return formula(f"{series}_{function}{bars}", sql, *parts)
+        return _projection(f"{series}_{function}{bars}", sql, *parts)
 
     return last(length)
 

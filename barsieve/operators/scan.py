@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsieve.operators.bars import MIN_BARS, SCAN_HORIZON, trailing_bars
-from barsieve.operators.indicators import PERIODS, indicators
+from barsieve.operators.indicators import PERIODS, Scope, indicators
 from barsieve.operators.ranking import ascending, descending, number_rows
 from barsieve.operators.settings import Preset
 from barsieve.runtime import materialize
@@ -97,14 +97,14 @@ def with_tests(rows: DataFrame, tests: Sequence[str]) -> DataFrame:
 
 
 def daily_rules(
-    bars: DataFrame, presets: Sequence[Preset], columns: Sequence[str], horizon: int | None
+    bars: DataFrame, presets: Sequence[Preset], columns: Sequence[str], scope: Scope
 ) -> DataFrame:
     """Every test, ``buy_score``, ``eligible`` and ``signal_label``, for each bar and preset.
 
     No bar before a symbol's 21st is eligible. The label is what the bar gets if it is eligible.
     """
     needed = list(dict.fromkeys([*columns, *_TESTED, "bar_no"]))
-    rows = indicators(bars, presets, needed, horizon)
+    rows = indicators(bars, presets, needed, scope)
     ups, downs = ([f"int({test})" for test in tests] for tests in (ENTRY_TESTS, EXIT_TESTS))
     return with_tests(rows, list(TESTS)).selectExpr(
         "*",
@@ -127,7 +127,7 @@ def explain_scan(
     bars: DataFrame, presets: Sequence[Preset], columns: Sequence[str] = ()
 ) -> DataFrame:
     """`daily_rules` at the newest bar, however old, of each symbol with enough bars."""
-    judged = daily_rules(trailing_bars(bars), presets, columns, horizon=None)
+    judged = daily_rules(trailing_bars(bars), presets, columns, Scope(newest_only=True))
     return judged.where(f"day_no = {SCAN_HORIZON - 1} AND bar_no >= {MIN_BARS}")
 
 
@@ -151,7 +151,7 @@ def ranked_run(signals: DataFrame, rec_date: Column) -> DataFrame:
 
 def backfill(bars: DataFrame, presets: Sequence[Preset], columns: Sequence[str]) -> DataFrame:
     """What `scan` would have returned on every past bar, in one pass over the history."""
-    return daily_rules(bars, presets, columns, SCAN_HORIZON).where("eligible")
+    return daily_rules(bars, presets, columns, Scope(SCAN_HORIZON)).where("eligible")
 
 
 def funnel(bars: DataFrame, presets: Sequence[Preset]) -> DataFrame:

@@ -14,8 +14,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barsieve.functions.select import BY_PAIR, BY_SYMBOL, SO_FAR, WHOLE, once
 from barsieve.operators.bars import SCAN_HORIZON
 from barsieve.operators.dates import calendar
+from barsieve.operators.indicators import Scope
 from barsieve.operators.scan import daily_rules
 from barsieve.operators.settings import LENGTHS, THRESHOLDS, Preset
 from barsieve.runtime import materialize, small_table
@@ -52,16 +54,14 @@ def with_returns_ahead(bars: DataFrame) -> DataFrame:
 
     Buying at a bar's close earns everything ahead of it, and selling gives up what is then left.
     """
-    by_symbol = "PARTITION BY symbol ORDER BY bar_date"
     price = "IF(close_price > 0, close_price, NULL)"
-    before = f"lag({price}) IGNORE NULLS OVER ({by_symbol})"
+    before = f"lag({price}) IGNORE NULLS OVER ({BY_SYMBOL})"
     position = "(dates_before + 1) / (dates_before + 1 + dates_after)"
     cases = " ".join(f"WHEN {position} <= {end} THEN '{name}'" for name, end in PERIOD_ENDS.items())
     sums = []
     for name in PERIOD_ENDS:
-        total = f"sum(IF(period = '{name}', daily, 0)) OVER ({by_symbol} ROWS BETWEEN"
-        total += " UNBOUNDED PRECEDING AND {})"
-        whole, so_far = total.format("UNBOUNDED FOLLOWING"), total.format("CURRENT ROW")
+        total = f"sum(IF(period = '{name}', daily, 0))"
+        whole, so_far = (f"{total} OVER ({BY_SYMBOL} {frame})" for frame in (WHOLE, SO_FAR))
         sums += [f"{whole} AS {name}_all", f"{whole} - {so_far} AS {name}_ahead"]
     return (
         bars.join(calendar(bars, "bar_date"), "bar_date")
@@ -84,14 +84,13 @@ def trade(bars: DataFrame, candidates: Sequence[Preset]) -> DataFrame:
         WHEN signal_label = 'Exit' OR close_price < prior_breakout_l THEN 0
         WHEN eligible AND signal_label = 'Entry' AND (close_price > breakout_mh
             OR close_price > breakout_l AND close_price < breakout_ml) THEN 1
-        END AS wants_long"""
-    was_long = "lag(wants_long, 1, 0) OVER (PARTITION BY symbol, preset ORDER BY bar_date)"
+        END"""
     earned = [F.expr(f"sum(bought * {name}_ahead) AS {name}") for name in PERIOD_ENDS]
     return (
-        daily_rules(bars, candidates, levels, SCAN_HORIZON)
-        .selectExpr("*", wants_long)
+        daily_rules(bars, candidates, levels, Scope(SCAN_HORIZON))
+        .selectExpr("*", once(wants_long, "wants_long"))
         .where("wants_long IS NOT NULL AND close_price > 0")
-        .selectExpr("*", f"wants_long - {was_long} AS bought")
+        .selectExpr("*", f"wants_long - lag(wants_long, 1, 0) OVER ({BY_PAIR}) AS bought")
         .groupBy("preset")
         .agg(F.expr("count_if(bought = 1) AS buys"), *earned)
     )

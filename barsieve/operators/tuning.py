@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsieve.functions.exact import mean_cents, rounded_percent, to_units
+from barsieve.functions.select import BY_PAIR, BY_SYMBOL, SO_FAR
 from barsieve.operators.evaluation import (
     ENTRY_RULE,
     EVALUATION_HORIZON,
@@ -55,16 +56,15 @@ def decision_points(bars: DataFrame, presets: Sequence[Preset]) -> DataFrame:
     ``totals[n]`` is the sum of the symbol's first n closes, so any moving average is a
     difference of two totals. Prices are in units; both arrays are bounded by the calendar.
     """
-    so_far = "(PARTITION BY symbol ORDER BY bar_date ROWS UNBOUNDED PRECEDING)"
     close = to_units("close_price")
     totals = (
-        bars.selectExpr("*", f"sum(coalesce({close}, 0)) OVER {so_far} AS total")
+        bars.selectExpr("*", f"sum(coalesce({close}, 0)) OVER ({BY_SYMBOL} {SO_FAR}) AS total")
         .groupBy("symbol")
         .agg(F.expr("sort_array(collect_list(struct(bar_date, total))).total AS totals"))
         .selectExpr("symbol", "array_prepend(totals, 0D) AS totals")
     )
-    enters, leaves = (" AND ".join(rule[1:]) for rule in (ENTRY_RULE, EXIT_RULE))
-    before = "lag(close) OVER (PARTITION BY symbol, preset ORDER BY bar_date)"
+    enters = " AND ".join(test for test in ENTRY_RULE if test != "sma_up")
+    leaves = " AND ".join(test for test in EXIT_RULE if test != "sma_down")
     point = f"struct(int(bar_no) AS bar_no, {enters} AS enters, close, before)"
     measures = (
         f"sort_array(collect_list(IF({enters} OR {leaves}, {point}, NULL))) AS points",
@@ -74,7 +74,7 @@ def decision_points(bars: DataFrame, presets: Sequence[Preset]) -> DataFrame:
     return (
         historical_signals(bars, presets, ["bar_no"])
         .selectExpr("*", f"{close} AS close")
-        .selectExpr("*", f"coalesce({before}, close) AS before")
+        .selectExpr("*", f"coalesce(lag(close) OVER ({BY_PAIR}), close) AS before")
         .groupBy(*PAIR)
         .agg(*map(F.expr, measures))
         .join(totals.hint("merge"), "symbol")

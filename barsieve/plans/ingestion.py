@@ -7,7 +7,7 @@ from barsieve.operators import bars, ingestion, settings
 from barsieve.plans.inputs import Inputs
 from barsieve.runtime import work_folder
 from barsieve.sources import bar_files, pages
-from barsieve.sources.inputs import read_input
+from barsieve.sources.inputs import read_input, read_pages
 
 
 def preset_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,12 +36,12 @@ def filter_universe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_history_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the daily bars on every fetched history page."""
-    return pages.history_bars(read_input(spark, data_dir, "history_pages"))
+    return pages.history_bars(read_pages(spark, data_dir, "history_pages"))
 
 
 def parse_quote_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn every readable quote page into one tick."""
-    return pages.quote_ticks(read_input(spark, data_dir, "quote_pages"))
+    return pages.quote_ticks(read_pages(spark, data_dir, "quote_pages"))
 
 
 def index_performance_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +77,14 @@ def read_daily_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return bar_files.read_daily_files(spark, f"{folder}/daily").drop("line_no")
 
 
+def export_daily_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each symbol's horizon as a daily CSV file, for tools that want files, and read back."""
+    folder = work_folder(spark, "daily-files")
+    horizon = Inputs(spark, data_dir).horizon().selectExpr("*", "close_price AS adj_close")
+    bar_files.write_daily_files(horizon, folder)
+    return bar_files.read_daily_files(spark, folder).drop("line_no")
+
+
 def read_vendor_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the folder of multi-year vendor CSV files as bars, finding columns by name."""
     return bar_files.read_vendor_files(spark, f"{Inputs(spark, data_dir).file_folder()}/vendor")

@@ -1,6 +1,6 @@
-"""DuckDB SQL for the queries of `barsieve.plans.ingestion` that read no markup or files."""
+"""DuckDB SQL for the queries of `barsieve.plans.ingestion` that start from typed tables."""
 
-from barsieve.plans.inputs_sql import CURRENT_PRESETS, CURRENT_SUBSCRIBERS, KEPT_BARS
+from barsieve.plans.inputs_sql import CURRENT_PRESETS, CURRENT_SUBSCRIBERS, HORIZON, KEPT_BARS
 
 PRESET_SNAPSHOT = f"WITH {CURRENT_PRESETS} SELECT * FROM current_presets"
 
@@ -14,6 +14,11 @@ BAR_STORE_REFRESH = f"""WITH {KEPT_BARS}
 SELECT symbol, bar_date, bar_id, open_price, high_price, low_price, close_price, volume
 FROM kept_bars"""
 
+EXPORT_DAILY_FILES = f"""WITH {HORIZON}
+SELECT symbol, bar_date, day_no, open_price, high_price, low_price, close_price,
+    close_price AS adj_close, volume
+FROM horizon"""
+
 BAR_QUALITY_AUDIT = f"""WITH {KEPT_BARS}, loaded AS (
     SELECT symbol, count(*) AS raw_rows, count(*) - count(bar_date) AS undated,
         count(DISTINCT bar_date) AS kept, min(bar_date) AS first_date, max(bar_date) AS last_date

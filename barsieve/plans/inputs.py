@@ -8,7 +8,7 @@ from barsieve.operators import history, ingestion, settings
 from barsieve.operators.bars import current_bars, trailing_bars
 from barsieve.operators.ticks import Watchlist
 from barsieve.runtime import work_folder
-from barsieve.sources.bar_files import unpack_files
+from barsieve.sources.archive import unpack_files
 from barsieve.sources.inputs import read_input
 
 
@@ -71,5 +71,5 @@ class Inputs:
     def file_folder(self) -> str:
         """A fresh folder that holds the archived bar files, in ``daily`` and ``vendor``."""
         folder = work_folder(self.spark, "bar-files")
-        unpack_files(self.table("bar_files"), folder)
+        unpack_files(self.table("bar_files"), folder, subfolders=("daily", "vendor"))
         return folder

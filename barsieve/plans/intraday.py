@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barsieve.functions import clock
 from barsieve.jobs import monitoring
 from barsieve.operators import alerts, coverage, tick_log, ticks
+from barsieve.operators.settings import current_subscribers
 from barsieve.plans.inputs import Inputs
 from barsieve.runtime import work_folder
 from barsieve.schemas import LEVELS, PAIR, names
@@ -49,6 +50,13 @@ def alert_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.with_message(alerts.replay_alerts(_classified_with_repeats(spark, data_dir)))
 
 
+def route_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Address the replayed alerts to the realtime subscribers, to check a live outbox against."""
+    raised = alerts.replay_alerts(_classified_with_repeats(spark, data_dir))
+    subscribers = current_subscribers(read_input(spark, data_dir, "subscribers"))
+    return alerts.route_alerts(raised, subscribers)
+
+
 def alert_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each buy alert with its sell and show what following them would have earned."""
     return alerts.round_trips(_classified_with_repeats(spark, data_dir))

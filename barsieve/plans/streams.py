@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barsieve.jobs.monitoring import open_monitor
+from barsieve.jobs.monitoring import open_monitor, open_recorder
 from barsieve.plans.inputs import Inputs
 from barsieve.runtime import work_folder
 from barsieve.sources.inputs import read_input
@@ -42,7 +42,8 @@ def stream_minute_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silent_recorder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track quotes and alert flags around the clock, with no session gate and no messages."""
-    return _watch(spark, data_dir, quotes.SilentRecorder)
+    recorder = open_recorder(spark, data_dir, work_folder(spark, "recorder"))
+    return replay(recorder, read_input(spark, data_dir, "ticks"), "seq")
 
 
 def stream_quote_board(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,11 +25,14 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
 def get_session(settings: dict[str, str] | None = None) -> SparkSession:
-    """The running session, or a new one with adaptive execution on and ``settings`` applied."""
+    """The running session, or a new one with `SESSION_DEFAULTS` and ``settings`` over them."""
     builder = SparkSession.builder.appName("barsieve")
     return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 

@@ -3,31 +3,28 @@
 As everywhere in Spark, files whose names start with a dot or an underscore are hidden.
 """
 
-import posixpath
-from collections.abc import Iterator
-
-import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsieve.functions import cells
+from barsieve.functions.clock import date_text
+from barsieve.functions.messages import plain
+from barsieve.functions.select import once
 from barsieve.operators.keyed import keep_last
-from barsieve.runtime import ship_with_tasks
-
-ship_with_tasks(__name__)
-
-# The fields of a daily file in order, and the headings that a vendor file may use.
-DAILY_FIELDS = (
-    "day_no",
-    "bar_date",
-    "open_price",
-    "high_price",
-    "low_price",
-    "close_price",
-    "adj_close",
-    "volume",
-)
+from barsieve.schemas import PRICES
+from barsieve.sources.archive import unpack_files
+
+# The headings of a daily file, in order, and those that a vendor file may have in any order.
+DAILY_HEADINGS = {
+    "day_no": "Day",
+    "bar_date": "Date",
+    "open_price": "Open",
+    "high_price": "High",
+    "low_price": "Low",
+    "close_price": "Close",
+    "adj_close": "adjClose",
+    "volume": "Volume",
+}
 VENDOR_HEADINGS = {
     "bar_date": "Date",
     "open_price": "Open",
@@ -57,9 +54,9 @@ def read_daily_files(spark: SparkSession, folder: str, suffix: str = ".csv") ->
     Fields may be quoted and hold thousands commas. Headers and cut lines are skipped; repeated
     dates all stay.
     """
-    schema = ", ".join(f"{name} string" for name in (*DAILY_FIELDS, "_corrupt_record"))
+    schema = ", ".join(f"{name} string" for name in (*DAILY_HEADINGS, "_corrupt_record"))
     parsed = F.from_csv("line", schema, {"escape": '"'})
-    value = {name: f"trim(replace(field.{name}, ','))" for name in DAILY_FIELDS}
+    value = {name: f"trim(replace(field.{name}, ','))" for name in DAILY_HEADINGS}
     return (
         _files(spark, folder, suffix)
         .selectExpr("symbol", "posexplode_outer(lines) AS (line_no, line)")
@@ -69,7 +66,7 @@ def read_daily_files(spark: SparkSession, folder: str, suffix: str = ".csv") ->
             "symbol",
             f"{cells.day_first_date('field.bar_date')} AS bar_date",
             f"{cells.whole_number(value['day_no'], kind='int')} AS day_no",
-            *(f"{cells.number(value[name])} AS {name}" for name in DAILY_FIELDS[2:-1]),
+            *(f"{cells.number(value[name])} AS {name}" for name in (*PRICES, "adj_close")),
             f"{cells.whole_number(value['volume'])} AS volume",
             "line_no",
         )
@@ -97,7 +94,7 @@ def read_vendor_files(spark: SparkSession, folder: str, suffix: str = ".BK.csv")
         .selectExpr("*", "split(lines[0], ',') AS header")
         .selectExpr("symbol", "lines", "size(header) AS width", *positions)
         .selectExpr("*", "posexplode_outer(lines) AS (line_no, line)")
-        .selectExpr("*", "explode(array(split(line, ','))) AS field")
+        .selectExpr("*", once("split(line, ',')", "field"))
         .where("line_no > 0 AND size(field) = width")
         .selectExpr("symbol", *values, "line_no")
         .where("bar_date IS NOT NULL")
@@ -105,38 +102,19 @@ def read_vendor_files(spark: SparkSession, folder: str, suffix: str = ".BK.csv")
     return keep_last(bars, ["symbol", "bar_date"], ["line_no"]).drop("line_no")
 
 
-def unpack_files(files: DataFrame, folder: str) -> None:
-    """Restore an archive table of ``file_path`` and ``body`` as files under ``folder``.
+def write_daily_files(bars: DataFrame, folder: str, suffix: str = ".csv") -> None:
+    """Write bars that have all `DAILY_HEADINGS` as one file per symbol, newest bar first.
 
-    Executors write the files, and a retried task writes the same bytes again. The ``daily``
-    and ``vendor`` subfolders exist afterwards even if the archive has nothing for them.
+    A missing value is a dash. A symbol that would make a hidden or a nested file raises.
     """
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = _file_system(folder)
-        for batch in batches:
-            targets = [_inside(root, path) for path in batch["file_path"].to_pylist()]
-            for parent in set(map(posixpath.dirname, targets)):
-                store.create_dir(parent)
-            for target, body in zip(targets, batch["body"], strict=True):
-                with store.open_output_stream(target, compression=None) as file:
-                    file.write(body.as_buffer())
-            yield batch.select(["file_path"])
-
-    store, root = _file_system(folder)
-    for subfolder in ("daily", "vendor"):
-        store.create_dir(f"{root}/{subfolder}")
-    files.mapInArrow(write, "file_path string").write.format("noop").mode("append").save()
-
-
-def _file_system(folder: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    scheme, colon, rest = folder.partition(":")
-    if not colon or "/" in scheme:
-        return pyarrow.fs.LocalFileSystem(), posixpath.abspath(folder)
-    return pyarrow.fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
-
-
-def _inside(root: str, relative: str) -> str:
-    if posixpath.isabs(relative) or ".." in relative.split("/"):
-        raise ValueError(f"archived path leaves its folder: {relative!r}")
-    return posixpath.join(root, relative)
+    fields = [
+        date_text(name) if name == "bar_date" else plain(name, missing="-")
+        for name in DAILY_HEADINGS
+    ]
+    line = f"struct(bar_date, concat_ws(',', {', '.join(fields)}) AS line)"
+    lines = F.expr(f"sort_array(collect_list({line}), false).line AS lines")
+    name = "IF(symbol RLIKE '^[._]|^$|/', raise_error('not a file name: ' || symbol), symbol)"
+    header = ",".join(DAILY_HEADINGS.values())
+    body = rf"concat_ws('\n', '{header}', lines, '') AS body"
+    symbols = bars.groupBy("symbol").agg(lines)
+    unpack_files(symbols.selectExpr(f"{name} || '{suffix}' AS file_path", body), folder)

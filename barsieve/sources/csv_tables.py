@@ -44,5 +44,6 @@ class CsvSnapshot(SnapshotTable):
 
 def fingerprint(rows: DataFrame) -> Row:
     """A row count and a checksum of all values, whatever their order and partitioning."""
-    checksum = "sum(CAST(xxhash64(*) AS decimal(38, 0))) AS checksum"
+    cells = ", ".join(f"`{name}` IS NULL, `{name}`" for name in rows.columns)
+    checksum = f"sum(CAST(xxhash64({cells}) AS decimal(38, 0))) AS checksum"
     return rows.selectExpr("count(*) AS row_count", checksum).first()

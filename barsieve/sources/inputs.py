@@ -10,6 +10,13 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(f"{folder}/{name}.parquet")
 
 
+def read_pages(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of pages for parsing. Markup packs so well that it may need spreading first."""
+    pages, cores = read_input(spark, folder, name), spark.sparkContext.defaultParallelism
+    too_few_splits = pages.rdd.getNumPartitions() * 2 <= cores
+    return pages.repartition(cores, "page_id") if too_few_splits else pages
+
+
 def stream_input(spark: SparkSession, inbox: str, name: str) -> DataFrame:
     """The Parquet files that arrive in ``inbox``, as a stream of rows of the table ``name``."""
     return spark.readStream.schema(INPUT_TABLES[name]).parquet(inbox)

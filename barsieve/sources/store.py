@@ -5,6 +5,7 @@ a new numbered subfolder and counts only once Spark has put its ``_SUCCESS`` mar
 job that stops half-way leaves the previous table readable. Nothing is ever deleted.
 """
 
+import math
 import re
 import uuid
 from dataclasses import dataclass, field
@@ -48,12 +49,11 @@ class _Versioned:
 class SnapshotTable(_Versioned):
     """A table whose content is its newest version."""
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table now, or one earlier version; typed and empty before the first write."""
+    def read(self, through: float = math.inf) -> DataFrame:
+        """The newest version up to ``through``; typed and empty before the first write."""
         versions = self.versions()
-        if version is not None:
-            return self._load([versions[version]])
-        return self._load([versions[max(versions)]] if versions else [])
+        newest = max((number for number in versions if number <= through), default=None)
+        return self._load([] if newest is None else [versions[newest]])
 
     def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Make ``rows`` the whole table and read it back. ``rows`` may derive from the table.

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from barsieve.functions.select import EARLIER
+from barsieve.functions.select import SO_FAR
 from barsieve.operators import alerts, tick_log
 from barsieve.operators.ticks import Watchlist, each_once, in_session
 from barsieve.runtime import shuffle_partitions, together
@@ -24,9 +24,6 @@ from barsieve.streaming.quotes import WatchingJob
 
 STATE = """symbol string, preset string, buy_sent boolean, sell_sent boolean, alerts bigint,
     last_ts timestamp_ntz, last_seq bigint"""
-OUTBOX = """subscriber_id string, seq bigint, destination string, symbol string, preset string,
-    ts timestamp_ntz, side string, last_price double, stop_price double, stop_pct double,
-    message string"""
 
 
 @contextmanager
@@ -45,26 +42,32 @@ def _arrival_blocks(ticks: DataFrame) -> DataFrame:
     return Bucketizer(splits=splits, inputCol="seq", outputCol="block").transform(ticks)
 
 
-def _fresh(labelled: DataFrame, block_ends: DataFrame, state: DataFrame) -> DataFrame:
+def _labelled(classified: DataFrame) -> DataFrame:
+    """The labelled ticks, once each, with the newest time that had arrived in their block."""
+    ticks = classified.where("signal_label IS NOT NULL").select(*alerts.ALERT_INPUTS, "block")
+    newest = f"max(ts) OVER (PARTITION BY symbol, preset, block ORDER BY seq {SO_FAR})"
+    return each_once(ticks).selectExpr("*", f"{newest} AS newest_in_block")
+
+
+def _fresh(labelled: DataFrame, state: DataFrame) -> DataFrame:
     """Drop ticks that an earlier batch has had, and ticks older than one that arrived before."""
-    carried = block_ends.join(state, list(PAIR), "left").selectExpr(
+    blocks = labelled.groupBy(*PAIR, "block").agg(F.max("ts").alias("block_ts"))
+    carried = blocks.join(state, list(PAIR), "left").selectExpr(
         *PAIR,
         "block",
         "last_seq",
         f"greatest(last_ts, max(block_ts) OVER {alerts.EARLIER_BLOCKS}) AS newest_before",
     )
-    newest_in_block = f"max(ts) OVER (PARTITION BY symbol, preset, block ORDER BY seq {EARLIER})"
     return (
-        labelled.selectExpr("*", f"{newest_in_block} AS newest_in_block")
-        .join(carried.hint("merge"), [*PAIR, "block"])
-        .where("ts = greatest(ts, newest_in_block, newest_before)")
+        labelled.join(carried.hint("merge"), [*PAIR, "block"])
+        .where("ts = greatest(newest_in_block, newest_before)")
         .where("last_seq IS NULL OR seq > last_seq")
-        .select(labelled.columns)
+        .select(*alerts.ALERT_INPUTS, "block")
     )
 
 
-def _next_state(state: DataFrame, block_ends: DataFrame, raised: DataFrame) -> DataFrame:
-    seen = block_ends.selectExpr(*PAIR, "block_ts AS last_ts", "block_seq AS last_seq")
+def _next_state(state: DataFrame, labelled: DataFrame, raised: DataFrame) -> DataFrame:
+    seen = labelled.selectExpr(*PAIR, "ts AS last_ts", "seq AS last_seq")
     sent = raised.selectExpr(
         *PAIR, "side = 'buy' AS buy_sent", "side = 'sell' AS sell_sent", "alert_no AS alerts"
     )
@@ -102,22 +105,18 @@ class AlertLatch(WatchingJob):
 
     def raise_alerts(self, ticks: DataFrame, batch_id: int) -> DataFrame:
         """Store the batch's alerts and the state after it, and return the alerts."""
-        unseeded = batch_id == 0 and 0 not in self.state.versions()
-        state = self.state.read().limit(0) if unseeded else self.state.read(batch_id)
-        classified = self.watchlist.classify(_arrival_blocks(ticks))
-        labelled = classified.where("signal_label IS NOT NULL").select(*alerts.ALERT_INPUTS, "block")
-        block_ends = labelled.groupBy(*PAIR, "block").agg(
-            F.max("ts").alias("block_ts"), F.max("seq").alias("block_seq")
-        )
-        marked = alerts.mark_turns(_fresh(each_once(labelled), block_ends, state), ["seq"])
-        with _cached(marked.where("turn")) as turns:
+        state = self.state.read(through=batch_id)
+        with (
+            _cached(_labelled(self.watchlist.classify(_arrival_blocks(ticks)))) as labelled,
+            _cached(alerts.mark_turns(_fresh(labelled, state), ["seq"]).where("turn")) as turns,
+        ):
             raised = (
                 alerts.raised_alerts(alerts.resolve_turns(turns, state))
                 .join(state.select(*PAIR, "alerts"), list(PAIR), "left")
                 .withColumn("alert_no", F.expr("alert_no + coalesce(alerts, 0)"))
             )
             stored = self.alerts.append(raised.select(names(alerts.ALERT)), batch_id)
-        self.state.replace(_next_state(state, block_ends, stored), batch_id + 1)
+            self.state.replace(_next_state(state, labelled, stored), batch_id + 1)
         return stored
 
     def read(self) -> DataFrame:
@@ -141,17 +140,18 @@ class IntradayMonitor(AlertLatch):
     ):
         super().__init__(spark, folder, watchlist)
         self.subscribers = subscribers
-        self.outbox = AppendTable(spark, outbox, OUTBOX)
+        self.outbox = AppendTable(spark, outbox, alerts.OUTBOX)
         self._logged = tick_log.stored_rows(logged)
         self._log = MergedTable(
             spark, f"{folder}/tick_log", self._logged.schema, tick_log.last_per_minute
         )
-        self.state.seed(tick_log.logged_flags(logged).selectExpr(*PAIR, *tick_log.FLAGS, "0L AS alerts"))
+        flags = tick_log.logged_flags(logged)
+        self.state.seed(flags.selectExpr(*PAIR, *tick_log.FLAGS, "0L AS alerts"))
 
     def process(self, ticks: DataFrame, batch_id: int) -> None:
         def alert() -> None:
             messages = alerts.route_alerts(self.raise_alerts(ticks, batch_id), self.subscribers)
-            self.outbox.append(messages.select(names(OUTBOX)), batch_id)
+            self.outbox.append(messages, batch_id)
 
         def log() -> None:
             rows = tick_log.new_rows(self.watchlist.classify(ticks), "seq")

@@ -71,7 +71,6 @@ class MergedTable:
 
     def read(self) -> DataFrame:
         """The table after all batches so far."""
-        compacted = max(self._base.versions(), default=None)
-        if compacted is None:
-            return self._merge(self._changes.read())
-        return self._merge(self._base.read(compacted).unionByName(self._changes.read(compacted)))
+        compacted = max(self._base.versions(), default=-1)
+        stored = self._base.read(through=compacted)
+        return self._merge(stored.unionByName(self._changes.read(after=compacted)))

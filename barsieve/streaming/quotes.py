@@ -1,7 +1,7 @@
 """Streaming jobs over quotes whose results don't depend on the order of arrival.
 
 A tick counts however late it is, and only once, so there is no watermark: the state store keeps
-every ``seq``. For long runs put it on RocksDB, as the command line does.
+every ``seq``. For long runs put it on RocksDB, as `barsieve.runtime.get_session` does.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -69,12 +69,20 @@ def stream_alert_latch(folder):
     return [row for row in _advance(_ticks(folder, "seq"), skip_stale=True) if row["side"]]
 
 
-def intraday_monitor(folder):
+def _addressed(folder, rows):
     listeners = tables.grouped((s for s in tables.subscribers(folder) if s["realtime"]), "preset")
-    rows = _advance(_ticks(folder, "seq"), table(folder, "tick_log"), skip_stale=True)
     return [person | row for row in rows if row["side"] for person in listeners[row["preset"],]]
 
 
+def route_alerts(folder):
+    return _addressed(folder, alert_replay(folder))
+
+
+def intraday_monitor(folder):
+    logged = table(folder, "tick_log")
+    return _addressed(folder, _advance(_ticks(folder, "seq"), logged, skip_stale=True))
+
+
 def quote_page_monitor(folder):
     ticks = ordered(sources.parse_quote_pages(folder), "ts page_id")
     return _advance(classify(folder, ticks), table(folder, "tick_log"))

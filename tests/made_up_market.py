@@ -46,7 +46,7 @@ class Market:
     def __init__(self, seed):
         self.chance = random.Random(seed)
         self.ids = count(7, 3)
-        lengths = {"S21": 21, "S20": 20, "9LIVES": 100, "Éclair": 60, HOT: 230}
+        lengths = {"S21": 21, "S20": 20, "9LIVES": 100, "Éclair": 60, HOT: 230, "A.B": 210}
         self.paths = {symbol: self._path(symbol, lengths.get(symbol, 135)) for symbol in SYMBOLS}
 
     def write(self, folder):
