@@ -33,14 +33,15 @@ def _backtest(args: argparse.Namespace) -> None:
 
 def _monitor(args: argparse.Namespace) -> None:
     """Follow a folder of ticks and put alerts in the subscribers' outbox."""
-    monitor = monitoring.open_monitor(get_session(), args.input, args.state, args.outbox)
+    spark = get_session()
+    monitor = monitoring.open_monitor(spark, args.input, args.state, args.outbox, args.signals)
     monitor.start(args.ticks, args.interval).awaitTermination()
     print(f"{monitor.read().count()} messages in {args.outbox}")
 
 
 def _record(args: argparse.Namespace) -> None:
     """Follow a folder of ticks around the clock and track alert flags without messages."""
-    recorder = monitoring.open_recorder(get_session(), args.input, args.state)
+    recorder = monitoring.open_recorder(get_session(), args.input, args.state, args.signals)
     recorder.start(args.ticks, args.interval).awaitTermination()
     print(f"{recorder.read().count()} pairs tracked in {args.state}")
 
@@ -79,6 +80,7 @@ def _parser() -> argparse.ArgumentParser:
         command("monitor", _monitor, "input", "ticks", "state", "outbox"),
         command("record", _record, "input", "ticks", "state"),
     ):
+        stream.add_argument("--signals", metavar="PATH", help="the evening job's signal_history")
         stream.add_argument("--interval", help="such as '30 seconds'; default: catch up and stop")
     query = command("query", _query, "input")
     query.add_argument("name", choices=QUERIES, metavar="name")

@@ -38,7 +38,7 @@ TRADING_SESSIONS = (
 )
 
 
-def session_name(ts: str, sessions: Sequence[Session]) -> Column:
+def session_name(ts: str, sessions: Sequence[Session] = TRADING_SESSIONS) -> Column:
     """The name of the first session that covers ``ts``, or null."""
     names = [F.when(F.expr(session.covers(ts)), session.name) for session in sessions]
     return F.coalesce(*names, F.lit(None).cast("string"))

@@ -7,6 +7,7 @@ its kind opens, so of nested elements of one kind only the innermost are found.
 import re
 
 _TAG = "<[^>]*>"
+_ENTITY_DECODER = "org.apache.commons.text.StringEscapeUtils"
 
 
 def _until(tag_start: str) -> str:
@@ -50,5 +51,5 @@ def digits(html: str) -> str:
 def text(html: str) -> str:
     """An element's text: tags removed and entities decoded by Commons Text, which Spark ships."""
     escaped = f"replace({without_tags(html)}, '&apos;', '&#39;')"
-    decoded = f"try_reflect('org.apache.commons.text.StringEscapeUtils', 'unescapeHtml4', {escaped})"
+    decoded = f"try_reflect('{_ENTITY_DECODER}', 'unescapeHtml4', {escaped})"
     return f"coalesce(IF(contains({html}, '&'), {decoded}, NULL), {without_tags(html)})"

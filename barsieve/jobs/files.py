@@ -34,7 +34,7 @@ def scan_files(spark: SparkSession, bar_dir: str, preset_json: str, output_dir:
 def backtest_files(
     spark: SparkSession, vendor_dir: str, presets: Sequence[Preset], output_dir: str
 ) -> DataFrame:
-    """Evaluate the presets on a folder of vendor files into the tables ``curves`` and ``summary``."""
+    """Evaluate the presets on vendor files and write the tables ``curves`` and ``summary``."""
     signals = evaluation.historical_signals(read_vendor_files(spark, vendor_dir), presets)
     curves = publish(evaluation.strategy_curves(signals), f"{output_dir}/curves")
     return publish(evaluation.strategy_summary(curves), f"{output_dir}/summary")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barsieve.jobs.signals import HISTORY
 from barsieve.operators import alerts, tick_log
 from barsieve.operators.keyed import keep_last
 from barsieve.operators.settings import current_subscribers
@@ -15,30 +16,38 @@ from barsieve.streaming.alerts import IntradayMonitor
 from barsieve.streaming.quotes import SilentRecorder
 
 
-def _live_watchlist(spark: SparkSession, input_dir: str) -> Watchlist:
-    return Watchlist.from_log(read_input(spark, input_dir, "signal_log")).pinned()
+def _live_watchlist(spark: SparkSession, input_dir: str, signals: str | None) -> Watchlist:
+    if signals is None:
+        return Watchlist.from_log(read_input(spark, input_dir, "signal_log")).pinned()
+    history = SnapshotTable(spark, signals, HISTORY)
+    if not history.find():
+        raise FileNotFoundError(f"no signal history at {signals}")
+    return Watchlist.from_log(history.read().selectExpr("*", "'local' AS origin")).pinned()
 
 
 def open_monitor(
-    spark: SparkSession, input_dir: str, state_dir: str, outbox_dir: str
+    spark: SparkSession, input_dir: str, state_dir: str, outbox_dir: str, signals: str | None = None
 ) -> IntradayMonitor:
-    """The live monitor for the signal history, tick log and subscribers in ``input_dir``.
+    """The live monitor for the signal log, tick log and subscribers in ``input_dir``.
 
-    Call ``start`` on it with the folder in which ticks arrive.
+    Given the path of the evening job's history as ``signals``, it watches that instead of the
+    signal log. Call ``start`` on it with the folder in which ticks arrive.
     """
     return IntradayMonitor(
         spark,
         state_dir,
         outbox_dir,
-        watchlist=_live_watchlist(spark, input_dir),
+        watchlist=_live_watchlist(spark, input_dir, signals),
         subscribers=materialize(current_subscribers(read_input(spark, input_dir, "subscribers"))),
         logged=read_input(spark, input_dir, "tick_log"),
     )
 
 
-def open_recorder(spark: SparkSession, input_dir: str, state_dir: str) -> SilentRecorder:
-    """The monitor's silent twin, for the signal history in ``input_dir``."""
-    return SilentRecorder(spark, state_dir, _live_watchlist(spark, input_dir))
+def open_recorder(
+    spark: SparkSession, input_dir: str, state_dir: str, signals: str | None = None
+) -> SilentRecorder:
+    """The silent twin of `open_monitor`."""
+    return SilentRecorder(spark, state_dir, _live_watchlist(spark, input_dir, signals))
 
 
 def open_tick_log(inherited: DataFrame, folder: str) -> SnapshotTable:

@@ -3,7 +3,7 @@
 The rule is sequential, and one symbol may have a third of all ticks, so no window here spans a
 pair's ticks. They are cut into consecutive *blocks*. `mark_turns` finds the changes of label
 inside each block, and `resolve_turns` chains one summary row per block to learn the state in
-which each block starts.
+which each block starts. Repeated deliveries must have been dropped before.
 """
 
 from collections.abc import Sequence
@@ -15,7 +15,6 @@ from barsieve.functions.clock import epoch_seconds
 from barsieve.functions.exact import price_return, rounded_percent, to_units
 from barsieve.functions.messages import ALERT_MESSAGE
 from barsieve.functions.select import EARLIER, SO_FAR
-from barsieve.operators.ticks import each_once
 from barsieve.runtime import materialize, shuffle_partitions
 from barsieve.schemas import PAIR, names
 
@@ -115,7 +114,7 @@ def route_alerts(alerts: DataFrame, subscribers: DataFrame) -> DataFrame:
 
 def replay_alerts(classified: DataFrame) -> DataFrame:
     """Every alert that classified ticks call for in time order, each pair starting flat."""
-    labelled = each_once(classified.where("signal_label IS NOT NULL").select(*ALERT_INPUTS))
+    labelled = classified.where("signal_label IS NOT NULL").select(*ALERT_INPUTS)
     turns = mark_turns(time_blocks(labelled), ["ts", "seq"]).where("turn")
     return raised_alerts(resolve_turns(materialize(turns)))
 
@@ -127,7 +126,7 @@ def round_trips(classified: DataFrame) -> DataFrame:
     stretches are chained and regrouped.
     """
     priced = classified.where("last_price <> 0").select(*ALERT_INPUTS).drop("breakout_l")
-    marked = mark_turns(time_blocks(each_once(priced)), ["ts", "seq"])
+    marked = mark_turns(time_blocks(priced), ["ts", "seq"])
     place = "row_number() OVER (PARTITION BY symbol, preset, block ORDER BY ts, seq) AS place"
     stretch = (
         "max(turn) AS turn",

@@ -56,7 +56,7 @@ def latest_bars(loads: DataFrame) -> DataFrame:
 
 
 def quality_audit(loads: DataFrame) -> DataFrame:
-    """Per symbol: rows lost to cleaning, faulty bars, market days missed, and if it can be scanned."""
+    """Per symbol: rows lost to cleaning, faulty bars, market days missed, and ``scannable``."""
     incomplete = " OR ".join(f"{name} IS NULL" for name in (*PRICES, "volume"))
     implausible = f"least({', '.join(PRICES)}) <= 0 OR high_price < low_price"
     per_day = (

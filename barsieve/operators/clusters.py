@@ -20,6 +20,8 @@ MODEL = """group_no int, range_pct double, log_value double, range_mean double,
 _MAX_CELLS = 20_000
 _RESTARTS = 20
 _MAX_STEPS = 50
+_HIDDEN_COST_SHARE = 0.02
+_RESTLESS_SHARE = 0.005
 
 
 def risk_features(bars: DataFrame) -> DataFrame:
@@ -77,10 +79,11 @@ def _start_centres(points: DataFrame, groups: int) -> np.ndarray:
         width *= 2
     chance = np.random.default_rng(0)
     while True:
-        runs = (_weighted_kmeans(cells[:, :2], cells[:, 2], groups, chance) for _ in range(_RESTARTS))
+        means, counts, scatter = cells[:, :2], cells[:, 2], cells[:, 3].sum()
+        runs = (_weighted_kmeans(means, counts, groups, chance) for _ in range(_RESTARTS))
         cost, centres = min(runs, key=lambda run: run[0])
         width /= 16
-        if cells[:, 3].sum() <= 0.02 * cost or width < 1e-12:
+        if scatter <= _HIDDEN_COST_SHARE * cost or width < 1e-12:
             return centres
         if len(cells := _grid_cells(points, width)) > _MAX_CELLS:
             return centres
@@ -92,13 +95,13 @@ def _nearest(centres: np.ndarray) -> Column:
 
 
 def _refine(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Lloyd steps until next to no symbol would change group: the centres and their groups' means."""
+    """Lloyd steps until hardly a symbol would move: the last centres, and their groups' means."""
     for _ in range(_MAX_STEPS):
         groups = points.groupBy(_nearest(centres).alias("group")).avg("x", "y")
         found = np.array(sorted(groups.collect()))
         centres, means = centres[found[:, 0].astype(int) - 1], found[:, 1:]
         restless = (_nearest(centres) != _nearest(means)).cast("int")
-        if points.agg(F.avg(restless)).first()[0] <= 0.005:
+        if points.agg(F.avg(restless)).first()[0] <= _RESTLESS_SHARE:
             break
         centres = means
     return centres, means

@@ -26,7 +26,7 @@ def current_profiles(listings: DataFrame, profile_pages: DataFrame) -> DataFrame
 
 
 def load_attempts(profiles: DataFrame, history_pages: DataFrame) -> DataFrame:
-    """One row per loadable profiled symbol: its newest fetched page, if any, and its fetch times."""
+    """Per loadable profiled symbol its newest fetched page, if any, and its fetch times."""
     recency = "IF(html IS NULL, NULL, struct(fetched_at, page_id))"
     measures = (
         f"max_by(struct(page_id, html), {recency}) AS page",

@@ -35,7 +35,8 @@ def return_vectors(bars: DataFrame, days: int = SCAN_HORIZON) -> DataFrame:
 
     A symbol needs a close above 0 on all these dates, and returns that aren't all equal.
     """
-    dates = [row[0] for row in bars.select("bar_date").distinct().sort(F.desc("bar_date")).take(days)]
+    newest_first = bars.select("bar_date").distinct().sort(F.desc("bar_date"))
+    dates = [row.bar_date for row in newest_first.take(days)]
     recent = bars.where(F.col("bar_date") >= F.lit(min(dates, default=None)).cast("date"))
     close = f"struct(bar_date, {to_units('close_price')} AS close)"
     returns = "transform(slice(closes, 2, size(closes)), (close, i) -> close / closes[i] - 1)"
@@ -79,7 +80,8 @@ class _Sample:
         equal returns over all their equal pivots instead of crowding one cell.
         """
         jitter = ((self.hashes[:, None] | 1) * (pivots.hashes | 1)) * 2.0**-93
-        return self.vectors @ pivots.vectors.T + jitter + 3 * (self.hashes[:, None] == pivots.hashes)
+        is_pivot = self.hashes[:, None] == pivots.hashes
+        return np.where(is_pivot, np.inf, self.vectors @ pivots.vectors.T + jitter)
 
 
 def _cells_to_visit(
@@ -87,7 +89,7 @@ def _cells_to_visit(
 ) -> int:
     """The fewest cells with which the audit set's mean correlation is nearly the best possible."""
     cells = len(pivots.hashes)
-    options = sorted({min((count + 1) << doubling, cells) for doubling in range(cells.bit_length())})
+    options = sorted({min((count + 1) * 2**step, cells) for step in range(cells.bit_length())})
 
     def best_within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         visit_order = (-audit.closeness(pivots)).argsort(axis=1).argsort(axis=1)
@@ -100,10 +102,11 @@ def _cells_to_visit(
                 seen = np.hstack([so_far, np.where(visited_as < option, correlation, -1)])
                 so_far[:] = np.partition(seen, -count, axis=1)[:, -count:]
         option, symbol, _ = np.indices(best.shape).reshape(3, -1)
-        yield pa.record_batch([np.take(options, option), symbol, best.ravel()], ["visits", "no", "r"])
+        yield pa.record_batch({"visits": np.take(options, option), "no": symbol, "r": best.ravel()})
 
     found = vectors.mapInArrow(best_within, "visits bigint, no bigint, r double")
-    top = top_rows(found.selectExpr("*", "struct(visits, no) AS trial"), "trial", ["-r"], count, "n")
+    trials = found.selectExpr("*", "struct(visits, no) AS trial")
+    top = top_rows(trials, "trial", ["-r"], count, "place")
     quality = dict(top.groupBy("visits").avg("r").collect())
     return min(visits for visits in options if quality[visits] >= quality[cells] - tolerance)
 

@@ -33,9 +33,8 @@ TICK_LABEL = """CASE
 
 
 def in_session(ticks: DataFrame, sessions: Sequence[Session] = TRADING_SESSIONS) -> DataFrame:
-    """The ticks polled during one of ``sessions``, with its ``session_name``."""
-    named = ticks.withColumn("session_name", session_name("ts", sessions))
-    return named.where("session_name IS NOT NULL")
+    """The ticks polled during one of ``sessions``."""
+    return ticks.where(session_name("ts", sessions).isNotNull())
 
 
 def each_once(ticks: DataFrame) -> DataFrame:

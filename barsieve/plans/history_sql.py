@@ -32,7 +32,8 @@ FROM ranked"""
 
 SIGNAL_CHANGES = f"""WITH {RANKED_RUNS}, grid AS (
     SELECT rec_date, symbol, preset,
-        CASE WHEN row_no IS NULL THEN 'Absent' ELSE coalesce(signal_label, 'Neutral') END AS new_state
+        CASE WHEN row_no IS NULL THEN 'Absent' ELSE coalesce(signal_label, 'Neutral') END
+            AS new_state
     FROM (SELECT DISTINCT rec_date FROM runs) CROSS JOIN (SELECT DISTINCT symbol, preset FROM runs)
     LEFT JOIN runs USING (rec_date, symbol, preset)
 ), steps AS (

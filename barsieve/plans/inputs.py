@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barsieve.operators import history, ingestion, settings
 from barsieve.operators.bars import current_bars, trailing_bars
-from barsieve.operators.ticks import Watchlist
+from barsieve.operators.ticks import Watchlist, each_once, in_session
 from barsieve.runtime import work_folder
 from barsieve.sources.archive import unpack_files
 from barsieve.sources.inputs import read_input
@@ -64,6 +64,10 @@ class Inputs:
         """The date of the latest stored run."""
         return self.history().selectExpr("max(rec_date)").first()[0]
 
+    def session_ticks(self) -> DataFrame:
+        """The quotes polled during trading sessions, once each."""
+        return each_once(in_session(self.table("ticks")))
+
     def watchlist(self) -> Watchlist:
         """The levels that the stored runs hand to the monitor."""
         return Watchlist.from_log(self.table("signal_log"))

@@ -13,7 +13,8 @@ def units(price: str) -> str:
 def half_even(dividend: str, divisor: str) -> str:
     """The quotient of two whole numbers, rounded half to even; null when the divisor is 0."""
     a, b = f"abs({dividend})", f"nullif(abs({divisor}), 0)"
-    return f"sign({dividend}) * sign({divisor}) * ({a} // {b} + (2 * ({a} % {b}) + {a} // {b} % 2 > {b})::INT)"
+    rounds_up = f"2 * ({a} % {b}) + {a} // {b} % 2 > {b}"
+    return f"sign({dividend}) * sign({divisor}) * ({a} // {b} + ({rounds_up})::INT)"
 
 
 def rounded(dividend: str, divisor: str, places: int) -> str:

@@ -9,7 +9,7 @@ from barsieve.operators.settings import current_subscribers
 from barsieve.plans.inputs import Inputs
 from barsieve.runtime import work_folder
 from barsieve.schemas import LEVELS, PAIR, names
-from barsieve.sources.inputs import read_input
+from barsieve.sources.inputs import read_input, read_pages
 
 
 def watchlists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +19,8 @@ def watchlists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the quotes polled during trading sessions, once each, with date and time fields."""
-    return ticks.each_once(ticks.in_session(read_input(spark, data_dir, "ticks"))).selectExpr(
+    polled = Inputs(spark, data_dir).session_ticks()
+    return polled.withColumn("session_name", clock.session_name("ts")).selectExpr(
         "seq",
         "symbol",
         "ts",
@@ -36,30 +37,24 @@ def session_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every in-session quote the channel levels then in force, and its label."""
     data = Inputs(spark, data_dir)
-    polled = ticks.in_session(ticks.each_once(data.table("ticks")))
-    return data.watchlist().classify(polled).select(names(ticks.CLASSIFIED))
-
-
-def _classified_with_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    data = Inputs(spark, data_dir)
-    return data.watchlist().classify(ticks.in_session(data.table("ticks")))
+    return data.watchlist().classify(data.session_ticks()).select(names(ticks.CLASSIFIED))
 
 
 def alert_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the quotes in time order to find every buy and sell alert that they call for."""
-    return alerts.with_message(alerts.replay_alerts(_classified_with_repeats(spark, data_dir)))
+    return alerts.with_message(alerts.replay_alerts(classify_ticks(spark, data_dir)))
 
 
 def route_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Address the replayed alerts to the realtime subscribers, to check a live outbox against."""
-    raised = alerts.replay_alerts(_classified_with_repeats(spark, data_dir))
+    raised = alerts.replay_alerts(classify_ticks(spark, data_dir))
     subscribers = current_subscribers(read_input(spark, data_dir, "subscribers"))
     return alerts.route_alerts(raised, subscribers)
 
 
 def alert_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each buy alert with its sell and show what following them would have earned."""
-    return alerts.round_trips(_classified_with_repeats(spark, data_dir))
+    return alerts.round_trips(classify_ticks(spark, data_dir))
 
 
 def prior_alert_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +84,7 @@ def quote_page_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a polling cycle from raw quote pages: parse, label, advance the flags, save the log."""
     data = Inputs(spark, data_dir)
     log = monitoring.open_tick_log(data.table("tick_log"), work_folder(spark, "polling"))
-    cycle = monitoring.poll_cycle(log, data.table("quote_pages"), data.watchlist())
+    cycle = monitoring.poll_cycle(log, read_pages(spark, data_dir, "quote_pages"), data.watchlist())
     tick = ("page_id", "preset", "symbol", "ts", "last_price", "low_price")
     return cycle.select(*tick, *LEVELS, "signal_label", "side", *tick_log.FLAGS)
 
@@ -97,7 +92,7 @@ def quote_page_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_bars_from_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll the quotes up into provisional daily bars, beside the loaded bar's close."""
     data = Inputs(spark, data_dir)
-    provisional = ticks.daily_bars(ticks.in_session(ticks.each_once(data.table("ticks"))))
+    provisional = ticks.daily_bars(data.session_ticks())
     loaded = data.bars().selectExpr(
         "symbol", "bar_date AS trade_date", "close_price AS loaded_close"
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsieve.schemas import names
-from barsieve.sources.store import SnapshotTable, committed_versions
+from barsieve.sources.store import SnapshotTable, committed
 
 _JSON_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
@@ -31,7 +31,7 @@ def read_keyed_json(
     spark: SparkSession, path: str, key: str, record: str, *, one_object: bool = True
 ) -> DataFrame:
     """One row per record of a snapshot folder or a plain JSON file. Broken JSON raises."""
-    versions = committed_versions(spark, path)
-    text = spark.read.text(versions[max(versions)] if versions else path, wholetext=one_object)
+    newest = next(committed(spark, path), None)
+    text = spark.read.text(newest.folder if newest else path, wholetext=one_object)
     records = F.from_json("value", f"map<string, struct<{record}>>", _JSON_OPTIONS)
     return text.select(F.explode(records).alias(key, "record")).select(key, "record.*")

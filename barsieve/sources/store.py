@@ -6,41 +6,56 @@ job that stops half-way leaves the previous table readable. Nothing is ever dele
 """
 
 import math
-import re
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import takewhile
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-_VERSION_FOLDER = re.compile(r"(.*/v(\d+)-[0-9a-f]+)/_SUCCESS")
+_DIGITS = 10
 
 
-def committed_versions(spark: SparkSession, path: str) -> dict[int, str]:
-    """The folders of the complete writes under ``path``, by version number."""
-    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/v*/_SUCCESS")
-    markers = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
-    names = sorted(marker.getPath().toString() for marker in markers)
-    return {int(match[2]): match[1] for match in map(_VERSION_FOLDER.fullmatch, names) if match}
+class Version(NamedTuple):
+    """One complete write to a table."""
+
+    number: int
+    folder: str
+
+
+def committed(spark: SparkSession, path: str, number: int | None = None) -> Iterator[Version]:
+    """The complete writes under ``path``, newest first, or only the one with that ``number``."""
+    digits = "[0-9]" * _DIGITS if number is None else f"{number:0{_DIGITS}}"
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+    pattern = hadoop_path(f"{path}/v{digits}-*")
+    files = pattern.getFileSystem(spark._jsc.hadoopConfiguration())
+    for status in reversed(files.globStatus(pattern) or []):
+        folder = status.getPath().toString()
+        if files.exists(hadoop_path(folder, "_SUCCESS")):
+            yield Version(int(folder.rpartition("/v")[2][:_DIGITS]), folder)
 
 
 @dataclass(frozen=True)
 class _Versioned:
     spark: SparkSession
     path: str
-    schema: str | StructType
+    schema: str | StructType | None = None
     format: str = "parquet"
     options: dict[str, str] = field(default_factory=dict)
 
-    def versions(self) -> dict[int, str]:
-        """The folders of the complete writes, by version number."""
-        return committed_versions(self.spark, self.path)
+    def find(self, number: int | None = None) -> Version | None:
+        """The version with that ``number``, or without one the newest."""
+        return next(committed(self.spark, self.path, number), None)
 
-    def _save(self, rows: DataFrame, version: int) -> str:
-        folder = f"{self.path}/v{version:08d}-{uuid.uuid4().hex[:8]}"
+    def _write_once(self, rows: DataFrame, number: int) -> DataFrame:
+        if existing := self.find(number):
+            return self._load([existing.folder])
+        folder = f"{self.path}/v{number:0{_DIGITS}}-{uuid.uuid4().hex[:8]}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.save(folder, self.format, **self.options)
-        return folder
+        return self._load([folder])
 
     def _load(self, folders: list[str]) -> DataFrame:
         return self.spark.read.load(folders, self.format, self.schema, **self.options)
@@ -51,23 +66,23 @@ class SnapshotTable(_Versioned):
 
     def read(self, through: float = math.inf) -> DataFrame:
         """The newest version up to ``through``; typed and empty before the first write."""
-        versions = self.versions()
-        newest = max((number for number in versions if number <= through), default=None)
-        return self._load([] if newest is None else [versions[newest]])
+        for number, folder in committed(self.spark, self.path):
+            if number <= through:
+                return self._load([folder])
+        return self._load([])
 
     def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Make ``rows`` the whole table and read it back. ``rows`` may derive from the table.
 
         A given ``version`` is written at most once, which makes a repeated step harmless.
         """
-        versions = self.versions()
         if version is None:
-            version = max(versions, default=-1) + 1
-        return self._load([versions.get(version) or self._save(rows, version)])
+            version = newest.number + 1 if (newest := self.find()) else 0
+        return self._write_once(rows, version)
 
     def seed(self, rows: DataFrame) -> DataFrame:
         """Start the table from ``rows`` unless it exists, and read it."""
-        return self.read() if self.versions() else self.replace(rows)
+        return self.read() if self.find() else self.replace(rows)
 
 
 class AppendTable(_Versioned):
@@ -75,11 +90,12 @@ class AppendTable(_Versioned):
 
     def read(self, after: int = -1) -> DataFrame:
         """The rows of every version above ``after``."""
-        return self._load([folder for number, folder in self.versions().items() if number > after])
+        newer = takewhile(lambda found: found.number > after, committed(self.spark, self.path))
+        return self._load(list(dict(newer).values()))
 
     def append(self, rows: DataFrame, version: int) -> DataFrame:
         """Add ``rows`` unless ``version`` is there already, and read that version back."""
-        return self._load([self.versions().get(version) or self._save(rows, version)])
+        return self._write_once(rows, version)
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:

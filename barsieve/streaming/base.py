@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from barsieve.runtime import shuffle_partitions
 from barsieve.sources.inputs import stream_input
 from barsieve.sources.store import AppendTable, SnapshotTable
 
@@ -24,11 +25,22 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
 
-    def start(self, inbox: str, interval: str | None = None) -> StreamingQuery:
-        """Run a batch every ``interval``, or without one work off what is there and stop."""
+    def start(
+        self, inbox: str, interval: str | None = None, partitions: int | None = None
+    ) -> StreamingQuery:
+        """Run a batch every ``interval``, or without one work off what is there and stop.
+
+        The first start fixes the stream's shuffle ``partitions``, by default the session's.
+        """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.writer(stream_input(self.spark, inbox, self.source))
-        return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
+        writer = self.writer(stream_input(self.spark, inbox, self.source)).trigger(**trigger)
+        usual = shuffle_partitions(self.spark)
+        # A stream copies the session's settings when it starts.
+        self.spark.conf.set("spark.sql.shuffle.partitions", partitions or usual)
+        try:
+            return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
+        finally:
+            self.spark.conf.set("spark.sql.shuffle.partitions", usual)
 
     @abstractmethod
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -61,7 +73,7 @@ class MergedTable:
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Apply one batch's changes, once."""
-        if batch_id in self._changes.versions():
+        if self._changes.find(batch_id):
             # Stateful operators upstream commit their state only when the batch is consumed.
             changes.write.format("noop").mode("append").save()
         else:
@@ -71,6 +83,6 @@ class MergedTable:
 
     def read(self) -> DataFrame:
         """The table after all batches so far."""
-        compacted = max(self._base.versions(), default=-1)
+        compacted = base.number if (base := self._base.find()) else -1
         stored = self._base.read(through=compacted)
         return self._merge(stored.unionByName(self._changes.read(after=compacted)))

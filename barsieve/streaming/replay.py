@@ -5,8 +5,12 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barsieve.runtime import shuffle_partitions
 from barsieve.streaming.base import StreamJob
 
+# Every state partition commits files in every batch, so a short recording gets few of them.
+_ROWS_PER_PARTITION = 1_000_000
+
 
 def replay(job: StreamJob, recorded: DataFrame, arrival: str, batches: int = 3) -> DataFrame:
     """Deliver all of ``recorded`` to ``job`` in order of ``arrival``, and return its result.
@@ -15,11 +19,14 @@ def replay(job: StreamJob, recorded: DataFrame, arrival: str, batches: int = 3)
     resumes from its checkpoint for the next.
     """
     shares = [step / batches for step in range(1, batches + 1)]
-    cuts = recorded.agg(F.approx_percentile(arrival, shares, 100 * batches)).first()[0] or []
+    quantiles = F.approx_percentile(arrival, shares, 100 * batches)
+    size, cuts = recorded.agg(F.count("*"), quantiles).first()
+    enough = max(job.spark.sparkContext.defaultParallelism, size // _ROWS_PER_PARTITION)
+    partitions = min(enough, shuffle_partitions(job.spark))
     inbox = f"{job.folder}/inbox"
-    for after, through in pairwise([None, *sorted(set(cuts))[:-1], None]):
+    for after, through in pairwise([None, *sorted(set(cuts or []))[:-1], None]):
         rows = recorded if after is None else recorded.where(F.col(arrival) > after)
         rows = rows if through is None else rows.where(F.col(arrival) <= through)
         rows.write.parquet(inbox, mode="append")
-        job.start(inbox).awaitTermination()
+        job.start(inbox, partitions=partitions).awaitTermination()
     return job.read()

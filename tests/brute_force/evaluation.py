@@ -160,8 +160,8 @@ def tune_sma_lengths(folder):
     for preset in tables.presets(folder):
         path = [_variant(folder, *values(preset, "preset sma_short sma_long"))]
         while len(path) <= 6:
-            name, s, l = values(path[-1], "preset sma_short sma_long")
-            steps = [(s - 2, l), (s + 2, l), (s, l - 5), (s, l + 5)]
+            name, short, long = values(path[-1], "preset sma_short sma_long")
+            steps = [(short - 2, long), (short + 2, long), (short, long - 5), (short, long + 5)]
             nearby = [_variant(folder, name, a, b) for a, b in steps if 2 <= a < b <= 100]
             better = [setting for setting in nearby if setting["score"] > path[-1]["score"]]
             if not better:

@@ -19,7 +19,8 @@ def _label(tick):
 
 
 def classify(folder, ticks):
-    merged = last_of(table(folder, "signal_log"), "bar_date symbol preset close_price", "origin row_no")
+    twins = "bar_date symbol preset close_price"
+    merged = last_of(table(folder, "signal_log"), twins, "origin row_no")
     runs = {row["rec_date"] for row in merged}
     entries = [row for row in merged if row["signal_label"] == "Entry"]
     entries = last_of(entries, "rec_date symbol preset", "origin row_no")

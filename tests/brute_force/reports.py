@@ -44,7 +44,11 @@ def daily_run(folder):
 
 def _titles(folder):
     return {
-        row["symbol"]: {"company": row["company"].upper()} | {k: row[k] for k in ("market", "sector")}
+        row["symbol"]: {
+            "company": row["company"].upper(),
+            "market": row["market"],
+            "sector": row["sector"],
+        }
         for row in sources.profile_refresh(folder)
     }
 

@@ -69,9 +69,8 @@ class Chart:
         return exact(self.closes[i]) if i >= 0 else None
 
     def _change(self, i, bars):
-        return rounded(
-            percent(self._close(i), self._close(i - bars), self._close(len(self.bars) - 1 - bars)), 2
-        )
+        base = self._close(len(self.bars) - 1 - bars)
+        return rounded(percent(self._close(i), self._close(i - bars), base), 2)
 
     def day_no(self, i):
         return 101 - len(self.bars) + i
@@ -188,7 +187,8 @@ def tested(bars, preset, columns=""):
     """The newest of ``bars`` with its indicators and every test."""
     chart, newest = Chart(bars, preset), len(bars) - 1
     row = chart.row(newest, f"{TESTED} close_avg {columns}")
-    close, peaks = exact(row["close_price"]), (row["volume_break_h"], chart.volume_break_h(newest - 1))
+    close = exact(row["close_price"])
+    peaks = row["volume_break_h"], chart.volume_break_h(newest - 1)
     least_value = exact(preset["min_value"]) / 10**6
     return row | {
         "sma_up": above(row["sma_s"], row["sma_l"]),

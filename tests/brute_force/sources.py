@@ -80,7 +80,7 @@ def _date(text, layout):
 def _page_bars(page):
     for index, cells in enumerate(_table_rows(page["html"])):
         if len(cells) >= 9 and (day := _date(cells[0].strip(), "%d/%m/%Y")):
-            at = {"open_price": 1, "high_price": 2, "low_price": 3, "close_price": 5, "adj_close": 5}
+            at = dict(open_price=1, high_price=2, low_price=3, close_price=5, adj_close=5)
             prices = {name: _number(_bare(cells[position])) for name, position in at.items()}
             volume = _number(_bare(cells[8]), 1000, whole=True)
             yield page | prices | {"row_index": index, "bar_date": day, "volume": volume}
@@ -99,7 +99,8 @@ def parse_quote_pages(folder):
             for name, cells in zip(QUOTE_FIELDS, rows[1:], strict=False):
                 text = _bare(cells[1]) if len(cells) > 1 else "missing"
                 times = 1000 if name == "traded_value" else 1
-                ticks[-1][name] = _number("0" if text in ("", "-") else text, times, name == "volume")
+                text = "0" if text in ("", "-") else text
+                ticks[-1][name] = _number(text, times, whole=name == "volume")
     return ticks
 
 
@@ -128,7 +129,8 @@ def profile_refresh(folder):
 def index_performance_upsert(folder):
     complete = []
     for page in table(folder, "index_pages"):
-        fonts = [div.find("font") for div in Page(page["html"]).root.find("div", "col-xs-4 text-right")]
+        divs = Page(page["html"]).root.find("div", "col-xs-4 text-right")
+        fonts = [div.find("font") for div in divs]
         returns = [_number(_bare(found[0].text())) for found in fonts if found][:3]
         if len(returns) == 3 and None not in returns:
             fields = dict(zip(("return_3m", "return_6m", "return_ytd"), returns, strict=True))
@@ -152,7 +154,8 @@ def history_load(folder):
 
 def history_load_audit(folder):
     symbols, pages, newest = _attempted(folder)
-    loaded, times = {bar["symbol"] for bar in history_load(folder)}, [p["fetched_at"] for p in pages]
+    loaded = {bar["symbol"] for bar in history_load(folder)}
+    times = [page["fetched_at"] for page in pages]
     yield {
         "attempted": len(symbols),
         "loaded": len(loaded),

@@ -5,6 +5,7 @@ purpose. Prices move on a coarse grid so that ties in rounding and in comparison
 """
 
 import random
+import re
 from datetime import date, datetime, timedelta
 from itertools import count
 
@@ -14,7 +15,8 @@ import pyarrow.parquet as pq
 from barsieve.schemas import INPUT_TABLES, PRICES
 
 HOT = "HOT"
-SYMBOLS = (HOT, "A.B", "R&D", "TWO WORDS", "9LIVES", "Éclair", "FLAT", "UP-W1", "DIRTY", "S21", "S20")
+ODDLY_NAMED = ("A.B", "R&D", "TWO WORDS", "9LIVES", "Éclair")
+SYMBOLS = (HOT, *ODDLY_NAMED, "FLAT", "UP-W1", "DIRTY", "S21", "S20")
 QUOTED_PRESET = "it's \"${odd}\" \\ ≤"
 PRESETS = ("quick", QUOTED_PRESET, "long")
 LAST_DAY = date(2024, 3, 8)
@@ -40,6 +42,10 @@ def write_table(path, name, rows):
     pq.write_table(pa.Table.from_pylist(records, schema), path)
 
 
+def _price_cells(bar, missing):
+    return [missing if bar[name] is None else f"{bar[name]:,.8f}" for name in PRICES]
+
+
 class Market:
     """Builds the rows of each input table from one seed."""
 
@@ -106,7 +112,8 @@ class Market:
     def subscribers(self):
         for _ in range(60):
             who = self._often(f"desk-{self.chance.randrange(40)}", self._pick(None, "", "DESK-1"))
-            flags = [self._often(self._pick("1", " Yes ", "TRUE"), self._pick("FALSE", "", None), 0.7) for _ in range(4)]
+            on, off = ("1", " Yes ", "TRUE"), ("FALSE", "", None)
+            flags = [self._often(self._pick(*on), self._pick(*off), 0.7) for _ in range(4)]
             yield (
                 next(self.ids),
                 who,
@@ -150,7 +157,8 @@ class Market:
     def _poll(self):
         day = datetime(2024, 3, self._pick(1, 4, 5, 6, 8, 8, 10, 11, 11))
         hour, minute = self._pick((2, 30), (9, 42), (11, 12), (12, 42), (14, 12), (17, 12))
-        seconds = self._pick(0, 60, 179.999999, 180, 239, 240, 540, 840.000001, self.chance.randrange(900))
+        edges = (0, 60, 179.999999, 180, 239, 240, 540, 840.000001)
+        seconds = self._pick(*edges, self.chance.randrange(900))
         return {
             "symbol": self._pick(HOT, self._pick(*SYMBOLS, "UNWATCHED")),
             "ts": day + timedelta(hours=hour, minutes=minute, seconds=seconds),
@@ -161,20 +169,23 @@ class Market:
 
     def ticks(self):
         polls = [self._poll() for _ in range(2500)]
-        polls.sort(key=lambda poll: poll["ts"] + timedelta(minutes=self._often(0, self._pick(2, 1500))))
+        for poll in polls:
+            poll["arrival"] = poll["ts"] + timedelta(minutes=self._often(0, self._pick(2, 1500)))
+        polls.sort(key=lambda poll: poll["arrival"])
         ticks = [poll | {"seq": next(self.ids)} for poll in polls]
         return ticks + ticks[::9] + ticks[1500:1501] * 300
 
     def tick_log(self):
+        states = (True, False, False, None)
         for _ in range(200):
-            flags = {flag: self._pick(True, False, False, None) for flag in ("buy_sent", "sell_sent")}
+            flags = {f"{side}_sent": self._pick(*states) for side in ("buy", "sell")}
             row = {"row_no": next(self.ids), "preset": self._pick(*PRESETS), "signal_label": None}
             yield self._poll() | self._levels() | flags | row
 
     def _page(self, symbol, body, fetched_at):
         html = f"<html><body><p>Terms &amp; notes</p>{body}</body></html>"
-        for tag in ("tbody", "tr", "td", "div", "font") * (self.chance.random() < 0.3):
-            html = html.replace(f"<{tag}", f"<{tag.upper()}").replace(f"/{tag}>", f"/{tag.upper()}>")
+        if self.chance.random() < 0.3:
+            html = re.sub(r"</?\w+", lambda tag: tag[0].upper(), html)
         broken = self._pick(None, "<h1>Not available</h1>", html[: len(html) // 2])
         row = {"page_id": next(self.ids), "symbol": symbol, "fetched_at": fetched_at}
         return row | {"html": self._often(html, broken, 0.85)}
@@ -190,58 +201,73 @@ class Market:
         for symbol in SYMBOLS * 2:
             rows = [["Trading paused"], ["31/02/2024", *"12345678"], ["1/2/2024", *"12345678"]]
             for bar in reversed(self.paths[symbol][-101:]):
-                o, h, l, c = ("n/a" if bar[name] is None else f"{bar[name]:,.8f}" for name in PRICES)
-                volume = self._often(f"{(bar['volume'] or 0) / 1000:,.3f}", self._pick("0.0025", "-"), 0.99)
-                rows.append([f"{bar['bar_date']:%d/%m/%Y}", o, h, l, "-", c, "+1", "1%", volume])
+                *others, close = _price_cells(bar, missing="n/a")
+                thousands = f"{(bar['volume'] or 0) / 1000:,.3f}"
+                volume = self._often(thousands, self._pick("0.0025", "-"), 0.99)
+                rows.append([f"{bar['bar_date']:%d/%m/%Y}", *others, "-", close, "+1", "", volume])
             rows.append([rows[5][0], *"12345678"])
             yield self._page(symbol, self._table(rows), datetime(2024, 3, 8, self._pick(18, 19)))
 
     def quote_pages(self):
+        shown = {None: "n/a", 0: "-"}
         for poll in (self._poll() for _ in range(400)):
-            last, low = ({None: "n/a", 0: "-"}.get(p, p) for p in (poll["last_price"], poll["low_price"]))
-            cells = ["Open", last, "-0.5", "+1.5 %", "", "1e3", "1,234.50", low, "2.5", "1.005", 100]
+            last, low = (shown.get(poll[name], poll[name]) for name in ("last_price", "low_price"))
+            cells = ["Open", last, "-0.5", "+1.5 %", "", "1e3", "1,234.50", low, "2.5", "1.005", 1]
             rows = [self._often(["Label", cell], ["Lone label"], 0.98) for cell in cells]
-            yield self._page(poll["symbol"], self._table(rows[: self._pick(9, 10, 11, 11)]), poll["ts"])
+            table = self._table(rows[: self._pick(9, 10, 11, 11)])
+            yield self._page(poll["symbol"], table, poll["ts"])
 
     def profile_pages(self):
         for symbol in (*SYMBOLS[:-2], "S20", "NO PAGE") * 3:
             name = self._pick("ÉTOILE &amp; SØN \nWORKS", "GROUP : TRADERS&#39; &lt;UNION&gt;", "")
             title = f'<div class="col-xs-12 col-md-12 col-lg-8">\n<h3>{symbol} : {name} </h3></div>'
-            texts = ["9.9", "-", "", "1,000 M", self._pick("Main", "-"), "Caf&eacute;", self._pick("A &amp; B", ""), *"12345"]
-            cells = [f'<div id="x" class="col-xs-9 col-md-5">\n <i>{text}</i>\t</div>' for text in texts]
+            market, sector = self._pick("Main", "-"), self._pick("A &amp; B", "")
+            texts = ["9.9", "-", "", "1,000 M", market, "Caf&eacute;", sector, *"12345"]
+            cells = [f'<div id=x class="col-xs-9 col-md-5">\n <i>{t}</i>\t</div>' for t in texts]
             body = self._often(title, "") + "".join(cells[: self._pick(10, 11, 11, 12)])
-            yield self._page(symbol, f'<div class="row">{body}</div>', datetime(2024, 3, self._pick(1, 2)))
+            fetched_at = datetime(2024, 3, self._pick(1, 2))
+            yield self._page(symbol, f'<div class="row">{body}</div>', fetched_at)
 
     def index_pages(self):
         for _ in range(40):
-            texts = [self._often(f" {self.chance.uniform(-9, 9):+.2f}%", "-") for _ in range(self._pick(2, 3, 3, 4))]
-            cells = ["<b>Return</b>", *(f"<font size=1>{text}</font><font>*</font>" for text in texts)]
+            cells = ["<b>Return</b>"]
+            for _ in range(self._pick(2, 3, 3, 4)):
+                text = self._often(f" {self.chance.uniform(-9, 9):+.2f}%", "-")
+                cells.append(f"<font size=1>{text}</font><font>*</font>")
             body = "".join(f'<div class="col-xs-4 text-right">{cell}</div>' for cell in cells)
             fetched_at = datetime(2024, 2, self.chance.randint(1, 20), self._pick(9, 18))
             yield self._page(None, f'<div class="col-xs-4"><font>0</font></div>{body}', fetched_at)
 
-    def bar_files(self):
-        def line(cells):
-            return ",".join(f'"{cell}"' if "," in cell else cell for cell in cells)
+    def _daily_file(self, path):
+        header = "Day,Date,Open,High,Low,Close,adjClose,Volume"
+        lines = [header]
+        for age, bar in enumerate([*reversed(path[-105:]), path[-1] | {"close_price": 1}]):
+            prices = [f'"{cell}"' if "," in cell else cell for cell in _price_cells(bar, "-")]
+            day = f"{100 - age},{bar['bar_date']:%d/%m/%Y}"
+            lines.append(",".join([day, *prices, prices[-1], f"{bar['volume']}.5"]))
+        lines += [header, lines[9], lines[2] + ",9", "", "1,30/02/2024,1,1,1,1,1,1"]
+        return self._pick("\n", "\r\n").join([*lines, "2,01/01/2001,,,,,,", lines[3][:19]])
+
+    def _vendor_file(self, path):
+        columns = {"Date": "bar_date", "Volume": "volume"}
+        columns |= {name: f"{name.lower()}_price" for name in ("High", "Low", "Close")}
+        columns |= self._pick({}, {"Open": "open_price", "Adj Close": "volume"})
+        headings = self.chance.sample(sorted(columns), len(columns))
+        draft, correction = path[-2] | {"close_price": 1.0}, path[-3] | {"close_price": 7.5}
+        lines = [",".join(headings)]
+        for bar in [draft, *path[-120:-1], correction]:
+            cells = [bar[columns[heading]] for heading in headings]
+            texts = [f"{cell:.8f}" if isinstance(cell, float) else str(cell) for cell in cells]
+            lines.append(",".join(texts).replace("None", "null"))
+        return self._pick("\n", "\r\n").join([*lines, lines[0], lines[1][:8]])
 
+    def bar_files(self):
         for symbol, path in self.paths.items():
-            header = "Day,Date,Open,High,Low,Close,adjClose,Volume"
-            lines = [header]
-            for age, bar in enumerate([*reversed(path[-105:]), path[-1] | {"close_price": 1}]):
-                prices = ["-" if bar[p] is None else f"{bar[p]:,.8f}" for p in (*PRICES, PRICES[-1])]
-                lines.append(line([f"{100 - age}", f"{bar['bar_date']:%d/%m/%Y}", *prices, f"{bar['volume']}.5"]))
-            lines += [header, lines[9], lines[2] + ",9", "", "1,30/02/2024,1,1,1,1,1,1", "2,01/01/2001,,,,,,", lines[3][:19]]
-            yield f"daily/{symbol}.csv", self._pick("\n", "\r\n").join(lines)
-
-            columns = {"Date": "bar_date", "High": "high_price", "Low": "low_price", "Close": "close_price", "Volume": "volume"}
-            columns |= self._pick({}, {"Open": "open_price", "Adj Close": "volume"})
-            headings = self.chance.sample(sorted(columns), len(columns))
-            lines = [line(headings)]
-            for bar in [path[-2] | {"close_price": 1.0}, *path[-120:-1], path[-3] | {"close_price": 7.5}]:
-                cells = [bar[columns[heading]] for heading in headings]
-                lines.append(line("null" if c is None else f"{c:.8f}" if isinstance(c, float) else str(c) for c in cells))
-            yield f"vendor/{symbol}.BK.csv", self._pick("\n", "\r\n").join([*lines, lines[0], lines[1][:8]])
-        yield from [("daily/EMPTY.csv", ""), ("vendor/EMPTY.BK.csv", ""), ("vendor/HOT.tmp", "Date\n2024-01-01")]
+            yield f"daily/{symbol}.csv", self._daily_file(path)
+            yield f"vendor/{symbol}.BK.csv", self._vendor_file(path)
+        yield "daily/EMPTY.csv", ""
+        yield "vendor/EMPTY.BK.csv", ""
+        yield "vendor/HOT.tmp", "Date\n2024-01-01"
         yield "vendor/100%+ONLY.BK.csv", "Close,Date\n1.5,2024-01-02\n"
 
 

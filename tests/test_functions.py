@@ -8,6 +8,8 @@ from hypothesis import strategies as st
 from barsieve.functions import cells, clock, exact, markup, messages
 from barsieve.runtime import small_table
 
+DIVISORS = st.sampled_from([8, 160, 3200, 777])
+
 
 @pytest.fixture
 def holds(frame):
@@ -36,7 +38,7 @@ def test_a_tie_is_recognised_through_binary_noise(holds):
 
 
 @settings(max_examples=10, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.tuples(st.integers(0, 10**8), st.sampled_from([8, 160, 3200, 777])), min_size=40))
+@given(st.lists(st.tuples(st.integers(0, 10**8), DIVISORS), min_size=40))
 def test_percentages_equal_exact_fractions(spark, thousandths):
     rows = small_table(spark, [(a / 1000, b / 1000) for a, b in thousandths], "a double, b double")
     found = rows.selectExpr(exact.rounded_percent(exact.to_units("a"), exact.to_units("b")))
@@ -45,9 +47,9 @@ def test_percentages_equal_exact_fractions(spark, thousandths):
 
 
 def test_only_plain_decimals_are_numbers(holds):
-    unreadable = dict.fromkeys(["", "-", "n/a", "NaN", "Infinity", "1e3", "1d", "0x1", "1.2.3", None])
+    unreadable = ["", "-", "n/a", "NaN", "Infinity", "1e3", "1d", "0x1", "1.2.3", None]
     readable = {"+1,234.50": 1234.5, " <b>-0.5</b> %": -0.5, "7.": 7, ".5": 0.5}
-    holds(cells.number(markup.digits("x")), "string", readable | unreadable)
+    holds(cells.number(markup.digits("x")), "string", readable | dict.fromkeys(unreadable))
 
 
 def test_thousands_are_scaled_before_rounding(holds):

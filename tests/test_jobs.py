@@ -10,7 +10,7 @@ import pytest
 from barsieve import cli, runtime
 from barsieve.jobs import loads, monitoring, reporting, signals
 from barsieve.plans.inputs import Inputs
-from barsieve.sources.store import committed_versions
+from barsieve.sources.store import committed
 from tests.brute_force import monitor, reports, scan, sources, tables
 from tests.compare import assert_same_rows, rows_of
 from tests.made_up_market import LAST_DAY, RUN_DAYS
@@ -18,8 +18,7 @@ from tests.made_up_market import LAST_DAY, RUN_DAYS
 
 def stored(spark, path):
     """Every version of a stored table, oldest first."""
-    versions = committed_versions(spark, str(path))
-    return [pq.read_table(versions[number]) for number in sorted(versions)]
+    return [pq.read_table(folder) for _, folder in sorted(committed(spark, str(path)))]
 
 
 def test_the_evening_job_resumes_after_a_stop(spark, market, tmp_path, monkeypatch):
@@ -43,7 +42,8 @@ def test_the_evening_job_resumes_after_a_stop(spark, market, tmp_path, monkeypat
     assert sum(row["rec_date"] == LAST_DAY for row in history) == len(run) > 0
     assert_same_rows(signals.shared_table(spark, f"{tmp_path}/shared_signals").read(), history)
     sheet = stored(spark, tmp_path / "subscribers")[-1].to_pylist()
-    stamped = [row["subscriber_id"] for row in sheet if row["last_sent"] == datetime(2024, 3, 8, 20)]
+    sent_at = datetime(2024, 3, 8, 20)
+    stamped = [row["subscriber_id"] for row in sheet if row["last_sent"] == sent_at]
     assert sorted(stamped) == sorted(set(outbox["subscriber_id"].to_pylist()))
 
 
@@ -72,7 +72,8 @@ def test_index_pages_may_come_in_any_order_and_twice(spark, market, tmp_path):
 
 def test_merging_ticks_twice_changes_nothing(spark, market, tmp_path):
     data = Inputs(spark, market)
-    log, watchlist = monitoring.open_tick_log(data.table("tick_log"), str(tmp_path)), data.watchlist()
+    log = monitoring.open_tick_log(data.table("tick_log"), str(tmp_path))
+    watchlist = data.watchlist()
     once, twice = (monitoring.log_ticks(log, data.table("ticks"), watchlist) for _ in range(2))
     assert_same_rows(twice, rows_of(once))
 
@@ -86,7 +87,8 @@ def test_a_polling_cycle_writes_final_flags_to_all_log_rows(spark, market, tmp_p
         flags = {tables.values(row, "buy_sent sell_sent") for row in logged[pair]}
         assert flags == {tables.values(ticks[-1], "buy_sent sell_sent")}
         newest = {f"{tick['ts']:%F %R}": tick["page_id"] for tick in ticks}
-        assert newest.items() <= {f"{row['ts']:%F %R}": row["row_no"] for row in logged[pair]}.items()
+        kept = {f"{row['ts']:%F %R}": row["row_no"] for row in logged[pair]}
+        assert newest.items() <= kept.items()
 
 
 def test_backtest_from_the_command_line(spark, market, tmp_path, capsys):

@@ -19,11 +19,12 @@ from tests.made_up_market import LAST_DAY
 
 
 def test_quantiles_are_values_of_about_the_right_rank(spark, market):
-    rows = rows_of(research.approx_screen_quantiles(spark, market))
-    assert len(rows) == 12 * len({bar["bar_date"].replace(day=1) for bar in tables.bars(market)})
+    rows, bars = rows_of(research.approx_screen_quantiles(spark, market)), tables.bars(market)
+    assert len(rows) == 12 * len({bar["bar_date"].replace(day=1) for bar in bars})
     for row in rows:
-        month = [b for b in tables.bars(market) if b["bar_date"].replace(day=1) == row["month_start"]]
-        factors = [(b["close_price"], 1 if row["measure"] == "close" else b["volume"]) for b in month]
+        month = [bar for bar in bars if bar["bar_date"].replace(day=1) == row["month_start"]]
+        by_volume = row["measure"] == "value"
+        factors = [(bar["close_price"], bar["volume"] if by_volume else 1) for bar in month]
         values = sorted(a * b for a, b in factors if None not in (a, b))
         places = range(bisect_left(values, row["estimate"]), bisect_right(values, row["estimate"]))
         error = min(abs(place + 1 - len(values) * row["pct"] / 100) for place in places)
@@ -61,7 +62,8 @@ def test_rule_weights_match_gradient_descent_on_single_rows(spark, market):
             None if bar.get("close_price") is None else bar["close_price"] > row["close_price"]
             for row, bar in zip(rows, later, strict=True)
         ]
-        known = [i for i, bar in enumerate(later) if rose[i] is not None and bar["bar_date"] < cutoff]
+        labelled = [i for i, outcome in enumerate(rose) if outcome is not None]
+        known = [i for i in labelled if later[i]["bar_date"] < cutoff]
         x, y, weights = inputs[known], np.array([rose[i] for i in known]), np.zeros(5)
         assert len(known) > 30
         for _ in range(5000):
@@ -76,7 +78,8 @@ def test_rule_weights_match_gradient_descent_on_single_rows(spark, market):
 
 def assert_good_split(rows, groups):
     points = np.array([tables.values(row, "range_pct log_value") for row in rows])
-    points = (points - points.mean(axis=0)) / np.where(np.ptp(points, axis=0), points.std(axis=0), 1)
+    scale = np.where(np.ptp(points, axis=0), points.std(axis=0), 1)
+    points = (points - points.mean(axis=0)) / scale
     labels = np.array([row["group_no"] - 1 for row in rows])
     assert set(labels) == set(range(groups))
 
@@ -169,7 +172,8 @@ def trade_by_hand(history, preset, periods):
         horizon, close = history[:end][-101:], tables.exact(price)
         row = scan.judged(horizon, preset, "breakout_l breakout_ml breakout_mh")
         floor = scan.Chart(horizon, preset).breakout_l(len(horizon) - 2)
-        low_zone = tables.above(close, row["breakout_l"]) and tables.above(row["breakout_ml"], close)
+        bottom, quarter = tables.values(row, "breakout_l breakout_ml")
+        low_zone = tables.above(close, bottom) and tables.above(quarter, close)
         in_zone = low_zone or tables.above(close, row["breakout_mh"])
         if row["signal_label"] == "Exit" or tables.above(floor, close):
             is_long = False

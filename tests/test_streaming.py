@@ -92,7 +92,8 @@ def test_an_alert_is_written_in_the_batch_of_its_tick(
     job = AlertLatch(spark, str(tmp_path / "job"), salted_watchlist)
     for start, end in ((0, 1200), (600, len(ticks))):
         deliver(job, ticks[start:end])
-        due = [row for row in monitor.stream_alert_latch(market) if row["seq"] <= ticks[end - 1]["seq"]]
+        last_seq = ticks[end - 1]["seq"]
+        due = [row for row in monitor.stream_alert_latch(market) if row["seq"] <= last_seq]
         assert_same_rows(job.read(), due)
 
 
@@ -125,9 +126,10 @@ def test_a_correction_removes_a_signal(spark, market, tmp_path, deliver):
 
 
 def test_compaction_and_repeats_leave_a_merged_table_right(spark, frame, tmp_path):
-    table = MergedTable(
-        spark, str(tmp_path), "n bigint", lambda rows: rows.selectExpr("sum(n) AS n"), compact_every=2
-    )
+    def total(rows):
+        return rows.selectExpr("sum(n) AS n")
+
+    table = MergedTable(spark, str(tmp_path), "n bigint", total, compact_every=2)
     for batch_id in (0, 1, 1, 2, 3, 4):
         table.upsert(frame("n bigint", [(10**batch_id,)]), batch_id)
     assert table.read().collect() == [(11111,)]

@@ -95,7 +95,8 @@ def test_a_fingerprint_notices_a_value_in_the_wrong_column(frame):
 def test_a_snapshot_is_one_json_object_that_replaces_the_last(spark, frame, tmp_path):
     rows = [(f"key {text}", text) for text in AWKWARD]
     for version in ([("old", "gone")], rows):
-        write_keyed_json(frame("who string, note string", version), str(tmp_path), "who", "note string")
+        sheet = frame("who string, note string", version)
+        write_keyed_json(sheet, str(tmp_path), "who", "note string")
     newest = max(tmp_path.glob("*/*.txt"))
     assert json.loads(newest.read_text()) == {who: {"note": note} for who, note in rows}
     assert set(read_keyed_json(spark, str(tmp_path), "who", "note string").collect()) == set(rows)
@@ -104,7 +105,8 @@ def test_a_snapshot_is_one_json_object_that_replaces_the_last(spark, frame, tmp_
 def test_a_hand_written_json_file_can_be_read(spark, tmp_path):
     file = tmp_path / "presets.json"
     file.write_text(json.dumps({"a": {"size": 3, "other": 1}, "b": {}}, indent=4))
-    assert read_keyed_json(spark, str(file), "name", "size int").collect() == [("a", 3), ("b", None)]
+    records = read_keyed_json(spark, str(file), "name", "size int")
+    assert records.collect() == [("a", 3), ("b", None)]
 
 
 def test_archived_files_are_restored_unchanged(frame, tmp_path):
