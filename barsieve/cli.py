@@ -4,6 +4,8 @@ import argparse
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.sql import SparkSession
+
 from barsieve.jobs import evening, files, monitoring, snapshots
 from barsieve.operators.settings import usable_presets
 from barsieve.plans.catalog import QUERIES
@@ -11,21 +13,32 @@ from barsieve.runtime import get_session
 from barsieve.sources.store import publish
 
 
+def _session(args: argparse.Namespace) -> SparkSession:
+    return get_session(dict(args.conf))
+
+
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} is not KEY=VALUE")
+    return key, value
+
+
 def _evening(args: argparse.Namespace) -> None:
     """Load the fetched pages, scan them, update the signal history and write the reports."""
-    messages = evening.run_evening(get_session(), args.input, args.output, args.run_date)
+    messages = evening.run_evening(_session(args), args.input, args.output, args.run_date)
     print(f"{messages.count()} messages for {args.run_date} in {args.output}/outbox")
 
 
 def _scan_files(args: argparse.Namespace) -> None:
     """Scan a folder of per-symbol CSV files under the presets of a JSON file."""
-    run = files.scan_files(get_session(), args.bars, args.presets, args.output)
+    run = files.scan_files(_session(args), args.bars, args.presets, args.output)
     print(f"{run.count()} signals in {args.output}/signals")
 
 
 def _backtest(args: argparse.Namespace) -> None:
     """Evaluate the presets of a JSON file on a folder of multi-year vendor files."""
-    spark = get_session()
+    spark = _session(args)
     presets = usable_presets(snapshots.read_presets(spark, args.presets))
     summary = files.backtest_files(spark, args.vendor, presets, args.output)
     print(f"{summary.count()} results in {args.output}/summary")
@@ -33,7 +46,7 @@ def _backtest(args: argparse.Namespace) -> None:
 
 def _monitor(args: argparse.Namespace) -> None:
     """Follow a folder of ticks and put alerts in the subscribers' outbox."""
-    spark = get_session()
+    spark = _session(args)
     monitor = monitoring.open_monitor(spark, args.input, args.state, args.outbox, args.signals)
     monitor.start(args.ticks, args.interval).awaitTermination()
     print(f"{monitor.read().count()} messages in {args.outbox}")
@@ -41,14 +54,14 @@ def _monitor(args: argparse.Namespace) -> None:
 
 def _record(args: argparse.Namespace) -> None:
     """Follow a folder of ticks around the clock and track alert flags without messages."""
-    recorder = monitoring.open_recorder(get_session(), args.input, args.state, args.signals)
+    recorder = monitoring.open_recorder(_session(args), args.input, args.state, args.signals)
     recorder.start(args.ticks, args.interval).awaitTermination()
     print(f"{recorder.read().count()} pairs tracked in {args.state}")
 
 
 def _query(args: argparse.Namespace) -> None:
     """Run a named query and show its first rows, or store all of them."""
-    result = QUERIES[args.name](get_session(), args.input)
+    result = QUERIES[args.name](_session(args), args.input)
     if args.output:
         print(f"{publish(result, args.output).count()} rows in {args.output}")
     else:
@@ -63,6 +76,14 @@ def _list(_: argparse.Namespace) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="barsieve")
+    parser.add_argument(
+        "--conf",
+        action="append",
+        default=[],
+        type=_setting,
+        metavar="KEY=VALUE",
+        help="a Spark setting; may be repeated",
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, run: Callable, *paths: str) -> argparse.ArgumentParser:

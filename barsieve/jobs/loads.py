@@ -30,7 +30,7 @@ def load_history(
 
     A symbol whose page is missing or unreadable is counted and otherwise left out.
     """
-    attempts = materialize(ingestion.load_attempts(profiles, history_pages))
+    attempts = ingestion.load_attempts(materialize(profiles.select("symbol")), history_pages)
     bars = publish(ingestion.loaded_bars(attempts), f"{folder}/bars")
     return bars, publish(ingestion.load_audit(attempts, bars), f"{folder}/load_log")
 

@@ -22,7 +22,6 @@ from barsieve.schemas import PAIR
 
 EVALUATION_HORIZON = 100
 EVALUATION_INDICATORS = (
-    "close_avg",
     "value_m",
     "sma_s",
     "sma_l",
@@ -45,9 +44,9 @@ def historical_signals(
     bars: DataFrame, presets: Sequence[Preset], columns: Sequence[str] = ()
 ) -> DataFrame:
     """Label each bar that ends 100 consecutive closes, from those 100 bars alone."""
-    needed = [*EVALUATION_INDICATORS, *columns, "closes_seen"]
+    needed = ["unbroken_close_avg", *EVALUATION_INDICATORS, *columns]
     rows = indicators(bars, presets, needed, Scope(EVALUATION_HORIZON))
-    evaluated = rows.where(f"closes_seen = {EVALUATION_HORIZON}")
+    evaluated = rows.withColumnRenamed("unbroken_close_avg", "close_avg").dropna(subset="close_avg")
     label = f"""CASE WHEN {" AND ".join(ENTRY_RULE)} THEN 'Entry'
         WHEN {" AND ".join(EXIT_RULE)} THEN 'Exit' END AS signal_label"""
     return with_tests(evaluated, ENTRY_RULE + EXIT_RULE).selectExpr("*", label)
@@ -179,14 +178,18 @@ def return_measures(*returns: str) -> list[str]:
 
 
 def preset_leaderboard(summary: DataFrame) -> DataFrame:
-    """Rank the presets by mean delayed return over all symbols, with its exact median."""
+    """Rank the presets by mean delayed return over all symbols, with its exact median.
+
+    Only the totals, one row per preset, are broadcast or ranked in one place.
+    """
     returns = ("hold_pct", "strategy_pct", "delayed_pct")
     finals = materialize(summary.select(*PAIR, *returns).dropna())
     ordered = number_rows(finals, "preset", ["delayed_pct", "symbol"], "position")
     totals = finals.groupBy("preset").agg(*map(F.expr, return_measures(*returns)))
     middle = F.expr("position IN ((symbols + 1) DIV 2, symbols DIV 2 + 1)")
     median = f"{exact_sum('delayed_pct')} / (count(*) * 100) AS median_delayed_pct"
-    board = ordered.join(totals, "preset").where(middle).groupBy(totals.columns).agg(F.expr(median))
+    middle_rows = ordered.join(F.broadcast(totals), "preset").where(middle)
+    board = middle_rows.groupBy(totals.columns).agg(F.expr(median))
     place = "row_number() OVER (ORDER BY mean_delayed_pct DESC, preset) AS place"
     return board.selectExpr("preset", place, *board.columns[1:])
 

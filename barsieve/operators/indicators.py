@@ -71,7 +71,7 @@ FORMULAS = {
     "prior_volume_break_h": "try_cast(prior_volume_peak AS bigint)",
     "volume_avg": "try_divide(shares_sum, shares_count)",
     "close_avg": f"try_divide(close_sum, close_count * {UNIT})",
-    "closes_seen": "close_count",
+    "unbroken_close_avg": "unbroken_mean",
     "sma_s": unscale(mean_cents("short_sum", "sma_short"), 2),
     "sma_l": unscale(mean_cents("long_sum", "sma_long"), 2),
     "sto_k": unscale(settle("(k_sum / sto_slow)"), 2),
@@ -152,6 +152,10 @@ def _bar_series(scope: Scope) -> dict[str, Series]:
     for function in ("sum", "count"):
         series[f"shares_{function}"] = scope.all(function, shares)
         series[f"close_{function}"] = scope.all(function, CLOSE)
+    if scope.horizon:
+        total = rolling("sum", CLOSE, scope.horizon)
+        mean = f"{total} / ({scope.horizon} * {UNIT})"
+        series["unbroken_mean"] = formula("unbroken_mean", mean, total)
     for period, bars in PERIODS.items():
         past = series[f"past_{period}"] = lag(CLOSE, bars)
         series[f"base_{period}"] = overall("last", past) if scope == ALL_BARS else past

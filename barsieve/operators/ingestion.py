@@ -26,25 +26,27 @@ def current_profiles(listings: DataFrame, profile_pages: DataFrame) -> DataFrame
 
 
 def load_attempts(profiles: DataFrame, history_pages: DataFrame) -> DataFrame:
-    """Per loadable profiled symbol its newest fetched page, if any, and its fetch times."""
+    """Per loadable profiled symbol its newest fetched page, if any, and its fetch times.
+
+    The number of tasks is fixed, since pages pack so well that Spark would leave their parsing
+    to too few.
+    """
     recency = "IF(html IS NULL, NULL, struct(fetched_at, page_id))"
     measures = (
-        f"max_by(struct(page_id, html), {recency}) AS page",
+        f"max_by(page_id, {recency}) AS page_id",
+        f"max_by(html, {recency}) AS html",
         "min(fetched_at) AS first_fetch",
         "max(fetched_at) AS last_fetch",
     )
     fetches = history_pages.groupBy("symbol").agg(*map(F.expr, measures))
-    attempts = profiles.where(_LOADABLE).select("symbol").join(fetches, "symbol", "left")
-    return attempts.select("symbol", "page.*", "first_fetch", "last_fetch")
+    symbols = profiles.where(_LOADABLE).select("symbol")
+    spread = symbols.repartition(shuffle_partitions(profiles.sparkSession), "symbol")
+    return spread.join(fetches.hint("merge"), "symbol", "left")
 
 
 def loaded_bars(attempts: DataFrame) -> DataFrame:
-    """The bars on the attempts' pages. Of a repeated date the topmost row wins.
-
-    Pages are shuffled instead of their bars, which also spreads the parsing over all tasks.
-    """
-    spread = attempts.repartition(shuffle_partitions(attempts.sparkSession), "symbol")
-    bars = keep_first(pages.history_bars(spread), ["symbol", "bar_date"], ["row_index"])
+    """The bars on the attempts' pages. Of a repeated date the topmost row wins."""
+    bars = keep_first(pages.history_bars(attempts), ["symbol", "bar_date"], ["row_index"])
     day_no = f"{SCAN_HORIZON - 1} - row_index AS day_no"
     return bars.selectExpr("symbol", "bar_date", day_no, *PRICES, "adj_close", "volume")
 

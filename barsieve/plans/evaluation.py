@@ -17,8 +17,8 @@ def _signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def historical_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the evaluation rules at every past bar of every symbol, under every preset."""
-    columns = ("bar_date", "close_price", *evaluation.EVALUATION_INDICATORS, "signal_label")
-    return _signals(spark, data_dir).select(*PAIR, *columns)
+    values = ("close_price", "close_avg", *evaluation.EVALUATION_INDICATORS)
+    return _signals(spark, data_dir).select(*PAIR, "bar_date", *values, "signal_label")
 
 
 def strategy_curves(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,19 +15,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# An indicator pass generates more classes than Spark's default cache holds, and with many presets
-# methods too long for the JVM's default limit on compiling. Both only affect speed.
 _JVM_OPTIONS = "-XX:-DontCompileHugeMethods -XX:+UseParallelGC"
+
+# None of these affects a result.
 SESSION_DEFAULTS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # An indicator pass generates more classes than the default cache holds, and methods that
+    # can be too long for the JVM to compile by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.driver.defaultJavaOptions": _JVM_OPTIONS,
     "spark.executor.defaultJavaOptions": _JVM_OPTIONS,
+    # Describing such wide plans after every stage, and tracing every column call, takes seconds.
     "spark.ui.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams remember every tick they have seen, which belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

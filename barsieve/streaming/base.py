@@ -1,7 +1,9 @@
 """What the streaming jobs share: how they start and resume, and a table that takes upserts."""
 
+import threading
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -11,6 +13,20 @@ from barsieve.runtime import shuffle_partitions
 from barsieve.sources.inputs import stream_input
 from barsieve.sources.store import AppendTable, SnapshotTable
 
+_STARTING = threading.Lock()
+
+
+@contextmanager
+def _shuffling_into(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Change the session's setting just for as long as a starting stream takes to copy it."""
+    with _STARTING:
+        usual = shuffle_partitions(spark)
+        spark.conf.set("spark.sql.shuffle.partitions", partitions or usual)
+        try:
+            yield
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", usual)
+
 
 class StreamJob(ABC):
     """A job that follows an inbox of Parquet files and keeps all its state under ``folder``.
@@ -34,13 +50,8 @@ class StreamJob(ABC):
         """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.writer(stream_input(self.spark, inbox, self.source)).trigger(**trigger)
-        usual = shuffle_partitions(self.spark)
-        # A stream copies the session's settings when it starts.
-        self.spark.conf.set("spark.sql.shuffle.partitions", partitions or usual)
-        try:
+        with _shuffling_into(self.spark, partitions):
             return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
-        finally:
-            self.spark.conf.set("spark.sql.shuffle.partitions", usual)
 
     @abstractmethod
     def writer(self, stream: DataFrame) -> DataStreamWriter:

@@ -1,5 +1,7 @@
 """Every named query with a fixed result, against DuckDB SQL or a brute-force version."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from barsieve.plans import (
@@ -39,37 +41,51 @@ APPROXIMATE = {
     "similar_symbols",
 }
 
+CASES = [
+    *(("odd", name) for name in QUERIES if name not in APPROXIMATE),
+    ("sample", "daily_scan"),
+    ("sample", "history_load"),
+    ("sample", "read_vendor_files"),
+    ("sample", "strategy_summary"),
+    ("sample", "quote_page_monitor"),
+    ("empty", "scan_daily_files"),
+    ("empty", "history_load_audit"),
+    ("empty", "daily_report_outbox"),
+    ("empty", "stream_alert_latch"),
+]
+
+
+@pytest.fixture(scope="module")
+def folders(market, sample_data, tmp_path_factory):
+    empty = str(tmp_path_factory.mktemp("empty"))
+    write_empty_market(empty)
+    return {"odd": market, "sample": sample_data, "empty": empty}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The selected cases, run a few at a time: on tables this small a query is mostly planning."""
+
+    def run(tables, name):
+        return QUERIES[name](spark, folders[tables]).toArrow()
+
+    tests = [item for item in request.session.items if item.module is request.module]
+    selected = [item.callspec.params["case"] for item in tests]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
 
-def check(spark, folder, name):
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query(folders, results, case):
+    (tables, name), result = case, results[case].result()
     assert name in SQL or name in BRUTE_FORCE
-    result = QUERIES[name](spark, folder).toArrow()
+    assert result.num_rows > 0 or tables == "empty"
     if name in SQL:
-        expected = run_sql(SQL[name], folder)
+        expected = run_sql(SQL[name], folders[tables])
         assert result.column_names == expected.column_names
         assert_same_rows(result, expected.to_pylist())
     if name in BRUTE_FORCE:
-        assert_same_rows(result, BRUTE_FORCE[name](folder), skip=["message"])
+        assert_same_rows(result, BRUTE_FORCE[name](folders[tables]), skip=["message"])
     if "message" in result.column_names:
         assert result["message"].null_count == 0
-    return result
-
-
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in APPROXIMATE])
-def test_on_odd_rows(spark, market, name):
-    assert check(spark, market, name).num_rows > 0
-
-
-@pytest.mark.parametrize(
-    "name",
-    ["daily_scan", "history_load", "read_vendor_files", "strategy_summary", "quote_page_monitor"],
-)
-def test_on_sample_tables(spark, sample_data, name):
-    assert check(spark, sample_data, name).num_rows > 0
-
-
-@pytest.mark.parametrize(
-    "name", ["scan_daily_files", "history_load_audit", "daily_report_outbox", "stream_alert_latch"]
-)
-def test_on_empty_tables(spark, tmp_path, name):
-    write_empty_market(tmp_path)
-    check(spark, str(tmp_path), name)
