@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsieve.functions.exact import UNIT, percent, to_units
-from barsieve.operators.dates import calendar
+from barsieve.functions.select import BY_SYMBOL, WHOLE
+from barsieve.operators.dates import with_calendar
 from barsieve.operators.keyed import keep_last
 from barsieve.schemas import PRICES
 
@@ -25,10 +26,12 @@ def current_bars(loads: DataFrame) -> DataFrame:
 
 
 def trailing_bars(bars: DataFrame, horizon: int = SCAN_HORIZON) -> DataFrame:
-    """Each symbol's own latest bars, with ``day_no`` counting down from ``horizon - 1``."""
-    age = "row_number() OVER (PARTITION BY symbol ORDER BY bar_date DESC) AS age"
-    recent = bars.selectExpr("*", age).where(f"age <= {horizon}")
-    return recent.withColumn("day_no", F.expr(f"{horizon} - age")).drop("age")
+    """Each symbol's own latest bars, with ``day_no`` counting down from ``horizon - 1``.
+
+    Counting from the oldest bar leaves the rows in the order that the indicators need.
+    """
+    later = f"count(*) OVER ({BY_SYMBOL} {WHOLE}) - row_number() OVER ({BY_SYMBOL})"
+    return bars.withColumn("day_no", F.expr(f"int({horizon - 1} - ({later}))")).where("day_no >= 0")
 
 
 def history_stats(bars: DataFrame) -> DataFrame:
@@ -50,7 +53,7 @@ def latest_bars(loads: DataFrame) -> DataFrame:
     """Each symbol's newest bar, and by how many of the market's dates it is ``days_behind``."""
     dated = _finite(loads).where("bar_date IS NOT NULL")
     newest = keep_last(dated, ["symbol"], ["bar_date", "bar_id"])
-    return newest.join(calendar(dated, "bar_date"), "bar_date").selectExpr(
+    return with_calendar(newest, "bar_date", among=dated).selectExpr(
         "symbol", "bar_date", *PRICES, "volume", "dates_after AS days_behind"
     )
 
@@ -74,7 +77,7 @@ def quality_audit(loads: DataFrame) -> DataFrame:
     )
     days = _finite(loads).groupBy("symbol", "bar_date").agg(*map(F.expr, per_day))
     return (
-        days.join(calendar(loads, "bar_date"), "bar_date", "left")
+        with_calendar(days, "bar_date", among=loads)
         .groupBy("symbol")
         .agg(*map(F.expr, per_symbol))
         .selectExpr(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsieve.functions.exact import from_units, to_units
-from barsieve.functions.select import SO_FAR, WHOLE
+from barsieve.functions.select import BY_PAIR, BY_SYMBOL, SO_FAR, WHOLE
 from barsieve.operators.bars import trailing_bars
 from barsieve.operators.indicators import ALL_BARS
 from barsieve.operators.scan import daily_rules
@@ -29,7 +29,7 @@ CHART_INDICATORS = (
 CHART_KEY = "concat(preset, '_', symbol)"
 
 _CANDLE_DOWN = "open_price >= close_price"
-_WHOLE_SYMBOL = f"(PARTITION BY symbol ORDER BY bar_date DESC {WHOLE})"
+_WHOLE_SYMBOL = f"({BY_SYMBOL} {WHOLE})"
 
 
 def _difference(high: str, low: str) -> str:
@@ -115,13 +115,13 @@ def zone_density(zones: DataFrame) -> DataFrame:
 def trend_line(bars: DataFrame) -> DataFrame:
     """The straight line from each symbol's oldest close to its latest, one point per bar."""
     close = to_units("close_price")
-    rise = "(latest - oldest) * (steps - age) / greatest(steps, 1)"
+    rise = "(latest - oldest) * step / greatest(steps, 1)"
     return bars.selectExpr(
         "*",
-        f"first({close}) OVER {_WHOLE_SYMBOL} AS latest",
-        f"last({close}) OVER {_WHOLE_SYMBOL} AS oldest",
+        f"first({close}) OVER {_WHOLE_SYMBOL} AS oldest",
+        f"last({close}) OVER {_WHOLE_SYMBOL} AS latest",
         f"count(*) OVER {_WHOLE_SYMBOL} - 1 AS steps",
-        "row_number() OVER (PARTITION BY symbol ORDER BY bar_date DESC) - 1 AS age",
+        f"row_number() OVER ({BY_SYMBOL}) - 1 AS step",
     ).selectExpr(
         "symbol", "bar_date", "close_price", f"{from_units(f'oldest + {rise}')} AS trend_price"
     )
@@ -133,8 +133,7 @@ def signal_charts(bars: DataFrame, presets: Sequence[Preset], profiles: DataFram
     The indicators are computed once, for the scan and the chart alike.
     """
     horizon = _with_volume_max(trailing_bars(bars))
-    verdict = f"""first(IF(eligible, signal_label, NULL))
-        OVER (PARTITION BY symbol, preset ORDER BY bar_date DESC {SO_FAR})"""
+    verdict = f"last(IF(eligible, signal_label, NULL)) OVER ({BY_PAIR} {WHOLE})"
     titles = profiles.selectExpr("symbol", "upper(company) AS company", "market", "sector")
     return (
         daily_rules(horizon, presets, CHART_INDICATORS, ALL_BARS)

@@ -12,13 +12,20 @@ from pyspark.sql import functions as F
 from barsieve.runtime import materialize
 
 
-def calendar(rows: DataFrame, column: str) -> DataFrame:
-    """Each distinct date with its neighbours and the number of dates before and after it."""
+def _calendar(rows: DataFrame, column: str) -> DataFrame:
     entry = f"""named_struct(
         '{column}', day, 'previous_date', get(days, i - 1), 'next_date', get(days, i + 1),
         'dates_before', bigint(i), 'dates_after', bigint(size(days) - 1 - i))"""
     days = rows.select(column).distinct().selectExpr(f"sort_array(collect_list({column})) AS days")
-    return F.broadcast(days.selectExpr(f"inline(transform(days, (day, i) -> {entry}))"))
+    return days.selectExpr(f"inline(transform(days, (day, i) -> {entry}))")
+
+
+def with_calendar(rows: DataFrame, column: str, among: DataFrame) -> DataFrame:
+    """Place the date in ``column`` among the distinct dates of that column in ``among``.
+
+    Adds ``previous_date`` and ``next_date``, and the counts ``dates_before`` and ``dates_after``.
+    """
+    return rows.join(F.broadcast(_calendar(among, column)), column, "left")
 
 
 def latest_date(rows: DataFrame, column: str) -> Column:
@@ -37,7 +44,7 @@ class AsOf:
     def among(cls, rows: DataFrame, column: str) -> "AsOf":
         """Look among the dates in ``column`` of ``rows``."""
         span = f"sequence({column}, coalesce(date_sub(next_date, 1), {column}))"
-        days = calendar(rows, column).selectExpr(column, f"explode({span}) AS lookup_day")
+        days = _calendar(rows, column).selectExpr(column, f"explode({span}) AS lookup_day")
         return cls(days, latest_date(rows, column))
 
     def pinned(self) -> "AsOf":

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsieve.functions.exact import from_units, to_units
-from barsieve.operators.dates import calendar, latest_date
+from barsieve.operators.dates import latest_date, with_calendar
 from barsieve.operators.keyed import keep_last
 from barsieve.schemas import PAIR, SIGNAL, names
 
@@ -108,7 +108,7 @@ def signal_changes(signals: DataFrame) -> DataFrame:
         run_no + 1, next_date, rec_date, state, IF(leaves, 'Absent', state)
         ) AS (run_no, rec_date, previous_run, old_state, new_state)"""
     return (
-        signals.join(calendar(signals, "rec_date"), "rec_date")
+        with_calendar(signals, "rec_date", among=signals)
         .selectExpr("*", "dates_before AS run_no", "coalesce(signal_label, 'Neutral') AS state")
         .selectExpr(
             "*",

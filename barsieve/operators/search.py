@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from barsieve.functions.select import BY_PAIR, BY_SYMBOL, SO_FAR, WHOLE, once
 from barsieve.operators.bars import SCAN_HORIZON
-from barsieve.operators.dates import calendar
+from barsieve.operators.dates import with_calendar
 from barsieve.operators.indicators import Scope
 from barsieve.operators.scan import daily_rules
 from barsieve.operators.settings import LENGTHS, THRESHOLDS, Preset
@@ -64,7 +64,7 @@ def with_returns_ahead(bars: DataFrame) -> DataFrame:
         whole, so_far = (f"{total} OVER ({BY_SYMBOL} {frame})" for frame in (WHOLE, SO_FAR))
         sums += [f"{whole} AS {name}_all", f"{whole} - {so_far} AS {name}_ahead"]
     return (
-        bars.join(calendar(bars, "bar_date"), "bar_date")
+        with_calendar(bars, "bar_date", among=bars)
         .selectExpr(
             *bars.columns,
             f"CASE {cases} END AS period",

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsieve.functions.clock import TRADING_SESSIONS, Session, session_name
-from barsieve.operators.dates import AsOf, calendar
+from barsieve.operators.dates import AsOf, with_calendar
 from barsieve.operators.history import COPY_PRECEDENCE, merge_copies
 from barsieve.operators.joins import BROADCAST_ROWS, Lookup
 from barsieve.operators.keyed import keep_last
@@ -57,15 +57,11 @@ def _run_entries(signal_log: DataFrame) -> DataFrame:
 def watchlists(signal_log: DataFrame) -> DataFrame:
     """Each run's Entry rows, in force from the next day through the day of the next run."""
     rows = materialize(_run_entries(signal_log))
-    return (
-        rows.where("symbol IS NOT NULL")
-        .join(calendar(rows, "rec_date"), "rec_date")
-        .selectExpr(
-            *rows.columns,
-            "date_add(rec_date, 1) AS valid_from",
-            "next_date AS valid_to",
-            "next_date IS NULL AS is_latest",
-        )
+    return with_calendar(rows.where("symbol IS NOT NULL"), "rec_date", among=rows).selectExpr(
+        *rows.columns,
+        "date_add(rec_date, 1) AS valid_from",
+        "next_date AS valid_to",
+        "next_date IS NULL AS is_latest",
     )
 
 
