@@ -56,26 +56,32 @@ CLOSE = formula("close", to_units("close_price"))
 
 _MIDDLE = f"{mean_cents('top + bottom', '2')} * {CENT}"
 
+# Prices in these formulas are in the units of `barsieve.functions.exact`.
 FORMULAS = {
     "bar_no": "bars_so_far",
     "bar_count": "bars_in_all",
-    "value_m": unscale("value_hundredths", 2),
+    # Moves of the close: past ones on a fixed base and on their own, and those still to come.
     **{f"change_{p}": rounded_percent(f"close - past_{p}", f"base_{p}") for p in PERIODS},
     **{f"return_{p}": rounded_percent(f"close - past_{p}", f"past_{p}") for p in PERIODS},
     **{f"outcome_{p}": percent(f"future_{p} - close", "close") for p in PERIODS},
     "rose": "future_w > close",
     "week_end": "date_from_unix_date(int(future_day))",
+    # Traded value in millions, and volume smoothed once, smoothed twice and at its recent peak.
+    "value_m": unscale("value_hundredths", 2),
     "volume_sma_s": f"shares_short / {VOLUME_SHORT}",
     "volume_sma_l": f"shares_long / {VOLUME_SHORT * VOLUME_LONG}",
     "volume_break_h": "try_cast(volume_peak AS bigint)",
     "prior_volume_break_h": "try_cast(prior_volume_peak AS bigint)",
     "volume_avg": "try_divide(shares_sum, shares_count)",
+    # Means of the close. The unbroken one needs a horizon, and is null unless that is full.
     "close_avg": f"try_divide(close_sum, close_count * {UNIT})",
     "unbroken_close_avg": "unbroken_mean",
     "sma_s": unscale(mean_cents("short_sum", "sma_short"), 2),
     "sma_l": unscale(mean_cents("long_sum", "sma_long"), 2),
+    # The slow stochastic, and its signal line from the unrounded values.
     "sto_k": unscale(settle("(k_sum / sto_slow)"), 2),
     "sto_d": unscale(settle("(d_sum / sto_slow / sto_slow)"), 2),
+    # The channel: top, bottom, middle and quarters, and the room from the close to its edges.
     "breakout_h": from_units("top"),
     "breakout_l": from_units("bottom"),
     "prior_breakout_l": from_units("prior_bottom"),
@@ -84,14 +90,17 @@ FORMULAS = {
     "breakout_ml": from_units(f"({_MIDDLE} + bottom) / 2"),
     "room_down_pct": rounded_percent("close - bottom", "close"),
     "room_up_pct": rounded_percent("top - close", "close"),
+    # Gain from the recent low, loss from the recent high, and the ratio of their means.
     "gain": rounded_ratio("close - bottom", "bottom", 6),
     "loss": rounded_ratio("peak - close", "peak", 6),
     "gl_ratio": unscale("ratio", 2),
     "gl_ratio_slow": f"ratio_smoothed / {RATIO_SMOOTHING}e2 + 0D",
     "gl_ratio_avg": "try_divide(ratio_sum, ratio_count * 1e2)",
+    # The low's fall from the channel top: now, at its recent worst and at its worst in scope.
     "drawdown": percent("top - low", "top"),
     "nday_drawdown": unscale("recent_fall", 1),
     "max_drawdown": unscale("deepest_fall", 2),
+    # The bar's own range, its recent maximum, and the mean of that. Gaps play no part.
     "range_pct": percent("high - low", "high"),
     "nday_range": unscale("widest", 1),
     "atr_pct": unscale("rint(widest_sum / breakout_high)", 1),

@@ -21,6 +21,8 @@ _JVM_OPTIONS = "-XX:-DontCompileHugeMethods -XX:+UseParallelGC"
 SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Long-running streams checkpoint in every batch; Spark removes those that are no longer used.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # An indicator pass generates more classes than the default cache holds, and methods that
     # can be too long for the JVM to compile by default.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -105,7 +105,8 @@ def read_vendor_files(spark: SparkSession, folder: str, suffix: str = ".BK.csv")
 def write_daily_files(bars: DataFrame, folder: str, suffix: str = ".csv") -> None:
     """Write bars that have all `DAILY_HEADINGS` as one file per symbol, newest bar first.
 
-    A missing value is a dash. A symbol that would make a hidden or a nested file raises.
+    A missing value is a dash. A symbol that would make a hidden or a nested file raises. Other
+    files in ``folder`` stay, so a full refresh takes a new folder.
     """
     fields = [
         date_text(name) if name == "bar_date" else plain(name, missing="-")

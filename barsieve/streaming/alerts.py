@@ -5,9 +5,6 @@ instead goes through the block-wise operators of `barsieve.operators.alerts`, st
 state table with one row per symbol and preset, which never expires.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from barsieve.functions.select import SO_FAR
 from barsieve.operators import alerts, tick_log
 from barsieve.operators.ticks import Watchlist, each_once, in_session
-from barsieve.runtime import shuffle_partitions, together
+from barsieve.runtime import materialize, shuffle_partitions, together
 from barsieve.schemas import PAIR, names
 from barsieve.sources.store import AppendTable, SnapshotTable
 from barsieve.streaming.base import MergedTable
@@ -26,27 +23,13 @@ STATE = """symbol string, preset string, buy_sent boolean, sell_sent boolean, al
     last_ts timestamp_ntz, last_seq bigint"""
 
 
-@contextmanager
-def _cached(rows: DataFrame) -> Iterator[DataFrame]:
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def _arrival_blocks(ticks: DataFrame) -> DataFrame:
     """Add a ``block`` that cuts the ticks, in ``seq`` order, into equal parts, one per task."""
     parts = max(shuffle_partitions(ticks.sparkSession), 2)
     cuts = ticks.approxQuantile("seq", [part / parts for part in range(1, parts)], 0.25 / parts)
     splits = [float("-inf"), *sorted(set(cuts) or {0.0}), float("inf")]
-    return Bucketizer(splits=splits, inputCol="seq", outputCol="block").transform(ticks)
-
-
-def _labelled(classified: DataFrame) -> DataFrame:
-    """The labelled ticks, once each, with the newest time that had arrived in their block."""
-    ticks = classified.where("signal_label IS NOT NULL").select(*alerts.ALERT_INPUTS, "block")
-    newest = f"max(ts) OVER (PARTITION BY symbol, preset, block ORDER BY seq {SO_FAR})"
-    return each_once(ticks).selectExpr("*", f"{newest} AS newest_in_block")
+    blocks = Bucketizer(splits=splits, inputCol="seq", outputCol="block").transform(ticks)
+    return blocks.withColumn("block", F.expr("int(block)"))
 
 
 def _fresh(labelled: DataFrame, state: DataFrame) -> DataFrame:
@@ -58,8 +41,10 @@ def _fresh(labelled: DataFrame, state: DataFrame) -> DataFrame:
         "last_seq",
         f"greatest(last_ts, max(block_ts) OVER {alerts.EARLIER_BLOCKS}) AS newest_before",
     )
+    newest = f"max(ts) OVER (PARTITION BY symbol, preset, block ORDER BY seq {SO_FAR})"
     return (
-        labelled.join(carried.hint("merge"), [*PAIR, "block"])
+        labelled.selectExpr("*", f"{newest} AS newest_in_block")
+        .join(carried.hint("merge"), [*PAIR, "block"])
         .where("ts = greatest(newest_in_block, newest_before)")
         .where("last_seq IS NULL OR seq > last_seq")
         .select(*alerts.ALERT_INPUTS, "block")
@@ -87,6 +72,7 @@ def _next_state(state: DataFrame, labelled: DataFrame, raised: DataFrame) -> Dat
 class AlertLatch(WatchingJob):
     """Raises alerts from ticks that arrive in ``seq`` order, ignoring stale ones.
 
+    A tick whose ``seq`` is not above those of its pair in earlier batches counts as a repeat.
     Version n of the state table is the state before batch n, so a repeated batch starts from
     the same state and finds the same alerts.
     """
@@ -106,17 +92,16 @@ class AlertLatch(WatchingJob):
     def raise_alerts(self, ticks: DataFrame, batch_id: int) -> DataFrame:
         """Store the batch's alerts and the state after it, and return the alerts."""
         state = self.state.read(through=batch_id)
-        with (
-            _cached(_labelled(self.watchlist.classify(_arrival_blocks(ticks)))) as labelled,
-            _cached(alerts.mark_turns(_fresh(labelled, state), ["seq"]).where("turn")) as turns,
-        ):
-            raised = (
-                alerts.raised_alerts(alerts.resolve_turns(turns, state))
-                .join(state.select(*PAIR, "alerts"), list(PAIR), "left")
-                .withColumn("alert_no", F.expr("alert_no + coalesce(alerts, 0)"))
-            )
-            stored = self.alerts.append(raised.select(names(alerts.ALERT)), batch_id)
-            self.state.replace(_next_state(state, labelled, stored), batch_id + 1)
+        classified = self.watchlist.classify(each_once(ticks)).select(*alerts.ALERT_INPUTS)
+        labelled = materialize(classified.where("signal_label IS NOT NULL"))
+        marked = alerts.mark_turns(_fresh(_arrival_blocks(labelled), state), ["seq"])
+        raised = (
+            alerts.raised_alerts(alerts.resolve_turns(materialize(marked.where("turn")), state))
+            .join(state.select(*PAIR, "alerts"), list(PAIR), "left")
+            .withColumn("alert_no", F.expr("alert_no + coalesce(alerts, 0)"))
+        )
+        stored = self.alerts.append(raised.select(names(alerts.ALERT)), batch_id)
+        self.state.replace(_next_state(state, labelled, stored), batch_id + 1)
         return stored
 
     def read(self) -> DataFrame:
@@ -126,7 +111,8 @@ class AlertLatch(WatchingJob):
 class IntradayMonitor(AlertLatch):
     """The latch with a past and an audience: it keeps the tick log and fills the outbox.
 
-    ``logged`` is the tick log from before this job's first start; later starts ignore it.
+    ``logged`` is the tick log from before this job's first start; later starts ignore it. The
+    outbox is keyed by batch number, so it belongs to one state folder.
     """
 
     def __init__(
@@ -141,6 +127,8 @@ class IntradayMonitor(AlertLatch):
         super().__init__(spark, folder, watchlist)
         self.subscribers = subscribers
         self.outbox = AppendTable(spark, outbox, alerts.OUTBOX)
+        if self.outbox.find() and not self.state.find():
+            raise ValueError(f"the outbox {outbox} was filled from another state folder")
         self._logged = tick_log.stored_rows(logged)
         self._log = MergedTable(
             spark, f"{folder}/tick_log", self._logged.schema, tick_log.last_per_minute

@@ -10,18 +10,22 @@ from barsieve.operators.scan import scan
 from barsieve.operators.settings import Preset
 from barsieve.schemas import BAR_STORE, LEVELS, names
 from barsieve.sources.store import SnapshotTable
-from barsieve.streaming.base import StreamJob
+from barsieve.streaming.base import MergedTable, StreamJob
 
 SIGNALS = """symbol string, preset string, bar_date date, signal_label string, buy_score int,
     close_price double, value_m double, gl_ratio double, breakout_h double, breakout_l double,
     breakout_mh double, breakout_ml double"""
 
 
+def _horizons(loads: DataFrame) -> DataFrame:
+    return trailing_bars(current_bars(loads)).drop("day_no")
+
+
 class IncrementalScan(StreamJob):
     """Rescans the symbols that a batch touches and replaces their rows of the signal table.
 
     Dates are only ever added, so a bar that has left a symbol's horizon never returns to it,
-    and the horizons are all the state there is. Version n of both tables follows batch n.
+    and the horizons are all the state there is.
     """
 
     source = "bars"
@@ -29,7 +33,7 @@ class IncrementalScan(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, presets: Sequence[Preset]):
         super().__init__(spark, folder)
         self.presets = presets
-        self.horizons = SnapshotTable(spark, f"{folder}/horizons", BAR_STORE)
+        self.horizons = MergedTable(spark, f"{folder}/bars", BAR_STORE, _horizons, compact_every=10)
         self.signals = SnapshotTable(spark, f"{folder}/signals", SIGNALS)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -37,10 +41,9 @@ class IncrementalScan(StreamJob):
 
     def process(self, loads: DataFrame, batch_id: int) -> None:
         """Merge one batch of raw bars, which changes nothing if it has been merged before."""
-        merged = trailing_bars(current_bars(self.horizons.read().unionByName(loads)))
-        horizons = self.horizons.replace(merged.drop("day_no"), batch_id)
+        self.horizons.upsert(loads.select(names(BAR_STORE)), batch_id)
         touched = loads.select("symbol").distinct()
-        changed = horizons.join(touched, "symbol", "left_semi")
+        changed = self.horizons.read().join(touched, "symbol", "left_semi")
         rescanned = scan(changed, self.presets, ["value_m", "gl_ratio", *LEVELS])
         untouched = self.signals.read().join(touched, "symbol", "left_anti")
         self.signals.replace(untouched.union(rescanned.select(names(SIGNALS))), batch_id)

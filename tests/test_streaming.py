@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from barsieve.jobs.monitoring import open_monitor
 from barsieve.plans import intraday_sql, streams_sql
 from barsieve.plans.inputs import Inputs
+from barsieve.sources.store import AppendTable
 from barsieve.streaming import quotes
 from barsieve.streaming.alerts import AlertLatch
 from barsieve.streaming.base import MergedTable
@@ -116,6 +117,12 @@ def test_the_monitor_survives_a_crash(spark, market, tmp_path, deliver, ticks):
     assert_same_rows(job.read_tick_log().select("symbol", "preset", "ts", "volume"), merged)
 
 
+def test_a_fresh_monitor_refuses_a_used_outbox(spark, market, tmp_path):
+    AppendTable(spark, str(tmp_path / "outbox")).append(spark.range(1), 0)
+    with pytest.raises(ValueError, match="another state folder"):
+        open_monitor(spark, market, str(tmp_path / "state"), str(tmp_path / "outbox"))
+
+
 def test_a_correction_removes_a_signal(spark, market, tmp_path, deliver):
     job = IncrementalScan(spark, str(tmp_path / "job"), Inputs(spark, market).presets())
     deliver(job, tables.table(market, "bars"))
