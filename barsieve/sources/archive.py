@@ -1,13 +1,13 @@
-"""Write a table of ``file_path`` and ``body`` as a folder of files with exactly those names."""
+"""Files by their exact names, which Spark's own writers cannot choose and its readers may hide."""
 
 import posixpath
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from barsieve.runtime import ship_with_tasks
+from barsieve.runtime import ship_with_tasks, small_table
 
 ship_with_tasks(__name__)
 
@@ -36,6 +36,20 @@ def unpack_files(files: DataFrame, folder: str, subfolders: Sequence[str] = ())
     files.mapInArrow(write, "file_path string").write.format("noop").mode("append").save()
 
 
+def read_files(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
+    """The ``file_path`` and ``body`` of the named files in ``folder``, read by executors."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = _file_system(folder)
+        for name in (name for batch in batches for name in batch["file_path"].to_pylist()):
+            with store.open_input_stream(_inside(root, name), compression=None) as file:
+                body = file.readall().decode(errors="replace")
+            yield pa.record_batch({"file_path": [name], "body": [body]})
+
+    paths = small_table(spark, [(name,) for name in names], "file_path string")
+    return paths.mapInArrow(read, "file_path string, body string")
+
+
 def _file_system(folder: str) -> tuple[pyarrow.fs.FileSystem, str]:
     scheme, colon, rest = folder.partition(":")
     if not colon or "/" in scheme:

@@ -1,9 +1,6 @@
-"""Folders with one CSV file of bars per symbol, where only the file name tells the symbol.
+"""Folders with one CSV file of bars per symbol, where only the file name tells the symbol."""
 
-As everywhere in Spark, files whose names start with a dot or an underscore are hidden.
-"""
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsieve.functions import cells
@@ -12,7 +9,7 @@ from barsieve.functions.messages import plain
 from barsieve.functions.select import once
 from barsieve.operators.keyed import keep_last
 from barsieve.schemas import PRICES
-from barsieve.sources.archive import unpack_files
+from barsieve.sources.archive import read_files, unpack_files
 
 # The headings of a daily file, in order, and those that a vendor file may have in any order.
 DAILY_HEADINGS = {
@@ -35,17 +32,24 @@ VENDOR_HEADINGS = {
 }
 
 
-def _symbol(suffix: str) -> Column:
-    """The file name less ``suffix``. Spark reports it URL-encoded, but with plus signs bare."""
-    name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
-    return F.expr(f"left({name}, length({name}) - {len(suffix)}) AS symbol")
+def _hidden_names(spark: SparkSession, folder: str, suffix: str) -> list[str]:
+    """The files that Spark skips because their symbol starts with a dot or an underscore."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/[._]*{suffix}")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+    return [status.getPath().getName() for status in found or []]
 
 
 def _files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
-    """One row per file, with its lines. A file is one symbol's days, so it is small."""
-    files = spark.read.text(folder, wholetext=True, pathGlobFilter=f"*{suffix}")
-    lines = F.split(F.ltrim("value", F.lit("\N{BYTE ORDER MARK}")), r"\r?\n|\r\z")
-    return files.select(_symbol(suffix), lines.alias("lines"))
+    """One row per file, with its symbol and lines. A file is one symbol's days, so it is small."""
+    # Spark reports names URL-encoded, but with plus signs bare.
+    name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+    visible = spark.read.text(folder, wholetext=True, pathGlobFilter=f"*{suffix}")
+    files = visible.selectExpr(f"{name} AS file_path", "value AS body")
+    if hidden := _hidden_names(spark, folder, suffix):
+        files = files.union(read_files(spark, folder, hidden))
+    symbol = F.expr(f"left(file_path, length(file_path) - {len(suffix)})")
+    lines = F.split(F.ltrim("body", F.lit("\N{BYTE ORDER MARK}")), r"\r?\n|\r\z")
+    return files.select(symbol.alias("symbol"), lines.alias("lines"))
 
 
 def read_daily_files(spark: SparkSession, folder: str, suffix: str = ".csv") -> DataFrame:
@@ -105,8 +109,8 @@ def read_vendor_files(spark: SparkSession, folder: str, suffix: str = ".BK.csv")
 def write_daily_files(bars: DataFrame, folder: str, suffix: str = ".csv") -> None:
     """Write bars that have all `DAILY_HEADINGS` as one file per symbol, newest bar first.
 
-    A missing value is a dash. A symbol that would make a hidden or a nested file raises. Other
-    files in ``folder`` stay, so a full refresh takes a new folder.
+    A missing value is a dash. A symbol that is empty or has a slash raises. Other files in
+    ``folder`` stay, so a full refresh takes a new folder.
     """
     fields = [
         date_text(name) if name == "bar_date" else plain(name, missing="-")
@@ -114,7 +118,7 @@ def write_daily_files(bars: DataFrame, folder: str, suffix: str = ".csv") -> Non
     ]
     line = f"struct(bar_date, concat_ws(',', {', '.join(fields)}) AS line)"
     lines = F.expr(f"sort_array(collect_list({line}), false).line AS lines")
-    name = "IF(symbol RLIKE '^[._]|^$|/', raise_error('not a file name: ' || symbol), symbol)"
+    name = "IF(symbol RLIKE '^$|/', raise_error('not a file name: ' || symbol), symbol)"
     header = ",".join(DAILY_HEADINGS.values())
     body = rf"concat_ws('\n', '{header}', lines, '') AS body"
     symbols = bars.groupBy("symbol").agg(lines)

@@ -265,12 +265,21 @@ class Market:
         for symbol, path in self.paths.items():
             yield f"daily/{symbol}.csv", self._daily_file(path)
             yield f"vendor/{symbol}.BK.csv", self._vendor_file(path)
+        yield "daily/.INDEX.csv", self._daily_file(self.paths[HOT])
+        yield "vendor/_SPOT.BK.csv", self._vendor_file(self.paths["A.B"])
         yield "daily/EMPTY.csv", ""
         yield "vendor/EMPTY.BK.csv", ""
         yield "vendor/HOT.tmp", "Date\n2024-01-01"
         yield "vendor/100%+ONLY.BK.csv", "Close,Date\n1.5,2024-01-02\n"
 
 
+def write_market_without_settings(folder):
+    """The made-up market with no preset and no subscriber."""
+    Market(seed=0).write(folder)
+    for name in ("presets", "subscribers"):
+        write_table(f"{folder}/{name}.parquet", name, [])
+
+
 def write_empty_market(folder):
     """The settings of the made-up market, and nothing else."""
     market = Market(seed=0)

@@ -15,7 +15,7 @@ from barsieve.plans import (
 from barsieve.plans.catalog import QUERIES
 from tests.brute_force import evaluation, monitor, reports, scan, sources
 from tests.compare import assert_same_rows, run_sql
-from tests.made_up_market import write_empty_market
+from tests.made_up_market import write_empty_market, write_market_without_settings
 
 SQL_MODULES = (history_sql, indicators_sql, ingestion_sql, intraday_sql, reporting_sql, streams_sql)
 SQL = {
@@ -52,14 +52,17 @@ CASES = [
     ("empty", "history_load_audit"),
     ("empty", "daily_report_outbox"),
     ("empty", "stream_alert_latch"),
+    ("unset", "screen_funnel"),
+    ("unset", "tune_sma_lengths"),
 ]
 
 
 @pytest.fixture(scope="module")
 def folders(market, sample_data, tmp_path_factory):
-    empty = str(tmp_path_factory.mktemp("empty"))
+    empty, unset = (str(tmp_path_factory.mktemp(name)) for name in ("empty", "unset"))
     write_empty_market(empty)
-    return {"odd": market, "sample": sample_data, "empty": empty}
+    write_market_without_settings(unset)
+    return {"odd": market, "sample": sample_data, "empty": empty, "unset": unset}
 
 
 @pytest.fixture(scope="module")
@@ -80,7 +83,7 @@ def results(request, spark, folders):
 def test_query(folders, results, case):
     (tables, name), result = case, results[case].result()
     assert name in SQL or name in BRUTE_FORCE
-    assert result.num_rows > 0 or tables == "empty"
+    assert result.num_rows > 0 or tables in ("empty", "unset")
     if name in SQL:
         expected = run_sql(SQL[name], folders[tables])
         assert result.column_names == expected.column_names

@@ -124,6 +124,6 @@ def test_an_archive_cannot_write_outside_its_folder(frame, tmp_path):
 
 def test_a_symbol_that_cannot_name_a_file_is_not_lost_silently(frame, tmp_path):
     numbers = [f"1 AS {name}" for name in DAILY_HEADINGS if name != "bar_date"]
-    bar = frame("symbol string, bar_date date", [(".HIDDEN", date(2024, 1, 2))])
+    bar = frame("symbol string, bar_date date", [("A/B", date(2024, 1, 2))])
     with pytest.raises(PySparkException, match="not a file name"):
         write_daily_files(bar.selectExpr("*", *numbers), str(tmp_path))
