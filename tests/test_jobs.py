@@ -10,6 +10,7 @@ import pytest
 from barsieve import cli, runtime
 from barsieve.jobs import loads, monitoring, reporting, signals
 from barsieve.plans.inputs import Inputs
+from barsieve.sources.csv_tables import CsvSnapshot
 from barsieve.sources.store import committed
 from tests.brute_force import monitor, reports, scan, sources, tables
 from tests.compare import assert_same_rows, rows_of
@@ -56,6 +57,25 @@ def test_an_empty_rerun_removes_the_runs_rows(spark, market, tmp_path):
     assert undated.num_rows == inherited.where("bar_date IS NULL").count() > 0
 
 
+def test_a_monitor_can_watch_the_stored_history(spark, market, tmp_path):
+    state, path = str(tmp_path / "state"), str(tmp_path / "signal_history")
+    with pytest.raises(FileNotFoundError, match="no signal history"):
+        monitoring.open_recorder(spark, market, state, signals=path)
+
+    history = signals.open_history(Inputs(spark, market).history(), str(tmp_path)).read()
+    entries = history.where("signal_label = 'Entry'").select("rec_date", "symbol", "preset")
+    watchlist = monitoring.open_recorder(spark, market, state, signals=path).watchlist
+    watched = watchlist.entries.rows.select(entries.columns)
+    assert set() < set(watched.collect()) <= set(entries.collect())
+
+
+def test_an_incomplete_shared_copy_is_refused(spark, market, tmp_path, monkeypatch):
+    replace = CsvSnapshot.replace
+    monkeypatch.setattr(CsvSnapshot, "replace", lambda table, rows: replace(table, rows.limit(5)))
+    with pytest.raises(RuntimeError, match="reads back as"):
+        signals.share_history(Inputs(spark, market).history(), str(tmp_path))
+
+
 def test_a_symbol_absent_from_the_load_leaves_the_store(spark, market, tmp_path):
     raw = Inputs(spark, market).table("bars")
     loads.refresh_bar_store(raw, str(tmp_path))
