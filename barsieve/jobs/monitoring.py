@@ -59,8 +59,9 @@ def open_tick_log(inherited: DataFrame, folder: str) -> SnapshotTable:
 
 def log_ticks(log: SnapshotTable, ticks: DataFrame, watchlist: Watchlist) -> DataFrame:
     """Classify recorded ticks and upsert them into the log. Repeats change nothing."""
-    classified = watchlist.classify(in_session(ticks))
-    flags = tick_log.label_flags(classified)
+    polled = in_session(ticks)
+    flags = tick_log.label_flags(watchlist.classify(polled))
+    classified = watchlist.classify(tick_log.closing_ticks(polled))
     return log.replace(tick_log.upsert_ticks(log.read(), classified, "seq", flags))
 
 

@@ -41,6 +41,12 @@ def stored_rows(tick_log: DataFrame) -> DataFrame:
     return tick_log.selectExpr("row_no", *_VALUES, "false AS is_new")
 
 
+def closing_ticks(ticks: DataFrame) -> DataFrame:
+    """Each symbol's last tick of a minute. No other can reach the log, under any preset."""
+    minutes = ticks.selectExpr("*", f"{minute_start('ts')} AS minute")
+    return keep_last(minutes, ["symbol", "minute"], ["ts", "seq"]).drop("minute")
+
+
 def new_rows(classified: DataFrame, tick_id: str) -> DataFrame:
     """Classified ticks as input to `last_per_minute`; ``tick_id`` becomes their ``row_no``."""
     return classified.selectExpr(f"{tick_id} AS row_no", *_VALUES, "true AS is_new")
