@@ -2,6 +2,7 @@
 
 import posixpath
 from collections.abc import Iterator, Sequence
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
@@ -18,9 +19,10 @@ def unpack_files(files: DataFrame, folder: str, subfolders: Sequence[str] = ())
     A retried task writes the same bytes again. The folder and its ``subfolders`` exist
     afterwards even if there is no file for them.
     """
+    folder = qualified(files.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = _file_system(folder)
+        store, root = file_system(folder)
         for batch in batches:
             targets = [_inside(root, path) for path in batch["file_path"].to_pylist()]
             for parent in set(map(posixpath.dirname, targets)):
@@ -30,7 +32,7 @@ def unpack_files(files: DataFrame, folder: str, subfolders: Sequence[str] = ())
                     file.write(body.as_buffer())
             yield batch.select(["file_path"])
 
-    store, root = _file_system(folder)
+    store, root = file_system(folder)
     for path in (root, *(posixpath.join(root, subfolder) for subfolder in subfolders)):
         store.create_dir(path)
     files.mapInArrow(write, "file_path string").write.format("noop").mode("append").save()
@@ -38,9 +40,10 @@ def unpack_files(files: DataFrame, folder: str, subfolders: Sequence[str] = ())
 
 def read_files(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
     """The ``file_path`` and ``body`` of the named files in ``folder``, read by executors."""
+    folder = qualified(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = _file_system(folder)
+        store, root = file_system(folder)
         for name in (name for batch in batches for name in batch["file_path"].to_pylist()):
             with store.open_input_stream(_inside(root, name), compression=None) as file:
                 body = file.readall().decode(errors="replace")
@@ -50,11 +53,18 @@ def read_files(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFr
     return paths.mapInArrow(read, "file_path string, body string")
 
 
-def _file_system(folder: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    scheme, colon, rest = folder.partition(":")
-    if not colon or "/" in scheme:
-        return pyarrow.fs.LocalFileSystem(), posixpath.abspath(folder)
-    return pyarrow.fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and authority that Spark's own readers would give it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    return location.getFileSystem(settings).makeQualified(location).toString()
+
+
+def file_system(folder: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The file system of a `qualified` path, and the path within it."""
+    scheme, _, rest = folder.partition(":")
+    scheme = "s3" if scheme == "s3a" else scheme
+    return pyarrow.fs.FileSystem.from_uri(f"{scheme}:{quote(rest, safe='/:@')}")
 
 
 def _inside(root: str, relative: str) -> str:
