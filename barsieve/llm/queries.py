@@ -1,18 +1,25 @@
 """The corpus operators with production settings, over a folder of ``NAME.parquet`` tables."""
 
+import os
 from itertools import cycle
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barsieve.llm.bpe import decode_ids, encode_texts
 from barsieve.llm.exact_dedup import find_exact_duplicates
 from barsieve.llm.frames import or_empty, spread
 from barsieve.llm.html_text import extract_main_text
+from barsieve.llm.lm_scoring import score_documents, train_language_model
 from barsieve.llm.mixing import plan_mix
+from barsieve.llm.near_dedup import find_near_duplicates
 from barsieve.llm.quality import judge_quality, learn_quality_rules
+from barsieve.llm.tiles import Similarity
+from barsieve.llm.token_store import read_documents, write_token_store
 from barsieve.llm.url_filter import RULES_SCHEMA, judge_urls
-from barsieve.runtime import small_table
+from barsieve.runtime import small_table, work_folder
 
+END_ID = 2
 MIX_WEIGHTS = (3, 1, 2)
 MIX_OPTIONS = {"budget_share": 1.5, "max_epochs": 2}
 URL_RULES = (
@@ -28,6 +35,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def word_tokenizer_file(folder: str | None = None) -> str:
+    """The word-level BPE file in ``folder``, or else in the folder named by ``TOKENIZER_DIR``."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def mix_weights(docs: DataFrame) -> dict[str | None, int]:
     """`MIX_WEIGHTS` dealt round to the sources in code point order, with the null source last."""
     names = [row.source for row in docs.select("source").distinct().collect()]
@@ -51,6 +63,50 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """How many tokens each document has, with digests of its ids and of their decoded text."""
+    tokenizer = word_tokenizer_file()
+    coded = decode_ids(encode_texts(_documents(spark, folder), tokenizer), tokenizer)
+    return coded.selectExpr(
+        "doc_id",
+        "bigint(size(token_ids)) AS n_tokens",
+        "sha2(array_join(CAST(token_ids AS array<string>), ' '), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents to a token store, and read each back through the index."""
+    docs = read_table(spark, folder, "documents")
+    store = write_token_store(docs, work_folder(spark, "tokens"), word_tokenizer_file(), END_ID)
+    read_back = read_documents(spark, store, packed=True)
+    return read_back.selectExpr("doc_id", "start", "n_tokens", "crc32(token_ids) AS ids_crc32")
+
+
+def lm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability under a model that a tenth of them is held out from."""
+    held_out = F.crc32(or_empty(F.col("doc_id").cast("string"))) % 10 == 0
+    docs = _documents(spark, folder).select("doc_id", "text", held_out.alias("held_out"))
+    model = train_language_model(docs.where("NOT held_out"))
+    return score_documents(docs, model).selectExpr(
+        "doc_id",
+        "held_out",
+        "n_tokens",
+        "n_known",
+        f"{model.lexicon.n_tokens}L AS train_tokens",
+        "unigram_score AS base_score",
+        "score",
+    )
+
+
+def near_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group under links of at least 85% similarity in five-word shingles."""
+    found = find_near_duplicates(_documents(spark, folder), Similarity(threshold=0.85))
+    return found.selectExpr(
+        "doc_id", "n_shingles", "component_id", "doc_id <=> component_id AS kept"
+    )
+
+
 def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, the one that stays of those with the very same text."""
     docs = _documents(spark, folder).withColumn("text_sha256", F.sha2(or_empty("text"), 256))
