@@ -1,26 +1,26 @@
 """K-means over symbols' daily range and liquidity.
 
-One run of k-means can end far from the best split, and restarts over all symbols are costly. So
-Spark sums the symbols up on a grid of bounded size, the restarts run on the grid's cells, and
-the best centres are then refined on the symbols themselves.
+One run of k-means can end far from the best split, so Spark ML fits all symbols from several seeds.
+The cheapest fit is then stepped on until hardly a symbol has a nearer group mean than its own.
 """
 
+from functools import partial
+
 import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsieve.functions.exact import percent, to_units
 from barsieve.operators.bars import MIN_BARS
-from barsieve.runtime import materialize, small_table
+from barsieve.runtime import materialize, small_table, together
 
 FEATURES = ("range_pct", "log_value")
 MODEL = """group_no int, range_pct double, log_value double, range_mean double, range_scale double,
     value_mean double, value_scale double"""
 
-_MAX_CELLS = 20_000
-_RESTARTS = 20
-_MAX_STEPS = 50
-_HIDDEN_COST_SHARE = 0.02
+_SEEDS = 12
 _RESTLESS_SHARE = 0.005
 
 
@@ -41,70 +41,45 @@ def risk_features(bars: DataFrame) -> DataFrame:
     )
 
 
-def _grid_cells(points: DataFrame, width: float) -> np.ndarray:
-    """Rows of mean x, mean y, count and scatter per occupied cell; one too many if it overflows."""
-    cells = points.groupBy(F.floor(F.col("x") / width), F.floor(F.col("y") / width))
-    scatter = "(var_pop(x) + var_pop(y)) * count(*)"
-    summary = cells.agg(F.expr(f"array(avg(x), avg(y), count(*), {scatter}) AS cell"))
-    return np.array(sorted(row.cell for row in summary.select("cell").take(_MAX_CELLS + 1)))
-
-
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((points[:, None] - centres) ** 2).sum(axis=2)
-
-
-def _weighted_kmeans(
-    points: np.ndarray, weights: np.ndarray, groups: int, chance: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """One run from a k-means++ start: its cost and its centres."""
-    centres, odds = np.empty((0, 2)), weights
-    while len(centres) < groups and odds.any():
-        centres = np.vstack([centres, points[chance.choice(len(points), p=odds / odds.sum())]])
-        odds = weights * _squared_distances(points, centres).min(axis=1)
-    for _ in range(_MAX_STEPS):
-        nearest = _squared_distances(points, centres).argmin(axis=1)
-        shares = (nearest == np.arange(len(centres))[:, None]) * weights
-        if not shares.any(axis=1).all():
-            return np.inf, centres
-        previous, centres = centres, shares @ points / shares.sum(axis=1, keepdims=True)
-        if (previous == centres).all():
-            break
-    return weights @ _squared_distances(points, centres).min(axis=1), centres
-
-
-def _start_centres(points: DataFrame, groups: int) -> np.ndarray:
-    """The best restart on a grid fine enough that its cells hide little of the cost."""
-    width = 1 / 16
-    while len(cells := _grid_cells(points, width)) > _MAX_CELLS:
-        width *= 2
-    chance = np.random.default_rng(0)
-    while True:
-        means, counts, scatter = cells[:, :2], cells[:, 2], cells[:, 3].sum()
-        runs = (_weighted_kmeans(means, counts, groups, chance) for _ in range(_RESTARTS))
-        cost, centres = min(runs, key=lambda run: run[0])
-        width /= 16
-        if scatter <= _HIDDEN_COST_SHARE * cost or width < 1e-12:
-            return centres
-        if len(cells := _grid_cells(points, width)) > _MAX_CELLS:
-            return centres
+def _best_fit(points: DataFrame, groups: int) -> np.ndarray:
+    """The centres of the cheapest of several k-means runs over all points."""
+    vectors = points.select(array_to_vector(F.array("x", "y")).alias("features"))
+
+    def fit(seed: int) -> tuple[float, np.ndarray]:
+        model = KMeans(k=groups, seed=seed, tol=0.01).fit(vectors)
+        return model.summary.trainingCost, np.array(model.clusterCenters())
+
+    fits = together(points.sparkSession, *(partial(fit, seed) for seed in range(_SEEDS)))
+    return min(fits, key=lambda found: found[0])[1]
+
+
+def _distances(centres: np.ndarray) -> Column:
+    return F.array(*(F.hypot(F.col("x") - x, F.col("y") - y) for x, y in centres.tolist()))
 
 
 def _nearest(centres: np.ndarray) -> Column:
-    distances = ", ".join(f"hypot(x - ({x:.17e}), y - ({y:.17e}))" for x, y in centres)
-    return F.expr(f"int(array_position(array({distances}), array_min(array({distances}))))")
+    return F.array_position(_distances(centres), F.array_min(_distances(centres))).cast("int")
+
 
+def _refine(points: DataFrame, centres: np.ndarray, groups: int) -> tuple[np.ndarray, np.ndarray]:
+    """Lloyd steps until hardly a symbol would move: the last centres, and their groups' means.
 
-def _refine(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Lloyd steps until hardly a symbol would move: the last centres, and their groups' means."""
-    for _ in range(_MAX_STEPS):
-        groups = points.groupBy(_nearest(centres).alias("group")).avg("x", "y")
-        found = np.array(sorted(groups.collect()))
+    A missing group starts again at the worst-served point. Every step lowers the cost.
+    """
+    while True:
+        by_group = points.groupBy(_nearest(centres).alias("group")).avg("x", "y")
+        found = np.array(sorted(by_group.collect()))
         centres, means = centres[found[:, 0].astype(int) - 1], found[:, 1:]
+        if len(centres) < groups:
+            served = F.struct(F.array_min(_distances(centres)), "x", "y")
+            distance, *farthest = points.agg(F.max(served)).first()[0]
+            if distance > 0:
+                centres = np.vstack([centres, farthest])
+                continue
         restless = (_nearest(centres) != _nearest(means)).cast("int")
         if points.agg(F.avg(restless)).first()[0] <= _RESTLESS_SHARE:
-            break
+            return centres, means
         centres = means
-    return centres, means
 
 
 def risk_groups(features: DataFrame, groups: int = 4) -> tuple[DataFrame, DataFrame]:
@@ -123,7 +98,7 @@ def risk_groups(features: DataFrame, groups: int = 4) -> tuple[DataFrame, DataFr
     axes = zip("xy", FEATURES, mean.tolist(), scale.tolist(), strict=True)
     points = features.withColumns({axis: (F.col(f) - m) / s for axis, f, m, s in axes})
 
-    centres, means = _refine(points, _start_centres(points, groups))
+    centres, means = _refine(points, _best_fit(points, groups), groups)
     order = np.lexsort((means[:, 1], means[:, 0]))
     model = [
         (number, *(mean + deviation * centre), mean[0], scale[0], mean[1], scale[1])
