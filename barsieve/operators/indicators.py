@@ -8,7 +8,6 @@ turn the series that the preset picks into the rounded indicators.
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -283,10 +282,9 @@ def _groups(
 
 def _settings(preset: Preset) -> dict[str, object]:
     """SQL constants for a preset. The name is spelled in hex, so it needs no quoting."""
-    millions = float(Decimal(str(preset.min_value)).scaleb(-6))
     return {
         "preset": f"string(X'{preset.name.encode().hex()}')",
-        "min_value_m": f"double('{millions}')",
+        "min_value_m": f"double('{preset.min_value_m}')",
         "price_min": f"double('{preset.price_min}')",
         "price_max": f"double('{preset.price_max}')",
         **{length: getattr(preset, length) for length in LENGTHS},

@@ -4,25 +4,32 @@ The evaluation rules ignore ``breakout_high`` and don't screen entries, so they
 settings apart. Candidates are therefore traded the way a subscriber trades a preset: buy at the
 close when the daily scan says Entry and the price is in one of the monitor's buy zones; sell at
 the close when the exit tests hold or the price breaks the previous bar's channel low.
+
+Every test depends on at most one pair of lengths. So the indicators are computed once, for all
+pairs, and a generation only combines stored test results: one cheap pass for hundreds of presets.
 """
 
 import random
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import astuple
+from itertools import chain, count, product
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsieve.functions.select import BY_PAIR, BY_SYMBOL, SO_FAR, WHOLE, once
-from barsieve.operators.bars import SCAN_HORIZON
+from barsieve.functions.select import BY_SYMBOL, SO_FAR, WHOLE
+from barsieve.operators.bars import MIN_BARS, SCAN_HORIZON
 from barsieve.operators.dates import with_calendar
 from barsieve.operators.indicators import Scope
 from barsieve.operators.scan import daily_rules
 from barsieve.operators.settings import LENGTHS, THRESHOLDS, Preset
-from barsieve.runtime import materialize, small_table
+from barsieve.runtime import materialize, ship_with_tasks, small_table
+
+ship_with_tasks(__name__)
 
-# Few values per length keep a generation cheap, since candidates share their rolling windows.
 SEARCH_SPACE = {
     "min_value": (0.0, 5e5, 1e6, 3e6, 1e7, 2.5e7),
     "price_min": (0.0, 1.0, 5.0, 10.0, 20.0),
@@ -35,10 +42,23 @@ SEARCH_SPACE = {
     "sto_slow": (2, 3, 5),
 }
 
-# The share of the market's dates at which each period ends. Only the first steers the search.
+# The share of the market's dates at which each period ends. The first steers the search, the
+# second chooses the proposals, and the third is only reported.
 PERIOD_ENDS = {"train": 0.5, "validation": 0.75, "test": 1.0}
+
+# The parameters that are inherited together, in the order of a preset's fields.
+_LENGTH_GENES = (LENGTHS[0:2], LENGTHS[2:4], LENGTHS[4:6])
+_GENES = (*((name,) for name in THRESHOLDS), *_LENGTH_GENES)
 _MUTATION_RATE = 0.25
 
+# Per pair of lengths, its share in a buy, its share in an Exit, and whether it alone sells.
+_IN_BUY_ZONE = "close_price > breakout_mh OR close_price > breakout_l AND close_price < breakout_ml"
+_VOTES = (
+    (f"sma_up AND volume_up AND above_mean AND bar_no >= {MIN_BARS}", "sma_down", "false"),
+    (f"gl_up AND ({_IN_BUY_ZONE})", "gl_down", "close_price < prior_breakout_l"),
+    ("sto_up", "true", "false"),
+)
+
 
 class Trial(NamedTuple):
     """A candidate's number of buys, and its mean return per symbol in each period."""
@@ -74,53 +94,108 @@ def with_returns_ahead(bars: DataFrame) -> DataFrame:
     )
 
 
-def trade(bars: DataFrame, candidates: Sequence[Preset]) -> DataFrame:
-    """Per candidate that trades: its ``buys``, and per period its returns summed over symbols.
+def _allele(preset: Preset, gene: Sequence[str]) -> tuple:
+    return tuple(getattr(preset, name) for name in gene)
+
 
-    ``bars`` come from `with_returns_ahead`. Only bars with an order are sorted.
+def _paths(history: DataFrame, alleles: Mapping[tuple, list]) -> DataFrame:
+    """One row per symbol with its tradable bars in order, each with the `_VOTES` of every pair.
+
+    Entry i of a bar's ``votes`` has three bits for the i-th allele of each gene of lengths.
     """
+    probes = [
+        Preset(str(i), 0, 0, 0, *chain(*(alleles[g][i % len(alleles[g])] for g in _LENGTH_GENES)))
+        for i in range(max(len(alleles[gene]) for gene in _LENGTH_GENES))
+    ]
     levels = ["breakout_l", "breakout_ml", "breakout_mh", "prior_breakout_l"]
-    wants_long = """CASE
-        WHEN signal_label = 'Exit' OR close_price < prior_breakout_l THEN 0
-        WHEN eligible AND signal_label = 'Entry' AND (close_price > breakout_mh
-            OR close_price > breakout_l AND close_price < breakout_ml) THEN 1
-        END"""
-    earned = [F.expr(f"sum(bought * {name}_ahead) AS {name}") for name in PERIOD_ENDS]
+    bits = " + ".join(f"IF({test}, {1 << bit}, 0)" for bit, test in enumerate(chain(*_VOTES)))
+    values = ["bar_date", "close_price", "value_m", *(f"{name}_ahead" for name in PERIOD_ENDS)]
+    by_probe = ", ".join(f"max(IF(probe = {probe.name}, bits, 0))" for probe in probes)
     return (
-        daily_rules(bars, candidates, levels, Scope(SCAN_HORIZON))
-        .selectExpr("*", once(wants_long, "wants_long"))
-        .where("wants_long IS NOT NULL AND close_price > 0")
-        .selectExpr("*", f"wants_long - lag(wants_long, 1, 0) OVER ({BY_PAIR}) AS bought")
-        .groupBy("preset")
-        .agg(F.expr("count_if(bought = 1) AS buys"), *earned)
+        daily_rules(history, probes, levels, Scope(SCAN_HORIZON))
+        .where("close_price > 0")
+        .selectExpr("symbol", *values, "int(preset) AS probe", f"{bits} AS bits")
+        .groupBy("symbol", *values)
+        .agg(F.expr(f"array({by_probe}) AS votes"))
+        .groupBy("symbol")
+        .agg(F.sort_array(F.collect_list(F.struct(*values, "votes"))).alias("path"))
     )
 
 
+def _trade(paths: DataFrame, candidates: Sequence[Preset], alleles: Mapping) -> list[np.ndarray]:
+    """Per candidate, its buys and then its returns per period, summed over all symbols."""
+    plans = [
+        (
+            (preset.min_value_m, preset.price_min, preset.price_max),
+            [alleles[gene].index(_allele(preset, gene)) for gene in _LENGTH_GENES],
+        )
+        for preset in candidates
+    ]
+
+    def trade_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros((len(plans), 1 + len(PERIOD_ENDS)))
+        for batch in filter(len, batches):
+            totals += _trade_paths(batch["path"], plans)
+        yield pa.record_batch({"figure": np.arange(totals.size), "total": totals.ravel()})
+
+    sums = paths.mapInArrow(trade_all, "figure long, total double").groupBy("figure").sum("total")
+    totals = np.zeros((len(plans), 1 + len(PERIOD_ENDS)))
+    for figure, total in sums.collect():
+        totals.flat[figure] = total
+    return list(totals)
+
+
+def _trade_paths(paths: pa.ListArray, plans: Sequence[tuple]) -> list[list[float]]:
+    bars, sizes = paths.flatten(), paths.value_lengths().to_numpy()
+    close, value, *ahead = (
+        bars.field(name).to_numpy(zero_copy_only=False)
+        for name in ("close_price", "value_m", *(f"{period}_ahead" for period in PERIOD_ENDS))
+    )
+    votes = bars.field("votes").flatten().to_numpy().reshape(len(bars), -1).T.astype("i2", "C")
+    is_first = np.zeros(len(bars), bool)
+    is_first[np.cumsum(sizes) - sizes] = True
+
+    results = []
+    for (least_value, above, below), probes in plans:
+        trend, channel, momentum = (votes[probe] >> 3 * gene for gene, probe in enumerate(probes))
+        unanimous = trend & channel & momentum
+        sells = (unanimous & 2 | channel & 4) > 0
+        buys = (unanimous & 1 > 0) & ~sells & (value >= least_value)
+        buys &= (close > above) & (close < below)
+        orders = np.flatnonzero(buys | sells | is_first)
+        is_long = buys[orders].astype(int)
+        bought = is_long - np.roll(is_long, 1) * ~is_first[orders]
+        trades, signs = orders[bought != 0], bought[bought != 0]
+        results.append([np.sum(signs > 0), *(signs @ returns[trades] for returns in ahead)])
+    return results
+
+
 def _breed(
     parents: Sequence[Preset],
     known: Sequence[Preset],
-    count: int,
-    space: Mapping[str, Sequence],
+    size: int,
+    alleles: Mapping[tuple, list],
     chance: random.Random,
 ) -> list[Preset]:
     """New, sensible candidates that mix two parents and mutate, or random ones without parents."""
     tried, taken = {astuple(preset)[1:] for preset in known}, {preset.name for preset in known}
     children = []
-    for _ in range(50 * count):
+    for _ in range(50 * size):
         couple = chance.choices(parents, k=2) if parents else []
-        values = {
-            name: getattr(chance.choice(couple), name)
+        genes = (
+            _allele(chance.choice(couple), gene)
             if couple and chance.random() > _MUTATION_RATE
-            else chance.choice(space[name])
-            for name in (*THRESHOLDS, *LENGTHS)
-        }
-        child = Preset(f"found-{chance.getrandbits(24):06x}", **values)
+            else chance.choice(alleles[gene])
+            for gene in _GENES
+        )
+        values = tuple(chain(*genes))
+        child = Preset(f"found-{chance.getrandbits(32):08x}", *values)
         sensible = child.sma_short < child.sma_long and child.price_min < child.price_max
-        if sensible and astuple(child)[1:] not in tried and child.name not in taken:
+        if sensible and values not in tried and child.name not in taken:
             children.append(child)
-            tried.add(astuple(child)[1:])
+            tried.add(values)
             taken.add(child.name)
-        if len(children) == count:
+        if len(children) == size:
             break
     return children
 
@@ -129,41 +204,52 @@ def search_presets(
     bars: DataFrame,
     presets: Sequence[Preset],
     space: Mapping[str, Sequence] = SEARCH_SPACE,
-    generations: int = 2,
-    population: int = 16,
-    elite: int = 5,
+    population: int = 256,
+    elite: int = 16,
+    patience: int = 2,
+    proposals: int = 5,
     seed: int = 0,
 ) -> DataFrame:
     """Every setting tried, the current presets included, by ``place`` in the training period.
 
-    Returns are sums of daily percent returns, averaged over symbols; ``*_edge_pct`` is their
-    lead over holding. A new setting is ``proposed`` if it is among the ``elite`` of the training
-    period, trades at all, and leads in both later periods.
+    The search ends when ``patience`` generations in a row have not improved its ``elite``. Returns
+    are sums of daily percent returns, averaged over symbols; ``*_edge_pct`` is their lead over
+    holding. Of all new settings that trade and lead in the validation period, the best there are
+    ``proposed``. The test period plays no part in any choice.
     """
+    alleles = {
+        gene: sorted({*product(*map(space.get, gene)), *(_allele(p, gene) for p in presets)})
+        for gene in _GENES
+    }
     history = materialize(with_returns_ahead(bars))
     totals = history.groupBy("symbol").max(*(f"{name}_all" for name in PERIOD_ENDS))
     means = [F.coalesce(F.avg(f"`{name}`"), F.lit(0.0)) for name in totals.columns[1:]]
     symbols, *holding = totals.agg(F.count("*"), *means).first()
+    paths = materialize(_paths(history, alleles))
 
-    chance, trials = random.Random(seed), []
-    for generation in range(generations):
+    chance, trials, elites = random.Random(seed), [], []
+    for generation in count():
         known = [trial.preset for trial in trials] or list(presets)
         parents = known[:elite] if trials else []
-        candidates = ([] if trials else known) + _breed(parents, known, population, space, chance)
-        results = {name: rest for name, *rest in trade(history, candidates).collect()}
-        for candidate in candidates:
-            buys, *sums = results.get(candidate.name, [0] * (1 + len(PERIOD_ENDS)))
-            returns = tuple(total / max(symbols, 1) for total in sums)
-            trials.append(Trial(candidate, generation, buys, returns))
-        trials.sort(key=lambda trial: (-round(trial.returns[0], 9), trial.preset.name))
+        candidates = ([] if trials else known) + _breed(parents, known, population, alleles, chance)
+        for candidate, (buys, *sums) in zip(candidates, _trade(paths, candidates, alleles)):
+            returns = tuple(round(total / max(symbols, 1), 9) for total in sums)
+            trials.append(Trial(candidate, generation, int(buys), returns))
+        trials.sort(key=lambda trial: (-trial.returns[0], trial.preset.name))
+        elites.append([trial.returns[0] for trial in trials[:elite]])
+        if generation >= patience and elites[-1] == elites[-1 - patience]:
+            break
 
+    new = [trial for trial in trials if trial.preset not in presets]
+    leading = [trial for trial in new if trial.returns[1] and trial.returns[1] > holding[1]]
+    chosen = sorted(leading, key=lambda trial: -trial.returns[1])[:proposals]
     rows = []
-    for place, (preset, generation, buys, returns) in enumerate(trials, 1):
-        edges = [earned - held for earned, held in zip(returns, holding, strict=True)]
-        is_new = preset not in presets
-        proposed = is_new and place <= elite and buys > 0 and min(edges[1:]) > 0
-        figures = [round(figure, 6) for figure in (*returns, *edges)]
-        rows.append((*astuple(preset), generation, place, buys, *figures, is_new, proposed))
+    for place, trial in enumerate(trials, 1):
+        edges = [earned - held for earned, held in zip(trial.returns, holding, strict=True)]
+        figures = [round(figure, 6) for figure in (*trial.returns, *edges)]
+        verdicts = (trial.preset not in presets, trial in chosen)
+        counts = (trial.generation, place, trial.buys)
+        rows.append((*astuple(trial.preset), *counts, *figures, *verdicts))
     columns = [
         "preset string",
         *(f"{name} double" for name in THRESHOLDS),

@@ -1,6 +1,7 @@
 """The hand-kept sheets of presets and subscribers, cleaned and typed."""
 
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +33,11 @@ class Preset:
         if any(getattr(self, length) < 1 for length in LENGTHS):
             raise ValueError(f"preset {self.name!r} has a length below 1")
 
+    @property
+    def min_value_m(self) -> float:
+        """The least traded value in millions, divided as a decimal."""
+        return float(Decimal(str(self.min_value)).scaleb(-6))
+
 
 def _last_per_name(sheet: DataFrame, name: str) -> DataFrame:
     return keep_last(sheet.where(f"{name} <> ''"), [name], ["row_no"]).drop("row_no")
