@@ -1,17 +1,20 @@
 """For every symbol, the few whose daily returns correlate best, without comparing all pairs.
 
 Centred and scaled to length 1, two symbols' returns have their Pearson correlation as dot
-product. About sqrt(N) symbols serve as pivots; each symbol lives in the cell of its nearest
-pivot and looks for neighbours in its few nearest cells. How many cells that takes is measured
-first, by searching all symbols exactly for a small audit set.
+product. Random directions hash them into small cells, by as many levels as their number calls for,
+and symbols meet only within a cell. More and more such hash tables are tried until a random audit,
+whose true neighbours are known, shows with high confidence that little is left to gain. Only
+half-precision copies of the vectors travel; exact correlations are computed for a short list.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from itertools import pairwise
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,15 +22,17 @@ from barsieve.functions.exact import to_units
 from barsieve.functions.select import once
 from barsieve.operators.bars import SCAN_HORIZON
 from barsieve.operators.ranking import top_rows
-from barsieve.runtime import materialize, ship_with_tasks, shuffle_partitions
+from barsieve.runtime import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Pivots and audit set go to every task; together they are at most 14 MB.
-MAX_PIVOTS = 16_384
-AUDIT_SYMBOLS = 256
-TILE_ROWS = 4096
+TILE_ROWS = 128
 _CHUNK_ROWS = 1024
+_DIRECTIONS_PER_LEVEL = 128
+# The short list is longer than the result, as half precision may misorder near ties.
+_SPARE_PLACES = 2
+_FINEST_TOLERANCE = 0.001
+_CANDIDATES = "symbol string, neighbour string, closeness double"
 
 
 def return_vectors(bars: DataFrame, days: int = SCAN_HORIZON) -> DataFrame:
@@ -53,8 +58,8 @@ def return_vectors(bars: DataFrame, days: int = SCAN_HORIZON) -> DataFrame:
     )
 
 
-def _matrix(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
-    return np.stack(rows["vector"].to_numpy(zero_copy_only=False))
+def _matrix(rows: pa.RecordBatch) -> np.ndarray:
+    return rows["vector"].flatten().to_numpy().reshape(len(rows), -1)
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,121 +67,121 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from (batch.slice(row, _CHUNK_ROWS) for row in range(0, len(batch), _CHUNK_ROWS))
 
 
-@dataclass(frozen=True)
-class _Sample:
-    """Some symbols' hashes and vectors: the pivots, or the audit set."""
+def _closest(symbols: pa.Array, others: pa.Array, closeness: np.ndarray, count: int):
+    """Each of ``symbols`` with its ``count`` closest ``others``, never with itself."""
+    itself = pc.index_in(symbols, others).fill_null(-1).to_numpy()
+    closeness[itself >= 0, itself[itself >= 0]] = -np.inf
+    best = np.argpartition(-closeness, min(count, len(others)) - 1, axis=1)[:, :count]
+    rows, places = np.nonzero(best != itself[:, None])
+    columns = best[rows, places]
+    found = (symbols.take(rows), others.take(columns), closeness[rows, columns].astype(float))
+    return pa.record_batch(list(found), ["symbol", "neighbour", "closeness"])
 
-    hashes: np.ndarray
-    vectors: np.ndarray
 
-    @classmethod
-    def of(cls, rows: pa.RecordBatch | pa.Table) -> "_Sample":
-        return cls(rows["hash"].to_numpy(), _matrix(rows))
+def _meet(vectors: DataFrame, audit: pa.RecordBatch, count: int, for_audit: bool) -> DataFrame:
+    """The candidates of the audit symbols among all symbols, or of all among the audit symbols."""
 
-    def closeness(self, pivots: "_Sample") -> np.ndarray:
-        """A row per symbol and a column per pivot; greater is nearer.
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in _chunks(batches):
+            asking, asked = (audit, chunk) if for_audit else (chunk, audit)
+            closeness = _matrix(asking) @ _matrix(asked).T
+            yield _closest(asking["symbol"], asked["symbol"], closeness, count)
 
-        A pivot is nearest to itself, so no cell is empty. A tiny jitter spreads symbols with
-        equal returns over all their equal pivots instead of crowding one cell.
-        """
-        jitter = ((self.hashes[:, None] | 1) * (pivots.hashes | 1)) * 2.0**-93
-        is_pivot = self.hashes[:, None] == pivots.hashes
-        return np.where(is_pivot, np.inf, self.vectors @ pivots.vectors.T + jitter)
+    return vectors.mapInArrow(compare, _CANDIDATES)
 
 
-def _cells_to_visit(
-    vectors: DataFrame, pivots: _Sample, audit: _Sample, count: int, tolerance: float
-) -> int:
-    """The fewest cells with which the audit set's mean correlation is nearly the best possible."""
-    cells = len(pivots.hashes)
-    options = sorted({min((count + 1) * 2**step, cells) for step in range(cells.bit_length())})
+def _hashed(vectors: DataFrame, centre: np.ndarray, tables: range, cells: float) -> DataFrame:
+    """Each symbol's ``signature`` and its ``cell`` in each table: its nearest direction per level."""
+    levels = max(math.ceil(math.log(cells, _DIRECTIONS_PER_LEVEL)), 1)
+    width = math.ceil(cells ** (1 / levels))
 
-    def best_within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        visit_order = (-audit.closeness(pivots)).argsort(axis=1).argsort(axis=1)
-        best = np.full((len(options), len(audit.hashes), count), -1.0)
-        for chunk in map(_Sample.of, _chunks(batches)):
-            visited_as = visit_order[:, chunk.closeness(pivots).argmax(axis=1)]
-            correlation = audit.vectors @ chunk.vectors.T
-            correlation[audit.hashes[:, None] == chunk.hashes] = -1
-            for so_far, option in zip(best, options, strict=True):
-                seen = np.hstack([so_far, np.where(visited_as < option, correlation, -1)])
-                so_far[:] = np.partition(seen, -count, axis=1)[:, -count:]
-        option, symbol, _ = np.indices(best.shape).reshape(3, -1)
-        yield pa.record_batch({"visits": np.take(options, option), "no": symbol, "r": best.ravel()})
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in _chunks(batches):
+            matrix = _matrix(chunk)
+            signatures = pa.array([row.tobytes() for row in matrix.astype(np.float16)])
+            for table in tables:
+                directions = np.random.default_rng(table).normal(size=(levels, len(centre), width))
+                nearest = ((matrix - centre) @ directions).argmax(axis=2)
+                cell = table * width**levels + width ** np.arange(levels) @ nearest
+                yield pa.record_batch({"symbol": chunk["symbol"], "cell": cell, "signature": signatures})
 
-    found = vectors.mapInArrow(best_within, "visits bigint, no bigint, r double")
-    trials = found.selectExpr("*", "struct(visits, no) AS trial")
-    top = top_rows(trials, "trial", ["-r"], count, "place")
-    quality = dict(top.groupBy("visits").avg("r").collect())
-    return min(visits for visits in options if quality[visits] >= quality[cells] - tolerance)
+    return vectors.mapInArrow(route, "symbol string, cell long, signature binary")
 
 
-def _tiles(vectors: DataFrame, pivots: _Sample, visits: int, tile_rows: int) -> DataFrame:
-    """Every cell's members and visitors, cut into tiles of about ``tile_rows`` of each."""
+def _meet_in_cells(hashed: DataFrame, count: int, tile_rows: int) -> DataFrame:
+    """Candidates within cells. A crowded cell is range-sorted into random tiles of bounded size."""
 
-    def add_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _chunks(batches):
-            nearest = (-_Sample.of(chunk).closeness(pivots)).argsort(axis=1)[:, :visits]
-            yield chunk.append_column("cells", pa.array(list(nearest)))
-
-    schema = f"{vectors.schema.toDDL()}, cells array<bigint>"
-    routed = materialize(vectors.mapInArrow(add_cells, schema))
-    stays = routed.selectExpr("symbol", "hash", "vector", "posexplode(cells) AS (visit_no, cell)")
-    sizes = stays.groupBy("cell").agg(
-        F.expr(f"ceil(count_if(visit_no = 0) / {tile_rows}) AS columns"),
-        F.expr(f"ceil(count(*) / {tile_rows}) AS rows"),
-    )
-    places = """inline(concat(
-        transform(sequence(0, columns - 1),
-            i -> struct(false AS is_member, pmod(hash, rows) AS tile_row, i AS tile_column)),
-        transform(IF(visit_no = 0, sequence(0, rows - 1), array()),
-            i -> struct(true AS is_member, i AS tile_row, pmod(hash, columns) AS tile_column))))"""
-    return stays.join(F.broadcast(sizes), "cell").selectExpr("cell", "symbol", "vector", places)
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            halves = np.frombuffer(b"".join(batch["signature"].to_pylist()), np.float16)
+            matrix, found = halves.reshape(len(batch), -1).astype(np.float32), []
+            edges = np.flatnonzero(np.diff(batch["cell"].to_numpy(), prepend=-1, append=-1))
+            for start, stop in pairwise(edges):
+                tiles = math.ceil((stop - start) / (2 * tile_rows))
+                for tile in np.array_split(np.arange(start, stop), tiles):
+                    names = batch["symbol"].take(tile)
+                    found.append(_closest(names, names, matrix[tile] @ matrix[tile].T, count))
+            yield pa.concat_batches(found)
+
+    return hashed.orderBy("cell", F.xxhash64("cell", "symbol")).mapInArrow(compare, _CANDIDATES)
+
+
+def _short_list(candidates: DataFrame, count: int) -> DataFrame:
+    pairs = candidates.groupBy("symbol", "neighbour").agg(F.max("closeness").alias("closeness"))
+    return materialize(top_rows(pairs, "symbol", ["-closeness", "neighbour"], count, "place"))
+
+
+def _quality(short_list: DataFrame, audited: list[str], count: int) -> np.ndarray:
+    """The mean closeness of each audit symbol's first ``count`` candidates."""
+    best = short_list.where(F.col("symbol").isin(audited) & (F.col("place") <= count))
+    return np.array([mean for _, mean in sorted(best.groupBy("symbol").avg("closeness").collect())])
 
 
 def nearest_neighbours(
-    vectors: DataFrame, count: int = 5, tolerance: float = 0.02, tile_rows: int = TILE_ROWS
+    vectors: DataFrame,
+    count: int = 5,
+    tolerance: float = 0.03,
+    risk: float = 0.001,
+    tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """``count`` neighbours per row of `return_vectors`, or all others if there are fewer.
 
-    The correlations are exact. The choice is approximate: the mean correlation is about
-    ``tolerance`` at most below that of the true best neighbours.
+    The correlations are exact. The choice is approximate: but for a chance of about ``risk``, the
+    mean correlation is at most ``tolerance`` below that of the true best neighbours. The audit has
+    2 ln(1 / risk) / tolerance symbols, enough to meet any group of symbols that could cost that
+    much on its own, and it is all that goes to every task.
     """
-    spark = vectors.sparkSession
-    vectors = materialize(vectors.selectExpr("symbol", "xxhash64(symbol) AS hash", "vector"))
+    if tolerance < _FINEST_TOLERANCE:
+        raise ValueError(f"half-precision signatures need a tolerance of {_FINEST_TOLERANCE} or more")
+    vectors = materialize(vectors.select("symbol", "vector"))
     symbols = vectors.count()
     if symbols < 2:
         columns = ("symbol", "1 AS place", "symbol AS neighbour", "1D AS correlation")
         return vectors.selectExpr(*columns).limit(0)
-    count = min(count, symbols - 1)
-    cells = min(max(math.isqrt(symbols), count + 1), MAX_PIVOTS)
-    sample = vectors.orderBy("hash").limit(cells + AUDIT_SYMBOLS).toArrow()
-    pivots = _Sample.of(sample[:cells])
-    visits = _cells_to_visit(vectors, pivots, _Sample.of(sample[-AUDIT_SYMBOLS:]), count, tolerance)
-
-    def best_in_tile(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("symbol")
-        names, matrix = tile["symbol"].to_numpy(), _matrix(tile)
-        is_member, ids = tile["is_member"].to_numpy(), np.unique(names, return_inverse=True)[1]
-        members, visitors = np.flatnonzero(is_member), np.flatnonzero(~is_member)
-        correlation = (matrix[visitors] @ matrix[members].T).round(12)
-        columns = (-correlation).argsort(axis=1, kind="stable")[:, : count + 1]
-        rows, ranks = np.nonzero(ids[visitors][:, None] != ids[members][columns])
-        columns = columns[rows, ranks]
-        return pa.table(
-            {
-                "symbol": tile["symbol"].take(visitors[rows]),
-                "neighbour": tile["symbol"].take(members[columns]),
-                "correlation": correlation[rows, columns],
-            }
-        )
-
-    tile = ("cell", "tile_row", "tile_column")
-    candidates = (
-        _tiles(vectors, pivots, visits, tile_rows)
-        .repartition(shuffle_partitions(spark), *tile)
-        .groupBy(*tile)
-        .applyInArrow(best_in_tile, "symbol string, neighbour string, correlation double")
-    )
-    best = top_rows(candidates, "symbol", ["-correlation", "neighbour"], count, "place")
+    listed = count + _SPARE_PLACES
+    audit_size = max(math.ceil(2 * math.log(1 / risk) / tolerance), listed)
+    sample = vectors.orderBy(F.xxhash64("symbol"), "symbol").limit(audit_size).toArrow()
+    (audit,) = sample.combine_chunks().to_batches()
+    audited, centre = audit["symbol"].to_pylist(), _matrix(audit).mean(axis=0)
+    exact = _meet(vectors, audit, count, for_audit=True)
+    possible = _quality(top_rows(exact, "symbol", ["-closeness"], count, "place"), audited, count)
+
+    # Every symbol starts from its best among the audit symbols, so none is ever short of neighbours.
+    short_list, tables = _short_list(_meet(vectors, audit, listed, for_audit=False), listed), range(1)
+    margin = NormalDist().inv_cdf(1 - risk) / math.sqrt(len(audited))
+    while True:
+        shortfalls = possible - _quality(short_list, audited, count)
+        if shortfalls.mean() + margin * shortfalls.std(ddof=1) <= tolerance:
+            return _ranked(short_list, vectors, count)
+        hashed = _hashed(vectors, centre, tables, symbols / tile_rows)
+        found = _meet_in_cells(hashed, listed, tile_rows)
+        short_list = _short_list(short_list.drop("place").union(found), listed)
+        tables = range(tables.stop, 2 * tables.stop)
+
+
+def _ranked(short_list: DataFrame, vectors: DataFrame, count: int) -> DataFrame:
+    dot = "aggregate(zip_with(vector, other, (a, b) -> a * b), 0D, (total, term) -> total + term)"
+    pairs = short_list.join(vectors.toDF("neighbour", "other"), "neighbour").join(vectors, "symbol")
+    exact = pairs.selectExpr("symbol", "neighbour", f"round({dot}, 12) AS correlation")
+    best = top_rows(exact, "symbol", ["-correlation", "neighbour"], count, "place")
     return best.selectExpr("symbol", "int(place) AS place", "neighbour", "correlation")

@@ -1,7 +1,6 @@
 """Estimates and searches, measured against exact or exhaustive answers."""
 
 from bisect import bisect_left, bisect_right
-from dataclasses import asdict
 from datetime import date, timedelta
 from itertools import product
 
@@ -122,6 +121,29 @@ def test_risk_groups_of_degenerate_points(frame, points, groups):
     assert model.count() == groups
 
 
+def test_risk_groups_of_many_scattered_points(frame):
+    points = np.random.default_rng(0).standard_t(3, size=(30_000, 2))
+    grouped, _ = clusters.risk_groups(frame("range_pct double, log_value double", points))
+    *features, labels = (column.to_numpy() for column in grouped.toArrow().columns)
+    scaled = (np.transpose(features) - points.mean(axis=0)) / points.std(axis=0)
+
+    def to_means(groups):
+        means = [scaled[groups == group].mean(axis=0) for group in range(4)]
+        return ((scaled[:, None] - means) ** 2).sum(axis=2)
+
+    def local_optimum(seed):
+        starts = scaled[np.random.default_rng(seed).choice(len(scaled), 4)]
+        distances = ((scaled[:, None] - starts) ** 2).sum(axis=2)
+        for _ in range(40):
+            distances = to_means(distances.argmin(axis=1))
+        return distances.min(axis=1).sum()
+
+    distances = to_means(labels - 1)
+    assert (distances.argmin(axis=1) == labels - 1).mean() >= 0.99
+    cost = distances[np.arange(len(labels)), labels - 1].sum()
+    assert cost <= 1.05 * min(map(local_optimum, range(5)))
+
+
 def assert_near_neighbours(found, names, returns, shortfall):
     truth, index = np.corrcoef(returns), {name: i for i, name in enumerate(names)}
     np.fill_diagonal(truth, -2)
@@ -160,6 +182,16 @@ def test_neighbours_among_many_symbols_a_third_of_them_equal(frame, sector_stren
     assert_near_neighbours(found, names, returns, 0.03)
 
 
+@pytest.mark.parametrize("size", [1500, 6000])
+def test_neighbours_meet_the_tolerance_at_any_size(frame, size):
+    returns = np.random.default_rng(size).normal(size=(size, 100))
+    centred = returns - returns.mean(axis=1, keepdims=True)
+    units = centred / np.linalg.norm(centred, axis=1, keepdims=True)
+    names = [f"S{n}" for n in range(size)]
+    vectors = frame("symbol string, vector array<double>", zip(names, units, strict=True))
+    assert_near_neighbours(rows_of(similarity.nearest_neighbours(vectors)), names, returns, 0.03)
+
+
 def trade_by_hand(history, preset, periods):
     """One symbol's buys, and its returns and those of holding per period."""
     earned, held, buys, is_long, price = np.zeros(3), np.zeros(3), 0, False, None
@@ -200,7 +232,7 @@ def test_searched_presets_score_what_a_bar_by_bar_replay_earns(spark, market):
             assert found == pytest.approx(list(expected), abs=1e-5)
 
 
-def test_the_search_finds_a_planted_edge_that_holds_on_unseen_periods(frame):
+def test_the_search_finds_a_planted_edge_without_looking_at_the_test_period(frame):
     # A made-up market that swings in long waves, so following the trend beats holding.
     chance, rows = np.random.default_rng(1), []
     for symbol, n in product(range(4), range(480)):
@@ -209,9 +241,13 @@ def test_the_search_finds_a_planted_edge_that_holds_on_unseen_periods(frame):
         rows.append((f"W{symbol}", day, close, close + 0.5, close - 0.5, close, 10**6))
     idle = Preset("idle", 1e12, 0, 1, 5, 20, 20, 10, 9, 3)
     bars = frame(f"symbol string, bar_date date, {BAR_VALUES}", rows)
-    space = {name: [value] for name, value in asdict(idle).items()}
-    space |= {"min_value": [0, 1e12], "price_max": [1, 100], "sma_long": [12, 20, 25]}
-    trials = search.search_presets(bars, [idle], space, generations=1, population=11)
+    trials = search.search_presets(bars, [idle])
     proposed = rows_of(trials.where("proposed"))
-    assert len(proposed) == 3
-    assert all(row["min_value"] == 0 and row["test_edge_pct"] > 5 for row in proposed)
+    assert len(proposed) == 5
+    assert all(row["min_value"] < 1e12 and row["test_edge_pct"] > 5 for row in proposed)
+    assert trials.selectExpr("max(generation)").first()[0] > 2
+
+    test_starts = date(2022, 1, 1) + timedelta(days=360)
+    crashed = [row if row[1] < test_starts else (*row[:2], 1, 1, 1, 1, 1) for row in rows]
+    again = search.search_presets(frame(bars.schema.toDDL(), crashed), [idle]).where("proposed")
+    assert {row.preset for row in again.collect()} == {row["preset"] for row in proposed}
