@@ -56,7 +56,7 @@ def fit(training: DataFrame, presets: Sequence[Preset]) -> DataFrame:
 
 
 def predict(rows: DataFrame, model: DataFrame) -> DataFrame:
-    """Add the ``probability`` of a rise to rows that have the entry tests."""
+    """Add the ``probability`` of a rise to rows with the entry tests, by their preset's weights."""
     terms = [f"int({test}) * {weight}" for test, weight in zip(ENTRY_RULE, _WEIGHTS, strict=True)]
     probability = f"1 / (1 + exp(-(intercept + {' + '.join(terms)}))) AS probability"
-    return rows.join(model, "preset").selectExpr(*rows.columns, probability)
+    return rows.join(F.broadcast(model), "preset").selectExpr(*rows.columns, probability)

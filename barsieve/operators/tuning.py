@@ -104,7 +104,7 @@ def final_returns(points: DataFrame, settings: Iterable[Setting]) -> DataFrame:
             state))"""
     candidates = small_table(points.sparkSession, settings, _SETTING)
     return (
-        points.join(candidates, "preset")
+        points.join(F.broadcast(candidates), "preset")
         .selectExpr("*", f"inline(array({gains}))")
         .selectExpr(
             *Setting._fields,
