@@ -10,6 +10,8 @@ from barsieve.functions.select import once
 from barsieve.operators.keyed import keep_last
 from barsieve.schemas import PRICES
 from barsieve.sources.archive import read_files, unpack_files
+from barsieve.sources.paths import HadoopPath
+from barsieve.sources.store import committed, new_version
 
 # The headings of a daily file, in order, and those that a vendor file may have in any order.
 DAILY_HEADINGS = {
@@ -34,9 +36,7 @@ VENDOR_HEADINGS = {
 
 def _hidden_names(spark: SparkSession, folder: str, suffix: str) -> list[str]:
     """The files that Spark skips because their symbol starts with a dot or an underscore."""
-    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/[._]*{suffix}")
-    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
-    return [status.getPath().getName() for status in found or []]
+    return [file.name for file in HadoopPath(spark, folder).glob(f"[._]*{suffix}")]
 
 
 def _files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
@@ -56,8 +56,9 @@ def read_daily_files(spark: SparkSession, folder: str, suffix: str = ".csv") ->
     """Every line with exactly eight fields and a dd/MM/yyyy date, with its ``line_no``.
 
     Fields may be quoted and hold thousands commas. Headers and cut lines are skipped; repeated
-    dates all stay.
+    dates all stay. ``folder`` holds the files themselves, or the exports of `write_daily_files`.
     """
+    folder = next((newest.folder for newest in committed(spark, folder)), folder)
     schema = ", ".join(f"{name} string" for name in (*DAILY_HEADINGS, "_corrupt_record"))
     parsed = F.from_csv("line", schema, {"escape": '"'})
     value = {name: f"trim(replace(field.{name}, ','))" for name in DAILY_HEADINGS}
@@ -109,8 +110,8 @@ def read_vendor_files(spark: SparkSession, folder: str, suffix: str = ".BK.csv")
 def write_daily_files(bars: DataFrame, folder: str, suffix: str = ".csv") -> None:
     """Write bars that have all `DAILY_HEADINGS` as one file per symbol, newest bar first.
 
-    A missing value is a dash. A symbol that is empty or has a slash raises. Other files in
-    ``folder`` stay, so a full refresh takes a new folder.
+    A missing value is a dash. A symbol that is empty or has a slash raises. Each export is a new
+    version under ``folder``, so symbols of earlier exports are gone and a failed one is never read.
     """
     fields = [
         date_text(name) if name == "bar_date" else plain(name, missing="-")
@@ -122,4 +123,5 @@ def write_daily_files(bars: DataFrame, folder: str, suffix: str = ".csv") -> Non
     header = ",".join(DAILY_HEADINGS.values())
     body = rf"concat_ws('\n', '{header}', lines, '') AS body"
     symbols = bars.groupBy("symbol").agg(lines)
-    unpack_files(symbols.selectExpr(f"{name} || '{suffix}' AS file_path", body), folder)
+    with new_version(bars.sparkSession, folder) as export:
+        unpack_files(symbols.selectExpr(f"{name} || '{suffix}' AS file_path", body), export.path)

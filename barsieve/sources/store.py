@@ -1,21 +1,27 @@
 """Tables that can be replaced or added to safely on any shared file system.
 
 Overwriting a folder destroys the old table before the new one exists. Here every write goes to
-a new numbered subfolder and counts only once Spark has put its ``_SUCCESS`` marker there, so a
-job that stops half-way leaves the previous table readable. Nothing is ever deleted.
+a new numbered subfolder and counts only once it has a ``_SUCCESS`` marker, so a job that stops
+half-way leaves the previous table readable. A table has one writer. Nothing is ever deleted.
 """
 
-import math
-import uuid
-from collections.abc import Iterator
+import json
+import posixpath
+from collections.abc import Callable, Collection, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
-from itertools import takewhile
+from itertools import count, takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from barsieve.sources.paths import HadoopPath
+
 _DIGITS = 10
+_MARKER = "_SUCCESS"
+_PARTS = "_parts.json"
+_NOTE = "_note.json"
 
 
 class Version(NamedTuple):
@@ -25,16 +31,42 @@ class Version(NamedTuple):
     folder: str
 
 
+def _attempts(table: HadoopPath, number: int) -> Iterator[HadoopPath]:
+    return (table / f"v{number:0{_DIGITS}}-{attempt}" for attempt in count())
+
+
 def committed(spark: SparkSession, path: str, number: int | None = None) -> Iterator[Version]:
-    """The complete writes under ``path``, newest first, or only the one with that ``number``."""
-    digits = "[0-9]" * _DIGITS if number is None else f"{number:0{_DIGITS}}"
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-    pattern = hadoop_path(f"{path}/v{digits}-*")
-    files = pattern.getFileSystem(spark._jsc.hadoopConfiguration())
-    for status in reversed(files.globStatus(pattern) or []):
-        folder = status.getPath().toString()
-        if files.exists(hadoop_path(folder, "_SUCCESS")):
-            yield Version(int(folder.rpartition("/v")[2][:_DIGITS]), folder)
+    """The complete writes under ``path``, newest first, or only the one with that ``number``.
+
+    A known number is opened directly, however many versions there are.
+    """
+    table = HadoopPath(spark, path)
+    if number is None:
+        folders = table.glob(f"v{'[0-9]' * _DIGITS}-*", reverse=True)
+    else:
+        folders = takewhile(HadoopPath.exists, _attempts(table, number))
+    for folder in folders:
+        if (folder / _MARKER).exists():
+            yield Version(int(folder.name[1 : 1 + _DIGITS]), folder.path)
+
+
+@contextmanager
+def new_version(spark: SparkSession, path: str, number: int | None = None) -> Iterator[HadoopPath]:
+    """A folder to fill, which becomes version ``number``, or the next, unless the block raises."""
+    if number is None:
+        number = next((newest.number + 1 for newest in committed(spark, path)), 0)
+    folder = next(f for f in _attempts(HadoopPath(spark, path), number) if not f.exists())
+    yield folder
+    (folder / _MARKER).write_text("")
+
+
+def remember(spark: SparkSession, path: str, number: int, decide: Callable[[], object]):
+    """What ``decide`` said when it was first asked under this ``number``."""
+    if earlier := next(committed(spark, path, number), None):
+        return json.loads(HadoopPath(spark, f"{earlier.folder}/{_NOTE}").read_text())
+    with new_version(spark, path, number) as folder:
+        (folder / _NOTE).write_text(json.dumps(decision := decide()))
+    return decision
 
 
 @dataclass(frozen=True)
@@ -49,13 +81,19 @@ class _Versioned:
         """The version with that ``number``, or without one the newest."""
         return next(committed(self.spark, self.path, number), None)
 
-    def _write_once(self, rows: DataFrame, number: int) -> DataFrame:
-        if existing := self.find(number):
+    def _write_once(self, rows: DataFrame, number: int | None, check: Callable | None = None):
+        if number is not None and (existing := self.find(number)):
             return self._load([existing.folder])
-        folder = f"{self.path}/v{number:0{_DIGITS}}-{uuid.uuid4().hex[:8]}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(folder, self.format, **self.options)
-        return self._load([folder])
+        with new_version(self.spark, self.path, number) as folder:
+            self._save(rows, folder)
+            written = self._load([folder.path])
+            if check:
+                check(written)
+        return written
+
+    def _save(self, rows: DataFrame, folder: HadoopPath, by: str | None = None) -> None:
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        writer.save(folder.path, self.format, partitionBy=by, **self.options)
 
     def _load(self, folders: list[str]) -> DataFrame:
         return self.spark.read.load(folders, self.format, self.schema, **self.options)
@@ -64,34 +102,118 @@ class _Versioned:
 class SnapshotTable(_Versioned):
     """A table whose content is its newest version."""
 
-    def read(self, through: float = math.inf) -> DataFrame:
+    def read(self, through: int | None = None) -> DataFrame:
         """The newest version up to ``through``; typed and empty before the first write."""
-        for number, folder in committed(self.spark, self.path):
-            if number <= through:
-                return self._load([folder])
-        return self._load([])
-
-    def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+        version = self._newest(through)
+        if (parts := self._json(version, _PARTS)) is None:
+            return self._load([version.folder] if version else [])
+        return self._load_parts(parts.values())
+
+    def replace(
+        self,
+        rows: DataFrame,
+        version: int | None = None,
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> DataFrame:
         """Make ``rows`` the whole table and read it back. ``rows`` may derive from the table.
 
-        A given ``version`` is written at most once, which makes a repeated step harmless.
+        A given ``version`` is written at most once, which makes a repeated step harmless. ``check``
+        sees the rows as written, and can keep them from ever being seen by raising.
         """
-        if version is None:
-            version = newest.number + 1 if (newest := self.find()) else 0
-        return self._write_once(rows, version)
+        return self._write_once(rows, version, check)
 
     def seed(self, rows: DataFrame) -> DataFrame:
         """Start the table from ``rows`` unless it exists, and read it."""
         return self.read() if self.find() else self.replace(rows)
 
+    def _newest(self, through: int | None) -> Version | None:
+        if (exact := self.find(through)) or through is None:
+            return exact
+        return next((v for v in committed(self.spark, self.path) if v.number <= through), None)
+
+    def _json(self, version: Version | None, name: str) -> dict | None:
+        file = version and HadoopPath(self.spark, f"{version.folder}/{name}")
+        return json.loads(file.read_text()) if file and file.exists() else None
+
+    def _load_parts(self, folders: Iterable[str | None]) -> DataFrame:
+        return self._load([f"{self.path}/{folder}" for folder in folders if folder])
+
+
+@dataclass(frozen=True)
+class SplitTable(SnapshotTable):
+    """A snapshot table in parts, such as dates, of which a write replaces only some.
+
+    ``part`` is the SQL for a row's part. A version lists where each part lies, and points to older
+    versions for those it left alone. A table written whole is split by the first write of parts.
+    """
+
+    part: str = field(kw_only=True)
+
+    def parts(self, through: int | None = None) -> set[str]:
+        """The parts that have been written, even if empty."""
+        return set(self._json(self._newest(through), _PARTS) or ())
+
+    def parts_of(self, rows: DataFrame) -> set[str]:
+        """The parts that ``rows`` belong to."""
+        return {part for (part,) in rows.selectExpr(f"string({self.part})").distinct().collect()}
+
+    def note(self) -> dict:
+        """The last note that was committed together with rows."""
+        return self._json(self.find(), _NOTE) or {}
+
+    def divide(self, parts: Collection[str], through: int | None = None) -> tuple[DataFrame, ...]:
+        """The rows that a write of ``parts`` would replace, and those it would leave alone."""
+        if (folders := self._json(self._newest(through), _PARTS)) is None:
+            return self.read(through), self._load([])
+        others = (folder for part, folder in folders.items() if part not in parts)
+        return self._load_parts(map(folders.get, parts)), self._load_parts(others)
+
+    def replace_parts(
+        self,
+        rows: DataFrame,
+        parts: Collection[str],
+        version: int | None = None,
+        note: dict | None = None,
+    ) -> None:
+        """Put ``rows`` in the place of the first result of `divide`, in one commit."""
+        if version is not None and self.find(version):
+            return
+        before = self._newest(None if version is None else version - 1)
+        folders = (self._json(before, _PARTS) or {}) | dict.fromkeys(parts)
+        parted = rows.selectExpr("*", f"string({self.part}) AS part").hint("rebalance", "part")
+        with new_version(self.spark, self.path, version) as folder:
+            self._save(parted, folder, by="part")
+            for written in folder.glob("part=*"):
+                if folders.get(part := written.name.removeprefix("part=")):
+                    raise ValueError(f"rows were given for part {part}, which is not replaced")
+                folders[part] = posixpath.join(folder.name, written.name)
+            (folder / _PARTS).write_text(json.dumps(folders))
+            if note := note or self._json(before, _NOTE):
+                (folder / _NOTE).write_text(json.dumps(note))
+
+    def delete(self, condition: str) -> None:
+        """Remove the rows for which ``condition`` is true, rewriting only their parts."""
+        if touched := self.parts_of(self.read().where(condition)):
+            left = self.divide(touched)[0].where(f"({condition}) IS NOT TRUE")
+            if self.parts():
+                self.replace_parts(left, touched)
+            else:
+                self.replace(left)
+
 
 class AppendTable(_Versioned):
     """A table whose content is all its versions together."""
 
-    def read(self, after: int = -1) -> DataFrame:
-        """The rows of every version above ``after``."""
+    def read(self, after: int = -1, through: int | None = None) -> DataFrame:
+        """The rows of every version above ``after``. With ``through``, nothing is listed."""
+        if through is not None:
+            return self.read_versions(range(after + 1, through + 1))
         newer = takewhile(lambda found: found.number > after, committed(self.spark, self.path))
-        return self._load(list(dict(newer).values()))
+        return self._load([version.folder for version in newer])
+
+    def read_versions(self, numbers: Iterable[int]) -> DataFrame:
+        """The rows of those of these versions that exist."""
+        return self._load([version.folder for version in map(self.find, numbers) if version])
 
     def append(self, rows: DataFrame, version: int) -> DataFrame:
         """Add ``rows`` unless ``version`` is there already, and read that version back."""

@@ -9,10 +9,10 @@ from pyspark.errors import AnalysisException, PySparkException, PythonException
 
 from barsieve.operators import keyed, ranking
 from barsieve.sources import csv_tables
-from barsieve.sources.archive import unpack_files
-from barsieve.sources.bar_files import DAILY_HEADINGS, write_daily_files
+from barsieve.sources.archive import qualified, unpack_files
+from barsieve.sources.bar_files import DAILY_HEADINGS, read_daily_files, write_daily_files
 from barsieve.sources.keyed_json import read_keyed_json, write_keyed_json
-from barsieve.sources.store import AppendTable, SnapshotTable
+from barsieve.sources.store import AppendTable, SnapshotTable, SplitTable
 
 SHEET = "row_no bigint, who string, note string"
 # Made-up cells with everything that a careless CSV or JSON round trip loses.
@@ -66,6 +66,22 @@ def test_a_failed_write_leaves_the_old_table(spark, tmp_path):
     assert table.seed(spark.range(50)).count() == 2
 
 
+def test_a_split_table_replaces_only_the_named_parts(spark, tmp_path):
+    def ids():
+        return sorted(row.id for row in SnapshotTable(spark, table.path).read().collect())
+
+    table = SplitTable(spark, str(tmp_path / "table"), "id bigint", part="id DIV 10")
+    table.seed(spark.range(8, 12))
+    table.replace_parts(table.divide({"2"})[0].union(spark.range(20, 22)), {"2"})
+    table.replace_parts(spark.range(15, 16), {"1", "2"})
+    assert ids() == [8, 9, 15]
+    with pytest.raises(ValueError, match="not replaced"):
+        table.replace_parts(spark.range(3), {"1"})
+    assert ids() == [8, 9, 15]
+    table.delete("id = 9")
+    assert (ids(), table.parts()) == ([8, 15], {"0", "1", "2"})
+
+
 def test_a_version_is_appended_once(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path / "with space"), "id bigint")
     for size, version in ((2, 0), (3, 1), (40, 1)):
@@ -127,3 +143,19 @@ def test_a_symbol_that_cannot_name_a_file_is_not_lost_silently(frame, tmp_path):
     bar = frame("symbol string, bar_date date", [("A/B", date(2024, 1, 2))])
     with pytest.raises(PySparkException, match="not a file name"):
         write_daily_files(bar.selectExpr("*", *numbers), str(tmp_path))
+
+
+def test_a_second_export_drops_absent_symbols(spark, frame, tmp_path):
+    numbers = [f"1 AS {name}" for name in DAILY_HEADINGS if name != "bar_date"]
+    for symbols in ("ABC", "B"):
+        bars = frame("symbol string, bar_date date", [(s, date(2024, 1, 2)) for s in symbols])
+        write_daily_files(bars.selectExpr("*", *numbers), str(tmp_path))
+    assert read_daily_files(spark, str(tmp_path)).select("symbol").collect() == [("B",)]
+
+
+def test_a_path_without_a_scheme_is_on_the_default_file_system(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("fs.defaultFS", "viewfs://cluster/")
+    session.conf.set("fs.viewfs.mounttable.cluster.link./shared", tmp_path.as_uri())
+    assert qualified(session, "/shared/files") == "viewfs://cluster/shared/files"
+    assert qualified(spark, "/shared/files") == "file:/shared/files"
