@@ -1,9 +1,9 @@
 """One alert per change of state: buy on an Entry while flat, sell on an Exit while long.
 
 The rule is sequential, and one symbol may have a third of all ticks, so no window here spans a
-pair's ticks. They are cut into consecutive *blocks*. `mark_turns` finds the changes of label
+busy pair's ticks. They are cut into consecutive *blocks*. `mark_turns` finds the changes of label
 inside each block, and `resolve_turns` chains one summary row per block to learn the state in
-which each block starts. Repeated deliveries must have been dropped before.
+which each block starts.
 """
 
 from collections.abc import Sequence
@@ -30,13 +30,39 @@ NEW_PAIR_FLAGS = {"buy_sent": False, "sell_sent": True}
 
 EARLIER_BLOCKS = f"(PARTITION BY symbol, preset ORDER BY block {EARLIER})"
 
-_TRADING_DAY_SECONDS = 6 * 3600
+# A symbol's blocks have about this many ticks, or the square root of all its ticks if that is more.
+BLOCK_TICKS = 1000
 
 
-def time_blocks(ticks: DataFrame) -> DataFrame:
-    """Add a ``block`` of time so short that one trading day spreads over all shuffle partitions."""
-    seconds = max(_TRADING_DAY_SECONDS // shuffle_partitions(ticks.sparkSession), 1)
-    return ticks.selectExpr("*", f"{epoch_seconds('ts')} DIV {seconds} AS block")
+def time_blocks(ticks: DataFrame, polled: DataFrame | None = None) -> DataFrame:
+    """Add a ``block`` that rises with ``ts``.
+
+    The blocks are sized by the symbols and times of ``polled``, by default the ticks themselves.
+    Passing the raw table saves deriving the ticks twice.
+    """
+    return _blocks(ticks, ticks if polled is None else polled, epoch_seconds("ts"), 3600)
+
+
+def arrival_blocks(ticks: DataFrame, polled: DataFrame) -> DataFrame:
+    """Like `time_blocks`, for a ``block`` that rises with ``seq``."""
+    return _blocks(ticks, polled, "seq", 2**32)
+
+
+def _blocks(ticks: DataFrame, polled: DataFrame, position: str, stretch: int) -> DataFrame:
+    """Cut up the busiest symbols, by their pace in the stretches in which they have ticks.
+
+    These are at most as many as there are shuffle partitions, which bounds the broadcast. Any
+    other symbol has less than one task's share of the ticks, and is a single block.
+    """
+    stretches = polled.groupBy("symbol", F.expr(f"{position} DIV {stretch}")).agg(
+        F.expr("count(*) AS n"), F.expr(f"max({position}) - min({position}) + 1D AS extent")
+    )
+    symbols = stretches.groupBy("symbol").agg(F.expr("sum(n) AS n"), F.expr("sum(extent) AS extent"))
+    busy = symbols.where(f"n > {BLOCK_TICKS}").orderBy(F.desc("n"), "symbol")
+    width = f"ceil(extent * greatest({BLOCK_TICKS}, sqrt(n)) / n) AS block_width"
+    widths = busy.limit(shuffle_partitions(ticks.sparkSession)).selectExpr("symbol", width)
+    sized = ticks.join(F.broadcast(widths), "symbol", "left")
+    return sized.selectExpr(*ticks.columns, f"coalesce({position} DIV block_width, 0) AS block")
 
 
 def mark_turns(ticks: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -112,21 +138,21 @@ def route_alerts(alerts: DataFrame, subscribers: DataFrame) -> DataFrame:
     return with_message(alerts).join(listeners, "preset").select(names(OUTBOX))
 
 
-def replay_alerts(classified: DataFrame) -> DataFrame:
+def replay_alerts(classified: DataFrame, polled: DataFrame | None = None) -> DataFrame:
     """Every alert that classified ticks call for in time order, each pair starting flat."""
     labelled = classified.where("signal_label IS NOT NULL").select(*ALERT_INPUTS)
-    turns = mark_turns(time_blocks(labelled), ["ts", "seq"]).where("turn")
+    turns = mark_turns(time_blocks(labelled, polled), ["ts", "seq"]).where("turn")
     return raised_alerts(resolve_turns(materialize(turns)))
 
 
-def round_trips(classified: DataFrame) -> DataFrame:
+def round_trips(classified: DataFrame, polled: DataFrame | None = None) -> DataFrame:
     """Each buy with its sell, and the prices seen between them. Open trips are valued too.
 
     The ticks from one turn to the next are summed up inside their block, so only these
     stretches are chained and regrouped.
     """
     priced = classified.where("last_price <> 0").select(*ALERT_INPUTS).drop("breakout_l")
-    marked = mark_turns(time_blocks(priced), ["ts", "seq"])
+    marked = mark_turns(time_blocks(priced, polled), ["ts", "seq"])
     place = "row_number() OVER (PARTITION BY symbol, preset, block ORDER BY ts, seq) AS place"
     stretch = (
         "max(turn) AS turn",

@@ -21,6 +21,15 @@ def join_per_key(facts: DataFrame, side: DataFrame, keys: Sequence[str], how: st
     return facts.join(side.hint("rebalance"), list(keys), how)
 
 
+def broadcast_if_few(side: DataFrame) -> DataFrame:
+    """Narrow rows for a join: computed once, counted, and broadcast only up to `BROADCAST_ROWS`.
+
+    Few rows leave the other side where it is. More are joined through a shuffle.
+    """
+    side = materialize(side)
+    return F.broadcast(side) if side.count() <= BROADCAST_ROWS else side.hint("shuffle_hash")
+
+
 @dataclass(frozen=True)
 class Lookup:
     """The few-rows-per-key side of an inner join."""

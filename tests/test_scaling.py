@@ -79,3 +79,18 @@ def test_a_hot_pair_is_split_when_flags_are_too_many_to_broadcast(spark, configu
     joined = join_per_key(log, tick_log.logged_flags(log), ["symbol", "preset"], "left")
     assert len(joined.collect()) == 30_000
     assert "skew=true" in plan(joined)
+
+
+def test_only_busy_symbols_are_cut_into_blocks_however_wide_the_cluster(spark, configure):
+    ticks = spark.range(30_000).selectExpr(
+        "IF(id % 3 = 0, 'HOT', string(id % 50)) AS symbol",
+        "timestampadd(SECOND, id, TIMESTAMP_NTZ '2024-06-24 10:00') AS ts",
+    )
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    found = []
+    for partitions in ("8", "200", "2000"):
+        configure("spark.sql.shuffle.partitions", partitions)
+        found.append(set(alerts.time_blocks(ticks).select("symbol", "block").collect()))
+    assert found[0] == found[1] == found[2]
+    assert len([block for symbol, block in found[0] if symbol != "HOT"]) == 50
+    assert 10 <= len([block for symbol, block in found[0] if symbol == "HOT"]) <= 11
