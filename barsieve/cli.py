@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from barsieve.jobs import evening, files, monitoring, snapshots
+from barsieve.jobs import evening, files, monitoring, retention, snapshots
 from barsieve.operators.settings import usable_presets
 from barsieve.plans.catalog import QUERIES
 from barsieve.runtime import get_session
@@ -26,10 +26,17 @@ def _setting(text: str) -> tuple[str, str]:
 
 def _evening(args: argparse.Namespace) -> None:
     """Load the fetched pages, scan them, update the signal history and write the reports."""
-    messages = evening.run_evening(_session(args), args.input, args.output, args.run_date)
+    spark = _session(args)
+    messages = evening.run_evening(spark, args.input, args.output, args.run_date, args.catch_up)
     print(f"{messages.count()} messages for {args.run_date} in {args.output}/outbox")
 
 
+def _trim(args: argparse.Namespace) -> None:
+    """Cut the stored signal history and tick log down to the rows written last."""
+    signals, ticks = retention.trim_store(_session(args), args.output, args.signals, args.ticks)
+    print(f"{signals.count()} signals and {ticks.count()} ticks kept in {args.output}")
+
+
 def _scan_files(args: argparse.Namespace) -> None:
     """Scan a folder of per-symbol CSV files under the presets of a JSON file."""
     run = files.scan_files(_session(args), args.bars, args.presets, args.output)
@@ -95,13 +102,17 @@ def _parser() -> argparse.ArgumentParser:
 
     nightly = command("evening", _evening, "input", "output")
     nightly.add_argument("--run-date", required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
+    nightly.add_argument("--catch-up", action="store_true", help="ignore pages of later days")
+    trim = command("trim", _trim, "output")
+    trim.add_argument("--signals", type=int, default=retention.SIGNALS_RETAINED, metavar="ROWS")
+    trim.add_argument("--ticks", type=int, default=retention.TICKS_RETAINED, metavar="ROWS")
     command("scan-files", _scan_files, "bars", "presets", "output")
     command("backtest", _backtest, "vendor", "presets", "output")
     for stream in (
         command("monitor", _monitor, "input", "ticks", "state", "outbox"),
         command("record", _record, "input", "ticks", "state"),
     ):
-        stream.add_argument("--signals", metavar="PATH", help="the evening job's signal_history")
+        stream.add_argument("--signals", metavar="PATH", help="the evening job's runs, to follow")
         stream.add_argument("--interval", help="such as '30 seconds'; default: catch up and stop")
     query = command("query", _query, "input")
     query.add_argument("name", choices=QUERIES, metavar="name")

@@ -1,50 +1,107 @@
-"""The whole evening job: settings, pages, scan, signal history and reports."""
+"""The whole evening job: settings, pages, scan, charts, signal history and reports."""
 
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barsieve.jobs import loads, reporting, signals, snapshots
+from barsieve.operators.charts import CHART_KEY, signal_charts
 from barsieve.operators.history import local_copy
-from barsieve.operators.scan import scan
+from barsieve.operators.scan import INDICATORS, RANKED_RUN, ranked_run, scan
 from barsieve.operators.settings import report_recipients, usable_presets
 from barsieve.runtime import materialize, together
+from barsieve.schemas import PAIR, names
 from barsieve.sources.inputs import read_input
+from barsieve.sources.store import AppendTable, SplitTable, publish
+
+ARCHIVED_RUN = f"{RANKED_RUN}, chart_key string, chart_rows bigint"
 
 
 def run_evening(
-    spark: SparkSession, input_dir: str, output_dir: str, run_date: date | None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    run_date: date | None,
+    catching_up: bool = False,
 ) -> DataFrame:
     """Scan the pages in ``input_dir`` as the run of ``run_date`` and return its messages.
 
-    The tables in ``output_dir`` carry over from day to day. Every stage replaces or upserts its
-    table in one commit, so after a stop at any point the job is simply run again.
+    When ``catching_up`` on a past evening, pages fetched after that day are ignored. The tables in
+    ``output_dir`` carry over from day to day. Every stage replaces or upserts its table in one
+    commit, so after a stop at any point the job is simply run again. The charts are committed
+    before the messages that refer to them.
     """
     table = partial(read_input, spark, input_dir)
 
-    def load_bars() -> DataFrame:
+    def pages(name: str) -> DataFrame:
+        known_then = F.to_date("fetched_at") <= F.lit(run_date)
+        return table(name).where(known_then) if catching_up else table(name)
+
+    def load_market() -> tuple[DataFrame, DataFrame]:
         path = f"{output_dir}/profile_snapshot"
-        profiles = snapshots.refresh_profiles(table("listings"), table("profile_pages"), path)
-        return loads.load_history(profiles, table("history_pages"), output_dir)[0]
+        profiles = snapshots.refresh_profiles(table("listings"), pages("profile_pages"), path)
+        return profiles, loads.load_history(profiles, pages("history_pages"), output_dir)[0]
 
     sheet = table("subscribers")
-    bars, presets, subscribers, history, _ = together(
+    (profiles, bars), presets, subscribers, history, _ = together(
         spark,
-        load_bars,
+        load_market,
         partial(snapshots.refresh_presets, table("presets"), f"{output_dir}/preset_snapshot"),
         partial(snapshots.refresh_subscribers, sheet, f"{output_dir}/subscriber_snapshot"),
         partial(signals.open_history, local_copy(table("signal_log")), output_dir),
-        partial(loads.upsert_index_history, table("index_pages"), f"{output_dir}/index_history"),
+        partial(loads.upsert_index_history, pages("index_pages"), f"{output_dir}/index_history"),
     )
 
-    run = materialize(scan(bars, usable_presets(presets)))
-    stored = signals.store_run(history, run, run_date)
+    usable, day = usable_presets(presets), F.lit(run_date).cast("date")
+    run, charts = together(
+        spark,
+        lambda: materialize(ranked_run(scan(bars, usable, INDICATORS), day)),
+        lambda: publish(signal_charts(bars, usable, profiles), f"{output_dir}/charts"),
+    )
+
+    def keep_history() -> None:
+        stored = signals.store_run(history, run, run_date)
+        signals.share_history(stored, f"{output_dir}/shared_signals")
 
     recipients = report_recipients(subscribers, presets)
-    messages, _ = together(
+    messages, *_ = together(
         spark,
         partial(reporting.report, run, run_date, recipients, sheet, output_dir),
-        partial(signals.share_history, stored, f"{output_dir}/shared_signals"),
+        partial(_archive, run, charts, run_date, output_dir),
+        keep_history,
     )
     return messages
+
+
+def run_archive(spark: SparkSession, output_dir: str) -> SplitTable:
+    """The table ``runs``: every evening's whole ranked run, with all its indicators."""
+    return SplitTable(spark, f"{output_dir}/runs", ARCHIVED_RUN, part="rec_date")
+
+
+def _archive(run: DataFrame, charts: DataFrame, run_date: date | None, output_dir: str) -> None:
+    rows = run.join(charts.groupBy(*PAIR).count(), list(PAIR), "left").selectExpr(
+        *names(RANKED_RUN),
+        f"IF(signal_label IS NULL, NULL, {CHART_KEY}) AS chart_key",
+        "coalesce(count, 0) AS chart_rows",
+    )
+    run_archive(run.sparkSession, output_dir).replace_parts(rows, signals.run_parts(run_date))
+
+
+def audit_evenings(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The archived runs, with the messages sent about each row and whether it is ``in_history``."""
+    key = ["symbol", "preset", "rec_date"]
+    envelope = "symbol string, preset string, rec_date date, kind string, channel string"
+    details = AppendTable(spark, f"{output_dir}/outbox", envelope).read().where("kind = 'detail'")
+    sent = details.groupBy(key).agg(
+        F.expr("count(*) AS detail_messages"), F.expr("count_if(channel = 'image') AS image_messages")
+    )
+    history = signals.history_table(spark, f"{output_dir}/signal_history").read()
+    return (
+        run_archive(spark, output_dir)
+        .read()
+        .join(sent, key, "left")
+        .join(history.selectExpr(*key, "true AS in_history").distinct(), key, "left")
+        .fillna({"detail_messages": 0, "image_messages": 0, "in_history": False})
+    )

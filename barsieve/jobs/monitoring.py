@@ -1,28 +1,42 @@
 """The intraday monitor: as a stream of ticks, or as one polling cycle over quote pages."""
 
+from collections.abc import Sequence
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from barsieve.jobs.signals import HISTORY
+from barsieve.jobs.signals import history_table, run_parts
+from barsieve.jobs.tick_store import TickLog
 from barsieve.operators import alerts, tick_log
+from barsieve.operators.dates import AsOf
+from barsieve.operators.joins import broadcast_if_few
 from barsieve.operators.keyed import keep_last
-from barsieve.operators.settings import current_subscribers
+from barsieve.operators.scan import scan
+from barsieve.operators.settings import Preset, current_subscribers
 from barsieve.operators.ticks import Watchlist, in_session
 from barsieve.runtime import materialize
-from barsieve.schemas import INPUT_TABLES, PAIR
+from barsieve.schemas import LEVELS, PAIR
+from barsieve.sources.csv_tables import fingerprint
 from barsieve.sources.inputs import read_input
 from barsieve.sources.pages import quote_ticks
-from barsieve.sources.store import SnapshotTable
-from barsieve.streaming.alerts import IntradayMonitor
+from barsieve.streaming.alerts import AlertTape, IntradayMonitor
 from barsieve.streaming.quotes import SilentRecorder
+from barsieve.streaming.replay import replay_live
+from barsieve.streaming.watching import FollowedRuns, Watched
+
+# How many of the latest polling cycles are recognised when they are run again.
+CYCLES_REMEMBERED = 1000
 
 
-def _live_watchlist(spark: SparkSession, input_dir: str, signals: str | None) -> Watchlist:
+def _watched(spark: SparkSession, input_dir: str, state_dir: str, signals: str | None) -> Watched:
     if signals is None:
         return Watchlist.from_log(read_input(spark, input_dir, "signal_log")).pinned()
-    history = SnapshotTable(spark, signals, HISTORY)
+    history = history_table(spark, signals)
     if not history.find():
         raise FileNotFoundError(f"no signal history at {signals}")
-    return Watchlist.from_log(history.read().selectExpr("*", "'local' AS origin")).pinned()
+    return FollowedRuns(history, f"{state_dir}/watched")
 
 
 def open_monitor(
@@ -30,15 +44,17 @@ def open_monitor(
 ) -> IntradayMonitor:
     """The live monitor for the signal log, tick log and subscribers in ``input_dir``.
 
-    Given the path of the evening job's history as ``signals``, it watches that instead of the
-    signal log. Call ``start`` on it with the folder in which ticks arrive.
+    Given the path of the evening job's ``runs`` or ``signal_history`` as ``signals``, it watches
+    that instead of the signal log, and takes up each new run while it is running. Call ``start``
+    on it with the folder in which ticks arrive.
     """
+    subscribers = current_subscribers(read_input(spark, input_dir, "subscribers"))
     return IntradayMonitor(
         spark,
         state_dir,
         outbox_dir,
-        watchlist=_live_watchlist(spark, input_dir, signals),
-        subscribers=materialize(current_subscribers(read_input(spark, input_dir, "subscribers"))),
+        watchlist=_watched(spark, input_dir, state_dir, signals),
+        subscribers=broadcast_if_few(subscribers),
         logged=read_input(spark, input_dir, "tick_log"),
     )
 
@@ -47,33 +63,52 @@ def open_recorder(
     spark: SparkSession, input_dir: str, state_dir: str, signals: str | None = None
 ) -> SilentRecorder:
     """The silent twin of `open_monitor`."""
-    return SilentRecorder(spark, state_dir, _live_watchlist(spark, input_dir, signals))
+    return SilentRecorder(spark, state_dir, _watched(spark, input_dir, state_dir, signals))
+
+
+def rehearse(bars: DataFrame, presets: Sequence[Preset], ticks: DataFrame, folder: str) -> DataFrame:
+    """Replay recorded days through one running monitor, scanning each evening in between.
+
+    A run sees only the bars up to its own date, and is stored just before the first tick that it
+    is in force for. Returns the monitor's `AlertTape`.
+    """
+    spark, bars = bars.sparkSession, materialize(bars)
+    runs = history_table(spark, f"{folder}/runs")
 
+    def scan_evening(rec_date: date) -> None:
+        run = scan(bars.where(F.col("bar_date") <= rec_date), presets, LEVELS)
+        runs.replace_parts(run.withColumn("rec_date", F.lit(rec_date)), run_parts(rec_date))
 
-def open_tick_log(inherited: DataFrame, folder: str) -> SnapshotTable:
-    """The table ``tick_log``. On first use it starts from the ``inherited`` rows."""
-    table = SnapshotTable(inherited.sparkSession, f"{folder}/tick_log", INPUT_TABLES["tick_log"])
-    table.seed(inherited)
-    return table
+    eve = F.expr("date_sub(date(ts), 1)")
+    in_force = AsOf.among(bars, "bar_date").attach(in_session(ticks), eve, "inner")
+    firsts = in_force.groupBy("bar_date").agg(F.min("seq")).collect()
+    monitor = AlertTape(spark, f"{folder}/monitor", FollowedRuns(runs, f"{folder}/watched"))
+    pauses = {seq: partial(scan_evening, rec_date) for rec_date, seq in firsts}
+    return replay_live(monitor, ticks, "seq", pauses)
 
 
-def log_ticks(log: SnapshotTable, ticks: DataFrame, watchlist: Watchlist) -> DataFrame:
+def log_ticks(log: TickLog, ticks: DataFrame, watchlist: Watchlist) -> DataFrame:
     """Classify recorded ticks and upsert them into the log. Repeats change nothing."""
     polled = in_session(ticks)
     flags = tick_log.label_flags(watchlist.classify(polled))
-    classified = watchlist.classify(tick_log.closing_ticks(polled))
-    return log.replace(tick_log.upsert_ticks(log.read(), classified, "seq", flags))
+    log.upsert(watchlist.classify(tick_log.closing_ticks(polled)), "seq", flags)
+    return log.read()
 
 
-def poll_cycle(log: SnapshotTable, quote_pages: DataFrame, watchlist: Watchlist) -> DataFrame:
+def poll_cycle(log: TickLog, quote_pages: DataFrame, watchlist: Watchlist) -> DataFrame:
     """Advance the logged flags over newly fetched pages, and upsert their ticks into the log.
 
-    Returns every classified tick with its alert ``side``, if any, and the flags after it.
+    Returns every classified tick with its alert ``side``, if any, and the flags after it. A cycle
+    is known by its pages: run again, it starts from the same flags and leaves the log alone.
     """
-    logged = log.read()
+    cycle, starts = str(tuple(fingerprint(quote_pages.select("page_id")))), log.table.note()
+    start = starts.get(cycle, log.table.find().number)
     classified = watchlist.classify(in_session(quote_ticks(quote_pages)))
-    marked = materialize(alerts.mark_turns(alerts.time_blocks(classified), ["ts", "page_id"]))
-    resolved = materialize(alerts.resolve_turns(marked, tick_log.logged_flags(logged)))
-    flags = keep_last(resolved.select(*PAIR, *tick_log.FLAGS, "alert_no"), PAIR, ["alert_no"])
-    log.replace(tick_log.upsert_ticks(logged, resolved, "page_id", flags))
+    blocks = alerts.time_blocks(classified, quote_pages.selectExpr("symbol", "fetched_at AS ts"))
+    marked = materialize(alerts.mark_turns(blocks, ["ts", "page_id"]))
+    resolved = materialize(alerts.resolve_turns(marked, log.flags(through=start)))
+    if cycle not in starts:
+        flags = keep_last(resolved.select(*PAIR, *tick_log.FLAGS, "alert_no"), PAIR, ["alert_no"])
+        latest = [*starts.items(), (cycle, start)][-CYCLES_REMEMBERED:]
+        log.upsert(resolved, "page_id", flags, note=dict(latest))
     return resolved

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from barsieve.operators import reports
 from barsieve.runtime import materialize, together
-from barsieve.sources.store import AppendTable, publish
+from barsieve.sources.store import AppendTable, SnapshotTable, publish
 
 # When reports count as sent. It is a setting and not the clock, so that reruns agree.
 REPORT_TIME = time(20, 0)
@@ -15,15 +15,21 @@ REPORT_TIME = time(20, 0)
 def stamp_recipients(
     sheet: DataFrame, recipients: DataFrame, rec_date: date | None, folder: str
 ) -> DataFrame:
-    """Store the subscriber sheet as ``subscribers`` with the recipients' ``last_sent`` set."""
+    """Store the subscriber sheet as ``subscribers`` with the recipients' ``last_sent`` set.
+
+    Subscribers who get no report keep the stamp that the stored table has for them.
+    """
+    stored = SnapshotTable(sheet.sparkSession, f"{folder}/subscribers", sheet.schema)
+    if stored.find():
+        sheet = reports.carry_stamps(sheet, stored.read())
     sent_at = rec_date and datetime.combine(rec_date, REPORT_TIME)
-    return publish(reports.stamp_last_sent(sheet, recipients, sent_at), f"{folder}/subscribers")
+    return publish(reports.stamp_last_sent(sheet, recipients, sent_at), stored.path)
 
 
 def report(
     run: DataFrame, rec_date: date | None, recipients: DataFrame, sheet: DataFrame, folder: str
 ) -> DataFrame:
-    """Add the run's messages to the table ``outbox``, stamp the sheet, and return the messages.
+    """Add a ranked run's messages to the table ``outbox``, stamp the sheet, and return them.
 
     A run's messages are committed together under its date, so a rerun adds none.
     """

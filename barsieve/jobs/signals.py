@@ -1,32 +1,39 @@
-"""Keep the stored signal history: add a run, share a copy, purge symbols, trim the logs."""
+"""Keep the stored signal history: add a run, share a copy, purge symbols."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from barsieve.functions.clock import epoch_seconds
-from barsieve.operators.history import upsert_run
+from barsieve.operators.history import superseded, surviving_rows
 from barsieve.operators.keyed import delete_keys
-from barsieve.operators.ranking import retain_newest
-from barsieve.runtime import together
+from barsieve.operators.ranking import last_number
+from barsieve.operators.scan import ranked_run
+from barsieve.runtime import materialize, together
 from barsieve.schemas import SIGNAL, names
 from barsieve.sources.csv_tables import CsvSnapshot, fingerprint
-from barsieve.sources.store import SnapshotTable, publish
+from barsieve.sources.store import SnapshotTable, SplitTable
 
 HISTORY = f"row_no bigint, {SIGNAL}"
 
-# How many records the two logs keep when they are trimmed.
-SIGNALS_RETAINED = 6_000
-TICKS_RETAINED = 20_000
 
+def history_table(spark: SparkSession, path: str) -> SplitTable:
+    """A table of signals that is split by run."""
+    return SplitTable(spark, path, HISTORY, part="rec_date")
 
-def open_history(inherited: DataFrame, folder: str) -> SnapshotTable:
+
+def run_parts(rec_date: date | None) -> set[str]:
+    """The part of such a table that holds the run of ``rec_date``, if there is a run."""
+    return {rec_date.isoformat()} if rec_date else set()
+
+
+def open_history(inherited: DataFrame, folder: str) -> SplitTable:
     """The table ``signal_history``. On first use it starts from the ``inherited`` rows.
 
     Those without a bar date cannot be matched with later runs and go to ``undated_signals``.
     """
     spark, rows = inherited.sparkSession, inherited.select(names(HISTORY))
-    table = SnapshotTable(spark, f"{folder}/signal_history", HISTORY)
+    table = history_table(spark, f"{folder}/signal_history")
     undated = SnapshotTable(spark, f"{folder}/undated_signals", HISTORY)
     together(
         spark,
@@ -36,9 +43,22 @@ def open_history(inherited: DataFrame, folder: str) -> SnapshotTable:
     return table
 
 
-def store_run(history: SnapshotTable, run: DataFrame, rec_date: date | None) -> DataFrame:
-    """Upsert a run into the history, replacing an earlier run of the same date."""
-    return history.replace(upsert_run(history.read(), run, rec_date))
+def store_run(history: SplitTable, run: DataFrame, rec_date: date | None) -> DataFrame:
+    """Upsert a run into the history, replacing an earlier run of the same date.
+
+    The run is numbered in report order above all rows that stay, so a rerun gives the same table.
+    Besides its own date, only runs that lose a row to it are rewritten.
+    """
+    day = F.lit(rec_date).cast("date")
+    run = run.withColumn("rec_date", day) if "run_rank" in run.columns else ranked_run(run, day)
+    touched = run_parts(rec_date)
+    if history.parts():
+        touched |= history.parts_of(superseded(history.read(), run))
+    stored, untouched = history.divide(touched)
+    kept = materialize(surviving_rows(stored, run, rec_date))
+    row_no = F.col("run_rank") + last_number(kept.union(untouched), "row_no")
+    history.replace_parts(kept.union(run.select(row_no, *names(SIGNAL))), touched)
+    return history.read()
 
 
 def shared_table(spark: SparkSession, path: str) -> CsvSnapshot:
@@ -47,14 +67,18 @@ def shared_table(spark: SparkSession, path: str) -> CsvSnapshot:
 
 
 def share_history(history: DataFrame, path: str) -> DataFrame:
-    """Replace the shared copy with ``history``, and raise unless it reads back the same."""
+    """Replace the shared copy with ``history``, provided that it reads back the same.
+
+    If it does not, this raises, and readers keep getting the previous copy.
+    """
     spark, rows = history.sparkSession, history.select(names(HISTORY))
-    copy, expected = together(
-        spark, lambda: shared_table(spark, path).replace(rows), lambda: fingerprint(rows)
-    )
-    if (found := fingerprint(copy)) != expected:
-        raise RuntimeError(f"the copy at {path} reads back as {found}, not {expected}")
-    return copy
+
+    def check(copy: DataFrame) -> None:
+        found, expected = together(spark, lambda: fingerprint(copy), lambda: fingerprint(rows))
+        if found != expected:
+            raise RuntimeError(f"the copy at {path} reads back as {found}, not {expected}")
+
+    return shared_table(spark, path).replace(rows, check=check)
 
 
 def purge_unlisted(table: SnapshotTable, listings: DataFrame) -> DataFrame:
@@ -63,17 +87,3 @@ def purge_unlisted(table: SnapshotTable, listings: DataFrame) -> DataFrame:
     listed = listings.select("symbol").distinct()
     unlisted = rows.select("symbol").distinct().join(listed, "symbol", "left_anti")
     return table.replace(delete_keys(rows, unlisted))
-
-
-def trim_logs(history: DataFrame, ticks: DataFrame, folder: str) -> list[DataFrame]:
-    """Store the newest signals and ticks, with their ``recency``, as ``signals`` and ``ticks``."""
-
-    def trim_signals() -> DataFrame:
-        newest = retain_newest(history, SIGNALS_RETAINED, ["row_no"], "row_no", age="row_no")
-        return publish(newest, f"{folder}/signals")
-
-    def trim_ticks() -> DataFrame:
-        newest = retain_newest(ticks, TICKS_RETAINED, ["ts", "seq"], "seq", epoch_seconds("ts"))
-        return publish(newest, f"{folder}/ticks")
-
-    return together(history.sparkSession, trim_signals, trim_ticks)

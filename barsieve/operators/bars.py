@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from barsieve.functions.exact import UNIT, percent, to_units
 from barsieve.functions.select import BY_SYMBOL, WHOLE
 from barsieve.operators.dates import with_calendar
-from barsieve.operators.keyed import keep_last
+from barsieve.operators.keyed import keep_first, keep_last
 from barsieve.schemas import PRICES
 
 # The scan looks at this many bars, and skips symbols too short for a month's change.
@@ -25,6 +25,24 @@ def current_bars(loads: DataFrame) -> DataFrame:
     return keep_last(dated, ["symbol", "bar_date"], ["bar_id"])
 
 
+def original_bars(loads: DataFrame) -> DataFrame:
+    """Like `current_bars`, as first loaded and before any correction."""
+    dated = _finite(loads).where("bar_date IS NOT NULL")
+    return keep_first(dated, ["symbol", "bar_date"], ["bar_id"])
+
+
+def corrections(loads: DataFrame) -> DataFrame:
+    """The symbols whose loads of a bar disagree, and the ``corrected_dates`` that ended changed."""
+    values = f"struct({', '.join(PRICES)}, volume)"
+    dated = _finite(loads).where("bar_date IS NOT NULL")
+    days = dated.groupBy("symbol", "bar_date").agg(
+        F.expr(f"min({values}) != max({values}) AS disputed"),
+        F.expr(f"min_by({values}, bar_id) != max_by({values}, bar_id) AS changed"),
+    )
+    dates = F.expr("collect_list(IF(changed, bar_date, NULL)) AS corrected_dates")
+    return days.where("disputed").groupBy("symbol").agg(dates)
+
+
 def trailing_bars(bars: DataFrame, horizon: int = SCAN_HORIZON) -> DataFrame:
     """Each symbol's own latest bars, with ``day_no`` counting down from ``horizon - 1``.
 

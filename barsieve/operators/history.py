@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from barsieve.functions.exact import from_units, to_units
 from barsieve.operators.dates import latest_date, with_calendar
 from barsieve.operators.keyed import keep_last
-from barsieve.schemas import PAIR, SIGNAL, names
+from barsieve.schemas import PAIR
 
 # Between twin rows the shared copy wins, and then the one written later.
 COPY_PRECEDENCE = ("origin = 'shared'", "row_no")
 
+_BAR_KEY = ("bar_date", *PAIR)
+
 
 def local_copy(signal_log: DataFrame) -> DataFrame:
     """The rows that the scan itself wrote."""
@@ -39,18 +41,22 @@ def latest_run(history: DataFrame) -> DataFrame:
     return runs(history.where(F.col("rec_date") == latest_date(history, "rec_date")))
 
 
-def upsert_run(history: DataFrame, run: DataFrame, rec_date: date | None) -> DataFrame:
-    """Replace the stored rows of ``rec_date`` with ``run`` and keep one row per bar and pair.
+def superseded(history: DataFrame, run: DataFrame) -> DataFrame:
+    """The stored rows whose bar and pair ``run`` has too. Other bar dates are never shuffled."""
+    bar_dates = F.broadcast(run.select("bar_date").distinct())
+    return history.join(bar_dates, "bar_date", "left_semi").join(run, list(_BAR_KEY), "left_semi")
+
+
+def surviving_rows(history: DataFrame, run: DataFrame, rec_date: date | None) -> DataFrame:
+    """The stored rows that stay when ``run`` replaces that of ``rec_date``: one per bar and pair.
 
     The run beats stored rows, so a symbol without a new bar moves to the new run. Stored rows
-    without a bar are dropped. Once rows are unique their order no longer matters, so the run's
-    get ``row_no`` 0.
+    without a bar are dropped.
     """
     day = F.lit(rec_date).cast("date")
-    stored = history.where(F.col("bar_date").isNotNull() & ~F.col("rec_date").eqNullSafe(day))
-    old = stored.selectExpr("row_no", *names(SIGNAL), "false AS is_new")
-    new = run.withColumn("rec_date", day).selectExpr("0L", *names(SIGNAL), "true")
-    return keep_last(old.union(new), ["bar_date", *PAIR], ["is_new", "row_no"]).drop("is_new")
+    others = history.where(F.col("bar_date").isNotNull() & ~F.col("rec_date").eqNullSafe(day))
+    unique = keep_last(others, _BAR_KEY, ["row_no"])
+    return unique.join(run, list(_BAR_KEY), "left_anti").select(history.columns)
 
 
 def with_profile(signals: DataFrame, profiles: DataFrame) -> DataFrame:

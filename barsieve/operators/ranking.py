@@ -43,6 +43,11 @@ def number_rows(rows: DataFrame, group: str, order: Sequence[str], name: str) ->
     return numbered.selectExpr(*rows.columns, f"_row + _offset AS {name}")
 
 
+def last_number(rows: DataFrame, column: str) -> int:
+    """The greatest number in ``column``, or 0 if there is none."""
+    return rows.agg(F.max(column)).first()[0] or 0
+
+
 def top_rows(rows: DataFrame, group: str, order: Sequence[str], count: int, name: str) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in ``name``.
 

@@ -1,6 +1,6 @@
 """From one run of signals to each subscriber's digest and detail messages.
 
-``run`` has one row per symbol and preset. ``recipients`` come from
+``run`` has one row per symbol and preset, and for digests its ``run_rank``. ``recipients`` come from
 `barsieve.operators.settings.report_recipients`.
 """
 
@@ -14,7 +14,6 @@ from barsieve.functions.messages import DETAIL_MESSAGE, DIGEST_MESSAGE
 from barsieve.operators.charts import CHART_KEY
 from barsieve.operators.keyed import update_first
 from barsieve.operators.ranking import ascending, descending, top_rows
-from barsieve.operators.scan import REPORT_ORDER
 
 PICK_ORDER = (
     *ascending("change_d"),
@@ -23,6 +22,7 @@ PICK_ORDER = (
     *descending("volume"),
     "symbol",
 )
+PICKS_PER_SIDE = "int(greatest(rint(send_limit / 2), 0))"
 
 _LABELLED = "signal_label IN ('Entry', 'Exit')"
 _CHANNEL = "CASE WHEN NOT wants_message THEN 'none' WHEN wants_image THEN 'image' ELSE 'text' END"
@@ -30,7 +30,7 @@ _CHANNEL = "CASE WHEN NOT wants_message THEN 'none' WHEN wants_image THEN 'image
 
 def digests(run: DataFrame, preset_names: DataFrame, rec_date: date | None) -> DataFrame:
     """Per preset its Entry and Exit symbols in report order, and the message that lists them."""
-    place = f"struct({', '.join(REPORT_ORDER)})"
+    place = "struct(run_rank, symbol)"
     sides = {"entry_symbols": "Entry", "exit_symbols": "Exit"}
     lists = [
         f"sort_array(collect_list(IF(signal_label = '{label}', {place}, NULL))).symbol AS {name}"
@@ -61,7 +61,7 @@ def top_picks(run: DataFrame, recipients: DataFrame) -> DataFrame:
     The sides are ranked once per preset and cut to the largest limit before they meet the
     recipients. ``pick_no`` counts exits first.
     """
-    limits = recipients.selectExpr("*", "int(greatest(rint(send_limit / 2), 0)) AS per_side")
+    limits = recipients.selectExpr("*", f"{PICKS_PER_SIDE} AS per_side")
     largest = limits.selectExpr("coalesce(max(per_side), 0)").first()[0]
     sides = run.where(_LABELLED).selectExpr("*", "struct(preset, signal_label) AS side")
     exits = run.groupBy("preset").agg(F.expr("count_if(signal_label = 'Exit') AS exits"))
@@ -103,6 +103,13 @@ def report_messages(run: DataFrame, recipients: DataFrame, rec_date: date | None
     return messages.withColumn("rec_date", F.lit(rec_date).cast("date"))
 
 
+def carry_stamps(sheet: DataFrame, stored: DataFrame) -> DataFrame:
+    """The hand-kept ``sheet`` with the ``last_sent`` that ``stored`` has for each subscriber id."""
+    stamps = stored.groupBy("subscriber_id").agg(F.expr("min_by(last_sent, row_no) AS last_sent"))
+    carried = update_first(sheet, stamps.dropna(), "subscriber_id", "last_sent", "row_no")
+    return carried.drop("updated")
+
+
 def stamp_last_sent(sheet: DataFrame, recipients: DataFrame, sent_at: datetime | None) -> DataFrame:
     """Set ``last_sent`` on each recipient's first sheet row and mark it ``stamped``.
 

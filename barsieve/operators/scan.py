@@ -10,7 +10,7 @@ from barsieve.operators.indicators import PERIODS, Scope, indicators
 from barsieve.operators.ranking import ascending, descending, number_rows
 from barsieve.operators.settings import Preset
 from barsieve.runtime import materialize
-from barsieve.schemas import LEVELS
+from barsieve.schemas import BAR_VALUES, LEVELS, names
 
 INDICATORS = (
     "value_m",
@@ -52,6 +52,15 @@ STORED_INDICATORS = (
     "max_drawdown",
 )
 
+RANKED_RUN = f"""symbol string, preset string, rec_date date, bar_date date, signal_label string,
+    buy_score int, run_rank bigint, {BAR_VALUES}, """ + ", ".join(
+    f"{name} {'bigint' if name == 'volume_break_h' else 'double'}" for name in INDICATORS
+)
+
+_REBUILT_INDICATORS = ("value_m", "change_d", "gl_ratio", *LEVELS, "max_drawdown")
+REBUILT_HISTORY = """symbol string, preset string, bar_date date, signal_label string,
+    buy_score int, close_price double, """ + ", ".join(f"{n} double" for n in _REBUILT_INDICATORS)
+
 ENTRY_TESTS = {
     "sma_up": "sma_s > sma_l",
     "sto_up": "sto_k > sto_d",
@@ -154,6 +163,11 @@ def backfill(bars: DataFrame, presets: Sequence[Preset], columns: Sequence[str])
     return daily_rules(bars, presets, columns, Scope(SCAN_HORIZON)).where("eligible")
 
 
+def rebuilt_history(bars: DataFrame, presets: Sequence[Preset]) -> DataFrame:
+    """`backfill` with the columns of `REBUILT_HISTORY`."""
+    return backfill(bars, presets, _REBUILT_INDICATORS).select(names(REBUILT_HISTORY))
+
+
 def funnel(bars: DataFrame, presets: Sequence[Preset]) -> DataFrame:
     """Per preset, how many symbols are left after each stage of the scan."""
     stages = {

@@ -1,5 +1,7 @@
 """The monitor's log of classified quotes, whose two flags say which alert went out last."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from barsieve.functions.clock import minute_start
 from barsieve.operators.alerts import NEW_PAIR_FLAGS
 from barsieve.operators.joins import join_per_key
 from barsieve.operators.keyed import keep_last
+from barsieve.operators.ranking import last_number, number_rows
 from barsieve.schemas import INPUT_TABLES, PAIR, names
 
 FLAGS = tuple(NEW_PAIR_FLAGS)
@@ -48,7 +51,7 @@ def closing_ticks(ticks: DataFrame) -> DataFrame:
 
 
 def new_rows(classified: DataFrame, tick_id: str) -> DataFrame:
-    """Classified ticks as input to `last_per_minute`; ``tick_id`` becomes their ``row_no``."""
+    """Classified ticks as input to `last_per_minute`, with ``tick_id`` as a first ``row_no``."""
     return classified.selectExpr(f"{tick_id} AS row_no", *_VALUES, "true AS is_new")
 
 
@@ -66,14 +69,13 @@ def label_flags(classified: DataFrame) -> DataFrame:
     return pairs.selectExpr("*", "NOT buy_sent AS sell_sent")
 
 
-def upsert_ticks(
-    tick_log: DataFrame, classified: DataFrame, tick_id: str, new_flags: DataFrame
-) -> DataFrame:
-    """Merge classified ticks into the log and give all rows of a pair its current flags.
+def surviving_rows(tick_log: DataFrame, new: DataFrame) -> DataFrame:
+    """Per pair and minute that the `new_rows` do not have, the stored row written last."""
+    return last_per_minute(stored_rows(tick_log).union(new)).where("NOT is_new")
+
 
-    These are its ``new_flags``, or else the logged ones, or else those of a new pair.
-    """
-    logged = logged_flags(tick_log).selectExpr(*PAIR, *FLAGS, "0 AS age")
-    flags = keep_last(logged.union(new_flags.selectExpr(*PAIR, *FLAGS, "1")), PAIR, ["age"])
-    rows = last_per_minute(stored_rows(tick_log).union(new_rows(classified, tick_id)))
-    return with_flags(rows, flags).fillna(NEW_PAIR_FLAGS)
+def numbered_after(new: DataFrame, earlier: DataFrame, order: Sequence[str]) -> DataFrame:
+    """``new`` with a ``row_no`` that rises in ``order``, from above all those of ``earlier``."""
+    numbered = number_rows(new.withColumn("log", F.lit(0)), "log", order, "place")
+    row_no = F.col("place") + last_number(earlier, "row_no")
+    return numbered.withColumn("row_no", row_no).select(new.columns)

@@ -3,7 +3,7 @@
 Everything but the roll-ups works on batches and streams alike.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from barsieve.functions.clock import TRADING_SESSIONS, Session, session_name
 from barsieve.operators.dates import AsOf, with_calendar
-from barsieve.operators.history import COPY_PRECEDENCE, merge_copies
+from barsieve.operators.history import COPY_PRECEDENCE, merge_copies, runs
 from barsieve.operators.joins import BROADCAST_ROWS, Lookup
 from barsieve.operators.keyed import keep_last
-from barsieve.runtime import materialize, together
+from barsieve.runtime import materialize, small_table, together
 from barsieve.schemas import LEVELS, PAIR
 
 CLASSIFIED = """seq bigint, preset string, symbol string, ts timestamp_ntz, rec_date date,
@@ -79,6 +79,15 @@ class Watchlist:
         entries = Lookup(rows.where("symbol IS NOT NULL"), ("rec_date", "symbol"))
         return cls(AsOf.among(rows, "rec_date"), entries)
 
+    @classmethod
+    def from_runs(cls, stored: DataFrame, run_dates: Collection[str]) -> "Watchlist":
+        """Build it from the scan's own table. ``run_dates`` adds the runs that have no rows."""
+        entries = stored.where("signal_label = 'Entry'").fillna({"row_no": 0})
+        latest = runs(entries.select("rec_date", *PAIR, *LEVELS, "row_no")).drop("row_no")
+        listed = small_table(stored.sparkSession, [(day,) for day in run_dates], "day string")
+        dates = stored.select("rec_date").union(listed.select(F.to_date("day")))
+        return cls(AsOf.among(dates, "rec_date"), Lookup(latest, ("rec_date", "symbol")))
+
     def pinned(self, broadcast_rows: int = BROADCAST_ROWS) -> "Watchlist":
         """The same watchlist, prepared for joining with a stream."""
         spark = self.entries.rows.sparkSession

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barsieve.jobs import files
-from barsieve.operators import evaluation, ingestion
+from barsieve.operators import evaluation, ingestion, portfolio
 from barsieve.plans.inputs import Inputs
 from barsieve.runtime import work_folder
 from barsieve.schemas import PAIR
@@ -57,6 +57,12 @@ def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.market_breadth(_signals(spark, data_dir), index)
 
 
+def portfolio_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace what buying each report's top picks and selling on Exits earns, against the market."""
+    data = Inputs(spark, data_dir)
+    return portfolio.portfolio_curves(data.bars(), data.presets(), data.recipients())
+
+
 def vendor_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate every preset on the vendor's multi-year files and compare with holding."""
     data, folder = Inputs(spark, data_dir), work_folder(spark, "backtest")

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsieve.jobs import signals
+from barsieve.jobs import monitoring, retention, signals, tick_store
 from barsieve.operators import history
 from barsieve.operators.dates import latest_date
 from barsieve.operators.keyed import lookup_first
-from barsieve.operators.scan import rank_runs
+from barsieve.operators.scan import rank_runs, scan
 from barsieve.plans.inputs import Inputs
-from barsieve.runtime import work_folder
+from barsieve.runtime import together, work_folder
 from barsieve.schemas import INPUT_TABLES, PAIR
 from barsieve.sources.csv_tables import append_csv, create_csv, read_csv
 from barsieve.sources.inputs import read_input
@@ -35,7 +35,7 @@ def signal_table_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trim the signal history to its newest 6,000 rows and the quotes to their newest 20,000."""
     data, folder = Inputs(spark, data_dir), work_folder(spark, "retention")
-    kept_signals, kept_ticks = signals.trim_logs(data.history(), data.table("ticks"), folder)
+    kept_signals, kept_ticks = retention.copy_newest(data.history(), data.table("ticks"), folder)
     return (
         kept_signals.selectExpr("'signals'", "row_no", "recency", "symbol", "rec_date")
         .union(kept_ticks.selectExpr("'ticks'", "seq", "recency", "symbol", "date(ts)"))
@@ -43,6 +43,32 @@ def log_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def upsert_and_trim_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert today's scan and quotes into the stored logs, then trim both to their newest rows."""
+    data, folder = Inputs(spark, data_dir), work_folder(spark, "upkeep")
+
+    def upsert_signals() -> None:
+        stored = signals.open_history(data.history(), folder)
+        signals.store_run(stored, scan(data.bars(), data.presets()), data.latest_bar_date())
+
+    def upsert_ticks() -> None:
+        log = tick_store.open_tick_log(data.table("tick_log"), folder)
+        monitoring.log_ticks(log, data.table("ticks"), data.watchlist())
+
+    together(spark, upsert_signals, upsert_ticks)
+    kept_signals, kept_ticks = retention.trim_store(spark, folder)
+    record = ("row_number() OVER (ORDER BY row_no DESC) AS recency", "row_no", *PAIR)
+    of_signals = ("rec_date", "bar_date AS record_date", "CAST(NULL AS timestamp_ntz) AS ts")
+    of_ticks = ("date(ts) AS record_date", "ts", "buy_sent", "sell_sent")
+    signal_rows = kept_signals.selectExpr(
+        "'signals' AS log_name", *record, *of_signals, "close_price AS price", "signal_label"
+    )
+    tick_rows = kept_ticks.selectExpr(
+        "'ticks' AS log_name", *record, *of_ticks, "last_price AS price", "signal_label"
+    )
+    return signal_rows.unionByName(tick_rows, allowMissingColumns=True)
+
+
 def first_signal_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch the first record of the shared signal sheet for every listed symbol."""
     data = Inputs(spark, data_dir)

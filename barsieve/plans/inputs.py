@@ -27,6 +27,10 @@ class Inputs:
         """One bar per symbol and date."""
         return current_bars(self.table("bars")).drop("bar_id")
 
+    def latest_bar_date(self) -> date | None:
+        """The date of the newest bar, which is that of today's run."""
+        return self.table("bars").selectExpr("max(bar_date)").first()[0]
+
     def horizon(self) -> DataFrame:
         """The bars that the scan looks at."""
         return trailing_bars(self.bars())

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barsieve.functions import clock
-from barsieve.jobs import monitoring
+from barsieve.jobs import monitoring, tick_store
 from barsieve.operators import alerts, coverage, tick_log, ticks
 from barsieve.operators.settings import current_subscribers
 from barsieve.plans.inputs import Inputs
@@ -40,21 +40,25 @@ def classify_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return data.watchlist().classify(data.session_ticks()).select(names(ticks.CLASSIFIED))
 
 
+def _replayed(spark: SparkSession, data_dir: str) -> DataFrame:
+    polled = read_input(spark, data_dir, "ticks")
+    return alerts.replay_alerts(classify_ticks(spark, data_dir), polled)
+
+
 def alert_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the quotes in time order to find every buy and sell alert that they call for."""
-    return alerts.with_message(alerts.replay_alerts(classify_ticks(spark, data_dir)))
+    return alerts.with_message(_replayed(spark, data_dir))
 
 
 def route_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Address the replayed alerts to the realtime subscribers, to check a live outbox against."""
-    raised = alerts.replay_alerts(classify_ticks(spark, data_dir))
     subscribers = current_subscribers(read_input(spark, data_dir, "subscribers"))
-    return alerts.route_alerts(raised, subscribers)
+    return alerts.route_alerts(_replayed(spark, data_dir), subscribers)
 
 
 def alert_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each buy alert with its sell and show what following them would have earned."""
-    return alerts.round_trips(classify_ticks(spark, data_dir))
+    return alerts.round_trips(classify_ticks(spark, data_dir), read_input(spark, data_dir, "ticks"))
 
 
 def prior_alert_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +77,7 @@ def backfill_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_tick_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the classified quotes into the tick log: one row per pair and minute."""
     data = Inputs(spark, data_dir)
-    log = monitoring.open_tick_log(data.table("tick_log"), work_folder(spark, "tick-log"))
+    log = tick_store.open_tick_log(data.table("tick_log"), work_folder(spark, "tick-log"))
     stored = monitoring.log_ticks(log, data.table("ticks"), data.watchlist())
     tick = ("ts", "last_price", "low_price", "volume", *LEVELS, "signal_label")
     minute = f"{clock.minute_start('ts')} AS minute_start"
@@ -83,7 +87,7 @@ def merge_tick_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def quote_page_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a polling cycle from raw quote pages: parse, label, advance the flags, save the log."""
     data = Inputs(spark, data_dir)
-    log = monitoring.open_tick_log(data.table("tick_log"), work_folder(spark, "polling"))
+    log = tick_store.open_tick_log(data.table("tick_log"), work_folder(spark, "polling"))
     cycle = monitoring.poll_cycle(log, read_pages(spark, data_dir, "quote_pages"), data.watchlist())
     tick = ("page_id", "preset", "symbol", "ts", "last_price", "low_price")
     return cycle.select(*tick, *LEVELS, "signal_label", "side", *tick_log.FLAGS)

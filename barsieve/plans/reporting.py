@@ -15,7 +15,7 @@ def signal_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """List per preset the latest run's Entry and Exit symbols, and word the digest."""
     data = Inputs(spark, data_dir)
     presets = usable_names(data.preset_table())
-    return reports.digests(data.latest_run(), presets, data.latest_run_date())
+    return reports.digests(rank_runs(data.latest_run()), presets, data.latest_run_date())
 
 
 def route_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def top_picks(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_report_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each subscriber's digest and detail messages on the latest run to an outbox."""
     data, folder = Inputs(spark, data_dir), work_folder(spark, "report")
-    run, sheet = data.latest_run(), data.table("subscribers")
+    run, sheet = rank_runs(data.latest_run()), data.table("subscribers")
     messages = reporting.report(run, data.latest_run_date(), data.recipients(), sheet, folder)
     envelope = ("subscriber_id", "message_no", "rec_date", "preset", "destination")
     return messages.select(*envelope, "kind", "channel", "symbol", "chart_key", "message")

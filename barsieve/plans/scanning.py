@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barsieve.jobs import evening, files, signals, snapshots
+from barsieve.jobs import evening, files, restatement, signals, snapshots
 from barsieve.operators import scan
+from barsieve.operators.bars import original_bars
 from barsieve.operators.dates import latest_date
 from barsieve.plans.inputs import Inputs
 from barsieve.runtime import work_folder
-from barsieve.schemas import LEVELS, PAIR, PRICES
+from barsieve.schemas import PAIR, names
 from barsieve.sources.inputs import read_input
 from barsieve.sources.store import publish
 
@@ -17,9 +18,7 @@ def daily_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Inputs(spark, data_dir)
     eligible = scan.scan(data.bars(), data.presets(), scan.INDICATORS)
     run = scan.ranked_run(eligible, latest_date(data.table("bars"), "bar_date"))
-    verdict = ("rec_date", "bar_date", "signal_label", "buy_score", "run_rank")
-    table = run.select(*PAIR, *verdict, *PRICES, "volume", *scan.INDICATORS)
-    return publish(table, work_folder(spark, "scan"))
+    return publish(run.select(names(scan.RANKED_RUN)), work_folder(spark, "scan"))
 
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +31,17 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.select(*envelope, *pick, "entry_count", "exit_count", "message")
 
 
+def evening_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the evening job for every day with a history fetch, and return the archive of its runs.
+
+    Each row says how many chart rows and messages it got, and whether the history still has it.
+    """
+    fetches, folder = read_input(spark, data_dir, "history_pages"), work_folder(spark, "evenings")
+    for (run_date,) in sorted(fetches.selectExpr("date(fetched_at)").distinct().collect()):
+        evening.run_evening(spark, data_dir, folder, run_date, catching_up=True)
+    return evening.audit_evenings(spark, folder)
+
+
 def scan_daily_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scan from files to file: daily CSVs and the preset JSON in, the ranked run out as CSV."""
     data, folder = Inputs(spark, data_dir), work_folder(spark, "file-scan")
@@ -43,9 +53,8 @@ def signal_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge today's scan into the stored history, so that a rerun replaces and never doubles."""
     data = Inputs(spark, data_dir)
     history = signals.open_history(data.history(), work_folder(spark, "history"))
-    rec_date = data.table("bars").selectExpr("max(bar_date)").first()[0]
-    stored = signals.store_run(history, scan.scan(data.bars(), data.presets()), rec_date)
-    return stored.drop("row_no")
+    run = scan.scan(data.bars(), data.presets())
+    return signals.store_run(history, run, data.latest_bar_date()).drop("row_no")
 
 
 def rule_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,12 +73,19 @@ def screen_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the signal history: the scan as it would have come out on every past day."""
     data = Inputs(spark, data_dir)
-    columns = ("value_m", "change_d", "gl_ratio", *LEVELS, "max_drawdown")
-    rows = scan.backfill(data.bars(), data.presets(), columns)
-    history = rows.select(*PAIR, "bar_date", "signal_label", "buy_score", "close_price", *columns)
+    history = scan.rebuilt_history(data.bars(), data.presets())
     return publish(history, work_folder(spark, "backfill"))
 
 
+def signal_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry corrected bars into the rebuilt history and log the past signals that they change."""
+    data, folder = Inputs(spark, data_dir), work_folder(spark, "restatement")
+    loads, presets = data.table("bars"), data.presets()
+    uncorrected = scan.rebuilt_history(original_bars(loads).drop("bar_id"), presets)
+    restatement.rebuilt_table(spark, folder).seed(uncorrected)
+    return restatement.restate(loads, presets, folder)
+
+
 def signal_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure what prices did a day, a week and a month after each kind of signal and score."""
     data = Inputs(spark, data_dir)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barsieve.jobs.monitoring import open_monitor, open_recorder
+from barsieve.jobs.monitoring import open_monitor, open_recorder, rehearse
 from barsieve.plans.inputs import Inputs
 from barsieve.runtime import work_folder
 from barsieve.sources.inputs import read_input
@@ -10,9 +10,10 @@ from barsieve.streaming import quotes
 from barsieve.streaming.alerts import AlertLatch
 from barsieve.streaming.replay import replay
 from barsieve.streaming.scan import IncrementalScan
+from barsieve.streaming.watching import WatchingJob
 
 
-def _watch(spark: SparkSession, data_dir: str, job_type: type[quotes.WatchingJob]) -> DataFrame:
+def _watch(spark: SparkSession, data_dir: str, job_type: type[WatchingJob]) -> DataFrame:
     data = Inputs(spark, data_dir)
     job = job_type(spark, work_folder(spark, job_type.__name__), data.watchlist().pinned())
     return replay(job, data.table("ticks"), "seq")
@@ -25,6 +26,12 @@ def intraday_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(monitor, read_input(spark, data_dir, "ticks"), "seq")
 
 
+def scan_and_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run scan and monitor together, so that each evening's run is watched without a restart."""
+    data, folder = Inputs(spark, data_dir), work_folder(spark, "rehearsal")
+    return rehearse(data.bars(), data.presets(), data.table("ticks"), folder).drop("low_price")
+
+
 def stream_alert_latch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise one live alert per change of state of each pair, ignoring stale quotes."""
     return _watch(spark, data_dir, AlertLatch)

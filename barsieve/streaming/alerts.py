@@ -5,40 +5,34 @@ instead goes through the block-wise operators of `barsieve.operators.alerts`, st
 state table with one row per symbol and preset, which never expires.
 """
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from barsieve.functions.select import SO_FAR
 from barsieve.operators import alerts, tick_log
-from barsieve.operators.ticks import Watchlist, each_once, in_session
-from barsieve.runtime import materialize, shuffle_partitions, together
+from barsieve.operators.keyed import keep_last
+from barsieve.operators.ticks import CLASSIFIED, each_once, in_session
+from barsieve.runtime import materialize, together
 from barsieve.schemas import PAIR, names
-from barsieve.sources.store import AppendTable, SnapshotTable
-from barsieve.streaming.base import MergedTable
-from barsieve.streaming.quotes import WatchingJob
+from barsieve.sources.store import SnapshotTable
+from barsieve.streaming.base import BatchLog, MergedTable
+from barsieve.streaming.watching import Watched, WatchingJob
 
 STATE = """symbol string, preset string, buy_sent boolean, sell_sent boolean, alerts bigint,
-    last_ts timestamp_ntz, last_seq bigint"""
-
-
-def _arrival_blocks(ticks: DataFrame) -> DataFrame:
-    """Add a ``block`` that cuts the ticks, in ``seq`` order, into equal parts, one per task."""
-    parts = max(shuffle_partitions(ticks.sparkSession), 2)
-    cuts = ticks.approxQuantile("seq", [part / parts for part in range(1, parts)], 0.25 / parts)
-    splits = [float("-inf"), *sorted(set(cuts) or {0.0}), float("inf")]
-    blocks = Bucketizer(splits=splits, inputCol="seq", outputCol="block").transform(ticks)
-    return blocks.withColumn("block", F.expr("int(block)"))
+    last_ts timestamp_ntz, last_seq bigint, version bigint"""
 
 
 def _fresh(labelled: DataFrame, state: DataFrame) -> DataFrame:
-    """Drop ticks that an earlier batch has had, and ticks older than one that arrived before."""
-    blocks = labelled.groupBy(*PAIR, "block").agg(F.max("ts").alias("block_ts"))
+    """Drop ticks that an earlier batch has had, and ticks older than one that arrived before.
+
+    Those that are left carry their pair's ``prior`` state, and how far their block reaches.
+    """
+    extents = (F.max("ts").alias("block_ts"), F.max("seq").alias("block_seq"))
+    blocks = labelled.groupBy(*PAIR, "block").agg(*extents)
     carried = blocks.join(state, list(PAIR), "left").selectExpr(
-        *PAIR,
-        "block",
-        "last_seq",
+        *blocks.columns,
+        "struct(buy_sent, sell_sent, alerts, last_seq) AS prior",
         f"greatest(last_ts, max(block_ts) OVER {alerts.EARLIER_BLOCKS}) AS newest_before",
     )
     newest = f"max(ts) OVER (PARTITION BY symbol, preset, block ORDER BY seq {SO_FAR})"
@@ -46,68 +40,101 @@ def _fresh(labelled: DataFrame, state: DataFrame) -> DataFrame:
         labelled.selectExpr("*", f"{newest} AS newest_in_block")
         .join(carried.hint("merge"), [*PAIR, "block"])
         .where("ts = greatest(newest_in_block, newest_before)")
-        .where("last_seq IS NULL OR seq > last_seq")
-        .select(*alerts.ALERT_INPUTS, "block")
+        .where("prior.last_seq IS NULL OR seq > prior.last_seq")
+        .drop("newest_in_block", "newest_before")
     )
 
 
-def _next_state(state: DataFrame, labelled: DataFrame, raised: DataFrame) -> DataFrame:
-    seen = labelled.selectExpr(*PAIR, "ts AS last_ts", "seq AS last_seq")
-    sent = raised.selectExpr(
-        *PAIR, "side = 'buy' AS buy_sent", "side = 'sell' AS sell_sent", "alert_no AS alerts"
-    )
+def _next_state(resolved: DataFrame, version: int) -> DataFrame:
+    """The new state of just those pairs that had a fresh tick."""
     measures = (
-        *(f"max_by({flag}, alerts) AS {flag}" for flag in tick_log.FLAGS),
-        *(f"max({name}) AS {name}" for name in ("alerts", "last_ts", "last_seq")),
-    )
-    return (
-        state.unionByName(seen, allowMissingColumns=True)
-        .unionByName(sent, allowMissingColumns=True)
-        .groupBy(*PAIR)
-        .agg(*map(F.expr, measures))
-        .fillna({**alerts.NEW_PAIR_FLAGS, "alerts": 0})
+        *(f"max_by({flag}, alert_no) AS {flag}" for flag in tick_log.FLAGS),
+        "max(alert_no) AS alerts",
+        "max(block_ts) AS last_ts",
+        "max(block_seq) AS last_seq",
     )
+    pairs = resolved.groupBy(*PAIR).agg(*map(F.expr, measures))
+    return pairs.selectExpr("*", f"{version}L AS version")
+
+
+def _current_state(versions: DataFrame) -> DataFrame:
+    return keep_last(versions, PAIR, ["version"])
 
 
 class AlertLatch(WatchingJob):
     """Raises alerts from ticks that arrive in ``seq`` order, ignoring stale ones.
 
     A tick whose ``seq`` is not above those of its pair in earlier batches counts as a repeat.
-    Version n of the state table is the state before batch n, so a repeated batch starts from
-    the same state and finds the same alerts.
+    The state through version n is the state before batch n, so a repeated batch starts from the
+    same state and finds the same alerts. A batch writes only the pairs that it touched.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, watchlist: Watchlist):
+    def __init__(self, spark: SparkSession, folder: str, watchlist: Watched):
         super().__init__(spark, folder, watchlist)
-        self.state = SnapshotTable(spark, f"{folder}/state", STATE)
-        self.alerts = AppendTable(spark, f"{folder}/alerts", alerts.ALERT)
+        self.state = MergedTable(spark, f"{folder}/state", STATE, _current_state, compact_every=20)
+        self.alerts = BatchLog(spark, f"{folder}/alerts", alerts.ALERT)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return in_session(stream).writeStream.foreachBatch(self.process)
 
     def process(self, ticks: DataFrame, batch_id: int) -> None:
         """Handle one batch of in-session ticks."""
-        self.raise_alerts(ticks, batch_id)
+        self.raise_alerts(ticks, self.classify(ticks, batch_id), batch_id)
 
-    def raise_alerts(self, ticks: DataFrame, batch_id: int) -> DataFrame:
-        """Store the batch's alerts and the state after it, and return the alerts."""
+    def raise_alerts(self, ticks: DataFrame, classified: DataFrame, batch_id: int) -> DataFrame:
+        """Store the batch's alerts and the state after it, and return the alerts.
+
+        A copy of a tick follows it directly and has the same label, so it is never a turn.
+        """
         state = self.state.read(through=batch_id)
-        classified = self.watchlist.classify(each_once(ticks)).select(*alerts.ALERT_INPUTS)
-        labelled = materialize(classified.where("signal_label IS NOT NULL"))
-        marked = alerts.mark_turns(_fresh(_arrival_blocks(labelled), state), ["seq"])
-        raised = (
-            alerts.raised_alerts(alerts.resolve_turns(materialize(marked.where("turn")), state))
-            .join(state.select(*PAIR, "alerts"), list(PAIR), "left")
-            .withColumn("alert_no", F.expr("alert_no + coalesce(alerts, 0)"))
+        state = state.join(ticks.select("symbol").distinct(), "symbol", "left_semi")
+        labelled = classified.where("signal_label IS NOT NULL").select(*alerts.ALERT_INPUTS)
+        marked = alerts.mark_turns(_fresh(alerts.arrival_blocks(labelled, ticks), state), ["seq"])
+        turns = materialize(marked.where("turn"))
+        resolved = alerts.resolve_turns(turns, turns.select(*PAIR, "prior.*").distinct())
+        resolved = resolved.withColumn("alert_no", F.expr("alert_no + coalesce(prior.alerts, 0)"))
+        stored, _ = together(
+            ticks.sparkSession,
+            lambda: self.alerts.append(alerts.raised_alerts(resolved), batch_id),
+            lambda: self.state.upsert(_next_state(resolved, batch_id + 1), batch_id + 1),
         )
-        stored = self.alerts.append(raised.select(names(alerts.ALERT)), batch_id)
-        self.state.replace(_next_state(state, labelled, stored), batch_id + 1)
         return stored
 
     def read(self) -> DataFrame:
         return self.alerts.read()
 
 
+class AlertTape(AlertLatch):
+    """The latch with a full record: every watched tick once, with the alert it raised, if any."""
+
+    _SCHEMA = f"{CLASSIFIED}, side string, stop_price double, stop_pct double"
+
+    def __init__(self, spark: SparkSession, folder: str, watchlist: Watched):
+        super().__init__(spark, folder, watchlist)
+        self.tape = BatchLog(spark, f"{folder}/tape", self._SCHEMA)
+        self._reached = SnapshotTable(spark, f"{folder}/reached", "seq bigint")
+
+    def process(self, ticks: DataFrame, batch_id: int) -> None:
+        reached = self._reached.read(through=batch_id)
+        last = reached.agg(F.max("seq")).first()[0]
+        ticks = ticks if last is None else ticks.where(F.col("seq") > last)
+        classified = self.classify(ticks, batch_id)
+        raised, _ = together(
+            ticks.sparkSession,
+            lambda: self.raise_alerts(ticks, classified, batch_id),
+            lambda: self._reached.replace(
+                reached.union(ticks.select("seq")).agg(F.max("seq").alias("seq")), batch_id + 1
+            ),
+        )
+        advice = raised.select("seq", "preset", "side", "stop_price", "stop_pct")
+        rows = each_once(classified.select(names(CLASSIFIED)))
+        self.tape.append(rows.join(advice, ["seq", "preset"], "left"), batch_id)
+
+    def read(self) -> DataFrame:
+        """The tape."""
+        return self.tape.read()
+
+
 class IntradayMonitor(AlertLatch):
     """The latch with a past and an audience: it keeps the tick log and fills the outbox.
 
@@ -120,29 +147,32 @@ class IntradayMonitor(AlertLatch):
         spark: SparkSession,
         folder: str,
         outbox: str,
-        watchlist: Watchlist,
+        watchlist: Watched,
         subscribers: DataFrame,
         logged: DataFrame,
     ):
         super().__init__(spark, folder, watchlist)
         self.subscribers = subscribers
-        self.outbox = AppendTable(spark, outbox, alerts.OUTBOX)
-        if self.outbox.find() and not self.state.find():
-            raise ValueError(f"the outbox {outbox} was filled from another state folder")
+        self.outbox = BatchLog(spark, outbox, alerts.OUTBOX)
         self._logged = tick_log.stored_rows(logged)
         self._log = MergedTable(
             spark, f"{folder}/tick_log", self._logged.schema, tick_log.last_per_minute
         )
-        flags = tick_log.logged_flags(logged)
-        self.state.seed(flags.selectExpr(*PAIR, *tick_log.FLAGS, "0L AS alerts"))
+        if not self.state.has(0):
+            if self.outbox.has(0):
+                raise ValueError(f"the outbox {outbox} was filled from another state folder")
+            flags = tick_log.logged_flags(logged).select(*PAIR, *tick_log.FLAGS)
+            self.state.upsert(flags.selectExpr("*", "0L AS alerts", "0L AS version"), 0)
 
     def process(self, ticks: DataFrame, batch_id: int) -> None:
+        classified = self.classify(ticks, batch_id)
+
         def alert() -> None:
-            messages = alerts.route_alerts(self.raise_alerts(ticks, batch_id), self.subscribers)
-            self.outbox.append(messages, batch_id)
+            raised = self.raise_alerts(ticks, classified, batch_id)
+            self.outbox.append(alerts.route_alerts(raised, self.subscribers), batch_id)
 
         def log() -> None:
-            rows = tick_log.new_rows(self.watchlist.classify(ticks), "seq")
+            rows = tick_log.new_rows(classified, "seq")
             rows = rows.union(self._logged) if batch_id == 0 else rows
             self._log.upsert(tick_log.last_per_minute(rows), batch_id)
 
@@ -153,6 +183,12 @@ class IntradayMonitor(AlertLatch):
         return self.outbox.read()
 
     def read_tick_log(self) -> DataFrame:
-        """The last row per pair and minute, all with the pair's current flags."""
-        flagged = tick_log.with_flags(self._log.read(), self.state.read())
+        """The last row per pair and minute, all with the pair's current flags.
+
+        The job's own rows are numbered above the inherited ones, in order of arrival.
+        """
+        rows = materialize(self._log.read())
+        inherited = rows.where("NOT is_new")
+        own = tick_log.numbered_after(rows.where("is_new"), inherited, ["row_no", "preset"])
+        flagged = tick_log.with_flags(inherited.union(own), self.state.read())
         return flagged.fillna(alerts.NEW_PAIR_FLAGS)

@@ -1,4 +1,4 @@
-"""What the streaming jobs share: how they start and resume, and a table that takes upserts."""
+"""What the streaming jobs share: how they start and resume, and tables written by batch."""
 
 import threading
 from abc import ABC, abstractmethod
@@ -62,7 +62,58 @@ class StreamJob(ABC):
         """The job's result for all that it has processed."""
 
 
-class MergedTable:
+class _BatchTable:
+    """One version per batch, folded together after every ``compact_every`` batches."""
+
+    def __init__(self, batches: AppendTable, compacted: AppendTable, compact_every: int):
+        self._batches, self._compacted, self._compact_every = batches, compacted, compact_every
+
+    def has(self, batch_id: int) -> bool:
+        """Whether this batch has been written."""
+        return bool(self._batches.find(batch_id))
+
+    def _write(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        if self.has(batch_id):
+            # Stateful operators upstream commit their state only when the batch is consumed.
+            rows.write.format("noop").mode("append").save()
+        return self._batches.append(rows, batch_id)
+
+    def _is_due(self, batch_id: int) -> bool:
+        return (batch_id + 1) % self._compact_every == 0
+
+    def _last_compaction(self, through: int | None) -> int:
+        """The newest batch that ended in a compaction, or -1. With ``through`` nothing is listed."""
+        if through is None:
+            return newest.number if (newest := self._compacted.find()) else -1
+        due = reversed(range(self._compact_every - 1, through + 1, self._compact_every))
+        return next(filter(self._compacted.find, due), -1)
+
+
+class BatchLog(_BatchTable):
+    """A table that batches only add to. Readers get older batches from bundles of many."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str | StructType, compact_every: int = 100
+    ):
+        bundles = AppendTable(spark, f"{path}/bundles", schema)
+        super().__init__(AppendTable(spark, path, schema), bundles, compact_every)
+
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Add one batch's rows, once, and read them back."""
+        stored = self._write(rows, batch_id)
+        if self._is_due(batch_id):
+            loose = self._batches.read(self._last_compaction(batch_id - 1), batch_id)
+            self._compacted.append(loose.hint("rebalance"), batch_id)
+        return stored
+
+    def read(self) -> DataFrame:
+        """The rows of all batches so far."""
+        bundled = self._last_compaction(None)
+        bundles = range(self._compact_every - 1, bundled + 1, self._compact_every)
+        return self._compacted.read_versions(bundles).union(self._batches.read(after=bundled))
+
+
+class MergedTable(_BatchTable):
     """A table kept as per-batch changes, so that a batch costs its own size and not the table's.
 
     ``merge`` folds rows from any number of batches into the table's rows, and accepts its own
@@ -77,23 +128,18 @@ class MergedTable:
         merge: Callable[[DataFrame], DataFrame],
         compact_every: int = 100,
     ):
-        self._base = SnapshotTable(spark, f"{path}/base", schema)
-        self._changes = AppendTable(spark, f"{path}/changes", schema)
+        changes, base = (AppendTable(spark, f"{path}/{kind}", schema) for kind in ("changes", "base"))
+        super().__init__(changes, base, compact_every)
         self._merge = merge
-        self._compact_every = compact_every
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Apply one batch's changes, once."""
-        if self._changes.find(batch_id):
-            # Stateful operators upstream commit their state only when the batch is consumed.
-            changes.write.format("noop").mode("append").save()
-        else:
-            self._changes.append(changes, batch_id)
-        if (batch_id + 1) % self._compact_every == 0:
-            self._base.replace(self.read(), batch_id)
-
-    def read(self) -> DataFrame:
-        """The table after all batches so far."""
-        compacted = base.number if (base := self._base.find()) else -1
-        stored = self._base.read(through=compacted)
-        return self._merge(stored.unionByName(self._changes.read(after=compacted)))
+        self._write(changes, batch_id)
+        if self._is_due(batch_id):
+            self._compacted.append(self.read(batch_id), batch_id)
+
+    def read(self, through: int | None = None) -> DataFrame:
+        """The table after all batches so far, or after batch ``through``."""
+        compacted = self._last_compaction(through)
+        base = self._compacted.read_versions([compacted])
+        return self._merge(base.unionByName(self._batches.read(compacted, through)))

@@ -1,9 +1,12 @@
 """Streaming jobs over quotes whose results don't depend on the order of arrival.
 
 A tick counts however late it is, and only once, so there is no watermark: the state store keeps
-every ``seq``. For long runs put it on RocksDB, as `barsieve.runtime.get_session` does.
+the ``seq`` of every tick that may matter. For long runs put it on RocksDB, as
+`barsieve.runtime.get_session` does.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,39 +14,40 @@ from pyspark.sql.streaming import DataStreamWriter
 from barsieve.functions.clock import minute_start
 from barsieve.operators.coverage import SPELL, join_spells, spell_pieces
 from barsieve.operators.keyed import keep_last
-from barsieve.operators.ticks import CLASSIFIED, Watchlist, in_session
+from barsieve.operators.ticks import CLASSIFIED, in_session
+from barsieve.runtime import materialize
 from barsieve.schemas import PAIR, QUOTE, names
 from barsieve.sources.pages import quote_attempts
-from barsieve.streaming.base import MergedTable, StreamJob
+from barsieve.streaming.base import BatchLog, MergedTable, StreamJob
+from barsieve.streaming.watching import Watched, WatchingJob
 
 
 def _first_deliveries(ticks: DataFrame, *columns: str) -> DataFrame:
     return ticks.select("seq", "symbol", "ts", "last_price", *columns).dropDuplicates(["seq"])
 
 
-class WatchingJob(StreamJob):
-    """A job over ticks that labels them against a pinned watchlist.
-
-    Restart it with a new watchlist after each scan.
-    """
-
-    source = "ticks"
-
-    def __init__(self, spark: SparkSession, folder: str, watchlist: Watchlist):
-        super().__init__(spark, folder)
-        self.watchlist = watchlist
+def _in_whole_batches(ticks: DataFrame, process: Callable) -> DataStreamWriter:
+    """Compute each batch in full first. A join with an empty watchlist would skip its state."""
+    return ticks.writeStream.foreachBatch(lambda rows, number: process(materialize(rows), number))
 
 
 class ClassifiedTicks(WatchingJob):
     """Appends every in-session tick, per watching preset, with its levels and label."""
 
+    def __init__(self, spark: SparkSession, folder: str, watchlist: Watched):
+        super().__init__(spark, folder, watchlist)
+        self.table = BatchLog(spark, f"{folder}/ticks", CLASSIFIED)
+
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        classified = self.watchlist.classify(_first_deliveries(in_session(stream), "low_price"))
-        writer = classified.select(names(CLASSIFIED)).writeStream.format("parquet")
-        return writer.option("path", f"{self.folder}/ticks")
+        ticks = _first_deliveries(self.watchable(in_session(stream)), "low_price")
+        return _in_whole_batches(ticks, self.process)
+
+    def process(self, ticks: DataFrame, batch_id: int) -> None:
+        """Append one batch of first deliveries."""
+        self.table.append(self.classify(ticks, batch_id).select(names(CLASSIFIED)), batch_id)
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(CLASSIFIED).parquet(f"{self.folder}/ticks")
+        return self.table.read()
 
 
 class MinuteSnapshots(WatchingJob):
@@ -57,7 +61,7 @@ class MinuteSnapshots(WatchingJob):
     _SCHEMA = f"""symbol string, preset string, minute_start timestamp_ntz, tick_count bigint,
         {_LAST_TICK}"""
 
-    def __init__(self, spark: SparkSession, folder: str, watchlist: Watchlist):
+    def __init__(self, spark: SparkSession, folder: str, watchlist: Watched):
         super().__init__(spark, folder, watchlist)
         self.table = MergedTable(spark, f"{folder}/snapshots", self._SCHEMA, self._per_minute)
 
@@ -68,13 +72,15 @@ class MinuteSnapshots(WatchingJob):
         return summed.select(*PAIR, "minute_start", "tick_count", "last.*")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        ticks = _first_deliveries(in_session(stream), "low_price", "volume")
-        rows = self.watchlist.classify(ticks).selectExpr(
+        ticks = _first_deliveries(self.watchable(in_session(stream)), "low_price", "volume")
+        return _in_whole_batches(ticks, self.process)
+
+    def process(self, ticks: DataFrame, batch_id: int) -> None:
+        """Merge one batch of first deliveries."""
+        rows = self.classify(ticks, batch_id).selectExpr(
             "*", f"{minute_start('ts')} AS minute_start", "1 AS tick_count"
         )
-        return rows.writeStream.foreachBatch(
-            lambda batch, batch_id: self.table.upsert(self._per_minute(batch), batch_id)
-        )
+        self.table.upsert(self._per_minute(rows), batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -83,32 +89,42 @@ class MinuteSnapshots(WatchingJob):
 class SilentRecorder(WatchingJob):
     """Tracks each pair's newest quote and alert flags around the clock, and sends nothing."""
 
-    _SCHEMA = """symbol string, preset string, tick_count bigint, last_ts timestamp_ntz,
-        last_price double, buy_sent boolean, sell_sent boolean"""
+    _SCHEMA = """symbol string, preset string, tick_count bigint,
+        last_tick struct<ts: timestamp_ntz, seq: bigint, last_price: double>,
+        last_label struct<ts: timestamp_ntz, seq: bigint, signal_label: string>"""
 
-    def __init__(self, spark: SparkSession, folder: str, watchlist: Watchlist):
+    def __init__(self, spark: SparkSession, folder: str, watchlist: Watched):
         super().__init__(spark, folder, watchlist)
-        self.table = MergedTable(spark, f"{folder}/state", self._SCHEMA, self._current)
+        self.table = MergedTable(spark, f"{folder}/state", self._SCHEMA, self._per_pair)
 
     @staticmethod
-    def _current(updates: DataFrame) -> DataFrame:
-        return keep_last(updates, PAIR, ["tick_count"])
+    def _per_pair(rows: DataFrame) -> DataFrame:
+        newest = (F.max(name).alias(name) for name in ("last_tick", "last_label"))
+        return rows.groupBy(*PAIR).agg(F.sum("tick_count").alias("tick_count"), *newest)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        if_labelled = "IF(signal_label IS NULL, NULL, struct(ts, seq))"
-        measures = (
-            "count(*) AS tick_count",
-            "max(ts) AS last_ts",
-            "max_by(last_price, struct(ts, seq)) AS last_price",
-            f"max_by(signal_label = 'Entry', {if_labelled}) <=> true AS buy_sent",
+        ticks = _first_deliveries(self.watchable(stream), "low_price")
+        return _in_whole_batches(ticks, self.process)
+
+    def process(self, ticks: DataFrame, batch_id: int) -> None:
+        """Merge one batch of first deliveries."""
+        rows = self.classify(ticks, batch_id).selectExpr(
+            *PAIR,
+            "1 AS tick_count",
+            "struct(ts, seq, last_price) AS last_tick",
+            "IF(signal_label IS NULL, NULL, struct(ts, seq, signal_label)) AS last_label",
         )
-        classified = self.watchlist.classify(_first_deliveries(stream, "low_price"))
-        pairs = classified.groupBy(*PAIR).agg(*map(F.expr, measures))
-        state = pairs.selectExpr("*", "NOT buy_sent AS sell_sent")
-        return state.writeStream.outputMode("update").foreachBatch(self.table.upsert)
+        self.table.upsert(self._per_pair(rows), batch_id)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().selectExpr(
+            *PAIR,
+            "tick_count",
+            "last_tick.ts AS last_ts",
+            "last_tick.last_price",
+            "last_label.signal_label <=> 'Entry' AS buy_sent",
+            "NOT buy_sent AS sell_sent",
+        )
 
 
 class QuoteBoard(StreamJob):

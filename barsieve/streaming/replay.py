@@ -1,17 +1,25 @@
 """Run a streaming job over a recorded table, for catching up or for reproducing a day."""
 
+from collections.abc import Callable, Mapping
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from barsieve.runtime import shuffle_partitions
+from barsieve.sources.paths import HadoopPath
 from barsieve.streaming.base import StreamJob
 
 # Every state partition commits files in every batch, so a short recording gets few of them.
 _ROWS_PER_PARTITION = 1_000_000
 
 
+def _partitions(job: StreamJob, size: int) -> int:
+    enough = max(job.spark.sparkContext.defaultParallelism, size // _ROWS_PER_PARTITION)
+    return min(enough, shuffle_partitions(job.spark))
+
+
 def replay(job: StreamJob, recorded: DataFrame, arrival: str, batches: int = 3) -> DataFrame:
     """Deliver all of ``recorded`` to ``job`` in order of ``arrival``, and return its result.
 
@@ -21,12 +29,43 @@ def replay(job: StreamJob, recorded: DataFrame, arrival: str, batches: int = 3)
     shares = [step / batches for step in range(1, batches + 1)]
     quantiles = F.approx_percentile(arrival, shares, 100 * batches)
     size, cuts = recorded.agg(F.count("*"), quantiles).first()
-    enough = max(job.spark.sparkContext.defaultParallelism, size // _ROWS_PER_PARTITION)
-    partitions = min(enough, shuffle_partitions(job.spark))
     inbox = f"{job.folder}/inbox"
     for after, through in pairwise([None, *sorted(set(cuts or []))[:-1], None]):
         rows = recorded if after is None else recorded.where(F.col(arrival) > after)
         rows = rows if through is None else rows.where(F.col(arrival) <= through)
         rows.write.parquet(inbox, mode="append")
-        job.start(inbox, partitions=partitions).awaitTermination()
+        job.start(inbox, partitions=_partitions(job, size)).awaitTermination()
     return job.read()
+
+
+def replay_live(
+    job: StreamJob, recorded: DataFrame, arrival: str, pauses: Mapping[int, Callable[[], None]]
+) -> DataFrame:
+    """Like `replay`, through one query that is never restarted.
+
+    A batch ends just before each ``arrival`` in ``pauses``, and its step runs before the next.
+    """
+    folder, query = HadoopPath(job.spark, job.folder), None
+    partitions = _partitions(job, recorded.count())
+    try:
+        for number, (start, stop) in enumerate(pairwise([None, *sorted(pauses), None])):
+            rows = recorded if stop is None else recorded.where(F.col(arrival) < stop)
+            if start is not None:
+                rows = rows.where(F.col(arrival) >= start)
+                pauses[start]()
+            # A running query must not see only some of a batch's files.
+            staged = folder / f"staged/{number}"
+            rows.write.parquet(staged.path)
+            staged.move_to(folder / f"inbox/{number}")
+            query = query or job.start(f"{job.folder}/inbox/*", "100 milliseconds", partitions)
+            while not any(progress.batchId == number for progress in _finished(query)):
+                query.processAllAvailable()
+    finally:
+        if query:
+            query.stop()
+    return job.read()
+
+
+def _finished(query: StreamingQuery) -> list:
+    """The reports of the query's latest batches, without those of triggers that found nothing."""
+    return [progress for progress in query.recentProgress if "addBatch" in progress.durationMs]

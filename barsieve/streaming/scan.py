@@ -9,13 +9,15 @@ from barsieve.operators.bars import current_bars, trailing_bars
 from barsieve.operators.scan import scan
 from barsieve.operators.settings import Preset
 from barsieve.schemas import BAR_STORE, LEVELS, names
-from barsieve.sources.store import SnapshotTable
-from barsieve.streaming.base import MergedTable, StreamJob
+from barsieve.sources.store import SplitTable
+from barsieve.streaming.base import StreamJob
 
 SIGNALS = """symbol string, preset string, bar_date date, signal_label string, buy_score int,
     close_price double, value_m double, gl_ratio double, breakout_h double, breakout_l double,
     breakout_mh double, breakout_ml double"""
 
+_BUCKET = "pmod(hash(symbol), 32)"
+
 
 def _horizons(loads: DataFrame) -> DataFrame:
     return trailing_bars(current_bars(loads)).drop("day_no")
@@ -25,7 +27,8 @@ class IncrementalScan(StreamJob):
     """Rescans the symbols that a batch touches and replaces their rows of the signal table.
 
     Dates are only ever added, so a bar that has left a symbol's horizon never returns to it,
-    and the horizons are all the state there is.
+    and the horizons are all the state there is. Both tables are split into buckets of symbols, and
+    a batch reads and writes only the buckets of its own.
     """
 
     source = "bars"
@@ -33,20 +36,26 @@ class IncrementalScan(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, presets: Sequence[Preset]):
         super().__init__(spark, folder)
         self.presets = presets
-        self.horizons = MergedTable(spark, f"{folder}/bars", BAR_STORE, _horizons, compact_every=10)
-        self.signals = SnapshotTable(spark, f"{folder}/signals", SIGNALS)
+        self.horizons = SplitTable(spark, f"{folder}/bars", BAR_STORE, part=_BUCKET)
+        self.signals = SplitTable(spark, f"{folder}/signals", SIGNALS, part=_BUCKET)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self.process)
 
     def process(self, loads: DataFrame, batch_id: int) -> None:
         """Merge one batch of raw bars, which changes nothing if it has been merged before."""
-        self.horizons.upsert(loads.select(names(BAR_STORE)), batch_id)
+        buckets = self.horizons.parts_of(loads)
+        bars, _ = self.horizons.divide(buckets, through=batch_id - 1)
+        merged = _horizons(bars.union(loads.select(names(BAR_STORE))))
+        self.horizons.replace_parts(merged, buckets, batch_id)
+
         touched = loads.select("symbol").distinct()
-        changed = self.horizons.read().join(touched, "symbol", "left_semi")
+        bars, _ = self.horizons.divide(buckets, through=batch_id)
+        changed = bars.join(touched, "symbol", "left_semi")
         rescanned = scan(changed, self.presets, ["value_m", "gl_ratio", *LEVELS])
-        untouched = self.signals.read().join(touched, "symbol", "left_anti")
-        self.signals.replace(untouched.union(rescanned.select(names(SIGNALS))), batch_id)
+        signals, _ = self.signals.divide(buckets, through=batch_id - 1)
+        rows = signals.join(touched, "symbol", "left_anti").union(rescanned.select(names(SIGNALS)))
+        self.signals.replace_parts(rows, buckets, batch_id)
 
     def read(self) -> DataFrame:
         return self.signals.read()

@@ -2,7 +2,7 @@
 
 from collections import Counter, defaultdict
 
-from tests.brute_force import sources, tables
+from tests.brute_force import scan, sources, tables
 from tests.brute_force.tables import LEVELS, above, exact, last_of, ordered, table, values
 
 
@@ -18,6 +18,11 @@ def _label(tick):
     return next((label for holds, label in rules if holds), None)
 
 
+def _in_session(tick):
+    clock = f"{tick['ts']:%H%M}"
+    return tick["ts"].weekday() < 5 and ("0945" <= clock <= "1245" or "1415" <= clock <= "1715")
+
+
 def classify(folder, ticks):
     twins = "bar_date symbol preset close_price"
     merged = last_of(table(folder, "signal_log"), twins, "origin row_no")
@@ -25,13 +30,16 @@ def classify(folder, ticks):
     entries = [row for row in merged if row["signal_label"] == "Entry"]
     entries = last_of(entries, "rec_date symbol preset", "origin row_no")
     watching = tables.grouped(entries, "rec_date symbol")
-    for tick in ticks:
-        clock = f"{tick['ts']:%H%M}"
-        if tick["ts"].weekday() < 5 and ("0945" <= clock <= "1245" or "1415" <= clock <= "1715"):
-            run = max((day for day in runs if day < tick["ts"].date()), default=None)
-            for entry in watching[run, tick["symbol"]]:
-                row = tick | {name: entry[name] for name in ("preset", *LEVELS)}
-                yield row | {"signal_label": _label(row)}
+    return _watch(ticks, runs, watching)
+
+
+def _watch(ticks, runs, watching):
+    for tick in filter(_in_session, ticks):
+        run = max((day for day in runs if day < tick["ts"].date()), default=None)
+        for entry in watching[run, tick["symbol"]]:
+            levels = {name: None if entry[name] is None else float(entry[name]) for name in LEVELS}
+            row = tick | levels | {"preset": entry["preset"], "rec_date": run}
+            yield row | {"signal_label": _label(row)}
 
 
 def _advance(rows, logged=(), skip_stale=False):
@@ -44,9 +52,8 @@ def _advance(rows, logged=(), skip_stale=False):
         pair = values(row, "symbol preset")
         side = {"Entry": "buy", "Exit": "sell"}.get(row["signal_label"])
         if side and skip_stale:
-            if row["ts"] < newest.get(pair, row["ts"]):
-                continue
-            newest[pair] = row["ts"]
+            newest[pair] = max(row["ts"], newest.get(pair, row["ts"]))
+            side = side if row["ts"] == newest[pair] else None
         if side and not flags[pair][f"{side}_sent"]:
             flags[pair] = {"buy_sent": side == "buy", "sell_sent": side == "sell"}
             raised[pair] += 1
@@ -87,3 +94,41 @@ def intraday_monitor(folder):
 def quote_page_monitor(folder):
     ticks = ordered(sources.parse_quote_pages(folder), "ts page_id")
     return _advance(classify(folder, ticks), table(folder, "tick_log"))
+
+
+def scan_and_monitor(folder):
+    ticks, bars = ordered(last_of(table(folder, "ticks"), "seq", "seq"), "seq"), tables.bars(folder)
+    signals = []
+    for day in {tick["ts"].date() for tick in ticks}:
+        signals += scan.scan([bar for bar in bars if bar["bar_date"] < day], tables.presets(folder))
+    entries = [row for row in signals if row["signal_label"] == "Entry"]
+    watching = tables.grouped(last_of(entries, "rec_date symbol preset", ""), "rec_date symbol")
+    return _advance(_watch(ticks, {bar["bar_date"] for bar in bars}, watching), skip_stale=True)
+
+
+def upsert_and_trim_logs(folder):
+    def numbered(log_name, old, new):
+        old = ordered(old, "row_no")
+        last = max((row["row_no"] for row in old), default=0)
+        rows = old + [row | {"row_no": row_no} for row_no, row in enumerate(new, last + 1)]
+        return [row | {"log_name": log_name, "recency": n} for n, row in enumerate(rows[::-1], 1)]
+
+    history = tables.grouped(
+        (row | {"is_new": "run_rank" in row} for row in scan.signal_history_upsert(folder)), "is_new"
+    )
+    for row in numbered("signals", history[False,], ordered(history[True,], "run_rank"))[:6000]:
+        record = {"record_date": row["bar_date"], "price": row["close_price"]}
+        yield row | record | dict.fromkeys(["ts", "buy_sent", "sell_sent"])
+
+    logged = ordered(table(folder, "tick_log"), "row_no")
+    minutes, flags = {}, defaultdict(lambda: {"buy_sent": False, "sell_sent": True})
+    for row in logged + list(_ticks(folder, "ts seq")):
+        pair, label = values(row, "symbol preset"), "seq" in row and row["signal_label"]
+        minutes[*pair, f"{row['ts']:%F %R}"] = row
+        said = {"buy_sent": label == "Entry", "sell_sent": label == "Exit"} if label else row
+        flags[pair] |= {flag: said[flag] for flag in flags[pair] if said.get(flag) is not None}
+    old = [row for row in minutes.values() if "seq" not in row]
+    new = ordered((row for row in minutes.values() if "seq" in row), "ts seq preset")
+    for row in numbered("ticks", old, new)[:20_000]:
+        record = {"rec_date": None, "record_date": row["ts"].date(), "price": row["last_price"]}
+        yield row | record | flags[values(row, "symbol preset")]

@@ -1,5 +1,7 @@
 """Reports, charts and profile joins, one subscriber and one signal at a time."""
 
+from statistics import fmean
+
 from tests.brute_force import scan, sources, tables
 from tests.brute_force.tables import exact, table, values
 
@@ -99,3 +101,43 @@ def signal_chart_export(folder):
 def scan_daily_files(folder):
     bars = tables.last_of(sources.read_daily_files(folder), "symbol bar_date", "-line_no")
     return scan.scan(bars, tables.presets(folder))
+
+
+def evening_archive(folder):
+    """The made-up market has one evening; test_jobs.py runs several."""
+    (rec_date,) = {page["fetched_at"].date() for page in table(folder, "history_pages")}
+    bars = tables.grouped(sources.history_load(folder), "symbol")
+    sent = tables.grouped(daily_run(folder), "symbol preset")
+    for row in scan.scan(sources.history_load(folder), tables.presets(folder)):
+        symbol, preset, label = values(row, "symbol preset signal_label")
+        yield row | {
+            "rec_date": rec_date,
+            "chart_key": label and f"{preset}_{symbol}",
+            "chart_rows": min(len(bars[symbol,]), 101) if label else 0,
+            "detail_messages": len(sent[symbol, preset]),
+            "image_messages": sum(m["channel"] == "image" for m in sent[symbol, preset]),
+            "in_history": True,
+        }
+
+
+def portfolio_backtest(folder):
+    usable = {preset["preset"] for preset in tables.presets(folder)}
+    readers = [s for s in tables.subscribers(folder) if s["active"] and s["preset"] in usable]
+    plans = {(s["preset"], round((s["send_limit"] or 0) / 2)) for s in readers}
+    signals = tables.grouped(scan.scan_backfill(folder), "preset bar_date signal_label")
+    days = sorted(tables.grouped(tables.bars(folder), "bar_date").items())
+    for preset, limit in (plan for plan in plans if plan[1] > 0):
+        held, listed, closes, equity = set(), set(), {}, {"equity": 1, "market_equity": 1}
+        for (day,), bars in days:
+            today = {b["symbol"]: b["close_price"] for b in bars if tables.above(b["close_price"], 0)}
+            growth = {symbol: today[symbol] / closes[symbol] for symbol in today.keys() & closes}
+            for name, symbols in {"equity": held, "market_equity": listed}.items():
+                equity[name] *= fmean([growth.get(symbol, 1) for symbol in symbols] or [1])
+            order = "change_d change_w nday_drawdown -volume symbol"
+            picks = tables.ordered(signals[preset, day, "Entry"], order)[:limit]
+            buys = {row["symbol"] for row in picks} - held
+            sells = {row["symbol"] for row in signals[preset, day, "Exit"]} & held
+            held, closes = held - sells | buys, closes | today
+            listed |= {bar["symbol"] for bar in bars}
+            trades = {"buys": len(buys), "sells": len(sells), "holdings": len(held)}
+            yield {"preset": preset, "pick_limit": limit, "bar_date": day} | trades | equity

@@ -304,18 +304,42 @@ def regime_flags(folder):
         }
 
 
-@cache
-def scan_backfill(folder):
-    columns = "change_d breakout_h breakout_l breakout_mh breakout_ml max_drawdown"
+def _backfill(bars, presets):
+    columns = """change_d change_w breakout_h breakout_l breakout_mh breakout_ml nday_drawdown
+        max_drawdown"""
     rows = [
         judged(history[:end], preset, columns) | {"ahead": history[end : end + 20]}
-        for history in tables.by_symbol(tables.bars(folder))
-        for preset in tables.presets(folder)
+        for history in tables.by_symbol(bars)
+        for preset in presets
         for end in range(21, len(history) + 1)
     ]
     return [row for row in rows if row["eligible"]]
 
 
+@cache
+def scan_backfill(folder):
+    return _backfill(tables.bars(folder), tables.presets(folder))
+
+
+def signal_restatement(folder):
+    dated = [row for row in tables.table(folder, "bars") if row["bar_date"]]
+    originals = tables.last_of(dated, "symbol bar_date", "-bar_id")
+    bar = "symbol bar_date open_price high_price low_price close_price volume"
+    corrected = tables.grouped(originals, bar).keys() - tables.grouped(tables.bars(folder), bar)
+    old, new = (
+        {tables.values(r, "symbol preset bar_date"): (r["signal_label"], r["buy_score"]) for r in rows}
+        for rows in (_backfill(originals, tables.presets(folder)), scan_backfill(folder))
+    )
+    for key in old | new:
+        if old.get(key) != new.get(key):
+            causes = [day for symbol, day, *_ in corrected if symbol == key[0] and day <= key[2]]
+            action = "insert" if key not in old else "delete" if key not in new else "update"
+            row = (*key, action, *old.get(key, [None] * 2), *new.get(key, [None] * 2), max(causes))
+            names = """symbol preset bar_date action old_label old_score new_label new_score
+                corrected_date"""
+            yield dict(zip(names.split(), row, strict=True))
+
+
 def signal_forward_returns(folder):
     outcomes = []
     for row in scan_backfill(folder):

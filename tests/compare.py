@@ -9,7 +9,7 @@ import pyarrow as pa
 from barsieve.schemas import INPUT_TABLES
 
 # Means of many unrounded terms depend, in their last digits, on the order of addition.
-ORDER_DEPENDENT = {"mean_return_pct"}
+ORDER_DEPENDENT = {"mean_return_pct", "equity", "market_equity"}
 
 
 def rows_of(frame):

@@ -1,25 +1,35 @@
 """Jobs can be run again, and after a stop, without losing or doubling anything."""
 
 import json
-from datetime import date, datetime
+import shutil
+from datetime import date, datetime, timedelta
 from types import SimpleNamespace
 
-import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from barsieve import cli, runtime
-from barsieve.jobs import loads, monitoring, reporting, signals
+from barsieve.jobs import evening, loads, monitoring, reporting, restatement, signals, tick_store
+from barsieve.operators.bars import original_bars
+from barsieve.operators.scan import rebuilt_history
 from barsieve.plans.inputs import Inputs
 from barsieve.sources.csv_tables import CsvSnapshot
-from barsieve.sources.store import committed
+from barsieve.sources.store import SnapshotTable, committed
 from tests.brute_force import monitor, reports, scan, sources, tables
 from tests.compare import assert_same_rows, rows_of
-from tests.made_up_market import LAST_DAY, RUN_DAYS
+from tests.made_up_market import LAST_DAY, RUN_DAYS, write_table
 
 
 def stored(spark, path):
     """Every version of a stored table, oldest first."""
-    return [pq.read_table(folder) for _, folder in sorted(committed(spark, str(path)))]
+    table, versions = SnapshotTable(spark, str(path)), sorted(committed(spark, str(path)))
+    return [table.read(through=number).toArrow() for number, _ in versions]
+
+
+def rewritten_parts(table):
+    """The parts that the newest version of a split table wrote itself."""
+    newest = [file for file in table.read().inputFiles() if table.find().folder in file]
+    return {file.split("part=")[1].split("/")[0] for file in newest}
 
 
 def test_the_evening_job_resumes_after_a_stop(spark, market, tmp_path, monkeypatch):
@@ -48,6 +58,86 @@ def test_the_evening_job_resumes_after_a_stop(spark, market, tmp_path, monkeypat
     assert sorted(stamped) == sorted(set(outbox["subscriber_id"].to_pylist()))
 
 
+def test_two_evenings_keep_runs_stamps_and_charts(spark, market, tmp_path):
+    inputs, out, eve = str(tmp_path / "in"), tmp_path / "out", LAST_DAY - timedelta(days=1)
+    shutil.copytree(market, inputs)
+    pages = tables.table(market, "history_pages")
+    earlier = {"fetched_at": datetime(2024, 3, 7, 18)}
+    first_pages = [p | earlier | {"page_id": -p["page_id"]} for p in pages if p["symbol"] != "UP-W1"]
+    write_table(f"{inputs}/history_pages.parquet", "history_pages", first_pages + pages)
+    pictures = {"wants_message": "1", "wants_image": "1", "send_limit": 4}
+    sheet = [row | pictures for row in tables.table(market, "subscribers")]
+    write_table(f"{inputs}/subscribers.parquet", "subscribers", sheet)
+    first = rows_of(evening.run_evening(spark, inputs, str(out), eve, catching_up=True))
+
+    paused = first[0]["subscriber_id"]
+    sheet = [row | {"active": "0"} if row["subscriber_id"] == paused else row for row in sheet]
+    write_table(f"{inputs}/subscribers.parquet", "subscribers", sheet)
+    second = rows_of(evening.run_evening(spark, inputs, str(out), LAST_DAY, catching_up=True))
+
+    stamps = tables.ordered(stored(spark, out / "subscribers")[-1].to_pylist(), "-row_no")
+    last_sent = {row["subscriber_id"]: row["last_sent"] for row in stamps}
+    assert last_sent[paused] == datetime(2024, 3, 7, 20)
+    assert {last_sent[row["subscriber_id"]] for row in second} == {datetime(2024, 3, 8, 20)}
+
+    for messages, charts in zip((first, second), stored(spark, out / "charts"), strict=True):
+        keys = {row["chart_key"] for row in messages} - {None}
+        assert keys <= set(charts["chart_key"].to_pylist())
+    assert keys
+
+    runs = tables.grouped(rows_of(evening.run_archive(spark, str(out)).read()), "rec_date")
+    assert runs[eve,] and "UP-W1" not in {row["symbol"] for row in runs[eve,]}
+    archive = evening.audit_evenings(spark, str(out))
+    counts = ["detail_messages", "image_messages"]
+    latest = archive.where(archive.rec_date == LAST_DAY)
+    assert_same_rows(latest, reports.evening_archive(market), skip=counts)
+
+
+def test_trimming_keeps_the_whole_newest_run(spark, market, tmp_path):
+    inherited = Inputs(spark, market).history()
+    history = signals.open_history(inherited, str(tmp_path))
+    template = inherited.where("bar_date IS NOT NULL").dropDuplicates(["symbol", "preset"])
+    template = runtime.materialize(template)
+
+    def store(day):
+        run = template.withColumn("bar_date", F.lit(day))
+        return rows_of(signals.store_run(history, run, day).sort("row_no"))
+
+    store(date(2024, 3, 11))
+    rows = store(date(2024, 3, 12))
+    assert rewritten_parts(history) == {"2024-03-12"}
+    assert store(date(2024, 3, 12)) == rows
+    assert len({row["row_no"] for row in rows}) == len(rows)
+    newest = rows[-template.count() :]
+    assert newest == scan.in_report_order(row for row in rows if row["rec_date"].day == 12)
+
+    for _ in range(2):
+        cli.main(["trim", "--output", str(tmp_path), "--signals", str(len(newest) + 3)])
+        assert rows_of(history.read().sort("row_no")) == rows[-len(newest) - 3 :]
+    assert rewritten_parts(history) == {"2024-03-11"}
+
+
+def test_a_symbol_without_a_new_bar_moves_to_the_new_run(spark, market, tmp_path):
+    inherited = Inputs(spark, market).history().where("bar_date IS NOT NULL")
+    history = signals.open_history(inherited.limit(0), str(tmp_path))
+    run = runtime.materialize(inherited.dropDuplicates(["symbol"]))
+    signals.store_run(history, run, date(2024, 3, 11))
+    after = signals.store_run(history, run.where("symbol = 'HOT'"), date(2024, 3, 12))
+    assert after.count() == run.count()
+    assert after.where("day(rec_date) = 12").select("symbol").collect() == [("HOT",)]
+
+
+def test_restating_twice_changes_neither_history_nor_log(spark, market, tmp_path):
+    data, history = Inputs(spark, market), restatement.rebuilt_table(spark, str(tmp_path))
+    raw, presets = data.table("bars"), data.presets()
+    history.seed(rebuilt_history(original_bars(raw).drop("bar_id"), presets))
+    for _ in range(2):
+        log = restatement.restate(raw, presets, str(tmp_path))
+        assert history.find().number == 1
+    assert_same_rows(history.read(), scan.scan_backfill(market))
+    assert_same_rows(log, scan.signal_restatement(market))
+
+
 def test_an_empty_rerun_removes_the_runs_rows(spark, market, tmp_path):
     inherited = Inputs(spark, market).history()
     history = signals.open_history(inherited, str(tmp_path))
@@ -64,16 +154,18 @@ def test_a_monitor_can_watch_the_stored_history(spark, market, tmp_path):
 
     history = signals.open_history(Inputs(spark, market).history(), str(tmp_path)).read()
     entries = history.where("signal_label = 'Entry'").select("rec_date", "symbol", "preset")
-    watchlist = monitoring.open_recorder(spark, market, state, signals=path).watchlist
+    watchlist = monitoring.open_recorder(spark, market, state, signals=path).watchlist.for_batch(0)
     watched = watchlist.entries.rows.select(entries.columns)
     assert set() < set(watched.collect()) <= set(entries.collect())
 
 
 def test_an_incomplete_shared_copy_is_refused(spark, market, tmp_path, monkeypatch):
-    replace = CsvSnapshot.replace
-    monkeypatch.setattr(CsvSnapshot, "replace", lambda table, rows: replace(table, rows.limit(5)))
+    history, save = Inputs(spark, market).history(), CsvSnapshot._save
+    previous = rows_of(signals.share_history(history.where("symbol = 'HOT'"), str(tmp_path)))
+    monkeypatch.setattr(CsvSnapshot, "_save", lambda table, rows, to: save(table, rows.limit(5), to))
     with pytest.raises(RuntimeError, match="reads back as"):
-        signals.share_history(Inputs(spark, market).history(), str(tmp_path))
+        signals.share_history(history, str(tmp_path))
+    assert_same_rows(signals.shared_table(spark, str(tmp_path)).read(), previous)
 
 
 def test_a_symbol_absent_from_the_load_leaves_the_store(spark, market, tmp_path):
@@ -92,22 +184,36 @@ def test_index_pages_may_come_in_any_order_and_twice(spark, market, tmp_path):
 
 def test_merging_ticks_twice_changes_nothing(spark, market, tmp_path):
     data = Inputs(spark, market)
-    log = monitoring.open_tick_log(data.table("tick_log"), str(tmp_path))
+    log = tick_store.open_tick_log(data.table("tick_log"), str(tmp_path))
     watchlist = data.watchlist()
     once, twice = (monitoring.log_ticks(log, data.table("ticks"), watchlist) for _ in range(2))
     assert_same_rows(twice, rows_of(once))
+    assert twice.select("row_no").distinct().count() == twice.count()
+
+    one_day = data.table("ticks").where("day(ts) = 8")
+    assert monitoring.log_ticks(log, one_day, watchlist).count() == twice.count()
+    assert rewritten_parts(log.table) == {"2024-03-08", "flags"}
+    flags = rows_of(log.flags())
+    cli.main(["trim", "--output", str(tmp_path), "--ticks", "2"])
+    assert [row.ts.day for row in log.read().collect()] == [8, 8]
+    assert_same_rows(log.flags(), flags)
 
 
 def test_a_polling_cycle_writes_final_flags_to_all_log_rows(spark, market, tmp_path):
     data = Inputs(spark, market)
-    log = monitoring.open_tick_log(data.table("tick_log"), str(tmp_path))
-    monitoring.poll_cycle(log, data.table("quote_pages"), data.watchlist())
+    log = tick_store.open_tick_log(data.table("tick_log"), str(tmp_path))
+    for _ in range(2):
+        cycle = monitoring.poll_cycle(log, data.table("quote_pages"), data.watchlist())
+        expected = monitor.quote_page_monitor(market)
+        assert_same_rows(cycle.select("page_id", "preset", "side"), expected)
+        assert log.table.find().number == 1
     logged = tables.grouped(rows_of(log.read()), "symbol preset")
     for pair, ticks in tables.grouped(monitor.quote_page_monitor(market), "symbol preset").items():
         flags = {tables.values(row, "buy_sent sell_sent") for row in logged[pair]}
         assert flags == {tables.values(ticks[-1], "buy_sent sell_sent")}
-        newest = {f"{tick['ts']:%F %R}": tick["page_id"] for tick in ticks}
-        kept = {f"{row['ts']:%F %R}": row["row_no"] for row in logged[pair]}
+        quote = "ts last_price low_price volume"
+        newest = {f"{tick['ts']:%F %R}": tables.values(tick, quote) for tick in ticks}
+        kept = {f"{row['ts']:%F %R}": tables.values(row, quote) for row in logged[pair]}
         assert newest.items() <= kept.items()
 
 

@@ -48,6 +48,11 @@ CASES = [
     ("sample", "read_vendor_files"),
     ("sample", "strategy_summary"),
     ("sample", "quote_page_monitor"),
+    ("sample", "scan_and_monitor"),
+    ("empty", "scan_and_monitor"),
+    ("empty", "upsert_and_trim_logs"),
+    ("empty", "signal_restatement"),
+    ("unset", "portfolio_backtest"),
     ("empty", "scan_daily_files"),
     ("empty", "history_load_audit"),
     ("empty", "daily_report_outbox"),

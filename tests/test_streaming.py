@@ -1,19 +1,20 @@
 """Streams give the same tables whatever the batch cuts, repeats, order and failures."""
 
 import random
-from datetime import datetime
+from datetime import date, datetime
 from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from barsieve.jobs.monitoring import open_monitor
+from barsieve.jobs import signals
+from barsieve.jobs.monitoring import open_monitor, open_recorder
 from barsieve.plans import intraday_sql, streams_sql
 from barsieve.plans.inputs import Inputs
 from barsieve.sources.store import AppendTable
 from barsieve.streaming import quotes
 from barsieve.streaming.alerts import AlertLatch
-from barsieve.streaming.base import MergedTable
+from barsieve.streaming.base import BatchLog, MergedTable
 from barsieve.streaming.scan import IncrementalScan
 from tests.brute_force import monitor, scan, tables
 from tests.compare import assert_same_rows, rows_of, run_sql
@@ -112,9 +113,77 @@ def test_the_monitor_survives_a_crash(spark, market, tmp_path, deliver, ticks):
 
     assert_same_rows(job.read(), monitor.intraday_monitor(market), skip=["message"])
     for alert in rows_of(job.read()):
-        assert alert["message"].startswith("{side} {symbol} at {last_price:g}".format(**alert))
+        advice = " with a stop at {stop_price:g} ({stop_pct:g}% lower)"
+        wording = "{side} {symbol} at {last_price:g}" + advice * (alert["stop_price"] is not None)
+        assert alert["message"].startswith(wording.format(**alert))
     merged = run_sql(intraday_sql.MERGE_TICK_LOG, market).to_pylist()
-    assert_same_rows(job.read_tick_log().select("symbol", "preset", "ts", "volume"), merged)
+    log = job.read_tick_log().toArrow()
+    assert_same_rows(log.select(["symbol", "preset", "ts", "volume"]), merged)
+    assert len(log["row_no"].unique()) == len(log)
+
+
+@pytest.fixture
+def scan_for(spark, market, frame, tmp_path):
+    """Stores a run in which just one symbol is an Entry, with a channel from 10 to 20."""
+    empty = Inputs(spark, market).history().limit(0)
+    history = signals.open_history(empty, str(tmp_path))
+    schema = """symbol string, preset string, bar_date date, signal_label string,
+        breakout_l double, breakout_ml double, breakout_mh double, breakout_h double"""
+
+    def store(symbol, day):
+        run = frame(schema, [(symbol, "quick", date(2024, 4, day), "Entry", 10, 12.5, 17.5, 20)])
+        run = run.unionByName(empty, allowMissingColumns=True)
+        signals.store_run(history, run, date(2024, 4, day))
+        return history.path
+
+    return store
+
+
+def quotes_of(day, price):
+    """One tick each of two made-up symbols."""
+    symbols = enumerate(("OLD", "NEW"))
+    return [(10 * day + n, symbol, datetime(2024, 4, day, 10), price) for n, symbol in symbols]
+
+
+def test_a_running_monitor_follows_new_scans(spark, market, tmp_path, scan_for):
+    inbox, path = tmp_path / "inbox", scan_for("OLD", 1)
+    inbox.mkdir()
+    job = open_monitor(spark, market, str(tmp_path / "state"), str(tmp_path / "outbox"), path)
+    recorder = open_recorder(spark, market, str(tmp_path / "recorder"), path)
+    write_table(inbox / "0.parquet", "ticks", quotes_of(2, 15))
+    running = [stream.start(str(inbox), "100 milliseconds") for stream in (job, recorder)]
+    try:
+        for query in running:
+            query.processAllAvailable()
+        scan_for("NEW", 2)
+        write_table(tmp_path / "1.parquet", "ticks", quotes_of(3, 18))
+        (tmp_path / "1.parquet").rename(inbox / "1.parquet")
+        # The first wait may end on a listing that began before the file was there.
+        for query in running * 2:
+            query.processAllAvailable()
+    finally:
+        for query in running:
+            query.stop()
+    assert job.alerts.read().select("symbol", "side").collect() == [("NEW", "buy")]
+    tracked = recorder.read().select("symbol", "last_price", "buy_sent").sort("symbol").collect()
+    assert tracked == [("NEW", 18, True), ("OLD", 15, False)]
+
+
+def test_a_batch_retried_after_a_newer_scan_keeps_its_watchlist(
+    spark, market, tmp_path, deliver, scan_for
+):
+    def reopen(path):
+        return open_monitor(spark, market, str(tmp_path / "state"), str(tmp_path / "outbox"), path)
+
+    job = reopen(scan_for("OLD", 1))
+    job.classify = fail_after(job.classify)
+    with pytest.raises(StreamingQueryException):
+        deliver(job, quotes_of(3, 18))
+    job = reopen(scan_for("NEW", 2))
+    deliver(job, [])
+    assert job.alerts.read().select("symbol", "side").collect() == [("OLD", "buy")]
+    written = AppendTable(spark, str(tmp_path / "state/state/changes")).read(after=0)
+    assert written.count() == 1 < job.state.read().count()
 
 
 def test_a_fresh_monitor_refuses_a_used_outbox(spark, market, tmp_path):
@@ -130,6 +199,9 @@ def test_a_correction_removes_a_signal(spark, market, tmp_path, deliver):
     others = [row for row in scan.daily_scan(market) if row["symbol"] != "UP-W1"]
     assert len(others) < len(scan.daily_scan(market))
     assert_same_rows(job.read(), others)
+    for table in ("bars", "signals"):
+        first, second = (list(tmp_path.glob(f"job/{table}/v*{n}-0/part=*")) for n in (0, 1))
+        assert len(second) <= 1 < len(first)
 
 
 def test_compaction_and_repeats_leave_a_merged_table_right(spark, frame, tmp_path):
@@ -141,3 +213,11 @@ def test_compaction_and_repeats_leave_a_merged_table_right(spark, frame, tmp_pat
         table.upsert(frame("n bigint", [(10**batch_id,)]), batch_id)
     assert table.read().collect() == [(11111,)]
     assert len({file.split("/")[-2] for file in table.read().inputFiles()}) == 2
+
+
+def test_a_batch_log_is_read_from_bundles(spark, frame, tmp_path):
+    log = BatchLog(spark, str(tmp_path), "n bigint", compact_every=2)
+    for batch_id in (0, 1, 1, 2, 3, 4):
+        log.append(frame("n bigint", [(batch_id,)]), batch_id)
+    assert sorted(log.read().collect()) == [(n,) for n in range(5)]
+    assert len({file.split("/")[-2] for file in log.read().inputFiles()}) == 3
