@@ -103,16 +103,16 @@ class PrefixEncoder(TextEncoder):
         super().__init__(definition)
         settings = _checked(json.loads(definition))
         model = settings["model"]
-        self._model = PrefixModel(model["vocab"], model["merges"], model["end_of_word_suffix"] or "")
+        word_end = model.get("end_of_word_suffix") or ""
+        self._model = PrefixModel(model["vocab"], model["merges"], word_end)
         self._added = {token["content"]: token["id"] for token in settings["added_tokens"]}
         longest_first = sorted(self._added, key=len, reverse=True)
         self._around_added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
-    def encode_each(self, texts: list[str]) -> list[list[int]]:
-        """The ids of each text, without the cache."""
-        return [self._encode_text(text) for text in texts]
+    def encode_piece(self, piece: str) -> list[int]:
+        return self._model.encode(piece)
 
-    def _encode_text(self, text: str) -> list[int]:
+    def encode_text(self, text: str) -> list[int]:
         ids = []
         for part in self._around_added.split(text):
             if part in self._added:

@@ -1,5 +1,7 @@
 """Encode many texts with a ``tokenizer.json`` file while encoding each different word only once."""
 
+import re
+import string
 from pathlib import Path
 
 import numpy as np
@@ -13,6 +15,10 @@ ID_LISTS = pa.list_(pa.int32())
 CACHE_BYTES = 48 << 20
 
 _SPACED_OUT = " a\t\tb\nc\x0bd\x0ce\r\n"
+# A plain word is Latin-1 letters, perhaps followed by punctuation.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MARKS = ".,;:!?"
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{_MARKS}]*)")
 
 
 def read_definition(tokenizer_file: str) -> str:
@@ -23,20 +29,27 @@ def read_definition(tokenizer_file: str) -> str:
 class TextEncoder:
     """Encodes by the tokenizers library, without special tokens, truncation or padding.
 
-    Where the tokenizer drops white space, a text's ids are those of its words, and words are
-    remembered in Arrow arrays of about `CACHE_BYTES`. Other tokenizers are given whole texts.
+    Two shortcuts are taken if a probe shows that the tokenizer allows them. Where it drops white
+    space, a text's ids are those of its words, which are remembered in Arrow arrays of about
+    `CACHE_BYTES`. Where it also respells plain words letter by letter, they go straight to its
+    model. Other tokenizers are given whole texts.
     """
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        added = self.tokenizer.get_added_tokens_decoder().values()
-        self._by_word = self.pieces(_SPACED_OUT) == _SPACED_OUT.split() and all(
-            token.content.split() == [token.content] for token in added
-        )
+        self._tokenize = self.tokenizer.model.tokenize
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        has_spaces = any(token.split() != [token] for token in added)
+        self._by_word = not has_spaces and self.pieces(_SPACED_OUT) == _SPACED_OUT.split()
         self._words, self._ids = pa.array([], pa.string()), pa.array([], ID_LISTS)
 
+        self._spelling = {ord(char): "".join(self.pieces(char)) for char in _LETTERS + _MARKS}
+        respelled = [part.translate(self._spelling) for part in (_LETTERS, _MARKS)]
+        looks_plain = any(set(token) <= set(_LETTERS + _MARKS) for token in added)
+        self._by_letter = not looks_plain and self.pieces(_LETTERS + _MARKS) == respelled
+
     def pieces(self, text: str) -> list[str]:
         """The text as the file's normaliser and pre-tokeniser hand it to the model."""
         normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
@@ -45,18 +58,28 @@ class TextEncoder:
             return [text]
         return [piece for piece, _ in splitter.pre_tokenize_str(text)]
 
-    def encode_each(self, texts: list[str]) -> list[list[int]]:
-        """The ids of each text, without the cache."""
-        return [self.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    def encode_piece(self, piece: str) -> list[int]:
+        """The model's ids for one of the `pieces`."""
+        return [token.id for token in self._tokenize(piece)]
+
+    def encode_text(self, text: str) -> list[int]:
+        """The ids of a text, without any shortcut."""
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. Null is the empty text."""
         if not self._by_word:
-            return pa.array(self.encode_each(texts.fill_null("").to_pylist()), ID_LISTS)
+            return pa.array(map(self.encode_text, texts.fill_null("").to_pylist()), ID_LISTS)
         words = split_words(texts)
         per_word = self._look_up(words.vocabulary.cast(pa.string())).take(words.codes)
         return pa.ListArray.from_arrays(per_word.offsets.take(words.offsets), per_word.values)
 
+    def _encode_word(self, word: str) -> list[int]:
+        if not (self._by_letter and (plain := _PLAIN_WORD.fullmatch(word))):
+            return self.encode_text(word)
+        ids = self.encode_piece(plain[1].translate(self._spelling))
+        return ids + self.encode_piece(plain[2].translate(self._spelling)) if plain[2] else ids
+
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         """The ids of different ``words``. A full cache starts again from these words."""
         wanted_as = pc.index_in(self._words, words).fill_null(-1).to_numpy()
@@ -65,7 +88,7 @@ class TextEncoder:
         slots[wanted_as[known]] = known
         fresh = words.filter(slots < 0)
         slots[slots < 0] = len(self._words) + np.arange(len(fresh))
-        fresh_ids = pa.array(self.encode_each(fresh.to_pylist()), ID_LISTS)
+        fresh_ids = pa.array(map(self._encode_word, fresh.to_pylist()), ID_LISTS)
         cache = pa.concat_arrays([self._words, fresh]), pa.concat_arrays([self._ids, fresh_ids])
         ids = cache[1].take(slots)
         fits = sum(part.nbytes for part in cache) <= CACHE_BYTES
