@@ -10,7 +10,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barsieve.llm.frames import broadcast_if_few, keep_marked, let, or_empty, row_key, stored
+from barsieve.llm.frames import keep_marked, let, or_empty, row_key, stored
+from barsieve.operators.joins import broadcast_if_few
 from barsieve.runtime import materialize
 
 

@@ -96,7 +96,7 @@ def plan_mix(
 
     The sources share ``budget_share`` times the size of the corpus by ``weights``, and no document
     is taken more than ``max_epochs`` times. ``size`` defaults to the words of the whole text. One
-    total per source is collected, as the weights are one per source too.
+    row per source is collected and broadcast, as the weights are one per source too.
 
     A null source is the source ``None``. A source without a weight gets nothing. A null or empty
     text has size 0 and comes along with its source's whole epochs. Repeated rows and rows without
@@ -115,7 +115,7 @@ def plan_mix(
     ).withColumn("bucket", F.shiftright("draw", 64 - bucket_bits))
     cell = ["source", "size", "bucket"]
     counts = materialize(drawn.groupBy(cell).count())
-    budgets = _budgets(counts, weights, Fraction(str(budget_share)), max_epochs)
+    budgets = F.broadcast(_budgets(counts, weights, Fraction(str(budget_share)), max_epochs))
 
     place = F.row_number().over(Window.partitionBy(cell).orderBy("draw"))
     copies = F.col("epochs") + F.when(place <= F.col("quota"), 1).otherwise(0)

@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from barsieve.llm import hyperminhash
 from barsieve.llm.batches import sliced_udf, struct_of
 from barsieve.llm.components import connected_components
-from barsieve.llm.frames import broadcast_if_few, keep_marked, row_key, stored
+from barsieve.llm.frames import keep_marked, row_key, stored
 from barsieve.llm.tiles import Similarity, confirmed_links
+from barsieve.operators.joins import broadcast_if_few
 from barsieve.runtime import materialize
 
 DEFAULT_SIMILARITY = Similarity()
