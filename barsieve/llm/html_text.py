@@ -82,14 +82,13 @@ def main_text(html: str) -> str:
         element: (points + _ARTICLE_BONUS * _claims_article(element)) * (1 - link_density(element))
         for element, points in _points(blocks).items()
     }
-    best = _whole_article(max(scores, key=scores.get), chars)
-    chosen = {best} | {
-        sibling
-        for sibling in page.elements
-        if sibling.parent is best.parent
-        and link_density(sibling) < 0.25
-        and _continues(sibling, best, scores.get(sibling, 0) / max(*scores.values(), 1))
-    }
+    best, top_score = _whole_article(max(scores, key=scores.get), chars), max(*scores.values(), 1)
+    titles = _subtree_sums(page, ((b.box, len(b.text)) for b in blocks if b.box.tag == "h1"))
+    siblings = [e for e in page.elements if e.parent is best.parent and link_density(e) < 0.25]
+    before = siblings[: siblings.index(best)] if best in siblings else []
+    heading = [] if titles[best] else [e for e in before if titles[e]][-1:]
+    chosen = {best, *heading}
+    chosen |= {e for e in siblings if _continues(e, best, scores.get(e, 0) / top_score)}
     n_links = _subtree_sums(page, ((e, 1) for e in page.elements if e.tag == "a"))
 
     def is_menu(element: Element) -> bool:
@@ -113,7 +112,8 @@ def _furniture(page: Page) -> set[Element]:
         hidden = "hidden" in given or given.get("aria-hidden") == "true"
         if hidden or _HIDING_STYLE.search(given.get("style", "")):
             return True
-        if mains[element] or (titles[element] and element in in_article):
+        heads_article = titles[element] and (element in in_article or _claims_article(element))
+        if mains[element] or heads_article or element.box.tag == "pre":
             return False
         if tag in _FURNITURE_TAGS or given.get("role") in _FURNITURE_ROLES:
             return True
@@ -165,7 +165,7 @@ def _whole_article(best: Element, chars: Counter) -> Element:
 def _continues(sibling: Element, best: Element, relative_score: float) -> bool:
     """Whether a sibling of the best container belongs to the same article."""
     if best.tag == "article":
-        return sibling.tag == "h1" or (sibling.tag == best.tag and relative_score >= _SIBLING_SHARE)
+        return sibling.tag == best.tag and relative_score >= _SIBLING_SHARE
     alike = (sibling.tag, _names(sibling)) == (best.tag, _names(best))
     is_next_part = alike and (best.tag == "section" or bool(_names(best)))
     return sibling.tag in _PROSE or is_next_part or relative_score >= _SIBLING_SHARE
@@ -177,10 +177,11 @@ def _claims_article(element: Element) -> bool:
 
 
 def _names(element: Element) -> str:
-    """The lower-case words of an element's class and id."""
+    """The lower-case words of an element's class and id. A heading's id only repeats its text."""
     if not element.attributes:
         return ""
-    given = f"{element.attributes.get('class', '')} {element.attributes.get('id', '')}"
+    names = ("class",) if element.tag in HEADINGS else ("class", "id")
+    given = " ".join(element.attributes.get(name, "") for name in names)
     return " ".join(_NAME_PARTS.findall(given)).lower()
 
 

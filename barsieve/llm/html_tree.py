@@ -58,7 +58,7 @@ class Page:
         self.elements = [root]
         self.blocks: list[list[Run]] = [[]]
         self._top, self._open = root, Counter()
-        for tag, closing, text in scan(html.removeprefix("﻿")):
+        for tag, closing, text in scan(html.removeprefix("\N{BYTE ORDER MARK}")):
             if tag is None:
                 self.blocks[-1].append(Run(self._top, decode(text)))
                 continue
