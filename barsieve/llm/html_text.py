@@ -42,7 +42,9 @@ _COMMAS = ",،、，"
 # What a paragraph's container gets of its points, then the container's parent, and so on.
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _ARTICLE_BONUS = 25
-_SIBLING_SHARE = 0.2
+# The share of the best score that makes a similar sibling, or any other, part of the article.
+_SIMILAR_SIBLING_SHARE = 0.2
+_OTHER_SIBLING_SHARE = 0.5
 
 
 class _Block(NamedTuple):
@@ -80,7 +82,7 @@ def main_text(html: str) -> str:
 
     scores = {
         element: (points + _ARTICLE_BONUS * _claims_article(element)) * (1 - link_density(element))
-        for element, points in _points(blocks).items()
+        for element, points in _points(blocks, chars).items()
     }
     best, top_score = _whole_article(max(scores, key=scores.get), chars), max(*scores.values(), 1)
     titles = _subtree_sums(page, ((b.box, len(b.text)) for b in blocks if b.box.tag == "h1"))
@@ -137,11 +139,13 @@ def _blocks(page: Page, furniture: set[Element]) -> list[_Block]:
     return blocks
 
 
-def _points(blocks: list[_Block]) -> Counter:
+def _points(blocks: list[_Block], chars: Counter) -> Counter:
+    """A ``div`` that holds nothing but one block of text counts as a paragraph."""
     points = Counter()
     for box, text, _ in blocks:
         earned = min(len(text) / 25, 1) + sum(map(text.count, _COMMAS)) + min(len(text) // 100, 3)
-        container = box.parent.box if box.tag in _PARAGRAPHS else box
+        is_bare = box.tag == "div" and chars[box] == len(text) and not _claims_article(box)
+        container = box.parent.box if is_bare or box.tag in _PARAGRAPHS else box
         for share in _ANCESTOR_SHARES:
             points[container] += earned * share
             if container.parent is None:
@@ -164,11 +168,14 @@ def _whole_article(best: Element, chars: Counter) -> Element:
 
 def _continues(sibling: Element, best: Element, relative_score: float) -> bool:
     """Whether a sibling of the best container belongs to the same article."""
-    if best.tag == "article":
-        return sibling.tag == best.tag and relative_score >= _SIBLING_SHARE
-    alike = (sibling.tag, _names(sibling)) == (best.tag, _names(best))
-    is_next_part = alike and (best.tag == "section" or bool(_names(best)))
-    return sibling.tag in _PROSE or is_next_part or relative_score >= _SIBLING_SHARE
+    if best.tag in ("article", "main"):
+        return sibling.tag == best.tag and relative_score >= _SIMILAR_SIBLING_SHARE
+    style = best.attributes.get("class")
+    alike = (sibling.tag, sibling.attributes.get("class")) == (best.tag, style)
+    if sibling.tag in _PROSE or alike and (style or best.tag == "section"):
+        return True
+    similar = alike or _claims_article(sibling)
+    return relative_score >= (_SIMILAR_SIBLING_SHARE if similar else _OTHER_SIBLING_SHARE)
 
 
 def _claims_article(element: Element) -> bool:
