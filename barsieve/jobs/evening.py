@@ -95,7 +95,8 @@ def audit_evenings(spark: SparkSession, output_dir: str) -> DataFrame:
     envelope = "symbol string, preset string, rec_date date, kind string, channel string"
     details = AppendTable(spark, f"{output_dir}/outbox", envelope).read().where("kind = 'detail'")
     sent = details.groupBy(key).agg(
-        F.expr("count(*) AS detail_messages"), F.expr("count_if(channel = 'image') AS image_messages")
+        F.expr("count(*) AS detail_messages"),
+        F.expr("count_if(channel = 'image') AS image_messages"),
     )
     history = signals.history_table(spark, f"{output_dir}/signal_history").read()
     return (

@@ -66,7 +66,9 @@ def open_recorder(
     return SilentRecorder(spark, state_dir, _watched(spark, input_dir, state_dir, signals))
 
 
-def rehearse(bars: DataFrame, presets: Sequence[Preset], ticks: DataFrame, folder: str) -> DataFrame:
+def rehearse(
+    bars: DataFrame, presets: Sequence[Preset], ticks: DataFrame, folder: str
+) -> DataFrame:
     """Replay recorded days through one running monitor, scanning each evening in between.
 
     A run sees only the bars up to its own date, and is stored just before the first tick that it

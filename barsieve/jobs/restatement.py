@@ -31,7 +31,8 @@ def restate(loads: DataFrame, presets: Sequence[Preset], folder: str) -> DataFra
     job that stopped between the two is finished by running it again.
     """
     spark = loads.sparkSession
-    history, log = rebuilt_table(spark, folder), AppendTable(spark, f"{folder}/restatements", CHANGE)
+    history = rebuilt_table(spark, folder)
+    log = AppendTable(spark, f"{folder}/restatements", CHANGE)
     if not history.find():
         raise FileNotFoundError(f"no rebuilt history in {folder}")
     corrected = materialize(corrections(loads))
@@ -63,6 +64,6 @@ def _changes(before: DataFrame, after: DataFrame, corrected: DataFrame) -> DataF
     action = """CASE WHEN was IS NULL THEN 'insert' WHEN now IS NULL THEN 'delete'
         WHEN NOT (old_label <=> new_label AND old_score <=> new_score) THEN 'update' END"""
     cause = "array_max(filter(corrected_dates, day -> day <= bar_date))"
-    changed = old.join(new, key, "full").withColumn("action", F.expr(action)).dropna(subset="action")
+    changed = old.join(new, key, "full").withColumn("action", F.expr(action))
     dated = changed.join(corrected, "symbol").withColumn("corrected_date", F.expr(cause))
-    return dated.select(names(CHANGE))
+    return dated.where("action IS NOT NULL").select(names(CHANGE))

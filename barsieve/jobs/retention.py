@@ -38,7 +38,7 @@ def _trim(table: SplitTable, limit: int, among: str = "true") -> None:
 
 
 def copy_newest(history: DataFrame, ticks: DataFrame, folder: str) -> list[DataFrame]:
-    """Store the newest signals and raw ticks, with their ``recency``, as ``signals`` and ``ticks``."""
+    """Store the newest of both, with their ``recency``, as ``signals`` and ``ticks``."""
 
     def copy_signals() -> DataFrame:
         newest = retain_newest(history, SIGNALS_RETAINED, ["row_no"], "row_no", age="row_no")

@@ -57,7 +57,7 @@ def _blocks(ticks: DataFrame, polled: DataFrame, position: str, stretch: int) ->
     stretches = polled.groupBy("symbol", F.expr(f"{position} DIV {stretch}")).agg(
         F.expr("count(*) AS n"), F.expr(f"max({position}) - min({position}) + 1D AS extent")
     )
-    symbols = stretches.groupBy("symbol").agg(F.expr("sum(n) AS n"), F.expr("sum(extent) AS extent"))
+    symbols = stretches.groupBy("symbol").sum("n", "extent").toDF("symbol", "n", "extent")
     busy = symbols.where(f"n > {BLOCK_TICKS}").orderBy(F.desc("n"), "symbol")
     width = f"ceil(extent * greatest({BLOCK_TICKS}, sqrt(n)) / n) AS block_width"
     widths = busy.limit(shuffle_partitions(ticks.sparkSession)).selectExpr("symbol", width)

@@ -1,8 +1,8 @@
 """What following the evening reports would have earned, as equally weighted portfolios.
 
-A *plan* is a preset and a number of picks. It buys each day's top Entry picks at the close and sells
-each at its next Exit. A symbol is held under a plan exactly if its best place among the picks since
-its last Exit is within the plan's limit, so one pass over the bars serves all limits.
+A *plan* is a preset and a number of picks. It buys each day's top Entry picks at the close and
+sells each at its next Exit. A symbol is held under a plan exactly if its best place among the picks
+since its last Exit is within the plan's limit, so one pass over the bars serves all limits.
 """
 
 from collections.abc import Sequence
@@ -21,7 +21,9 @@ from barsieve.schemas import PAIR
 _NOT_HELD = 2**31
 
 
-def portfolio_curves(bars: DataFrame, presets: Sequence[Preset], recipients: DataFrame) -> DataFrame:
+def portfolio_curves(
+    bars: DataFrame, presets: Sequence[Preset], recipients: DataFrame
+) -> DataFrame:
     """Per plan of the ``recipients`` and market day: trades, holdings, and equity from 1.
 
     ``market_equity`` holds every symbol from its first bar on. There are no costs. A symbol without

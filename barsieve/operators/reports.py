@@ -1,7 +1,7 @@
 """From one run of signals to each subscriber's digest and detail messages.
 
-``run`` has one row per symbol and preset, and for digests its ``run_rank``. ``recipients`` come from
-`barsieve.operators.settings.report_recipients`.
+``run`` has one row per symbol and preset, and for digests its ``run_rank``. ``recipients`` come
+from `barsieve.operators.settings.report_recipients`.
 """
 
 from datetime import date, datetime

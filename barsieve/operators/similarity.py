@@ -91,7 +91,7 @@ def _meet(vectors: DataFrame, audit: pa.RecordBatch, count: int, for_audit: bool
 
 
 def _hashed(vectors: DataFrame, centre: np.ndarray, tables: range, cells: float) -> DataFrame:
-    """Each symbol's ``signature`` and its ``cell`` in each table: its nearest direction per level."""
+    """Each symbol's ``signature``, and per table its ``cell``: its nearest direction per level."""
     levels = max(math.ceil(math.log(cells, _DIRECTIONS_PER_LEVEL)), 1)
     width = math.ceil(cells ** (1 / levels))
 
@@ -99,13 +99,14 @@ def _hashed(vectors: DataFrame, centre: np.ndarray, tables: range, cells: float)
         for chunk in _chunks(batches):
             matrix = _matrix(chunk)
             signatures = pa.array([row.tobytes() for row in matrix.astype(np.float16)])
+            signed = chunk.select(["symbol"]).append_column("signature", signatures)
             for table in tables:
                 directions = np.random.default_rng(table).normal(size=(levels, len(centre), width))
                 nearest = ((matrix - centre) @ directions).argmax(axis=2)
                 cell = table * width**levels + width ** np.arange(levels) @ nearest
-                yield pa.record_batch({"symbol": chunk["symbol"], "cell": cell, "signature": signatures})
+                yield signed.append_column("cell", pa.array(cell))
 
-    return vectors.mapInArrow(route, "symbol string, cell long, signature binary")
+    return vectors.mapInArrow(route, "symbol string, signature binary, cell long")
 
 
 def _meet_in_cells(hashed: DataFrame, count: int, tile_rows: int) -> DataFrame:
@@ -152,7 +153,7 @@ def nearest_neighbours(
     much on its own, and it is all that goes to every task.
     """
     if tolerance < _FINEST_TOLERANCE:
-        raise ValueError(f"half-precision signatures need a tolerance of {_FINEST_TOLERANCE} or more")
+        raise ValueError(f"half precision needs a tolerance of {_FINEST_TOLERANCE} or more")
     vectors = materialize(vectors.select("symbol", "vector"))
     symbols = vectors.count()
     if symbols < 2:
@@ -166,9 +167,9 @@ def nearest_neighbours(
     exact = _meet(vectors, audit, count, for_audit=True)
     possible = _quality(top_rows(exact, "symbol", ["-closeness"], count, "place"), audited, count)
 
-    # Every symbol starts from its best among the audit symbols, so none is ever short of neighbours.
-    short_list, tables = _short_list(_meet(vectors, audit, listed, for_audit=False), listed), range(1)
-    margin = NormalDist().inv_cdf(1 - risk) / math.sqrt(len(audited))
+    # Every symbol starts from its best among the audit symbols, so none is short of neighbours.
+    short_list = _short_list(_meet(vectors, audit, listed, for_audit=False), listed)
+    tables, margin = range(1), NormalDist().inv_cdf(1 - risk) / math.sqrt(len(audited))
     while True:
         shortfalls = possible - _quality(short_list, audited, count)
         if shortfalls.mean() + margin * shortfalls.std(ddof=1) <= tolerance:

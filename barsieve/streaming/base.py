@@ -82,7 +82,7 @@ class _BatchTable:
         return (batch_id + 1) % self._compact_every == 0
 
     def _last_compaction(self, through: int | None) -> int:
-        """The newest batch that ended in a compaction, or -1. With ``through`` nothing is listed."""
+        """The newest batch that ended in a compaction, or -1. ``through`` saves a listing."""
         if through is None:
             return newest.number if (newest := self._compacted.find()) else -1
         due = reversed(range(self._compact_every - 1, through + 1, self._compact_every))
@@ -128,8 +128,8 @@ class MergedTable(_BatchTable):
         merge: Callable[[DataFrame], DataFrame],
         compact_every: int = 100,
     ):
-        changes, base = (AppendTable(spark, f"{path}/{kind}", schema) for kind in ("changes", "base"))
-        super().__init__(changes, base, compact_every)
+        changes = AppendTable(spark, f"{path}/changes", schema)
+        super().__init__(changes, AppendTable(spark, f"{path}/base", schema), compact_every)
         self._merge = merge
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:

@@ -113,10 +113,9 @@ def upsert_and_trim_logs(folder):
         rows = old + [row | {"row_no": row_no} for row_no, row in enumerate(new, last + 1)]
         return [row | {"log_name": log_name, "recency": n} for n, row in enumerate(rows[::-1], 1)]
 
-    history = tables.grouped(
-        (row | {"is_new": "run_rank" in row} for row in scan.signal_history_upsert(folder)), "is_new"
-    )
-    for row in numbered("signals", history[False,], ordered(history[True,], "run_rank"))[:6000]:
+    history = scan.signal_history_upsert(folder)
+    old = [row for row in history if "run_rank" not in row]
+    for row in numbered("signals", old, scan.daily_scan(folder))[:6000]:
         record = {"record_date": row["bar_date"], "price": row["close_price"]}
         yield row | record | dict.fromkeys(["ts", "buy_sent", "sell_sent"])
 

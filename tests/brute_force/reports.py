@@ -129,7 +129,7 @@ def portfolio_backtest(folder):
     for preset, limit in (plan for plan in plans if plan[1] > 0):
         held, listed, closes, equity = set(), set(), {}, {"equity": 1, "market_equity": 1}
         for (day,), bars in days:
-            today = {b["symbol"]: b["close_price"] for b in bars if tables.above(b["close_price"], 0)}
+            today = {b["symbol"]: b["close_price"] for b in bars if (b["close_price"] or 0) > 0}
             growth = {symbol: today[symbol] / closes[symbol] for symbol in today.keys() & closes}
             for name, symbols in {"equity": held, "market_equity": listed}.items():
                 equity[name] *= fmean([growth.get(symbol, 1) for symbol in symbols] or [1])

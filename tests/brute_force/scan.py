@@ -326,8 +326,9 @@ def signal_restatement(folder):
     originals = tables.last_of(dated, "symbol bar_date", "-bar_id")
     bar = "symbol bar_date open_price high_price low_price close_price volume"
     corrected = tables.grouped(originals, bar).keys() - tables.grouped(tables.bars(folder), bar)
+    signal, verdict = "symbol preset bar_date", "signal_label buy_score"
     old, new = (
-        {tables.values(r, "symbol preset bar_date"): (r["signal_label"], r["buy_score"]) for r in rows}
+        {tables.values(row, signal): tables.values(row, verdict) for row in rows}
         for rows in (_backfill(originals, tables.presets(folder)), scan_backfill(folder))
     )
     for key in old | new:

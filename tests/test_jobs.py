@@ -63,7 +63,8 @@ def test_two_evenings_keep_runs_stamps_and_charts(spark, market, tmp_path):
     shutil.copytree(market, inputs)
     pages = tables.table(market, "history_pages")
     earlier = {"fetched_at": datetime(2024, 3, 7, 18)}
-    first_pages = [p | earlier | {"page_id": -p["page_id"]} for p in pages if p["symbol"] != "UP-W1"]
+    first_pages = [page | earlier | {"page_id": -page["page_id"]} for page in pages]
+    first_pages = [page for page in first_pages if page["symbol"] != "UP-W1"]
     write_table(f"{inputs}/history_pages.parquet", "history_pages", first_pages + pages)
     pictures = {"wants_message": "1", "wants_image": "1", "send_limit": 4}
     sheet = [row | pictures for row in tables.table(market, "subscribers")]
@@ -162,7 +163,7 @@ def test_a_monitor_can_watch_the_stored_history(spark, market, tmp_path):
 def test_an_incomplete_shared_copy_is_refused(spark, market, tmp_path, monkeypatch):
     history, save = Inputs(spark, market).history(), CsvSnapshot._save
     previous = rows_of(signals.share_history(history.where("symbol = 'HOT'"), str(tmp_path)))
-    monkeypatch.setattr(CsvSnapshot, "_save", lambda table, rows, to: save(table, rows.limit(5), to))
+    monkeypatch.setattr(CsvSnapshot, "_save", lambda self, rows, to: save(self, rows.limit(5), to))
     with pytest.raises(RuntimeError, match="reads back as"):
         signals.share_history(history, str(tmp_path))
     assert_same_rows(signals.shared_table(spark, str(tmp_path)).read(), previous)
