@@ -117,6 +117,16 @@ class ChatTemplate:
 DEFAULT_TEMPLATE = ChatTemplate()
 
 
+def format_turns(turns: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:
+    """Add each turn's rendered ``piece``, with a null role or text made empty. Nothing is grouped.
+
+    A conversation's text is the template's ``begin`` followed by its pieces, so this form also
+    serves for conversations too long for one row.
+    """
+    whole = turns.withColumns({name: or_empty(name) for name in ("role", "text")})
+    return whole.withColumn("piece", template.render(F.col("role"), F.col("text")))
+
+
 def format_conversations(
     turns: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE, trained_role: str = "assistant"
 ) -> DataFrame:
@@ -127,12 +137,12 @@ def format_conversations(
 
     Rows are ordered by ``turn`` with null last, and ties by role and text. Repeated rows are all
     rendered. A null role or text is empty, and the rows without an id are one conversation. Texts
-    are never cut, so a conversation must fit into one row; split one that cannot by its id. Other
-    columns are ignored, and no rows give no rows. The turns are shuffled once.
+    are never cut, so a conversation must fit into its one row; see `format_turns` otherwise. Other
+    columns are ignored, and no rows give no rows. Turns are rendered where they are, and then
+    shuffled once.
     """
     role, text = F.col("role"), F.col("text")
-    rows = turns.select("conv_id", "turn", *(or_empty(c).alias(c) for c in ("role", "text")))
-    rendered = rows.repartition("conv_id").withColumn("piece", template.render(role, text))
+    rendered = format_turns(turns.select("conv_id", "turn", role, text), template)
     order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), role, text)
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     opening, closing = template.marks(role)
