@@ -69,8 +69,8 @@ def sketch(sets: ShingleSets) -> np.ndarray:
 
 def band_width(threshold: float, miss_rate: float) -> int:
     """The most registers per band with which a pair at ``threshold`` is missed rarely enough."""
-    widths = range(1, REGISTERS + 1)
-    return max((n for n in widths if (1 - threshold**n) ** (REGISTERS // n) <= miss_rate), default=1)
+    missed = {n: (1 - threshold**n) ** (REGISTERS // n) for n in range(1, REGISTERS + 1)}
+    return max((width for width, chance in missed.items() if chance <= miss_rate), default=1)
 
 
 def band_keys(registers: np.ndarray, width: int) -> np.ndarray:

@@ -17,7 +17,7 @@ def byte_tokenizer_file():
 
 @pytest.fixture
 def docs(frame):
-    """Builds documents from (doc_id, text) rows, and gives them columns with the ``clash`` names."""
+    """Builds documents from (doc_id, text) rows, with extra columns of the ``clash`` names."""
 
     def build(rows, clash=""):
         extras = [f"'extra' AS `{name}`" for name in clash.split()]

@@ -5,7 +5,7 @@ import re
 
 SYLLABLES = "th er on an re he in ed nd ha at en es of or nt ea ti é ß".split()
 
-# Made-up texts with odd white space, casing, combining marks, scripts and special-token look-alikes.
+# Made-up texts with odd white space, casing, combining marks, scripts and special tokens.
 AWKWARD = [
     None,
     "",

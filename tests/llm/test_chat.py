@@ -33,7 +33,8 @@ def test_only_conflicting_texts_are_escaped(frame):
 @pytest.mark.parametrize("template", [DEFAULT_TEMPLATE, SHARED_CLOSING], ids=["default", "shared"])
 def test_hostile_turns_survive_the_round_trip(frame, template):
     chance = random.Random(0)
-    scraps = [part for c in template.controls for part in (c, c[0], c[1:], c[:-1], f"{c[0]}\\{c[1:]}")]
+    scraps = [part for c in template.controls for part in (c, c[0], c[1:], c[:-1])]
+    scraps += [f"{control[0]}\\{control[1:]}" for control in template.controls]
     scraps += ["\\", "\\\\", "\n", " ", "🙂", "$0", "%"]
 
     def hostile():

@@ -53,9 +53,10 @@ def test_a_huge_group_is_split_and_no_python_runs(spark, configure, capsys):
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
     configure("spark.sql.shuffle.partitions", "32")
-    corpus = spark.range(30_000).selectExpr("id AS doc_id", "IF(id % 3 = 0, 'hot', string(id)) AS text")
-    found = find_exact_duplicates(corpus)
-    assert sum(row.keep_id == 29_997 and row.group_size == 10_000 for row in found.collect()) == 10_000
+    text = "IF(id % 3 = 0, 'hot', string(id)) AS text"
+    found = find_exact_duplicates(spark.range(30_000).selectExpr("id AS doc_id", text))
+    hot = [row.group_size for row in found.collect() if row.keep_id == 29_997]
+    assert hot == [10_000] * 10_000
     found.explain()
     plan = capsys.readouterr().out
     assert "skew=true" in plan and "Python" not in plan

@@ -45,7 +45,8 @@ def test_the_mix_meets_its_targets_whatever_the_partitioning(frame, configure):
     rows = [(n, "w " * size, chance.choice(["a", "a", "b", None])) for n, size in enumerate(sizes)]
 
     def plan(seed):
-        return sorted(plan_mix(frame(DOCS, rows), {"a": 1, "b": 9, None: 2}, 1.1, seed=seed).collect())
+        weights = {"a": 1, "b": 9, None: 2}
+        return sorted(plan_mix(frame(DOCS, rows), weights, 1.1, seed=seed).collect())
 
     first, taken = plan(0), Counter()
     for row in first:

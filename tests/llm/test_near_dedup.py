@@ -41,7 +41,7 @@ def sketches_of(sets):
 
 
 def random_pairs(shared, own, count):
-    hashes = np.random.default_rng(shared).integers(2**64, size=(count, shared + 2 * own), dtype="u8")
+    hashes = np.random.default_rng(shared).integers(0, 2**64, (count, shared + 2 * own), "u8")
     return sketches_of(hashes[:, :-own]), sketches_of(hashes[:, own:])
 
 
@@ -65,10 +65,11 @@ def test_pairs_at_the_threshold_pass_bands_and_estimate(own):
     a, b = random_pairs(34 * own // 3, own, 2000)
     width, size = hyperminhash.band_width(0.85, 1e-5), 37 * own // 3
     assert (hyperminhash.band_keys(a, width) == hyperminhash.band_keys(b, width)).any(axis=1).all()
-    assert hyperminhash.may_reach(*hyperminhash.estimate_jaccard(a, b, size, size), 0.85, 1e-5).all()
+    estimates = hyperminhash.estimate_jaccard(a, b, size, size)
+    assert hyperminhash.may_reach(*estimates, 0.85, 1e-5).all()
 
 
-@pytest.mark.parametrize(("percent", "block"), [(85, 1 << 19), (80, 20_000)], ids=["whole", "tiled"])
+@pytest.mark.parametrize(("percent", "block"), [(85, 1 << 19), (80, 20_000)])
 def test_groups_equal_those_of_all_pairs(docs, percent, block):
     chance, texts = random.Random(percent), []
     texts += [edited(words(1, 120), chance, chance.randrange(5)) for _ in range(150)]
@@ -95,6 +96,7 @@ def test_one_row_stays_of_repeats_and_null_ids(docs):
 
 def test_components_of_a_long_path_a_hub_and_odd_edges(frame):
     path = random.Random(0).sample(range(200), 200)
-    edges = [*zip(path, path[1:]), *((999, n) for n in range(500, 900)), (5, 5), (None, 1), (500, 999)]
+    spokes = range(500, 900)
+    edges = [*zip(path, path[1:]), *((999, n) for n in spokes), (5, 5), (None, 1), (500, 999)]
     found = connected_components(frame("a long, b long", edges)).collect()
-    assert sorted(found) == [(n, 0) for n in range(200)] + [(n, 500) for n in (*range(500, 900), 999)]
+    assert sorted(found) == [(n, 0) for n in range(200)] + [(n, 500) for n in (*spokes, 999)]

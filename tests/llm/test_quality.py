@@ -66,14 +66,15 @@ def test_pure_noise_and_tied_features_give_no_rules():
 
 
 def test_the_first_rule_that_holds_is_named(spark):
-    rules = [Rule((Condition("x", True, 1), Condition("x", False, 2))), Rule((Condition("x", True, 0),))]
+    narrow = Rule((Condition("x", True, 1), Condition("x", False, 2)))
+    rules = [narrow, Rule((Condition("x", True, 0),))]
     named = spark.range(3).select(first_match(rules, {"x": F.col("id")})).collect()
     assert named == [(None,), ("x > 0",), ("x > 1 and x <= 2",)]
 
 
 def test_learned_rules_reject_unlabelled_junk_and_keep_clean_text(docs, frame):
     # Made-up junk: shouting, symbol soup and tables of numbers.
-    spoil = {0: str.upper, 1: lambda word: word + "###", 2: lambda word: str(int(word.encode().hex(), 16))}
+    spoil = {0: str.upper, 1: "{}###".format, 2: lambda word: str(int.from_bytes(word.encode()))}
     rows = [(n, " ".join(map(spoil.get(n % 10, str), words(n, 60 + n)))) for n in range(300)]
     known = [(n, int(n % 10 > 2)) for n in range(200)] + [(None, 0), (5, None), (999, 0), (0, 0)]
     corpus = docs(rows, clash="row rule poor quality")
