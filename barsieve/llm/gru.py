@@ -2,7 +2,10 @@
 
 Symbols are numbered so that symbol s is member ``s % members`` of class ``s // members``, and
 
-    P(s | state) = P(class | state) * P(member | class, state).
+    update, reset = sigmoid(gates @ [state, input, 1])
+    candidate     = tanh(candidate @ [input, 1, reset * state])
+    next state    = update * state + (1 - update) * candidate
+    P(s | state)  = softmax(class @ [state, 1])[its class] * softmax(member @ [state, 1])[its place]
 
 Texts are laid end to end in parallel *lanes* and read a window at a time. The state is carried from
 window to window and cleared after each `END`; gradients stop at the edge of a window.
@@ -10,10 +13,11 @@ window to window and cleared after each `END`; gradients stop at the edge of a w
 
 import heapq
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 
-from barsieve.llm.batches import ranges, run_offsets
+from barsieve.llm.batches import run_offsets
 
 END = 0
 WINDOW = 16
@@ -28,69 +32,79 @@ _PADDING = -1
 
 def initial_weights(prior: np.ndarray, hidden: int, seed: int) -> Weights:
     """A model that starts near ``prior``, the probabilities of the symbols by class and member."""
-    random, (classes, members) = np.random.default_rng(seed), prior.shape
-    weights = {
-        "embedding": random.normal(0, 0.3, (prior.size, hidden)),
-        "input": random.normal(0, hidden**-0.5, (3 * hidden, hidden)),
-        "recurrent": random.normal(0, 0.5 * hidden**-0.5, (3 * hidden, hidden)),
-        # The update gates start with memories of 2 to 50 steps.
-        "bias": np.concatenate([np.linspace(0, 4, hidden), np.zeros(2 * hidden)])[:, None],
-        "class": random.normal(0, 0.02, (classes, hidden)),
-        "class_bias": np.log(prior.sum(axis=1, keepdims=True)),
-        "member": random.normal(0, 0.02, (classes, members, hidden)),
-        "member_bias": np.log(prior / prior.sum(axis=1, keepdims=True)),
+    random = np.random.default_rng(seed)
+
+    def layer(spread: float, before: int, bias: np.ndarray, after: int = 0) -> np.ndarray:
+        weights = random.normal(0, spread, (*bias.shape, before + 1 + after))
+        weights[..., before] = bias
+        return weights.astype(np.float32)
+
+    # The update gates start with memories of 2 to 50 steps.
+    gate_bias = np.concatenate([np.linspace(0, 4, hidden), np.zeros(hidden)])
+    return {
+        "embedding": random.normal(0, 0.4, (hidden, prior.size)).astype(np.float32),
+        "gates": layer((2 * hidden) ** -0.5, 2 * hidden, gate_bias),
+        "candidate": layer((2 * hidden) ** -0.5, hidden, np.zeros(hidden), hidden),
+        "class": layer(0.02, hidden, np.log(prior.sum(axis=1))),
+        "member": layer(0.02, hidden, np.log(prior / prior.sum(axis=1, keepdims=True))),
     }
-    return {name: values.astype(np.float32) for name, values in weights.items()}
 
 
 class Recurrence:
-    """One window of the GRU. Arrays are indexed by step, unit and lane."""
+    """One window of the GRU. Arrays are indexed by step, unit and lane.
+
+    A step's *stack* holds the state before it, the input, a 1 and the reset state, so that each of
+    its two layers is a single matrix product over adjacent rows.
+    """
 
     def __init__(self, weights: Weights, inputs: np.ndarray, state: np.ndarray) -> None:
-        self._weights, self._inputs, size = weights, inputs, len(state)
-        self._embedded = weights["embedding"][inputs]
-        self._carries = (inputs != END).astype(state.dtype)
-        # These start as the input's part, and become update gate, reset gate and candidate.
-        self._gates = weights["input"] @ self._embedded.mT + weights["bias"]
-        shape = (3, len(inputs), *state.shape)
-        self._before, self._recalled, self.states = np.empty(shape, state.dtype)
-        for step, gates in enumerate(self._gates):
-            before = np.multiply(state, self._carries[step], out=self._before[step])
-            recurrent, both, candidate = weights["recurrent"] @ before, gates[:-size], gates[-size:]
-            both += recurrent[:-size]
-            both[:] = 0.5 + 0.5 * np.tanh(0.5 * both)
-            candidate += np.multiply(both[size:], recurrent[-size:], out=self._recalled[step])
-            np.tanh(candidate, out=candidate)
-            state = np.add(candidate, both[:size] * (before - candidate), out=self.states[step])
+        self._weights, self._inputs, (size, lanes) = weights, inputs.astype(np.intp), state.shape
+        self._stacks, self._gates, self._candidates, self.states = (
+            np.empty((len(inputs), rows, lanes), state.dtype)
+            for rows in (3 * size + 1, 2 * size, size, size)
+        )
+        self._stacks[:, 2 * size] = 1
+        self._starts = [np.flatnonzero(symbols == END) for symbols in inputs]
+        halved = weights["gates"] / 2
+        for step, (stack, gates) in enumerate(zip(self._stacks, self._gates, strict=True)):
+            before, candidate = stack[:size], self._candidates[step]
+            before[:] = state
+            before[:, self._starts[step]] = 0
+            weights["embedding"].take(self._inputs[step], 1, stack[size : 2 * size], "wrap")
+            np.tanh(halved @ stack[:-size], out=gates)
+            gates += 1
+            gates *= 0.5
+            np.multiply(gates[size:], before, out=stack[-size:])
+            np.tanh(weights["candidate"] @ stack[size:], out=candidate)
+            state = np.subtract(before, candidate, out=self.states[step])
+            state *= gates[:size]
+            state += candidate
 
     def gradients(self, by_state: np.ndarray) -> Weights:
         """Backpropagate through the window, from the loss's gradient by each state."""
-        size, carried = by_state.shape[1], 0
-        by_input, by_recurrent = np.empty_like(self._gates), np.empty_like(self._gates)
-        for step in reversed(range(len(by_state))):
-            update, reset, candidate = self._gates[step].reshape(3, size, -1)
-            to_update, to_reset, to_candidate = by_input[step].reshape(3, size, -1)
-            total = by_state[step] + carried
-            through = total * update
-            renewed = total - through
-            np.multiply(renewed, self.states[step] - candidate, out=to_update)
-            np.multiply(renewed, 1 - candidate * candidate, out=to_candidate)
-            np.multiply(to_candidate * self._recalled[step], 1 - reset, out=to_reset)
-            by_recurrent[step] = by_input[step]
-            by_recurrent[step, -size:] *= reset
-            through += self._weights["recurrent"].T @ by_recurrent[step]
-            carried = through * self._carries[step]
-
-        table = self._weights["embedding"]
-        cells = self._inputs.astype(np.intp)[..., None] * size + np.arange(size)
-        by_embedded = by_input.mT @ self._weights["input"]
-        by_table = np.bincount(cells.ravel(), by_embedded.ravel(), table.size)
-        return {
-            "embedding": by_table.reshape(table.shape).astype(table.dtype),
-            "input": (by_input @ self._embedded).sum(axis=0),
-            "recurrent": (by_recurrent @ self._before.mT).sum(axis=0),
-            "bias": by_input.sum(axis=0).sum(axis=1, keepdims=True),
-        }
+        weights, (steps, size, lanes) = self._weights, by_state.shape
+        found = {name: np.zeros_like(weights[name]) for name in ("gates", "candidate")}
+        by_input = np.empty((size, steps, lanes), by_state.dtype)
+        by_gates, total = np.empty_like(self._gates[0]), np.zeros_like(self.states[0])
+        for step in reversed(range(steps)):
+            stack, gates, candidate = self._stacks[step], self._gates[step], self._candidates[step]
+            total += by_state[step]
+            renewed = total - total * gates[:size]
+            by_candidate = renewed - renewed * candidate * candidate
+            by_upper = weights["candidate"].T @ by_candidate
+            recalled = by_upper[-size:] * gates[size:]
+            np.multiply(renewed, self.states[step] - candidate, out=by_gates[:size])
+            np.multiply(by_upper[-size:] - recalled, stack[-size:], out=by_gates[size:])
+            by_lower = weights["gates"].T @ by_gates
+            np.add(by_upper[:size], by_lower[size:-1], out=by_input[:, step])
+            found["candidate"] += by_candidate @ stack[size:].T
+            found["gates"] += by_gates @ stack[:-size].T
+            total += recalled - renewed + by_lower[:size]
+            total[:, self._starts[step]] = 0
+
+        symbols, table = self._inputs.ravel(), weights["embedding"]
+        by_table = [np.bincount(symbols, unit.ravel(), table.shape[1]) for unit in by_input]
+        return found | {"embedding": np.array(by_table, table.dtype)}
 
 
 class Prediction:
@@ -100,45 +114,51 @@ class Prediction:
     """
 
     def __init__(self, weights: Weights, states: np.ndarray, targets: np.ndarray) -> None:
-        self._weights, self._shape = weights, states.mT.shape
-        symbols = targets.ravel()
+        self._weights, symbols = weights, targets.ravel()
         self._order = np.argsort(symbols, kind="stable")[np.count_nonzero(symbols == _PADDING) :]
-        self._class, self._member = np.divmod(symbols[self._order], weights["member"].shape[1])
-        self._states = states.mT.reshape(len(symbols), -1)[self._order]
+        self._class, member = np.divmod(symbols[self._order], weights["member"].shape[1])
+        with_one = np.ones((*targets.shape, states.shape[1] + 1), states.dtype)
+        with_one[..., :-1] = states.mT
+        self._states = with_one.reshape(len(symbols), -1).take(self._order, axis=0)
         edges = run_offsets(self._class).tolist()
-        self._runs = [(self._class[a], slice(a, b)) for a, b in zip(edges, edges[1:])]
+        self._runs = [(self._class[start], slice(start, stop)) for start, stop in pairwise(edges)]
 
-        members = np.hstack([weights["member"][k] @ self._states[run].T for k, run in self._runs])
-        members += np.repeat(weights["member_bias"][self._class[edges[:-1]]].T, np.diff(edges), 1)
-        classes = weights["class"] @ self._states.T + weights["class_bias"]
-        self._odds = classes, members
+        classes = weights["class"] @ self._states.T
+        members = np.empty((weights["member"].shape[1], len(self._order)), states.dtype)
+        for k, run in self._runs:
+            np.matmul(weights["member"][k], self._states[run].T, out=members[:, run])
+        self._softmaxes = _Softmax(classes, self._class), _Softmax(members, member)
         self.log_probability = np.zeros(targets.shape, states.dtype)
-        chosen = _log_softmax(classes, self._class) + _log_softmax(members, self._member)
-        self.log_probability.ravel()[self._order] = chosen
+        self.log_probability.ravel()[self._order] = sum(s.log_probability for s in self._softmaxes)
 
     def gradients(self) -> tuple[Weights, np.ndarray]:
         """The gradients of the negative log-likelihood by the output weights and by the states."""
-        by_class, by_member = (odds / odds.sum(axis=0) for odds in self._odds)
-        by_class[self._class, np.arange(len(self._order))] -= 1
-        by_member[self._member, np.arange(len(self._order))] -= 1
-        found = {name: np.zeros_like(self._weights[name]) for name in ("member", "member_bias")}
-        found["class"] = by_class @ self._states
-        found["class_bias"] = by_class.sum(axis=1, keepdims=True)
-        by_sorted = by_class.T @ self._weights["class"]
+        by_class, by_member = (softmax.gradient() for softmax in self._softmaxes)
+        found = {"class": by_class @ self._states, "member": np.zeros_like(self._weights["member"])}
+        by_sorted = by_class.T @ self._weights["class"][:, :-1]
         for k, run in self._runs:
-            found["member"][k] = by_member[:, run] @ self._states[run]
-            found["member_bias"][k] = by_member[:, run].sum(axis=1)
-            by_sorted[run] += by_member[:, run].T @ self._weights["member"][k]
-        by_state = np.zeros(self._shape, by_sorted.dtype)
-        by_state.reshape(-1, self._shape[-1])[self._order] = by_sorted
-        return found, np.ascontiguousarray(by_state.mT)
+            np.matmul(by_member[:, run], self._states[run], out=found["member"][k])
+            by_sorted[run] += by_member[:, run].T @ self._weights["member"][k, :, :-1]
+        by_state = np.zeros((self.log_probability.size, by_sorted.shape[1]), by_sorted.dtype)
+        by_state[self._order] = by_sorted
+        return found, by_state.reshape(*self.log_probability.shape, -1).mT
+
+
+class _Softmax:
+    """The ``log_probability`` of each column's chosen row. It works in the place of ``logits``."""
 
+    def __init__(self, logits: np.ndarray, chosen: np.ndarray) -> None:
+        self._chosen = chosen.astype(np.intp) * len(chosen) + np.arange(len(chosen))
+        logits -= logits.max(axis=0)
+        picked = logits.take(self._chosen)
+        self._odds = np.exp(logits, out=logits)
+        self._totals = np.ones(len(logits), logits.dtype) @ self._odds
+        self.log_probability = picked - np.log(self._totals)
 
-def _log_softmax(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """The log-probability of each column's chosen row. ``logits`` become unnormalised odds."""
-    logits -= logits.max(axis=0)
-    picked = logits[chosen, np.arange(len(chosen))]
-    return picked - np.log(np.exp(logits, out=logits).sum(axis=0))
+    def gradient(self) -> np.ndarray:
+        self._odds *= 1 / self._totals
+        self._odds.ravel()[self._chosen] -= 1
+        return self._odds
 
 
 class Trainer:
@@ -164,27 +184,29 @@ class Trainer:
         recency = max(1 / self._updates, 0.01)
         for name, gradient in gradients.items():
             square = self._squares[name]
-            square += recency * (gradient * gradient + 1e-4 - square)
-            self.weights[name] -= rate * gradient / np.sqrt(square)
+            square *= 1 - recency
+            square += recency * gradient * gradient
+            gradient *= rate
+            gradient /= np.sqrt(square + 1e-4)
+            self.weights[name] -= gradient
 
 
 def log_likelihoods(weights: Weights, symbols: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The natural log-probability of each whole text. Texts of these ``sizes`` end with `END`."""
     lanes = int(np.clip(len(symbols) // sizes.max(), 1, _MOST_LANES))
     # Longest first, each text goes to the lane that is shortest so far.
-    filled, starts = [(0, lane) for lane in range(lanes)], np.zeros((2, len(sizes)), int)
+    filled, places = [(0, lane) for lane in range(lanes)], [None] * len(sizes)
     for text in np.argsort(-sizes, kind="stable").tolist():
-        starts[:, text] = step, lane = filled[0]
-        heapq.heapreplace(filled, (step + int(sizes[text]), lane))
-    length = max(filled)[0]
-    cells = ranges(starts[1] * length + starts[0], sizes)
-    grid = np.full((lanes, length), _PADDING, symbols.dtype)
-    grid.ravel()[cells] = symbols
+        start, lane = heapq.heapreplace(filled, (filled[0][0] + int(sizes[text]), filled[0][1]))
+        places[text] = lane, slice(start, start + sizes[text])
+    grid = np.full((lanes, max(filled)[0]), _PADDING, symbols.dtype)
+    for place, text in zip(places, np.split(symbols, np.cumsum(sizes)[:-1]), strict=True):
+        grid[place] = text
 
     found = np.zeros(grid.shape, np.float32)
     for start, _, prediction in _windows(weights, np.ascontiguousarray(grid.T), scoring=True):
         found[:, start : start + len(prediction.log_probability)] = prediction.log_probability.T
-    return np.add.reduceat(found.ravel()[cells], np.cumsum(sizes) - sizes, dtype=np.float64)
+    return np.array([found[place].sum(dtype=np.float64) for place in places])
 
 
 def _windows(weights: Weights, grid: np.ndarray, scoring: bool = False) -> Iterator[tuple]:
@@ -192,7 +214,7 @@ def _windows(weights: Weights, grid: np.ndarray, scoring: bool = False) -> Itera
     lanes = grid.shape[1]
     steps = WINDOW * (_MOST_LANES // lanes if scoring else 1)
     inputs = np.maximum(np.pad(grid[:-1], ((1, 0), (0, 0)), constant_values=END), END)
-    state = np.zeros((weights["class"].shape[1], lanes), weights["class"].dtype)
+    state = np.zeros((len(weights["embedding"]), lanes), weights["embedding"].dtype)
     for start in range(0, len(grid), steps):
         recurrence = Recurrence(weights, inputs[start : start + steps], state)
         yield start, recurrence, Prediction(weights, recurrence.states, grid[start : start + steps])

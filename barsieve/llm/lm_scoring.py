@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsieve.llm import gru
-from barsieve.llm.batches import Words, offsets_of, owners, run_sums, struct_of, text_spans
+from barsieve.llm.batches import Words, offsets_of, owners, run_sums, text_spans
 from barsieve.llm.frames import free_name, stored
 from barsieve.llm.lexicon import (
     SMOOTHING,
@@ -34,9 +34,10 @@ from barsieve.runtime import shuffle_partitions
 # Each round trains on the documents whose draw lies between two of these. Early rounds are short,
 # so that the copies agree on what their units mean before they go far apart.
 _ROUND_EDGES = (0, 1, 4, 16)
-_TEXT_BYTES_AT_ONCE = 12 << 20
+_TEXT_BYTES_AT_ONCE = 32 << 20
+_SPLIT_BYTES_AT_ONCE = 4 << 20
 _SCORES = ("n_tokens", "n_known", "unigram_score", "score")
-_PARTIAL = "n_tokens long, n_known long, log_counts double, log_rest double, rare array<string>"
+_PARTIAL = "n_tokens long, n_known long, log_counts double, rare array<string>, log_rest double"
 
 
 @dataclass(frozen=True)
@@ -88,7 +89,7 @@ def score_documents(docs: DataFrame, model: LanguageModel, local_words: int = 1
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for span in text_spans(batch, _TEXT_BYTES_AT_ONCE):
-                yield _partial_scores(tokenize(batch[span]), lexicon, weights, common.value)
+                yield _partial_scores(batch[span], lexicon, weights, common.value)
 
     partial = F.arrow_udf(score, _PARTIAL)("text").alias("partial")
     carried = F.struct("*").withField("text", F.lit(False)).alias("carried")
@@ -99,7 +100,8 @@ def score_documents(docs: DataFrame, model: LanguageModel, local_words: int = 1
     rare = scored.select("row", F.explode("rare").alias("word"))
     seen = rare.join(model.counts.hint("shuffle_hash"), "word").groupBy("row")
     gain = F.log10(1 + F.col("count") / SMOOTHING)
-    amended = scored.join(seen.agg(F.count("*").alias("n"), F.sum(gain).alias("gain")), "row", "left")
+    gains = seen.agg(F.count("*").alias("n"), F.sum(gain).alias("gain"))
+    amended = scored.join(gains, "row", "left")
     log_counts = F.col("log_counts") + F.coalesce("gain", F.lit(0))
     log_total = math.log10(lexicon.n_tokens + SMOOTHING * (lexicon.n_distinct + 1))
     scores = F.struct(
@@ -113,30 +115,44 @@ def score_documents(docs: DataFrame, model: LanguageModel, local_words: int = 1
     return unpacked.withColumns({field: F.col(name)[field] for field in _SCORES}).drop(name, "text")
 
 
-def _partial_scores(words: Words, lexicon: Lexicon, weights: gru.Weights, common: pa.Table):
-    """Per text: the sum of log10(count + 0.1), the rest of the score, and the words not common."""
-    symbols, sizes = lexicon.read(words), np.diff(words.offsets) + 1
-    log_masses = np.add.reduceat(np.log10(lexicon.mass)[symbols], offsets_of(sizes)[:-1])
-    log_rest = gru.log_likelihoods(weights, symbols, sizes) / math.log(10) - log_masses
-
+def _partial_scores(texts: pa.Array, lexicon: Lexicon, weights: gru.Weights, common: pa.Table):
+    """Per text: what `_look_up` finds, and the part of the score that needs no word's count."""
+    symbols, looked_up, log_masses = [], [], []
+    for span in text_spans(texts, _SPLIT_BYTES_AT_ONCE):
+        words = tokenize(texts[span])
+        symbols.append(lexicon.read(words))
+        looked_up.append(_look_up(words, lexicon, common))
+        starts = words.offsets[:-1] + np.arange(span.stop - span.start)
+        log_masses.append(np.add.reduceat(np.log10(lexicon.mass)[symbols[-1]], starts))
+    found = pa.concat_batches(looked_up)
+    natural = gru.log_likelihoods(weights, np.concatenate(symbols), found["n_tokens"].to_numpy())
+    log_rest = natural / math.log(10) - np.concatenate(log_masses)
+    return found.append_column("log_rest", pa.array(log_rest)).to_struct_array()
+
+
+def _look_up(words: Words, lexicon: Lexicon, common: pa.Table) -> pa.RecordBatch:
+    """Per text: its tokens, the sum of their log10(count + 0.1), and the words not ``common``."""
+    sizes = np.diff(words.offsets) + 1
     counts = np.zeros(len(words.vocabulary) + 1)
     listed_as = pc.index_in(common["word"], words.vocabulary).fill_null(len(words.vocabulary))
     counts[listed_as.to_numpy()] = common["count"].to_numpy()
     is_rare = (counts == 0)[words.codes]
     n_rare, end_mass = run_sums(is_rare, words.offsets), lexicon.mass[gru.END]
     logs = np.log10(counts + SMOOTHING)[words.codes]
-    return struct_of(
-        n_tokens=sizes,
-        n_known=sizes - n_rare - (end_mass < 1),
-        log_counts=np.bincount(owners(words.offsets), logs, len(sizes)) + math.log10(end_mass),
-        log_rest=log_rest,
-        rare=pa.ListArray.from_arrays(
-            offsets_of(n_rare), words.vocabulary.take(words.codes[is_rare])
-        ),
+    rare = words.vocabulary.take(words.codes[is_rare])
+    return pa.record_batch(
+        {
+            "n_tokens": sizes,
+            "n_known": sizes - n_rare - (end_mass < 1),
+            "log_counts": np.bincount(owners(words.offsets), logs, len(sizes)) + np.log10(end_mass),
+            "rare": pa.ListArray.from_arrays(offsets_of(n_rare), rare),
+        }
     )
 
 
-def _train_round(texts: DataFrame, lexicon: Lexicon, start: gru.Weights, rate: float) -> gru.Weights:
+def _train_round(
+    texts: DataFrame, lexicon: Lexicon, start: gru.Weights, rate: float
+) -> gru.Weights:
     """Train a copy on each partition, and average the copies by the tokens that they saw."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
