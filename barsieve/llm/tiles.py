@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsieve.llm import hyperminhash
@@ -21,6 +21,7 @@ from barsieve.runtime import materialize, shuffle_partitions
 
 # What a member weighs in a block besides its shingles, which bounds the members of a block.
 _MEMBER_WEIGHT = 1024
+_MEMBERS_PER_PROBE = 32
 _PAIRS_AT_ONCE = 1 << 14
 
 
@@ -67,13 +68,13 @@ def confirmed_links(
 
 def _seats(members: DataFrame, block_shingles: int) -> DataFrame:
     """One row per member and tile, saying whether it ``asks`` there as a probe, or ``answers``."""
-
-    def blocks(weight: Column) -> Column:
-        return F.greatest(F.ceil(F.sum(weight) / block_shingles), F.lit(1))
-
     weight = F.col("n_shingles") + _MEMBER_WEIGHT
+    probes = F.sum(F.when(F.col("probe"), weight))
+    # Each block of members gets a copy of the probes, so few probes can afford small blocks.
+    member_block = F.least(probes * _MEMBERS_PER_PROBE, F.lit(block_shingles))
     grids = members.groupBy("bucket").agg(
-        blocks(F.when(F.col("probe"), weight)).alias("height"), blocks(weight).alias("width")
+        F.ceil(probes / block_shingles).alias("height"),
+        F.ceil(F.sum(weight) / member_block).alias("width"),
     )
     placed = members.join(materialize(grids), "bucket").selectExpr(
         "*", "pmod(xxhash64(node), height) AS own_i", "pmod(xxhash64(node), width) AS own_j"
@@ -124,7 +125,8 @@ def _screen(seats: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
         return hyperminhash.may_reach(*estimate, similarity.threshold, similarity.miss_rate)
 
     tests = (
-        lambda a, b: answers[b] & (component[a] != component[b]) & (~probe[b] | (node[a] < node[b])),
+        lambda a, b: answers[b] & (component[a] != component[b]),
+        lambda a, b: ~probe[b] | (node[a] < node[b]),
         lambda a, b: similarity.reached(np.minimum(size[a], size[b]), np.maximum(size[a], size[b])),
         lambda a, b: (bands[a] == bands[b]).argmax(axis=1) >= band[a],
         plausible,
@@ -166,7 +168,8 @@ def _confirm(seats: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
             low, high = sorted((root(node), root(partner)))
             if low != high:
                 shared = np.count_nonzero(in_probe[shingles[partner]])
-                if similarity.reached(shared, len(shingles[node]) + len(shingles[partner]) - shared):
+                union = len(shingles[node]) + len(shingles[partner]) - shared
+                if similarity.reached(shared, union):
                     joined_to[high] = low
         in_probe[shingles[node]] = False
     ends = {"a": list(joined_to), "b": list(joined_to.values())}
