@@ -61,7 +61,8 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
 def keep_marked(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose `row_key` is ``kept`` in ``verdicts``, each once.
 
-    ``verdicts`` has one row per row of ``docs``. Only the exceptions are joined.
+    ``verdicts`` has one row per row of ``docs``. Only the exceptions are joined. Rows that agree in
+    id and text are taken for copies of each other, and any one of them stays.
     """
     counted = verdicts.groupBy("row_key", "kept").count()
     exceptions = materialize(counted.where("NOT kept OR count > 1"))

@@ -42,11 +42,13 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMIL
     sets = sketches.where("n_shingles > 0").groupBy("digest").agg(F.min("node").alias("set_node"))
     sets = materialize(sets)
     members = _bucket_members(sketches, sets, similarity)
-    texts = _texts(docs, sketches.join(members.select("node").distinct(), "node"))
+    in_buckets = broadcast_if_few(members.select("node").distinct())
+    candidates = stored(sketches.join(in_buckets, "node", "left_semi"), "candidates")
+    texts = _texts(docs, candidates)
 
-    near_firsts = confirmed_links(_with_firsts(members), sketches, texts, similarity)
+    near_firsts = confirmed_links(_with_firsts(members), candidates, texts, similarity)
     components = connected_components(near_firsts)
-    further = confirmed_links(_unsettled(members, components), sketches, texts, similarity)
+    further = confirmed_links(_unsettled(members, components), candidates, texts, similarity)
     components = connected_components(components.union(further))
 
     rows = sketches.join(sets, "digest", "left")
@@ -85,9 +87,11 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
         )
 
     fields = "n_shingles long, digest binary, registers binary, bands array<long>"
-    sketched = docs.select(row_key().alias("row_key"), sliced_udf(sketch, fields)("text").alias("s"))
+    sketched = docs.select(
+        row_key().alias("row_key"), sliced_udf(sketch, fields)("text").alias("sketch")
+    )
     node = F.monotonically_increasing_id().alias("node")
-    return stored(sketched.select(node, "row_key", "s.*"), "sketches")
+    return stored(sketched.select(node, "row_key", "sketch.*"), "sketches")
 
 
 def _bucket_members(sketches: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -106,7 +110,7 @@ def _texts(docs: DataFrame, candidates: DataFrame) -> DataFrame:
     """The ``text`` of each candidate ``node``, set aside so that the corpus is not read again."""
     wanted = broadcast_if_few(candidates.select("row_key", "node"))
     found = docs.select(row_key().alias("row_key"), "text").join(wanted, "row_key")
-    return stored(found.select("node", "text").dropDuplicates(["node"]), "candidates")
+    return stored(found.select("node", "text").dropDuplicates(["node"]), "texts")
 
 
 def _with_firsts(members: DataFrame) -> DataFrame:
