@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from barsieve.llm.batches import lengths, offsets_of, per_worker, sliced_udf
+from barsieve.llm.batches import lengths, offsets_of, per_worker, sliced_udf, struct_of
 from barsieve.llm.tokenizing import TextEncoder, read_definition
 
 _REMEMBERED_PAIRS = 1 << 17
@@ -101,7 +101,7 @@ class PrefixEncoder(TextEncoder):
 
     def __init__(self, definition: str) -> None:
         super().__init__(definition)
-        settings = _checked(json.loads(definition))
+        settings = json.loads(definition)
         model = settings["model"]
         word_end = model.get("end_of_word_suffix") or ""
         self._model = PrefixModel(model["vocab"], model["merges"], word_end)
@@ -154,9 +154,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     or without an id, is encoded by itself without a shuffle. Other columns pass through, except one
     that is called ``token_ids``. No rows give no rows.
     """
-    definition = read_definition(tokenizer_file)
-    _checked(json.loads(definition))
-    encoder = per_worker(docs.sparkSession, PrefixEncoder, definition)
+    encoder = per_worker(docs.sparkSession, PrefixEncoder, _supported(tokenizer_file))
     encode = sliced_udf(lambda texts: encoder().encode(texts), "array<int>")
     return docs.withColumn("token_ids", encode("text"))
 
@@ -171,12 +169,29 @@ def decode_ids(rows: DataFrame, tokenizer_file: str) -> DataFrame:
     return rows.withColumn("decoded", decode("token_ids"))
 
 
-def _checked(settings: dict) -> dict:
-    """Refuse a tokenizer whose ids this encoder would not reproduce."""
+def round_trip(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """`encode_texts` and then `decode_ids`, in one Python worker per task instead of two."""
+
+    def coders(definition: str) -> tuple[PrefixEncoder, Decoder]:
+        return PrefixEncoder(definition), Decoder(definition)
+
+    def code(texts: pa.Array) -> pa.Array:
+        encoder, decoder = both()
+        id_lists = encoder.encode(texts)
+        return struct_of(token_ids=id_lists, decoded=decoder.decode(id_lists))
+
+    both = per_worker(docs.sparkSession, coders, _supported(tokenizer_file))
+    coded = sliced_udf(code, "token_ids array<int>, decoded string")("text")
+    return docs.withColumns({name: coded[name] for name in ("token_ids", "decoded")})
+
+
+def _supported(tokenizer_file: str) -> str:
+    """The file's content, unless `PrefixEncoder` would not reproduce its ids."""
+    settings = json.loads(definition := read_definition(tokenizer_file))
     model, added = settings["model"], settings["added_tokens"]
     options = _UNSUPPORTED_TOKEN_OPTIONS + ["normalized"] * bool(settings["normalizer"])
     used = [option for option in _UNSUPPORTED_MODEL_OPTIONS if model.get(option)]
     used += [option for option in options if any(token[option] for token in added)]
     if used or "merges" not in model:
         raise ValueError(f"only plain BPE models are supported, not {used or model.get('type')}")
-    return settings
+    return definition

@@ -6,7 +6,7 @@ from itertools import cycle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsieve.llm.bpe import decode_ids, encode_texts
+from barsieve.llm.bpe import round_trip
 from barsieve.llm.exact_dedup import find_exact_duplicates
 from barsieve.llm.frames import or_empty, spread
 from barsieve.llm.html_text import extract_main_text
@@ -65,9 +65,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """How many tokens each document has, with digests of its ids and of their decoded text."""
-    tokenizer = word_tokenizer_file()
-    coded = decode_ids(encode_texts(_documents(spark, folder), tokenizer), tokenizer)
-    return coded.selectExpr(
+    return round_trip(_documents(spark, folder), word_tokenizer_file()).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(array_join(CAST(token_ids AS array<string>), ' '), 256) AS ids_sha256",

@@ -93,4 +93,5 @@ class TextEncoder:
         ids = cache[1].take(slots)
         fits = sum(part.nbytes for part in cache) <= CACHE_BYTES
         self._words, self._ids = cache if fits else (words, ids)
+        pa.default_memory_pool().release_unused()
         return ids
