@@ -9,7 +9,7 @@ An empty table passes through every stage, and texts are always used whole.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsieve.llm.bpe import decode_ids, encode_texts
+from barsieve.llm.bpe import round_trip
 from barsieve.llm.exact_dedup import drop_exact_duplicates
 from barsieve.llm.frames import spread, stored
 from barsieve.llm.mixing import mix_sources
@@ -53,8 +53,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text has no tokens. Columns that already bear these names are replaced.
     """
-    tokenizer = word_tokenizer_file()
-    coded = decode_ids(encode_texts(spread(docs, "doc_id"), tokenizer), tokenizer)
+    coded = round_trip(spread(docs, "doc_id"), word_tokenizer_file())
     return coded.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
 
 
