@@ -20,7 +20,8 @@ def trim_store(
 ) -> tuple[DataFrame, DataFrame]:
     """Trim ``signal_history`` and ``tick_log`` in ``folder`` to the rows written last.
 
-    Returns both as they are then. A missing table counts as empty, and alert flags are never lost.
+    Returns both as they are then. A missing table counts as empty. The flags that upserts have
+    stored stay, even for pairs whose ticks all go.
     """
     if min(signals, ticks) < 1:
         raise ValueError("each log must keep at least one row")

@@ -48,5 +48,5 @@ class HadoopPath:
     def move_to(self, target: "HadoopPath") -> None:
         """Rename, which makes a folder appear with all its files at once."""
         self._files.mkdirs(target._location.getParent())
-        if not self._files.rename(self._location, target._location):
+        if target.exists() or not self._files.rename(self._location, target._location):
             raise OSError(f"cannot move {self.path} to {target.path}")

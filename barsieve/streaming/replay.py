@@ -41,7 +41,7 @@ def replay(job: StreamJob, recorded: DataFrame, arrival: str, batches: int = 3)
 def replay_live(
     job: StreamJob, recorded: DataFrame, arrival: str, pauses: Mapping[int, Callable[[], None]]
 ) -> DataFrame:
-    """Like `replay`, through one query that is never restarted.
+    """Like `replay`, for a new job, through one query that is never restarted.
 
     A batch ends just before each ``arrival`` in ``pauses``, and its step runs before the next.
     """
