@@ -6,9 +6,10 @@ as it has members:
 
 1. Every member is compared with its bucket's first member, and the links are connected.
 2. Where a bucket still spans several components, those outside its largest component are compared
-   with all its members.
+   with all its members. Texts with too many shingles of their own to match any of the others are
+   left out first, so that a passage which many different texts share costs no comparisons.
 
-Any two nodes that share a bucket have then been compared, or are known to be connected.
+Any two nodes that share a bucket have then been compared, or are known to be connected or unlike.
 """
 
 import numpy as np
@@ -48,7 +49,8 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMIL
 
     near_firsts = confirmed_links(_with_firsts(members), candidates, texts, similarity)
     components = connected_components(near_firsts)
-    further = confirmed_links(_unsettled(members, components), candidates, texts, similarity)
+    unsettled = _without_loners(_unsettled(members, components), texts, similarity)
+    further = confirmed_links(unsettled, candidates, texts, similarity)
     components = connected_components(components.union(further))
 
     rows = sketches.join(sets, "digest", "left")
@@ -134,3 +136,20 @@ def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
     return unsettled.selectExpr(
         "bucket", "band", "node", "n_shingles", "component", "component != largest AS probe"
     )
+
+
+def _without_loners(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that share enough shingles with all others together to match one of them."""
+
+    def hashes(column: pa.Array) -> pa.Array:
+        sets = hyperminhash.shingle_sets(column, similarity.shingle_words)
+        return pa.ListArray.from_arrays(sets.offsets, sets.hashes.view(np.int64))
+
+    members = materialize(members)
+    shingle = F.explode_outer(sliced_udf(hashes, "array<long>")("text")).alias("shingle")
+    shingles = texts.join(members, "node", "left_semi").select("node", shingle)
+    owned = shingles.groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("n"))
+    own = owned.where("n = 1").groupBy("node").agg(F.count("*").alias("n_own"))
+    shareable = F.col("n_shingles") - F.coalesce("n_own", F.lit(0))
+    counted = members.join(own, "node", "left")
+    return counted.where(similarity.reached(shareable, F.col("n_shingles"))).drop("n_own")

@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from barsieve.llm import hyperminhash
+from barsieve.llm import hyperminhash, near_dedup
 from barsieve.llm.batches import offsets_of
 from barsieve.llm.components import connected_components
 from barsieve.llm.near_dedup import drop_near_duplicates, find_near_duplicates
@@ -85,6 +85,21 @@ def test_groups_equal_those_of_all_pairs(docs, percent, block):
     assert sorted(found.drop("row_key").collect()) == by_all_pairs(rows, percent)
 
 
+def test_a_shared_passage_leaves_only_true_copies_to_compare(docs, monkeypatch):
+    rows = [(n, f"{prose(0, 150)} {prose(n, 45)}") for n in range(1, 400)]
+    rows.append((400, f"{rows[-1][1]} and more"))
+    compared, confirm = [], near_dedup.confirmed_links
+
+    def spy(members, *rest):
+        compared.append(members.select("node").distinct().count())
+        return confirm(members, *rest)
+
+    monkeypatch.setattr(near_dedup, "confirmed_links", spy)
+    dropped = find_near_duplicates(docs(rows)).where("NOT kept")
+    assert dropped.select("doc_id", "component_id").collect() == [(400, 399)]
+    assert compared[0] > 300 and compared[1] <= 2
+
+
 def test_one_row_stays_of_repeats_and_null_ids(docs):
     text, other = prose(1, 200), prose(2, 200)
     stay = [(7, text), (None, other), (8, None), (9, None), (7, "same id")]
