@@ -1,6 +1,6 @@
 """Work on Arrow batches of text inside tasks, a bounded slice at a time."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 21
 _ROW_BYTES = 1024
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Words(NamedTuple):
@@ -75,6 +76,28 @@ def text_spans(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     return spans(lengths(texts) + _ROW_BYTES, limit)
 
 
+def slice_groups(batches: Iterable[pa.Array], limit: int) -> Iterator[list[pa.Array]]:
+    """Slices of texts in groups of about ``limit`` bytes, however the batches were cut."""
+    group, size = [], 0
+    for texts in (batch[span] for batch in batches for span in text_spans(batch, 2 * SLICE_BYTES)):
+        group.append(texts)
+        size += lengths(texts).sum() + len(texts) * _ROW_BYTES
+        if size >= limit:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python a few slices at a time, unless the session has its own setting.
+
+    By default a batch may be 64 MB, which is buffered several times outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 2 * SLICE_BYTES)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser: a one-to-one mix of unsigned 64-bit numbers."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 from barsieve.llm.batches import lengths, offsets_of, per_worker, sliced_udf, struct_of
 from barsieve.llm.tokenizing import TextEncoder, read_definition
 
-_REMEMBERED_PAIRS = 1 << 17
+_REMEMBERED_PAIRS = 1 << 16
 # A character that ends a word is a symbol of its own, written as a private-use code point.
 _FIRST_FINAL_SYMBOL = 0xF0000
 _UNSUPPORTED_MODEL_OPTIONS = (
@@ -100,8 +100,8 @@ class PrefixEncoder(TextEncoder):
     """Encodes with a `PrefixModel`. The library only normalises and splits as the file says."""
 
     def __init__(self, definition: str) -> None:
-        super().__init__(definition)
         settings = json.loads(definition)
+        super().__init__(_without_model(settings))
         model = settings["model"]
         word_end = model.get("end_of_word_suffix") or ""
         self._model = PrefixModel(model["vocab"], model["merges"], word_end)
@@ -127,10 +127,11 @@ class Decoder:
     """Turns ids back into text, special tokens included."""
 
     def __init__(self, definition: str) -> None:
-        tokenizer = Tokenizer.from_str(definition)
-        size = max(tokenizer.get_vocab().values()) + 1
-        self._tokens = pa.array(map(tokenizer.id_to_token, range(size)), pa.string())
-        self._finish = tokenizer.decoder
+        settings = json.loads(definition)
+        texts = {token: text for text, token in settings["model"]["vocab"].items()}
+        texts |= {token["id"]: token["content"] for token in settings["added_tokens"]}
+        self._tokens = pa.array(map(texts.get, range(max(texts) + 1)), pa.string())
+        self._finish = Tokenizer.from_str(_without_model(settings)).decoder
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         """Without a decoder in the file, the text is the tokens joined by spaces."""
@@ -185,6 +186,11 @@ def round_trip(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     return docs.withColumns({name: coded[name] for name in ("token_ids", "decoded")})
 
 
+def _without_model(settings: dict) -> str:
+    """A definition with only the steps before and after the model, which takes little memory."""
+    return json.dumps(settings | {"model": {"type": "BPE", "vocab": {}, "merges": []}})
+
+
 def _supported(tokenizer_file: str) -> str:
     """The file's content, unless `PrefixEncoder` would not reproduce its ids."""
     settings = json.loads(definition := read_definition(tokenizer_file))

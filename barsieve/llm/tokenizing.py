@@ -89,9 +89,10 @@ class TextEncoder:
         fresh = words.filter(slots < 0)
         slots[slots < 0] = len(self._words) + np.arange(len(fresh))
         fresh_ids = pa.array(map(self._encode_word, fresh.to_pylist()), ID_LISTS)
-        cache = pa.concat_arrays([self._words, fresh]), pa.concat_arrays([self._ids, fresh_ids])
-        ids = cache[1].take(slots)
-        fits = sum(part.nbytes for part in cache) <= CACHE_BYTES
-        self._words, self._ids = cache if fits else (words, ids)
+        self._words = pa.concat_arrays([self._words, fresh])
+        self._ids = pa.concat_arrays([self._ids, fresh_ids])
+        ids = self._ids.take(slots)
+        if self._words.nbytes + self._ids.nbytes > CACHE_BYTES:
+            self._words, self._ids = words, ids
         pa.default_memory_pool().release_unused()
         return ids
