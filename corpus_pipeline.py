@@ -9,6 +9,7 @@ An empty table passes through every stage, and texts are always used whole.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barsieve.llm.batches import use_small_batches
 from barsieve.llm.bpe import round_trip
 from barsieve.llm.exact_dedup import drop_exact_duplicates
 from barsieve.llm.frames import spread, stored
@@ -18,18 +19,24 @@ from barsieve.llm.quality import filter_quality, learn_quality_rules
 from barsieve.llm.queries import MIX_OPTIONS, mix_weights, read_table, word_tokenizer_file
 
 
+def _prepared(docs: DataFrame) -> DataFrame:
+    """The shuffles of a run fill the executors' heaps, which leaves Python little room beside."""
+    use_small_batches(docs.sparkSession)
+    return spread(docs, "doc_id")
+
+
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the base test or the rules learned from ``labels`` reject.
 
     Null and empty texts go. Repeated rows and rows without an id are judged like any other.
     """
-    docs = spread(docs, "doc_id")
+    docs = _prepared(docs)
     return filter_quality(docs, learn_quality_rules(docs, read_table(spark, sf_dir, "labels")))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row per text, that with the largest id. A null text equals the empty one."""
-    return drop_exact_duplicates(spread(docs, "doc_id"))
+    return drop_exact_duplicates(_prepared(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +44,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Texts without words are linked with nothing, and a repeated row stays once.
     """
-    return drop_near_duplicates(spread(docs, "doc_id"))
+    return drop_near_duplicates(_prepared(docs))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,7 +52,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     The null source is a source, and texts without words come along with whole epochs.
     """
-    return mix_sources(spread(docs, "doc_id"), mix_weights(docs), **MIX_OPTIONS)
+    return mix_sources(_prepared(docs), mix_weights(docs), **MIX_OPTIONS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +60,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text has no tokens. Columns that already bear these names are replaced.
     """
-    coded = round_trip(spread(docs, "doc_id"), word_tokenizer_file())
+    coded = round_trip(_prepared(docs), word_tokenizer_file())
     return coded.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
 
 
