@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsieve.llm import gru
-from barsieve.llm.batches import Words, offsets_of, owners, run_sums, text_spans
+from barsieve.llm.batches import Words, offsets_of, owners, run_sums, slice_groups
 from barsieve.llm.frames import free_name, stored
 from barsieve.llm.lexicon import (
     SMOOTHING,
@@ -34,8 +34,7 @@ from barsieve.runtime import shuffle_partitions
 # Each round trains on the documents whose draw lies between two of these. Early rounds are short,
 # so that the copies agree on what their units mean before they go far apart.
 _ROUND_EDGES = (0, 1, 4, 16)
-_TEXT_BYTES_AT_ONCE = 32 << 20
-_SPLIT_BYTES_AT_ONCE = 4 << 20
+_TEXT_BYTES_AT_ONCE = 48 << 20
 _SCORES = ("n_tokens", "n_known", "unigram_score", "score")
 _PARTIAL = "n_tokens long, n_known long, log_counts double, rare array<string>, log_rest double"
 
@@ -87,9 +86,8 @@ def score_documents(docs: DataFrame, model: LanguageModel, local_words: int = 1
     common = docs.sparkSession.sparkContext.broadcast(common_words(model.counts, local_words))
 
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for span in text_spans(batch, _TEXT_BYTES_AT_ONCE):
-                yield _partial_scores(batch[span], lexicon, weights, common.value)
+        for slices in slice_groups(batches, _TEXT_BYTES_AT_ONCE):
+            yield _partial_scores(slices, lexicon, weights, common.value)
 
     partial = F.arrow_udf(score, _PARTIAL)("text").alias("partial")
     carried = F.struct("*").withField("text", F.lit(False)).alias("carried")
@@ -115,14 +113,13 @@ def score_documents(docs: DataFrame, model: LanguageModel, local_words: int = 1
     return unpacked.withColumns({field: F.col(name)[field] for field in _SCORES}).drop(name, "text")
 
 
-def _partial_scores(texts: pa.Array, lexicon: Lexicon, weights: gru.Weights, common: pa.Table):
+def _partial_scores(slices: list, lexicon: Lexicon, weights: gru.Weights, common: pa.Table):
     """Per text: what `_look_up` finds, and the part of the score that needs no word's count."""
     symbols, looked_up, log_masses = [], [], []
-    for span in text_spans(texts, _SPLIT_BYTES_AT_ONCE):
-        words = tokenize(texts[span])
+    for words in map(tokenize, slices):
         symbols.append(lexicon.read(words))
         looked_up.append(_look_up(words, lexicon, common))
-        starts = words.offsets[:-1] + np.arange(span.stop - span.start)
+        starts = words.offsets[:-1] + np.arange(len(words.offsets) - 1)
         log_masses.append(np.add.reduceat(np.log10(lexicon.mass)[symbols[-1]], starts))
     found = pa.concat_batches(looked_up)
     natural = gru.log_likelihoods(weights, np.concatenate(symbols), found["n_tokens"].to_numpy())
@@ -157,8 +154,8 @@ def _train_round(
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trainer, n_tokens = gru.Trainer(start, rate), 0
-        for column in (batch["text"] for batch in batches if len(batch)):
-            parts = [lexicon.read(tokenize(column[span])) for span in text_spans(column)]
+        for slices in slice_groups((batch["text"] for batch in batches), _TEXT_BYTES_AT_ONCE):
+            parts = [lexicon.read(tokenize(column)) for column in slices]
             trainer.learn(np.concatenate(parts))
             n_tokens += sum(map(len, parts))
         if n_tokens:

@@ -87,7 +87,7 @@ def test_odd_rows_get_exact_counts_and_whole_text_scores(docs):
         unigram = np.log10((found + 0.1) / total).sum()
         expected.append((doc_id, len(found), int((found > 0).sum()), unigram, score))
     for row, wanted in zip(in_any_order(rows), in_any_order(expected), strict=True):
-        assert row == pytest.approx(wanted, rel=1e-5)
+        assert row[:3] == wanted[:3] and row[3:] == pytest.approx(wanted[3:], rel=1e-5)
 
 
 def test_word_order_is_learned_for_held_out_texts(docs):
