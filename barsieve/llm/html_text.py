@@ -41,7 +41,9 @@ _COMMAS = ",،、，"
 
 # What a paragraph's container gets of its points, then the container's parent, and so on.
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
-_ARTICLE_BONUS = 25
+# A container that calls itself content has its points weighted, and an ``article`` gets some more.
+_CLAIM_WEIGHT = 1.5
+_ARTICLE_POINTS = 10
 # The share of the best score that makes a similar sibling, or any other, part of the article.
 _SIMILAR_SIBLING_SHARE = 0.2
 _OTHER_SIBLING_SHARE = 0.5
@@ -80,17 +82,12 @@ def main_text(html: str) -> str:
     def link_density(element: Element) -> float:
         return links[element] / max(chars[element], 1)
 
-    scores = {
-        element: (points + _ARTICLE_BONUS * _claims_article(element)) * (1 - link_density(element))
-        for element, points in _points(blocks, chars).items()
-    }
+    points = _points(blocks, chars)
+    scores = {element: points[element] * (1 - link_density(element)) for element in points}
     best, top_score = _whole_article(max(scores, key=scores.get), chars), max(*scores.values(), 1)
-    titles = _subtree_sums(page, ((b.box, len(b.text)) for b in blocks if b.box.tag == "h1"))
     siblings = [e for e in page.elements if e.parent is best.parent and link_density(e) < 0.25]
-    before = siblings[: siblings.index(best)] if best in siblings else []
-    heading = [] if titles[best] else [e for e in before if titles[e]][-1:]
-    chosen = {best, *heading}
-    chosen |= {e for e in siblings if _continues(e, best, scores.get(e, 0) / top_score)}
+    chosen = {e for e in siblings if _continues(e, best, scores.get(e, 0) / top_score)}
+    chosen |= {best, *_separate_title(page, best, siblings)}
     n_links = _subtree_sums(page, ((e, 1) for e in page.elements if e.tag == "a"))
 
     def is_menu(element: Element) -> bool:
@@ -151,6 +148,9 @@ def _points(blocks: list[_Block], chars: Counter) -> Counter:
             if container.parent is None:
                 break
             container = container.parent.box
+    for container in filter(_claims_article, points):
+        points[container] *= _CLAIM_WEIGHT
+        points[container] += _ARTICLE_POINTS * (container.tag == "article")
     return points
 
 
@@ -166,6 +166,14 @@ def _whole_article(best: Element, chars: Counter) -> Element:
     return best
 
 
+def _separate_title(page: Page, best: Element, siblings: list[Element]) -> list[Element]:
+    """The nearest earlier sibling that holds a title, if the best container has none."""
+    titles = _subtree_sums(page, ((e, 1) for e in page.elements if e.tag == "h1"))
+    if titles[best] or best not in siblings:
+        return []
+    return [sibling for sibling in siblings[: siblings.index(best)] if titles[sibling]][-1:]
+
+
 def _continues(sibling: Element, best: Element, relative_score: float) -> bool:
     """Whether a sibling of the best container belongs to the same article."""
     if best.tag in ("article", "main"):

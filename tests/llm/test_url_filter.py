@@ -36,7 +36,8 @@ def test_the_longest_fitting_rule_wins(judge):
         "example.net/": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
-    odd = [("block", "tie.test", None), ("allow", "TIE.test", ""), ("block", None, "/"), (None, "org", "")]
+    odd = [("block", "tie.test", None), ("allow", "TIE.test", "")]
+    odd += [("block", None, "/"), (None, "org", "")]
     rows = judge([(None, url, None) for url in expected] * 2, [*URL_RULES, *odd])
     found = [(row.url, row.host, row.path, row.rule, row.verdict) for row in rows]
     assert in_any_order(found) == in_any_order([(url, *rest) for url, rest in expected.items()] * 2)
