@@ -13,7 +13,7 @@ window to window and cleared after each `END`; gradients stop at the edge of a w
 
 import heapq
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 
@@ -24,7 +24,9 @@ WINDOW = 16
 
 Weights = dict[str, np.ndarray]
 
-_MOST_LANES = 256
+# Enough lanes to outweigh the cost of a NumPy call, and few enough for a step to stay in cache.
+_MOST_LANES = 464
+_SCORED_AT_ONCE = 1 << 13
 _LEAST_UPDATES = 128
 _LEAST_LANES = 8
 _PADDING = -1
@@ -64,18 +66,19 @@ class Recurrence:
             for rows in (3 * size + 1, 2 * size, size, size)
         )
         self._stacks[:, 2 * size] = 1
-        self._starts = [np.flatnonzero(symbols == END) for symbols in inputs]
-        halved = weights["gates"] / 2
+        self._starts = [is_start.nonzero()[0] for is_start in inputs == END]
+        halved = weights["gates"].reshape(2, size, -1) / 2
         for step, (stack, gates) in enumerate(zip(self._stacks, self._gates, strict=True)):
             before, candidate = stack[:size], self._candidates[step]
             before[:] = state
             before[:, self._starts[step]] = 0
             weights["embedding"].take(self._inputs[step], 1, stack[size : 2 * size], "wrap")
-            np.tanh(halved @ stack[:-size], out=gates)
+            np.matmul(halved, stack[:-size], out=gates.reshape(2, size, lanes))
+            np.tanh(gates, out=gates)
             gates += 1
             gates *= 0.5
             np.multiply(gates[size:], before, out=stack[-size:])
-            np.tanh(weights["candidate"] @ stack[size:], out=candidate)
+            np.tanh(np.matmul(weights["candidate"], stack[size:], out=candidate), out=candidate)
             state = np.subtract(before, candidate, out=self.states[step])
             state *= gates[:size]
             state += candidate
@@ -83,24 +86,33 @@ class Recurrence:
     def gradients(self, by_state: np.ndarray) -> Weights:
         """Backpropagate through the window, from the loss's gradient by each state."""
         weights, (steps, size, lanes) = self._weights, by_state.shape
+        # Rows of ``by_layers``: update gate, reset gate and candidate, before their squashing.
+        by_layers = np.empty((3 * size, lanes), by_state.dtype)
+        by_update, by_reset, by_candidate = by_layers.reshape(3, size, lanes)
+        to_state = weights["gates"][:, :size].T.copy()
+        to_reset_state = weights["candidate"][:, -size:].T.copy()
+        to_input = np.hstack([weights["gates"].T[size:-1], weights["candidate"].T[:size]]).copy()
         found = {name: np.zeros_like(weights[name]) for name in ("gates", "candidate")}
-        by_input = np.empty((size, steps, lanes), by_state.dtype)
-        by_gates, total = np.empty_like(self._gates[0]), np.zeros_like(self.states[0])
+        by_input, total = np.empty((size, steps, lanes), by_state.dtype), np.zeros_like(by_update)
         for step in reversed(range(steps)):
             stack, gates, candidate = self._stacks[step], self._gates[step], self._candidates[step]
-            total += by_state[step]
-            renewed = total - total * gates[:size]
-            by_candidate = renewed - renewed * candidate * candidate
-            by_upper = weights["candidate"].T @ by_candidate
-            recalled = by_upper[-size:] * gates[size:]
-            np.multiply(renewed, self.states[step] - candidate, out=by_gates[:size])
-            np.multiply(by_upper[-size:] - recalled, stack[-size:], out=by_gates[size:])
-            by_lower = weights["gates"].T @ by_gates
-            np.add(by_upper[:size], by_lower[size:-1], out=by_input[:, step])
-            found["candidate"] += by_candidate @ stack[size:].T
-            found["gates"] += by_gates @ stack[:-size].T
-            total += recalled - renewed + by_lower[:size]
+            renewed = total + by_state[step]
+            np.multiply(renewed, gates[:size], out=total)
+            renewed -= total
+            np.subtract(self.states[step], candidate, out=by_update)
+            by_update *= renewed
+            np.subtract(1, np.square(candidate, out=by_candidate), out=by_candidate)
+            by_candidate *= renewed
+            np.matmul(to_reset_state, by_candidate, out=by_reset)
+            recalled = np.multiply(by_reset, gates[size:], out=renewed)
+            by_reset -= recalled
+            by_reset *= stack[-size:]
+            total += recalled
+            total += to_state @ by_layers[:-size]
             total[:, self._starts[step]] = 0
+            np.matmul(to_input, by_layers, out=by_input[:, step])
+            found["gates"] += by_layers[:-size] @ stack[:-size].T
+            found["candidate"] += by_candidate @ stack[size:].T
 
         symbols, table = self._inputs.ravel(), weights["embedding"]
         by_table = [np.bincount(symbols, unit.ravel(), table.shape[1]) for unit in by_input]
@@ -121,7 +133,7 @@ class Prediction:
         with_one[..., :-1] = states.mT
         self._states = with_one.reshape(len(symbols), -1).take(self._order, axis=0)
         edges = run_offsets(self._class).tolist()
-        self._runs = [(self._class[start], slice(start, stop)) for start, stop in pairwise(edges)]
+        self._runs = list(zip(self._class[edges[:-1]].tolist(), starmap(slice, pairwise(edges))))
 
         classes = weights["class"] @ self._states.T
         members = np.empty((weights["member"].shape[1], len(self._order)), states.dtype)
@@ -210,9 +222,9 @@ def log_likelihoods(weights: Weights, symbols: np.ndarray, sizes: np.ndarray) ->
 
 
 def _windows(weights: Weights, grid: np.ndarray, scoring: bool = False) -> Iterator[tuple]:
-    """Run over a grid of steps by lanes. Scoring needs no gradients, so few lanes go further."""
+    """Run over a grid of steps by lanes. Scoring needs no gradients, so it takes long windows."""
     lanes = grid.shape[1]
-    steps = WINDOW * (_MOST_LANES // lanes if scoring else 1)
+    steps = _SCORED_AT_ONCE // lanes if scoring else WINDOW
     inputs = np.maximum(np.pad(grid[:-1], ((1, 0), (0, 0)), constant_values=END), END)
     state = np.zeros((len(weights["embedding"]), lanes), weights["embedding"].dtype)
     for start in range(0, len(grid), steps):
