@@ -80,6 +80,8 @@ def slice_groups(batches: Iterable[pa.Array], limit: int) -> Iterator[list[pa.Ar
     """Slices of texts in groups of about ``limit`` bytes, however the batches were cut."""
     group, size = [], 0
     for texts in (batch[span] for batch in batches for span in text_spans(batch, 2 * SLICE_BYTES)):
+        if not group:
+            pa.default_memory_pool().release_unused()
         group.append(texts)
         size += lengths(texts).sum() + len(texts) * _ROW_BYTES
         if size >= limit:

@@ -6,6 +6,7 @@ from itertools import cycle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barsieve.llm.batches import use_small_batches
 from barsieve.llm.bpe import round_trip
 from barsieve.llm.exact_dedup import find_exact_duplicates
 from barsieve.llm.frames import or_empty, spread
@@ -83,6 +84,7 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def lm_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's log10 probability under a model that a tenth of them is held out from."""
+    use_small_batches(spark)
     held_out = F.crc32(or_empty(F.col("doc_id").cast("string"))) % 10 == 0
     docs = _documents(spark, folder).select("doc_id", "text", held_out.alias("held_out"))
     model = train_language_model(docs.where("NOT held_out"))
