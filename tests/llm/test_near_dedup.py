@@ -11,6 +11,7 @@ from barsieve.llm.batches import offsets_of
 from barsieve.llm.components import connected_components
 from barsieve.llm.near_dedup import drop_near_duplicates, find_near_duplicates
 from barsieve.llm.tiles import Similarity
+from barsieve.operators import joins
 from tests.llm.made_up_text import AWKWARD, in_any_order, lower_split, prose, words
 
 
@@ -100,15 +101,31 @@ def test_a_shared_passage_leaves_only_true_copies_to_compare(docs, monkeypatch):
     assert compared[0] > 300 and compared[1] <= 2
 
 
-def test_one_row_stays_of_repeats_and_null_ids(docs):
+@pytest.mark.parametrize("broadcast_rows", [1000, 0], ids=["broadcast", "shuffled"])
+def test_one_row_stays_of_repeats_and_null_ids(docs, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
     text, other = prose(1, 200), prose(2, 200)
     stay = [(7, text), (None, other), (8, None), (9, None), (7, "same id")]
     corpus = docs([*stay, (7, text), (None, f"{text} x"), (None, other)], clash="node row_key kept")
     kept = drop_near_duplicates(corpus).collect()
     assert in_any_order(kept) == in_any_order((*row, *["extra"] * 3) for row in stay)
+
+
+def test_no_rows_give_no_rows(docs):
     assert drop_near_duplicates(docs([])).collect() == []
 
 
+def test_a_third_of_the_rows_in_one_group_needs_no_broadcast(docs, monkeypatch, configure):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    chance = random.Random(0)
+    texts = [edited(words(1, 120), chance, chance.randrange(5)) for _ in range(100)]
+    texts += [edited(words(2 + n // 2, 120), chance, n % 3) for n in range(200)]
+    rows = list(enumerate(map(" ".join, chance.sample(texts, len(texts)))))
+    found = find_near_duplicates(docs(rows), Similarity(block_shingles=20_000))
+    assert sorted(found.drop("row_key").collect()) == by_all_pairs(rows, 80)
+
+
 def test_components_of_a_long_path_a_hub_and_odd_edges(frame):
     path = random.Random(0).sample(range(200), 200)
     spokes = range(500, 900)
