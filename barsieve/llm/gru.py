@@ -84,15 +84,19 @@ class Recurrence:
             state += candidate
 
     def gradients(self, by_state: np.ndarray) -> Weights:
-        """Backpropagate through the window, from the loss's gradient by each state."""
+        """Backpropagate through the window, from the loss's gradient by each state.
+
+        Products are taken layer by layer, as BLAS multiplies small matrices without repacking them.
+        """
         weights, (steps, size, lanes) = self._weights, by_state.shape
-        # Rows of ``by_layers``: update gate, reset gate and candidate, before their squashing.
-        by_layers = np.empty((3 * size, lanes), by_state.dtype)
-        by_update, by_reset, by_candidate = by_layers.reshape(3, size, lanes)
+        # The layers are update gate, reset gate and candidate, before their squashing.
+        by_update, by_reset, by_candidate = by_layers = np.empty((3, size, lanes), by_state.dtype)
+        by_gates = by_layers[:2].reshape(-1, lanes)
         to_state = weights["gates"][:, :size].T.copy()
         to_reset_state = weights["candidate"][:, -size:].T.copy()
-        to_input = np.hstack([weights["gates"].T[size:-1], weights["candidate"].T[:size]]).copy()
-        found = {name: np.zeros_like(weights[name]) for name in ("gates", "candidate")}
+        gates_to_input = weights["gates"][:, size:-1].T.copy()
+        candidate_to_input = weights["candidate"][:, :size].T.copy()
+        of_state, of_input = (np.zeros((3, size, n), by_state.dtype) for n in (size, size + 1))
         by_input, total = np.empty((size, steps, lanes), by_state.dtype), np.zeros_like(by_update)
         for step in reversed(range(steps)):
             stack, gates, candidate = self._stacks[step], self._gates[step], self._candidates[step]
@@ -108,15 +112,20 @@ class Recurrence:
             by_reset -= recalled
             by_reset *= stack[-size:]
             total += recalled
-            total += to_state @ by_layers[:-size]
+            total += to_state @ by_gates
             total[:, self._starts[step]] = 0
-            np.matmul(to_input, by_layers, out=by_input[:, step])
-            found["gates"] += by_layers[:-size] @ stack[:-size].T
-            found["candidate"] += by_candidate @ stack[size:].T
+            np.add(gates_to_input @ by_gates, candidate_to_input @ by_candidate, by_input[:, step])
+            of_state[:2] += by_layers[:2] @ stack[:size].T
+            of_state[2] += by_candidate @ stack[-size:].T
+            of_input += by_layers @ stack[size:-size].T
 
         symbols, table = self._inputs.ravel(), weights["embedding"]
         by_table = [np.bincount(symbols, unit.ravel(), table.shape[1]) for unit in by_input]
-        return found | {"embedding": np.array(by_table, table.dtype)}
+        return {
+            "embedding": np.array(by_table, table.dtype),
+            "gates": np.dstack([of_state[:2], of_input[:2]]).reshape(2 * size, -1),
+            "candidate": np.hstack([of_input[2], of_state[2]]),
+        }
 
 
 class Prediction:
