@@ -9,18 +9,30 @@ from pyspark.sql import functions as F
 from barsieve.llm.batches import use_small_batches
 from barsieve.llm.bpe import round_trip
 from barsieve.llm.exact_dedup import find_exact_duplicates
+from barsieve.llm.filter_audit import audit_filters, profile_texts
 from barsieve.llm.frames import or_empty, spread
 from barsieve.llm.html_text import extract_main_text
 from barsieve.llm.lm_scoring import score_documents, train_language_model
 from barsieve.llm.mixing import plan_mix
 from barsieve.llm.near_dedup import find_near_duplicates
+from barsieve.llm.packing import cut_documents, pack_pieces
 from barsieve.llm.quality import judge_quality, learn_quality_rules
 from barsieve.llm.tiles import Similarity
 from barsieve.llm.token_store import read_documents, write_token_store
 from barsieve.llm.url_filter import RULES_SCHEMA, judge_urls
+from barsieve.operators.joins import join_per_key
 from barsieve.runtime import small_table, work_folder
 
 END_ID = 2
+SEQUENCE_TOKENS = 1024
+# The conditions under which a document fails each audited filter.
+AUDITED_FILTERS = {
+    "A": "n_words < 200",
+    "B": "100 * n_distinct_words < 50 * n_words",
+    "C": "100 * n_capitals > 2 * n_code_points",
+    "D": "has_symbol",
+    "E": "is_copy",
+}
 MIX_WEIGHTS = (3, 1, 2)
 MIX_OPTIONS = {"budget_share": 1.5, "max_epochs": 2}
 URL_RULES = (
@@ -41,6 +53,11 @@ def word_tokenizer_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def byte_tokenizer_file(folder: str | None = None) -> str:
+    """Like `word_tokenizer_file`, for the byte-level BPE file."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def mix_weights(docs: DataFrame) -> dict[str | None, int]:
     """`MIX_WEIGHTS` dealt round to the sources in code point order, with the null source last."""
     names = [row.source for row in docs.select("source").distinct().collect()]
@@ -126,5 +143,27 @@ def html_extraction(spark: SparkSession, folder: str) -> DataFrame:
     return pages.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
 
 
+def filter_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source, what five filters remove and which labelled texts they cost, in every order."""
+    has_symbol = F.col("text").rlike("[#$%&*|]").alias("has_symbol")
+    docs = profile_texts(_documents(spark, folder).select("doc_id", "text", "source", has_symbol))
+    verdicts = F.expr("bool_or(quality = 1) AS good"), F.expr("bool_or(toxic = 1) AS toxic")
+    labels = read_table(spark, folder, "labels").groupBy("doc_id").agg(*verdicts)
+    return audit_filters(
+        join_per_key(docs, labels, ["doc_id"], "left"),
+        {name: F.expr(condition) for name, condition in AUDITED_FILTERS.items()},
+        part=F.col("source"),
+        losses={"good_lost": F.col("good"), "toxic_lost": F.col("toxic")},
+    )
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every document, or piece of a long one, in sequences of 1,024 tokens."""
+    docs = _documents(spark, folder).select("doc_id", "text")
+    pieces = cut_documents(docs, byte_tokenizer_file(), SEQUENCE_TOKENS, END_ID)
+    digests = pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
+    return pack_pieces(digests, SEQUENCE_TOKENS)
+
+
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spread(read_table(spark, folder, "documents"), "doc_id")

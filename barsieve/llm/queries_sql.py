@@ -41,3 +41,41 @@ SELECT page_id, host, path, arg_max(domain || prefix, length(domain || prefix))
 FROM parts LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
 GROUP BY ALL
 """
+
+FILTER_STEPS = f"""
+WITH texts AS (
+    SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS body, {_WORDS} AS words
+    FROM documents
+), judged AS (
+    SELECT part, quality = 1 AS good, toxic = 1 AS is_toxic, concat(
+               if(len(words) < 200, 'A', ''),
+               if(100 * list_unique(words) < 50 * len(words), 'B', ''),
+               if(100 * len(regexp_extract_all(body, '[A-Z]')) > 2 * length(body), 'C', ''),
+               if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+               if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')) AS fails
+    FROM texts LEFT JOIN labels USING (doc_id)
+), letters AS (
+    SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS x
+), steps AS (
+    SELECT a.x || b.x || c.x || d.x || e.x AS filter_order, step::INT AS step,
+           filter_order[step] AS letter
+    FROM letters a, letters b, letters c, letters d, letters e, range(1, 6) t(step)
+    WHERE list_unique([a.x, b.x, c.x, d.x, e.x]) = 5
+), fates AS (
+    SELECT *, contains(fails, letter) AS failing,
+           translate(fails, left(filter_order, step - 1), '') = fails AS arrives
+    FROM judged, steps
+), counted AS (
+    SELECT part, filter_order, step, letter,
+           count(*) FILTER (arrives AND NOT failing) AS kept,
+           count(*) FILTER (arrives AND failing) AS removed,
+           count(*) FILTER (failing AND NOT arrives) AS redundant,
+           count(*) FILTER (fails = letter) AS unique_fails,
+           count(*) FILTER (arrives AND failing AND good) AS good_lost,
+           count(*) FILTER (arrives AND failing AND is_toxic) AS toxic_lost
+    FROM fates GROUP BY ALL
+)
+SELECT * EXCLUDE letter, letter AS "filter",
+       sum(removed) OVER (PARTITION BY part, letter)::BIGINT AS shapley
+FROM counted
+"""

@@ -16,6 +16,7 @@ from barsieve.llm import queries, queries_sql
 from tests.brute_force.tables import ordered, table
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.test_near_dedup import by_all_pairs
+from tests.llm.test_packing import count_sequences, plain_pieces
 from tests.llm.test_quality import BASE, counted
 
 
@@ -30,7 +31,7 @@ def sql(sample_data, texts):
     held_out = [zlib.crc32(str(doc_id).encode()) % 10 == 0 for doc_id in texts]
     with duckdb.connect() as connection:
         connection.register("folds", pa.table({"doc_id": list(texts), "held_out": held_out}))
-        for name in ("documents", "pages"):
+        for name in ("documents", "labels", "pages"):
             connection.execute(f"CREATE VIEW {name} AS FROM '{sample_data}/{name}.parquet'")
         yield lambda statement: pa.table(connection.sql(statement)).to_pylist()
 
@@ -98,3 +99,14 @@ def test_html_extraction(spark, sample_data):
         text = "\n".join(filter(None, blocks))
         expected.append(page | {"text": text, "n_chars": len(text)})
     assert_same_rows(queries.html_extraction(spark, sample_data), expected)
+
+
+def test_filter_audit(spark, sample_data, sql):
+    assert_same_rows(queries.filter_audit(spark, sample_data), sql(queries_sql.FILTER_STEPS))
+
+
+def test_packed_pieces(spark, sample_data, texts, byte_tokenizer_file):
+    packed = queries.packed_pieces(spark, sample_data).collect()
+    pieces = plain_pieces(texts.items(), byte_tokenizer_file, 1024)
+    assert sorted(row[:5] for row in packed) == [(*row[:4], zlib.crc32(row[4])) for row in pieces]
+    assert count_sequences(packed, 1024) <= 1.01 * sum(row.length for row in packed) / 1024 + 1
