@@ -4,7 +4,8 @@ A source is taken whole as often as its target allows. The rest of the target is
 problem, which is solved on the counts of documents by exact length, never on the documents.
 """
 
-from collections.abc import Mapping
+import math
+from collections.abc import Iterator, Mapping
 from fractions import Fraction
 
 import numpy as np
@@ -12,11 +13,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barsieve.llm.frames import free_name, word_count
+from barsieve.llm.frames import free_name, stored, word_count
+from barsieve.operators.joins import broadcast_if_few
+from barsieve.operators.ranking import number_rows
 from barsieve.runtime import materialize, shuffle_partitions, small_table
 
-# The knapsack is given an ever larger part of a budget that it cannot meet, up to this many tokens.
-_WIDEST_KNAPSACK = 1 << 22
+_KIND = ["source", "size"]
 
 
 def source_targets(
@@ -33,55 +35,67 @@ def source_targets(
     return targets
 
 
-def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int = 0) -> np.ndarray:
-    """How many documents of each length to take so that they add up to ``budget``, or nearest it.
+def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: float, seed: int = 0) -> np.ndarray:
+    """How many documents of each length to take so that their sum is as near ``budget`` as any.
 
-    ``lengths`` are positive and ascending. Most of the budget is filled with an equal share of
-    every length, which keeps the mix of short and long texts; a knapsack fills what remains.
+    ``lengths`` are positive and ascending. An equal share of every length comes within a document
+    of the budget, and keeps the mix of short and long texts. A knapsack then closes the gap by
+    adding and removing documents, in a table that is widened until nothing nearer can exist. Some
+    nearest choice differs in at most twice as many documents as the longest has tokens, so the
+    table never grows with the number of documents.
     """
-    random = np.random.default_rng(seed)
-    unit = int(np.gcd.reduce(lengths))
-    lengths, budget = lengths // unit, (2 * budget + unit - 1) // (2 * unit)
-    order, reserve = random.permutation(len(lengths)), 2 * int(lengths[-1])
+    random, unit = np.random.default_rng(seed), int(np.gcd.reduce(lengths))
+    lengths = lengths // unit
+    total, longest = int(lengths @ counts), int(lengths[-1])
+    goal = min(Fraction(budget) / unit, total)
+    shares = np.floor(np.cumsum(counts) * float(goal / total) + random.random())
+    take = np.minimum(np.diff(shares, prepend=0).astype(int), counts)
+    gap, order = goal - int(lengths @ take), random.permutation(len(lengths))
+    reach = math.ceil(abs(gap)) + 2 * longest
+    enough = min(reach + 2 * longest**2, total)
     while True:
-        share = max(budget - reserve, 0) / int(lengths @ counts)
-        take = np.diff(np.floor(np.cumsum(counts) * share + random.random()), prepend=0).astype(int)
-        remaining = budget - int(lengths @ take)
-        take[order] += _bounded_knapsack(lengths[order], (counts - take)[order], remaining)
-        if lengths @ take == budget or share == 0 or reserve >= _WIDEST_KNAPSACK:
-            return take
-        reserve = min(8 * reserve, _WIDEST_KNAPSACK)
-
-
-def _bounded_knapsack(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
-    """Counts whose total length is nearest ``budget``; of two equally near, the lower."""
-    reachable = np.zeros(budget + min(budget, int(lengths.max())) + 1, bool)
-    reachable[0] = True
-    reached_by, bundles = np.zeros(len(reachable), np.int32), []
-    for item, count in _bundles(counts):
-        if reachable[budget]:
+        bundles = _bundles(order, counts - take, take)
+        change = _bounded_knapsack(lengths, bundles, gap, min(reach, enough))
+        if 2 * abs(gap - int(lengths @ change)) <= 1 or reach >= enough:
+            return take + change
+        reach *= 8
+
+
+def _bounded_knapsack(
+    lengths: np.ndarray, bundles: Iterator[tuple[int, int]], gap: Fraction, reach: int
+) -> np.ndarray:
+    """The change of counts whose sum is nearest ``gap``, by partial sums within ``reach`` of 0."""
+    reachable, reached_by = np.zeros(2 * reach + 1, bool), np.zeros(2 * reach + 1, np.int32)
+    reachable[reach], tried = True, []
+    for item, count in bundles:
+        if reachable[reach + round(gap)]:
             break
-        weight = int(lengths[item]) * count
-        fresh = np.flatnonzero(reachable[:-weight] & ~reachable[weight:]) + weight
-        reachable[fresh], reached_by[fresh] = True, len(bundles)
-        bundles.append((item, count, weight))
+        weight = abs(int(lengths[item]) * count)
+        low, high = reachable[:-weight], reachable[weight:]
+        fresh = np.flatnonzero(low & ~high) + weight if count > 0 else np.flatnonzero(high & ~low)
+        reachable[fresh], reached_by[fresh] = True, len(tried)
+        tried.append((item, count))
 
-    totals = np.flatnonzero(reachable)
-    total, take = totals[np.abs(totals - budget).argmin()], np.zeros(len(lengths), int)
-    while total:
-        item, count, weight = bundles[reached_by[total]]
-        take[item] += count
-        total -= weight
-    return take
+    sums = np.flatnonzero(reachable) - reach
+    left, change = sums[np.abs(sums - float(gap)).argmin()], np.zeros(len(lengths), int)
+    while left:
+        item, count = tried[reached_by[reach + left]]
+        change[item] += count
+        left -= lengths[item] * count
+    return change
 
 
-def _bundles(counts: np.ndarray):
-    """Cut each count into 1, 2, 4, ... and a rest, whose subsets make every number up to it."""
-    for item, left in enumerate(counts.tolist()):
-        size = 1
-        while left > 0:
-            yield item, min(size, left)
-            left, size = left - size, 2 * size
+def _bundles(order: np.ndarray, spare: np.ndarray, taken: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Documents of one length to add or remove together, the smallest bundles first.
+
+    Each count is cut into 1, 2, 4, ... and a rest, whose subsets make every number up to it.
+    """
+    left, size = np.column_stack([spare[order], -taken[order]]), 1
+    while left.any():
+        bundles = left.clip(-size, size)
+        rows, sides = np.nonzero(bundles)
+        yield from zip(order[rows].tolist(), bundles[rows, sides].tolist(), strict=True)
+        left, size = left - bundles, 2 * size
 
 
 def plan_mix(
@@ -96,7 +110,9 @@ def plan_mix(
 
     The sources share ``budget_share`` times the size of the corpus by ``weights``, and no document
     is taken more than ``max_epochs`` times. ``size`` defaults to the words of the whole text. One
-    row per source is collected and broadcast, as the weights are one per source too.
+    row per source is collected, as the weights are one per source too. The choice is made on narrow
+    rows and comes back as one cut-off per source and length, so ``docs`` are read twice, and stay
+    where they are as long as the cut-offs are few enough to broadcast.
 
     A null source is the source ``None``. A source without a weight gets nothing. A null or empty
     text has size 0 and comes along with its source's whole epochs. Repeated rows and rows without
@@ -105,22 +121,22 @@ def plan_mix(
     name of an added one. No rows give no rows.
     """
     size = word_count("text") if size is None else F.greatest(size.cast("long"), F.lit(0))
-    # Buckets are ranges of the draw. They cut up a common length without affecting the choice.
-    bucket_bits = shuffle_partitions(docs.sparkSession).bit_length()
     drawn = docs.select(
         F.struct("*").alias("row"),
         F.struct(F.col("source").cast("string").alias("name")).alias("source"),
         size.alias("size"),
         F.xxhash64("doc_id", "text", F.lit(seed)).alias("draw"),
-    ).withColumn("bucket", F.shiftright("draw", 64 - bucket_bits))
-    cell = ["source", "size", "bucket"]
-    counts = materialize(drawn.groupBy(cell).count())
-    budgets = F.broadcast(_budgets(counts, weights, Fraction(str(budget_share)), max_epochs))
+    )
+    # Buckets are ranges of the draw. They cut up a common length without affecting the choice.
+    bucket = F.shiftright("draw", 64 - shuffle_partitions(docs.sparkSession).bit_length())
+    draws = stored(drawn.drop("row"), "draws").withColumn("bucket", bucket)
+    counts = materialize(draws.groupBy(*_KIND, "bucket").count())
+    budgets = broadcast_if_few(_budgets(counts, weights, Fraction(str(budget_share)), max_epochs))
+    cutoffs = materialize(_cutoffs(draws, counts, _takes(counts, budgets, seed)))
 
-    place = F.row_number().over(Window.partitionBy(cell).orderBy("draw"))
-    copies = F.col("epochs") + F.when(place <= F.col("quota"), 1).otherwise(0)
+    copies = F.col("epochs") + F.when(F.col("chosen"), 1).otherwise(0)
     plan = F.struct("size", "source_size", "target", copies.alias("copies"))
-    planned = drawn.join(_quotas(counts, budgets, seed), cell, "left").join(budgets, "source")
+    planned = _choose(drawn, cutoffs).join(budgets, "source")
     name = free_name(docs, "plan")
     added = {field: F.col(name)[field] for field in ("size", "source_size", "target", "copies")}
     return planned.select("row.*", plan.alias(name)).withColumns(added).drop(name)
@@ -138,29 +154,52 @@ def _budgets(counts: DataFrame, weights: Mapping, share: Fraction, max_epochs: i
     totals = counts.groupBy("source.name").agg(F.sum(F.col("size") * F.col("count")))
     sizes = dict(totals.collect())
     targets = source_targets(sizes, weights, share * sum(sizes.values()), max_epochs)
-    rows = [
-        ({"name": name}, size, float(targets[name]), *divmod(round(targets[name]), size or 1))
-        for name, size in sizes.items()
-    ]
+    rows = []
+    for name, size in sizes.items():
+        epochs, remainder = divmod(targets[name], size or 1)
+        rows.append(({"name": name}, size, float(targets[name]), epochs, float(remainder)))
     schema = "source struct<name: string>, source_size long, target double"
-    return small_table(counts.sparkSession, rows, f"{schema}, epochs int, remainder long")
+    return small_table(counts.sparkSession, rows, f"{schema}, epochs int, remainder double")
 
 
-def _quotas(counts: DataFrame, budgets: DataFrame, seed: int) -> DataFrame:
-    """How many documents of each source, length and bucket get one more copy."""
+def _takes(counts: DataFrame, budgets: DataFrame, seed: int) -> DataFrame:
+    """How many documents of each source and length get one more copy."""
 
     def fit(histogram: pa.Table) -> pa.Table:
         histogram = histogram.sort_by("size")
         lengths, available = histogram["size"].to_numpy(), histogram["count"].to_numpy()
         take = fit_budget(lengths, available, histogram["remainder"][0].as_py(), seed)
-        return histogram.select(["source", "size"]).append_column("take", pa.array(take))
+        return histogram.select(_KIND).append_column("take", pa.array(take))
 
     # A source's group has one row per different length, however many documents it holds.
-    by_length = counts.where("size > 0").groupBy("source", "size")
+    by_length = counts.where("size > 0").groupBy(_KIND)
     histograms = by_length.agg(F.sum("count").alias("count")).join(budgets, "source")
     schema = "source struct<name: string>, size long, take long"
-    takes = histograms.where("remainder > 0").groupBy("source").applyInArrow(fit, schema)
-    through = F.sum("count").over(Window.partitionBy("source", "size").orderBy("bucket"))
-    quota = F.col("take") - through + F.col("count")
-    cells = counts.join(takes, ["source", "size"])
-    return cells.select("source", "size", "bucket", quota.alias("quota")).where("quota > 0")
+    return histograms.where("remainder > 0").groupBy("source").applyInArrow(fit, schema)
+
+
+def _cutoffs(draws: DataFrame, counts: DataFrame, takes: DataFrame) -> DataFrame:
+    """Per source and length the ``last_draw`` taken, and how many of its ``count`` rows to take."""
+
+    def where_take_ends(groups: DataFrame, key: str) -> DataFrame:
+        through = F.sum("count").over(Window.partitionBy(_KIND).orderBy(key))
+        left = groups.withColumn("take", F.col("take") - through + F.col("count"))
+        return left.where("take BETWEEN 1 AND count")
+
+    buckets = where_take_ends(counts.join(takes, _KIND), "bucket").drop("count")
+    inside = draws.join(broadcast_if_few(buckets), [*_KIND, "bucket"])
+    last = where_take_ends(inside.groupBy(*_KIND, "take", "draw").count(), "draw")
+    return last.withColumnRenamed("draw", "last_draw")
+
+
+def _choose(drawn: DataFrame, cutoffs: DataFrame) -> DataFrame:
+    """Mark the rows up to the cut-offs as ``chosen``. Only repeats that one splits are numbered."""
+    rows = drawn.join(broadcast_if_few(cutoffs), _KIND, "left")
+    rows = rows.withColumn("chosen", F.expr("draw <= last_draw"))
+    if cutoffs.where("take < count").isEmpty():
+        return rows
+    is_split = F.expr("draw <=> last_draw AND take < count")
+    repeats = materialize(rows.where(is_split).withColumn("tie", F.monotonically_increasing_id()))
+    numbered = number_rows(repeats.withColumn("twin", F.struct(*_KIND)), "twin", ["tie"], "place")
+    settled = numbered.withColumn("chosen", F.expr("place <= take")).select(rows.columns)
+    return rows.where(~is_split).union(settled)

@@ -5,9 +5,11 @@ from collections import Counter
 from fractions import Fraction
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from barsieve.llm.frames import stored
 from barsieve.llm.mixing import fit_budget, mix_sources, plan_mix, source_targets
 from tests.llm.made_up_text import in_any_order, odd_rows, split
 
@@ -20,7 +22,7 @@ def test_excess_is_reshared_until_no_target_is_above_its_cap():
     assert sum(source_targets(sizes, weights, Fraction(9999), 2).values()) == 2100
 
 
-@settings(deadline=None, database=None)
+@settings(deadline=None, database=None, max_examples=5000)
 @given(st.dictionaries(st.integers(1, 60), st.integers(1, 12), min_size=1, max_size=5), st.data())
 def test_the_fit_is_as_near_as_any_subset(histogram, data):
     lengths, counts = np.array(sorted(histogram.items())).T
@@ -32,6 +34,29 @@ def test_the_fit_is_as_near_as_any_subset(histogram, data):
     assert abs(lengths @ take - budget) == min(abs(total - budget) for total in sums)
 
 
+@pytest.mark.parametrize(
+    ("histogram", "budget", "nearest"),
+    [
+        ({4: 1, 6: 1}, 3, 4),
+        ({30: 1, 90: 1}, 75, 90),
+        ({30: 1, 121: 1}, 75.6, 121),
+        ({3001: 10_000, 3002: 10_000}, 27_009_000, 27_009_000),
+        ({3001: 10**10, 3002: 10**10}, 10**13 + 1500, 10**13 + 1500),
+        ({1: 1, 10: 10**9, 20: 10**9}, 10**10 + 4, 10**10 + 1),
+    ],
+)
+def test_budgets_that_are_easily_missed(histogram, budget, nearest):
+    lengths, counts = np.array(list(histogram.items())).T
+    assert {lengths @ fit_budget(lengths, counts, budget, seed) for seed in range(5)} == {nearest}
+
+
+def test_the_texts_are_not_shuffled(frame, capsys):
+    docs = frame(DOCS, [(n, "w " * (n % 9), "a") for n in range(200)])
+    mix_sources(stored(docs, "docs"), {"a": 1}, budget_share=0.5).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == plan.count("BroadcastExchange") > 0
+
+
 def test_a_huge_budget_is_met_exactly_and_keeps_the_mix_of_lengths():
     lengths, counts = np.arange(1, 5001), np.full(5000, 10**6)
     take = fit_budget(lengths, counts, 3_141_592_653_589)
