@@ -51,10 +51,13 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(cores, key) if rows.rdd.getNumPartitions() * 2 <= cores else rows
 
 
-def stored(rows: DataFrame, label: str) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back, column by column as needed."""
+def stored(rows: DataFrame, label: str, by: str | None = None) -> DataFrame:
+    """Write ``rows`` to the shared folder and read them back, column by column as needed.
+
+    With ``by``, each value of that column can be read without the others.
+    """
     folder = work_folder(rows.sparkSession, label)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

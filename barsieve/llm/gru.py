@@ -25,10 +25,8 @@ WINDOW = 16
 Weights = dict[str, np.ndarray]
 
 # Enough lanes to outweigh the cost of a NumPy call, and few enough for a step to stay in cache.
-_MOST_LANES = 464
+MOST_LANES = 464
 _SCORED_AT_ONCE = 1 << 13
-_LEAST_UPDATES = 128
-_LEAST_LANES = 8
 _PADDING = -1
 
 
@@ -190,12 +188,11 @@ class Trainer:
         self._squares = {name: np.zeros_like(values) for name, values in weights.items()}
         self._learning_rate, self._updates = learning_rate, 0
 
-    def learn(self, symbols: np.ndarray) -> None:
+    def learn(self, symbols: np.ndarray, lanes: int) -> None:
         """One pass over texts laid end to end, with a learning rate that falls to zero."""
-        lanes = np.clip(len(symbols) // (WINDOW * _LEAST_UPDATES), _LEAST_LANES, _MOST_LANES)
         padded = np.pad(symbols, (0, -len(symbols) % lanes), constant_values=_PADDING)
         grid = np.ascontiguousarray(padded.reshape(lanes, -1).T)
-        peak = self._learning_rate * float(lanes / _MOST_LANES) ** 0.25
+        peak = self._learning_rate * float(lanes / MOST_LANES) ** 0.25
         for start, recurrence, prediction in _windows(self.weights, grid):
             gradients, by_state = prediction.gradients()
             self._update(gradients | recurrence.gradients(by_state), peak * (1 - start / len(grid)))
@@ -214,7 +211,7 @@ class Trainer:
 
 def log_likelihoods(weights: Weights, symbols: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The natural log-probability of each whole text. Texts of these ``sizes`` end with `END`."""
-    lanes = int(np.clip(len(symbols) // sizes.max(), 1, _MOST_LANES))
+    lanes = int(np.clip(len(symbols) // sizes.max(), 1, MOST_LANES))
     # Longest first, each text goes to the lane that is shortest so far.
     filled, places = [(0, lane) for lane in range(lanes)], [None] * len(sizes)
     for text in np.argsort(-sizes, kind="stable").tolist():

@@ -3,14 +3,12 @@
     P(word | history) = P(its symbol | history) * (its count + 0.1) / (the mass of its symbol)
 
 The first factor is the network's and the second comes from exact counts, so every word has a
-probability however large the vocabulary grows. Training reads each document once, in rounds: tasks
-train copies of the network on their own partitions, and Spark averages the copies.
+probability however large the vocabulary grows. See `barsieve.llm.lm_training` for the schedule.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,11 +27,8 @@ from barsieve.llm.lexicon import (
     count_words,
     tokenize,
 )
-from barsieve.runtime import shuffle_partitions
+from barsieve.llm.lm_training import train_network
 
-# Each round trains on the documents whose draw lies between two of these. Early rounds are short,
-# so that the copies agree on what their units mean before they go far apart.
-_ROUND_EDGES = (0, 1, 4, 16)
 _TEXT_BYTES_AT_ONCE = 48 << 20
 _SCORES = ("n_tokens", "n_known", "unigram_score", "score")
 _PARTIAL = "n_tokens long, n_known long, log_counts double, rare array<string>, log_rest double"
@@ -59,16 +54,13 @@ def train_language_model(
     """Count and train on every whole ``text``, with ``classes * members`` symbols.
 
     A null text is empty, and repeated rows count each time. Without rows, the model is uniform over
-    its symbols. The counts are exact. The weights depend a little on how ``docs`` is partitioned.
+    its symbols. Neither counts nor weights depend on how ``docs`` is partitioned.
     """
     counts = count_words(docs)
     lexicon = build_lexicon(counts, classes * members)
     prior = (lexicon.mass / lexicon.mass.sum()).reshape(classes, members)
-    weights = gru.initial_weights(prior, hidden, seed)
-    draw = F.pmod(F.xxhash64("text", F.lit(seed)), _ROUND_EDGES[-1])
-    for low, high in pairwise(_ROUND_EDGES):
-        texts = docs.select("text").where(draw.between(low, high - 1))
-        weights = _train_round(texts, lexicon, weights, learning_rate)
+    start = gru.initial_weights(prior, hidden, seed)
+    weights = train_network(docs, lexicon, start, learning_rate, seed)
     return LanguageModel(counts, lexicon, weights)
 
 
@@ -145,34 +137,3 @@ def _look_up(words: Words, lexicon: Lexicon, common: pa.Table) -> pa.RecordBatch
             "rare": pa.ListArray.from_arrays(offsets_of(n_rare), rare),
         }
     )
-
-
-def _train_round(
-    texts: DataFrame, lexicon: Lexicon, start: gru.Weights, rate: float
-) -> gru.Weights:
-    """Train a copy on each partition, and average the copies by the tokens that they saw."""
-
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trainer, n_tokens = gru.Trainer(start, rate), 0
-        for slices in slice_groups((batch["text"] for batch in batches), _TEXT_BYTES_AT_ONCE):
-            parts = [lexicon.read(tokenize(column)) for column in slices]
-            trainer.learn(np.concatenate(parts))
-            n_tokens += sum(map(len, parts))
-        if n_tokens:
-            flat = np.concatenate([[1.0], *(values.ravel() for values in trainer.weights.values())])
-            yield pa.record_batch({"sums": [(n_tokens * flat).tobytes()]})
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(np.frombuffer(cell.as_py()) for batch in batches for cell in batch["sums"])
-        if np.ndim(total):
-            yield pa.record_batch({"sums": [total.tobytes()]})
-
-    adders = math.isqrt(shuffle_partitions(texts.sparkSession))
-    copies = texts.mapInArrow(train, "sums binary").repartition(adders)
-    partial_sums = copies.mapInArrow(add_up, "sums binary").collect()
-    if not partial_sums:
-        return start
-    total = sum(np.frombuffer(row.sums) for row in partial_sums)
-    edges = np.cumsum([values.size for values in start.values()])
-    means = np.split((total[1:] / total[0]).astype(np.float32), edges[:-1])
-    return {name: mean.reshape(start[name].shape) for name, mean in zip(start, means, strict=True)}

@@ -8,10 +8,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from barsieve.llm import gru
+from barsieve.llm import gru, lm_training
 from barsieve.llm.lexicon import tokenize
 from barsieve.llm.lm_scoring import score_documents, train_language_model
-from tests.llm.made_up_text import in_any_order, lower_split, odd_rows, words
+from tests.llm.made_up_text import in_any_order, lower_split, odd_rows, prose, words
 
 
 @pytest.fixture
@@ -113,3 +113,27 @@ def test_a_model_of_no_texts_still_scores(docs):
     assert (row.n_tokens, row.n_known, row.unigram_score) == (3, 0, pytest.approx(0))
     assert -20 < row.score < 0
     assert score_documents(docs([]), model).collect() == []
+
+
+def test_the_schedule_doubles_the_batch_and_covers_the_corpus():
+    for n_tokens in (10**6, 10**8, 10**13):
+        stages = lm_training.schedule(n_tokens)
+        widths = [stage.shards * stage.lanes for stage in stages]
+        assert sum(widths) * lm_training.UPDATES * gru.WINDOW == pytest.approx(n_tokens, rel=0.02)
+        assert widths[2:] == pytest.approx([2 * width for width in widths[1:-1]], rel=0.1)
+        assert max(stage.lanes for stage in stages) <= gru.MOST_LANES
+
+
+def test_the_model_does_not_depend_on_partitioning(docs, configure, monkeypatch):
+    monkeypatch.setattr(gru, "MOST_LANES", 16)
+    corpus = docs([(n, prose(n, 150)) for n in range(2000)])
+    held_out = docs([(n, prose(n, 150)) for n in range(2000, 2030)])
+    assert lm_training.schedule(2000 * 151)[-1].shards == 4
+
+    def per_token(partitions):
+        configure("spark.sql.shuffle.partitions", str(partitions // 2))
+        model = train_language_model(corpus.repartition(partitions), hidden=8, classes=8, members=8)
+        scored = score_documents(held_out, model).sort("doc_id").collect()
+        return [row.score / row.n_tokens for row in scored]
+
+    assert per_token(4) == pytest.approx(per_token(64), abs=1e-3)
