@@ -6,8 +6,9 @@ as it has members:
 
 1. Every member is compared with its bucket's first member, and the links are connected.
 2. Where a bucket still spans several components, those outside its largest component are compared
-   with all its members. Texts with too many shingles of their own to match any of the others are
-   left out first, so that a passage which many different texts share costs no comparisons.
+   with all its members, first by their rarest shingles. A text whose rarest shingles are all its
+   own is left out, so a passage that many different texts share costs no comparisons. Texts filled
+   in from one template are told apart by them without being read.
 
 Any two nodes that share a bucket have then been compared, or are known to be connected or unlike.
 """
@@ -49,8 +50,10 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMIL
 
     near_firsts = confirmed_links(_with_firsts(members), candidates, texts, similarity)
     components = connected_components(near_firsts)
-    unsettled = _without_loners(_unsettled(members, components), texts, similarity)
-    further = confirmed_links(unsettled, candidates, texts, similarity)
+    unsettled = materialize(_unsettled(members, components))
+    prefixed = stored(candidates.join(_prefixes(unsettled, texts, similarity), "node"), "prefixes")
+    unsettled = unsettled.join(prefixed, "node", "left_semi")
+    further = confirmed_links(unsettled, prefixed, texts, similarity)
     components = connected_components(components.union(further))
 
     rows = sketches.join(sets, "digest", "left")
@@ -138,18 +141,25 @@ def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
     )
 
 
-def _without_loners(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that share enough shingles with all others together to match one of them."""
+def _prefixes(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each member's rarest shingles, so many that the ``n_after`` others cannot make a match.
+
+    Shingles that no other member has come first and are left out of the ``prefix``. A member for
+    which that leaves nothing matches none, and gets no row.
+    """
 
     def hashes(column: pa.Array) -> pa.Array:
         sets = hyperminhash.shingle_sets(column, similarity.shingle_words)
         return pa.ListArray.from_arrays(sets.offsets, sets.hashes.view(np.int64))
 
-    members = materialize(members)
+    sizes = members.select("node", "n_shingles").distinct()
     shingle = F.explode_outer(sliced_udf(hashes, "array<long>")("text")).alias("shingle")
-    shingles = texts.join(members, "node", "left_semi").select("node", shingle)
-    owned = shingles.groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("n"))
-    own = owned.where("n = 1").groupBy("node").agg(F.count("*").alias("n_own"))
-    shareable = F.col("n_shingles") - F.coalesce("n_own", F.lit(0))
-    counted = members.join(own, "node", "left")
-    return counted.where(similarity.reached(shareable, F.col("n_shingles"))).drop("n_own")
+    shingles = stored(texts.join(members, "node", "left_semi").select("node", shingle), "shingles")
+    shared = materialize(shingles.groupBy("shingle").count().where("count > 1"))
+    rarity = "shiftleft(floor(2 * log2(count)), 56) | shiftrightunsigned(shingle, 8)"
+    ordered = F.expr(f"sort_array(collect_list({rarity})) AS shared")
+    lists = shingles.join(shared, "shingle").groupBy("node").agg(ordered).join(sizes, "node")
+    n_after = f"(n_shingles * {similarity.millionths} - 1) DIV 1000000 AS n_after"
+    matchable = lists.selectExpr("node", "shared", n_after).where("size(shared) > n_after")
+    prefix = "slice(shared, 1, int(size(shared) - n_after)) AS prefix"
+    return matchable.selectExpr("node", prefix, "n_after")

@@ -2,8 +2,8 @@
 
 Some members of a bucket are *probes*, which must meet all its members in other components. Probes
 and members are each hashed into blocks, and a tile is one block of each. A tile is visited twice:
-with sketches, to keep the pairs that may be similar, and with the texts of only those pairs, to
-confirm them. It gives back no more links than it takes to join its components.
+with sketches and rarest shingles, to keep the pairs that may be similar, and with the texts of only
+those pairs, to confirm them. It gives back no more links than it takes to join its components.
 """
 
 from collections.abc import Callable, Iterator
@@ -16,13 +16,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsieve.llm import hyperminhash
-from barsieve.llm.batches import SLICE_BYTES, offsets_of, ranges, run_offsets, spans
+from barsieve.llm.batches import (
+    SLICE_BYTES,
+    lengths,
+    offsets_of,
+    owners,
+    ranges,
+    run_offsets,
+    spans,
+)
 from barsieve.runtime import materialize, shuffle_partitions
 
 # What a member weighs in a block besides its shingles, which bounds the members of a block.
 _MEMBER_WEIGHT = 1024
 _MEMBERS_PER_PROBE = 32
+_SKETCH_COLUMNS = ("node", "registers", "bands", "prefix", "n_after")
 _PAIRS_AT_ONCE = 1 << 14
+_BITMAP_WORDS_AT_ONCE = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -46,7 +56,12 @@ class Similarity:
 
     def reached(self, shared, union):
         """Whether ``shared / union`` reaches the threshold, taken to six places, exactly."""
-        return shared * 1_000_000 >= union * round(self.threshold * 1_000_000)
+        return shared * 1_000_000 >= union * self.millionths
+
+    @property
+    def millionths(self) -> int:
+        """The threshold as a whole number."""
+        return round(self.threshold * 1_000_000)
 
 
 def confirmed_links(
@@ -56,10 +71,12 @@ def confirmed_links(
 
     ``members`` has ``bucket``, ``band``, ``node``, ``n_shingles``, ``component`` and ``probe``. A
     pair that shares a band before ``band`` is left to that band's bucket. ``sketches`` and
-    ``texts`` have one row per ``node``.
+    ``texts`` have one row per ``node``. Where the sketches also have a ``prefix`` of each set in a
+    common order, and ``n_after`` shingles after it, most unlike pairs are ruled out by these.
     """
     seats = _seats(materialize(members), similarity.block_shingles)
-    with_sketches = seats.join(sketches.select("node", "registers", "bands"), "node")
+    known = [name for name in sketches.columns if name in _SKETCH_COLUMNS]
+    with_sketches = seats.join(sketches.select(known), "node")
     schema = "tile long, node long, component long, partners array<long>"
     screened = _per_tile(with_sketches, lambda tiles: _screen(tiles, similarity), schema)
     with_texts = screened.join(texts, "node")
@@ -129,6 +146,7 @@ def _screen(seats: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
         lambda a, b: ~probe[b] | (node[a] < node[b]),
         lambda a, b: similarity.reached(np.minimum(size[a], size[b]), np.maximum(size[a], size[b])),
         lambda a, b: (bands[a] == bands[b]).argmax(axis=1) >= band[a],
+        *([_prefix_test(seats, similarity)] if "prefix" in seats.column_names else []),
         plausible,
     )
     edges, asking = run_offsets(tile), np.flatnonzero(asks)
@@ -147,30 +165,63 @@ def _screen(seats: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
     return listed.take(np.unique(pairs))
 
 
+def _prefix_test(seats: pa.RecordBatch, similarity: Similarity) -> Callable:
+    """The prefix and position filter (Xiao et al., 2008), which never rejects a true pair.
+
+    Up to where the first of two prefixes ends, the prefixes show all that the sets share. At best,
+    everything after it is shared too.
+    """
+    prefixes = seats["prefix"]
+    keys, offsets = prefixes.flatten().to_numpy(), offsets_of(lengths(prefixes))
+    size, n_after = seats["n_shingles"].to_numpy(), seats["n_after"].to_numpy()
+    overlaps, last = _Overlaps(seats, keys, offsets), keys[offsets[1:] - 1]
+
+    def may_match(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        at_best = overlaps.count(a, b) + n_after[np.where(last[a] <= last[b], a, b)]
+        return similarity.reached(at_best, size[a] + size[b] - at_best)
+
+    return may_match
+
+
 def _confirm(seats: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
-    """Compare full shingle sets, skipping pairs that the links found so far already join."""
-    nodes, firsts = np.unique(seats["node"].to_numpy(), return_index=True)
-    sets = hyperminhash.shingle_sets(seats["text"].take(firsts), similarity.shingle_words)
-    numbered = pc.dictionary_encode(sets.hashes).indices.to_numpy().astype(np.intp)
-    shingles = dict(zip(nodes.tolist(), np.split(numbered, sets.offsets[1:-1]), strict=True))
-    component = dict(zip(seats["node"].to_pylist(), seats["component"].to_pylist(), strict=True))
-    in_probe, joined_to = np.zeros(len(numbered), bool), {}
-
-    def root(node: int) -> int:
-        found = component[node]
-        while found in joined_to:
-            joined_to[found] = found = joined_to.get(joined_to[found], joined_to[found])
-        return found
-
-    for node, partners in zip(seats["node"].to_pylist(), seats["partners"], strict=True):
-        in_probe[shingles[node]] = True
-        for partner in partners.values.to_numpy().tolist():
-            low, high = sorted((root(node), root(partner)))
-            if low != high:
-                shared = np.count_nonzero(in_probe[shingles[partner]])
-                union = len(shingles[node]) + len(shingles[partner]) - shared
-                if similarity.reached(shared, union):
-                    joined_to[high] = low
-        in_probe[shingles[node]] = False
-    ends = {"a": list(joined_to), "b": list(joined_to.values())}
-    return pa.record_batch({name: pa.array(end, pa.int64()) for name, end in ends.items()})
+    """Intersect all pairs' full shingle sets, and link each component to the least it reaches."""
+    sets = hyperminhash.shingle_sets(seats["text"], similarity.shingle_words)
+    a, size = owners(offsets_of(lengths(seats["partners"]))), np.diff(sets.offsets)
+    tile = owners(run_offsets(seats["tile"].to_numpy()))
+    node, partner = (
+        pc.index_in(nodes, seats["node"]).to_numpy()
+        for nodes in (seats["node"], seats["partners"].flatten())
+    )
+    b = pc.index_in(tile[a] << 32 | partner, pa.array(tile << 32 | node)).to_numpy()
+    shared = _Overlaps(seats, *sets).count(a, b)
+    linked = similarity.reached(shared, size[a] + size[b] - shared)
+
+    components, own = np.unique(seats["component"].to_numpy(), return_inverse=True)
+    ends, least = own[np.stack([a[linked], b[linked]])], np.arange(len(components))
+    while (least[ends[0]] != least[ends[1]]).any():
+        np.minimum.at(least, least[ends].max(axis=0), least[ends].min(axis=0))
+        least = least[least]
+    joined = least != np.arange(len(components))
+    return pa.record_batch({"a": components[joined], "b": components[least[joined]]})
+
+
+class _Overlaps:
+    """Each seat's items as a bitmap over those that its tile has more than once."""
+
+    def __init__(self, seats: pa.RecordBatch, items: np.ndarray, offsets: np.ndarray) -> None:
+        seat, tile = owners(offsets), owners(run_offsets(seats["tile"].to_numpy()))
+        in_tile = tile[seat] << 32 | pc.dictionary_encode(items).indices.to_numpy()
+        keys, key, counts = np.unique(in_tile, return_inverse=True, return_counts=True)
+        before, repeated = offsets_of(counts > 1), (counts > 1)[key]
+        bit = (before[:-1] - before[np.searchsorted(keys, keys >> 32 << 32)])[key[repeated]]
+        self._bitmaps = np.zeros((len(seats), bit.max(initial=0) // 64 + 1), np.uint64)
+        word = seat[repeated] * self._bitmaps.shape[1] + bit // 64
+        np.bitwise_or.at(self._bitmaps.ravel(), word, np.uint64(1) << (bit % 64).astype(np.uint64))
+
+    def count(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """How many items each pair of seats of one tile has in common."""
+        counts, bitmaps = np.zeros(len(a), np.int64), self._bitmaps
+        step = _BITMAP_WORDS_AT_ONCE // bitmaps.shape[1] + 1
+        for span in (slice(start, start + step) for start in range(0, len(a), step)):
+            counts[span] = np.bitwise_count(bitmaps[a[span]] & bitmaps[b[span]]).sum(axis=1)
+        return counts

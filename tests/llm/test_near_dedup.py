@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from barsieve.llm import hyperminhash, near_dedup
+from barsieve.llm import hyperminhash, near_dedup, tiles
 from barsieve.llm.batches import offsets_of
 from barsieve.llm.components import connected_components
 from barsieve.llm.near_dedup import drop_near_duplicates, find_near_duplicates
@@ -101,6 +101,30 @@ def test_a_shared_passage_leaves_only_true_copies_to_compare(docs, monkeypatch):
     assert compared[0] > 300 and compared[1] <= 2
 
 
+def filled_templates(count):
+    """Made-up pages of 400 words that differ in ten fields, each filled from 50 values."""
+    chance, template = random.Random(0), words(1, 400)
+    for doc_id in range(count):
+        fields = {place: f"field{place}={chance.randrange(50)}" for place in range(20, 400, 40)}
+        yield doc_id, " ".join(fields.get(place, word) for place, word in enumerate(template))
+
+
+@pytest.mark.parametrize("percent", [85, 80])
+def test_few_pairs_of_templated_texts_need_their_texts(docs, monkeypatch, percent):
+    rows, per_tile, confirmed = list(filled_templates(700)), tiles._per_tile, []
+
+    def spy(seats, *rest):
+        if "partners" in seats.columns:
+            confirmed.append(seats.selectExpr("coalesce(sum(size(partners)), 0)").first()[0])
+        return per_tile(seats, *rest)
+
+    monkeypatch.setattr(tiles, "_per_tile", spy)
+    found = find_near_duplicates(docs(rows), Similarity(percent / 100)).drop("row_key").collect()
+    assert sorted(found) == by_all_pairs(rows, percent) and not all(row.kept for row in found)
+    with_firsts, among_the_rest = confirmed
+    assert with_firsts < 50 * len(rows) and among_the_rest < len(rows)
+
+
 @pytest.mark.parametrize("broadcast_rows", [1000, 0], ids=["broadcast", "shuffled"])
 def test_one_row_stays_of_repeats_and_null_ids(docs, monkeypatch, broadcast_rows):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
