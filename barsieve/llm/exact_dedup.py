@@ -14,29 +14,34 @@ from barsieve.llm.frames import keep_marked, let, or_empty, row_key, stored
 from barsieve.operators.joins import broadcast_if_few
 from barsieve.runtime import materialize
 
+# A word with the white space that ends it. Where none comes soon, each character is a word.
+_WORD = r"(?s)\S{0,32}+\s|."
+
 
 def content_chunks(text: Column, mean_words: int = 128) -> Column:
-    """The chunks of ``text``, which give it back when joined by single spaces.
+    """The chunks of ``text``, which give it back when concatenated.
 
-    A chunk ends where the hash of the last two words is a multiple of ``mean_words``. A passage
-    is therefore cut alike wherever it stands, and an edit changes only the chunks around it.
+    A chunk ends where the hash of the last three words is a multiple of ``mean_words``. A passage
+    is therefore cut alike wherever it stands, and an edit changes only the chunks around it. Texts
+    without spaces are cut in the same way by their characters.
     """
 
     def cut(words: Column) -> Column:
         def ends_chunk(n: Column) -> Column:
-            context = F.hash(F.get(words, n - 2), F.get(words, n - 1))
+            context = F.hash(*(F.get(words, n - back) for back in (3, 2, 1)))
             return (context % mean_words == 0) | (n == F.size(words))
 
         def chunks(ends: Column) -> Column:
             def chunk(end: Column, i: Column) -> Column:
                 start = F.coalesce(F.get(ends, i - 1), F.lit(0))
-                return F.array_join(F.slice(words, start + 1, end - start), " ")
+                return F.array_join(F.slice(words, start + 1, end - start), "")
 
             return F.transform(ends, chunk)
 
-        return let(F.filter(F.sequence(F.lit(1), F.size(words)), ends_chunk), chunks)
+        ends = F.filter(F.sequence(F.lit(1), F.size(words)), ends_chunk)
+        return F.when(F.size(words) > 0, let(ends, chunks)).otherwise(F.array(F.lit("")))
 
-    return let(F.split(text, " "), cut)
+    return let(F.regexp_extract_all(text, F.lit(_WORD), 0), cut)
 
 
 def find_exact_duplicates(

@@ -1,5 +1,7 @@
 """Chunk recipes find exactly the identical texts, even when fingerprints clash."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,11 +23,20 @@ def test_chunks_rebuild_the_text_and_survive_an_insertion(docs):
     text = prose(1, 5000)
     texts = docs([(0, text), (1, f"some new words {text}"), (2, ""), (3, "  a  ")])
     rows = texts.select("text", content_chunks(F.col("text"), 50).alias("chunks")).collect()
-    assert all(" ".join(row.chunks) == row.text for row in rows)
+    assert all("".join(row.chunks) == row.text for row in rows)
     assert 50 < len(rows[0].chunks) < 200
     assert len(set(rows[0].chunks) - set(rows[1].chunks)) <= 2
 
 
+@pytest.mark.parametrize("alphabet", [["ab\n", "c\t", *"defghij"], "漢字仮名中文日本語🙂한글"])
+def test_texts_without_spaces_are_cut_by_their_content_too(docs, alphabet):
+    text = "".join(random.Random(0).choices(alphabet, k=40_000))
+    texts = docs([(0, text), (1, f"new{text}")])
+    plain, shifted = (row[0] for row in texts.select(content_chunks(F.col("text"), 50)).collect())
+    assert "".join(plain) == text and max(map(len, plain)) < len(text) / 10
+    assert len(set(plain) - set(shifted)) <= 2
+
+
 @pytest.mark.parametrize("fingerprint", [F.xxhash64, F.length], ids=["hash", "clashing"])
 def test_groups_equal_those_of_whole_texts(docs, fingerprint):
     long = prose(50, 60_000)
