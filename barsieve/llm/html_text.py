@@ -1,22 +1,28 @@
 """The main text of web pages, found by scoring their element trees.
 
 Every paragraph earns points for its length and its commas, and passes them to its ancestors with
-falling weight. A container's points are discounted by the share of its text that is links. The
-best container is the article, together with those of its siblings that read like more of it.
+falling weight. A container's points are discounted by the share of its text that is links, and by
+the *suspicion* that its name or place casts on it. The best container is the article, together with
+those of its siblings that read like more of it.
+
+Only what the markup itself declares hidden or as furniture is removed unscored. A class name never
+removes an inline element or the best container, and removes a block only if its score falls short.
 """
 
+import math
 import re
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from barsieve.llm.batches import sliced_udf
+from barsieve.llm.html_names import reading_of
 from barsieve.llm.html_tree import HEADINGS, Element, Page
 
-# Tags, ARIA roles and words in a class or id that mark what stands around an article.
+# Tags and ARIA roles that declare what stands around an article.
 _FURNITURE_TAGS = frozenset(
     """aside audio button canvas dialog footer header label menu nav object select svg template
     video""".split()
@@ -24,19 +30,11 @@ _FURNITURE_TAGS = frozenset(
 _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
 )
-_FURNITURE_WORDS = re.compile(
-    r"""\b(ads?|advert\w*|banner|breadcrumbs?|consent|cookies?|foot|footer|gdpr|header|masthead
-    |menu|modal|nav|navbar|navigation|newsletter|notices?|pager|pagination|popup|promo|related
-    |share|sharing|side|sidebar|signup|social|sponsor\w*|subscribe|toolbar|topbar|widget)\b""",
-    re.VERBOSE,
-)
-_COMMENT_WORDS = re.compile(r"\b(comments?|commentlist|replies|reply|responses)\b")
-_ARTICLE_WORDS = re.compile(r"\b(article|body|content|entry|main|post|story|text)\b")
-_NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 _PARAGRAPHS = HEADINGS | {"p", "pre", "li", "dd", "dt", "address", "figcaption", "caption"}
 _PROSE = _PARAGRAPHS | {"blockquote", "dl", "figure", "hgroup", "ol", "table", "ul"}
+_LISTS = frozenset({"dl", "ol", "ul"})
 _COMMAS = ",،、，"
 
 # What a paragraph's container gets of its points, then the container's parent, and so on.
@@ -47,6 +45,10 @@ _ARTICLE_POINTS = 10
 # The share of the best score that makes a similar sibling, or any other, part of the article.
 _SIMILAR_SIBLING_SHARE = 0.2
 _OTHER_SIBLING_SHARE = 0.5
+# The points that keep a half-suspect block in the article: a long sentence, or more for a ``div``.
+_PROSE_POINTS = 2
+_SUSPECT_DIV_POINTS = 8
+_MENU_LINK_DENSITY = 0.6
 
 
 class _Block(NamedTuple):
@@ -72,56 +74,27 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 def main_text(html: str) -> str:
     """The article's blocks in page order, one to a line, with single spaces inside them."""
     page = Page(html)
-    furniture = _furniture(page)
-    blocks = _blocks(page, furniture)
-    if not blocks:
-        return ""
-    chars = _subtree_sums(page, ((block.box, len(block.text)) for block in blocks))
-    links = _subtree_sums(page, ((block.box, block.link_chars) for block in blocks))
-
-    def link_density(element: Element) -> float:
-        return links[element] / max(chars[element], 1)
-
-    points = _points(blocks, chars)
-    scores = {element: points[element] * (1 - link_density(element)) for element in points}
-    best, top_score = _whole_article(max(scores, key=scores.get), chars), max(*scores.values(), 1)
-    siblings = [e for e in page.elements if e.parent is best.parent and link_density(e) < 0.25]
-    chosen = {e for e in siblings if _continues(e, best, scores.get(e, 0) / top_score)}
-    chosen |= {best, *_separate_title(page, best, siblings)}
-    n_links = _subtree_sums(page, ((e, 1) for e in page.elements if e.tag == "a"))
-
-    def is_menu(element: Element) -> bool:
-        return n_links[element] > 1 and link_density(element) > (0.8 if element.tag == "p" else 0.6)
-
-    article = _within(page, chosen.__contains__)
-    article -= _within(page, lambda element: element in article and is_menu(element))
+    blocks = _blocks(page, _declared_furniture(page))
+    article = _Scoring(page, blocks).article() if blocks else ()
     return "\n".join(block.text for block in blocks if block.box in article)
 
 
-def _furniture(page: Page) -> set[Element]:
-    """The elements that are hidden or lie in menus, adverts, forms, comments and the like."""
-    runs = (run for block in page.blocks for run in block if not run.element.in_link)
-    chars = _subtree_sums(page, ((run.element, len(run.text.strip())) for run in runs))
-    mains = _subtree_sums(page, ((e, 1) for e in page.elements if e.tag == "main"))
-    titles = _subtree_sums(page, ((e, 1) for e in page.elements if e.tag == "h1"))
+def _declared_furniture(page: Page) -> set[Element]:
+    """The elements that are hidden, or lie in what a tag or role calls a menu, footer and so on."""
+    mains, titles = _holding(page, "main"), _holding(page, "h1")
     in_article = _within(page, lambda element: element.tag == "article")
 
     def is_furniture(element: Element) -> bool:
-        tag, names, given = element.tag, _names(element), element.attributes
+        tag, given = element.tag, element.attributes
         hidden = "hidden" in given or given.get("aria-hidden") == "true"
         if hidden or _HIDING_STYLE.search(given.get("style", "")):
             return True
-        heads_article = titles[element] and (element in in_article or _claims_article(element))
-        if mains[element] or heads_article or element.box.tag == "pre":
+        if not (tag in _FURNITURE_TAGS or given.get("role") in _FURNITURE_ROLES):
             return False
-        if tag in _FURNITURE_TAGS or given.get("role") in _FURNITURE_ROLES:
-            return True
-        # A form around the whole page, or a class like "content-with-sidebar", is only a frame.
-        holds_most = 2 * chars[element] > chars[page.elements[0]]
-        if _COMMENT_WORDS.search(names):
-            return not (holds_most and titles[element])
-        is_frame = holds_most and (titles[element] or _claims_article(element))
-        return not is_frame and (tag == "form" or bool(_FURNITURE_WORDS.search(names)))
+        is_content = element in in_article or reading_of(element).claims
+        heads_content = is_content and (titles[element] or tag == "header")
+        heads_section = tag == "header" and element.parent.tag == "section"
+        return not (mains[element] or heads_content or heads_section or element.box.tag == "pre")
 
     return _within(page, is_furniture)
 
@@ -136,68 +109,169 @@ def _blocks(page: Page, furniture: set[Element]) -> list[_Block]:
     return blocks
 
 
-def _points(blocks: list[_Block], chars: Counter) -> Counter:
-    """A ``div`` that holds nothing but one block of text counts as a paragraph."""
-    points = Counter()
-    for box, text, _ in blocks:
-        earned = min(len(text) / 25, 1) + sum(map(text.count, _COMMAS)) + min(len(text) // 100, 3)
-        is_bare = box.tag == "div" and chars[box] == len(text) and not _claims_article(box)
-        container = box.parent.box if is_bare or box.tag in _PARAGRAPHS else box
-        for share in _ANCESTOR_SHARES:
-            points[container] += earned * share
-            if container.parent is None:
-                break
-            container = container.parent.box
-    for container in filter(_claims_article, points):
-        points[container] *= _CLAIM_WEIGHT
-        points[container] += _ARTICLE_POINTS * (container.tag == "article")
-    return points
-
-
-def _whole_article(best: Element, chars: Counter) -> Element:
-    """Widen a section or list to the article it is in, and look through mere wrappers."""
-    around = best
-    while around and around.tag != "article":
-        around = around.parent
-    if around:
-        return around
-    while best.parent and (best.tag in _PROSE or chars[best.parent] == chars[best]):
-        best = best.parent
-    return best
-
-
-def _separate_title(page: Page, best: Element, siblings: list[Element]) -> list[Element]:
-    """The nearest earlier sibling that holds a title, if the best container has none."""
-    titles = _subtree_sums(page, ((e, 1) for e in page.elements if e.tag == "h1"))
-    if titles[best] or best not in siblings:
-        return []
-    return [sibling for sibling in siblings[: siblings.index(best)] if titles[sibling]][-1:]
+def _earned(text: str) -> float:
+    return min(len(text) / 25, 1) + sum(map(text.count, _COMMAS)) + min(len(text) // 100, 3)
+
+
+class _Scoring:
+    """The measures of a page's elements, each summed over all that the element holds."""
+
+    def __init__(self, page: Page, blocks: list[_Block]) -> None:
+        self.page, self.blocks = page, blocks
+        self.chars = _subtree_sums(page, ((block.box, len(block.text)) for block in blocks))
+        self.linked = _subtree_sums(page, ((block.box, block.link_chars) for block in blocks))
+        self.earned = _subtree_sums(page, ((block.box, _earned(block.text)) for block in blocks))
+        self.titles = _subtree_sums(page, ((box, 1) for box, _, _ in blocks if box.tag == "h1"))
+        self.boxes = [e for e in page.elements if e.box is e and e.parent and self.chars[e]]
+        self.in_article = _within(page, lambda element: element.tag == "article")
+        self.first_block: dict[Element, int] = {}
+        for number, (element, _, _) in enumerate(blocks):
+            while element and element not in self.first_block:
+                self.first_block[element], element = number, element.parent
+        self.vouchers = _subtree_sums(page, ((e, 1) for e in self.boxes if reading_of(e).vouches))
+        self.suspicion = Counter({box: self._suspicion(box) for box in self.boxes})
+        self.suspicion |= Counter(self._after_the_story())
+
+    def article(self) -> set[Element]:
+        """The elements whose text is the article."""
+        scores = self._scores()
+        top = max(scores, key=scores.get)
+        best, top_score = self._whole_article(top), max(scores[top], 1)
+        siblings = [e for e in self.page.elements if e.parent is best.parent]
+        siblings = [e for e in siblings if self._link_density(e) < 0.25 or e is best]
+        chosen = {e for e in siblings if _continues(e, best, scores.get(e, 0) / top_score)}
+        article = _within(self.page, {best, *chosen, *self._title(best, siblings)}.__contains__)
+
+        spared, n_links = _subtree_sums(self.page, [(top, 1)]), _holding(self.page, "a")
+        article -= _within(self.page, lambda e: e in article and not spared[e] and self._is_weak(e))
+        prose = [
+            number
+            for number, (box, text, linked) in enumerate(self.blocks)
+            if box in article and box.tag not in HEADINGS and 2 * linked < len(text)
+        ]
+
+        def is_menu(element: Element) -> bool:
+            if n_links[element] < 2 or self._link_density(element) <= _MENU_LINK_DENSITY:
+                return False
+            amid_prose = prose and prose[0] < self.first_block[element] < prose[-1]
+            if element.tag in _LISTS:
+                return not amid_prose
+            return not prose or self.blocks[self.first_block[element]].box.tag == "div"
+
+        return article - _within(self.page, lambda element: element in article and is_menu(element))
+
+    def _link_density(self, element: Element) -> float:
+        return self.linked[element] / max(self.chars[element], 1)
+
+    def _suspicion(self, box: Element) -> float:
+        """From 0 to 1, how sure a block's tag and names make it that it is not the article."""
+        reading, has_title = reading_of(box), self.titles[box]
+        # An article inside another is, by the HTML standard, something like a comment on it.
+        is_reply = box.tag == "article" and box.parent in self.in_article
+        doubt = 1 if is_reply or box.tag == "form" else reading.doubt
+        if not doubt or has_title and (box in self.in_article or reading.claims):
+            return 0
+        opening = self.first_block[box]
+        if box.parent.tag == "article" and opening == self.first_block[box.parent]:
+            if self.blocks[opening].box.tag in HEADINGS or box.tag == "header":
+                return 0
+        # A form around the whole page, or a "widget" that holds the post, is only a frame.
+        holds_most = 2 * self.chars[box] > self.chars[self.page.elements[0]]
+        holds_content = (self.vouchers[box] or reading.claims) and not (is_reply or reading.replies)
+        return 0 if holds_most and (has_title or holds_content) else doubt
+
+    def _after_the_story(self) -> Iterable[Element]:
+        """What follows the page's one story with a heading and prose, and is not more content."""
+        headed = (box for box in self.boxes if reading_of(box).is_story and self._is_headed(box))
+        stories = [e for e in headed if e.parent not in self.in_article and not self.suspicion[e]]
+        stories = [story for story in stories if self.titles[story]] or stories
+        if len(stories) != 1:
+            return
+        (story,) = stories
+        around, start = _subtree_sums(self.page, [(story.parent, 1)]), self.first_block[story]
+        for box in self.boxes:
+            if around[box.parent] and self.first_block[box] > start and not self.titles[box]:
+                goes_on = box.tag in _PROSE or reading_of(box).claims and box.tag != "article"
+                if not (goes_on or self.vouchers[box] and not self.titles[story]):
+                    yield box
+
+    def _is_headed(self, box: Element) -> bool:
+        opening = self.blocks[self.first_block[box]]
+        has_heading = self.titles[box] or opening.box.tag in HEADINGS
+        return has_heading and self.earned[box] - _earned(opening.text) >= 1
+
+    def _scores(self) -> dict[Element, float]:
+        """A ``div`` that holds nothing but one block of text counts as a paragraph."""
+        points = Counter()
+        for box, text, _ in self.blocks:
+            earned = _earned(text)
+            is_bare = box.tag == "div" and self.chars[box] == len(text)
+            if box.tag in _PARAGRAPHS or is_bare and not reading_of(box).claims:
+                earned, box = earned * (1 - self.suspicion[box]), box.parent.box
+            for share in _ANCESTOR_SHARES:
+                points[box] += earned * share
+                if box.parent is None:
+                    break
+                earned, box = earned * (1 - self.suspicion[box]), box.parent.box
+
+        depth, scores = Counter(), {}
+        for box in self.boxes:
+            depth[box] = depth[box.parent.box] + self.suspicion[box]
+        for box, score in points.items():
+            if reading_of(box).claims:
+                score *= _CLAIM_WEIGHT
+            if box.tag == "article":
+                # With the title elsewhere it may be a teaser, and can at most double its points.
+                has_rival = self.titles[self.page.elements[0]] and not self.titles[box]
+                score += min(score, _ARTICLE_POINTS) if has_rival else _ARTICLE_POINTS
+            scores[box] = _damped(score * (1 - self._link_density(box)), depth[box])
+        return scores
+
+    def _is_weak(self, element: Element) -> bool:
+        """Whether a part of the article has too few points to outweigh the suspicion on it."""
+        doubt = self.suspicion[element]
+        needed = _SUSPECT_DIV_POINTS if element.tag == "div" else _PROSE_POINTS
+        points = self.earned[element] * (1 - self._link_density(element))
+        return points * (1 - doubt) < doubt * needed
+
+    def _whole_article(self, best: Element) -> Element:
+        """Widen a section or list to the outermost article it is in, and look through wrappers."""
+        if best in self.in_article:
+            while best.parent in self.in_article:
+                best = best.parent
+            return best
+        while best.parent and (best.tag in _PROSE or self.chars[best.parent] == self.chars[best]):
+            best = best.parent
+        return best
+
+    def _title(self, best: Element, siblings: list[Element]) -> list[Element]:
+        """The nearest earlier sibling with a title, unless the article has its own heading."""
+        has_own = self.titles[best] or best.tag == "article" and self._is_headed(best)
+        if has_own or best not in siblings:
+            return []
+        return [e for e in siblings[: siblings.index(best)] if self.titles[e]][-1:]
+
+
+def _damped(score: float, suspicion: float) -> float:
+    """Under full suspicion, a hundred paragraphs weigh about as much as a single trusted one."""
+    doubted = math.log2(1 + score) / 3 / 4 ** max(suspicion - 1, 0)
+    return doubted if suspicion >= 1 else score + suspicion * (doubted - score)
 
 
 def _continues(sibling: Element, best: Element, relative_score: float) -> bool:
     """Whether a sibling of the best container belongs to the same article."""
-    if best.tag in ("article", "main"):
+    if best.tag in ("article", "main") or sibling.tag == "article":
         return sibling.tag == best.tag and relative_score >= _SIMILAR_SIBLING_SHARE
     style = best.attributes.get("class")
     alike = (sibling.tag, sibling.attributes.get("class")) == (best.tag, style)
     if sibling.tag in _PROSE or alike and (style or best.tag == "section"):
         return True
-    similar = alike or _claims_article(sibling)
+    similar = alike or reading_of(sibling).claims
     return relative_score >= (_SIMILAR_SIBLING_SHARE if similar else _OTHER_SIBLING_SHARE)
 
 
-def _claims_article(element: Element) -> bool:
-    named = _ARTICLE_WORDS.search(_names(element)) or element.attributes.get("role") == "main"
-    return element.tag in ("article", "main") or bool(named)
-
-
-def _names(element: Element) -> str:
-    """The lower-case words of an element's class and id. A heading's id only repeats its text."""
-    if not element.attributes:
-        return ""
-    names = ("class",) if element.tag in HEADINGS else ("class", "id")
-    given = " ".join(element.attributes.get(name, "") for name in names)
-    return " ".join(_NAME_PARTS.findall(given)).lower()
+def _holding(page: Page, tag: str) -> Counter:
+    return _subtree_sums(page, ((element, 1) for element in page.elements if element.tag == tag))
 
 
 def _subtree_sums(page: Page, amounts) -> Counter:

@@ -33,13 +33,17 @@ _ENDS = {
 
 @dataclass(eq=False)
 class Element:
-    """A node of the tree. ``box`` is the nearest block-level element, which may be itself."""
+    """A node of the tree. ``box`` is the nearest block-level element, which may be itself.
+
+    ``reading`` keeps what `barsieve.llm.html_names` has made of its names.
+    """
 
     tag: str
     attributes: dict[str, str]
     parent: "Element | None"
     box: "Element | None" = None
     in_link: bool = False
+    reading: tuple | None = None
 
 
 class Run(NamedTuple):
