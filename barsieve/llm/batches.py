@@ -1,12 +1,13 @@
 """Work on Arrow batches of text inside tasks, a bounded slice at a time."""
 
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 21
@@ -91,13 +92,24 @@ def slice_groups(batches: Iterable[pa.Array], limit: int) -> Iterator[list[pa.Ar
         yield group
 
 
-def use_small_batches(spark: SparkSession) -> None:
-    """Have Spark hand Python a few slices at a time, unless the session has its own setting.
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """``rows`` in a copy of their session that hands Python only a few slices at a time.
 
-    By default a batch may be 64 MB, which is buffered several times outside the executor's heap.
+    By default a batch may be 64 MB, which is buffered several times outside the executor's heap. A
+    session that has its own setting is used as it is.
     """
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, 2 * SLICE_BYTES)
+    spark = rows.sparkSession
+    if spark.conf.get(_BATCH_SETTING, None) is not None:
+        return rows
+    session, view = spark.newSession(), f"rows_{uuid.uuid4().hex}"
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    session.conf.set(_BATCH_SETTING, 2 * SLICE_BYTES)
+    rows.createGlobalTempView(view)
+    try:
+        return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

@@ -6,8 +6,9 @@ from itertools import cycle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsieve.llm.batches import use_small_batches
+from barsieve.llm.batches import in_small_batches
 from barsieve.llm.bpe import round_trip
+from barsieve.llm.chat import DEFAULT_TEMPLATE, format_conversations, masked_texts
 from barsieve.llm.exact_dedup import find_exact_duplicates
 from barsieve.llm.filter_audit import audit_filters, profile_texts
 from barsieve.llm.frames import or_empty, spread
@@ -72,6 +73,26 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     return judge_quality(docs, rules).select("doc_id", *counts, "base_failed", "kept", "rule")
 
 
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Digests of the turns and of the text under the loss mask, read from the formatted texts."""
+    text = F.col("text")
+    read_back = format_conversations(turns).withColumns(
+        {
+            "turns": DEFAULT_TEMPLATE.parse(text),
+            "loss": F.array_join(masked_texts(text, F.col("loss_spans")), ""),
+        }
+    )
+    lines = r"transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n'))"
+    return read_back.selectExpr(
+        "conv_id",
+        "bigint(size(turns)) AS n_turns",
+        f"sha2(array_join({lines}, ''), 256) AS turns_sha256",
+        "bigint(length(loss)) AS loss_chars",
+        "sha2(loss, 256) AS loss_sha256",
+        "bigint(length(text)) AS formatted_chars",
+    )
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The words taken from each document for a mix of one and a half times the corpus."""
     docs = _documents(spark, folder)
@@ -101,9 +122,9 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def lm_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's log10 probability under a model that a tenth of them is held out from."""
-    use_small_batches(spark)
     held_out = F.crc32(or_empty(F.col("doc_id").cast("string"))) % 10 == 0
-    docs = _documents(spark, folder).select("doc_id", "text", held_out.alias("held_out"))
+    docs = in_small_batches(_documents(spark, folder))
+    docs = docs.select("doc_id", "text", held_out.alias("held_out"))
     model = train_language_model(docs.where("NOT held_out"))
     return score_documents(docs, model).selectExpr(
         "doc_id",

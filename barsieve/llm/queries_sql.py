@@ -9,6 +9,20 @@ SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_siz
 FROM documents WINDOW same AS (PARTITION BY coalesce(text, ''))
 """
 
+TURN_DIGESTS = """
+WITH turns AS (
+    SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations
+), joined AS (
+    SELECT conv_id, count(*) AS n_turns,
+           string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn, role, text) AS whole,
+           string_agg(if(role = 'assistant', text, ''), '' ORDER BY turn, role, text) AS loss
+    FROM turns GROUP BY conv_id
+)
+SELECT conv_id, n_turns, sha256(whole) AS turns_sha256,
+       length(loss) AS loss_chars, sha256(loss) AS loss_sha256
+FROM joined
+"""
+
 SOURCE_SIZES = f"""
 SELECT doc_id, len({_WORDS}) AS size, sum(size) OVER (PARTITION BY source)::BIGINT AS source_size
 FROM documents

@@ -3,13 +3,14 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and
 works on everything that the stage before it kept. All but the last return the columns of ``docs``.
 A stage's result is written as Parquet and read again, so a lost executor costs one stage at most.
-An empty table passes through every stage, and texts are always used whole.
+An empty table passes through every stage, texts are always used whole, and extra columns come along
+whatever they are called.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsieve.llm.batches import use_small_batches
+from barsieve.llm.batches import in_small_batches
 from barsieve.llm.bpe import round_trip
 from barsieve.llm.exact_dedup import drop_exact_duplicates
 from barsieve.llm.frames import spread, stored
@@ -21,8 +22,7 @@ from barsieve.llm.queries import MIX_OPTIONS, mix_weights, read_table, word_toke
 
 def _prepared(docs: DataFrame) -> DataFrame:
     """The shuffles of a run fill the executors' heaps, which leaves Python little room beside."""
-    use_small_batches(docs.sparkSession)
-    return spread(docs, "doc_id")
+    return in_small_batches(spread(docs, "doc_id"))
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,14 +35,19 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row per text, that with the largest id. A null text equals the empty one."""
+    """Keep one row per text, that with the largest id.
+
+    A null text equals the empty one, a null id loses to any other, and a repeated row stays once.
+    """
     return drop_exact_duplicates(_prepared(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that with the smallest id, of texts linked by 80% of their five-word shingles.
 
-    Texts without words are linked with nothing, and a repeated row stays once.
+    That is looser than the 85% of the near-duplicate report, as a training corpus is hurt more by a
+    copy that stays than by a variant that goes. Texts without words are linked with nothing, and a
+    repeated row stays once.
     """
     return drop_near_duplicates(_prepared(docs))
 
@@ -50,7 +55,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each row not at all, once or twice, so that its source meets its share of the words.
 
-    The null source is a source, and texts without words come along with whole epochs.
+    The null source is a source, and texts without words come along with whole epochs. Repeated rows
+    each count, and ties in length are settled by a seeded hash.
     """
     return mix_sources(_prepared(docs), mix_weights(docs), **MIX_OPTIONS)
 
@@ -58,7 +64,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by ``token_ids``, ``n_tokens`` and the ``decoded`` ids.
 
-    A null or empty text has no tokens. Columns that already bear these names are replaced.
+    A null or empty text has no tokens, and repeated rows are each encoded. Columns that already
+    bear these names are replaced.
     """
     coded = round_trip(_prepared(docs), word_tokenizer_file())
     return coded.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from barsieve.llm import tokenizing
-from barsieve.llm.bpe import PrefixEncoder, PrefixModel, decode_ids, encode_texts
+from barsieve.llm.bpe import PrefixEncoder, PrefixModel, decode_ids, encode_texts, round_trip
 from tests.llm.made_up_text import in_any_order, odd_rows, prose
 
 
@@ -58,8 +58,9 @@ def test_odd_rows_are_coded_as_the_library_does(docs, request, kind):
         ids = library.encode(text or "", add_special_tokens=False).ids
         expected.append((doc_id, ids, library.decode(ids, skip_special_tokens=False)))
     coded = decode_ids(encode_texts(docs(odd_rows(), clash="token_ids decoded"), path), path)
-    found = coded.select("doc_id", "token_ids", "decoded").collect()
-    assert in_any_order(found) == in_any_order(expected)
+    for result in (coded, round_trip(docs(odd_rows(), clash="token_ids decoded"), path)):
+        found = result.select("doc_id", "token_ids", "decoded").collect()
+        assert in_any_order(found) == in_any_order(expected)
 
 
 def test_unknown_ids_and_empty_tables(docs, frame, tokenizer_file):
@@ -67,6 +68,7 @@ def test_unknown_ids_and_empty_tables(docs, frame, tokenizer_file):
     decoded = decode_ids(lists, tokenizer_file).select("decoded").collect()
     assert decoded == [("",), ("",), ("! <|endoftext|>",)]
     assert encode_texts(docs([]), tokenizer_file).collect() == []
+    assert round_trip(docs([]), tokenizer_file).collect() == []
 
 
 def test_truncation_is_ignored_and_unsupported_models_are_refused(docs, tokenizer_file, tmp_path):

@@ -53,7 +53,8 @@ def test_each_step_equals_applying_the_filters_one_by_one(frame):
         assert row.removed + row.redundant == sum(name in fails for fails, _ in fates)
         assert row.unique_fails == sum(fails == {name} for fails, _ in fates)
         assert row["good lost"] == sum(name in fails and good is True for fails, good in arriving)
-        assert row.shapley == sum(r.removed for r in audit if (r.part, r.filter) == (row.part, name))
+        same_filter = [other for other in audit if (other.part, other.filter) == (row.part, name)]
+        assert row.shapley == sum(other.removed for other in same_filter)
     assert audit_filters(docs.limit(0), filters, F.col("source")).collect() == []
 
 
@@ -70,9 +71,11 @@ def test_odd_rows_are_profiled_whole(docs):
     def expected(doc_id, text):
         words, text = split(text), text or ""
         twins = [other for other, same in rows if (same or "") == text and other is not None]
-        capitals, is_copy = sum("A" <= c <= "Z" for c in text), doc_id in twins and doc_id > min(twins)
+        capitals = sum("A" <= char <= "Z" for char in text)
+        is_copy = doc_id in twins and doc_id > min(twins)
         return doc_id, len(words), len(set(words)), capitals, len(text), is_copy
 
     columns = "doc_id n_words n_distinct_words n_capitals n_code_points is_copy".split()
-    assert in_any_order(profiled.select(columns).collect()) == in_any_order(expected(*r) for r in rows)
+    found = profiled.select(columns).collect()
+    assert in_any_order(found) == in_any_order(expected(*row) for row in rows)
     assert profile_texts(docs([])).collect() == []

@@ -36,7 +36,8 @@ def count_sequences(packed, capacity):
     for row in sorted(packed, key=lambda row: row.offset):
         assert row.offset == filled[row.sequence_id]
         filled[row.sequence_id] += row.length
-    assert sorted(filled) == list(range(len(filled))) and max(filled.values(), default=0) <= capacity
+    assert sorted(filled) == list(range(len(filled)))
+    assert max(filled.values(), default=0) <= capacity
     return len(filled)
 
 
@@ -50,7 +51,9 @@ def fewest_sequences(sizes, capacity, room=0):
 
 
 @settings(deadline=None, database=None, max_examples=400)
-@given(st.dictionaries(st.integers(1, 40), st.integers(1, 25)), st.integers(0, 40), st.integers(1, 30))
+@given(
+    st.dictionaries(st.integers(1, 40), st.integers(1, 25)), st.integers(0, 40), st.integers(1, 30)
+)
 def test_a_plan_places_every_piece_once(histogram, small, groups):
     plan = PackingPlan(np.array([histogram.get(n, 0) for n in range(41)]), small, groups)
     placed = [
@@ -96,7 +99,8 @@ def test_groups_have_equally_many_pieces_rounded_up():
 
 def test_remembered_words_give_the_librarys_ids(byte_tokenizer_file, tokenizer_file):
     chance = random.Random(0)
-    parts = [*"ab'é×ж漢1.,", *" " * 5, *"\n\t\r\x0b\x1c\x85\xa0 　", "'s", "<|endoftext|>"]
+    spaces = "     \n\t\r\x0b\x1c\x85\xa0\N{LINE SEPARATOR}\N{IDEOGRAPHIC SPACE}"
+    parts = [*"ab'é×ж漢1.,", *spaces, "'s", "<|endoftext|>"]
     texts = [*AWKWARD, *("".join(chance.choices(parts, k=n % 30)) for n in range(6000))]
     for file in (byte_tokenizer_file, tokenizer_file):
         encoder = ByteLevelEncoder(read_definition(file))
@@ -107,8 +111,8 @@ def test_remembered_words_give_the_librarys_ids(byte_tokenizer_file, tokenizer_f
 
 def test_odd_rows_come_back_whole_from_their_sequences(docs, byte_tokenizer_file):
     rows = [*odd_rows(), *((n, prose(n, n % 40)) for n in range(100, 400)), (99, "a" + " a" * 62)]
-    pieces = cut_documents(docs(rows, clash="cut place row rank length"), byte_tokenizer_file, 64, 2)
-    packed = pack_pieces(pieces, 64)
+    corpus = docs(rows, clash="cut place row rank length")
+    packed = pack_pieces(cut_documents(corpus, byte_tokenizer_file, 64, 2), 64)
     assert packed.select("cut", "place", "row", "rank").distinct().collect() == [("extra",) * 4]
     expected = plain_pieces(rows, byte_tokenizer_file, 64)
     assert count_sequences(packed.collect(), 64) <= 1.01 * sum(row[3] for row in expected) / 64

@@ -53,3 +53,23 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark, tables, tokenizer_fil
 def test_an_empty_corpus_passes_through(spark, tables):
     result = corpus_pipeline.run(spark, tables([], []))
     assert result.collect() == [] and {"doc_id", "token_ids", "decoded"} <= set(result.columns)
+
+
+def test_each_later_stage_alone_meets_odd_rows(spark, tables):
+    folder = tables(odd_rows(), [])
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    settings = spark.conf.getAll
+    unique, distinct, mixed, coded = (
+        stage(spark, docs, folder).collect() for _, stage in corpus_pipeline.STAGES[1:]
+    )
+    assert spark.conf.getAll == settings
+
+    def missing(rows):
+        return Counter(doc_id for doc_id, _ in odd_rows()) - Counter(row.doc_id for row in rows)
+
+    given = Counter(docs.collect())
+    assert all(set(rows) <= set(given) for rows in (unique, distinct, mixed))
+    assert missing(unique) == Counter([0, 52]) and missing(distinct) == Counter([52])
+    assert all(given[row] <= Counter(mixed)[row] <= 2 * given[row] for row in given)
+    assert not missing(coded) and len(coded) == given.total()
+    assert {(row.n_tokens, row.decoded) for row in coded if row.doc_id in (0, 1, 2)} == {(0, "")}

@@ -5,6 +5,7 @@ import html
 import re
 import zlib
 from collections import Counter
+from itertools import cycle
 
 import duckdb
 import numpy as np
@@ -15,6 +16,7 @@ from tokenizers import Tokenizer
 from barsieve.llm import queries, queries_sql
 from tests.brute_force.tables import ordered, table
 from tests.compare import assert_same_rows, rows_of
+from tests.llm.made_up_text import split
 from tests.llm.test_near_dedup import by_all_pairs
 from tests.llm.test_packing import count_sequences, plain_pieces
 from tests.llm.test_quality import BASE, counted
@@ -31,7 +33,7 @@ def sql(sample_data, texts):
     held_out = [zlib.crc32(str(doc_id).encode()) % 10 == 0 for doc_id in texts]
     with duckdb.connect() as connection:
         connection.register("folds", pa.table({"doc_id": list(texts), "held_out": held_out}))
-        for name in ("documents", "labels", "pages"):
+        for name in ("conversations", "documents", "labels", "pages"):
             connection.execute(f"CREATE VIEW {name} AS FROM '{sample_data}/{name}.parquet'")
         yield lambda statement: pa.table(connection.sql(statement)).to_pylist()
 
@@ -44,6 +46,11 @@ def test_quality_rules(spark, sample_data, texts):
         assert row["kept"] == (label["quality"] == 1 and not row["base_failed"])
 
 
+def test_chat_digests(spark, sample_data, sql):
+    digests = queries.chat_digests(queries.read_table(spark, sample_data, "conversations"))
+    assert_same_rows(digests, sql(queries_sql.TURN_DIGESTS), skip=["formatted_chars"])
+
+
 def test_source_mix(spark, sample_data, sql):
     mix, taken = queries.source_mix(spark, sample_data).toArrow(), Counter()
     assert_same_rows(mix.select(["doc_id", "size", "source_size"]), sql(queries_sql.SOURCE_SIZES))
@@ -54,6 +61,23 @@ def test_source_mix(spark, sample_data, sql):
     assert list(taken.values()) == pytest.approx([target for _, target in taken], rel=0.05)
 
 
+def test_each_source_has_the_target_of_its_weight(spark, sample_data):
+    sizes = Counter()
+    for row in table(sample_data, "documents"):
+        sizes[row["source"]] += len(split(row["text"]))
+    names = sorted(sizes, key=lambda name: (name is None, name))
+    weights, full = dict(zip(names, cycle([3, 1, 2]))), {}
+    while True:
+        share = (1.5 * sizes.total() - sum(full.values())) / sum(weights.values())
+        over = {n: 2 * sizes[n] for n, weight in weights.items() if weight * share > 2 * sizes[n]}
+        if not over:
+            break
+        full |= over
+        weights = {name: weight for name, weight in weights.items() if name not in over}
+    targets = dict(queries.source_mix(spark, sample_data).select("source", "target").collect())
+    assert full and targets == pytest.approx(full | {n: w * share for n, w in weights.items()})
+
+
 def test_bpe_round_trip_and_token_files(spark, sample_data, texts, tokenizer_file):
     library, expected, stored, start = Tokenizer.from_file(tokenizer_file), [], [], 0
     for doc_id, text in texts.items():

@@ -1,5 +1,7 @@
 """URL rules, and blocks that follow aliases. All hosts and pages here are made up."""
 
+import random
+
 import pytest
 
 from barsieve.llm.queries import URL_RULES
@@ -64,6 +66,30 @@ def test_blocks_spread_to_aliases_but_not_through_an_allow(judge):
     assert len(rows) == len(pages)
 
 
+@pytest.mark.parametrize("n_links", [150, 260])
+def test_blocks_equal_those_of_union_find_on_a_random_graph(judge, n_links):
+    chance = random.Random(n_links)
+    kinds = chance.choices(["net/", "org/fr/", "test/"], [1, 3, 16], k=300)
+    urls = [f"http://site{n}.{kind}" for n, kind in enumerate(kinds)]
+    links, parent = [chance.choices(range(300), k=2) for _ in range(n_links)], list(range(300))
+
+    def root(node):
+        return node if parent[node] == node else root(parent[node])
+
+    for a, b in links:
+        if "org/fr/" not in (kinds[a], kinds[b]):
+            parent[root(a)] = root(b)
+    tainted = {root(n) for n, kind in enumerate(kinds) if kind == "net/"}
+    # Some URLs are only passed through, and half of the links are declared by the pages.
+    declared = [link for link in links[::2] if link[0] < 250]
+    redirects = [(urls[a], urls[b]) for a, b in links if [a, b] not in declared]
+    html = ["".join(canonical(urls[b]) for a, b in declared if a == n) for n in range(250)]
+    rows = judge(zip(range(250), urls, html), redirects=redirects)
+    blocked = {row.page_id for row in rows if row.verdict == "block"}
+    assert blocked == {n for n in range(250) if root(n) in tainted}
+    assert kinds[:250].count("net/") + 5 < len(blocked) < 200
+
+
 def test_aliases_are_resolved_against_the_base():
     html = f"""<base href="/d/">{canonical("../p?a=1&amp;b=2&copy=3")}{canonical("http://[bad")}
         <script>{canonical("/script")}</script><meta http-equiv="refresh" content="30">
