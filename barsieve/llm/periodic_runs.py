@@ -65,7 +65,8 @@ def find_periodic_runs(docs: DataFrame, min_words: int = 6, min_repeats: int = 4
         )
 
     name = free_name(docs, "found")
-    found = docs.withColumn(name, sliced_udf(analyse, _FOUND)("text"))
+    # Without a generator, Spark repeats the call for each field, and cannot if it holds a lambda.
+    found = docs.withColumn(name, F.explode_outer(F.array(sliced_udf(analyse, _FOUND)("text"))))
     return found.withColumns({key: F.col(name)[key] for key in ("runs", "collapsed")}).drop(name)
 
 

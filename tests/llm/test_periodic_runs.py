@@ -2,11 +2,13 @@
 
 import hashlib
 import random
+from itertools import pairwise
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from barsieve.llm.batches import offsets_of
 from barsieve.llm.periodic_runs import find_periodic_runs, summarize_runs
@@ -72,6 +74,12 @@ def test_nested_runs_by_hand(docs):
     assert row.collapsed == "go ha no end"
 
 
+def test_the_text_may_be_derived_by_a_lambda(docs):
+    doubled = F.expr("array_join(transform(split(text, ' '), word -> word || ' ' || word), ' ')")
+    found = find_periodic_runs(docs([(1, "a a a")]).repartition(2).withColumn("text", doubled))
+    assert summarize_runs(found).collect() == [summary(1, "a a a a a a")]
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.lists(st.integers(0, 2), min_size=1, max_size=60), max_size=4))
 def test_a_rule_derives_the_same_items_at_all_its_places(sequences):
@@ -82,7 +90,7 @@ def test_a_rule_derives_the_same_items_at_all_its_places(sequences):
         assert len({tuple(items[place : place + size]) for place in places}) == 1
         nodes |= {(place, place + size) for place in places}
     assert len(nodes) == len(items) - len(sequences)
-    assert all(stop - start == 1 or (start, stop) in nodes for start, stop in zip(offsets, offsets[1:]))
+    assert all(stop - start == 1 or (start, stop) in nodes for start, stop in pairwise(offsets))
 
 
 def test_a_long_loop_has_a_small_grammar():
@@ -91,7 +99,8 @@ def test_a_long_loop_has_a_small_grammar():
 
 
 def test_odd_rows_and_a_very_long_period(docs):
-    rows = [*odd_rows(), (60, " ".join(words(60, 9000) * 4)), (61, "a b " * 4), (62, "a b " * 3 + "a")]
+    rows = [*odd_rows(), (60, " ".join(words(60, 9000) * 4))]
+    rows += [(61, "a b " * 4), (62, "a b " * 3 + "a")]
     found = find_periodic_runs(docs(rows, clash="found runs collapsed"))
     assert found.select("found").distinct().collect() == [("extra",)]
     assert in_any_order(summarize_runs(found).collect()) == in_any_order(summary(*r) for r in rows)
