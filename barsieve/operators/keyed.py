@@ -4,9 +4,9 @@ Winners are picked by aggregates, which combine rows before the shuffle, so a ke
 of the table costs no more than any other.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsieve.operators.joins import join_per_key
@@ -48,23 +48,29 @@ def lookup_first(table: DataFrame, keys: DataFrame, key: str, order: str) -> Dat
 
 
 def update_first(
-    table: DataFrame, updates: DataFrame, key: str, column: str, order: str
+    table: DataFrame,
+    updates: DataFrame,
+    key: str,
+    column: str,
+    order: str,
+    merge: Callable[[Column, Column], Column] | None = None,
 ) -> DataFrame:
     """Set ``column`` on the first row of each key in ``updates`` and mark it ``updated``.
 
-    ``updates`` has one row per key and ``order`` is unique in ``table``. A key or a column that
-    the table lacks changes nothing.
+    With ``merge``, the value becomes ``merge(stored, new)``, and a row that this leaves with
+    another value than the new one is not marked. Under a rule like ``F.greatest``, updates may come
+    in any order and more than once. ``updates`` has one row per key and ``order`` is unique in
+    ``table``. A key or a column that the table lacks changes nothing.
     """
     if column not in table.columns:
         return table.withColumn("updated", F.lit(False))
     first_rows = table.groupBy(key).agg(F.min(order).alias(order))
     targets = first_rows.join(updates, key).select(order, F.struct(column).alias("new"))
-    updated = F.col("new").isNotNull()
-    value = F.when(updated, F.col("new")[column]).otherwise(F.col(column))
+    matched, stored, new = F.col("new").isNotNull(), F.col(column), F.col("new")[column]
     return (
         join_per_key(table, targets, [order], "left")
-        .withColumn(column, value)
-        .select(*table.columns, updated.alias("updated"))
+        .withColumn(column, F.when(matched, merge(stored, new) if merge else new).otherwise(stored))
+        .select(*table.columns, (matched & stored.eqNullSafe(new)).alias("updated"))
     )
 
 

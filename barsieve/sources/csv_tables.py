@@ -1,9 +1,12 @@
 """CSV tables with a header, for sharing with spreadsheets, that keep every value intact."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barsieve.sources.store import SnapshotTable
+from barsieve.sources.store import SnapshotTable, SplitTable
 
 # Standard quoting with padding and line breaks kept. A null is a bare empty cell and an empty
 # text is a quoted one; the reader tells them apart only if its null marker is something else.
@@ -42,8 +45,43 @@ class CsvSnapshot(SnapshotTable):
         return read_csv(self.spark, folders, self.schema)
 
 
+class CsvMirror(SplitTable):
+    """A CSV copy of a table, in parts whose ``summary`` must include a `checksum`."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, **splitting):
+        super().__init__(spark, path, schema, "csv", _WRITE_OPTIONS, **splitting)
+
+    def _load(self, folders: list[str]) -> DataFrame:
+        return read_csv(self.spark, folders, self.schema)
+
+    def follow(self, source: SplitTable | DataFrame) -> None:
+        """Rewrite the parts that differ from those of ``source``, if they read back the same.
+
+        If one does not, this raises, and readers keep getting the previous copy. Of a stored table
+        that is split and summarised alike, only those parts are read.
+        """
+        is_stored = isinstance(source, SplitTable)
+        wanted = source.summaries() if is_stored else self.summarize(source)
+        present = self.summaries() if self.parts() else {}
+        changed = {part: own for part, own in wanted.items() if present.get(part) != own}
+        if wanted and present == wanted:
+            return
+
+        def check(found: dict[str, dict]) -> None:
+            if found != changed:
+                raise RuntimeError(f"the copy at {self.path} reads back as {found}, not {changed}")
+
+        rows = source.read_parts(changed) if is_stored else source
+        rows = rows.where(F.expr(f"string({self.part})").isin(list(changed)))
+        self.replace_parts(rows, changed, forget=present.keys() - wanted, check=check)
+
+
+def checksum(columns: Sequence[str]) -> str:
+    """SQL for a checksum of all values in ``columns``, whatever the rows' order."""
+    cells = ", ".join(f"`{name}` IS NULL, `{name}`" for name in columns)
+    return f"sum(CAST(xxhash64({cells}) AS decimal(38, 0))) AS checksum"
+
+
 def fingerprint(rows: DataFrame) -> Row:
-    """A row count and a checksum of all values, whatever their order and partitioning."""
-    cells = ", ".join(f"`{name}` IS NULL, `{name}`" for name in rows.columns)
-    checksum = f"sum(CAST(xxhash64({cells}) AS decimal(38, 0))) AS checksum"
-    return rows.selectExpr("count(*) AS row_count", checksum).first()
+    """A row count and a `checksum`."""
+    return rows.selectExpr("count(*) AS row_count", checksum(rows.columns)).first()

@@ -1,10 +1,12 @@
 """Snapshots of a dimension as JSON objects from key to record."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsieve.schemas import names
-from barsieve.sources.store import SnapshotTable, committed
+from barsieve.sources.store import DatedTable, committed
 
 _JSON_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
@@ -14,17 +16,25 @@ _JSON_OPTIONS = {
 
 
 def write_keyed_json(
-    rows: DataFrame, path: str, key: str, record: str, *, one_object: bool = True
-) -> None:
-    """Replace the snapshot at ``path`` with ``rows``, which are unique in ``key``.
+    rows: DataFrame,
+    path: str,
+    key: str,
+    record: str,
+    *,
+    one_object: bool = True,
+    as_of: date | None = None,
+) -> DataFrame:
+    """Replace the snapshot at ``path`` with ``rows``, which are unique in ``key``; read them back.
 
     A hand-kept sheet becomes one object. For a table that grows, pass ``one_object=False``:
-    each record becomes a keyed object on a line of its own, and all tasks write in parallel.
+    each record becomes a keyed object on a line of its own, and all tasks write in parallel. Rows
+    ``as_of`` an earlier day than the snapshot's replace nothing.
     """
     entry = F.struct(key, F.struct(*names(record)))
     entries = F.sort_array(F.collect_list(entry)) if one_object else F.array(entry)
     lines = rows.select(F.to_json(F.map_from_entries(entries), _JSON_OPTIONS).alias("value"))
-    SnapshotTable(rows.sparkSession, path, "value string", "text").replace(lines)
+    snapshot = DatedTable(rows.sparkSession, path, "value string", "text")
+    return _records(snapshot.store(lines, as_of), key, record)
 
 
 def read_keyed_json(
@@ -33,5 +43,9 @@ def read_keyed_json(
     """One row per record of a snapshot folder or a plain JSON file. Broken JSON raises."""
     newest = next(committed(spark, path), None)
     text = spark.read.text(newest.folder if newest else path, wholetext=one_object)
+    return _records(text, key, record)
+
+
+def _records(text: DataFrame, key: str, record: str) -> DataFrame:
     records = F.from_json("value", f"map<string, struct<{record}>>", _JSON_OPTIONS)
     return text.select(F.explode(records).alias(key, "record")).select(key, "record.*")

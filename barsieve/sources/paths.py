@@ -29,6 +29,18 @@ class HadoopPath:
         for status in reversed(found) if reverse else found:
             yield self / status.getPath().getName()
 
+    def walk(self) -> Iterator[tuple["HadoopPath", int | None]]:
+        """All that lies below, children before their folder, with the size of each file."""
+        for status in self._files.listStatus(self._location) if self.exists() else ():
+            child = self / status.getPath().getName()
+            if is_folder := status.isDirectory():
+                yield from child.walk()
+            yield child, None if is_folder else status.getLen()
+
+    def uri(self) -> str:
+        """The same for every spelling of this path."""
+        return self._files.makeQualified(self._location).toString()
+
     def read_text(self) -> str:
         """The whole file."""
         stream = self._files.open(self._location)
@@ -50,3 +62,10 @@ class HadoopPath:
         self._files.mkdirs(target._location.getParent())
         if target.exists() or not self._files.rename(self._location, target._location):
             raise OSError(f"cannot move {self.path} to {target.path}")
+
+    def remove(self) -> None:
+        """Delete a file or an empty folder. A folder that holds anything stays."""
+        if self.exists():
+            is_folder = self._files.getFileStatus(self._location).isDirectory()
+            if not (is_folder and len(self._files.listStatus(self._location))):
+                self._files.delete(self._location, False)

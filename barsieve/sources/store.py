@@ -2,25 +2,30 @@
 
 Overwriting a folder destroys the old table before the new one exists. Here every write goes to
 a new numbered subfolder and counts only once it has a ``_SUCCESS`` marker, so a job that stops
-half-way leaves the previous table readable. A table has one writer. Nothing is ever deleted.
+half-way leaves the previous table readable. A table has one writer, and no write deletes anything.
 """
 
 import json
 import posixpath
-from collections.abc import Callable, Collection, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from itertools import count, takewhile
+from datetime import date
+from itertools import count, groupby, takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barsieve.sources.own_files import OwnFiles
 from barsieve.sources.paths import HadoopPath
 
+MARKER = "_SUCCESS"
+
 _DIGITS = 10
-_MARKER = "_SUCCESS"
 _PARTS = "_parts.json"
+_SUMMARIES = "_summaries.json"
 _NOTE = "_note.json"
 
 
@@ -31,23 +36,35 @@ class Version(NamedTuple):
     folder: str
 
 
+def day_number(day: date) -> int:
+    """The version that belongs to a day, such as 20240628."""
+    return day.year * 10_000 + day.month * 100 + day.day
+
+
 def _attempts(table: HadoopPath, number: int) -> Iterator[HadoopPath]:
     return (table / f"v{number:0{_DIGITS}}-{attempt}" for attempt in count())
 
 
+def all_writes(spark: SparkSession, path: str) -> Iterator[HadoopPath]:
+    """The folders of all writes under ``path``, complete or not, by falling number."""
+    folders = HadoopPath(spark, path).glob(f"v{'[0-9]' * _DIGITS}-*", reverse=True)
+    return (folder for folder in folders if folder.name[_DIGITS + 2 :].isdecimal())
+
+
 def committed(spark: SparkSession, path: str, number: int | None = None) -> Iterator[Version]:
-    """The complete writes under ``path``, newest first, or only the one with that ``number``.
+    """The versions under ``path``, newest first, or only the one with that ``number``.
 
-    A known number is opened directly, however many versions there are.
+    Of several complete writes under one number, the last counts. A known number is opened directly,
+    however many versions there are.
     """
-    table = HadoopPath(spark, path)
     if number is None:
-        folders = table.glob(f"v{'[0-9]' * _DIGITS}-*", reverse=True)
+        folders = all_writes(spark, path)
     else:
-        folders = takewhile(HadoopPath.exists, _attempts(table, number))
-    for folder in folders:
-        if (folder / _MARKER).exists():
-            yield Version(int(folder.name[1 : 1 + _DIGITS]), folder.path)
+        folders = takewhile(HadoopPath.exists, _attempts(HadoopPath(spark, path), number))
+    for digits, attempts in groupby(folders, lambda folder: folder.name[1 : 1 + _DIGITS]):
+        latest_first = sorted(attempts, key=lambda folder: -int(folder.name[_DIGITS + 2 :]))
+        if complete := next((f for f in latest_first if (f / MARKER).exists()), None):
+            yield Version(int(digits), complete.path)
 
 
 @contextmanager
@@ -56,8 +73,11 @@ def new_version(spark: SparkSession, path: str, number: int | None = None) -> It
     if number is None:
         number = next((newest.number + 1 for newest in committed(spark, path)), 0)
     folder = next(f for f in _attempts(HadoopPath(spark, path), number) if not f.exists())
-    yield folder
-    (folder / _MARKER).write_text("")
+    try:
+        yield folder
+        (folder / MARKER).write_text("")
+    finally:
+        OwnFiles.record(folder)
 
 
 def remember(spark: SparkSession, path: str, number: int, decide: Callable[[], object]):
@@ -81,15 +101,18 @@ class _Versioned:
         """The version with that ``number``, or without one the newest."""
         return next(committed(self.spark, self.path, number), None)
 
-    def _write_once(self, rows: DataFrame, number: int | None, check: Callable | None = None):
-        if number is not None and (existing := self.find(number)):
-            return self._load([existing.folder])
+    def rewrite(self, rows: DataFrame, number: int | None, note: dict | None = None) -> DataFrame:
+        """Make ``rows`` version ``number`` even if there is one, and read them back."""
         with new_version(self.spark, self.path, number) as folder:
             self._save(rows, folder)
-            written = self._load([folder.path])
-            if check:
-                check(written)
-        return written
+            if note:
+                (folder / _NOTE).write_text(json.dumps(note))
+        return self._load([folder.path])
+
+    def _write_once(self, rows: DataFrame, number: int | None) -> DataFrame:
+        if number is not None and (existing := self.find(number)):
+            return self._load([existing.folder])
+        return self.rewrite(rows, number)
 
     def _save(self, rows: DataFrame, folder: HadoopPath, by: str | None = None) -> None:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
@@ -109,22 +132,27 @@ class SnapshotTable(_Versioned):
             return self._load([version.folder] if version else [])
         return self._load_parts(parts.values())
 
-    def replace(
-        self,
-        rows: DataFrame,
-        version: int | None = None,
-        check: Callable[[DataFrame], None] | None = None,
-    ) -> DataFrame:
+    def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Make ``rows`` the whole table and read it back. ``rows`` may derive from the table.
 
-        A given ``version`` is written at most once, which makes a repeated step harmless. ``check``
-        sees the rows as written, and can keep them from ever being seen by raising.
+        A given ``version`` is written at most once, which makes a repeated step harmless.
         """
-        return self._write_once(rows, version, check)
+        return self._write_once(rows, version)
 
-    def seed(self, rows: DataFrame) -> DataFrame:
+    def seed(self, rows: DataFrame, note: dict | None = None) -> DataFrame:
         """Start the table from ``rows`` unless it exists, and read it."""
-        return self.read() if self.find() else self.replace(rows)
+        return self.read() if self.find() else self.rewrite(rows, None, note)
+
+    def note(self, through: int | None = None) -> dict:
+        """The last note that was committed together with rows."""
+        return self._json(self._newest(through), _NOTE) or {}
+
+    def in_use(self) -> dict[str, set[str]]:
+        """The table's path, with the folders below it that its present content needs."""
+        if not (version := self.find()):
+            return {self.path: set()}
+        parts = filter(None, (self._json(version, _PARTS) or {}).values())
+        return {self.path: {posixpath.basename(version.folder), *parts}}
 
     def _newest(self, through: int | None) -> Version | None:
         if (exact := self.find(through)) or through is None:
@@ -139,15 +167,31 @@ class SnapshotTable(_Versioned):
         return self._load([f"{self.path}/{folder}" for folder in folders if folder])
 
 
+class DatedTable(SnapshotTable):
+    """A snapshot table whose versions are days, so that a late load never hides a newer one."""
+
+    def store(self, rows: DataFrame, as_of: date | None) -> DataFrame:
+        """Make ``rows`` the table as of that day, or else as of its newest, and read them back."""
+        day = day_number(as_of) if as_of else self.note().get("day")
+        return self.rewrite(rows, day, note=day and {"day": day})
+
+    def read_as_of(self, day: date) -> DataFrame:
+        """The table as it was stored for the last day up to ``day``."""
+        return self.read(day_number(day))
+
+
 @dataclass(frozen=True)
 class SplitTable(SnapshotTable):
     """A snapshot table in parts, such as dates, of which a write replaces only some.
 
     ``part`` is the SQL for a row's part. A version lists where each part lies, and points to older
-    versions for those it left alone. A table written whole is split by the first write of parts.
+    versions for those it left alone. It also keeps the SQL aggregates ``summary`` of each part, so
+    that jobs need not open the parts they leave alone. A table written whole is split by the first
+    write of parts.
     """
 
     part: str = field(kw_only=True)
+    summary: Sequence[str] = field(kw_only=True, default=())
 
     def parts(self, through: int | None = None) -> set[str]:
         """The parts that have been written, even if empty."""
@@ -157,48 +201,58 @@ class SplitTable(SnapshotTable):
         """The parts that ``rows`` belong to."""
         return {part for (part,) in rows.selectExpr(f"string({self.part})").distinct().collect()}
 
-    def note(self) -> dict:
-        """The last note that was committed together with rows."""
-        return self._json(self.find(), _NOTE) or {}
-
-    def divide(self, parts: Collection[str], through: int | None = None) -> tuple[DataFrame, ...]:
-        """The rows that a write of ``parts`` would replace, and those it would leave alone."""
+    def read_parts(self, parts: Collection[str], through: int | None = None) -> DataFrame:
+        """The rows that a write of ``parts`` would replace: all, if the table is not split yet."""
         if (folders := self._json(self._newest(through), _PARTS)) is None:
-            return self.read(through), self._load([])
-        others = (folder for part, folder in folders.items() if part not in parts)
-        return self._load_parts(map(folders.get, parts)), self._load_parts(others)
+            return self.read(through)
+        return self._load_parts(map(folders.get, parts))
+
+    def summarize(self, rows: DataFrame) -> dict[str, dict]:
+        """The ``summary`` of each part of ``rows``, without its null values."""
+        as_json = F.expr(f"to_json(struct({', '.join(self.summary)}))")
+        parts = rows.groupBy(F.expr(f"string({self.part})")).agg(as_json)
+        return {part: json.loads(summary) for part, summary in parts.collect()}
+
+    def summaries(self) -> dict[str, dict]:
+        """The ``summary`` of each part that has rows. Only a table written without them is read."""
+        known = self._json(self.find(), _SUMMARIES)
+        return self.summarize(self.read()) if known is None and self.find() else known or {}
 
     def replace_parts(
         self,
         rows: DataFrame,
         parts: Collection[str],
-        version: int | None = None,
+        forget: Collection[str] = (),
         note: dict | None = None,
+        check: Callable[[dict[str, dict]], None] | None = None,
     ) -> None:
-        """Put ``rows`` in the place of the first result of `divide`, in one commit."""
-        if version is not None and self.find(version):
-            return
-        before = self._newest(None if version is None else version - 1)
-        folders = (self._json(before, _PARTS) or {}) | dict.fromkeys(parts)
+        """Put ``rows`` in the place of `read_parts` and drop the parts to ``forget``, all at once.
+
+        ``note`` is merged into the table's. ``check`` sees the summaries of the rows as written,
+        and can keep them from ever being seen by raising.
+        """
+        before = self._json(self.find(), _PARTS) or {}
+        folders = {part: at for part, at in before.items() if part not in forget}
+        folders |= dict.fromkeys(parts)
         parted = rows.selectExpr("*", f"string({self.part}) AS part").hint("rebalance", "part")
-        with new_version(self.spark, self.path, version) as folder:
+        with new_version(self.spark, self.path) as folder:
             self._save(parted, folder, by="part")
-            for written in folder.glob("part=*"):
-                if folders.get(part := written.name.removeprefix("part=")):
-                    raise ValueError(f"rows were given for part {part}, which is not replaced")
-                folders[part] = posixpath.join(folder.name, written.name)
-            (folder / _PARTS).write_text(json.dumps(folders))
-            if note := note or self._json(before, _NOTE):
-                (folder / _NOTE).write_text(json.dumps(note))
-
-    def delete(self, condition: str) -> None:
-        """Remove the rows for which ``condition`` is true, rewriting only their parts."""
-        if touched := self.parts_of(self.read().where(condition)):
-            left = self.divide(touched)[0].where(f"({condition}) IS NOT TRUE")
-            if self.parts():
-                self.replace_parts(left, touched)
-            else:
-                self.replace(left)
+            written = {
+                found.name.removeprefix("part="): posixpath.join(folder.name, found.name)
+                for found in folder.glob("part=*")
+            }
+            if strays := sorted(filter(folders.get, written)):
+                raise ValueError(f"rows were given for parts that are not replaced: {strays}")
+            if self.summary:
+                kept = self.summaries() if any(folders.values()) else {}
+                found = self.summarize(self._load_parts(written.values()))
+                if check:
+                    check(found)
+                summaries = {part: kept[part] for part in filter(folders.get, kept)} | found
+                (folder / _SUMMARIES).write_text(json.dumps(summaries))
+            (folder / _PARTS).write_text(json.dumps(folders | written))
+            if merged := self.note() | (note or {}):
+                (folder / _NOTE).write_text(json.dumps(merged))
 
 
 class AppendTable(_Versioned):
@@ -219,7 +273,15 @@ class AppendTable(_Versioned):
         """Add ``rows`` unless ``version`` is there already, and read that version back."""
         return self._write_once(rows, version)
 
+    def in_use(self) -> dict[str, set[str]]:
+        """The table's path, with the folders below it that its content needs."""
+        versions = committed(self.spark, self.path)
+        return {self.path: {posixpath.basename(version.folder) for version in versions}}
+
 
-def publish(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet table at ``path`` with ``rows`` and read it back with their schema."""
-    return SnapshotTable(rows.sparkSession, path, rows.schema).replace(rows)
+def publish(rows: DataFrame, path: str, as_of: date | None = None) -> DataFrame:
+    """Replace the Parquet table at ``path`` with ``rows`` and read them back with their schema.
+
+    Rows ``as_of`` an earlier day than the table's are stored under that day, and replace nothing.
+    """
+    return DatedTable(rows.sparkSession, path, rows.schema).store(rows, as_of)

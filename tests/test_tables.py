@@ -6,6 +6,7 @@ from datetime import date
 
 import pytest
 from pyspark.errors import AnalysisException, PySparkException, PythonException
+from pyspark.sql import functions as F
 
 from barsieve.operators import keyed, ranking
 from barsieve.sources import csv_tables
@@ -30,6 +31,14 @@ def test_update_touches_only_the_first_match(frame):
     ]
 
 
+def test_a_merge_rule_decides_between_the_stored_and_the_new_value(frame):
+    sheet = frame(SHEET, [(1, "a", "m"), (2, "b", "m"), (3, "c", None), (4, "d", "m")])
+    updates = frame("who string, note string", [("a", "z"), ("b", "a"), ("c", "a"), ("d", None)])
+    merged = keyed.update_first(sheet, updates, "who", "note", "row_no", merge=F.greatest)
+    found = merged.sort("row_no").select("note", "updated").collect()
+    assert found == [("z", True), ("m", False), ("a", True), ("m", False)]
+
+
 def test_update_of_an_unknown_column_changes_nothing(frame):
     sheet, updates = frame(SHEET, [(1, "a", "x")]), frame("who string, age int", [("a", 3)])
     updated = keyed.update_first(sheet, updates, "who", "age", "row_no")
@@ -72,14 +81,34 @@ def test_a_split_table_replaces_only_the_named_parts(spark, tmp_path):
 
     table = SplitTable(spark, str(tmp_path / "table"), "id bigint", part="id DIV 10")
     table.seed(spark.range(8, 12))
-    table.replace_parts(table.divide({"2"})[0].union(spark.range(20, 22)), {"2"})
+    table.replace_parts(table.read_parts({"2"}).union(spark.range(20, 22)), {"2"})
     table.replace_parts(spark.range(15, 16), {"1", "2"})
     assert ids() == [8, 9, 15]
     with pytest.raises(ValueError, match="not replaced"):
         table.replace_parts(spark.range(3), {"1"})
     assert ids() == [8, 9, 15]
-    table.delete("id = 9")
+    table.replace_parts(table.read_parts({"0"}).where("id != 9"), {"0"})
     assert (ids(), table.parts()) == ([8, 15], {"0", "1", "2"})
+    table.replace_parts(spark.range(0), set(), forget={"1", "2"})
+    assert (ids(), table.parts()) == ([8], {"0"})
+
+
+def test_summaries_follow_the_parts(spark, tmp_path):
+    summary = ("count(*) AS n", "max(id) AS top")
+    table = SplitTable(spark, str(tmp_path), "id bigint", part="id DIV 10", summary=summary)
+    assert table.summaries() == {}
+    table.seed(spark.range(8, 22))
+    assert table.summaries()["1"] == {"n": 10, "top": 19}
+    table.replace_parts(table.read(), set())
+    table.replace_parts(spark.range(30, 31), {"1"}, forget={"2"})
+    assert table.summaries() == {"0": {"n": 2, "top": 9}, "3": {"n": 1, "top": 30}}
+
+
+def test_the_last_of_many_writes_under_one_number_counts(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), "id bigint")
+    for size in range(12):
+        table.rewrite(spark.range(0, size, 1, 1), 7)
+    assert table.read().count() == table.read_versions([7]).count() == 11
 
 
 def test_a_version_is_appended_once(spark, tmp_path):
