@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsieve.jobs import loads, reporting, signals, snapshots
-from barsieve.operators.charts import CHART_KEY, signal_charts
+from barsieve.operators.charts import CHART_KEY, scan_with_charts
 from barsieve.operators.history import local_copy
-from barsieve.operators.scan import INDICATORS, RANKED_RUN, ranked_run, scan
+from barsieve.operators.scan import RANKED_RUN, rank_runs
 from barsieve.operators.settings import report_recipients, usable_presets
 from barsieve.runtime import materialize, together
 from barsieve.schemas import PAIR, names
@@ -32,6 +32,9 @@ def run_evening(
     ``output_dir`` carry over from day to day. Every stage replaces or upserts its table in one
     commit, so after a stop at any point the job is simply run again. The charts are committed
     before the messages that refer to them.
+
+    Evenings may run in any order. A late one adds its own run and messages, and keeps its bars,
+    profiles and charts under its own date, where they do not hide the newer ones.
     """
     table = partial(read_input, spark, input_dir)
 
@@ -40,9 +43,10 @@ def run_evening(
         return table(name).where(known_then) if catching_up else table(name)
 
     def load_market() -> tuple[DataFrame, DataFrame]:
-        path = f"{output_dir}/profile_snapshot"
-        profiles = snapshots.refresh_profiles(table("listings"), pages("profile_pages"), path)
-        return profiles, loads.load_history(profiles, pages("history_pages"), output_dir)[0]
+        listings, path = table("listings"), f"{output_dir}/profile_snapshot"
+        profiles = snapshots.refresh_profiles(listings, pages("profile_pages"), path, run_date)
+        bars, _ = loads.load_history(profiles, pages("history_pages"), output_dir, run_date)
+        return profiles, bars
 
     sheet = table("subscribers")
     (profiles, bars), presets, subscribers, history, _ = together(
@@ -54,16 +58,17 @@ def run_evening(
         partial(loads.upsert_index_history, pages("index_pages"), f"{output_dir}/index_history"),
     )
 
-    usable, day = usable_presets(presets), F.lit(run_date).cast("date")
+    eligible, chart_rows = scan_with_charts(bars, usable_presets(presets), profiles)
+    dated = eligible.withColumn("rec_date", F.lit(run_date).cast("date"))
     run, charts = together(
         spark,
-        lambda: materialize(ranked_run(scan(bars, usable, INDICATORS), day)),
-        lambda: publish(signal_charts(bars, usable, profiles), f"{output_dir}/charts"),
+        lambda: materialize(rank_runs(dated)),
+        lambda: publish(chart_rows, f"{output_dir}/charts", run_date),
     )
 
     def keep_history() -> None:
-        stored = signals.store_run(history, run, run_date)
-        signals.share_history(stored, f"{output_dir}/shared_signals")
+        signals.store_run(history, run, run_date)
+        signals.shared_table(spark, f"{output_dir}/shared_signals").follow(history)
 
     recipients = report_recipients(subscribers, presets)
     messages, *_ = together(

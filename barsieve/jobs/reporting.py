@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from barsieve.operators import reports
 from barsieve.runtime import materialize, together
-from barsieve.sources.store import AppendTable, SnapshotTable, publish
+from barsieve.sources.store import AppendTable, SnapshotTable, day_number, publish
 
 # When reports count as sent. It is a setting and not the clock, so that reruns agree.
 REPORT_TIME = time(20, 0)
@@ -17,13 +17,13 @@ def stamp_recipients(
 ) -> DataFrame:
     """Store the subscriber sheet as ``subscribers`` with the recipients' ``last_sent`` set.
 
-    Subscribers who get no report keep the stamp that the stored table has for them.
+    Subscribers who get no report keep the stamp that the stored table has for them, and so do those
+    whose stamp is later than this report.
     """
-    stored = SnapshotTable(sheet.sparkSession, f"{folder}/subscribers", sheet.schema)
-    if stored.find():
-        sheet = reports.carry_stamps(sheet, stored.read())
+    table = SnapshotTable(sheet.sparkSession, f"{folder}/subscribers", sheet.schema)
+    stored = table.read() if table.find() else None
     sent_at = rec_date and datetime.combine(rec_date, REPORT_TIME)
-    return publish(reports.stamp_last_sent(sheet, recipients, sent_at), stored.path)
+    return publish(reports.stamp_last_sent(sheet, recipients, sent_at, stored), table.path)
 
 
 def report(
@@ -37,6 +37,6 @@ def report(
     signals, audience = together(spark, lambda: materialize(run), lambda: materialize(recipients))
     messages = reports.report_messages(signals, audience, rec_date)
     outbox = AppendTable(spark, f"{folder}/outbox", messages.schema)
-    stored = outbox.append(messages, int(f"{rec_date:%Y%m%d}") if rec_date else 0)
+    stored = outbox.append(messages, day_number(rec_date) if rec_date else 0)
     stamp_recipients(sheet, audience, rec_date, folder)
     return stored

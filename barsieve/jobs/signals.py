@@ -5,21 +5,28 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsieve.operators.history import superseded, surviving_rows
+from barsieve.jobs import numbered_logs
+from barsieve.operators.history import not_superseded, superseded, surviving_rows
 from barsieve.operators.keyed import delete_keys
 from barsieve.operators.ranking import last_number
 from barsieve.operators.scan import ranked_run
 from barsieve.runtime import materialize, together
 from barsieve.schemas import SIGNAL, names
-from barsieve.sources.csv_tables import CsvSnapshot, fingerprint
+from barsieve.sources.csv_tables import CsvMirror, checksum
 from barsieve.sources.store import SnapshotTable, SplitTable
 
 HISTORY = f"row_no bigint, {SIGNAL}"
 
+_BAR_DATES = "sort_array(collect_set(bar_date)) AS bar_dates"
+_BY_RUN = {
+    "part": "rec_date",
+    "summary": (*numbered_logs.numbering(), _BAR_DATES, checksum(names(HISTORY))),
+}
+
 
 def history_table(spark: SparkSession, path: str) -> SplitTable:
-    """A table of signals that is split by run."""
-    return SplitTable(spark, path, HISTORY, part="rec_date")
+    """A table of signals that is split by run, and knows each run's rows, bars and checksum."""
+    return SplitTable(spark, path, HISTORY, **_BY_RUN)
 
 
 def run_parts(rec_date: date | None) -> set[str]:
@@ -37,48 +44,54 @@ def open_history(inherited: DataFrame, folder: str) -> SplitTable:
     undated = SnapshotTable(spark, f"{folder}/undated_signals", HISTORY)
     together(
         spark,
-        lambda: table.seed(rows.where("bar_date IS NOT NULL")),
+        lambda: table.find() or table.seed(rows.where("bar_date IS NOT NULL")),
         lambda: undated.seed(rows.where("bar_date IS NULL")),
     )
     return table
 
 
-def store_run(history: SplitTable, run: DataFrame, rec_date: date | None) -> DataFrame:
+def store_run(history: SplitTable, run: DataFrame, rec_date: date | None) -> None:
     """Upsert a run into the history, replacing an earlier run of the same date.
 
     The run is numbered in report order above all rows that stay, so a rerun gives the same table.
-    Besides its own date, only runs that lose a row to it are rewritten.
+    Only stored runs that have one of its bar dates are opened, and only those that lose a row to it
+    are rewritten. A run that comes after a later one has been upserted takes no row from that.
     """
-    day = F.lit(rec_date).cast("date")
+    day, own = F.lit(rec_date).cast("date"), run_parts(rec_date)
     run = run.withColumn("rec_date", day) if "run_rank" in run.columns else ranked_run(run, day)
-    touched = run_parts(rec_date)
-    if history.parts():
-        touched |= history.parts_of(superseded(history.read(), run))
-    stored, untouched = history.divide(touched)
-    kept = materialize(surviving_rows(stored, run, rec_date))
-    row_no = F.col("run_rank") + last_number(kept.union(untouched), "row_no")
-    history.replace_parts(kept.union(run.select(row_no, *names(SIGNAL))), touched)
-    return history.read()
+    summaries = history.summaries() if history.parts() else {}
+    newest = max([history.note().get("newest_run", ""), *own])
 
+    sharing = _sharing_bar_dates(summaries, run) - own
+    if later := {part for part in sharing if str(rec_date) < part <= newest}:
+        run = materialize(not_superseded(run, history.read_parts(later)))
+    touched = set(own)
+    if sharing - later:
+        touched |= history.parts_of(superseded(history.read_parts(sharing - later), run))
 
-def shared_table(spark: SparkSession, path: str) -> CsvSnapshot:
-    """The shared CSV copy of the history."""
-    return CsvSnapshot(spark, path, HISTORY)
+    kept = materialize(surviving_rows(history.read_parts(touched), run, rec_date))
+    last = max(last_number(kept, "row_no"), numbered_logs.last_row_outside(summaries, touched))
+    numbered = run.select(F.col("run_rank") + last, *names(SIGNAL))
+    history.replace_parts(kept.union(numbered), touched, note={"newest_run": newest})
 
 
-def share_history(history: DataFrame, path: str) -> DataFrame:
-    """Replace the shared copy with ``history``, provided that it reads back the same.
+def _sharing_bar_dates(summaries: dict[str, dict], run: DataFrame) -> set[str]:
+    if not summaries:
+        return set()
+    dates = {str(day) for (day,) in run.select("bar_date").distinct().collect()}
+    return {part for part, summary in summaries.items() if dates.intersection(summary["bar_dates"])}
 
-    If it does not, this raises, and readers keep getting the previous copy.
-    """
-    spark, rows = history.sparkSession, history.select(names(HISTORY))
 
-    def check(copy: DataFrame) -> None:
-        found, expected = together(spark, lambda: fingerprint(copy), lambda: fingerprint(rows))
-        if found != expected:
-            raise RuntimeError(f"the copy at {path} reads back as {found}, not {expected}")
+def shared_table(spark: SparkSession, path: str) -> CsvMirror:
+    """The shared CSV copy of the history, with one folder per run."""
+    return CsvMirror(spark, path, HISTORY, **_BY_RUN)
 
-    return shared_table(spark, path).replace(rows, check=check)
+
+def share_history(history: DataFrame, path: str) -> DataFrame:
+    """Make the shared copy equal to ``history``, provided that it reads back the same."""
+    shared = shared_table(history.sparkSession, path)
+    shared.follow(history.select(names(HISTORY)))
+    return shared.read()
 
 
 def purge_unlisted(table: SnapshotTable, listings: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Refresh the JSON snapshots of presets, subscribers and profiles, and read them back."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barsieve.operators import ingestion, settings
@@ -14,18 +16,18 @@ def read_presets(spark: SparkSession, path: str) -> DataFrame:
 
 def refresh_presets(sheet: DataFrame, path: str) -> DataFrame:
     """Snapshot the preset sheet, usable or not."""
-    write_keyed_json(settings.current_presets(sheet), path, "preset", PRESET_RECORD)
-    return read_presets(sheet.sparkSession, path)
+    return write_keyed_json(settings.current_presets(sheet), path, "preset", PRESET_RECORD)
 
 
 def refresh_subscribers(sheet: DataFrame, path: str) -> DataFrame:
     """Snapshot the subscriber sheet with typed flags."""
-    write_keyed_json(settings.current_subscribers(sheet), path, "subscriber_id", SUBSCRIBER_RECORD)
-    return read_keyed_json(sheet.sparkSession, path, "subscriber_id", SUBSCRIBER_RECORD)
+    subscribers = settings.current_subscribers(sheet)
+    return write_keyed_json(subscribers, path, "subscriber_id", SUBSCRIBER_RECORD)
 
 
-def refresh_profiles(listings: DataFrame, profile_pages: DataFrame, path: str) -> DataFrame:
-    """Snapshot the profiles of the listed symbols, one keyed object per line."""
+def refresh_profiles(
+    listings: DataFrame, profile_pages: DataFrame, path: str, as_of: date | None = None
+) -> DataFrame:
+    """Snapshot the profiles of the listed symbols ``as_of`` a day, one keyed object per line."""
     profiles = ingestion.current_profiles(listings, profile_pages)
-    write_keyed_json(profiles, path, "symbol", PROFILE_RECORD, one_object=False)
-    return read_keyed_json(listings.sparkSession, path, "symbol", PROFILE_RECORD, one_object=False)
+    return write_keyed_json(profiles, path, "symbol", PROFILE_RECORD, one_object=False, as_of=as_of)

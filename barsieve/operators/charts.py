@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from barsieve.functions.exact import from_units, to_units
 from barsieve.functions.select import BY_PAIR, BY_SYMBOL, SO_FAR, WHOLE
-from barsieve.operators.bars import trailing_bars
+from barsieve.operators.bars import SCAN_HORIZON, trailing_bars
 from barsieve.operators.indicators import ALL_BARS
-from barsieve.operators.scan import daily_rules
+from barsieve.operators.scan import INDICATORS, daily_rules
 from barsieve.operators.settings import Preset
-from barsieve.schemas import LEVELS, PRICES
+from barsieve.runtime import materialize
+from barsieve.schemas import LEVELS, PAIR, PRICES
 
 # The stochastic's guide lines, and the divisor that gives the busiest bar's zones weight 1/8.
 STOCHASTIC_GUIDES = (20, 50, 80)
@@ -128,32 +129,43 @@ def trend_line(bars: DataFrame) -> DataFrame:
 
 
 def signal_charts(bars: DataFrame, presets: Sequence[Preset], profiles: DataFrame) -> DataFrame:
-    """Every horizon bar of each profiled symbol that the scan labels Entry or Exit.
+    """Every horizon bar of each profiled symbol that the scan labels Entry or Exit."""
+    return _charts(_judged(bars, presets, CHART_INDICATORS), profiles)
 
-    The indicators are computed once, for the scan and the chart alike.
-    """
-    horizon = _with_volume_max(trailing_bars(bars))
+
+def scan_with_charts(
+    bars: DataFrame, presets: Sequence[Preset], profiles: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The scan with all its indicators, and its `signal_charts`, from one pass over the bars."""
+    is_signal = f"day_no = {SCAN_HORIZON - 1} AND eligible"
+    signal = (*PAIR, "bar_date", *PRICES, "volume", "signal_label", "buy_score", *INDICATORS)
+    rows = _judged(bars, presets, INDICATORS).select(*signal, "day_no", "eligible", "volume_max")
+    rows = materialize(rows.where(f"signal_label IS NOT NULL OR {is_signal}"))
+    return rows.where(is_signal).select(*signal), _charts(rows, profiles)
+
+
+def _judged(bars: DataFrame, presets: Sequence[Preset], columns: Sequence[str]) -> DataFrame:
+    """All horizon bars, each with the label that the scan gives its pair at the newest."""
+    rows = daily_rules(_with_volume_max(trailing_bars(bars)), presets, columns, ALL_BARS)
     verdict = f"last(IF(eligible, signal_label, NULL)) OVER ({BY_PAIR} {WHOLE})"
+    return rows.withColumn("signal_label", F.expr(verdict))
+
+
+def _charts(judged: DataFrame, profiles: DataFrame) -> DataFrame:
     titles = profiles.selectExpr("symbol", "upper(company) AS company", "market", "sector")
-    return (
-        daily_rules(horizon, presets, CHART_INDICATORS, ALL_BARS)
-        .withColumn("signal_label", F.expr(verdict))
-        .where("signal_label IS NOT NULL")
-        .join(titles, "symbol")
-        .selectExpr(
-            "symbol",
-            "preset",
-            "bar_date",
-            f"{CHART_KEY} AS chart_key",
-            "signal_label",
-            "company",
-            "market",
-            "sector",
-            "day_no",
-            *PRICES,
-            "volume",
-            *CHART_INDICATORS,
-            f"{_CANDLE_DOWN} AS candle_down",
-            f"{_weight('volume')} AS zone_weight",
-        )
+    titled = judged.where("signal_label IS NOT NULL").join(titles, "symbol")
+    return titled.selectExpr(
+        *PAIR,
+        "bar_date",
+        f"{CHART_KEY} AS chart_key",
+        "signal_label",
+        "company",
+        "market",
+        "sector",
+        "day_no",
+        *PRICES,
+        "volume",
+        *CHART_INDICATORS,
+        f"{_CANDLE_DOWN} AS candle_down",
+        f"{_weight('volume')} AS zone_weight",
     )

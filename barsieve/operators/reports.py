@@ -110,12 +110,19 @@ def carry_stamps(sheet: DataFrame, stored: DataFrame) -> DataFrame:
     return carried.drop("updated")
 
 
-def stamp_last_sent(sheet: DataFrame, recipients: DataFrame, sent_at: datetime | None) -> DataFrame:
+def stamp_last_sent(
+    sheet: DataFrame,
+    recipients: DataFrame,
+    sent_at: datetime | None,
+    stored: DataFrame | None = None,
+) -> DataFrame:
     """Set ``last_sent`` on each recipient's first sheet row and mark it ``stamped``.
 
-    ``sent_at`` is local time; without one nothing is stamped.
+    ``sent_at`` is local time; without one nothing is stamped. The stamps of the sheet as ``stored``
+    by earlier reports are carried over and never move back, in whatever order reports are made.
     """
     stamp = F.lit(sent_at and sent_at.isoformat()).cast("timestamp_ntz").alias("last_sent")
     updates = recipients.select("subscriber_id", stamp).dropna()
-    stamped = update_first(sheet, updates, "subscriber_id", "last_sent", "row_no")
+    sheet, merge = (sheet, None) if stored is None else (carry_stamps(sheet, stored), F.greatest)
+    stamped = update_first(sheet, updates, "subscriber_id", "last_sent", "row_no", merge)
     return stamped.withColumnRenamed("updated", "stamped")
