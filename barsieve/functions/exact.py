@@ -22,6 +22,14 @@ def from_units(units: str) -> str:
     return f"(({units}) / {UNIT})"
 
 
+def exact_difference(high: str, low: str) -> str:
+    """The difference of two prices. Those with more than eight places take a slower way."""
+    in_units = from_units(f"{to_units(high)} - {to_units(low)}")
+    whole = " AND ".join(f"rint({price} * {UNIT}) / {UNIT} = {price}" for price in (high, low))
+    in_decimals = " - ".join(f"try_cast({price} AS decimal(37, 22))" for price in (high, low))
+    return f"IF({whole}, {in_units}, coalesce(double({in_decimals}), {in_units}))"
+
+
 def percent(part: str, whole: str) -> str:
     """``part`` in percent of ``whole``, unrounded; null when ``whole`` is 0."""
     return f"try_divide(({part}) * 1e2, {whole})"

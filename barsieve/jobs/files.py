@@ -1,4 +1,4 @@
-"""The scan and the evaluation on their own, over folders of per-symbol CSV files."""
+"""The scan and the evaluation on their own, over folders of CSV files or a stored table of bars."""
 
 from collections.abc import Sequence
 
@@ -7,34 +7,46 @@ from pyspark.sql import DataFrame, SparkSession
 from barsieve.jobs.snapshots import read_presets
 from barsieve.operators import evaluation
 from barsieve.operators.dates import latest_date
-from barsieve.operators.keyed import keep_first
 from barsieve.operators.scan import ranked_run, scan
 from barsieve.operators.settings import Preset, usable_presets
 from barsieve.runtime import materialize
-from barsieve.schemas import SIGNAL, names
-from barsieve.sources.bar_files import read_daily_files, read_vendor_files
+from barsieve.schemas import BAR_VALUES, SIGNAL, names
+from barsieve.sources.bar_files import daily_file_bars, read_vendor_files
 from barsieve.sources.csv_tables import CsvSnapshot
-from barsieve.sources.store import publish
+from barsieve.sources.store import SnapshotTable, publish
 
 _RUN_FILE = f"{SIGNAL}, run_rank bigint"
 
 
+def read_bar_table(spark: SparkSession, path: str) -> DataFrame:
+    """The bars of a stored table, such as ``bars`` or ``bar_history``."""
+    table = SnapshotTable(spark, path, f"symbol string, bar_date date, {BAR_VALUES}")
+    if not table.find():
+        raise FileNotFoundError(f"no table of bars at {path}")
+    return table.read()
+
+
 def scan_files(spark: SparkSession, bar_dir: str, preset_json: str, output_dir: str) -> DataFrame:
-    """Scan a folder of daily files and write the ranked run as the CSV table ``signals``.
+    """`scan_bars` for a folder of daily files and the presets of a JSON file."""
+    presets = usable_presets(read_presets(spark, preset_json))
+    return scan_bars(materialize(daily_file_bars(spark, bar_dir)), presets, output_dir)
+
 
-    Files list their newest line first, so the first line of a repeated date wins.
-    """
-    lines = read_daily_files(spark, bar_dir).drop("day_no", "open_price", "adj_close")
-    bars = materialize(keep_first(lines, ["symbol", "bar_date"], ["line_no"]).drop("line_no"))
-    signals = scan(bars, usable_presets(read_presets(spark, preset_json)))
-    run = ranked_run(signals, latest_date(bars, "bar_date")).select(names(_RUN_FILE))
-    return CsvSnapshot(spark, f"{output_dir}/signals", _RUN_FILE).replace(run)
+def scan_bars(bars: DataFrame, presets: Sequence[Preset], output_dir: str) -> DataFrame:
+    """Scan the bars and write the ranked run as the CSV table ``signals``."""
+    run = ranked_run(scan(bars, presets), latest_date(bars, "bar_date")).select(names(_RUN_FILE))
+    return CsvSnapshot(bars.sparkSession, f"{output_dir}/signals", _RUN_FILE).replace(run)
 
 
 def backtest_files(
     spark: SparkSession, vendor_dir: str, presets: Sequence[Preset], output_dir: str
 ) -> DataFrame:
-    """Evaluate the presets on vendor files and write the tables ``curves`` and ``summary``."""
-    signals = evaluation.historical_signals(read_vendor_files(spark, vendor_dir), presets)
+    """`backtest_bars` for a folder of vendor files."""
+    return backtest_bars(read_vendor_files(spark, vendor_dir), presets, output_dir)
+
+
+def backtest_bars(bars: DataFrame, presets: Sequence[Preset], output_dir: str) -> DataFrame:
+    """Evaluate the presets on the bars and write the tables ``curves`` and ``summary``."""
+    signals = evaluation.historical_signals(bars, presets)
     curves = publish(evaluation.strategy_curves(signals), f"{output_dir}/curves")
     return publish(evaluation.strategy_summary(curves), f"{output_dir}/summary")

@@ -1,38 +1,63 @@
 """Bring bars and index returns from raw loads and fetched pages into their stored tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from barsieve.operators import ingestion
-from barsieve.operators.bars import current_bars
+from barsieve.operators.bars import consolidate, current_bars
 from barsieve.runtime import materialize, together
 from barsieve.schemas import BAR_STORE
-from barsieve.sources.store import SnapshotTable, publish
+from barsieve.sources.bar_files import daily_file_bars, read_vendor_files
+from barsieve.sources.store import DatedTable, SnapshotTable, publish
 
 INDEX_HISTORY = """as_of date, return_3m double, return_6m double, return_ytd double,
     fetched_at timestamp_ntz, page_id bigint"""
 
 
-def refresh_bar_store(loads: DataFrame, folder: str) -> DataFrame:
-    """Replace the table ``bars`` with the current bars of ``loads``, and set undated rows aside."""
+def refresh_bar_store(loads: DataFrame, folder: str, as_of: date | None = None) -> DataFrame:
+    """Replace the table ``bars`` with the current bars of ``loads``, and set undated rows aside.
+
+    Loads ``as_of`` an earlier day than the store's are kept under that day, and replace nothing.
+    """
     spark = loads.sparkSession
     bars, _ = together(
         spark,
-        lambda: SnapshotTable(spark, f"{folder}/bars", BAR_STORE).replace(current_bars(loads)),
-        lambda: publish(loads.where("bar_date IS NULL"), f"{folder}/undated_bars"),
+        lambda: DatedTable(spark, f"{folder}/bars", BAR_STORE).store(current_bars(loads), as_of),
+        lambda: publish(loads.where("bar_date IS NULL"), f"{folder}/undated_bars", as_of),
     )
     return bars
 
 
 def load_history(
-    profiles: DataFrame, history_pages: DataFrame, folder: str
+    profiles: DataFrame, history_pages: DataFrame, folder: str, as_of: date | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Replace the tables ``bars`` and ``load_log`` from the profiled symbols' newest pages.
 
-    A symbol whose page is missing or unreadable is counted and otherwise left out.
+    A symbol whose page is missing or unreadable is counted and otherwise left out. ``as_of`` is as
+    in `refresh_bar_store`.
     """
     attempts = ingestion.load_attempts(materialize(profiles.select("symbol")), history_pages)
-    bars = publish(ingestion.loaded_bars(attempts), f"{folder}/bars")
-    return bars, publish(ingestion.load_audit(attempts, bars), f"{folder}/load_log")
+    bars = publish(ingestion.loaded_bars(attempts), f"{folder}/bars", as_of)
+    return bars, publish(ingestion.load_audit(attempts, bars), f"{folder}/load_log", as_of)
+
+
+def consolidate_history(
+    loads: DataFrame, history_pages: DataFrame, daily_dir: str, vendor_dir: str, folder: str
+) -> DataFrame:
+    """Replace the table ``bar_history`` with the best bar that any source has for each day.
+
+    Loaded bars come first, then fetched pages, daily files and vendor files. The scan and the
+    evaluation both take the result as their bars.
+    """
+    spark = loads.sparkSession
+    sources = {
+        "store": current_bars(loads),
+        "page": ingestion.page_bars(history_pages),
+        "daily": daily_file_bars(spark, daily_dir),
+        "vendor": read_vendor_files(spark, vendor_dir),
+    }
+    return publish(consolidate(sources), f"{folder}/bar_history")
 
 
 def upsert_index_history(index_pages: DataFrame, path: str) -> DataFrame:

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsieve.operators.bars import corrections, current_bars
+from barsieve.operators.bars import current_bars, original_bars, reach_of_changes, revised_bars
+from barsieve.operators.joins import join_per_key
 from barsieve.operators.scan import REBUILT_HISTORY, rebuilt_history
 from barsieve.operators.settings import Preset
 from barsieve.runtime import materialize
@@ -16,6 +17,7 @@ CHANGE = """symbol string, preset string, bar_date date, action string, old_labe
     new_label string, old_score int, new_score int, corrected_date date"""
 
 _MONTH = "trunc(bar_date, 'month')"
+_BAR = ["symbol", "bar_date"]
 
 
 def rebuilt_table(spark: SparkSession, folder: str) -> SplitTable:
@@ -23,47 +25,64 @@ def rebuilt_table(spark: SparkSession, folder: str) -> SplitTable:
     return SplitTable(spark, f"{folder}/rebuilt_history", REBUILT_HISTORY, part=_MONTH)
 
 
+def start_history(
+    loads: DataFrame, presets: Sequence[Preset], folder: str, corrected: bool = True
+) -> DataFrame:
+    """Rebuild the history unless it exists, from the bars as ``corrected`` or as first loaded."""
+    bars = (current_bars if corrected else original_bars)(loads).drop("bar_id")
+    note = _extent(loads) | {"corrected": corrected}
+    return rebuilt_table(loads.sparkSession, folder).seed(rebuilt_history(bars, presets), note)
+
+
 def restate(loads: DataFrame, presets: Sequence[Preset], folder: str) -> DataFrame:
-    """Bring `rebuilt_table` in line with the corrections in ``loads``; return the whole change log.
+    """Bring `rebuilt_table` in line with all ``loads`` so far, and return the whole change log.
 
-    Only symbols with a corrected bar are scanned again, and only the months in which a row differs
-    are rewritten. Each version of the history has one version of the log ``restatements``, so a
-    job that stopped between the two is finished by running it again.
+    The table remembers the last ``bar_id`` and date that it has seen; one that was stored without
+    them is taken to hold all of ``loads``, uncorrected. A new correction, or a late bar, is carried
+    into just the bars that have it in their horizon. A symbol's new days are added and not logged.
+    Each version of the history has one version of the log ``restatements``, which is written first,
+    and again if the job stops between the two.
     """
-    spark = loads.sparkSession
-    history = rebuilt_table(spark, folder)
-    log = AppendTable(spark, f"{folder}/restatements", CHANGE)
+    history = rebuilt_table(loads.sparkSession, folder)
+    log = AppendTable(loads.sparkSession, f"{folder}/restatements", CHANGE)
     if not history.find():
         raise FileNotFoundError(f"no rebuilt history in {folder}")
-    corrected = materialize(corrections(loads))
-
-    def affected(rows: DataFrame) -> DataFrame:
-        return rows.join(corrected, "symbol", "left_semi")
-
-    new = materialize(rebuilt_history(current_bars(affected(loads)).drop("bar_id"), presets))
-    both = new.union(affected(history.read())).groupBy(new.columns).count()
-    if months := history.parts_of(both.where("count = 1")):
-        in_months = F.expr(f"string({_MONTH})").isin(months)
-        stored, _ = history.divide(months)
-        unaffected = stored.where(in_months).join(corrected, "symbol", "left_anti")
-        rows = stored.where(~in_months).union(unaffected).union(new.where(in_months))
-        history.replace_parts(rows, months)
-
-    logged = last.number if (last := log.find()) else 0
-    for version in range(logged + 1, history.find().number + 1):
-        before, after = (affected(history.read(through)) for through in (version - 1, version))
-        log.append(_changes(before, after, corrected), version)
+    reached = _extent(loads) | {"corrected": True}
+    applied = history.note() or reached | {"corrected": False}
+    if applied == reached:
+        return log.read()
+
+    last_day = F.lit(applied["bar_date"]).cast("date")
+    seen = (F.col("bar_id") <= F.lit(applied["bar_id"])) & (F.col("bar_date") <= last_day)
+    if applied["corrected"]:
+        unseen = loads.where("bar_date IS NOT NULL").where(~seen.eqNullSafe(True))
+        loads = join_per_key(loads, unseen.select("symbol").distinct(), ["symbol"], "left_semi")
+    bars = materialize(reach_of_changes(revised_bars(loads, seen, applied["corrected"])))
+    stale = bars.where("changed_date IS NOT NULL").select(*_BAR, "changed_date", "new_day")
+    rescanned = rebuilt_history(bars.drop("changed_date", "new_day"), presets)
+    new = materialize(rescanned.join(stale, _BAR, "left_semi"))
+
+    months = history.parts_of(stale)
+    stored = history.read_parts(months)
+    changes = _changes(stored.join(stale, _BAR, "left_semi"), new, stale.where("NOT new_day"))
+    log.rewrite(changes, history.find().number + 1)
+    rows = stored.join(stale, _BAR, "left_anti").unionByName(new)
+    history.replace_parts(rows.select(names(REBUILT_HISTORY)), months, note=reached)
     return log.read()
 
 
-def _changes(before: DataFrame, after: DataFrame, corrected: DataFrame) -> DataFrame:
-    """Signals that appeared, vanished or changed, each with the last correction before it."""
+def _extent(loads: DataFrame) -> dict:
+    latest = loads.selectExpr("max(bar_id) AS bar_id", "string(max(bar_date)) AS bar_date")
+    return latest.first().asDict()
+
+
+def _changes(before: DataFrame, after: DataFrame, restated: DataFrame) -> DataFrame:
+    """Signals of ``restated`` bars that appeared, vanished or changed, each with its cause."""
     key = [*PAIR, "bar_date"]
     old = before.selectExpr(*key, "signal_label AS old_label", "buy_score AS old_score", "1 AS was")
     new = after.selectExpr(*key, "signal_label AS new_label", "buy_score AS new_score", "1 AS now")
     action = """CASE WHEN was IS NULL THEN 'insert' WHEN now IS NULL THEN 'delete'
         WHEN NOT (old_label <=> new_label AND old_score <=> new_score) THEN 'update' END"""
-    cause = "array_max(filter(corrected_dates, day -> day <= bar_date))"
     changed = old.join(new, key, "full").withColumn("action", F.expr(action))
-    dated = changed.join(corrected, "symbol").withColumn("corrected_date", F.expr(cause))
-    return dated.where("action IS NOT NULL").select(names(CHANGE))
+    dated = changed.where("action IS NOT NULL").join(restated, _BAR)
+    return dated.withColumnRenamed("changed_date", "corrected_date").select(names(CHANGE))

@@ -1,9 +1,12 @@
 """From raw loads to one bar per symbol and day, and the scan's horizon of them."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barsieve.functions.exact import UNIT, percent, to_units
+from barsieve.functions.exact import UNIT, exact_difference, percent, to_units
 from barsieve.functions.select import BY_SYMBOL, WHOLE
 from barsieve.operators.dates import with_calendar
 from barsieve.operators.keyed import keep_first, keep_last
@@ -31,16 +34,42 @@ def original_bars(loads: DataFrame) -> DataFrame:
     return keep_first(dated, ["symbol", "bar_date"], ["bar_id"])
 
 
-def corrections(loads: DataFrame) -> DataFrame:
-    """The symbols whose loads of a bar disagree, and the ``corrected_dates`` that ended changed."""
-    values = f"struct({', '.join(PRICES)}, volume)"
-    dated = _finite(loads).where("bar_date IS NOT NULL")
+def revised_bars(loads: DataFrame, seen: Column, corrected: bool = True) -> DataFrame:
+    """The current bars, and whether each has ``changed`` since the ``seen`` loads, or is ``added``.
+
+    Unless those were ``corrected``, each of their bars was taken as first loaded.
+    """
+    values, pick = f"struct({', '.join(PRICES)}, volume)", "max_by" if corrected else "min_by"
+    dated = _finite(loads).where("bar_date IS NOT NULL").withColumn("seen", seen)
     days = dated.groupBy("symbol", "bar_date").agg(
-        F.expr(f"min({values}) != max({values}) AS disputed"),
-        F.expr(f"min_by({values}, bar_id) != max_by({values}, bar_id) AS changed"),
+        F.expr(f"max_by({values}, bar_id) AS now"),
+        F.expr(f"{pick}({values}, IF(seen, bar_id, NULL)) AS was"),
+    )
+    flags = ("NOT was <=> now AS changed", "was IS NULL AS added")
+    return days.selectExpr("symbol", "bar_date", "now.*", *flags)
+
+
+def reach_of_changes(revised: DataFrame, horizon: int = SCAN_HORIZON) -> DataFrame:
+    """Those `revised_bars` whose horizon holds a change, and the earlier bars of their horizons.
+
+    The former have the ``changed_date`` of the last change. A bar is a ``new_day`` if it and all
+    its symbol's later bars are added.
+    """
+    before = f"({BY_SYMBOL} ROWS BETWEEN {horizon - 1} PRECEDING AND CURRENT ROW)"
+    after = f"({BY_SYMBOL} ROWS BETWEEN CURRENT ROW AND {horizon - 1} FOLLOWING)"
+    last_known = f"max(IF(added, NULL, bar_date)) OVER ({BY_SYMBOL} {WHOLE})"
+    symbols = revised.selectExpr(
+        "*",
+        f"coalesce(bar_date > {last_known}, true) AS new_day",
+        f"max(changed) OVER ({BY_SYMBOL} {WHOLE}) AS has_change",
     )
-    dates = F.expr("collect_list(IF(changed, bar_date, NULL)) AS corrected_dates")
-    return days.where("disputed").groupBy("symbol").agg(dates)
+    near = symbols.where("has_change").selectExpr(
+        "*",
+        f"max(IF(changed, bar_date, NULL)) OVER {before} AS changed_date",
+        f"max(changed) OVER {after} AS leads_up",
+    )
+    wanted = near.where("changed_date IS NOT NULL OR leads_up")
+    return wanted.drop("changed", "added", "has_change", "leads_up")
 
 
 def trailing_bars(bars: DataFrame, horizon: int = SCAN_HORIZON) -> DataFrame:
@@ -126,3 +155,33 @@ def reconcile(store: DataFrame, vendor: DataFrame) -> DataFrame:
     )
     matched = ours.join(theirs, ["symbol", "bar_date"], "full")
     return matched.groupBy("symbol").agg(*map(F.expr, measures))
+
+
+def consolidate(sources: Mapping[str, DataFrame]) -> DataFrame:
+    """One bar per symbol and date from ``sources``, best first, each of which offers at most one.
+
+    The first ``source`` with a close above 0 wins, or else the first of all, and gives the whole
+    bar. ``close_spread`` is how far apart such closes are among the ``source_count`` offers.
+    """
+    bar = (*PRICES, "volume")
+    offers = (
+        rows.select("symbol", "bar_date", *bar, F.lit(rank).alias("rank"))
+        for rank, rows in enumerate(sources.values())
+    )
+    precedence = f"IF(close_price > 0, rank, rank + {len(sources)})"
+    traded = "IF(close_price > 0, close_price, NULL)"
+    measures = (
+        *(f"min_by({name}, {precedence}) AS {name}" for name in (*bar, "rank")),
+        "int(count(*)) AS source_count",
+        f"max({traded}) AS most",
+        f"min({traded}) AS least",
+    )
+    days = reduce(DataFrame.union, offers).groupBy("symbol", "bar_date")
+    return days.agg(*map(F.expr, measures)).select(
+        "symbol",
+        "bar_date",
+        *bar,
+        F.lit(list(sources))[F.col("rank")].alias("source"),
+        "source_count",
+        F.expr(f"{exact_difference('most', 'least')} AS close_spread"),
+    )

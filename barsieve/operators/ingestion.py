@@ -51,6 +51,12 @@ def loaded_bars(attempts: DataFrame) -> DataFrame:
     return bars.selectExpr("symbol", "bar_date", day_no, *PRICES, "adj_close", "volume")
 
 
+def page_bars(history_pages: DataFrame) -> DataFrame:
+    """One bar per symbol and date on any page: the topmost on the newest page that has the date."""
+    rows = pages.history_bars(history_pages, carry=["fetched_at"])
+    return keep_last(rows, ["symbol", "bar_date"], ["fetched_at", "page_id", "-row_index"])
+
+
 def load_audit(attempts: DataFrame, bars: DataFrame) -> DataFrame:
     """One row that says how many symbols a load attempted, loaded and lost, and when it ran."""
     sizes = bars.groupBy("symbol").agg(F.expr("count(*) AS bars"))

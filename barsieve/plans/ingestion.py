@@ -90,6 +90,14 @@ def read_vendor_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return bar_files.read_vendor_files(spark, f"{Inputs(spark, data_dir).file_folder()}/vendor")
 
 
+def consolidate_bar_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unite loaded bars, pages, daily and vendor files into one history, with each bar's source."""
+    data, folder = Inputs(spark, data_dir), work_folder(spark, "long-history")
+    files, fetched = data.file_folder(), read_pages(spark, data_dir, "history_pages")
+    daily, vendor = f"{files}/daily", f"{files}/vendor"
+    return loads.consolidate_history(data.table("bars"), fetched, daily, vendor, folder)
+
+
 def bar_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per symbol what is wrong with its loaded bars and whether it can be scanned."""
     return bars.quality_audit(read_input(spark, data_dir, "bars"))

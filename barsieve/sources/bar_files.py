@@ -7,7 +7,7 @@ from barsieve.functions import cells
 from barsieve.functions.clock import date_text
 from barsieve.functions.messages import plain
 from barsieve.functions.select import once
-from barsieve.operators.keyed import keep_last
+from barsieve.operators.keyed import keep_first, keep_last
 from barsieve.schemas import PRICES
 from barsieve.sources.archive import read_files, unpack_files
 from barsieve.sources.paths import HadoopPath
@@ -79,6 +79,12 @@ def read_daily_files(spark: SparkSession, folder: str, suffix: str = ".csv") ->
     )
 
 
+def daily_file_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """One bar per symbol and date. Files list their newest line first, so the first line wins."""
+    lines = read_daily_files(spark, folder).drop("day_no", "adj_close")
+    return keep_first(lines, ["symbol", "bar_date"], ["line_no"]).drop("line_no")
+
+
 def read_vendor_files(spark: SparkSession, folder: str, suffix: str = ".BK.csv") -> DataFrame:
     """One bar per symbol and date, finding the columns of each file by its own header.
 

@@ -4,6 +4,8 @@ Each parser is a narrow projection that works on batches and streams alike. A fa
 foreign page gives no values and never raises.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from barsieve.functions import cells, markup
@@ -32,11 +34,11 @@ PROFILE_CELLS = (
 INDEX_RETURNS = ("return_3m", "return_6m", "return_ytd")
 
 
-def history_bars(pages: DataFrame) -> DataFrame:
+def history_bars(pages: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One bar per row of each page's first table, numbered from 0 by ``row_index``.
 
     Short rows and rows without a valid date are left out but use up their number. Volume is
-    printed in thousands.
+    printed in thousands. The page's columns in ``carry`` come along.
     """
     prices = [
         f"{cells.number(markup.digits(f'get(cell, {position})'))} AS {name}"
@@ -46,7 +48,7 @@ def history_bars(pages: DataFrame) -> DataFrame:
     day = cells.day_first_date(cells.trimmed(markup.without_tags("get(cell, 0)")))
     rows = f"posexplode_outer({markup.table_rows('html')}) AS (row_index, table_row)"
     return (
-        pages.selectExpr("page_id", "symbol", rows)
+        pages.selectExpr("page_id", "symbol", *carry, rows)
         .selectExpr("*", once(markup.elements("table_row", "td"), "cell"))
         .selectExpr("*", once(day, "bar_date"))
         .where(f"size(cell) > {HISTORY_VOLUME_CELL} AND bar_date IS NOT NULL")
@@ -58,6 +60,7 @@ def history_bars(pages: DataFrame) -> DataFrame:
             *prices,
             "close_price AS adj_close",
             f"{volume} AS volume",
+            *carry,
         )
     )
 
