@@ -1,4 +1,4 @@
-"""The intraday monitor: as a stream of ticks, or as one polling cycle over quote pages."""
+"""The intraday monitor over live or recorded ticks. `barsieve.jobs.polling` takes quote pages."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -7,36 +7,50 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsieve.jobs.signals import history_table, run_parts
+from barsieve.jobs.signals import HISTORY, run_parts
 from barsieve.jobs.tick_store import TickLog
-from barsieve.operators import alerts, tick_log
+from barsieve.operators import tick_log
 from barsieve.operators.dates import AsOf
 from barsieve.operators.joins import broadcast_if_few
-from barsieve.operators.keyed import keep_last
 from barsieve.operators.scan import scan
 from barsieve.operators.settings import Preset, current_subscribers
-from barsieve.operators.ticks import Watchlist, in_session
+from barsieve.operators.ticks import Watchlist, in_session, run_entries
 from barsieve.runtime import materialize
-from barsieve.schemas import LEVELS, PAIR
+from barsieve.schemas import LEVELS
 from barsieve.sources.csv_tables import fingerprint
 from barsieve.sources.inputs import read_input
-from barsieve.sources.pages import quote_ticks
+from barsieve.sources.store import SplitTable
 from barsieve.streaming.alerts import AlertTape, IntradayMonitor
 from barsieve.streaming.quotes import SilentRecorder
 from barsieve.streaming.replay import replay_live
-from barsieve.streaming.watching import FollowedRuns, Watched
+from barsieve.streaming.watching import FollowedRuns
 
-# How many of the latest polling cycles are recognised when they are run again.
-CYCLES_REMEMBERED = 1000
 
+def _runs_table(spark: SparkSession, path: str) -> SplitTable:
+    return SplitTable(spark, path, HISTORY, part="rec_date")
 
-def _watched(spark: SparkSession, input_dir: str, state_dir: str, signals: str | None) -> Watched:
+
+def _logged_runs(signal_log: DataFrame, path: str) -> SplitTable:
+    """The Entry rows of both copies of the log, stored by run whenever its files have changed."""
+    runs = _runs_table(signal_log.sparkSession, path)
+    described = (f"_metadata.file_{name}" for name in ("path", "size", "modification_time"))
+    files = str(tuple(fingerprint(signal_log.select(*described).distinct())))
+    if runs.note().get("files") != files:
+        rows = materialize(run_entries(signal_log))
+        entries = rows.where("symbol IS NOT NULL").withColumn("signal_label", F.lit("Entry"))
+        runs.replace_parts(entries, runs.parts_of(rows), runs.parts(), note={"files": files})
+    return runs
+
+
+def followed_runs(
+    spark: SparkSession, input_dir: str, state_dir: str, signals: str | None = None
+) -> FollowedRuns:
+    """The runs of the stored table at ``signals``, or else those of the input's signal log."""
     if signals is None:
-        return Watchlist.from_log(read_input(spark, input_dir, "signal_log")).pinned()
-    history = history_table(spark, signals)
-    if not history.find():
+        runs = _logged_runs(read_input(spark, input_dir, "signal_log"), f"{state_dir}/watchlists")
+    elif not (runs := _runs_table(spark, signals)).find():
         raise FileNotFoundError(f"no signal history at {signals}")
-    return FollowedRuns(history, f"{state_dir}/watched")
+    return FollowedRuns(runs, f"{state_dir}/watched")
 
 
 def open_monitor(
@@ -53,7 +67,7 @@ def open_monitor(
         spark,
         state_dir,
         outbox_dir,
-        watchlist=_watched(spark, input_dir, state_dir, signals),
+        watchlist=followed_runs(spark, input_dir, state_dir, signals),
         subscribers=broadcast_if_few(subscribers),
         logged=read_input(spark, input_dir, "tick_log"),
     )
@@ -63,7 +77,11 @@ def open_recorder(
     spark: SparkSession, input_dir: str, state_dir: str, signals: str | None = None
 ) -> SilentRecorder:
     """The silent twin of `open_monitor`."""
-    return SilentRecorder(spark, state_dir, _watched(spark, input_dir, state_dir, signals))
+    if signals is not None:
+        return SilentRecorder(spark, state_dir, followed_runs(spark, input_dir, state_dir, signals))
+    # A fixed watchlist tells beforehand which ticks the stream need not remember.
+    watchlist = Watchlist.from_log(read_input(spark, input_dir, "signal_log"))
+    return SilentRecorder(spark, state_dir, watchlist.pinned())
 
 
 def rehearse(
@@ -75,7 +93,7 @@ def rehearse(
     is in force for. Returns the monitor's `AlertTape`.
     """
     spark, bars = bars.sparkSession, materialize(bars)
-    runs = history_table(spark, f"{folder}/runs")
+    runs = _runs_table(spark, f"{folder}/runs")
 
     def scan_evening(rec_date: date) -> None:
         run = scan(bars.where(F.col("bar_date") <= rec_date), presets, LEVELS)
@@ -89,28 +107,8 @@ def rehearse(
     return replay_live(monitor, ticks, "seq", pauses)
 
 
-def log_ticks(log: TickLog, ticks: DataFrame, watchlist: Watchlist) -> DataFrame:
+def log_ticks(log: TickLog, ticks: DataFrame, watchlist: Watchlist) -> None:
     """Classify recorded ticks and upsert them into the log. Repeats change nothing."""
     polled = in_session(ticks)
     flags = tick_log.label_flags(watchlist.classify(polled))
     log.upsert(watchlist.classify(tick_log.closing_ticks(polled)), "seq", flags)
-    return log.read()
-
-
-def poll_cycle(log: TickLog, quote_pages: DataFrame, watchlist: Watchlist) -> DataFrame:
-    """Advance the logged flags over newly fetched pages, and upsert their ticks into the log.
-
-    Returns every classified tick with its alert ``side``, if any, and the flags after it. A cycle
-    is known by its pages: run again, it starts from the same flags and leaves the log alone.
-    """
-    cycle, starts = str(tuple(fingerprint(quote_pages.select("page_id")))), log.table.note()
-    start = starts.get(cycle, log.table.find().number)
-    classified = watchlist.classify(in_session(quote_ticks(quote_pages)))
-    blocks = alerts.time_blocks(classified, quote_pages.selectExpr("symbol", "fetched_at AS ts"))
-    marked = materialize(alerts.mark_turns(blocks, ["ts", "page_id"]))
-    resolved = materialize(alerts.resolve_turns(marked, log.flags(through=start)))
-    if cycle not in starts:
-        flags = keep_last(resolved.select(*PAIR, *tick_log.FLAGS, "alert_no"), PAIR, ["alert_no"])
-        latest = [*starts.items(), (cycle, start)][-CYCLES_REMEMBERED:]
-        log.upsert(resolved, "page_id", flags, note=dict(latest))
-    return resolved

@@ -1,14 +1,18 @@
 """Cut logs down to their newest rows. Nothing else trims: upserts keep everything."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from barsieve.functions.clock import epoch_seconds
+from barsieve.jobs import numbered_logs
 from barsieve.jobs.signals import history_table
 from barsieve.jobs.tick_store import TickLog
 from barsieve.operators.ranking import retain_newest
 from barsieve.runtime import together
-from barsieve.sources.store import SplitTable, publish
+from barsieve.sources.expiry import expire
+from barsieve.sources.own_files import OwnFiles
+from barsieve.sources.store import publish
+from barsieve.streaming.tick_log import LiveTickLog
 
 # How many records the two logs keep when they are trimmed.
 SIGNALS_RETAINED = 6_000
@@ -20,22 +24,41 @@ def trim_store(
 ) -> tuple[DataFrame, DataFrame]:
     """Trim ``signal_history`` and ``tick_log`` in ``folder`` to the rows written last.
 
-    Returns both as they are then. A missing table counts as empty. The flags that upserts have
-    stored stay, even for pairs whose ticks all go.
+    ``folder`` is the evening job's output or a monitor's state. Returns both tables as they are
+    then; a missing one counts as empty. Every pair keeps its flags, even if all its ticks go.
     """
-    if min(signals, ticks) < 1:
-        raise ValueError("each log must keep at least one row")
-    history, log = history_table(spark, f"{folder}/signal_history"), TickLog(spark, folder)
-    together(
-        spark, lambda: _trim(history, signals), lambda: _trim(log.table, ticks, "ts IS NOT NULL")
-    )
+    _check_limit(min(signals, ticks))
+    history, log = history_table(spark, f"{folder}/signal_history"), find_tick_log(spark, folder)
+    together(spark, lambda: numbered_logs.trim(history, signals), lambda: log.trim(ticks))
     return history.read(), log.read()
 
 
-def _trim(table: SplitTable, limit: int, among: str = "true") -> None:
-    newest = table.read().where(among).select("row_no").orderBy(F.desc("row_no")).limit(limit)
-    if (oldest_kept := newest.agg(F.min("row_no")).first()[0]) is not None:
-        table.delete(f"{among} AND row_no < {oldest_kept}")
+def find_tick_log(spark: SparkSession, folder: str) -> LiveTickLog | TickLog:
+    """The tick log in ``folder``, be it the live monitor's or that of batch jobs and cycles."""
+    live = LiveTickLog(spark, folder)
+    return TickLog(spark, folder) if live.table.last_batch() is None else live
+
+
+def keep_trimmed(
+    query: StreamingQuery, log: LiveTickLog, ticks: int, own: OwnFiles, every_seconds: float = 600
+) -> None:
+    """Wait for a monitor's ``query`` to end, trimming its log now and then and once more at last.
+
+    Superseded versions of the log and the state are deleted if they are ``own``, once no batch can
+    read them any more.
+    """
+    _check_limit(ticks)
+    has_ended = False
+    while not has_ended:
+        has_ended = query.awaitTermination(every_seconds)
+        expire(log.table, own)
+        expire(log.state, own)
+        log.trim(ticks)
+
+
+def _check_limit(rows: int) -> None:
+    if rows < 1:
+        raise ValueError("each log must keep at least one row")
 
 
 def copy_newest(history: DataFrame, ticks: DataFrame, folder: str) -> list[DataFrame]:

@@ -4,12 +4,14 @@ A table of any size has at most one distinct date per calendar day. That bound i
 these helpers to sort dates in one place and to broadcast them.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsieve.runtime import materialize
+from barsieve.runtime import materialize, small_table
 
 
 def _calendar(rows: DataFrame, column: str) -> DataFrame:
@@ -47,6 +49,12 @@ class AsOf:
         days = _calendar(rows, column).selectExpr(column, f"explode({span}) AS lookup_day")
         return cls(days, latest_date(rows, column))
 
+    @classmethod
+    def known(cls, spark: SparkSession, column: str, found: Mapping[date, date]) -> "AsOf":
+        """A lookup for only these days, whose dates have been ``found`` already."""
+        days = small_table(spark, found.items(), f"lookup_day date, {column} date")
+        return cls(days, F.lit(None).cast("date"))
+
     def pinned(self) -> "AsOf":
         """The same lookup computed once, for use in every batch of a stream."""
         days = materialize(self.days)

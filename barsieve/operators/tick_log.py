@@ -1,7 +1,5 @@
 """The monitor's log of classified quotes, whose two flags say which alert went out last."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,20 +7,28 @@ from barsieve.functions.clock import minute_start
 from barsieve.operators.alerts import NEW_PAIR_FLAGS
 from barsieve.operators.joins import join_per_key
 from barsieve.operators.keyed import keep_last
-from barsieve.operators.ranking import last_number, number_rows
+from barsieve.operators.ranking import number_rows
 from barsieve.schemas import INPUT_TABLES, PAIR, names
 
 FLAGS = tuple(NEW_PAIR_FLAGS)
+LAST_FLAGS = [f"max_by({flag}, IF({flag} IS NULL, NULL, row_no)) AS {flag}" for flag in FLAGS]
 _COLUMNS = names(INPUT_TABLES["tick_log"])
 _VALUES = [name for name in _COLUMNS if name not in ("row_no", *FLAGS)]
 
 
 def logged_flags(tick_log: DataFrame) -> DataFrame:
     """Per pair, each flag's last non-null value in order of writing, and the log's extent."""
+    measures = (*LAST_FLAGS, "count(*) AS logged_rows", "max(ts) AS last_logged_at")
+    return tick_log.groupBy(*PAIR).agg(*map(F.expr, measures))
+
+
+def extents(tick_log: DataFrame) -> DataFrame:
+    """Per pair, how many rows a log has kept, the times that they span, and the latest price."""
     measures = (
-        *(f"max_by({flag}, IF({flag} IS NULL, NULL, row_no)) AS {flag}" for flag in FLAGS),
-        "count(*) AS logged_rows",
-        "max(ts) AS last_logged_at",
+        "count(*) AS kept_rows",
+        "min(ts) AS first_ts",
+        "max(ts) AS last_ts",
+        "max_by(last_price, ts) AS last_price",
     )
     return tick_log.groupBy(*PAIR).agg(*map(F.expr, measures))
 
@@ -74,8 +80,8 @@ def surviving_rows(tick_log: DataFrame, new: DataFrame) -> DataFrame:
     return last_per_minute(stored_rows(tick_log).union(new)).where("NOT is_new")
 
 
-def numbered_after(new: DataFrame, earlier: DataFrame, order: Sequence[str]) -> DataFrame:
-    """``new`` with a ``row_no`` that rises in ``order``, from above all those of ``earlier``."""
+def numbered_after(new: DataFrame, last: int) -> DataFrame:
+    """`new_rows` with a ``row_no`` that rises from above ``last`` by time, tick and preset."""
+    order = ["ts", "row_no", "preset"]
     numbered = number_rows(new.withColumn("log", F.lit(0)), "log", order, "place")
-    row_no = F.col("place") + last_number(earlier, "row_no")
-    return numbered.withColumn("row_no", row_no).select(new.columns)
+    return numbered.withColumn("row_no", F.col("place") + last).select(new.columns)

@@ -3,8 +3,9 @@
 Everything but the roll-ups works on batches and streams alike.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from barsieve.operators.dates import AsOf, with_calendar
 from barsieve.operators.history import COPY_PRECEDENCE, merge_copies, runs
 from barsieve.operators.joins import BROADCAST_ROWS, Lookup
 from barsieve.operators.keyed import keep_last
-from barsieve.runtime import materialize, small_table, together
+from barsieve.runtime import materialize, together
 from barsieve.schemas import LEVELS, PAIR
 
 CLASSIFIED = """seq bigint, preset string, symbol string, ts timestamp_ntz, rec_date date,
@@ -47,7 +48,7 @@ def each_once(ticks: DataFrame) -> DataFrame:
     return ticks.dropDuplicates(["seq", *texts])
 
 
-def _run_entries(signal_log: DataFrame) -> DataFrame:
+def run_entries(signal_log: DataFrame) -> DataFrame:
     """Each run's Entry rows with their levels, and one row without a symbol for all its others."""
     entry_key = [f"IF(signal_label = 'Entry', {name}, NULL) AS {name}" for name in PAIR]
     rows = merge_copies(signal_log).selectExpr("rec_date", *entry_key, *LEVELS, "origin", "row_no")
@@ -56,7 +57,7 @@ def _run_entries(signal_log: DataFrame) -> DataFrame:
 
 def watchlists(signal_log: DataFrame) -> DataFrame:
     """Each run's Entry rows, in force from the next day through the day of the next run."""
-    rows = materialize(_run_entries(signal_log))
+    rows = materialize(run_entries(signal_log))
     return with_calendar(rows.where("symbol IS NOT NULL"), "rec_date", among=rows).selectExpr(
         *rows.columns,
         "date_add(rec_date, 1) AS valid_from",
@@ -75,18 +76,19 @@ class Watchlist:
     @classmethod
     def from_log(cls, signal_log: DataFrame) -> "Watchlist":
         """Build it from both copies of the history. A run without entries watches nothing."""
-        rows = materialize(_run_entries(signal_log))
+        rows = materialize(run_entries(signal_log))
         entries = Lookup(rows.where("symbol IS NOT NULL"), ("rec_date", "symbol"))
         return cls(AsOf.among(rows, "rec_date"), entries)
 
     @classmethod
-    def from_runs(cls, stored: DataFrame, run_dates: Collection[str]) -> "Watchlist":
-        """Build it from the scan's own table. ``run_dates`` adds the runs that have no rows."""
-        entries = stored.where("signal_label = 'Entry'").fillna({"row_no": 0})
+    def from_runs(cls, stored: DataFrame, in_force: Mapping[date, date]) -> "Watchlist":
+        """Build it, already pinned, for just the days of ``in_force``, which names their runs."""
+        wanted = F.col("rec_date").isin(list(set(in_force.values())))
+        entries = stored.where(wanted & F.expr("signal_label = 'Entry'")).fillna({"row_no": 0})
         latest = runs(entries.select("rec_date", *PAIR, *LEVELS, "row_no")).drop("row_no")
-        listed = small_table(stored.sparkSession, [(day,) for day in run_dates], "day string")
-        dates = stored.select("rec_date").union(listed.select(F.to_date("day")))
-        return cls(AsOf.among(dates, "rec_date"), Lookup(latest, ("rec_date", "symbol")))
+        eves = {day - timedelta(days=1): run for day, run in in_force.items()}
+        lookup = AsOf.known(stored.sparkSession, "rec_date", eves)
+        return cls(lookup, Lookup(latest, ("rec_date", "symbol")).pinned())
 
     def pinned(self, broadcast_rows: int = BROADCAST_ROWS) -> "Watchlist":
         """The same watchlist, prepared for joining with a stream."""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barsieve.jobs.monitoring import open_monitor, open_recorder, rehearse
+from barsieve.jobs.retention import TICKS_RETAINED
 from barsieve.plans.inputs import Inputs
 from barsieve.runtime import work_folder
 from barsieve.sources.inputs import read_input
@@ -26,6 +27,15 @@ def intraday_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(monitor, read_input(spark, data_dir, "ticks"), "seq")
 
 
+def monitor_with_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the live monitor while trimming its tick log, and show what it keeps of each pair."""
+    folder = work_folder(spark, "trimmed-monitor")
+    monitor = open_monitor(spark, data_dir, f"{folder}/state", f"{folder}/outbox")
+    ticks = read_input(spark, data_dir, "ticks")
+    replay(monitor, ticks, "seq", upkeep=lambda: monitor.log.trim(TICKS_RETAINED))
+    return monitor.log.pairs()
+
+
 def scan_and_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run scan and monitor together, so that each evening's run is watched without a restart."""
     data, folder = Inputs(spark, data_dir), work_folder(spark, "rehearsal")

@@ -11,17 +11,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from barsieve.functions.select import SO_FAR
 from barsieve.operators import alerts, tick_log
-from barsieve.operators.keyed import keep_last
 from barsieve.operators.ticks import CLASSIFIED, each_once, in_session
 from barsieve.runtime import materialize, together
 from barsieve.schemas import PAIR, names
 from barsieve.sources.store import SnapshotTable
-from barsieve.streaming.base import BatchLog, MergedTable
+from barsieve.streaming.base import BatchLog
+from barsieve.streaming.tick_log import LiveTickLog, alert_state
 from barsieve.streaming.watching import Watched, WatchingJob
 
-STATE = """symbol string, preset string, buy_sent boolean, sell_sent boolean, alerts bigint,
-    last_ts timestamp_ntz, last_seq bigint, version bigint"""
-
 
 def _fresh(labelled: DataFrame, state: DataFrame) -> DataFrame:
     """Drop ticks that an earlier batch has had, and ticks older than one that arrived before.
@@ -45,22 +42,6 @@ def _fresh(labelled: DataFrame, state: DataFrame) -> DataFrame:
     )
 
 
-def _next_state(resolved: DataFrame, version: int) -> DataFrame:
-    """The new state of just those pairs that had a fresh tick."""
-    measures = (
-        *(f"max_by({flag}, alert_no) AS {flag}" for flag in tick_log.FLAGS),
-        "max(alert_no) AS alerts",
-        "max(block_ts) AS last_ts",
-        "max(block_seq) AS last_seq",
-    )
-    pairs = resolved.groupBy(*PAIR).agg(*map(F.expr, measures))
-    return pairs.selectExpr("*", f"{version}L AS version")
-
-
-def _current_state(versions: DataFrame) -> DataFrame:
-    return keep_last(versions, PAIR, ["version"])
-
-
 class AlertLatch(WatchingJob):
     """Raises alerts from ticks that arrive in ``seq`` order, ignoring stale ones.
 
@@ -71,7 +52,7 @@ class AlertLatch(WatchingJob):
 
     def __init__(self, spark: SparkSession, folder: str, watchlist: Watched):
         super().__init__(spark, folder, watchlist)
-        self.state = MergedTable(spark, f"{folder}/state", STATE, _current_state, compact_every=20)
+        self.state = alert_state(spark, folder)
         self.alerts = BatchLog(spark, f"{folder}/alerts", alerts.ALERT)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -86,20 +67,31 @@ class AlertLatch(WatchingJob):
 
         A copy of a tick follows it directly and has the same label, so it is never a turn.
         """
-        state = self.state.read(through=batch_id)
-        state = state.join(ticks.select("symbol").distinct(), "symbol", "left_semi")
+        state = self.state.read(through=batch_id, keys=ticks.select("symbol").distinct())
         labelled = classified.where("signal_label IS NOT NULL").select(*alerts.ALERT_INPUTS)
         marked = alerts.mark_turns(_fresh(alerts.arrival_blocks(labelled, ticks), state), ["seq"])
         turns = materialize(marked.where("turn"))
         resolved = alerts.resolve_turns(turns, turns.select(*PAIR, "prior.*").distinct())
         resolved = resolved.withColumn("alert_no", F.expr("alert_no + coalesce(prior.alerts, 0)"))
+        changes = self._state_changes(resolved, classified, batch_id + 1)
         stored, _ = together(
             ticks.sparkSession,
             lambda: self.alerts.append(alerts.raised_alerts(resolved), batch_id),
-            lambda: self.state.upsert(_next_state(resolved, batch_id + 1), batch_id + 1),
+            lambda: self.state.upsert(changes, batch_id + 1),
         )
         return stored
 
+    def _state_changes(self, resolved: DataFrame, classified: DataFrame, version: int) -> DataFrame:
+        """The new state of just those pairs that had a fresh tick."""
+        measures = (
+            *(f"max_by({flag}, alert_no) AS {flag}" for flag in tick_log.FLAGS),
+            "max(alert_no) AS alerts",
+            "max(block_ts) AS last_ts",
+            "max(block_seq) AS last_seq",
+        )
+        pairs = resolved.groupBy(*PAIR).agg(*map(F.expr, measures))
+        return pairs.selectExpr("*", f"{version}L AS version")
+
     def read(self) -> DataFrame:
         return self.alerts.read()
 
@@ -154,13 +146,11 @@ class IntradayMonitor(AlertLatch):
         super().__init__(spark, folder, watchlist)
         self.subscribers = subscribers
         self.outbox = BatchLog(spark, outbox, alerts.OUTBOX)
-        self._logged = tick_log.stored_rows(logged)
-        self._log = MergedTable(
-            spark, f"{folder}/tick_log", self._logged.schema, tick_log.last_per_minute
-        )
-        if not self.state.has(0):
+        self.log = LiveTickLog(spark, folder)
+        if self.state.last_batch() is None:
             if self.outbox.has(0):
                 raise ValueError(f"the outbox {outbox} was filled from another state folder")
+            self.log.table.upsert(tick_log.stored_rows(logged), 0)
             flags = tick_log.logged_flags(logged).select(*PAIR, *tick_log.FLAGS)
             self.state.upsert(flags.selectExpr("*", "0L AS alerts", "0L AS version"), 0)
 
@@ -172,23 +162,17 @@ class IntradayMonitor(AlertLatch):
             self.outbox.append(alerts.route_alerts(raised, self.subscribers), batch_id)
 
         def log() -> None:
-            rows = tick_log.new_rows(classified, "seq")
-            rows = rows.union(self._logged) if batch_id == 0 else rows
-            self._log.upsert(tick_log.last_per_minute(rows), batch_id)
+            rows = tick_log.last_per_minute(tick_log.new_rows(classified, "seq"))
+            self.log.table.upsert(rows, batch_id + 1)
 
         together(ticks.sparkSession, alert, log)
 
+    def _state_changes(self, resolved: DataFrame, classified: DataFrame, version: int) -> DataFrame:
+        """A pair without a label so far gets a blank row, so that it outlives its logged ticks."""
+        seen = classified.select(*PAIR).distinct().selectExpr("*", "-1L AS version")
+        changes = super()._state_changes(resolved, classified, version)
+        return changes.unionByName(seen, allowMissingColumns=True)
+
     def read(self) -> DataFrame:
         """The outbox."""
         return self.outbox.read()
-
-    def read_tick_log(self) -> DataFrame:
-        """The last row per pair and minute, all with the pair's current flags.
-
-        The job's own rows are numbered above the inherited ones, in order of arrival.
-        """
-        rows = materialize(self._log.read())
-        inherited = rows.where("NOT is_new")
-        own = tick_log.numbered_after(rows.where("is_new"), inherited, ["row_no", "preset"])
-        flagged = tick_log.with_flags(inherited.union(own), self.state.read())
-        return flagged.fillna(alerts.NEW_PAIR_FLAGS)

@@ -1,17 +1,21 @@
 """What the streaming jobs share: how they start and resume, and tables written by batch."""
 
+import posixpath
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import takewhile
+from operator import itemgetter
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from barsieve.runtime import shuffle_partitions
 from barsieve.sources.inputs import stream_input
-from barsieve.sources.store import AppendTable
+from barsieve.sources.store import AppendTable, SnapshotTable, committed
 
 _STARTING = threading.Lock()
 
@@ -130,7 +134,11 @@ class MergedTable(_BatchTable):
     ):
         changes = AppendTable(spark, f"{path}/changes", schema)
         super().__init__(changes, AppendTable(spark, f"{path}/base", schema), compact_every)
-        self._merge = merge
+        self.spark, self.path, self._merge = spark, path, merge
+
+    def last_batch(self) -> int | None:
+        """The newest batch that has been written, if any."""
+        return newest.number if (newest := self._batches.find()) else None
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Apply one batch's changes, once."""
@@ -138,8 +146,81 @@ class MergedTable(_BatchTable):
         if self._is_due(batch_id):
             self._compacted.append(self.read(batch_id), batch_id)
 
-    def read(self, through: int | None = None) -> DataFrame:
-        """The table after all batches so far, or after batch ``through``."""
-        compacted = self._last_compaction(through)
-        base = self._compacted.read_versions([compacted])
-        return self._merge(base.unionByName(self._batches.read(compacted, through)))
+    def read(self, through: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The table after all batches so far, or after batch ``through``.
+
+        With ``keys``, only the rows that match one are merged. The merge must keep these apart.
+        """
+        bases, start = self._base(through)
+        rows = bases.read_versions([start]).unionByName(self._batches.read(start, through))
+        if keys is not None:
+            rows = rows.join(keys, keys.columns, "left_semi").select(rows.columns)
+        return self._merge(rows)
+
+    def in_use(self) -> dict[str, set[str]]:
+        """The folders that reading needs, also for a repeat of the last batch."""
+        _, start = self._base((self.last_batch() or 0) - 1)
+        return _since(self._compacted, start) | _since(self._batches, start + 1)
+
+    def _base(self, through: int | None) -> tuple[AppendTable, int]:
+        """Where the newest stored result up to ``through`` lies, and its batch."""
+        return self._compacted, self._last_compaction(through)
+
+
+class TrimmedTable(MergedTable):
+    """A merged table that can be cut down to its last rows, even while batches are written.
+
+    ``order`` lists SQL expressions of plain types that leave no ties, and a merge may only replace
+    a row by a later one. A trim stores what it keeps beside the writer's own folders, along with a
+    *floor*: the place of the first row kept. Reads and compactions drop all that lies below it.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | StructType,
+        merge: Callable[[DataFrame], DataFrame],
+        order: Sequence[str],
+        compact_every: int = 100,
+    ):
+        super().__init__(spark, path, schema, merge, compact_every)
+        self._trims = AppendTable(spark, f"{path}/trims", schema)
+        self._place = _as_struct(map(F.expr, order))
+
+    def trim(self, limit: int) -> None:
+        """Keep the last ``limit`` rows. A table that is no longer than that stays as it is."""
+        if (through := self.last_batch()) is None:
+            return
+        rows = self.read(through)
+        last = rows.select(self._place.alias("place")).orderBy(F.desc("place")).limit(limit + 1)
+        if len(edge := last.offset(limit - 1).collect()) == 2:
+            floor = list(edge[0].place)
+            self._trims.rewrite(self._above(rows, floor), through, note={"floor": floor})
+
+    def read(self, through: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        floor = SnapshotTable(self.spark, self._trims.path).note().get("floor")
+        rows = super().read(through, keys)
+        return self._above(rows, floor) if floor else rows
+
+    def in_use(self) -> dict[str, set[str]]:
+        _, start = self._base((self.last_batch() or 0) - 1)
+        newest = trim.number if (trim := self._trims.find()) else 0
+        return super().in_use() | _since(self._trims, min(start, newest))
+
+    def _above(self, rows: DataFrame, floor: list) -> DataFrame:
+        return rows.where(self._place >= _as_struct(map(F.lit, floor)))
+
+    def _base(self, through: int | None) -> tuple[AppendTable, int]:
+        trims = (trim.number for trim in committed(self.spark, self._trims.path))
+        trimmed = next((n for n in trims if through is None or n <= through), -1)
+        return max((self._trims, trimmed), super()._base(through), key=itemgetter(1))
+
+
+def _as_struct(values: Iterable[Column]) -> Column:
+    return F.struct(*(value.alias(f"key_{n}") for n, value in enumerate(values)))
+
+
+def _since(table: AppendTable, first: int) -> dict[str, set[str]]:
+    versions = takewhile(lambda found: found.number >= first, committed(table.spark, table.path))
+    return {table.path: {posixpath.basename(version.folder) for version in versions}}

@@ -20,21 +20,29 @@ def _partitions(job: StreamJob, size: int) -> int:
     return min(enough, shuffle_partitions(job.spark))
 
 
-def replay(job: StreamJob, recorded: DataFrame, arrival: str, batches: int = 3) -> DataFrame:
+def replay(
+    job: StreamJob,
+    recorded: DataFrame,
+    arrival: str,
+    batches: int = 3,
+    upkeep: Callable[[], object] = lambda: None,
+) -> DataFrame:
     """Deliver all of ``recorded`` to ``job`` in order of ``arrival``, and return its result.
 
     The rows go to the job's inbox in about equal batches. The job stops after each batch and
-    resumes from its checkpoint for the next.
+    resumes from its checkpoint for the next. ``upkeep`` runs before, between and after the batches.
     """
     shares = [step / batches for step in range(1, batches + 1)]
     quantiles = F.approx_percentile(arrival, shares, 100 * batches)
     size, cuts = recorded.agg(F.count("*"), quantiles).first()
     inbox = f"{job.folder}/inbox"
+    upkeep()
     for after, through in pairwise([None, *sorted(set(cuts or []))[:-1], None]):
         rows = recorded if after is None else recorded.where(F.col(arrival) > after)
         rows = rows if through is None else rows.where(F.col(arrival) <= through)
         rows.write.parquet(inbox, mode="append")
         job.start(inbox, partitions=_partitions(job, size)).awaitTermination()
+        upkeep()
     return job.read()
 
 

@@ -6,29 +6,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from barsieve.operators.bars import current_bars, trailing_bars
+from barsieve.operators.joins import broadcast_if_few
 from barsieve.operators.scan import scan
 from barsieve.operators.settings import Preset
 from barsieve.schemas import BAR_STORE, LEVELS, names
-from barsieve.sources.store import SplitTable
-from barsieve.streaming.base import StreamJob
+from barsieve.streaming.base import MergedTable, StreamJob
 
 SIGNALS = """symbol string, preset string, bar_date date, signal_label string, buy_score int,
     close_price double, value_m double, gl_ratio double, breakout_h double, breakout_l double,
     breakout_mh double, breakout_ml double"""
 
-_BUCKET = "pmod(hash(symbol), 32)"
+_COMPACT_EVERY = 50
 
 
 def _horizons(loads: DataFrame) -> DataFrame:
     return trailing_bars(current_bars(loads)).drop("day_no")
 
 
+def _latest_scans(scans: DataFrame) -> DataFrame:
+    """Each symbol's rows of its last scan. A row without a preset only says that it was scanned."""
+    dated = scans.selectExpr("*", "max(batch_id) OVER (PARTITION BY symbol) AS last_batch")
+    return dated.where("batch_id = last_batch AND preset IS NOT NULL").drop("last_batch")
+
+
 class IncrementalScan(StreamJob):
     """Rescans the symbols that a batch touches and replaces their rows of the signal table.
 
     Dates are only ever added, so a bar that has left a symbol's horizon never returns to it,
-    and the horizons are all the state there is. Both tables are split into buckets of symbols, and
-    a batch reads and writes only the buckets of its own.
+    and the horizons are all the state there is. A batch writes only its own bars and its own
+    symbols' signals, and both tables are compacted now and then.
     """
 
     source = "bars"
@@ -36,26 +42,22 @@ class IncrementalScan(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, presets: Sequence[Preset]):
         super().__init__(spark, folder)
         self.presets = presets
-        self.horizons = SplitTable(spark, f"{folder}/bars", BAR_STORE, part=_BUCKET)
-        self.signals = SplitTable(spark, f"{folder}/signals", SIGNALS, part=_BUCKET)
+        self.horizons = MergedTable(spark, f"{folder}/bars", BAR_STORE, _horizons, _COMPACT_EVERY)
+        self.signals = MergedTable(
+            spark, f"{folder}/signals", f"{SIGNALS}, batch_id bigint", _latest_scans, _COMPACT_EVERY
+        )
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self.process)
 
     def process(self, loads: DataFrame, batch_id: int) -> None:
         """Merge one batch of raw bars, which changes nothing if it has been merged before."""
-        buckets = self.horizons.parts_of(loads)
-        bars, _ = self.horizons.divide(buckets, through=batch_id - 1)
-        merged = _horizons(bars.union(loads.select(names(BAR_STORE))))
-        self.horizons.replace_parts(merged, buckets, batch_id)
-
+        self.horizons.upsert(_horizons(loads), batch_id)
         touched = loads.select("symbol").distinct()
-        bars, _ = self.horizons.divide(buckets, through=batch_id)
-        changed = bars.join(touched, "symbol", "left_semi")
-        rescanned = scan(changed, self.presets, ["value_m", "gl_ratio", *LEVELS])
-        signals, _ = self.signals.divide(buckets, through=batch_id - 1)
-        rows = signals.join(touched, "symbol", "left_anti").union(rescanned.select(names(SIGNALS)))
-        self.signals.replace_parts(rows, buckets, batch_id)
+        bars = self.horizons.read(batch_id, keys=broadcast_if_few(touched))
+        rescanned = scan(bars, self.presets, ["value_m", "gl_ratio", *LEVELS])
+        rows = rescanned.select(names(SIGNALS)).unionByName(touched, allowMissingColumns=True)
+        self.signals.upsert(rows.selectExpr("*", f"{batch_id}L AS batch_id"), batch_id)
 
     def read(self) -> DataFrame:
-        return self.signals.read()
+        return self.signals.read().drop("batch_id")

@@ -1,35 +1,56 @@
 """Where a stream of ticks gets its watchlist: a fixed one, or the scan's table of runs."""
 
+from bisect import bisect_left
+from datetime import date
+from functools import lru_cache
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barsieve.operators.ticks import Watchlist
 from barsieve.sources.store import SplitTable, remember
 from barsieve.streaming.base import StreamJob
 
+# Batches with and without late ticks take turns, so a few watchlists are kept ready.
+_WATCHLISTS_KEPT = 4
+
 
 class FollowedRuns:
-    """The watchlist of a table of runs, taken up again whenever the scan has written to it.
+    """A table of runs, of which a batch loads only those in force on the dates of its ticks.
 
-    The version that each batch used is kept under ``folder``, so a batch that is repeated after a
-    newer scan still gives the same result.
+    Each run that the scan adds is taken up. The version that each batch used is kept under
+    ``folder``, so a batch that is repeated after a newer scan still gives the same result.
     """
 
     def __init__(self, runs: SplitTable, folder: str):
         self._runs, self._folder = runs, folder
-        self._version, self._watchlist = None, None
+        self._run_dates = lru_cache(1)(self._read_run_dates)
+        self._watchlist = lru_cache(_WATCHLISTS_KEPT)(self._read_watchlist)
+
+    def for_batch(self, ticks: DataFrame, batch_id: int) -> Watchlist:
+        """The watchlist for these ticks, as it stood when this batch first ran."""
+        version = remember(self._runs.spark, self._folder, batch_id, self._newest)
+        if version >= 0 and not self._runs.find(version):
+            raise FileNotFoundError(f"version {version} of {self._runs.path} is gone too soon")
+        return self.for_ticks(ticks, version)
+
+    def for_ticks(self, ticks: DataFrame, version: int | None = None) -> Watchlist:
+        """The watchlist for these ticks, however late they are, as it stands now."""
+        version = self._newest() if version is None else version
+        dates = self._run_dates(version)
+        days = sorted(day for (day,) in ticks.selectExpr("date(ts)").distinct().collect())
+        in_force = ((day, dates[at - 1]) for day in days if (at := bisect_left(dates, day)))
+        return self._watchlist(version, tuple(in_force))
 
-    def for_batch(self, batch_id: int) -> Watchlist:
-        """The watchlist as it stood when this batch first ran."""
-        runs = self._runs
+    def _newest(self) -> int:
+        return version.number if (version := self._runs.find()) else -1
 
-        def newest() -> int:
-            return version.number if (version := runs.find()) else -1
+    def _read_run_dates(self, version: int) -> list[date]:
+        parts = self._runs.parts(version) or self._runs.parts_of(self._runs.read(version))
+        return sorted(map(date.fromisoformat, parts))
 
-        version = remember(runs.spark, self._folder, batch_id, newest)
-        if version != self._version:
-            watchlist = Watchlist.from_runs(runs.read(version), runs.parts(version))
-            self._version, self._watchlist = version, watchlist.pinned()
-        return self._watchlist
+    def _read_watchlist(self, version: int, in_force: tuple[tuple[date, date], ...]) -> Watchlist:
+        stored = self._runs.read_parts({run.isoformat() for _, run in in_force}, version)
+        return Watchlist.from_runs(stored, dict(in_force))
 
 
 Watched = Watchlist | FollowedRuns
@@ -47,7 +68,7 @@ class WatchingJob(StreamJob):
 
     def classify(self, ticks: DataFrame, batch_id: int) -> DataFrame:
         """One batch's ticks with the levels and label of every preset that watches them."""
-        watchlist = self.watchlist.for_batch(batch_id) if self._follows else self.watchlist
+        watchlist = self.watchlist.for_batch(ticks, batch_id) if self._follows else self.watchlist
         return watchlist.classify(ticks)
 
     def watchable(self, stream: DataFrame) -> DataFrame:

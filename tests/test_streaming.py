@@ -7,18 +7,23 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from barsieve import cli
 from barsieve.jobs import signals
-from barsieve.jobs.monitoring import open_monitor, open_recorder
+from barsieve.jobs.monitoring import followed_runs, open_monitor, open_recorder
 from barsieve.plans import intraday_sql, streams_sql
 from barsieve.plans.inputs import Inputs
+from barsieve.sources.expiry import expire
+from barsieve.sources.own_files import OwnFiles
 from barsieve.sources.store import AppendTable
 from barsieve.streaming import quotes
 from barsieve.streaming.alerts import AlertLatch
-from barsieve.streaming.base import BatchLog, MergedTable
+from barsieve.streaming.base import BatchLog, MergedTable, TrimmedTable
 from barsieve.streaming.scan import IncrementalScan
+from barsieve.streaming.tick_log import LiveTickLog
 from tests.brute_force import monitor, scan, tables
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.made_up_market import LAST_DAY, write_table
+from tests.stores import opened_parts
 
 
 @pytest.fixture
@@ -117,7 +122,7 @@ def test_the_monitor_survives_a_crash(spark, market, tmp_path, deliver, ticks):
         wording = "{side} {symbol} at {last_price:g}" + advice * (alert["stop_price"] is not None)
         assert alert["message"].startswith(wording.format(**alert))
     merged = run_sql(intraday_sql.MERGE_TICK_LOG, market).to_pylist()
-    log = job.read_tick_log().toArrow()
+    log = job.log.read().toArrow()
     assert_same_rows(log.select(["symbol", "preset", "ts", "volume"]), merged)
     assert len(log["row_no"].unique()) == len(log)
 
@@ -183,7 +188,72 @@ def test_a_batch_retried_after_a_newer_scan_keeps_its_watchlist(
     deliver(job, [])
     assert job.alerts.read().select("symbol", "side").collect() == [("OLD", "buy")]
     written = AppendTable(spark, str(tmp_path / "state/state/changes")).read(after=0)
-    assert written.count() == 1 < job.state.read().count()
+    assert written.select("symbol", "preset").distinct().count() == 1 < job.state.read().count()
+
+
+def test_a_batch_loads_only_the_runs_in_force(spark, market, frame, tmp_path, scan_for):
+    for day in (1, 2, 3, 5, 8):
+        path = scan_for("OLD" if day < 5 else "NEW", day)
+    runs = followed_runs(spark, market, str(tmp_path / "state"), path)
+
+    def watched(batch_id, days):
+        rows = [quote for day in days for quote in quotes_of(day, 18)]
+        batch = frame("seq long, symbol string, ts timestamp_ntz, last_price double", rows)
+        batch = batch.selectExpr("*", "last_price AS low_price")
+        with opened_parts(signals.history_table(spark, path)) as opened:
+            classified = runs.for_batch(batch, batch_id).classify(batch)
+        return sorted(classified.selectExpr("day(ts)", "day(rec_date)", "symbol").collect()), opened
+
+    assert watched(0, [8]) == ([(8, 5, "NEW")], {"2024-04-05"})
+    assert watched(1, [1, 3, 9]) == ([(3, 2, "OLD"), (9, 8, "NEW")], {"2024-04-02", "2024-04-08"})
+    assert watched(2, [8]) == ([(8, 5, "NEW")], set())
+    assert watched(3, []) == ([], set())
+
+
+def test_a_trimmed_monitor_resumes_with_all_its_state(spark, market, tmp_path, deliver, ticks):
+    state, limit = str(tmp_path / "state"), 25
+
+    def trimmed():
+        job = open_monitor(spark, market, state, str(tmp_path / "outbox"))
+        cli.main(["trim", "--output", state, "--ticks", str(limit)])
+        assert job.log.table.read().count() == limit
+        return job
+
+    for batch in (ticks[:900], ticks[900:]):
+        deliver(trimmed(), batch)
+    job = trimmed()
+    assert_same_rows(job.read(), monitor.intraday_monitor(market), skip=["message"])
+    pairs = list(monitor.monitor_with_retention(market, limit))
+    assert_same_rows(job.log.pairs(), pairs)
+    assert any(pair["buy_sent"] and not pair["kept_rows"] for pair in pairs)
+    newest = monitor.live_tick_log(market)[-limit:]
+    assert_same_rows(job.log.read(), newest, skip=["row_no", "buy_sent", "sell_sent"])
+    assert spark.read.parquet(*job.log.table.read().inputFiles()).count() == limit
+
+
+def test_a_monitor_can_trim_itself(spark, market, tmp_path):
+    folders = [f"--{name}={tmp_path / name}" for name in ("ticks", "state", "outbox")]
+    (tmp_path / "ticks").mkdir()
+    write_table(tmp_path / "ticks/0.parquet", "ticks", tables.table(market, "ticks"))
+    cli.main(["monitor", "--input", market, *folders, "--keep-ticks", "7"])
+    pairs = LiveTickLog(spark, str(tmp_path / "state")).pairs()
+    assert_same_rows(pairs, monitor.monitor_with_retention(market, 7))
+
+
+def test_compaction_applies_the_floor_and_expiry_spares_what_is_read(spark, frame, tmp_path):
+    def numbers(rows):
+        return sorted(row.n for row in rows.collect())
+
+    table = TrimmedTable(spark, str(tmp_path), "n bigint", lambda rows: rows.distinct(), ["n"], 3)
+    with OwnFiles() as own:
+        for batch_id, batch in enumerate([[5, 7], [6], [1, 8], [2, 9], [10]]):
+            table.upsert(frame("n bigint", zip(batch)), batch_id)
+            if batch_id < 2:
+                table.trim(2)
+            expire(table, own)
+    assert numbers(AppendTable(spark, f"{tmp_path}/base").read()) == [6, 7, 8]
+    assert numbers(table.read(through=3)) == [6, 7, 8, 9] == numbers(table.read())[:-1]
+    assert numbers(AppendTable(spark, f"{tmp_path}/changes").read()) == [2, 9, 10]
 
 
 def test_a_fresh_monitor_refuses_a_used_outbox(spark, market, tmp_path):
@@ -200,8 +270,9 @@ def test_a_correction_removes_a_signal(spark, market, tmp_path, deliver):
     assert len(others) < len(scan.daily_scan(market))
     assert_same_rows(job.read(), others)
     for table in ("bars", "signals"):
-        first, second = (list(tmp_path.glob(f"job/{table}/v*{n}-0/part=*")) for n in (0, 1))
-        assert len(second) <= 1 < len(first)
+        changes = AppendTable(spark, f"{tmp_path}/job/{table}/changes")
+        first, second = (changes.read_versions([batch_id]).count() for batch_id in (0, 1))
+        assert second == 1 < first
 
 
 def test_compaction_and_repeats_leave_a_merged_table_right(spark, frame, tmp_path):
