@@ -1,61 +1,105 @@
-"""The stored tick log: one row per pair and minute, split by date, and each pair's flags."""
+"""The stored tick log: one row per pair and minute, and each pair's alert state."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from barsieve.jobs import numbered_logs
 from barsieve.operators import tick_log
 from barsieve.operators.alerts import NEW_PAIR_FLAGS
-from barsieve.operators.keyed import keep_last
+from barsieve.operators.ranking import last_number
 from barsieve.runtime import materialize
 from barsieve.schemas import INPUT_TABLES, PAIR
 from barsieve.sources.store import SplitTable
 
-_FLAG_PART = "flags"
+PART_MINUTES = 15
+# Changes of state are folded into one part when there are this many.
+STATE_PARTS = 20
+
+_STATE = "state-"
+_SCHEMA = f"{INPUT_TABLES['tick_log']}, reached struct<ts: timestamp_ntz, page_id: bigint>"
+_PART = f"""IF(ts IS NULL, '{_STATE}' || row_no, format_string(
+    '%sT%02d%02d', string(date(ts)), hour(ts), minute(ts) - minute(ts) % {PART_MINUTES}))"""
 
 
 class TickLog:
     """The table ``tick_log`` of ``folder``.
 
-    A pair's flags are stored once, in a row without a time, and joined to its ticks on reading.
-    An upsert therefore rewrites only the dates that it has ticks for, and commits them together
-    with the flags.
+    Ticks are split by quarters of an hour. A pair's state is stored apart, in rows without a time,
+    and joined to its ticks on reading. An upsert opens only the quarters that it has ticks for, and
+    commits them together with the state of just its own pairs.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        part = f"coalesce(string(date(ts)), '{_FLAG_PART}')"
-        self.table = SplitTable(spark, f"{folder}/tick_log", INPUT_TABLES["tick_log"], part=part)
+        summary = numbered_logs.numbering("IF(ts IS NULL, NULL, row_no)")
+        self.table = SplitTable(spark, f"{folder}/tick_log", _SCHEMA, part=_PART, summary=summary)
+
+    def start(self, logged: DataFrame) -> None:
+        """Make ``logged`` the whole log: its last row per minute, and its pairs' last flags."""
+        ticks = tick_log.last_per_minute(tick_log.stored_rows(logged.where("ts IS NOT NULL")))
+        flags = tick_log.logged_flags(logged).select(*PAIR, *tick_log.FLAGS)
+        self._commit(ticks, flags, set(), self.table.parts(), {"part_minutes": PART_MINUTES})
+
+    def is_started(self) -> bool:
+        """Whether the log exists. One that was stored in another layout is converted."""
+        if self.table.find() and "part_minutes" not in self.table.note():
+            self.start(self.table.read())
+        return bool(self.table.find())
 
-    def flags(self, through: int | None = None) -> DataFrame:
-        """Each logged pair's flags, now or as of a version."""
-        rows, _ = self.table.divide([_FLAG_PART], through)
-        return tick_log.logged_flags(rows).select(*PAIR, *tick_log.FLAGS)
+    def state(self) -> DataFrame:
+        """Each logged pair's flags, and the last polled page that has ``reached`` it."""
+        return _latest(self.table.read_parts(self._state_parts()))
 
     def read(self) -> DataFrame:
         """The logged ticks, all with the current flags of their pair."""
         ticks = self.table.read().where("ts IS NOT NULL")
-        return tick_log.with_flags(ticks, self.flags()).fillna(NEW_PAIR_FLAGS)
+        return tick_log.with_flags(ticks, self.state()).fillna(NEW_PAIR_FLAGS)
 
     def upsert(
-        self, classified: DataFrame, tick_id: str, new_flags: DataFrame, note: dict | None = None
+        self, classified: DataFrame, tick_id: str, state: DataFrame, note: dict | None = None
     ) -> None:
-        """Let each minute's last tick replace what is stored for it, and set ``new_flags``.
+        """Let each minute's last tick replace what is stored for it, and update ``state``.
 
         The new rows are numbered above all that stay, by time, ``tick_id`` and preset.
         """
         new = materialize(tick_log.last_per_minute(tick_log.new_rows(classified, tick_id)))
-        touched = self.table.parts_of(new) | {_FLAG_PART}
-        stored, untouched = self.table.divide(touched)
-        kept = materialize(tick_log.surviving_rows(stored.where("ts IS NOT NULL"), new))
-        staying = kept.select("row_no").union(untouched.select("row_no").where("ts IS NOT NULL"))
-        ticks = kept.union(tick_log.numbered_after(new, staying, ["ts", "row_no", "preset"]))
+        touched = self.table.parts_of(new)
+        kept = materialize(tick_log.surviving_rows(self.table.read_parts(touched), new))
+        elsewhere = numbered_logs.last_row_outside(self.table.summaries(), touched)
+        numbered = tick_log.numbered_after(new, max(last_number(kept, "row_no"), elsewhere))
+        folded = parts if len(parts := self._state_parts()) >= STATE_PARTS else set()
+        if folded:
+            newest = state.withColumn("row_no", self._next_number())
+            earlier = self.table.read_parts(folded)
+            state = _latest(earlier.unionByName(newest, allowMissingColumns=True))
+        self._commit(kept.union(numbered), state, touched, folded, note)
+
+    def trim(self, limit: int) -> None:
+        """Keep the ``limit`` ticks written last, and the state of all pairs."""
+        if self.is_started():
+            numbered_logs.trim(self.table, limit)
+
+    def _commit(
+        self, ticks: DataFrame, state: DataFrame, parts: set, forget: set, note: dict | None
+    ) -> None:
+        state = state.withColumn("row_no", self._next_number())
+        rows = ticks.drop("is_new").unionByName(state, allowMissingColumns=True)
+        self.table.replace_parts(rows, parts, forget, note)
+
+    def _next_number(self) -> Column:
+        return F.lit(newest.number + 1 if (newest := self.table.find()) else 0).cast("long")
+
+    def _state_parts(self) -> set[str]:
+        return {part for part in self.table.parts() if part.startswith(_STATE)}
+
 
-        changed = new_flags.selectExpr(*PAIR, *tick_log.FLAGS, "1L AS row_no")
-        flags = keep_last(changed.union(self.flags().selectExpr("*", "0L")), PAIR, ["row_no"])
-        rows = ticks.drop("is_new").unionByName(flags, allowMissingColumns=True)
-        self.table.replace_parts(rows, touched, note=note)
+def _latest(changes: DataFrame) -> DataFrame:
+    flags = map(F.expr, tick_log.LAST_FLAGS)
+    return changes.groupBy(*PAIR).agg(*flags, F.max("reached").alias("reached"))
 
 
 def open_tick_log(inherited: DataFrame, folder: str) -> TickLog:
     """The tick log of ``folder``. On first use it starts from the ``inherited`` rows."""
     log = TickLog(inherited.sparkSession, folder)
-    log.table.seed(inherited)
+    if not log.is_started():
+        log.start(inherited)
     return log

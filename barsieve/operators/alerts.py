@@ -111,11 +111,11 @@ def resolve_turns(marked: DataFrame, start: DataFrame | None = None) -> DataFram
     )
 
 
-def raised_alerts(resolved: DataFrame) -> DataFrame:
+def raised_alerts(resolved: DataFrame, tick_id: str = "seq") -> DataFrame:
     """The alerts among resolved rows. A buy advises the channel low as its stop."""
     price, stop = to_units("last_price"), to_units("stop_price")
     return resolved.where("side IS NOT NULL").selectExpr(
-        "seq",
+        tick_id,
         "preset",
         "symbol",
         "ts",
@@ -132,10 +132,10 @@ def with_message(alerts: DataFrame) -> DataFrame:
     return alerts.selectExpr("*", f"{ALERT_MESSAGE} AS message")
 
 
-def route_alerts(alerts: DataFrame, subscribers: DataFrame) -> DataFrame:
+def route_alerts(alerts: DataFrame, subscribers: DataFrame, outbox: str = OUTBOX) -> DataFrame:
     """One message per alert and ``realtime`` subscriber of its preset, active or not."""
     listeners = subscribers.where("realtime").select("subscriber_id", "destination", "preset")
-    return with_message(alerts).join(listeners, "preset").select(names(OUTBOX))
+    return with_message(alerts).join(listeners, "preset").select(names(outbox))
 
 
 def replay_alerts(classified: DataFrame, polled: DataFrame | None = None) -> DataFrame:

@@ -1,9 +1,10 @@
 """Batch queries over recorded quotes and the monitor's log."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barsieve.functions import clock
-from barsieve.jobs import monitoring, tick_store
+from barsieve.jobs import monitoring, polling, tick_store
 from barsieve.operators import alerts, coverage, tick_log, ticks
 from barsieve.operators.settings import current_subscribers
 from barsieve.plans.inputs import Inputs
@@ -78,21 +79,35 @@ def merge_tick_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the classified quotes into the tick log: one row per pair and minute."""
     data = Inputs(spark, data_dir)
     log = tick_store.open_tick_log(data.table("tick_log"), work_folder(spark, "tick-log"))
-    stored = monitoring.log_ticks(log, data.table("ticks"), data.watchlist())
+    monitoring.log_ticks(log, data.table("ticks"), data.watchlist())
     tick = ("ts", "last_price", "low_price", "volume", *LEVELS, "signal_label")
     minute = f"{clock.minute_start('ts')} AS minute_start"
-    return stored.selectExpr(*PAIR, minute, *tick, *tick_log.FLAGS)
+    return log.read().selectExpr(*PAIR, minute, *tick, *tick_log.FLAGS)
 
 
 def quote_page_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a polling cycle from raw quote pages: parse, label, advance the flags, save the log."""
     data = Inputs(spark, data_dir)
     log = tick_store.open_tick_log(data.table("tick_log"), work_folder(spark, "polling"))
-    cycle = monitoring.poll_cycle(log, read_pages(spark, data_dir, "quote_pages"), data.watchlist())
+    cycle = polling.poll_cycle(log, read_pages(spark, data_dir, "quote_pages"), data.watchlist())
     tick = ("page_id", "preset", "symbol", "ts", "last_price", "low_price")
     return cycle.select(*tick, *LEVELS, "signal_label", "side", *tick_log.FLAGS)
 
 
+def poll_to_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed the quote pages to the polling monitor in overlapping cycles, and return its outbox.
+
+    Each of three cycles brings a new third of the pages, and the sixth before that once more.
+    """
+    pages, folder = read_pages(spark, data_dir, "quote_pages"), work_folder(spark, "cycles")
+    second = F.expr(clock.epoch_seconds("fetched_at"))
+    sixths = pages.select(F.approx_percentile(second, [n / 6 for n in range(5)])).first()[0]
+    _, one, two, three, four = sixths or [0] * 5
+    for fetched in (second <= two, second.between(one, four), second >= three):
+        polling.run_cycle(pages.where(fetched), data_dir, f"{folder}/state", f"{folder}/outbox")
+    return polling.page_outbox(spark, f"{folder}/outbox").read()
+
+
 def daily_bars_from_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll the quotes up into provisional daily bars, beside the loaded bar's close."""
     data = Inputs(spark, data_dir)
