@@ -32,6 +32,7 @@ _DIRECTIONS_PER_LEVEL = 128
 # The short list is longer than the result, as half precision may misorder near ties.
 _SPARE_PLACES = 2
 _FINEST_TOLERANCE = 0.001
+_HALF_PRECISION_ERROR = 2e-4
 _CANDIDATES = "symbol string, neighbour string, closeness double"
 
 
@@ -132,25 +133,28 @@ def _short_list(candidates: DataFrame, count: int) -> DataFrame:
     return materialize(top_rows(pairs, "symbol", ["-closeness", "neighbour"], count, "place"))
 
 
-def _quality(short_list: DataFrame, audited: list[str], count: int) -> np.ndarray:
-    """The mean closeness of each audit symbol's first ``count`` candidates."""
+def _closeness(short_list: DataFrame, audited: list[str], count: int) -> np.ndarray:
+    """One row per audit symbol, with the closeness of its first ``count`` candidates."""
     best = short_list.where(F.col("symbol").isin(audited) & (F.col("place") <= count))
-    return np.array([mean for _, mean in sorted(best.groupBy("symbol").avg("closeness").collect())])
+    rows = sorted(best.select("symbol", "place", "closeness").collect())
+    return np.reshape([row.closeness for row in rows], (len(audited), -1))
 
 
 def nearest_neighbours(
     vectors: DataFrame,
     count: int = 5,
     tolerance: float = 0.03,
+    recall: float = 0.9,
     risk: float = 0.001,
     tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """``count`` neighbours per row of `return_vectors`, or all others if there are fewer.
 
     The correlations are exact. The choice is approximate: but for a chance of about ``risk``, the
-    mean correlation is at most ``tolerance`` below that of the true best neighbours. The audit has
-    2 ln(1 / risk) / tolerance symbols, enough to meet any group of symbols that could cost that
-    much on its own, and it is all that goes to every task.
+    mean correlation is at most ``tolerance`` below that of the true best neighbours, and a share
+    ``recall`` of the neighbours are among those or tie with them. The audit has 2 ln(1 / risk) /
+    tolerance symbols, enough to meet any group of symbols that could cost that much on its own, and
+    it is all that goes to every task.
     """
     if tolerance < _FINEST_TOLERANCE:
         raise ValueError(f"half precision needs a tolerance of {_FINEST_TOLERANCE} or more")
@@ -165,14 +169,17 @@ def nearest_neighbours(
     (audit,) = sample.combine_chunks().to_batches()
     audited, centre = audit["symbol"].to_pylist(), _matrix(audit).mean(axis=0)
     exact = _meet(vectors, audit, count, for_audit=True)
-    possible = _quality(top_rows(exact, "symbol", ["-closeness"], count, "place"), audited, count)
+    possible = _closeness(top_rows(exact, "symbol", ["-closeness"], count, "place"), audited, count)
 
     # Every symbol starts from its best among the audit symbols, so none is short of neighbours.
     short_list = _short_list(_meet(vectors, audit, listed, for_audit=False), listed)
     tables, margin = range(1), NormalDist().inv_cdf(1 - risk) / math.sqrt(len(audited))
     while True:
-        shortfalls = possible - _quality(short_list, audited, count)
-        if shortfalls.mean() + margin * shortfalls.std(ddof=1) <= tolerance:
+        reached = _closeness(short_list, audited, count)
+        missed = reached < possible[:, -1:] - _HALF_PRECISION_ERROR
+        losses = np.array([possible - reached, missed]).mean(axis=2)
+        at_worst = losses.mean(axis=1) + margin * losses.std(axis=1, ddof=1)
+        if (at_worst <= (tolerance, 1 - recall)).all():
             return _ranked(short_list, vectors, count)
         hashed = _hashed(vectors, centre, tables, symbols / tile_rows)
         found = _meet_in_cells(hashed, listed, tile_rows)

@@ -156,6 +156,8 @@ def assert_near_neighbours(found, names, returns, shortfall):
         assert [row["correlation"] for row in rows] == pytest.approx(list(true.values()), abs=1e-9)
     best = np.sort(truth)[:, -count:].mean()
     assert np.mean([row["correlation"] for row in found]) >= best - shortfall
+    least = np.sort(truth)[:, -count] - 1e-9
+    assert np.mean([row["correlation"] >= least[index[row["symbol"]]] for row in found]) >= 0.9
 
 
 def test_similar_symbols_of_odd_bars(spark, market):
