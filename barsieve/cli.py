@@ -2,14 +2,29 @@
 
 import argparse
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from datetime import date
 
 from pyspark.sql import SparkSession
 
-from barsieve.jobs import evening, files, monitoring, retention, snapshots
-from barsieve.operators.settings import usable_presets
+from barsieve.jobs import (
+    evening,
+    expiry,
+    files,
+    loads,
+    monitoring,
+    polling,
+    restatement,
+    retention,
+    snapshots,
+)
+from barsieve.operators.settings import Preset, usable_presets
 from barsieve.plans.catalog import QUERIES
+from barsieve.plans.inputs import Inputs
 from barsieve.runtime import get_session
+from barsieve.schemas import INPUT_TABLES
+from barsieve.sources.inputs import read_input, read_pages
+from barsieve.sources.own_files import OwnFiles
 from barsieve.sources.store import publish
 
 
@@ -27,35 +42,85 @@ def _setting(text: str) -> tuple[str, str]:
 def _evening(args: argparse.Namespace) -> None:
     """Load the fetched pages, scan them, update the signal history and write the reports."""
     spark = _session(args)
-    messages = evening.run_evening(spark, args.input, args.output, args.run_date, args.catch_up)
-    print(f"{messages.count()} messages for {args.run_date} in {args.output}/outbox")
+    with OwnFiles() if args.expire else nullcontext() as own:
+        for day in args.run_date:
+            messages = evening.run_evening(spark, args.input, args.output, day, args.catch_up)
+            print(f"{messages.count()} messages for {day} in {args.output}/outbox")
+            if own:
+                sizes = expiry.expire_store(spark, args.output, own).collect()
+                print(f"{sum(row.bytes_before - row.bytes_after for row in sizes)} bytes freed")
+
+
+def _unused(args: argparse.Namespace) -> None:
+    """List the files that no table of a store needs, with their sizes, and delete nothing."""
+    for path, size in expiry.unused_in_store(_session(args), args.output):
+        print(f"{size}\t{path}")
+
+
+def _consolidate(args: argparse.Namespace) -> None:
+    """Unite the loaded bars, history pages, daily files and vendor files into one long history."""
+    spark = _session(args)
+    raw = read_input(spark, args.input, "bars")
+    pages = read_pages(spark, args.input, "history_pages")
+    history = loads.consolidate_history(raw, pages, args.daily, args.vendor, args.output)
+    print(f"{history.count()} bars in {args.output}/bar_history")
+
+
+def _restate(args: argparse.Namespace) -> None:
+    """Keep a rebuilt signal history in line with new and corrected bars, and log what changes."""
+    data = Inputs(_session(args), args.input)
+    raw, presets = data.table("bars"), data.presets()
+    restatement.start_history(raw, presets, args.output)
+    changes = restatement.restate(raw, presets, args.output)
+    print(f"{changes.count()} changes in {args.output}/restatements")
 
 
 def _trim(args: argparse.Namespace) -> None:
-    """Cut the stored signal history and tick log down to the rows written last."""
+    """Cut the signal history or the tick log in a folder down to the rows written last."""
     signals, ticks = retention.trim_store(_session(args), args.output, args.signals, args.ticks)
     print(f"{signals.count()} signals and {ticks.count()} ticks kept in {args.output}")
 
 
+def _presets(args: argparse.Namespace) -> list[Preset]:
+    return usable_presets(snapshots.read_presets(_session(args), args.presets))
+
+
 def _scan_files(args: argparse.Namespace) -> None:
-    """Scan a folder of per-symbol CSV files under the presets of a JSON file."""
-    run = files.scan_files(_session(args), args.bars, args.presets, args.output)
+    """Scan a folder of per-symbol CSV files, or a stored table, under a JSON file's presets."""
+    spark = _session(args)
+    if args.table:
+        run = files.scan_bars(files.read_bar_table(spark, args.table), _presets(args), args.output)
+    else:
+        run = files.scan_files(spark, args.bars, args.presets, args.output)
     print(f"{run.count()} signals in {args.output}/signals")
 
 
 def _backtest(args: argparse.Namespace) -> None:
-    """Evaluate the presets of a JSON file on a folder of multi-year vendor files."""
-    spark = _session(args)
-    presets = usable_presets(snapshots.read_presets(spark, args.presets))
-    summary = files.backtest_files(spark, args.vendor, presets, args.output)
+    """Evaluate a JSON file's presets on a folder of vendor files, or on a stored table."""
+    spark, presets = _session(args), _presets(args)
+    if args.table:
+        summary = files.backtest_bars(files.read_bar_table(spark, args.table), presets, args.output)
+    else:
+        summary = files.backtest_files(spark, args.vendor, presets, args.output)
     print(f"{summary.count()} results in {args.output}/summary")
 
 
+def _poll(args: argparse.Namespace) -> None:
+    """Apply a cycle of fetched quote pages and put each new alert in the subscribers' outbox."""
+    pages = _session(args).read.schema(INPUT_TABLES["quote_pages"]).parquet(args.pages)
+    messages = polling.run_cycle(pages, args.input, args.state, args.outbox, args.signals)
+    print(f"{messages.count()} new messages in {args.outbox}")
+
+
 def _monitor(args: argparse.Namespace) -> None:
     """Follow a folder of ticks and put alerts in the subscribers' outbox."""
     spark = _session(args)
-    monitor = monitoring.open_monitor(spark, args.input, args.state, args.outbox, args.signals)
-    monitor.start(args.ticks, args.interval).awaitTermination()
+    with nullcontext() if args.keep_ticks is None else OwnFiles() as own:
+        monitor = monitoring.open_monitor(spark, args.input, args.state, args.outbox, args.signals)
+        query = monitor.start(args.ticks, args.interval)
+        if own:
+            retention.keep_trimmed(query, monitor.log, args.keep_ticks, own)
+        query.awaitTermination()
     print(f"{monitor.read().count()} messages in {args.outbox}")
 
 
@@ -101,19 +166,33 @@ def _parser() -> argparse.ArgumentParser:
         return options
 
     nightly = command("evening", _evening, "input", "output")
-    nightly.add_argument("--run-date", required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
+    nightly.add_argument(
+        "--run-date", required=True, nargs="+", type=date.fromisoformat, metavar="YYYY-MM-DD"
+    )
     nightly.add_argument("--catch-up", action="store_true", help="ignore pages of later days")
+    nightly.add_argument(
+        "--expire", action="store_true", help="delete what this command wrote and then superseded"
+    )
+    command("unused", _unused, "output")
     trim = command("trim", _trim, "output")
     trim.add_argument("--signals", type=int, default=retention.SIGNALS_RETAINED, metavar="ROWS")
     trim.add_argument("--ticks", type=int, default=retention.TICKS_RETAINED, metavar="ROWS")
-    command("scan-files", _scan_files, "bars", "presets", "output")
-    command("backtest", _backtest, "vendor", "presets", "output")
-    for stream in (
-        command("monitor", _monitor, "input", "ticks", "state", "outbox"),
-        command("record", _record, "input", "ticks", "state"),
+    command("consolidate", _consolidate, "input", "daily", "vendor", "output")
+    command("restate", _restate, "input", "output")
+    for job, folder in (
+        (command("scan-files", _scan_files, "presets", "output"), "--bars"),
+        (command("backtest", _backtest, "presets", "output"), "--vendor"),
     ):
-        stream.add_argument("--signals", metavar="PATH", help="the evening job's runs, to follow")
+        source = job.add_mutually_exclusive_group(required=True)
+        source.add_argument(folder, metavar="PATH")
+        source.add_argument("--table", metavar="PATH", help="stored bars, such as bar_history")
+    monitor = command("monitor", _monitor, "input", "ticks", "state", "outbox")
+    monitor.add_argument("--keep-ticks", type=int, metavar="ROWS", help="trim the log as it runs")
+    streams = monitor, command("record", _record, "input", "ticks", "state")
+    for stream in streams:
         stream.add_argument("--interval", help="such as '30 seconds'; default: catch up and stop")
+    for job in (*streams, command("poll", _poll, "input", "pages", "state", "outbox")):
+        job.add_argument("--signals", metavar="PATH", help="the evening job's runs, to follow")
     query = command("query", _query, "input")
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("--output", metavar="PATH")

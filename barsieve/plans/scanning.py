@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barsieve.jobs import evening, files, restatement, signals, snapshots
+from barsieve.jobs import evening, expiry, files, restatement, signals, snapshots
 from barsieve.operators import scan
-from barsieve.operators.bars import original_bars
 from barsieve.operators.dates import latest_date
 from barsieve.plans.inputs import Inputs
 from barsieve.runtime import work_folder
 from barsieve.schemas import PAIR, names
 from barsieve.sources.inputs import read_input
+from barsieve.sources.own_files import OwnFiles
 from barsieve.sources.store import publish
 
 
@@ -36,10 +36,21 @@ def evening_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each row says how many chart rows and messages it got, and whether the history still has it.
     """
+    return evening.audit_evenings(spark, _run_evenings(spark, data_dir))
+
+
+def store_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run all evenings on one store, delete what they superseded, and measure what is left."""
+    with OwnFiles() as own:
+        folder = _run_evenings(spark, data_dir)
+    return expiry.evening_inventory(spark, folder, expiry.expire_store(spark, folder, own))
+
+
+def _run_evenings(spark: SparkSession, data_dir: str) -> str:
     fetches, folder = read_input(spark, data_dir, "history_pages"), work_folder(spark, "evenings")
     for (run_date,) in sorted(fetches.selectExpr("date(fetched_at)").distinct().collect()):
         evening.run_evening(spark, data_dir, folder, run_date, catching_up=True)
-    return evening.audit_evenings(spark, folder)
+    return folder
 
 
 def scan_daily_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,8 +64,8 @@ def signal_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge today's scan into the stored history, so that a rerun replaces and never doubles."""
     data = Inputs(spark, data_dir)
     history = signals.open_history(data.history(), work_folder(spark, "history"))
-    run = scan.scan(data.bars(), data.presets())
-    return signals.store_run(history, run, data.latest_bar_date()).drop("row_no")
+    signals.store_run(history, scan.scan(data.bars(), data.presets()), data.latest_bar_date())
+    return history.read().drop("row_no")
 
 
 def rule_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,8 +92,7 @@ def signal_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry corrected bars into the rebuilt history and log the past signals that they change."""
     data, folder = Inputs(spark, data_dir), work_folder(spark, "restatement")
     loads, presets = data.table("bars"), data.presets()
-    uncorrected = scan.rebuilt_history(original_bars(loads).drop("bar_id"), presets)
-    restatement.rebuilt_table(spark, folder).seed(uncorrected)
+    restatement.start_history(loads, presets, folder, corrected=False)
     return restatement.restate(loads, presets, folder)
 
 

@@ -96,6 +96,32 @@ def quote_page_monitor(folder):
     return _advance(classify(folder, ticks), table(folder, "tick_log"))
 
 
+def poll_to_outbox(folder):
+    return _addressed(folder, quote_page_monitor(folder))
+
+
+def live_tick_log(folder):
+    """The live monitor's whole log, in the order in which trimming drops its rows."""
+    rows = [*ordered(table(folder, "tick_log"), "row_no")]
+    rows += ordered(_ticks(folder, "seq"), "ts seq preset")
+    minutes = [row | {"minute": f"{row['ts']:%F %R}", "place": n} for n, row in enumerate(rows)]
+    return ordered(last_of(minutes, "symbol preset minute", "place"), "place")
+
+
+def monitor_with_retention(folder, limit=20_000):
+    log, logged = live_tick_log(folder), table(folder, "tick_log")
+    kept = tables.grouped(ordered(log[-limit:], "ts"), "symbol preset")
+    # One more tick without a label shows the flags that each pair ends with.
+    closing = [row | {"signal_label": None} for row in last_of(log, "symbol preset", "")]
+    advanced = _advance([*_ticks(folder, "seq"), *closing], logged, skip_stale=True)
+    for state in last_of(advanced, "symbol preset", ""):
+        rows = kept[values(state, "symbol preset")]
+        first, last = (rows[0], rows[-1]) if rows else ({}, {})
+        times = {"first_ts": first.get("ts"), "last_ts": last.get("ts")}
+        counts = {"kept_rows": len(rows), "alerts": state["alert_no"]}
+        yield state | times | counts | {"last_price": last.get("last_price")}
+
+
 def scan_and_monitor(folder):
     ticks, bars = ordered(last_of(table(folder, "ticks"), "seq", "seq"), "seq"), tables.bars(folder)
     signals = []

@@ -120,6 +120,28 @@ def evening_archive(folder):
         }
 
 
+def store_expiry(folder):
+    """Like `evening_archive`, for a market with one evening."""
+    run, bars = list(evening_archive(folder)), list(sources.history_load(folder))
+    local = [row for row in table(folder, "signal_log") if row["origin"] == "local"]
+    earlier = [row for row in local if row["bar_date"] and row["rec_date"] != run[0]["rec_date"]]
+    history = tables.last_of(tables.ordered(earlier, "row_no") + run, "bar_date symbol preset", "")
+    horizons = {rows[0]["symbol"]: rows[-101:] for rows in tables.by_symbol(bars)}
+    charts = [bar for row in run if row["signal_label"] for bar in horizons[row["symbol"]]]
+    for name, rows, day in (
+        ("bars", bars, "bar_date"),
+        ("charts", charts, "bar_date"),
+        ("signals", history, "rec_date"),
+        ("shared", history, "rec_date"),
+        ("index", list(sources.index_performance_upsert(folder)), "as_of"),
+        ("archive", run, "rec_date"),
+        ("outbox", list(daily_run(folder)), "rec_date"),
+    ):
+        days, symbols = [row[day] for row in rows], {row.get("symbol") for row in rows} - {None}
+        extent = {"first_date": min(days), "last_date": max(days)}
+        yield {"table_name": name, "row_count": len(rows), "symbols": len(symbols)} | extent
+
+
 def portfolio_backtest(folder):
     usable = {preset["preset"] for preset in tables.presets(folder)}
     readers = [s for s in tables.subscribers(folder) if s["active"] and s["preset"] in usable]

@@ -199,6 +199,23 @@ def read_vendor_files(folder):
     return list(bars.values())
 
 
+def consolidate_bar_history(folder):
+    fetched = {page["page_id"]: page["fetched_at"] for page in table(folder, "history_pages")}
+    on_pages = [bar | {"at": fetched[bar["page_id"]]} for bar in parse_history_pages(folder)]
+    offered = {
+        "store": tables.bars(folder),
+        "page": tables.last_of(on_pages, "symbol bar_date", "at page_id -row_index"),
+        "daily": tables.last_of(read_daily_files(folder), "symbol bar_date", "-line_no"),
+        "vendor": read_vendor_files(folder),
+    }
+    offers = (bar | {"source": source} for source, bars in offered.items() for bar in bars)
+    for bars in tables.grouped(offers, "symbol bar_date").values():
+        traded = [bar for bar in bars if tables.above(bar["close_price"], 0)]
+        closes = [exact(bar["close_price"]) for bar in traded]
+        spread = max(closes) - min(closes) if closes else None
+        yield (traded or bars)[0] | {"source_count": len(bars), "close_spread": spread}
+
+
 def reconcile_bar_sources(folder):
     store = tables.grouped(tables.bars(folder), "symbol")
     vendor = tables.grouped(read_vendor_files(folder), "symbol")

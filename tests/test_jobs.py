@@ -9,33 +9,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from barsieve import cli, runtime
-from barsieve.jobs import evening, loads, monitoring, reporting, restatement, signals, tick_store
-from barsieve.operators.bars import original_bars
-from barsieve.operators.scan import rebuilt_history
+from barsieve.jobs import evening, loads, monitoring, numbered_logs, reporting, signals, tick_store
+from barsieve.operators.tick_log import logged_flags
 from barsieve.plans.inputs import Inputs
-from barsieve.sources.csv_tables import CsvSnapshot
-from barsieve.sources.store import SnapshotTable, committed
-from tests.brute_force import monitor, reports, scan, sources, tables
+from barsieve.schemas import SIGNAL
+from barsieve.sources.csv_tables import CsvMirror, CsvSnapshot
+from barsieve.sources.store import DatedTable, SnapshotTable
+from tests.brute_force import reports, scan, sources, tables
 from tests.compare import assert_same_rows, rows_of
 from tests.made_up_market import LAST_DAY, RUN_DAYS, write_table
-
-
-def stored(spark, path):
-    """Every version of a stored table, oldest first."""
-    table, versions = SnapshotTable(spark, str(path)), sorted(committed(spark, str(path)))
-    return [table.read(through=number).toArrow() for number, _ in versions]
-
-
-def rewritten_parts(table):
-    """The parts that the newest version of a split table wrote itself."""
-    newest = [file for file in table.read().inputFiles() if table.find().folder in file]
-    return {file.split("part=")[1].split("/")[0] for file in newest}
+from tests.stores import opened_parts, rewritten_parts, stop, stored
 
 
 def test_the_evening_job_resumes_after_a_stop(spark, market, tmp_path, monkeypatch):
-    def stop(*_):
-        raise InterruptedError
-
     command = ["evening", "--input", market, "--output", str(tmp_path), "--run-date", str(LAST_DAY)]
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(reporting, "stamp_recipients", stop)
@@ -94,6 +80,71 @@ def test_two_evenings_keep_runs_stamps_and_charts(spark, market, tmp_path):
     assert_same_rows(latest, reports.evening_archive(market), skip=counts)
 
 
+def test_a_late_evening_leaves_the_newer_state_in_place(spark, market, tmp_path):
+    inputs, out, eve = str(tmp_path / "in"), str(tmp_path / "out"), LAST_DAY - timedelta(days=1)
+    shutil.copytree(market, inputs)
+    pages = tables.table(market, "history_pages")
+    earlier = {"fetched_at": datetime(2024, 3, 7, 18)}
+    few = [page | earlier | {"page_id": -page["page_id"]} for page in pages[::2]]
+    write_table(f"{inputs}/history_pages.parquet", "history_pages", few[:5] + pages)
+
+    def current():
+        names = ("bars", "charts", "load_log", "subscribers")
+        snapshots = [SnapshotTable(spark, f"{out}/{name}").read() for name in names]
+        history = signals.history_table(spark, f"{out}/signal_history").read()
+        return [*snapshots, history.where(history.rec_date == LAST_DAY)]
+
+    evening.run_evening(spark, inputs, out, LAST_DAY)
+    before = list(map(rows_of, current()))
+    late = rows_of(evening.run_evening(spark, inputs, out, eve, catching_up=True))
+    for now, then in zip(current(), before, strict=True):
+        assert then
+        assert_same_rows(now, then, skip=["stamped"])
+
+    assert {row["rec_date"] for row in late} == {eve}
+    assert 0 < DatedTable(spark, f"{out}/bars").read_as_of(eve).count() < len(before[0])
+    assert evening.run_archive(spark, out).parts() == {str(eve), str(LAST_DAY)}
+
+
+def test_stamps_never_move_back_in_any_order_of_reports(spark, market, tmp_path):
+    data = Inputs(spark, market)
+    recipients = runtime.materialize(data.recipients())
+    for day, is_newest in ((5, True), (8, True), (6, False), (8, True), (4, False)):
+        sheet = reporting.stamp_recipients(
+            data.table("subscribers"), recipients, date(2024, 3, day), str(tmp_path)
+        )
+        assert sheet.where("stamped").count() == is_newest * recipients.count()
+    assert sheet.where("last_sent = TIMESTAMP_NTZ '2024-03-08 20:00'").count() == recipients.count()
+
+
+def test_an_evening_opens_and_publishes_only_the_runs_that_it_changes(spark, market, tmp_path):
+    inherited = Inputs(spark, market).history()
+    history = signals.open_history(inherited, str(tmp_path))
+    shared = signals.shared_table(spark, f"{tmp_path}/shared")
+    template = runtime.materialize(inherited.dropDuplicates(["symbol", "preset"]))
+
+    def store(day, stale_since=None):
+        bar_day = F.when(F.col("symbol") == "HOT", stale_since or day).otherwise(day)
+        run = template.withColumn("bar_date", F.make_date(F.lit(2024), F.lit(4), bar_day))
+        with opened_parts(history) as opened, opened_parts(shared) as verified:
+            signals.store_run(history, run, date(2024, 4, day))
+            shared.follow(history)
+        return opened, verified, rewritten_parts(shared)
+
+    store(1), store(2)
+    assert store(3) == ({"2024-04-03"},) * 3
+    assert store(4, stale_since=2) == ({"2024-04-02", "2024-04-04"},) * 3
+    published = shared.find()
+    store(4, stale_since=2)
+    assert shared.find() == published
+
+    with opened_parts(history) as opened:
+        numbered_logs.trim(history, template.count() + 1)
+    assert opened == {"2024-04-03", "2024-04-04"} == history.parts()
+    shared.follow(history)
+    assert_same_rows(shared.read(), rows_of(history.read()))
+
+
 def test_trimming_keeps_the_whole_newest_run(spark, market, tmp_path):
     inherited = Inputs(spark, market).history()
     history = signals.open_history(inherited, str(tmp_path))
@@ -102,7 +153,8 @@ def test_trimming_keeps_the_whole_newest_run(spark, market, tmp_path):
 
     def store(day):
         run = template.withColumn("bar_date", F.lit(day))
-        return rows_of(signals.store_run(history, run, day).sort("row_no"))
+        signals.store_run(history, run, day)
+        return rows_of(history.read().sort("row_no"))
 
     store(date(2024, 3, 11))
     rows = store(date(2024, 3, 12))
@@ -123,27 +175,17 @@ def test_a_symbol_without_a_new_bar_moves_to_the_new_run(spark, market, tmp_path
     history = signals.open_history(inherited.limit(0), str(tmp_path))
     run = runtime.materialize(inherited.dropDuplicates(["symbol"]))
     signals.store_run(history, run, date(2024, 3, 11))
-    after = signals.store_run(history, run.where("symbol = 'HOT'"), date(2024, 3, 12))
+    signals.store_run(history, run.where("symbol = 'HOT'"), date(2024, 3, 12))
+    after = history.read()
     assert after.count() == run.count()
     assert after.where("day(rec_date) = 12").select("symbol").collect() == [("HOT",)]
 
 
-def test_restating_twice_changes_neither_history_nor_log(spark, market, tmp_path):
-    data, history = Inputs(spark, market), restatement.rebuilt_table(spark, str(tmp_path))
-    raw, presets = data.table("bars"), data.presets()
-    history.seed(rebuilt_history(original_bars(raw).drop("bar_id"), presets))
-    for _ in range(2):
-        log = restatement.restate(raw, presets, str(tmp_path))
-        assert history.find().number == 1
-    assert_same_rows(history.read(), scan.scan_backfill(market))
-    assert_same_rows(log, scan.signal_restatement(market))
-
-
 def test_an_empty_rerun_removes_the_runs_rows(spark, market, tmp_path):
     inherited = Inputs(spark, market).history()
     history = signals.open_history(inherited, str(tmp_path))
-    left = signals.store_run(history, inherited.limit(0), RUN_DAYS[1])
-    assert {row["rec_date"] for row in rows_of(left)} == set(RUN_DAYS) - {RUN_DAYS[1]}
+    signals.store_run(history, inherited.limit(0), RUN_DAYS[1])
+    assert {row["rec_date"] for row in rows_of(history.read())} == set(RUN_DAYS) - {RUN_DAYS[1]}
     (undated,) = stored(spark, tmp_path / "undated_signals")
     assert undated.num_rows == inherited.where("bar_date IS NULL").count() > 0
 
@@ -155,15 +197,18 @@ def test_a_monitor_can_watch_the_stored_history(spark, market, tmp_path):
 
     history = signals.open_history(Inputs(spark, market).history(), str(tmp_path)).read()
     entries = history.where("signal_label = 'Entry'").select("rec_date", "symbol", "preset")
-    watchlist = monitoring.open_recorder(spark, market, state, signals=path).watchlist.for_batch(0)
+    runs = monitoring.open_recorder(spark, market, state, signals=path).watchlist
+    watchlist = runs.for_batch(Inputs(spark, market).table("ticks"), 0)
     watched = watchlist.entries.rows.select(entries.columns)
     assert set() < set(watched.collect()) <= set(entries.collect())
 
 
 def test_an_incomplete_shared_copy_is_refused(spark, market, tmp_path, monkeypatch):
-    history, save = Inputs(spark, market).history(), CsvSnapshot._save
+    history, save = Inputs(spark, market).history(), CsvMirror._save
     previous = rows_of(signals.share_history(history.where("symbol = 'HOT'"), str(tmp_path)))
-    monkeypatch.setattr(CsvSnapshot, "_save", lambda self, rows, to: save(self, rows.limit(5), to))
+    monkeypatch.setattr(
+        CsvMirror, "_save", lambda self, rows, to, by: save(self, rows.limit(5), to, by)
+    )
     with pytest.raises(RuntimeError, match="reads back as"):
         signals.share_history(history, str(tmp_path))
     assert_same_rows(signals.shared_table(spark, str(tmp_path)).read(), previous)
@@ -176,6 +221,38 @@ def test_a_symbol_absent_from_the_load_leaves_the_store(spark, market, tmp_path)
     assert store.select("symbol").distinct().collect() == [("FLAT",)]
 
 
+def test_an_older_load_does_not_replace_the_store(spark, market, tmp_path):
+    raw, store = Inputs(spark, market).table("bars"), DatedTable(spark, f"{tmp_path}/bars")
+    for symbol, day, current in (
+        ("HOT", 8, "HOT"),
+        ("FLAT", 7, "HOT"),
+        ("S21", 8, "S21"),
+        ("S20", None, "S20"),
+        ("A.B", 8, "A.B"),
+    ):
+        as_of = day and date(2024, 3, day)
+        loaded = loads.refresh_bar_store(raw.where(raw.symbol == symbol), str(tmp_path), as_of)
+        assert (loaded.first().symbol, store.read().first().symbol) == (symbol, current)
+    assert store.read_as_of(date(2024, 3, 7)).first().symbol == "FLAT"
+
+
+def test_the_consolidated_history_feeds_scan_and_evaluation(spark, market, tmp_path):
+    files, out, presets = Inputs(spark, market).file_folder(), str(tmp_path), tmp_path / "p.json"
+    preset = tables.presets(market)[0]
+    presets.write_text(json.dumps({preset["preset"]: preset}))
+    folders = ["--daily", f"{files}/daily", "--vendor", f"{files}/vendor"]
+    for _ in range(2):
+        cli.main(["consolidate", "--input", market, *folders, "--output", out])
+    for job in ("scan-files", "backtest"):
+        cli.main([job, "--table", f"{out}/bar_history", "--presets", str(presets), "--output", out])
+
+    bars = list(sources.consolidate_bar_history(market))
+    assert SnapshotTable(spark, f"{out}/bar_history").read().count() == len(bars)
+    run = CsvSnapshot(spark, f"{out}/signals", f"{SIGNAL}, run_rank bigint").read()
+    assert_same_rows(run, scan.scan(bars, [preset]))
+    assert stored(spark, tmp_path / "summary")[0].num_rows > 0
+
+
 def test_index_pages_may_come_in_any_order_and_twice(spark, market, tmp_path):
     pages = Inputs(spark, market).table("index_pages")
     for delivery in ("hour(fetched_at) > 12", "hour(fetched_at) < 12", "page_id % 2 = 0"):
@@ -187,35 +264,31 @@ def test_merging_ticks_twice_changes_nothing(spark, market, tmp_path):
     data = Inputs(spark, market)
     log = tick_store.open_tick_log(data.table("tick_log"), str(tmp_path))
     watchlist = data.watchlist()
-    once, twice = (monitoring.log_ticks(log, data.table("ticks"), watchlist) for _ in range(2))
+
+    def merge(ticks):
+        monitoring.log_ticks(log, ticks, watchlist)
+        return log.read()
+
+    once, twice = (merge(data.table("ticks")) for _ in range(2))
     assert_same_rows(twice, rows_of(once))
     assert twice.select("row_no").distinct().count() == twice.count()
 
-    one_day = data.table("ticks").where("day(ts) = 8")
-    assert monitoring.log_ticks(log, one_day, watchlist).count() == twice.count()
-    assert rewritten_parts(log.table) == {"2024-03-08", "flags"}
-    flags = rows_of(log.flags())
+    assert merge(data.table("ticks").where("day(ts) = 8")).count() == twice.count()
+    assert {part[:10] for part in rewritten_parts(log.table)} == {"2024-03-08", "state-3"}
+    flags = rows_of(log.state())
     cli.main(["trim", "--output", str(tmp_path), "--ticks", "2"])
     assert [row.ts.day for row in log.read().collect()] == [8, 8]
-    assert_same_rows(log.flags(), flags)
+    assert_same_rows(log.state(), flags)
 
 
-def test_a_polling_cycle_writes_final_flags_to_all_log_rows(spark, market, tmp_path):
-    data = Inputs(spark, market)
-    log = tick_store.open_tick_log(data.table("tick_log"), str(tmp_path))
-    for _ in range(2):
-        cycle = monitoring.poll_cycle(log, data.table("quote_pages"), data.watchlist())
-        expected = monitor.quote_page_monitor(market)
-        assert_same_rows(cycle.select("page_id", "preset", "side"), expected)
-        assert log.table.find().number == 1
-    logged = tables.grouped(rows_of(log.read()), "symbol preset")
-    for pair, ticks in tables.grouped(monitor.quote_page_monitor(market), "symbol preset").items():
-        flags = {tables.values(row, "buy_sent sell_sent") for row in logged[pair]}
-        assert flags == {tables.values(ticks[-1], "buy_sent sell_sent")}
-        quote = "ts last_price low_price volume"
-        newest = {f"{tick['ts']:%F %R}": tables.values(tick, quote) for tick in ticks}
-        kept = {f"{row['ts']:%F %R}": tables.values(row, quote) for row in logged[pair]}
-        assert newest.items() <= kept.items()
+def test_trimming_an_inherited_tick_log_keeps_all_flags(spark, market, tmp_path):
+    inherited = Inputs(spark, market).table("tick_log")
+    SnapshotTable(spark, f"{tmp_path}/tick_log", inherited.schema).seed(inherited)
+    cli.main(["trim", "--output", str(tmp_path), "--ticks", "3"])
+    log = tick_store.TickLog(spark, str(tmp_path))
+    newest = [row["row_no"] for row in tables.ordered(tables.table(market, "tick_log"), "row_no")]
+    assert sorted(row.row_no for row in log.read().collect()) == newest[-3:]
+    assert_same_rows(log.state(), rows_of(logged_flags(inherited)), skip=["reached"])
 
 
 def test_backtest_from_the_command_line(spark, market, tmp_path, capsys):

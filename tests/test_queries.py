@@ -41,6 +41,9 @@ APPROXIMATE = {
     "similar_symbols",
 }
 
+# Wording and measured sizes, which the tests of the jobs look at.
+NOT_FIXED = ("message", "bytes_before", "bytes_after")
+
 CASES = [
     *(("odd", name) for name in QUERIES if name not in APPROXIMATE),
     ("sample", "daily_scan"),
@@ -49,6 +52,11 @@ CASES = [
     ("sample", "strategy_summary"),
     ("sample", "quote_page_monitor"),
     ("sample", "scan_and_monitor"),
+    ("sample", "consolidate_bar_history"),
+    ("sample", "poll_to_outbox"),
+    ("empty", "consolidate_bar_history"),
+    ("empty", "poll_to_outbox"),
+    ("empty", "monitor_with_retention"),
     ("empty", "scan_and_monitor"),
     ("empty", "upsert_and_trim_logs"),
     ("empty", "signal_restatement"),
@@ -94,6 +102,6 @@ def test_query(folders, results, case):
         assert result.column_names == expected.column_names
         assert_same_rows(result, expected.to_pylist())
     if name in BRUTE_FORCE:
-        assert_same_rows(result, BRUTE_FORCE[name](folders[tables]), skip=["message"])
+        assert_same_rows(result, BRUTE_FORCE[name](folders[tables]), skip=NOT_FIXED)
     if "message" in result.column_names:
         assert result["message"].null_count == 0
