@@ -62,24 +62,34 @@ def store_run(history: SplitTable, run: DataFrame, rec_date: date | None) -> Non
     summaries = history.summaries() if history.parts() else {}
     newest = max([history.note().get("newest_run", ""), *own])
 
-    sharing = _sharing_bar_dates(summaries, run) - own
-    if later := {part for part in sharing if str(rec_date) < part <= newest}:
-        run = materialize(not_superseded(run, history.read_parts(later)))
-    touched = set(own)
-    if sharing - later:
-        touched |= history.parts_of(superseded(history.read_parts(sharing - later), run))
+    holders = _runs_holding(run, history, summaries)
+    if later := {part for part in holders if str(rec_date) < part <= newest}:
+        run = not_superseded(run, history.read_parts(later))
 
+    touched = own | (holders - later)
     kept = materialize(surviving_rows(history.read_parts(touched), run, rec_date))
     last = max(last_number(kept, "row_no"), numbered_logs.last_row_outside(summaries, touched))
     numbered = run.select(F.col("run_rank") + last, *names(SIGNAL))
     history.replace_parts(kept.union(numbered), touched, note={"newest_run": newest})
 
 
-def _sharing_bar_dates(summaries: dict[str, dict], run: DataFrame) -> set[str]:
-    if not summaries:
+def _runs_holding(run: DataFrame, history: SplitTable, summaries: dict[str, dict]) -> set[str]:
+    """The stored runs that have a bar and pair of ``run``.
+
+    Each of these is stored once at most, and that of a symbol which has stopped trading moves on
+    from run to run. So the newest run is asked first, and the others only for what it lacks.
+    """
+
+    def sharing_dates(rows: DataFrame) -> list[str]:
+        dates = {str(day) for (day,) in rows.select("bar_date").distinct().collect()}
+        return sorted(part for part, own in summaries.items() if dates & set(own["bar_dates"]))
+
+    if not summaries or not (parts := sharing_dates(run)):
         return set()
-    dates = {str(day) for (day,) in run.select("bar_date").distinct().collect()}
-    return {part for part, summary in summaries.items() if dates.intersection(summary["bar_dates"])}
+    if len(parts) > 1:
+        lacking = not_superseded(run, history.read_parts(parts[-1:]))
+        parts = {parts[-1], *sharing_dates(lacking)}
+    return history.parts_of(superseded(history.read_parts(parts), run))
 
 
 def shared_table(spark: SparkSession, path: str) -> CsvMirror:

@@ -47,9 +47,9 @@ def superseded(history: DataFrame, run: DataFrame) -> DataFrame:
     return history.join(bar_dates, "bar_date", "left_semi").join(run, list(_BAR_KEY), "left_semi")
 
 
-def not_superseded(run: DataFrame, later: DataFrame) -> DataFrame:
-    """The rows of a run that comes late, less those whose bar and pair a ``later`` run has."""
-    return run.join(later, list(_BAR_KEY), "left_anti").select(run.columns)
+def not_superseded(run: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows of ``run`` whose bar and pair are not among the ``others``."""
+    return run.join(others, list(_BAR_KEY), "left_anti").select(run.columns)
 
 
 def surviving_rows(history: DataFrame, run: DataFrame, rec_date: date | None) -> DataFrame:

@@ -134,13 +134,14 @@ def test_an_evening_opens_and_publishes_only_the_runs_that_it_changes(spark, mar
     store(1), store(2)
     assert store(3) == ({"2024-04-03"},) * 3
     assert store(4, stale_since=2) == ({"2024-04-02", "2024-04-04"},) * 3
+    assert store(5, stale_since=2) == ({"2024-04-04", "2024-04-05"},) * 3
     published = shared.find()
-    store(4, stale_since=2)
+    assert store(5, stale_since=2)[0] == {"2024-04-05"}
     assert shared.find() == published
 
     with opened_parts(history) as opened:
         numbered_logs.trim(history, template.count() + 1)
-    assert opened == {"2024-04-03", "2024-04-04"} == history.parts()
+    assert opened == {"2024-04-04", "2024-04-05"} == history.parts()
     shared.follow(history)
     assert_same_rows(shared.read(), rows_of(history.read()))
 
