@@ -42,7 +42,7 @@ def _setting(text: str) -> tuple[str, str]:
 def _evening(args: argparse.Namespace) -> None:
     """Load the fetched pages, scan them, update the signal history and write the reports."""
     spark = _session(args)
-    with OwnFiles() if args.expire else nullcontext() as own:
+    with OwnFiles(args.output) if args.expire else nullcontext() as own:
         for day in args.run_date:
             messages = evening.run_evening(spark, args.input, args.output, day, args.catch_up)
             print(f"{messages.count()} messages for {day} in {args.output}/outbox")
@@ -106,16 +106,21 @@ def _backtest(args: argparse.Namespace) -> None:
 
 
 def _poll(args: argparse.Namespace) -> None:
-    """Apply a cycle of fetched quote pages and put each new alert in the subscribers' outbox."""
-    pages = _session(args).read.schema(INPUT_TABLES["quote_pages"]).parquet(args.pages)
-    messages = polling.run_cycle(pages, args.input, args.state, args.outbox, args.signals)
-    print(f"{messages.count()} new messages in {args.outbox}")
+    """Apply fetched quote pages, once or as they arrive, and put each new alert in the outbox."""
+    spark, folders = _session(args), (args.input, args.state, args.outbox)
+    monitor = polling.PollingMonitor(spark, *folders, args.signals, args.keep_ticks)
+    if args.interval:
+        monitor.start(args.pages, args.interval).awaitTermination()
+    else:
+        monitor.process(spark.read.schema(INPUT_TABLES["quote_pages"]).parquet(args.pages))
+    print(f"{monitor.read().count()} messages in {args.outbox}")
 
 
 def _monitor(args: argparse.Namespace) -> None:
     """Follow a folder of ticks and put alerts in the subscribers' outbox."""
     spark = _session(args)
-    with nullcontext() if args.keep_ticks is None else OwnFiles() as own:
+    trimmed = OwnFiles(f"{args.state}/tick_log", f"{args.state}/state")
+    with nullcontext() if args.keep_ticks is None else trimmed as own:
         monitor = monitoring.open_monitor(spark, args.input, args.state, args.outbox, args.signals)
         query = monitor.start(args.ticks, args.interval)
         if own:
@@ -186,13 +191,15 @@ def _parser() -> argparse.ArgumentParser:
         source = job.add_mutually_exclusive_group(required=True)
         source.add_argument(folder, metavar="PATH")
         source.add_argument("--table", metavar="PATH", help="stored bars, such as bar_history")
-    monitor = command("monitor", _monitor, "input", "ticks", "state", "outbox")
-    monitor.add_argument("--keep-ticks", type=int, metavar="ROWS", help="trim the log as it runs")
-    streams = monitor, command("record", _record, "input", "ticks", "state")
-    for stream in streams:
-        stream.add_argument("--interval", help="such as '30 seconds'; default: catch up and stop")
-    for job in (*streams, command("poll", _poll, "input", "pages", "state", "outbox")):
+    alerting = (
+        command("monitor", _monitor, "input", "ticks", "state", "outbox"),
+        command("poll", _poll, "input", "pages", "state", "outbox"),
+    )
+    for job in alerting:
+        job.add_argument("--keep-ticks", type=int, metavar="ROWS", help="trim the log as it grows")
+    for job in (*alerting, command("record", _record, "input", "ticks", "state")):
         job.add_argument("--signals", metavar="PATH", help="the evening job's runs, to follow")
+        job.add_argument("--interval", help="such as '30 seconds'; default: catch up and stop")
     query = command("query", _query, "input")
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("--output", metavar="PATH")

@@ -11,7 +11,6 @@ from barsieve.jobs.signals import HISTORY, run_parts
 from barsieve.jobs.tick_store import TickLog
 from barsieve.operators import tick_log
 from barsieve.operators.dates import AsOf
-from barsieve.operators.joins import broadcast_if_few
 from barsieve.operators.scan import scan
 from barsieve.operators.settings import Preset, current_subscribers
 from barsieve.operators.ticks import Watchlist, in_session, run_entries
@@ -68,7 +67,7 @@ def open_monitor(
         state_dir,
         outbox_dir,
         watchlist=followed_runs(spark, input_dir, state_dir, signals),
-        subscribers=broadcast_if_few(subscribers),
+        subscribers=subscribers,
         logged=read_input(spark, input_dir, "tick_log"),
     )
 

@@ -4,6 +4,7 @@ from collections.abc import Collection
 
 from pyspark.sql import functions as F
 
+from barsieve.operators.ranking import check_limit
 from barsieve.sources.store import SplitTable
 
 
@@ -19,6 +20,7 @@ def last_row_outside(summaries: dict[str, dict], parts: Collection[str]) -> int:
 
 def trim(table: SplitTable, limit: int) -> None:
     """Keep the ``limit`` rows written last. Parts that go whole are never opened."""
+    check_limit(limit)
     parts = {part: summary for part, summary in table.summaries().items() if summary["n_rows"]}
     if sum(summary["n_rows"] for summary in parts.values()) <= limit:
         return

@@ -4,22 +4,27 @@ Every pair remembers the last page applied to it, in the same commit as its flag
 at or before that one changes nothing, so cycles may overlap and repeat however far back.
 """
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from barsieve.jobs.monitoring import followed_runs
 from barsieve.jobs.tick_store import TickLog, open_tick_log
 from barsieve.operators import alerts
-from barsieve.operators.joins import broadcast_if_few, join_per_key
+from barsieve.operators.joins import join_per_key
 from barsieve.operators.settings import current_subscribers
 from barsieve.operators.tick_log import FLAGS
 from barsieve.operators.ticks import Watchlist, in_session
 from barsieve.runtime import materialize, together
 from barsieve.schemas import PAIR
+from barsieve.sources.expiry import expire
 from barsieve.sources.inputs import read_input
+from barsieve.sources.own_files import OwnFiles
 from barsieve.sources.pages import quote_ticks
 from barsieve.sources.store import SnapshotTable
-from barsieve.streaming.base import BatchLog
+from barsieve.streaming.base import BatchLog, StreamJob
 
 PAGE_OUTBOX = alerts.OUTBOX.replace("seq bigint", "page_id bigint")
 
@@ -43,15 +48,14 @@ def run_cycle(
     pages must come again.
     """
     spark = pages.sparkSession
-    ticks, log, runs, subscribers = together(
+    ticks, log, runs, listeners = together(
         spark,
         lambda: _ticks(pages),
         lambda: open_tick_log(read_input(spark, input_dir, "tick_log"), state_dir),
         lambda: followed_runs(spark, input_dir, state_dir, signals),
-        lambda: broadcast_if_few(current_subscribers(read_input(spark, input_dir, "subscribers"))),
+        lambda: alerts.listeners(current_subscribers(read_input(spark, input_dir, "subscribers"))),
     )
-    outbox = page_outbox(spark, outbox_dir)
-    pending = SnapshotTable(spark, f"{state_dir}/pending", PAGE_OUTBOX)
+    outbox, pending = page_outbox(spark, outbox_dir), _pending(spark, state_dir)
     done = log.table.note().get("cycle", -1)
     if outbox.has(done + 1):
         raise ValueError(f"the outbox {outbox_dir} was filled from another state folder")
@@ -60,7 +64,7 @@ def run_cycle(
 
     resolved = _advance(log, ticks, runs.for_ticks(ticks))
     raised = alerts.raised_alerts(resolved, "page_id")
-    messages = alerts.route_alerts(raised, subscribers, PAGE_OUTBOX)
+    messages = alerts.route_alerts(raised, listeners, PAGE_OUTBOX)
     if resolved.isEmpty():
         return messages
     set_aside = pending.rewrite(messages, done + 1)
@@ -68,6 +72,46 @@ def run_cycle(
     return outbox.append(set_aside, done + 1)
 
 
+class PollingMonitor(StreamJob):
+    """`run_cycle` for each batch of page files that arrives in an inbox.
+
+    A file is read once, and that of a stopped cycle comes again by itself. With ``keep_ticks``,
+    each cycle ends by trimming the log and deleting this job's own superseded writes.
+    """
+
+    source = "quote_pages"
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        input_dir: str,
+        state_dir: str,
+        outbox_dir: str,
+        signals: str | None = None,
+        keep_ticks: int | None = None,
+    ):
+        super().__init__(spark, state_dir)
+        self._folders, self._signals = (input_dir, state_dir, outbox_dir), signals
+        self._keep_ticks, self._own = keep_ticks, OwnFiles(state_dir)
+        self.log, self.outbox = TickLog(spark, state_dir), page_outbox(spark, outbox_dir)
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return stream.writeStream.foreachBatch(lambda pages, _: self.process(pages))
+
+    def process(self, pages: DataFrame) -> None:
+        """Run one cycle."""
+        with nullcontext() if self._keep_ticks is None else self._own:
+            run_cycle(pages, *self._folders, self._signals)
+            if self._keep_ticks is not None:
+                self.log.trim(self._keep_ticks)
+                for table in (self.log.table, _pending(self.spark, self.folder)):
+                    expire(table, self._own)
+
+    def read(self) -> DataFrame:
+        """The outbox."""
+        return self.outbox.read()
+
+
 def poll_cycle(log: TickLog, pages: DataFrame, watchlist: Watchlist) -> DataFrame:
     """A cycle without messages: advance the logged flags over new pages, and log their ticks.
 
@@ -79,6 +123,10 @@ def poll_cycle(log: TickLog, pages: DataFrame, watchlist: Watchlist) -> DataFram
     return resolved
 
 
+def _pending(spark: SparkSession, state_dir: str) -> SnapshotTable:
+    return SnapshotTable(spark, f"{state_dir}/pending", PAGE_OUTBOX)
+
+
 def _ticks(pages: DataFrame) -> DataFrame:
     return materialize(in_session(quote_ticks(pages)).dropDuplicates(["page_id", "symbol"]))
 

@@ -7,7 +7,7 @@ from barsieve.functions.clock import epoch_seconds
 from barsieve.jobs import numbered_logs
 from barsieve.jobs.signals import history_table
 from barsieve.jobs.tick_store import TickLog
-from barsieve.operators.ranking import retain_newest
+from barsieve.operators.ranking import check_limit, retain_newest
 from barsieve.runtime import together
 from barsieve.sources.expiry import expire
 from barsieve.sources.own_files import OwnFiles
@@ -27,7 +27,7 @@ def trim_store(
     ``folder`` is the evening job's output or a monitor's state. Returns both tables as they are
     then; a missing one counts as empty. Every pair keeps its flags, even if all its ticks go.
     """
-    _check_limit(min(signals, ticks))
+    check_limit(min(signals, ticks))
     history, log = history_table(spark, f"{folder}/signal_history"), find_tick_log(spark, folder)
     together(spark, lambda: numbered_logs.trim(history, signals), lambda: log.trim(ticks))
     return history.read(), log.read()
@@ -47,7 +47,6 @@ def keep_trimmed(
     Superseded versions of the log and the state are deleted if they are ``own``, once no batch can
     read them any more.
     """
-    _check_limit(ticks)
     has_ended = False
     while not has_ended:
         has_ended = query.awaitTermination(every_seconds)
@@ -56,11 +55,6 @@ def keep_trimmed(
         log.trim(ticks)
 
 
-def _check_limit(rows: int) -> None:
-    if rows < 1:
-        raise ValueError("each log must keep at least one row")
-
-
 def copy_newest(history: DataFrame, ticks: DataFrame, folder: str) -> list[DataFrame]:
     """Store the newest of both, with their ``recency``, as ``signals`` and ``ticks``."""
 

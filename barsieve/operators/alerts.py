@@ -15,6 +15,7 @@ from barsieve.functions.clock import epoch_seconds
 from barsieve.functions.exact import price_return, rounded_percent, to_units
 from barsieve.functions.messages import ALERT_MESSAGE
 from barsieve.functions.select import EARLIER, SO_FAR
+from barsieve.operators.joins import Lookup
 from barsieve.runtime import materialize, shuffle_partitions
 from barsieve.schemas import PAIR, names
 
@@ -132,10 +133,15 @@ def with_message(alerts: DataFrame) -> DataFrame:
     return alerts.selectExpr("*", f"{ALERT_MESSAGE} AS message")
 
 
-def route_alerts(alerts: DataFrame, subscribers: DataFrame, outbox: str = OUTBOX) -> DataFrame:
-    """One message per alert and ``realtime`` subscriber of its preset, active or not."""
-    listeners = subscribers.where("realtime").select("subscriber_id", "destination", "preset")
-    return with_message(alerts).join(listeners, "preset").select(names(outbox))
+def listeners(subscribers: DataFrame) -> Lookup:
+    """The ``realtime`` subscribers, active or not: broadcast if few, and else salted by preset."""
+    wanted = subscribers.where("realtime").select("subscriber_id", "destination", "preset")
+    return Lookup(wanted, ("preset",)).pinned()
+
+
+def route_alerts(alerts: DataFrame, audience: Lookup, outbox: str = OUTBOX) -> DataFrame:
+    """One message per alert and each of the `listeners` of its preset."""
+    return audience.join(with_message(alerts), spread_by="ts").select(names(outbox))
 
 
 def replay_alerts(classified: DataFrame, polled: DataFrame | None = None) -> DataFrame:

@@ -63,6 +63,12 @@ def top_rows(rows: DataFrame, group: str, order: Sequence[str], count: int, name
     return numbered.where(F.col(name) <= count)
 
 
+def check_limit(rows: int) -> None:
+    """Refuse to trim a log to nothing, as its newest row tells where its numbering goes on."""
+    if rows < 1:
+        raise ValueError("each log must keep at least one row")
+
+
 def retain_newest(
     rows: DataFrame, count: int, order: Sequence[str], record_id: str, age: str
 ) -> DataFrame:

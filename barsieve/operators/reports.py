@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from barsieve.functions.clock import date_text
 from barsieve.functions.messages import DETAIL_MESSAGE, DIGEST_MESSAGE
 from barsieve.operators.charts import CHART_KEY
+from barsieve.operators.joins import join_per_key
 from barsieve.operators.keyed import update_first
 from barsieve.operators.ranking import ascending, descending, top_rows
 
@@ -52,7 +53,8 @@ def digests(run: DataFrame, preset_names: DataFrame, rec_date: date | None) -> D
 
 def route(run: DataFrame, recipients: DataFrame) -> DataFrame:
     """Pair each recipient with the Entry and Exit rows of their preset and name the ``channel``."""
-    return run.where(_LABELLED).join(recipients, "preset").selectExpr("*", f"{_CHANNEL} AS channel")
+    paired = join_per_key(run.where(_LABELLED), recipients, ["preset"], "inner")
+    return paired.selectExpr("*", f"{_CHANNEL} AS channel")
 
 
 def top_picks(run: DataFrame, recipients: DataFrame) -> DataFrame:

@@ -54,7 +54,7 @@ def alert_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Address the replayed alerts to the realtime subscribers, to check a live outbox against."""
     subscribers = current_subscribers(read_input(spark, data_dir, "subscribers"))
-    return alerts.route_alerts(_replayed(spark, data_dir), subscribers)
+    return alerts.route_alerts(_replayed(spark, data_dir), alerts.listeners(subscribers))
 
 
 def alert_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:

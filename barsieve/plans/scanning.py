@@ -36,21 +36,23 @@ def evening_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each row says how many chart rows and messages it got, and whether the history still has it.
     """
-    return evening.audit_evenings(spark, _run_evenings(spark, data_dir))
+    folder = work_folder(spark, "evenings")
+    _run_evenings(spark, data_dir, folder)
+    return evening.audit_evenings(spark, folder)
 
 
 def store_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all evenings on one store, delete what they superseded, and measure what is left."""
-    with OwnFiles() as own:
-        folder = _run_evenings(spark, data_dir)
+    folder = work_folder(spark, "expiry")
+    with OwnFiles(folder) as own:
+        _run_evenings(spark, data_dir, folder)
     return expiry.evening_inventory(spark, folder, expiry.expire_store(spark, folder, own))
 
 
-def _run_evenings(spark: SparkSession, data_dir: str) -> str:
-    fetches, folder = read_input(spark, data_dir, "history_pages"), work_folder(spark, "evenings")
+def _run_evenings(spark: SparkSession, data_dir: str, folder: str) -> None:
+    fetches = read_input(spark, data_dir, "history_pages")
     for (run_date,) in sorted(fetches.selectExpr("date(fetched_at)").distinct().collect()):
         evening.run_evening(spark, data_dir, folder, run_date, catching_up=True)
-    return folder
 
 
 def scan_daily_files(spark: SparkSession, data_dir: str) -> DataFrame:

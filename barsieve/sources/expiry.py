@@ -26,18 +26,20 @@ class Table(Protocol):
 
 def stored_bytes(table: Table) -> int:
     """The size of all of a table's files, superseded ones included."""
-    return sum(size or 0 for _, size in HadoopPath(table.spark, table.path).walk())
+    return HadoopPath(table.spark, table.path).size()
 
 
 def unused_files(table: Table) -> Iterator[tuple[str, int]]:
     """The files of superseded versions and stopped writes that no part needs, and their sizes.
 
-    A version's marker comes first, which is the order in which it is safe to delete them.
+    A version's marker comes first, which is the order in which it is safe to delete them. A write
+    that is still going on looks like one that has stopped.
     """
     for version, needed in _superseded(table):
-        files = [(path.uri(), size) for path, size in version.walk() if size is not None]
-        unused = (file for file in files if not file[0].startswith(needed))
-        yield from sorted(unused, key=lambda file: not file[0].endswith(f"/{MARKER}"))
+        sizes = {path.uri(): size for path, size in version.walk() if size is not None}
+        for uri in sorted(sizes, key=_marker_first):
+            if not uri.startswith(needed):
+                yield uri, sizes[uri]
 
 
 def expire(table: Table, own: OwnFiles) -> None:
@@ -51,13 +53,17 @@ def expire(table: Table, own: OwnFiles) -> None:
         # Attempts are found by counting up, so an emptied folder stays while a later one is there.
         is_stepping_stone = HadoopPath(table.spark, f"{number}-{int(attempt) + 1}").exists()
         made = own.made_in(version)[: -1 if is_stepping_stone else None]
-        for path in sorted(made, key=lambda path: path.name != MARKER):
-            if not f"{path.path}/".startswith(needed):
-                path.remove()
+        for uri in sorted(made, key=_marker_first):
+            if not f"{uri}/".startswith(needed):
+                HadoopPath(table.spark, uri).remove()
         if not needed:
             own.forget(version)
 
 
+def _marker_first(uri: str) -> bool:
+    return not uri.endswith(f"/{MARKER}")
+
+
 def _superseded(table: Table) -> Iterator[tuple[HadoopPath, tuple[str, ...]]]:
     """The versions that are not needed whole, each with the prefixes of its parts that are.
 

@@ -6,15 +6,17 @@ from barsieve.sources.paths import HadoopPath
 
 
 class OwnFiles:
-    """Inside its ``with`` block, notes the files of every table version that this process writes.
+    """Inside its ``with`` block, notes the files of the table versions that this process writes.
 
-    A file that was there before, or that anything else puts there later, is never among them.
+    A file that was there before, or that anything else puts there later, is never among them. With
+    ``folders``, only tables at or below these are noted.
     """
 
     _recording: ClassVar[list["OwnFiles"]] = []
 
-    def __init__(self) -> None:
-        self._versions: dict[str, list[HadoopPath]] = {}
+    def __init__(self, *folders: str) -> None:
+        self._prefixes = tuple(f"{folder.rstrip('/')}/" for folder in folders) or ""
+        self._versions: dict[str, list[str]] = {}
 
     def __enter__(self) -> "OwnFiles":
         self._recording.append(self)
@@ -27,11 +29,12 @@ class OwnFiles:
     def record(cls, version: HadoopPath) -> None:
         """Note a folder that has just been made and filled, whether or not its write succeeded."""
         for own in tuple(cls._recording):
-            folder = HadoopPath(version.spark, version.uri())
-            own._versions[folder.path] = [*(path for path, _ in folder.walk()), folder]
+            if version.path.startswith(own._prefixes):
+                made = [*(path for path, _ in version.walk()), version]
+                own._versions[version.uri()] = [path.uri() for path in made]
 
-    def made_in(self, version: HadoopPath) -> list[HadoopPath]:
-        """The noted files and folders of a version, by their URIs, children first."""
+    def made_in(self, version: HadoopPath) -> list[str]:
+        """The URIs of the noted files and folders of a version, children first."""
         return self._versions.get(version.uri(), [])
 
     def forget(self, version: HadoopPath) -> None:

@@ -37,6 +37,10 @@ class HadoopPath:
                 yield from child.walk()
             yield child, None if is_folder else status.getLen()
 
+    def size(self) -> int:
+        """The bytes of all files at or below this path."""
+        return self._files.getContentSummary(self._location).getLength() if self.exists() else 0
+
     def uri(self) -> str:
         """The same for every spelling of this path."""
         return self._files.makeQualified(self._location).toString()
@@ -69,3 +73,7 @@ class HadoopPath:
             is_folder = self._files.getFileStatus(self._location).isDirectory()
             if not (is_folder and len(self._files.listStatus(self._location))):
                 self._files.delete(self._location, False)
+
+    def remove_tree(self) -> None:
+        """Delete a scratch folder that this run has made, with all in it."""
+        self._files.delete(self._location, True)

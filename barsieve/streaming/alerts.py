@@ -144,7 +144,7 @@ class IntradayMonitor(AlertLatch):
         logged: DataFrame,
     ):
         super().__init__(spark, folder, watchlist)
-        self.subscribers = subscribers
+        self.listeners = alerts.listeners(subscribers)
         self.outbox = BatchLog(spark, outbox, alerts.OUTBOX)
         self.log = LiveTickLog(spark, folder)
         if self.state.last_batch() is None:
@@ -159,7 +159,7 @@ class IntradayMonitor(AlertLatch):
 
         def alert() -> None:
             raised = self.raise_alerts(ticks, classified, batch_id)
-            self.outbox.append(alerts.route_alerts(raised, self.subscribers), batch_id)
+            self.outbox.append(alerts.route_alerts(raised, self.listeners), batch_id)
 
         def log() -> None:
             rows = tick_log.last_per_minute(tick_log.new_rows(classified, "seq"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from barsieve.operators.ranking import check_limit
 from barsieve.runtime import shuffle_partitions
 from barsieve.sources.inputs import stream_input
 from barsieve.sources.store import AppendTable, SnapshotTable, committed
@@ -190,6 +191,7 @@ class TrimmedTable(MergedTable):
 
     def trim(self, limit: int) -> None:
         """Keep the last ``limit`` rows. A table that is no longer than that stays as it is."""
+        check_limit(limit)
         if (through := self.last_batch()) is None:
             return
         rows = self.read(through)
