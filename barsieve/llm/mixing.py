@@ -4,9 +4,11 @@ A source is taken whole as often as its target allows. The rest of the target is
 problem, which is solved on the counts of documents by exact length, never on the documents.
 """
 
+import heapq
 import math
 from collections.abc import Iterator, Mapping
 from fractions import Fraction
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -40,62 +42,68 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: float, seed: int
 
     ``lengths`` are positive and ascending. An equal share of every length comes within a document
     of the budget, and keeps the mix of short and long texts. A knapsack then closes the gap by
-    adding and removing documents, in a table that is widened until nothing nearer can exist. Some
-    nearest choice differs in at most twice as many documents as the longest has tokens, so the
-    table never grows with the number of documents.
+    adding and removing documents, in a table that is widened until nothing nearer can exist. That
+    takes at most one document of each length, however many documents there are.
     """
     random, unit = np.random.default_rng(seed), int(np.gcd.reduce(lengths))
     lengths = lengths // unit
-    total, longest = int(lengths @ counts), int(lengths[-1])
+    total = int(lengths @ counts)
     goal = min(Fraction(budget) / unit, total)
     shares = np.floor(np.cumsum(counts) * float(goal / total) + random.random())
     take = np.minimum(np.diff(shares, prepend=0).astype(int), counts)
     gap, order = goal - int(lengths @ take), random.permutation(len(lengths))
-    reach = math.ceil(abs(gap)) + 2 * longest
-    enough = min(reach + 2 * longest**2, total)
+    reach = 2 * math.ceil(abs(gap) + int(lengths[-1]))
+    # A longer change could be ordered to pass the same partial sum twice, and so be shortened.
+    spare, taken = np.minimum(counts - take, reach), np.minimum(take, reach)
+    enough = reach + int(lengths.sum())
     while True:
-        bundles = _bundles(order, counts - take, take)
-        change = _bounded_knapsack(lengths, bundles, gap, min(reach, enough))
+        change = _bounded_knapsack(lengths, _moves(order, spare, taken), gap, min(reach, enough))
         if 2 * abs(gap - int(lengths @ change)) <= 1 or reach >= enough:
             return take + change
         reach *= 8
 
 
 def _bounded_knapsack(
-    lengths: np.ndarray, bundles: Iterator[tuple[int, int]], gap: Fraction, reach: int
+    lengths: np.ndarray, moves: Iterator[tuple[int, int]], gap: Fraction, reach: int
 ) -> np.ndarray:
     """The change of counts whose sum is nearest ``gap``, by partial sums within ``reach`` of 0."""
     reachable, reached_by = np.zeros(2 * reach + 1, bool), np.zeros(2 * reach + 1, np.int32)
-    reachable[reach], tried = True, []
-    for item, count in bundles:
-        if reachable[reach + round(gap)]:
+    reachable[reach], target, useful, useless = True, reach + round(gap), [], set()
+    for move in (move for move in moves if move not in useless):
+        if reachable[target]:
             break
-        weight = abs(int(lengths[item]) * count)
-        low, high = reachable[:-weight], reachable[weight:]
-        fresh = np.flatnonzero(low & ~high) + weight if count > 0 else np.flatnonzero(high & ~low)
-        reachable[fresh], reached_by[fresh] = True, len(tried)
-        tried.append((item, count))
+        length, adds = lengths[move[0]], move[1] > 0
+        low, high = reachable[:-length], reachable[length:]
+        fresh = np.flatnonzero(low > high) + length if adds else np.flatnonzero(high > low)
+        if len(fresh):
+            reachable[fresh], reached_by[fresh] = True, len(useful)
+            useful.append(move)
+            useless.clear()
+        else:
+            useless.add(move)
 
     sums = np.flatnonzero(reachable) - reach
     left, change = sums[np.abs(sums - float(gap)).argmin()], np.zeros(len(lengths), int)
     while left:
-        item, count = tried[reached_by[reach + left]]
-        change[item] += count
-        left -= lengths[item] * count
+        item, sign = useful[reached_by[reach + left]]
+        change[item] += sign
+        left -= sign * lengths[item]
     return change
 
 
-def _bundles(order: np.ndarray, spare: np.ndarray, taken: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Documents of one length to add or remove together, the smallest bundles first.
+def _moves(order: np.ndarray, spare: np.ndarray, taken: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Each document to add or remove, as its length's number and a sign.
 
-    Each count is cut into 1, 2, 4, ... and a rest, whose subsets make every number up to it.
+    The documents of each length are spread evenly over the whole sequence. Any choice can then be
+    spread evenly too, so that its partial sums stray by at most one document of each length.
     """
-    left, size = np.column_stack([spare[order], -taken[order]]), 1
-    while left.any():
-        bundles = left.clip(-size, size)
-        rows, sides = np.nonzero(bundles)
-        yield from zip(order[rows].tolist(), bundles[rows, sides].tolist(), strict=True)
-        left, size = left - bundles, 2 * size
+
+    def spread_out(count: int, item: int, sign: int) -> Iterator[tuple]:
+        return (((copy + 0.5) / count, (item, sign)) for copy in range(count))
+
+    sides = (spare.tolist(), 1), (taken.tolist(), -1)
+    kinds = [spread_out(side[item], item, sign) for item in order.tolist() for side, sign in sides]
+    return (move for _, move in heapq.merge(*kinds, key=itemgetter(0)))
 
 
 def plan_mix(

@@ -42,6 +42,7 @@ def test_the_fit_is_as_near_as_any_subset(histogram, data):
         ({30: 1, 121: 1}, 75.6, 121),
         ({3001: 10_000, 3002: 10_000}, 27_009_000, 27_009_000),
         ({3001: 10**10, 3002: 10**10}, 10**13 + 1500, 10**13 + 1500),
+        ({19_999: 10**6, 20_000: 10**6}, 10**10 + 777, 10**10 + 777),
         ({1: 1, 10: 10**9, 20: 10**9}, 10**10 + 4, 10**10 + 1),
     ],
 )
