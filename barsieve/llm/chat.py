@@ -133,7 +133,7 @@ def format_conversations(
     """One row per ``conv_id``: its ``text``, and the ``loss_spans`` of ``trained_role``'s texts.
 
     A span has a ``start`` (from 0) and ``length`` in code points, and the same in UTF-8 bytes. The
-    finished text is parsed and compared with its turns once more, and a difference fails the job.
+    finished text is parsed and compared with its turns' hashes, and a difference fails the job.
 
     Rows are ordered by ``turn`` with null last, and ties by role and text. Repeated rows are all
     rendered. A null role or text is empty, and the rows without an id are one conversation. Texts
@@ -153,16 +153,19 @@ def format_conversations(
         start = measure(F.lit(template.begin)) + before + measure(opening)
         length = measure("piece") - measure(opening) - measure(closing)
         span += [start.cast("int").alias(f"{prefix}start"), length.alias(f"{prefix}length")]
-    part = F.struct(F.struct(*span).alias("span"), "piece", F.struct(role, text).alias("source"))
+    source = F.xxhash64(role, text).alias("source")
+    is_trained = (role == trained_role).alias("is_trained")
+    part = F.struct(F.struct(*span).alias("span"), "piece", source, is_trained)
     placed = rendered.select("conv_id", part.alias("part"))
     gathered = placed.groupBy("conv_id").agg(F.sort_array(F.collect_list("part")).alias("parts"))
 
     def checked(whole: Column) -> Column:
         failure = F.raise_error("a conversation does not parse back to its turns")
-        return F.when(template.parse(whole) == F.col("parts.source"), whole).otherwise(failure)
+        parsed = F.transform(template.parse(whole), lambda turn: F.xxhash64(turn))
+        return F.when(parsed == F.col("parts.source"), whole).otherwise(failure)
 
     whole = F.concat(F.lit(template.begin), F.array_join("parts.piece", ""))
-    trained = F.filter("parts", lambda part: part["source"]["role"] == trained_role)
+    trained = F.filter("parts", lambda part: part["is_trained"])
     return gathered.select(
         "conv_id", let(whole, checked).alias("text"), trained["span"].alias("loss_spans")
     )
