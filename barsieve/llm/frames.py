@@ -2,15 +2,19 @@
 
 import string
 from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsieve.operators.joins import broadcast_if_few
 from barsieve.runtime import materialize, work_folder
+from barsieve.sources.paths import HadoopPath
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+_SCRATCH: ContextVar[list[HadoopPath] | None] = ContextVar("scratch", default=None)
+
 
 def or_empty(column: str | Column) -> Column:
     """A string column with null read as empty."""
@@ -58,9 +62,28 @@ def stored(rows: DataFrame, label: str, by: str | None = None) -> DataFrame:
     """
     folder = work_folder(rows.sparkSession, label)
     rows.write.parquet(folder, partitionBy=by)
+    if (made := _SCRATCH.get()) is not None:
+        made.append(HadoopPath(rows.sparkSession, folder))
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def stored_alone(compute: Callable[[], DataFrame], label: str) -> DataFrame:
+    """The result of ``compute``, `stored`, with the tables that it stored on the way deleted again.
+
+    Only the folders that `stored` has made during this call are deleted.
+    """
+    made = []
+    outer = _SCRATCH.set(made)
+    try:
+        rows = compute()
+    finally:
+        _SCRATCH.reset(outer)
+    result = stored(rows, label)
+    for folder in made:
+        folder.remove_tree()
+    return result
+
+
 def keep_marked(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose `row_key` is ``kept`` in ``verdicts``, each once.
 

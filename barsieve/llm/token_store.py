@@ -52,6 +52,11 @@ def write_token_store(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     return store
 
 
+def open_token_store(spark: SparkSession, folder: str) -> TokenStore:
+    """The store written to ``folder``, which without a scheme is on Spark's default file system."""
+    return TokenStore.open(qualified(spark, folder))
+
+
 def fetch_documents(store: TokenStore, keys: DataFrame, packed: bool = False) -> DataFrame:
     """``doc_id``, ``start``, ``n_tokens`` and ``token_ids`` for each stored id among ``keys``.
 

@@ -7,13 +7,15 @@ An empty table passes through every stage, texts are always used whole, and extr
 whatever they are called.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsieve.llm.batches import in_small_batches
 from barsieve.llm.bpe import round_trip
 from barsieve.llm.exact_dedup import drop_exact_duplicates
-from barsieve.llm.frames import spread, stored
+from barsieve.llm.frames import spread, stored_alone
 from barsieve.llm.mixing import mix_sources
 from barsieve.llm.near_dedup import drop_near_duplicates
 from barsieve.llm.quality import filter_quality, learn_quality_rules
@@ -81,8 +83,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the `STAGES` to the ``documents`` of ``sf_dir``."""
+    """Apply the `STAGES` to the ``documents`` of ``sf_dir``, keeping only their results."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        docs = stored_alone(partial(stage, spark, docs, sf_dir), name)
     return docs

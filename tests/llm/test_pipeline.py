@@ -6,7 +6,8 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from barsieve.llm.frames import stored
+from barsieve.llm.frames import stored, stored_alone
+from barsieve.sources.paths import HadoopPath
 from tests.llm.made_up_text import odd_rows, prose, split, words
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -50,6 +51,17 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark, tables, tokenizer_fil
     assert all(row.token_ids == expected[row.doc_id] for row in results[4])
 
 
+def test_only_the_tables_stored_on_the_way_are_deleted(spark):
+    given, on_the_way = stored(spark.range(5), "given"), []
+
+    def compute():
+        on_the_way.extend((doubled := stored(given.union(given), "doubled")).inputFiles())
+        return doubled
+
+    assert (stored_alone(compute, "result").count(), given.count()) == (10, 5)
+    assert on_the_way and not any(HadoopPath(spark, file).exists() for file in on_the_way)
+
+
 def test_an_empty_corpus_passes_through(spark, tables):
     result = corpus_pipeline.run(spark, tables([], []))
     assert result.collect() == [] and {"doc_id", "token_ids", "decoded"} <= set(result.columns)

@@ -10,7 +10,12 @@ from tokenizers import Tokenizer
 from barsieve.llm import perfect_hash
 from barsieve.llm.batches import scramble
 from barsieve.llm.token_format import TokenStore
-from barsieve.llm.token_store import fetch_documents, read_documents, write_token_store
+from barsieve.llm.token_store import (
+    fetch_documents,
+    open_token_store,
+    read_documents,
+    write_token_store,
+)
 from tests.llm.made_up_text import in_any_order, odd_rows, prose
 
 
@@ -28,7 +33,7 @@ def test_the_hash_is_minimal_and_perfect(size):
     assert sorted(slots) == list(range(size))
 
 
-def test_shards_are_the_raw_ids_in_key_order(docs, frame, tmp_path, tokenizer_file, ids_of):
+def test_shards_are_the_raw_ids_in_key_order(spark, docs, frame, tmp_path, tokenizer_file, ids_of):
     rows = [(key, prose(key, key % 40)) for key in (-(2**63), *range(-99, 900, 3), 2**63 - 1)]
     folder = tmp_path / "with space"
     write_token_store(docs(rows[::-1]), str(folder), tokenizer_file, end_id=2)
@@ -39,6 +44,7 @@ def test_shards_are_the_raw_ids_in_key_order(docs, frame, tmp_path, tokenizer_fi
     # What a lost task might leave behind is never read.
     (folder / "shard-000000-lost.ids").write_bytes(b"half")
     store = TokenStore.open(str(folder))
+    assert open_token_store(spark, str(folder)) == store
     assert all(store[key].tolist() == ids_of(text) for key, text in rows)
     for absent in range(-98, 100, 3):
         with pytest.raises(KeyError):
