@@ -34,6 +34,7 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 _PARAGRAPHS = HEADINGS | {"p", "pre", "li", "dd", "dt", "address", "figcaption", "caption"}
 _PROSE = _PARAGRAPHS | {"blockquote", "dl", "figure", "hgroup", "ol", "table", "ul"}
+_ENTRIES = frozenset({"div", "li"})
 _LISTS = frozenset({"dl", "ol", "ul"})
 _COMMAS = ",،、，"
 
@@ -49,6 +50,7 @@ _OTHER_SIBLING_SHARE = 0.5
 _PROSE_POINTS = 2
 _SUSPECT_DIV_POINTS = 8
 _MENU_LINK_DENSITY = 0.6
+_BYLINE_CHARS = 50
 
 
 class _Block(NamedTuple):
@@ -93,7 +95,8 @@ def _declared_furniture(page: Page) -> set[Element]:
             return False
         is_content = element in in_article or reading_of(element).claims
         heads_content = is_content and (titles[element] or tag == "header")
-        heads_section = tag == "header" and element.parent.tag == "section"
+        in_story = element.parent.tag == "section" or reading_of(element.parent).is_story
+        heads_section = tag == "header" and in_story
         return not (mains[element] or heads_content or heads_section or element.box.tag == "pre")
 
     return _within(page, is_furniture)
@@ -137,13 +140,23 @@ class _Scoring:
         scores = self._scores()
         top = max(scores, key=scores.get)
         best, top_score = self._whole_article(top), max(scores[top], 1)
-        siblings = [e for e in self.page.elements if e.parent is best.parent]
-        siblings = [e for e in siblings if self._link_density(e) < 0.25 or e is best]
+        siblings = [
+            e
+            for e in self.page.elements
+            if e.parent is best.parent and self._link_density(e) < (1 if e.tag == "p" else 0.25)
+        ]
         chosen = {e for e in siblings if _continues(e, best, scores.get(e, 0) / top_score)}
+        if self._is_headed_story(best):
+            chosen = {element for element in chosen if element.tag != "h1"}
         article = _within(self.page, {best, *chosen, *self._title(best, siblings)}.__contains__)
 
-        spared, n_links = _subtree_sums(self.page, [(top, 1)]), _holding(self.page, "a")
+        spared = _subtree_sums(self.page, [(top, 1)])
         article -= _within(self.page, lambda e: e in article and not spared[e] and self._is_weak(e))
+        return article - self._menus(article)
+
+    def _menus(self, article: set[Element]) -> set[Element]:
+        """Boxes of little but links. Paragraphs, tables and lists that belong to the prose stay."""
+        n_links = _holding(self.page, "a")
         prose = [
             number
             for number, (box, text, linked) in enumerate(self.blocks)
@@ -153,12 +166,14 @@ class _Scoring:
         def is_menu(element: Element) -> bool:
             if n_links[element] < 2 or self._link_density(element) <= _MENU_LINK_DENSITY:
                 return False
-            amid_prose = prose and prose[0] < self.first_block[element] < prose[-1]
-            if element.tag in _LISTS:
-                return not amid_prose
-            return not prose or self.blocks[self.first_block[element]].box.tag == "div"
+            start = self.first_block[element]
+            if not prose or element.tag not in _LISTS:
+                return not prose or element.tag != "li" and self.blocks[start].box.tag in _ENTRIES
+            before = self.blocks[start - 1]
+            is_introduced = before.box.tag in HEADINGS or before.text.endswith(":")
+            return not (prose[0] < start and (start < prose[-1] or is_introduced))
 
-        return article - _within(self.page, lambda element: element in article and is_menu(element))
+        return _within(self.page, lambda element: element in article and is_menu(element))
 
     def _link_density(self, element: Element) -> float:
         return self.linked[element] / max(self.chars[element], 1)
@@ -181,24 +196,45 @@ class _Scoring:
         return 0 if holds_most and (has_title or holds_content) else doubt
 
     def _after_the_story(self) -> Iterable[Element]:
-        """What follows the page's one story with a heading and prose, and is not more content."""
-        headed = (box for box in self.boxes if reading_of(box).is_story and self._is_headed(box))
-        stories = [e for e in headed if e.parent not in self.in_article and not self.suspicion[e]]
-        stories = [story for story in stories if self.titles[story]] or stories
-        if len(stories) != 1:
+        """What follows the page's one complete story, and is not more content.
+
+        If the story does not call itself content, only what is built like a thread counts.
+        """
+        if not (story := self._story()):
             return
-        (story,) = stories
         around, start = _subtree_sums(self.page, [(story.parent, 1)]), self.first_block[story]
+        threads = None if reading_of(story).vouches else self._threads()
         for box in self.boxes:
             if around[box.parent] and self.first_block[box] > start and not self.titles[box]:
                 goes_on = box.tag in _PROSE or reading_of(box).claims and box.tag != "article"
-                if not (goes_on or self.vouchers[box] and not self.titles[story]):
+                may_be_the_story = self.vouchers[box] and not self.titles[story]
+                if not (goes_on or may_be_the_story) and (threads is None or threads[box]):
                     yield box
 
-    def _is_headed(self, box: Element) -> bool:
-        opening = self.blocks[self.first_block[box]]
-        has_heading = self.titles[box] or opening.box.tag in HEADINGS
-        return has_heading and self.earned[box] - _earned(opening.text) >= 1
+    def _story(self) -> Element | None:
+        """The one innermost box with the title and prose, or else the one article or post."""
+        paragraphs = (block for block in self.blocks if block.box.tag not in HEADINGS)
+        prose = _subtree_sums(self.page, ((box, _earned(text)) for box, text, _ in paragraphs))
+        told = [box for box in self.boxes if prose[box] >= 1 and not self.suspicion[box]]
+        told = [box for box in told if box.parent not in self.in_article]
+        titled = [box for box in told if self.titles[box]]
+        if innermost := set(titled) - {box.parent.box for box in titled}:
+            return innermost.pop() if len(innermost) == 1 else None
+        named = [box for box in told if box.tag == "article" or self._is_headed_story(box)]
+        return named[0] if len(named) == 1 else None
+
+    def _threads(self) -> Counter:
+        """Where three or more like boxes each open with a short line, such as a name, and go on."""
+        posts = Counter()
+        for box in self.boxes:
+            opening = self.blocks[self.first_block[box]]
+            is_byline = len(opening.text) < _BYLINE_CHARS and opening.box.tag not in HEADINGS
+            if is_byline and self.chars[box] > len(opening.text) and box.tag in _ENTRIES:
+                posts[box.parent, box.attributes.get("class")] += 1
+        return _subtree_sums(self.page, ((parent, 1) for (parent, _), n in posts.items() if n > 2))
+
+    def _is_headed_story(self, box: Element) -> bool:
+        return reading_of(box).is_story and self.blocks[self.first_block[box]].box.tag in HEADINGS
 
     def _scores(self) -> dict[Element, float]:
         """A ``div`` that holds nothing but one block of text counts as a paragraph."""
@@ -245,16 +281,17 @@ class _Scoring:
         return best
 
     def _title(self, best: Element, siblings: list[Element]) -> list[Element]:
-        """The nearest earlier sibling with a title, unless the article has its own heading."""
-        has_own = self.titles[best] or best.tag == "article" and self._is_headed(best)
-        if has_own or best not in siblings:
+        """The nearest earlier sibling with a title, unless that is rather the name of the site."""
+        if self.titles[best] or best not in siblings:
+            return []
+        if self._is_headed_story(best) and not reading_of(best.parent).vouches:
             return []
         return [e for e in siblings[: siblings.index(best)] if self.titles[e]][-1:]
 
 
 def _damped(score: float, suspicion: float) -> float:
     """Under full suspicion, a hundred paragraphs weigh about as much as a single trusted one."""
-    doubted = math.log2(1 + score) / 3 / 4 ** max(suspicion - 1, 0)
+    doubted = math.log2(1 + score) / 3 * 0.25 ** max(suspicion - 1, 0)
     return doubted if suspicion >= 1 else score + suspicion * (doubted - score)
 
 
