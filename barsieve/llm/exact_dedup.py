@@ -15,33 +15,44 @@ from barsieve.operators.joins import broadcast_if_few
 from barsieve.runtime import materialize
 
 # A word with the white space that ends it. Where none comes soon, each character is a word.
-_WORD = r"(?s)\S{0,32}+\s|."
+_ANY_WORD = r"(?s)\S{0,32}+\s|."
+# A chunk with more bytes than this for each of the words that it should have lacks spaces.
+_WORD_BYTES = 64
 
 
 def content_chunks(text: Column, mean_words: int = 128) -> Column:
     """The chunks of ``text``, which give it back when concatenated.
 
-    A chunk ends where the hash of the last three words is a multiple of ``mean_words``. A passage
-    is therefore cut alike wherever it stands, and an edit changes only the chunks around it. Texts
-    without spaces are cut in the same way by their characters.
+    A chunk ends where the hash of the last words is a multiple of ``mean_words``. A passage is
+    therefore cut alike wherever it stands, and an edit changes only the chunks around it. Words end
+    at spaces. A chunk that stays long is cut again, at any white space and between characters.
     """
 
+    def again(chunk: Column) -> Column:
+        finer = _cut(F.regexp_extract_all(chunk, F.lit(_ANY_WORD), 0), "", 3, mean_words)
+        is_long = F.octet_length(chunk) > _WORD_BYTES * mean_words
+        return F.when(is_long, finer).otherwise(F.array(chunk))
+
+    return F.flatten(F.transform(_cut(F.split(text, " "), " ", 2, mean_words), again))
+
+
+def _cut(words: Column, separator: str, context: int, mean_words: int) -> Column:
     def cut(words: Column) -> Column:
         def ends_chunk(n: Column) -> Column:
-            context = F.hash(*(F.get(words, n - back) for back in (3, 2, 1)))
-            return (context % mean_words == 0) | (n == F.size(words))
+            last_words = F.hash(*(F.get(words, n - back) for back in range(context, 0, -1)))
+            return (last_words % mean_words == 0) | (n == F.size(words))
 
         def chunks(ends: Column) -> Column:
             def chunk(end: Column, i: Column) -> Column:
                 start = F.coalesce(F.get(ends, i - 1), F.lit(0))
-                return F.array_join(F.slice(words, start + 1, end - start), "")
+                body = F.array_join(F.slice(words, start + 1, end - start), separator)
+                return F.concat(body, F.when(end < F.size(words), separator).otherwise(""))
 
             return F.transform(ends, chunk)
 
-        ends = F.filter(F.sequence(F.lit(1), F.size(words)), ends_chunk)
-        return F.when(F.size(words) > 0, let(ends, chunks)).otherwise(F.array(F.lit("")))
+        return let(F.filter(F.sequence(F.lit(1), F.size(words)), ends_chunk), chunks)
 
-    return let(F.regexp_extract_all(text, F.lit(_WORD), 0), cut)
+    return let(words, cut)
 
 
 def find_exact_duplicates(
