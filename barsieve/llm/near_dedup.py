@@ -8,7 +8,7 @@ as it has members:
 2. Where a bucket still spans several components, those outside its largest component are compared
    with all its members, first by their rarest shingles. A text whose rarest shingles are all its
    own is left out, so a passage that many different texts share costs no comparisons. Texts filled
-   in from one template are told apart by them without being read.
+   in from one template meet only if they share one of these (`barsieve.llm.crowds`).
 
 Any two nodes that share a bucket have then been compared, or are known to be connected or unlike.
 """
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from barsieve.llm import hyperminhash
 from barsieve.llm.batches import sliced_udf, struct_of
 from barsieve.llm.components import connected_components
+from barsieve.llm.crowds import rarest_shingles, split_crowds
 from barsieve.llm.frames import keep_marked, row_key, stored
 from barsieve.llm.tiles import Similarity, confirmed_links
 from barsieve.operators.joins import broadcast_if_few
@@ -51,8 +52,9 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMIL
     near_firsts = confirmed_links(_with_firsts(members), candidates, texts, similarity)
     components = connected_components(near_firsts)
     unsettled = materialize(_unsettled(members, components))
-    prefixed = stored(candidates.join(_prefixes(unsettled, texts, similarity), "node"), "prefixes")
-    unsettled = unsettled.join(prefixed, "node", "left_semi")
+    prefixed = candidates.join(rarest_shingles(unsettled, texts, similarity), "node")
+    prefixed = stored(prefixed, "prefixes")
+    unsettled = split_crowds(unsettled.join(prefixed, "node", "left_semi"), prefixed, similarity)
     further = confirmed_links(unsettled, prefixed, texts, similarity)
     components = connected_components(components.union(further))
 
@@ -139,27 +141,3 @@ def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
     return unsettled.selectExpr(
         "bucket", "band", "node", "n_shingles", "component", "component != largest AS probe"
     )
-
-
-def _prefixes(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each member's rarest shingles, so many that the ``n_after`` others cannot make a match.
-
-    Shingles that no other member has come first and are left out of the ``prefix``. A member for
-    which that leaves nothing matches none, and gets no row.
-    """
-
-    def hashes(column: pa.Array) -> pa.Array:
-        sets = hyperminhash.shingle_sets(column, similarity.shingle_words)
-        return pa.ListArray.from_arrays(sets.offsets, sets.hashes.view(np.int64))
-
-    sizes = members.select("node", "n_shingles").distinct()
-    shingle = F.explode_outer(sliced_udf(hashes, "array<long>")("text")).alias("shingle")
-    shingles = stored(texts.join(members, "node", "left_semi").select("node", shingle), "shingles")
-    shared = materialize(shingles.groupBy("shingle").count().where("count > 1"))
-    rarity = "shiftleft(floor(2 * log2(count)), 56) | shiftrightunsigned(shingle, 8)"
-    ordered = F.expr(f"sort_array(collect_list({rarity})) AS shared")
-    lists = shingles.join(shared, "shingle").groupBy("node").agg(ordered).join(sizes, "node")
-    n_after = f"(n_shingles * {similarity.millionths} - 1) DIV 1000000 AS n_after"
-    matchable = lists.selectExpr("node", "shared", n_after).where("size(shared) > n_after")
-    prefix = "slice(shared, 1, int(size(shared) - n_after)) AS prefix"
-    return matchable.selectExpr("node", prefix, "n_after")

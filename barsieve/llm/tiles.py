@@ -42,13 +42,15 @@ class Similarity:
     They are if their sets of ``shingle_words``-word shingles have a Jaccard similarity of at least
     ``threshold``. A pair right at the threshold escapes the bands with a chance below
     ``miss_rate``, and the estimate likewise; more similar pairs escape far more rarely.
-    ``block_shingles`` sizes the work of a tile and does not affect the result.
+    ``block_shingles`` sizes the work of a tile, and a bucket with more probes than ``crowd`` is
+    worth splitting. Neither affects the result.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
     miss_rate: float = 1e-5
     block_shingles: int = 1 << 19
+    crowd: int = 256
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1:
@@ -141,11 +143,15 @@ def _screen(seats: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
         estimate = hyperminhash.estimate_jaccard(registers[a], registers[b], size[a], size[b])
         return hyperminhash.may_reach(*estimate, similarity.threshold, similarity.miss_rate)
 
+    def meet_here(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        first = (bands[a] == bands[b]).argmax(axis=1)
+        return (first >= band[a]) & (bands[a, first] == bands[b, first])
+
     tests = (
         lambda a, b: answers[b] & (component[a] != component[b]),
         lambda a, b: ~probe[b] | (node[a] < node[b]),
         lambda a, b: similarity.reached(np.minimum(size[a], size[b]), np.maximum(size[a], size[b])),
-        lambda a, b: (bands[a] == bands[b]).argmax(axis=1) >= band[a],
+        meet_here,
         *([_prefix_test(seats, similarity)] if "prefix" in seats.column_names else []),
         plausible,
     )

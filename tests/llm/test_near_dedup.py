@@ -5,6 +5,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from barsieve.llm import hyperminhash, near_dedup, tiles
 from barsieve.llm.batches import offsets_of
@@ -70,8 +71,10 @@ def test_pairs_at_the_threshold_pass_bands_and_estimate(own):
     assert hyperminhash.may_reach(*estimates, 0.85, 1e-5).all()
 
 
-@pytest.mark.parametrize(("percent", "block"), [(85, 1 << 19), (80, 20_000)])
-def test_groups_equal_those_of_all_pairs(docs, percent, block):
+@pytest.mark.parametrize(
+    ("percent", "block", "crowd"), [(85, 1 << 19, 256), (80, 20_000, 256), (85, 20_000, 0)]
+)
+def test_groups_equal_those_of_all_pairs(docs, percent, block, crowd):
     chance, texts = random.Random(percent), []
     texts += [edited(words(1, 120), chance, chance.randrange(5)) for _ in range(150)]
     for _ in range(25):
@@ -82,7 +85,8 @@ def test_groups_equal_those_of_all_pairs(docs, percent, block):
     texts += [words(6, size) for size in range(1, 14)] + [["ONE"], ["école"], ["École"]]
     texts = [*map(" ".join, texts), *AWKWARD]
     rows = list(enumerate(chance.sample(texts, len(texts))))
-    found = find_near_duplicates(docs(rows), Similarity(percent / 100, block_shingles=block))
+    similarity = Similarity(percent / 100, block_shingles=block, crowd=crowd)
+    found = find_near_duplicates(docs(rows), similarity)
     assert sorted(found.drop("row_key").collect()) == by_all_pairs(rows, percent)
 
 
@@ -110,19 +114,28 @@ def filled_templates(count):
 
 
 @pytest.mark.parametrize("percent", [85, 80])
-def test_few_pairs_of_templated_texts_need_their_texts(docs, monkeypatch, percent):
-    rows, per_tile, confirmed = list(filled_templates(700)), tiles._per_tile, []
+def test_few_pairs_of_templated_texts_meet_and_fewer_need_their_texts(docs, monkeypatch, percent):
+    rows, met, confirmed = list(filled_templates(700)), [], []
+    rows += [(1000 + n, " ".join(text.split()[n:])) for n, text in rows[:70]]
+    seats_of, per_tile = tiles._seats, tiles._per_tile
 
-    def spy(seats, *rest):
+    def count_meetings(members, *rest):
+        pairs = members.groupBy("bucket").agg(F.expr("count(*) * count_if(probe) AS pairs"))
+        met.append(pairs.selectExpr("sum(pairs)").first()[0])
+        return seats_of(members, *rest)
+
+    def count_confirmed(seats, *rest):
         if "partners" in seats.columns:
-            confirmed.append(seats.selectExpr("coalesce(sum(size(partners)), 0)").first()[0])
+            confirmed.append(seats.selectExpr("sum(size(partners))").first()[0])
         return per_tile(seats, *rest)
 
-    monkeypatch.setattr(tiles, "_per_tile", spy)
-    found = find_near_duplicates(docs(rows), Similarity(percent / 100)).drop("row_key").collect()
-    assert sorted(found) == by_all_pairs(rows, percent) and not all(row.kept for row in found)
-    with_firsts, among_the_rest = confirmed
-    assert with_firsts < 50 * len(rows) and among_the_rest < len(rows)
+    monkeypatch.setattr(tiles, "_seats", count_meetings)
+    monkeypatch.setattr(tiles, "_per_tile", count_confirmed)
+    found = find_near_duplicates(docs(rows), Similarity(percent / 100, crowd=20)).drop("row_key")
+    assert sorted(found.collect()) == by_all_pairs(rows, percent)
+    assert sum(met) < len(rows) ** 2 / 3
+    # A shortened copy meets its original once for each of the ten fields.
+    assert confirmed[0] < 50 * len(rows) and confirmed[1] < 700 + 70 * 10
 
 
 @pytest.mark.parametrize("broadcast_rows", [1000, 0], ids=["broadcast", "shuffled"])
