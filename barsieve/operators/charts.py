@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from barsieve.functions.exact import from_units, to_units
 from barsieve.functions.select import BY_PAIR, BY_SYMBOL, SO_FAR, WHOLE
-from barsieve.operators.bars import SCAN_HORIZON, trailing_bars
+from barsieve.operators.bars import SCAN_HORIZON
 from barsieve.operators.indicators import ALL_BARS
-from barsieve.operators.scan import INDICATORS, daily_rules
+from barsieve.operators.scan import INDICATORS, daily_rules, screened_horizons
 from barsieve.operators.settings import Preset
 from barsieve.runtime import materialize
 from barsieve.schemas import LEVELS, PAIR, PRICES
@@ -145,8 +145,8 @@ def scan_with_charts(
 
 
 def _judged(bars: DataFrame, presets: Sequence[Preset], columns: Sequence[str]) -> DataFrame:
-    """All horizon bars, each with the label that the scan gives its pair at the newest."""
-    rows = daily_rules(_with_volume_max(trailing_bars(bars)), presets, columns, ALL_BARS)
+    """The horizon bars, each with the label that the scan gives its pair at the newest."""
+    rows = daily_rules(_with_volume_max(screened_horizons(bars)), presets, columns, ALL_BARS)
     verdict = f"last(IF(eligible, signal_label, NULL)) OVER ({BY_PAIR} {WHOLE})"
     return rows.withColumn("signal_label", F.expr(verdict))
 

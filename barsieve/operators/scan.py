@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barsieve.functions.select import BY_SYMBOL, WHOLE
 from barsieve.operators.bars import MIN_BARS, SCAN_HORIZON, trailing_bars
 from barsieve.operators.indicators import PERIODS, Scope, indicators
 from barsieve.operators.ranking import ascending, descending, number_rows
@@ -132,22 +133,37 @@ def horizon_indicators(
     return rows.where(f"bar_count >= {MIN_BARS}")
 
 
+def screened_horizons(bars: DataFrame) -> DataFrame:
+    """The `trailing_bars` of all symbols but those whose newest close is clearly below its mean.
+
+    These fail the screen under every preset, so none of their indicators is needed.
+    """
+    close, whole = "nanvl(close_price, NULL)", f"OVER ({BY_SYMBOL} {WHOLE})"
+    near_mean = f"avg({close}) {whole} - 1e-9 * avg(abs({close})) {whole}"
+    may_pass = f"last(close_price) {whole} >= {near_mean} AS may_pass"
+    return trailing_bars(bars).selectExpr("*", may_pass).where("may_pass").drop("may_pass")
+
+
 def explain_scan(
     bars: DataFrame, presets: Sequence[Preset], columns: Sequence[str] = ()
 ) -> DataFrame:
     """`daily_rules` at the newest bar, however old, of each symbol with enough bars."""
-    judged = daily_rules(trailing_bars(bars), presets, columns, Scope(newest_only=True))
-    return judged.where(f"day_no = {SCAN_HORIZON - 1} AND bar_no >= {MIN_BARS}")
+    return _at_newest(trailing_bars(bars), presets, columns)
 
 
 def scan(
     bars: DataFrame, presets: Sequence[Preset], columns: Sequence[str] = STORED_INDICATORS
 ) -> DataFrame:
     """The symbols and presets that pass the screen at the newest bar, labelled or not."""
-    eligible = explain_scan(bars, presets, columns).where("eligible")
+    eligible = _at_newest(screened_horizons(bars), presets, columns).where("eligible")
     return eligible.select(*bars.columns, "preset", "signal_label", "buy_score", *columns)
 
 
+def _at_newest(horizon: DataFrame, presets: Sequence[Preset], columns: Sequence[str]) -> DataFrame:
+    judged = daily_rules(horizon, presets, columns, Scope(newest_only=True))
+    return judged.where(f"day_no = {SCAN_HORIZON - 1} AND bar_no >= {MIN_BARS}")
+
+
 def rank_runs(signals: DataFrame) -> DataFrame:
     """Add ``run_rank``, the place of each row in the report order of its ``rec_date``."""
     return number_rows(signals, "rec_date", REPORT_ORDER, "run_rank")
