@@ -15,9 +15,7 @@ from barsieve.llm.byte_level import ByteLevelEncoder
 from barsieve.llm.frames import free_name, stored
 from barsieve.llm.packing_plan import Slots, plan_packing
 from barsieve.llm.tokenizing import read_definition
-from barsieve.operators.joins import broadcast_if_few
 from barsieve.operators.ranking import number_rows
-from barsieve.runtime import small_table
 
 _PIECE = {"piece": "int", "start": "long", "length": "long", "token_ids": "binary"}
 _ID_BYTES = 4
@@ -76,18 +74,25 @@ def pack_pieces(
     # Rows that share their id are told apart too, so that a crowd of them can be split.
     tie = F.monotonically_increasing_id().alias("tie")
     rows = stored(pieces.select(F.struct("*").alias("row"), "length", draw, tie), "pieces")
-    plan = plan_packing(_counts_by_length(rows, capacity), groups, small_shares)
-    schema = ", ".join(f"{field} long" for field in Slots._fields)
-    slots = broadcast_if_few(small_table(pieces.sparkSession, plan.slots, schema))
+    counts = _counts_by_length(rows, capacity)
+    slots = np.array(sorted(plan_packing(counts, groups, small_shares).slots), np.int64)
+    # The capacity bounds the size of the plan, which is usually a few rows for each length.
+    plan = pieces.sparkSession.sparkContext.broadcast(slots.reshape(-1, len(Slots._fields)).T)
+
+    def place(length: pa.Array, rank: pa.Array) -> pa.Array:
+        slots = Slots(*plan.value)
+        firsts = offsets_of(slots.count)
+        number = offsets_of(counts)[length.to_numpy()] + rank.to_numpy() - 1
+        slot = np.searchsorted(firsts, number, "right") - 1
+        sequence, seat = np.divmod(number - firsts[slot], slots.per_sequence[slot])
+        return struct_of(
+            sequence_id=slots.first_sequence[slot] + sequence,
+            offset=slots.first_offset[slot] + seat * slots.length[slot],
+        )
 
+    name, placed = free_name(pieces, "place"), F.arrow_udf(place, "sequence_id long, offset long")
     ranked = number_rows(rows, "length", ["draw", "tie"], "rank")
-    placed = ranked.join(slots, "length").withColumn("turn", F.expr("rank - 1 - first_rank"))
-    place = F.struct(
-        F.expr("first_sequence + turn DIV per_sequence AS sequence_id"),
-        F.expr("first_offset + turn % per_sequence * length AS offset"),
-    )
-    name = free_name(pieces, "place")
-    packed = placed.where("turn BETWEEN 0 AND count - 1").select("row.*", place.alias(name))
+    packed = ranked.select("row.*", placed("length", "rank").alias(name))
     added = {field: F.col(name)[field] for field in ("sequence_id", "offset")}
     return packed.withColumns(added).drop(name)
 
