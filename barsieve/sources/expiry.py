@@ -46,17 +46,18 @@ def expire(table: Table, own: OwnFiles) -> None:
     """Delete those of the `unused_files` that are ``own``. The table's rows never change.
 
     A version loses its marker first, so a stop never leaves one that looks complete and is not.
-    Nobody may be reading a superseded version meanwhile.
+    The table's writer may go on meanwhile, but nobody may be reading a superseded version.
     """
+    ended = own.versions()
     for version, needed in _superseded(table):
         number, _, attempt = version.path.rpartition("-")
         # Attempts are found by counting up, so an emptied folder stays while a later one is there.
         is_stepping_stone = HadoopPath(table.spark, f"{number}-{int(attempt) + 1}").exists()
-        made = own.made_in(version)[: -1 if is_stepping_stone else None]
+        made = ended.get(version.uri(), [])[: -1 if is_stepping_stone else None]
         for uri in sorted(made, key=_marker_first):
             if not f"{uri}/".startswith(needed):
                 HadoopPath(table.spark, uri).remove()
-        if not needed:
+        if made and not needed:
             own.forget(version)
 
 
@@ -67,16 +68,11 @@ def _marker_first(uri: str) -> bool:
 def _superseded(table: Table) -> Iterator[tuple[HadoopPath, tuple[str, ...]]]:
     """The versions that are not needed whole, each with the prefixes of its parts that are.
 
-    Versions are listed before their use is asked for, and any that a writer completes in between
-    is left alone.
+    They are listed before their use is asked for, so that one begun meanwhile is not among them.
     """
-    listed = {
-        path: [(folder, (folder / MARKER).exists()) for folder in all_writes(table.spark, path)]
-        for path in table.in_use()
-    }
+    listed = {path: list(all_writes(table.spark, path)) for path in table.in_use()}
     for path, in_use in table.in_use().items():
         root = HadoopPath(table.spark, path).uri()
-        for version, was_complete in listed[path]:
-            if version.name not in in_use and (version / MARKER).exists() == was_complete:
-                parts = (name for name in in_use if name.startswith(f"{version.name}/"))
-                yield version, tuple(f"{root}/{name}/" for name in parts)
+        for version in (version for version in listed[path] if version.name not in in_use):
+            parts = (name for name in in_use if name.startswith(f"{version.name}/"))
+            yield version, tuple(f"{root}/{name}/" for name in parts)

@@ -33,9 +33,9 @@ class OwnFiles:
                 made = [*(path for path, _ in version.walk()), version]
                 own._versions[version.uri()] = [path.uri() for path in made]
 
-    def made_in(self, version: HadoopPath) -> list[str]:
-        """The URIs of the noted files and folders of a version, children first."""
-        return self._versions.get(version.uri(), [])
+    def versions(self) -> dict[str, list[str]]:
+        """The versions noted so far, each with its files and folders, children first, as URIs."""
+        return self._versions.copy()
 
     def forget(self, version: HadoopPath) -> None:
         """Drop the note of a version that is gone."""

@@ -1,6 +1,7 @@
 """Expiry frees superseded files of its own run, and never changes a table's rows."""
 
 import shutil
+from contextlib import ExitStack
 from datetime import date, timedelta
 from itertools import count
 from pathlib import Path
@@ -13,7 +14,14 @@ from barsieve.jobs import evening, expiry, signals
 from barsieve.sources.expiry import expire, unused_files
 from barsieve.sources.own_files import OwnFiles
 from barsieve.sources.paths import HadoopPath
-from barsieve.sources.store import AppendTable, DatedTable, SnapshotTable, SplitTable, committed
+from barsieve.sources.store import (
+    AppendTable,
+    DatedTable,
+    SnapshotTable,
+    SplitTable,
+    committed,
+    new_version,
+)
 from tests.compare import assert_same_rows, rows_of
 from tests.made_up_market import LAST_DAY
 
@@ -69,6 +77,17 @@ def test_a_stopped_write_goes_and_its_retry_is_still_found(spark, tmp_path):
     assert ids(table) == [0, 1] and data_folders(tmp_path) == ["v0000000004-2"]
 
 
+def test_a_version_completed_during_expiry_is_left_alone(spark, tmp_path, monkeypatch):
+    table, in_use = AppendTable(spark, str(tmp_path), "id bigint"), AppendTable.in_use
+    with OwnFiles() as own, ExitStack() as write:
+        folder = write.enter_context(new_version(spark, table.path, 0))
+        table._save(spark.range(3), folder)
+        endings = iter([lambda: None, write.close])
+        monkeypatch.setattr(AppendTable, "in_use", lambda self: (in_use(self), next(endings)())[0])
+        expire(table, own)
+    assert own.versions() and ids(table) == [0, 1, 2]
+
+
 def test_a_stop_during_expiry_leaves_no_half_version(spark, tmp_path, monkeypatch):
     table, remove = SnapshotTable(spark, str(tmp_path), "id bigint"), HadoopPath.remove
     with OwnFiles() as own:
