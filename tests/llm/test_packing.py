@@ -124,6 +124,7 @@ def test_odd_rows_come_back_whole_from_their_sequences(docs, byte_tokenizer_file
     ]
     assert in_any_order(recovered) == in_any_order((*row[:2], row[4]) for row in expected)
     assert pack_pieces(cut_documents(docs([]), byte_tokenizer_file, 64, 2), 64).collect() == []
+    assert cut_documents(docs([(1, "")]), byte_tokenizer_file, 64, 2).first()[:4] == (1, 0, 0, 1)
 
 
 def test_the_packing_ignores_partitioning_and_refuses_what_cannot_fit(frame, configure):
