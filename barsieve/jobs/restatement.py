@@ -30,7 +30,7 @@ def start_history(
 ) -> DataFrame:
     """Rebuild the history unless it exists, from the bars as ``corrected`` or as first loaded."""
     bars = (current_bars if corrected else original_bars)(loads).drop("bar_id")
-    note = _extent(loads) | {"corrected": corrected}
+    note = _extent(loads, presets) | {"corrected": corrected}
     return rebuilt_table(loads.sparkSession, folder).seed(rebuilt_history(bars, presets), note)
 
 
@@ -47,8 +47,10 @@ def restate(loads: DataFrame, presets: Sequence[Preset], folder: str) -> DataFra
     log = AppendTable(loads.sparkSession, f"{folder}/restatements", CHANGE)
     if not history.find():
         raise FileNotFoundError(f"no rebuilt history in {folder}")
-    reached = _extent(loads) | {"corrected": True}
+    reached = _extent(loads, presets) | {"corrected": True}
     applied = history.note() or reached | {"corrected": False}
+    if applied["presets"] != reached["presets"]:
+        raise ValueError(f"the history in {folder} was built under other presets")
     if applied == reached:
         return log.read()
 
@@ -71,9 +73,9 @@ def restate(loads: DataFrame, presets: Sequence[Preset], folder: str) -> DataFra
     return log.read()
 
 
-def _extent(loads: DataFrame) -> dict:
+def _extent(loads: DataFrame, presets: Sequence[Preset]) -> dict:
     latest = loads.selectExpr("max(bar_id) AS bar_id", "string(max(bar_date)) AS bar_date")
-    return latest.first().asDict()
+    return latest.first().asDict() | {"presets": sorted(map(repr, presets))}
 
 
 def _changes(before: DataFrame, after: DataFrame, restated: DataFrame) -> DataFrame:

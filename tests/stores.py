@@ -38,6 +38,6 @@ def opened_parts(table):
         yield parts
 
 
-def stop(*_):
+def stop(*_, **__):
     """Stands in for a step at which the job is cut off."""
     raise InterruptedError

@@ -4,12 +4,14 @@ import json
 import shutil
 from datetime import date, datetime, timedelta
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from barsieve import cli, runtime
 from barsieve.jobs import evening, loads, monitoring, numbered_logs, reporting, signals, tick_store
+from barsieve.operators import indicators
 from barsieve.operators.tick_log import logged_flags
 from barsieve.plans.inputs import Inputs
 from barsieve.schemas import SIGNAL
@@ -26,7 +28,9 @@ def test_the_evening_job_resumes_after_a_stop(spark, market, tmp_path, monkeypat
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(reporting, "stamp_recipients", stop)
         cli.main(command)
-    cli.main(command)
+    with mock.patch.object(indicators, "_one_pass", wraps=indicators._one_pass) as indicator_pass:
+        cli.main(command)
+    assert indicator_pass.call_count == 1
 
     (outbox,) = stored(spark, tmp_path / "outbox")
     assert_same_rows(outbox, reports.daily_run(market), skip=["message"])

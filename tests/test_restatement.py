@@ -2,27 +2,34 @@
 
 import shutil
 
+import pytest
+
 from barsieve import cli
 from barsieve.jobs import restatement
 from barsieve.operators.bars import original_bars, reach_of_changes, revised_bars
 from barsieve.operators.scan import rebuilt_history
 from barsieve.plans.inputs import Inputs
-from barsieve.sources.store import AppendTable
+from barsieve.sources.store import AppendTable, SplitTable
 from tests.brute_force import scan, tables
 from tests.compare import assert_same_rows, rows_of
 from tests.made_up_market import LAST_DAY, write_table
-from tests.stores import rewritten_parts
+from tests.stores import rewritten_parts, stop
 
 
-def test_restating_twice_changes_neither_history_nor_log(spark, market, tmp_path):
+def test_restating_twice_changes_neither_history_nor_log(spark, market, tmp_path, monkeypatch):
     data, history = Inputs(spark, market), restatement.rebuilt_table(spark, str(tmp_path))
     raw, presets = data.table("bars"), data.presets()
     history.seed(rebuilt_history(original_bars(raw).drop("bar_id"), presets))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(SplitTable, "replace_parts", stop)
+        restatement.restate(raw, presets, str(tmp_path))
     for _ in range(2):
         log = restatement.restate(raw, presets, str(tmp_path))
         assert history.find().number == 1
     assert_same_rows(history.read(), scan.scan_backfill(market))
     assert_same_rows(log, scan.signal_restatement(market))
+    with pytest.raises(ValueError, match="other presets"):
+        restatement.restate(raw, presets[1:], str(tmp_path))
 
 
 def test_a_new_day_is_added_for_all_symbols_and_not_logged(spark, market, tmp_path):
