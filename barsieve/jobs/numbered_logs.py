@@ -1,6 +1,9 @@
 """Split tables whose rows are numbered in order of writing, handled by their parts' summaries."""
 
+from bisect import bisect_left
 from collections.abc import Collection
+from functools import partial
+from itertools import groupby
 
 from pyspark.sql import functions as F
 
@@ -18,24 +21,42 @@ def last_row_outside(summaries: dict[str, dict], parts: Collection[str]) -> int:
     return max((s.get("last", 0) for part, s in summaries.items() if part not in parts), default=0)
 
 
-def trim(table: SplitTable, limit: int) -> None:
-    """Keep the ``limit`` rows written last. Parts that go whole are never opened."""
+def trim(table: SplitTable, limit: int, late: Collection[str] = ()) -> None:
+    """Keep the ``limit`` rows written last. Parts that go whole are never opened.
+
+    A ``late`` part counts as written in its turn: before all parts with greater names.
+    """
     check_limit(limit)
     parts = {part: summary for part, summary in table.summaries().items() if summary["n_rows"]}
-    if sum(summary["n_rows"] for summary in parts.values()) <= limit:
+    if _row_count(parts) <= limit:
         return
-    wanted = limit
-    for enough in sorted(parts.values(), key=lambda summary: -summary["first"]):
-        if (wanted := wanted - enough["n_rows"]) <= 0:
+    # Between two late parts, numbers tell the order. The limit ends within one such stretch.
+    for _, names in groupby(sorted(parts, reverse=True), partial(bisect_left, sorted(late))):
+        stretch = {part: parts.pop(part) for part in names}
+        if _row_count(stretch) >= limit:
             break
-    recent = table.read_parts([part for part in parts if parts[part]["last"] >= enough["first"]])
-    newest = recent.select("row_no").orderBy(F.desc("row_no")).limit(limit)
-    floor = newest.agg(F.min("row_no")).first()[0]
+        limit -= _row_count(stretch)
+    floor = _first_kept(table, stretch, limit)
 
-    gone = {part for part in parts if parts[part]["last"] < floor}
-    cut = {part for part in parts if parts[part]["first"] < floor} - gone
+    gone = parts.keys() | {part for part in stretch if stretch[part]["last"] < floor}
+    cut = {part for part in stretch if stretch[part]["first"] < floor} - gone
     kept = table.read_parts(cut).where(F.col("row_no") >= floor)
     if table.parts():
         table.replace_parts(kept, cut, forget=gone)
     else:
         table.replace(kept)
+
+
+def _row_count(parts: dict[str, dict]) -> int:
+    return sum(summary["n_rows"] for summary in parts.values())
+
+
+def _first_kept(table: SplitTable, parts: dict[str, dict], limit: int) -> int:
+    """The least of the ``limit`` greatest numbers in ``parts``."""
+    wanted = limit
+    for enough in sorted(parts.values(), key=lambda summary: -summary["first"]):
+        if (wanted := wanted - enough["n_rows"]) <= 0:
+            break
+    recent = table.read_parts([part for part in parts if parts[part]["last"] >= enough["first"]])
+    newest = recent.select("row_no").orderBy(F.desc("row_no")).limit(limit)
+    return newest.agg(F.min("row_no")).first()[0]

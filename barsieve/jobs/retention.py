@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from barsieve.functions.clock import epoch_seconds
-from barsieve.jobs import numbered_logs
-from barsieve.jobs.signals import history_table
+from barsieve.jobs.signals import history_table, trim_history
 from barsieve.jobs.tick_store import TickLog
 from barsieve.operators.ranking import check_limit, retain_newest
 from barsieve.runtime import together
@@ -22,14 +21,14 @@ TICKS_RETAINED = 20_000
 def trim_store(
     spark: SparkSession, folder: str, signals: int = SIGNALS_RETAINED, ticks: int = TICKS_RETAINED
 ) -> tuple[DataFrame, DataFrame]:
-    """Trim ``signal_history`` and ``tick_log`` in ``folder`` to the rows written last.
+    """Trim ``signal_history`` and ``tick_log`` in ``folder`` to their newest rows.
 
     ``folder`` is the evening job's output or a monitor's state. Returns both tables as they are
     then; a missing one counts as empty. Every pair keeps its flags, even if all its ticks go.
     """
     check_limit(min(signals, ticks))
     history, log = history_table(spark, f"{folder}/signal_history"), find_tick_log(spark, folder)
-    together(spark, lambda: numbered_logs.trim(history, signals), lambda: log.trim(ticks))
+    together(spark, lambda: trim_history(history, signals), lambda: log.trim(ticks))
     return history.read(), log.read()
 
 

@@ -55,12 +55,15 @@ def store_run(history: SplitTable, run: DataFrame, rec_date: date | None) -> Non
 
     The run is numbered in report order above all rows that stay, so a rerun gives the same table.
     Only stored runs that have one of its bar dates are opened, and only those that lose a row to it
-    are rewritten. A run that comes after a later one has been upserted takes no row from that.
+    are rewritten. A run that comes after a later one has been upserted takes no row from that, and
+    is noted as late for `trim_history`.
     """
     day, own = F.lit(rec_date).cast("date"), run_parts(rec_date)
     run = run.withColumn("rec_date", day) if "run_rank" in run.columns else ranked_run(run, day)
     summaries = history.summaries() if history.parts() else {}
-    newest = max([history.note().get("newest_run", ""), *own])
+    note = history.note()
+    newest = max([note.get("newest_run", ""), *own])
+    late = (summaries.keys() & note.get("late_runs", ())) | (own - {newest})
 
     holders = _runs_holding(run, history, summaries)
     if later := {part for part in holders if str(rec_date) < part <= newest}:
@@ -70,7 +73,17 @@ def store_run(history: SplitTable, run: DataFrame, rec_date: date | None) -> Non
     kept = materialize(surviving_rows(history.read_parts(touched), run, rec_date))
     last = max(last_number(kept, "row_no"), numbered_logs.last_row_outside(summaries, touched))
     numbered = run.select(F.col("run_rank") + last, *names(SIGNAL))
-    history.replace_parts(kept.union(numbered), touched, note={"newest_run": newest})
+    order = {"newest_run": newest, "late_runs": sorted(late)}
+    history.replace_parts(kept.union(numbered), touched, note=order)
+
+
+def trim_history(history: SplitTable, limit: int) -> None:
+    """Keep the ``limit`` newest rows.
+
+    A run that was caught up or repeated after a later one counts as written on its own evening, so
+    it never pushes out the run that reports and monitors work from.
+    """
+    numbered_logs.trim(history, limit, history.note().get("late_runs", ()))
 
 
 def _runs_holding(run: DataFrame, history: SplitTable, summaries: dict[str, dict]) -> set[str]:

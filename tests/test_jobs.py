@@ -175,6 +175,21 @@ def test_trimming_keeps_the_whole_newest_run(spark, market, tmp_path):
     assert rewritten_parts(history) == {"2024-03-11"}
 
 
+@pytest.mark.parametrize("days", [(14, 11, 13, 12), (11, 12, 13, 14, 12)], ids=["late", "repeated"])
+def test_trimming_keeps_the_same_rows_in_any_order_of_evenings(spark, market, tmp_path, days):
+    inherited = Inputs(spark, market).history()
+    history = signals.open_history(inherited, str(tmp_path))
+    template = runtime.materialize(inherited.dropDuplicates(["symbol", "preset"]))
+    for day in (date(2024, 4, day) for day in days):
+        signals.store_run(history, template.withColumn("bar_date", F.lit(day)), day)
+
+    in_turn = F.when(F.month("rec_date") == 4, F.col("rec_date")).asc_nulls_first()
+    rows, run_size = rows_of(history.read().sort(in_turn, "row_no")), template.count()
+    for limit in (4 * run_size + 2, 2 * run_size + 1, run_size, 1):
+        cli.main(["trim", "--output", str(tmp_path), "--signals", str(limit)])
+        assert_same_rows(history.read(), rows[-limit:])
+
+
 def test_a_symbol_without_a_new_bar_moves_to_the_new_run(spark, market, tmp_path):
     inherited = Inputs(spark, market).history().where("bar_date IS NOT NULL")
     history = signals.open_history(inherited.limit(0), str(tmp_path))
