@@ -16,6 +16,7 @@ from barsieve.jobs import (
     polling,
     restatement,
     retention,
+    sharing,
     snapshots,
 )
 from barsieve.operators.settings import Preset, usable_presets
@@ -76,11 +77,17 @@ def _restate(args: argparse.Namespace) -> None:
 
 
 def _trim(args: argparse.Namespace) -> None:
-    """Cut the signal history or the tick log in a folder down to the rows written last."""
+    """Cut the signal history or the tick log in a folder down to its newest rows."""
     signals, ticks = retention.trim_store(_session(args), args.output, args.signals, args.ticks)
     print(f"{signals.count()} signals and {ticks.count()} ticks kept in {args.output}")
 
 
+def _share(args: argparse.Namespace) -> None:
+    """Bring the CSV copy of the signal history or the tick log in a folder up to date."""
+    written = sharing.share_store(_session(args), args.output, args.repair)
+    print(f"{written} parts published in {args.output}")
+
+
 def _presets(args: argparse.Namespace) -> list[Preset]:
     return usable_presets(snapshots.read_presets(_session(args), args.presets))
 
@@ -108,7 +115,7 @@ def _backtest(args: argparse.Namespace) -> None:
 def _poll(args: argparse.Namespace) -> None:
     """Apply fetched quote pages, once or as they arrive, and put each new alert in the outbox."""
     spark, folders = _session(args), (args.input, args.state, args.outbox)
-    monitor = polling.PollingMonitor(spark, *folders, args.signals, args.keep_ticks)
+    monitor = polling.PollingMonitor(spark, *folders, args.signals, args.keep_ticks, args.share)
     if args.interval:
         monitor.start(args.pages, args.interval).awaitTermination()
     else:
@@ -182,6 +189,8 @@ def _parser() -> argparse.ArgumentParser:
     trim = command("trim", _trim, "output")
     trim.add_argument("--signals", type=int, default=retention.SIGNALS_RETAINED, metavar="ROWS")
     trim.add_argument("--ticks", type=int, default=retention.TICKS_RETAINED, metavar="ROWS")
+    share = command("share", _share, "output")
+    share.add_argument("--repair", action="store_true", help="reread the copy and mend any damage")
     command("consolidate", _consolidate, "input", "daily", "vendor", "output")
     command("restate", _restate, "input", "output")
     for job, folder in (
@@ -191,10 +200,9 @@ def _parser() -> argparse.ArgumentParser:
         source = job.add_mutually_exclusive_group(required=True)
         source.add_argument(folder, metavar="PATH")
         source.add_argument("--table", metavar="PATH", help="stored bars, such as bar_history")
-    alerting = (
-        command("monitor", _monitor, "input", "ticks", "state", "outbox"),
-        command("poll", _poll, "input", "pages", "state", "outbox"),
-    )
+    poll = command("poll", _poll, "input", "pages", "state", "outbox")
+    poll.add_argument("--share", action="store_true", help="publish the log after every cycle")
+    alerting = (command("monitor", _monitor, "input", "ticks", "state", "outbox"), poll)
     for job in alerting:
         job.add_argument("--keep-ticks", type=int, metavar="ROWS", help="trim the log as it grows")
     for job in (*alerting, command("record", _record, "input", "ticks", "state")):

@@ -15,8 +15,9 @@ from barsieve.sources.store import AppendTable, SnapshotTable
 
 # The tables that jobs keep in a folder: those that are their newest version, and those that grow.
 _SNAPSHOTS = """bar_history bars charts curves index_history load_log pending preset_snapshot
-    profile_snapshot rebuilt_history runs shared_signals signal_history signals subscriber_snapshot
-    subscribers summary undated_bars undated_signals watchlists""".split()
+    profile_snapshot rebuilt_history runs shared_flags shared_signals shared_ticks signal_history
+    signals subscriber_snapshot subscribers summary undated_bars undated_signals
+    watchlists""".split()
 _LOGS = ("outbox", "restatements")
 
 

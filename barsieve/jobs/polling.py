@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from barsieve.jobs.monitoring import followed_runs
+from barsieve.jobs.sharing import SharedTickLog
 from barsieve.jobs.tick_store import TickLog, open_tick_log
 from barsieve.operators import alerts
 from barsieve.operators.joins import join_per_key
@@ -76,7 +77,8 @@ class PollingMonitor(StreamJob):
     """`run_cycle` for each batch of page files that arrives in an inbox.
 
     A file is read once, and that of a stopped cycle comes again by itself. With ``keep_ticks``,
-    each cycle ends by trimming the log and deleting this job's own superseded writes.
+    each cycle ends by trimming the log and deleting this job's own superseded writes. With
+    ``share``, it also brings the log's CSV copy up to date.
     """
 
     source = "quote_pages"
@@ -89,22 +91,29 @@ class PollingMonitor(StreamJob):
         outbox_dir: str,
         signals: str | None = None,
         keep_ticks: int | None = None,
+        share: bool = False,
     ):
         super().__init__(spark, state_dir)
         self._folders, self._signals = (input_dir, state_dir, outbox_dir), signals
         self._keep_ticks, self._own = keep_ticks, OwnFiles(state_dir)
         self.log, self.outbox = TickLog(spark, state_dir), page_outbox(spark, outbox_dir)
+        self._share, self.shared = share, SharedTickLog(spark, state_dir)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(lambda pages, _: self.process(pages))
 
     def process(self, pages: DataFrame) -> None:
         """Run one cycle."""
-        with nullcontext() if self._keep_ticks is None else self._own:
+        is_trimmed = self._keep_ticks is not None
+        with self._own if is_trimmed else nullcontext():
             run_cycle(pages, *self._folders, self._signals)
-            if self._keep_ticks is not None:
+            if is_trimmed:
                 self.log.trim(self._keep_ticks)
-                for table in (self.log.table, _pending(self.spark, self.folder)):
+            if self._share:
+                self.shared.follow(self.log)
+            if is_trimmed:
+                pending = _pending(self.spark, self.folder)
+                for table in (self.log.table, pending, self.shared.ticks, self.shared.flags):
                     expire(table, self._own)
 
     def read(self) -> DataFrame:

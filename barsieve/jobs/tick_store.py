@@ -9,16 +9,20 @@ from barsieve.operators.alerts import NEW_PAIR_FLAGS
 from barsieve.operators.ranking import last_number
 from barsieve.runtime import materialize
 from barsieve.schemas import INPUT_TABLES, PAIR
+from barsieve.sources.csv_tables import checksum
 from barsieve.sources.store import SplitTable
 
 PART_MINUTES = 15
 # Changes of state are folded into one part when there are this many.
 STATE_PARTS = 20
 
+QUARTER = f"""format_string(
+    '%sT%02d%02d', string(date(ts)), hour(ts), minute(ts) - minute(ts) % {PART_MINUTES})"""
+
 _STATE = "state-"
 _SCHEMA = f"{INPUT_TABLES['tick_log']}, reached struct<ts: timestamp_ntz, page_id: bigint>"
-_PART = f"""IF(ts IS NULL, '{_STATE}' || row_no, format_string(
-    '%sT%02d%02d', string(date(ts)), hour(ts), minute(ts) - minute(ts) % {PART_MINUTES}))"""
+_PART = f"IF(ts IS NULL, '{_STATE}' || row_no, {QUARTER})"
+_SUMMARY = (*numbered_logs.numbering("IF(ts IS NULL, NULL, row_no)"), checksum(tick_log.VALUES))
 
 
 class TickLog:
@@ -30,8 +34,7 @@ class TickLog:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        summary = numbered_logs.numbering("IF(ts IS NULL, NULL, row_no)")
-        self.table = SplitTable(spark, f"{folder}/tick_log", _SCHEMA, part=_PART, summary=summary)
+        self.table = SplitTable(spark, f"{folder}/tick_log", _SCHEMA, part=_PART, summary=_SUMMARY)
 
     def start(self, logged: DataFrame) -> None:
         """Make ``logged`` the whole log: its last row per minute, and its pairs' last flags."""
@@ -54,6 +57,13 @@ class TickLog:
         ticks = self.table.read().where("ts IS NOT NULL")
         return tick_log.with_flags(ticks, self.state()).fillna(NEW_PAIR_FLAGS)
 
+    def quarters(self) -> dict[str, dict]:
+        """The ``checksum`` of each quarter with ticks. Only those stored without one are read."""
+        known = {part: own for part, own in self.table.summaries().items() if own["n_rows"]}
+        if unchecked := [part for part in known if "checksum" not in known[part]]:
+            known |= self.table.summarize(self.table.read_parts(unchecked))
+        return {part: {"checksum": own["checksum"]} for part, own in known.items()}
+
     def upsert(
         self, classified: DataFrame, tick_id: str, state: DataFrame, note: dict | None = None
     ) -> None:

@@ -13,7 +13,7 @@ from barsieve.schemas import INPUT_TABLES, PAIR, names
 FLAGS = tuple(NEW_PAIR_FLAGS)
 LAST_FLAGS = [f"max_by({flag}, IF({flag} IS NULL, NULL, row_no)) AS {flag}" for flag in FLAGS]
 _COLUMNS = names(INPUT_TABLES["tick_log"])
-_VALUES = [name for name in _COLUMNS if name not in ("row_no", *FLAGS)]
+VALUES = [name for name in _COLUMNS if name not in ("row_no", *FLAGS)]
 
 
 def logged_flags(tick_log: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def with_flags(rows: DataFrame, flags: DataFrame) -> DataFrame:
 
 def stored_rows(tick_log: DataFrame) -> DataFrame:
     """The log's rows as input to `last_per_minute`."""
-    return tick_log.selectExpr("row_no", *_VALUES, "false AS is_new")
+    return tick_log.selectExpr("row_no", *VALUES, "false AS is_new")
 
 
 def closing_ticks(ticks: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def closing_ticks(ticks: DataFrame) -> DataFrame:
 
 def new_rows(classified: DataFrame, tick_id: str) -> DataFrame:
     """Classified ticks as input to `last_per_minute`, with ``tick_id`` as a first ``row_no``."""
-    return classified.selectExpr(f"{tick_id} AS row_no", *_VALUES, "true AS is_new")
+    return classified.selectExpr(f"{tick_id} AS row_no", *VALUES, "true AS is_new")
 
 
 def last_per_minute(rows: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsieve.functions import clock
-from barsieve.jobs import monitoring, polling, tick_store
+from barsieve.jobs import monitoring, polling, sharing, tick_store
 from barsieve.operators import alerts, coverage, tick_log, ticks
 from barsieve.operators.settings import current_subscribers
 from barsieve.plans.inputs import Inputs
@@ -80,9 +80,23 @@ def merge_tick_log(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Inputs(spark, data_dir)
     log = tick_store.open_tick_log(data.table("tick_log"), work_folder(spark, "tick-log"))
     monitoring.log_ticks(log, data.table("ticks"), data.watchlist())
+    return _by_minute(log.read())
+
+
+def tick_log_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share the tick log as CSV, republish what new quotes change, and read the copy back."""
+    data, folder = Inputs(spark, data_dir), work_folder(spark, "shared-ticks")
+    log = tick_store.open_tick_log(data.table("tick_log"), folder)
+    sharing.share_store(spark, folder)
+    monitoring.log_ticks(log, data.table("ticks"), data.watchlist())
+    sharing.share_store(spark, folder)
+    return _by_minute(sharing.SharedTickLog(spark, folder).read())
+
+
+def _by_minute(log: DataFrame) -> DataFrame:
     tick = ("ts", "last_price", "low_price", "volume", *LEVELS, "signal_label")
     minute = f"{clock.minute_start('ts')} AS minute_start"
-    return log.read().selectExpr(*PAIR, minute, *tick, *tick_log.FLAGS)
+    return log.selectExpr(*PAIR, minute, *tick, *tick_log.FLAGS)
 
 
 def quote_page_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,6 +60,9 @@ FROM candidates LEFT JOIN labels USING (symbol, preset) LEFT JOIN logged USING (
 QUALIFY row_number() OVER (PARTITION BY symbol, preset, minute_start
     ORDER BY new_ts DESC NULLS LAST, seq DESC, row_no DESC) = 1"""
 
+# The shared copy must read back as the log itself.
+TICK_LOG_PUBLISH = MERGE_TICK_LOG
+
 DAILY_BARS_FROM_TICKS = f"""WITH {POLLS}, {KEPT_BARS}, days AS (
     SELECT symbol, ts::DATE AS trade_date, count(*) AS tick_count,
         first(last_price ORDER BY ts, seq) AS open_price, max(last_price) AS high_price,

@@ -53,3 +53,9 @@ INPUT_TABLES = {
 def names(schema: str) -> list[str]:
     """The column names of one of the flat schemas above."""
     return [field.split()[0] for field in schema.split(",")]
+
+
+def only(schema: str, columns: list[str]) -> str:
+    """The fields of a flat ``schema`` that ``columns`` name, in their order."""
+    fields = dict(zip(names(schema), schema.split(","), strict=True))
+    return ", ".join(fields[name].strip() for name in columns)

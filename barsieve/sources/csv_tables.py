@@ -1,23 +1,27 @@
 """CSV tables with a header, for sharing with spreadsheets, that keep every value intact."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barsieve.schemas import names
+from barsieve.sources.paths import HadoopPath
 from barsieve.sources.store import SnapshotTable, SplitTable
 
 # Standard quoting with padding and line breaks kept. A null is a bare empty cell and an empty
 # text is a quoted one; the reader tells them apart only if its null marker is something else.
-_WRITE_OPTIONS = {
+_DIALECT = {
     "header": "true",
     "escape": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-_READ_OPTIONS = {**_WRITE_OPTIONS, "multiLine": "true", "nullValue": "\0", "enforceSchema": "false"}
+_READ_OPTIONS = {**_DIALECT, "multiLine": "true", "nullValue": "\0", "enforceSchema": "false"}
+# By default, times would be cut to milliseconds.
+_WRITE_OPTIONS = {**_DIALECT, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def create_csv(rows: DataFrame, path: str) -> None:
@@ -54,26 +58,47 @@ class CsvMirror(SplitTable):
     def _load(self, folders: list[str]) -> DataFrame:
         return read_csv(self.spark, folders, self.schema)
 
-    def follow(self, source: SplitTable | DataFrame) -> None:
-        """Rewrite the parts that differ from those of ``source``, if they read back the same.
+    def follow(self, source: SplitTable | DataFrame, repair: bool = False) -> set[str]:
+        """`update` the copy to equal ``source``.
 
-        If one does not, this raises, and readers keep getting the previous copy. Of a stored table
-        that is split and summarised alike, only those parts are read.
+        Of a stored table that is split and summarised alike, only the parts that differ are read.
         """
-        is_stored = isinstance(source, SplitTable)
-        wanted = source.summaries() if is_stored else self.summarize(source)
-        present = self.summaries() if self.parts() else {}
+        if isinstance(source, SplitTable):
+            return self.update(source.summaries(), source.read_parts, repair)
+        return self.update(self.summarize(source), lambda _: source, repair)
+
+    def update(
+        self,
+        wanted: dict[str, dict],
+        read: Callable[[Collection[str]], DataFrame],
+        repair: bool = False,
+    ) -> set[str]:
+        """Rewrite and return the parts whose summary is not the ``wanted`` one.
+
+        ``read`` gives at least the rows of such parts. If one does not read back as wanted, this
+        raises, and readers keep getting the previous copy. The other parts are trusted to be as
+        they were written, unless ``repair`` asks for an `audit`.
+        """
+        present = (self.audit() if repair else self.summaries()) if self.parts() else {}
         changed = {part: own for part, own in wanted.items() if present.get(part) != own}
-        if wanted and present == wanted:
-            return
+        unwanted = self.parts() - wanted.keys()
+        if wanted and not changed and not unwanted:
+            return set()
 
         def check(found: dict[str, dict]) -> None:
             if found != changed:
                 raise RuntimeError(f"the copy at {self.path} reads back as {found}, not {changed}")
 
-        rows = source.read_parts(changed) if is_stored else source
-        rows = rows.where(F.expr(f"string({self.part})").isin(list(changed)))
-        self.replace_parts(rows, changed, forget=present.keys() - wanted, check=check)
+        rows = read(changed).where(F.expr(f"string({self.part})").isin(list(changed)))
+        self.replace_parts(rows.select(names(self.schema)), changed, unwanted, check=check)
+        return set(changed)
+
+    def audit(self) -> dict[str, dict]:
+        """The summary of what each part's folder holds now. Unreadable files count as lost."""
+        folders = [at for at in self.part_folders() if HadoopPath(self.spark, at).exists()]
+        reader = self.spark.read.options(**_READ_OPTIONS, ignoreCorruptFiles=True)
+        folder_name = "regexp_extract(_metadata.file_path, 'part=([^/]+)/[^/]+$')"
+        return self.summarize(reader.load(folders, "csv", self.schema), by=folder_name)
 
 
 def checksum(columns: Sequence[str]) -> str:

@@ -197,6 +197,11 @@ class SplitTable(SnapshotTable):
         """The parts that have been written, even if empty."""
         return set(self._json(self._newest(through), _PARTS) or ())
 
+    def part_folders(self) -> list[str]:
+        """Where the parts that have rows lie."""
+        folders = (self._json(self.find(), _PARTS) or {}).values()
+        return [f"{self.path}/{folder}" for folder in folders if folder]
+
     def parts_of(self, rows: DataFrame) -> set[str]:
         """The parts that ``rows`` belong to."""
         return {part for (part,) in rows.selectExpr(f"string({self.part})").distinct().collect()}
@@ -207,10 +212,10 @@ class SplitTable(SnapshotTable):
             return self.read(through)
         return self._load_parts(map(folders.get, parts))
 
-    def summarize(self, rows: DataFrame) -> dict[str, dict]:
-        """The ``summary`` of each part of ``rows``, without its null values."""
+    def summarize(self, rows: DataFrame, by: str | None = None) -> dict[str, dict]:
+        """The ``summary`` of each part of ``rows``, or of each value of ``by``, without nulls."""
         as_json = F.expr(f"to_json(struct({', '.join(self.summary)}))")
-        parts = rows.groupBy(F.expr(f"string({self.part})")).agg(as_json)
+        parts = rows.groupBy(F.expr(f"string({by or self.part})")).agg(as_json)
         return {part: json.loads(summary) for part, summary in parts.collect()}
 
     def summaries(self) -> dict[str, dict]:

@@ -56,6 +56,7 @@ CASES = [
     ("sample", "poll_to_outbox"),
     ("empty", "consolidate_bar_history"),
     ("empty", "poll_to_outbox"),
+    ("empty", "tick_log_publish"),
     ("empty", "monitor_with_retention"),
     ("empty", "scan_and_monitor"),
     ("empty", "upsert_and_trim_logs"),

@@ -127,6 +127,13 @@ def test_csv_round_trip(spark, frame, tmp_path):
     assert csv_tables.read_csv(spark, path, SHEET).sort("row_no").collect() == rows
 
 
+def test_csv_keeps_microseconds(spark, tmp_path):
+    polled = spark.sql("SELECT TIMESTAMP_NTZ '2024-03-10 02:30:59.999999' AS ts")
+    csv_tables.create_csv(polled, f"{tmp_path}/times")
+    read_back = csv_tables.read_csv(spark, f"{tmp_path}/times", polled.schema)
+    assert read_back.collect() == polled.collect()
+
+
 def test_an_empty_csv_table_has_its_header(spark, frame, tmp_path):
     csv_tables.CsvSnapshot(spark, str(tmp_path), SHEET).replace(frame(SHEET, []))
     assert [file.read_text() for file in tmp_path.glob("*/*.csv")] == ["row_no,who,note\n"]
