@@ -13,8 +13,11 @@ from bisect import bisect_left, insort
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 _TOLERANCE = 1e-9
+# Few enough for their options, one per size, to stay in cache.
+_ROOMS_AT_ONCE = 512
 
 
 class Slots(NamedTuple):
@@ -161,17 +164,28 @@ def choose_configurations(
 
 def _dearest_configurations(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
     """For each size, the configuration with it that is worth most: an unbounded knapsack."""
-    worth, last = np.zeros(capacity + 1), np.full(capacity + 1, -1)
-    step = int(sizes.min())
-    for start in range(step, capacity + 1, step):
-        rooms = np.arange(start, min(start + step, capacity + 1))
-        rest = rooms[:, None] - sizes
-        options = np.where(rest >= 0, worth[rest] + prices, 0)
-        worth[rooms] = options.max(axis=1).clip(0)
-        last[rooms] = np.where(worth[rooms] > 0, options.argmax(axis=1), -1)
+    # Sizes fall, and one that is worth no more than a smaller one is never the better filling.
+    dearest_below = np.maximum.accumulate(np.append(prices, 0)[::-1])[-2::-1]
+    useful = np.flatnonzero(prices > dearest_below)
     configurations, room = np.eye(len(sizes)), capacity - sizes
-    while len(growing := np.flatnonzero(last[room] >= 0)):
-        added = last[room[growing]]
+    worth = _best_worth(sizes[useful], prices[useful], capacity, int(room.max()))
+    while len(growing := np.flatnonzero(worth[room] > 0)):
+        options = worth[room[growing, None] - sizes[useful]] + prices[useful]
+        added = useful[options.argmax(axis=1)]
         configurations[growing, added] += 1
         room[growing] -= sizes[added]
     return configurations
+
+
+def _best_worth(sizes: np.ndarray, prices: np.ndarray, capacity: int, most: int) -> np.ndarray:
+    """What fits best into each room up to ``most`` is worth. A negative room is worth -inf."""
+    smallest = int(sizes.min(initial=capacity))
+    step = min(smallest, _ROOMS_AT_ONCE)
+    worth = np.concatenate([np.full(capacity, -np.inf), np.zeros(most + 1 + step)])
+    windows = sliding_window_view(worth, step)
+    for room in range(smallest, most + 1, step):
+        fits, at = sizes < room + step, capacity + room
+        options = windows[at - sizes[fits]]
+        options += prices[fits, None]
+        worth[at : at + step] = options.max(axis=0)
+    return np.roll(worth, -capacity)

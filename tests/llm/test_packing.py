@@ -88,6 +88,14 @@ def test_configurations_beat_best_fit_where_it_is_worst():
     assert plan_packing(counts, 5, (3, 4, 8)).n_sequences < 9.001 * 10**9
 
 
+def test_long_sequences_are_packed_tightly():
+    capacity = 32_768
+    sizes = np.random.default_rng(0).lognormal(8.8, 0.8, 200_000).astype(int) % capacity + 1
+    plan = plan_packing(np.bincount(sizes, minlength=capacity + 1), 256, (3, 4, 8))
+    assert sum(slots.count for slots in plan.slots) == len(sizes)
+    assert plan.n_sequences < 1.005 * sizes.sum() / capacity
+
+
 def test_groups_have_equally_many_pieces_rounded_up():
     counts = np.array([0, 9, 9, 1, 2, 7, 1, 1])
     assert linear_groups(counts, small=2, groups=4) == {
