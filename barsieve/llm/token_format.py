@@ -5,16 +5,19 @@ A store is a folder of
     shard-*.ids     the ids of a range of documents, in key order, as little-endian unsigned numbers
     index-*.mph     for the n keys of one hash partition, n pilots and then n `ENTRY` records
     documents/      a Parquet list of every document's place
-    manifest.json   the id type, and the names and sizes of the shards and index parts
+    shards.dir      a `LISTING` record per shard: its file, and how many ids come before it
+    index.dir       a `LISTING` record per index part: its file, and how many keys it has
+    manifest.json   the id type, and the numbers of shards and index parts
 
-Files are named after the task attempt that wrote them, and only those of successful attempts enter
-the manifest, which is written last. A lost executor thus leaves at most an unused file.
+Files are named after the task attempt that wrote them, and only those of successful attempts are
+listed. The manifest is written last. A lost executor thus leaves at most an unused file.
 """
 
 import json
 import os
 import uuid
 import zlib
+from collections.abc import Iterable
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -26,31 +29,29 @@ from barsieve.sources.archive import file_system
 
 ENTRY = np.dtype([("fingerprint", "<u8"), ("shard", "<i4"), ("offset", "<i8"), ("n_tokens", "<i8")])
 PLACE = ("shard", "offset", "n_tokens")
+LISTING = np.dtype([("file", "S40"), ("count", "<i8")])
+SHARDS, INDEX = "shards.dir", "index.dir"
 
 
 @dataclass(frozen=True)
 class TokenStore:
     """An open store, in which ``store[doc_id]`` finds a document's ids in constant time.
 
-    ``shards`` gives each shard's file and the ids before it, ``index`` each part's file and keys.
+    It holds nothing per file, so it is as cheap to open and to send to tasks at any size.
     A key is in the part that the CRC-32 of its decimal digits names, modulo ``index_parts``.
     """
 
     folder: str
     id_type: str
     index_parts: int
-    shards: dict[int, tuple[str, int]]
-    index: dict[int, tuple[str, int]]
+    n_shards: int
 
     @classmethod
     def open(cls, folder: str) -> "TokenStore":
         """The complete store at a URI, or at a path of this machine."""
         folder = folder if ":/" in folder else f"file:{os.path.abspath(folder)}"
         with _open(folder, "manifest.json") as file:
-            manifest = json.loads(file.readall())
-        for table in ("shards", "index"):
-            manifest[table] = {int(number): tuple(row) for number, row in manifest[table].items()}
-        return cls(folder, **manifest)
+            return cls(folder, **json.loads(file.readall()))
 
     def commit(self) -> None:
         """Write the manifest, which makes the store complete."""
@@ -59,36 +60,43 @@ class TokenStore:
             file.write(json.dumps(manifest).encode())
 
     def __getitem__(self, doc_id: int) -> np.ndarray:
-        """A document's ids, in three small reads: a pilot, an entry and the payload."""
-        part = zlib.crc32(str(doc_id).encode()) % self.index_parts
-        if part not in self.index:
+        """A document's ids, in five small reads: two listings, a pilot, an entry and the ids."""
+        name, size = self.listed(INDEX, zlib.crc32(str(doc_id).encode()) % self.index_parts)
+        if not size:
             raise KeyError(doc_id)
-        (name, size), mark = self.index[part], _fingerprints(np.array([doc_id]))
+        mark = _fingerprints(np.array([doc_id]))
         with _open(self.folder, name) as file:
             pilot = _read(file, perfect_hash.PILOT, perfect_hash.buckets(mark, size)[0], 1)
             slot = perfect_hash.slots(mark, pilot, size)[0]
             entry = _read(file, ENTRY, slot, 1, after=size * perfect_hash.PILOT.itemsize)
         if entry["fingerprint"] != mark:
             raise KeyError(doc_id)
-        return self.read_ids(entry["shard"][0], entry["offset"], entry["n_tokens"])
+        shard_file, _ = self.listed(SHARDS, int(entry["shard"][0]))
+        return self.read_ids(shard_file, entry["offset"], entry["n_tokens"])
+
+    def listed(self, directory: str, number: int) -> tuple[str, int]:
+        """The file and the count that `SHARDS` or `INDEX` lists under this number."""
+        with _open(self.folder, directory) as file:
+            name, count = _read(file, LISTING, number, 1).item()
+        return name.decode(), count
 
     def look_up(self, part: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Those of many ``keys`` of one index part that are stored, and their entries."""
-        if part not in self.index:
+        (name, size), marks = self.listed(INDEX, part), _fingerprints(keys)
+        if not size:
             return keys[:0], np.zeros(0, ENTRY)
-        (name, size), marks = self.index[part], _fingerprints(keys)
         with _open(self.folder, name) as file:
             pilots = _read(file, perfect_hash.PILOT, 0, size)
             entries = _read(file, ENTRY, 0, size, after=pilots.nbytes)[_slots(marks, pilots)]
         found = entries["fingerprint"] == marks
         return keys[found], entries[found]
 
-    def read_ids(self, shard: int, offsets: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    def read_ids(self, shard_file: str, offsets: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Ranges of a shard, end to end. Those that follow each other are read at once."""
         ends, kind = offsets_of(sizes), np.dtype(self.id_type)
         edges = run_offsets(offsets - ends[:-1])
         stretches = zip(offsets[edges[:-1]], np.diff(ends[edges]), strict=True)
-        with _open(self.folder, self.shards[shard][0]) as file:
+        with _open(self.folder, shard_file) as file:
             return np.concatenate([_read(file, kind, first, size) for first, size in stretches])
 
 
@@ -106,6 +114,21 @@ def write_index_part(folder: str, part: int, places: pa.Table) -> str:
     return name
 
 
+def write_directory(folder: str, name: str, listings: Iterable[tuple], least: int = 0) -> int:
+    """Stream rising (number, file, count) into at least ``least`` records, and return how many.
+
+    A number that is left out gets a blank record.
+    """
+    written = 0
+    with create_file(folder, name) as file:
+        for number, *listing in listings:
+            file.write(bytes((number - written) * LISTING.itemsize))
+            file.write(np.array(tuple(listing), LISTING).tobytes())
+            written = number + 1
+        file.write(bytes(max(least - written, 0) * LISTING.itemsize))
+    return max(written, least)
+
+
 def attempt_name(kind: str, number: int, extension: str) -> str:
     """A file name that no other attempt at the same task will choose."""
     return f"{kind}-{number:06}-{uuid.uuid4().hex[:12]}.{extension}"

@@ -1,11 +1,11 @@
 """Write a corpus as raw token-id shards with a minimal perfect hash index, and read it back.
 
-`barsieve.llm.token_format` describes the files. Only one row per file reaches the submitting
-process; ids and index entries go from executors straight to the shared folder.
+`barsieve.llm.token_format` describes the files. Ids and index entries go from executors straight
+to the shared folder. The submitting process only streams the files' names into their directories.
 """
 
 from collections.abc import Iterator
-from itertools import accumulate, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,16 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from barsieve.llm.batches import lengths, offsets_of, per_worker, run_offsets, spans, text_spans
-from barsieve.llm.token_format import PLACE, TokenStore, attempt_name, create_file, write_index_part
+from barsieve.llm.token_format import (
+    INDEX,
+    PLACE,
+    SHARDS,
+    TokenStore,
+    attempt_name,
+    create_file,
+    write_directory,
+    write_index_part,
+)
 from barsieve.llm.tokenizing import TextEncoder, read_definition
 from barsieve.runtime import materialize
 from barsieve.sources.archive import qualified
@@ -42,12 +51,10 @@ def write_token_store(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     written.write.parquet(f"{folder}/documents")
     places = spark.read.schema(written.schema).parquet(f"{folder}/documents")
 
-    sizes = (F.sum("n_tokens").alias("n_ids"), F.count("doc_id").alias("n_keys"))
-    totals = sorted(places.groupBy("shard", "file").agg(*sizes).collect())
-    starts = accumulate((row.n_ids for row in totals), initial=0)
-    shards = {row.shard: (row.file, start) for row, start in zip(totals, starts)}
-    parts = max(sum(row.n_keys for row in totals) // KEYS_PER_INDEX_PART + 1, len(shards))
-    store = TokenStore(folder, id_type, parts, shards, _write_index(places, folder, parts))
+    n_shards, n_keys = _list_shards(places, folder)
+    parts = max(n_keys // KEYS_PER_INDEX_PART + 1, n_shards)
+    _write_index(places, folder, parts)
+    store = TokenStore(folder, id_type, parts, n_shards)
     store.commit()
     return store
 
@@ -103,7 +110,21 @@ def _write_shards(docs: DataFrame, folder: str, definition: str, end_id: int, id
     return in_order.mapInArrow(write, f"{_PLACES}, file string")
 
 
-def _write_index(places: DataFrame, folder: str, parts: int) -> dict[int, tuple[str, int]]:
+def _list_shards(places: DataFrame, folder: str) -> tuple[int, int]:
+    """Write the directory of shards. Returns the numbers of shards and of keys."""
+    sizes = places.groupBy("shard", "file").agg(F.sum("n_tokens"), F.count("doc_id").alias("keys"))
+    sizes = materialize(sizes)
+
+    def listings() -> Iterator[tuple[int, str, int]]:
+        start = 0
+        for shard, name, n_ids, _ in sizes.sort("shard").toLocalIterator():
+            yield shard, name, start
+            start += n_ids
+
+    return write_directory(folder, SHARDS, listings()), sizes.agg(F.sum("keys")).first()[0] or 0
+
+
+def _write_index(places: DataFrame, folder: str, parts: int) -> None:
     """Build one table per hash partition of the keys, each of `KEYS_PER_INDEX_PART` or fewer."""
 
     def write(keys: pa.Table) -> pa.Table:
@@ -114,7 +135,8 @@ def _write_index(places: DataFrame, folder: str, parts: int) -> dict[int, tuple[
     firsts = places.dropna().groupBy("doc_id").agg(F.min(F.struct(*PLACE)).alias("place"))
     routed = firsts.select("doc_id", "place.*", _index_part(parts).alias("part"))
     written = routed.groupBy("part").applyInArrow(write, "part long, file string, size long")
-    return {part: (name, size) for part, name, size in written.collect()}
+    # Sorting samples its input first, which would write every part twice.
+    write_directory(folder, INDEX, materialize(written).sort("part").toLocalIterator(), parts)
 
 
 def _index_part(parts: int) -> Column:
@@ -138,19 +160,20 @@ def _payloads(store: TokenStore, places: DataFrame, packed: bool) -> DataFrame:
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, rows in _runs(batches, "shard"):
             offsets, sizes = rows["offset"].to_numpy(), rows["n_tokens"].to_numpy()
+            shard_file, start = store.listed(SHARDS, shard)
             for span in spans(sizes, _IDS_PER_BATCH):
-                ids = store.read_ids(shard, offsets[span], sizes[span])
+                ids = store.read_ids(shard_file, offsets[span], sizes[span])
                 yield pa.record_batch(
                     {
                         "doc_id": rows["doc_id"][span],
-                        "start": store.shards[shard][1] + offsets[span],
+                        "start": start + offsets[span],
                         "n_tokens": sizes[span],
                         "token_ids": _id_column(ids, sizes[span], packed),
                     }
                 )
 
     # The places are tiny but stand for much data, so their partitions must not be merged.
-    by_shard = places.repartitionById(max(len(store.shards), 1), "shard")
+    by_shard = places.repartitionById(max(store.n_shards, 1), "shard")
     ids_type = "binary" if packed else "array<int>"
     schema = f"doc_id long, start long, n_tokens long, token_ids {ids_type}"
     return by_shard.sortWithinPartitions("shard", "offset").mapInArrow(load, schema)

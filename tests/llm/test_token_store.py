@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 from barsieve.llm import perfect_hash
 from barsieve.llm.batches import scramble
-from barsieve.llm.token_format import TokenStore
+from barsieve.llm.token_format import INDEX, TokenStore, attempt_name, write_directory
 from barsieve.llm.token_store import (
     fetch_documents,
     open_token_store,
@@ -68,6 +68,16 @@ def test_odd_rows_are_all_read_back(spark, docs, tmp_path, tokenizer_file, ids_o
         write_token_store(corpus, folder, tokenizer_file, end_id=2)
 
 
+def test_a_directory_is_read_one_record_at_a_time(tmp_path):
+    folder, name = f"file:{tmp_path}", attempt_name("index", 2**31 - 1, "mph")
+    listings = ((number, name, number << 32) for number in range(1, 100_000, 3))
+    store = TokenStore(folder, "<u2", write_directory(folder, INDEX, listings, least=100_005), 0)
+    store.commit()
+    assert (tmp_path / "manifest.json").stat().st_size < 100
+    for number in (0, 1, 2, 99_997, 99_998, store.index_parts - 1):
+        assert store.listed(INDEX, number) == ((name, number << 32) if number % 3 == 1 else ("", 0))
+
+
 def test_no_rows_give_an_empty_store(spark, docs, tmp_path, tokenizer_file):
     store = write_token_store(docs([]), str(tmp_path / "store"), tokenizer_file, end_id=2)
     assert read_documents(spark, store).collect() == []
