@@ -7,7 +7,7 @@ from itertools import groupby
 
 from pyspark.sql import functions as F
 
-from barsieve.operators.ranking import check_limit
+from barsieve.operators.ranking import check_limit, retention_floor
 from barsieve.sources.store import SplitTable
 
 
@@ -57,6 +57,6 @@ def _first_kept(table: SplitTable, parts: dict[str, dict], limit: int) -> int:
     for enough in sorted(parts.values(), key=lambda summary: -summary["first"]):
         if (wanted := wanted - enough["n_rows"]) <= 0:
             break
-    recent = table.read_parts([part for part in parts if parts[part]["last"] >= enough["first"]])
-    newest = recent.select("row_no").orderBy(F.desc("row_no")).limit(limit)
-    return newest.agg(F.min("row_no")).first()[0]
+    recent = [part for part in parts if parts[part]["last"] >= enough["first"]]
+    floor = retention_floor(table.read_parts(recent), F.col("row_no"), limit)
+    return min(parts[part]["first"] for part in recent) if floor is None else floor

@@ -5,11 +5,14 @@ An ``order`` is a list of SQL expressions, all ascending, that leaves no ties in
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsieve.runtime import materialize
 
+# The most keys that may meet in one task when a log's floor is looked for.
+KEYS_IN_ONE_TASK = 500_000
+
 # The partition number stands above these bits in a monotonically increasing id.
 _ROW_ID_BITS = 33
 
@@ -69,6 +72,21 @@ def check_limit(rows: int) -> None:
         raise ValueError("each log must keep at least one row")
 
 
+def retention_floor(rows: DataFrame, key: Column, limit: int):
+    """The least of the ``limit`` greatest values of a unique ``key``, or None if that keeps all.
+
+    Only keys are moved. The greatest of each partition meet in one task if there are few enough,
+    and otherwise all are numbered across the cluster, so no limit and no log is too large.
+    """
+    keys = materialize(rows.select(key.alias("key")))
+    if (size := keys.count()) <= limit:
+        return None
+    if min(size, limit * keys.rdd.getNumPartitions()) <= KEYS_IN_ONE_TASK:
+        return keys.orderBy(F.desc("key")).limit(limit).agg(F.min("key")).first()[0]
+    numbered = number_rows(keys.withColumn("log", F.lit(0)), "log", ["key"], "place")
+    return numbered.where(F.col("place") == size - limit + 1).first().key
+
+
 def retain_newest(
     rows: DataFrame, count: int, order: Sequence[str], record_id: str, age: str
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from barsieve.operators.ranking import check_limit
+from barsieve.operators.ranking import check_limit, retention_floor
 from barsieve.runtime import shuffle_partitions
 from barsieve.sources.inputs import stream_input
 from barsieve.sources.store import AppendTable, SnapshotTable, committed
@@ -195,9 +195,7 @@ class TrimmedTable(MergedTable):
         if (through := self.last_batch()) is None:
             return
         rows = self.read(through)
-        last = rows.select(self._place.alias("place")).orderBy(F.desc("place")).limit(limit + 1)
-        if len(edge := last.offset(limit - 1).collect()) == 2:
-            floor = list(edge[0].place)
+        if floor := list(retention_floor(rows, self._place, limit) or ()):
             self._trims.rewrite(self._above(rows, floor), through, note={"floor": floor})
 
     def read(self, through: int | None = None, keys: DataFrame | None = None) -> DataFrame:
