@@ -6,7 +6,7 @@ problem, which is solved on the counts of documents by exact length, never on th
 
 import heapq
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from fractions import Fraction
 from operator import itemgetter
 
@@ -17,24 +17,44 @@ from pyspark.sql import functions as F
 
 from barsieve.llm.frames import free_name, stored, word_count
 from barsieve.operators.joins import broadcast_if_few
-from barsieve.operators.ranking import number_rows
+from barsieve.operators.ranking import ascending, number_rows
 from barsieve.runtime import materialize, shuffle_partitions, small_table
 
+# Weights by name, or for any number of sources a table of ``source`` and ``weight``.
+Weights = Mapping[str | None, float] | DataFrame
+
 _KIND = ["source", "size"]
 
 
-def source_targets(
-    sizes: Mapping, weights: Mapping, budget: Fraction, max_epochs: int
-) -> dict[str | None, Fraction]:
-    """Share ``budget`` by weight. What exceeds ``max_epochs`` of a source goes to the others."""
-    weighted = {name: Fraction(weights[name]) for name in sizes if weights.get(name, 0) > 0}
-    targets = dict.fromkeys(sizes, Fraction(0))
-    weight_left = sum(weighted.values())
-    for name in sorted(weighted, key=lambda name: sizes[name] / weighted[name]):
-        targets[name] = min(budget * weighted[name] / weight_left, max_epochs * sizes[name])
-        budget -= targets[name]
-        weight_left -= weighted[name]
-    return targets
+def dealt_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
+    """The weights in ``pattern``, dealt in turn to the sources by code point, the null one last."""
+    names = materialize(docs.select(F.col("source").cast("string")).distinct())
+    placed = number_rows(names.withColumn("deck", F.lit(0)), "deck", ascending("source"), "place")
+    weight = F.lit(list(map(float, pattern)))[(F.col("place") - 1) % len(pattern)]
+    return placed.select("source", weight.alias("weight"))
+
+
+def source_targets(sources: DataFrame, budget: Fraction, max_epochs: int) -> DataFrame:
+    """Add the ``target`` of each row of ``source_size`` and ``weight``: its share of ``budget``.
+
+    What exceeds ``max_epochs`` of a source goes to the others. Each pass finds the sources that are
+    full at the present shares and shares out the rest anew, until no further one fills up. A pass
+    is one aggregate. Weights are summed to 18 decimal places, so their order does not matter, and
+    one that is null, not a number or not positive earns nothing.
+    """
+    weight = F.greatest(F.nanvl(F.col("weight").cast("double"), F.lit(0.0)), F.lit(0.0))
+    most, share, n_full = F.col("source_size") * max_epochs, F.lit(0.0), -1
+    while True:
+        is_full = most <= share
+        totals = sources.select(
+            F.count_if(is_full).alias("n_full"),
+            F.sum(F.when(is_full, most).otherwise(0)).alias("spent"),
+            F.sum(F.when(~is_full, weight.cast("decimal(38, 18)"))).alias("open_weight"),
+        ).first()
+        if totals.n_full <= n_full or not totals.open_weight:
+            return sources.withColumn("target", F.least(share, most))
+        share = weight * float(budget - totals.spent) / float(totals.open_weight)
+        n_full = totals.n_full
 
 
 def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: float, seed: int = 0) -> np.ndarray:
@@ -108,7 +128,7 @@ def _moves(order: np.ndarray, spare: np.ndarray, taken: np.ndarray) -> Iterator[
 
 def plan_mix(
     docs: DataFrame,
-    weights: Mapping[str | None, float],
+    weights: Weights,
     budget_share: float = 1.0,
     max_epochs: int = 2,
     size: Column | None = None,
@@ -117,21 +137,21 @@ def plan_mix(
     """Add ``size``, its source's ``source_size`` and ``target``, and the ``copies`` to take.
 
     The sources share ``budget_share`` times the size of the corpus by ``weights``, and no document
-    is taken more than ``max_epochs`` times. ``size`` defaults to the words of the whole text. One
-    row per source is collected, as the weights are one per source too. The choice is made on narrow
+    is taken more than ``max_epochs`` times. ``size`` defaults to the words of the whole text.
+    Sources are never collected, so they may be as many as web hosts. The choice is made on narrow
     rows and comes back as one cut-off per source and length, so ``docs`` are read twice, and stay
     where they are as long as the cut-offs are few enough to broadcast.
 
-    A null source is the source ``None``. A source without a weight gets nothing. A null or empty
-    text has size 0 and comes along with its source's whole epochs. Repeated rows and rows without
-    an id are documents like any other. Ties in length are settled by a seeded hash of id and text,
-    so the choice does not depend on partitioning. Other columns pass through, unless they bear the
-    name of an added one. No rows give no rows.
+    A null source is the source ``None``. A source without a weight gets nothing, and of several the
+    greatest counts. A null or empty text has size 0 and comes along with its source's whole epochs.
+    Repeated rows and rows without an id are documents like any other. Ties in length are settled by
+    a seeded hash of id and text, so the choice does not depend on partitioning. Other columns pass
+    through, unless they bear the name of an added one. No rows give no rows.
     """
     size = word_count("text") if size is None else F.greatest(size.cast("long"), F.lit(0))
     drawn = docs.select(
         F.struct("*").alias("row"),
-        F.struct(F.col("source").cast("string").alias("name")).alias("source"),
+        _source_key(),
         size.alias("size"),
         F.xxhash64("doc_id", "text", F.lit(seed)).alias("draw"),
     )
@@ -150,24 +170,36 @@ def plan_mix(
     return planned.select("row.*", plan.alias(name)).withColumns(added).drop(name)
 
 
-def mix_sources(docs: DataFrame, weights: Mapping[str | None, float], **options) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: Weights, **options) -> DataFrame:
     """The mix itself: each row of ``docs``, unchanged, as often as `plan_mix` takes it."""
     name = free_name(docs, "row")
     planned = plan_mix(docs.withColumn(name, F.struct("*")), weights, **options)
     return planned.select(F.inline(F.array_repeat(name, F.col("copies"))))
 
 
-def _budgets(counts: DataFrame, weights: Mapping, share: Fraction, max_epochs: int) -> DataFrame:
+def _source_key() -> Column:
+    """The source inside a struct, where null equals null in a join."""
+    return F.struct(F.col("source").cast("string").alias("name")).alias("source")
+
+
+def _budgets(counts: DataFrame, weights: Weights, share: Fraction, max_epochs: int) -> DataFrame:
     """For each source its size and target, as whole ``epochs`` and a ``remainder`` of tokens."""
-    totals = counts.groupBy("source.name").agg(F.sum(F.col("size") * F.col("count")))
-    sizes = dict(totals.collect())
-    targets = source_targets(sizes, weights, share * sum(sizes.values()), max_epochs)
-    rows = []
-    for name, size in sizes.items():
-        epochs, remainder = divmod(targets[name], size or 1)
-        rows.append(({"name": name}, size, float(targets[name]), epochs, float(remainder)))
-    schema = "source struct<name: string>, source_size long, target double"
-    return small_table(counts.sparkSession, rows, f"{schema}, epochs int, remainder double")
+    if isinstance(weights, Mapping):
+        named = ((name, float(weight)) for name, weight in weights.items())
+        weights = small_table(counts.sparkSession, named, "source string, weight double")
+    tokens = counts.selectExpr("source", "size * count AS tokens")
+    facts = tokens.unionByName(weights.select(_source_key(), "weight"), allowMissingColumns=True)
+    measures = F.sum("tokens").alias("source_size"), F.max("weight").alias("weight")
+    sources = materialize(facts.groupBy("source").agg(*measures).dropna(subset="source_size"))
+    corpus_size = sources.agg(F.sum("source_size")).first()[0] or 0
+    remainder = "target % greatest(source_size, 1)"
+    return source_targets(sources, share * corpus_size, max_epochs).selectExpr(
+        "source",
+        "source_size",
+        "target",
+        f"int((target - {remainder}) / greatest(source_size, 1)) AS epochs",
+        f"{remainder} AS remainder",
+    )
 
 
 def _takes(counts: DataFrame, budgets: DataFrame, seed: int) -> DataFrame:

@@ -1,7 +1,6 @@
 """The corpus operators with production settings, over a folder of ``NAME.parquet`` tables."""
 
 import os
-from itertools import cycle
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from barsieve.llm.filter_audit import audit_filters, profile_texts
 from barsieve.llm.frames import or_empty, spread
 from barsieve.llm.html_text import extract_main_text
 from barsieve.llm.lm_scoring import score_documents, train_language_model
-from barsieve.llm.mixing import plan_mix
+from barsieve.llm.mixing import dealt_weights, plan_mix
 from barsieve.llm.near_dedup import find_near_duplicates
 from barsieve.llm.packing import cut_documents, pack_pieces
 from barsieve.llm.quality import judge_quality, learn_quality_rules
@@ -59,12 +58,6 @@ def byte_tokenizer_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def mix_weights(docs: DataFrame) -> dict[str | None, int]:
-    """`MIX_WEIGHTS` dealt round to the sources in code point order, with the null source last."""
-    names = [row.source for row in docs.select("source").distinct().collect()]
-    return dict(zip(sorted(names, key=lambda name: (name is None, name)), cycle(MIX_WEIGHTS)))
-
-
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts, and whether it passes the base test and the learned rules."""
     docs = _documents(spark, folder)
@@ -96,7 +89,7 @@ def chat_digests(turns: DataFrame) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The words taken from each document for a mix of one and a half times the corpus."""
     docs = _documents(spark, folder)
-    plan = plan_mix(docs, mix_weights(docs), **MIX_OPTIONS)
+    plan = plan_mix(docs, dealt_weights(docs, MIX_WEIGHTS), **MIX_OPTIONS)
     return plan.selectExpr(
         "doc_id", "size", "source_size", "target", "size * copies AS taken", "copies", "source"
     )

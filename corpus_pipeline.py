@@ -16,10 +16,10 @@ from barsieve.llm.batches import in_small_batches
 from barsieve.llm.bpe import round_trip
 from barsieve.llm.exact_dedup import drop_exact_duplicates
 from barsieve.llm.frames import spread, stored_alone
-from barsieve.llm.mixing import mix_sources
+from barsieve.llm.mixing import dealt_weights, mix_sources
 from barsieve.llm.near_dedup import drop_near_duplicates
 from barsieve.llm.quality import filter_quality, learn_quality_rules
-from barsieve.llm.queries import MIX_OPTIONS, mix_weights, read_table, word_tokenizer_file
+from barsieve.llm.queries import MIX_OPTIONS, MIX_WEIGHTS, read_table, word_tokenizer_file
 
 
 def _prepared(docs: DataFrame) -> DataFrame:
@@ -60,7 +60,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     The null source is a source, and texts without words come along with whole epochs. Repeated rows
     each count, and ties in length are settled by a seeded hash.
     """
-    return mix_sources(_prepared(docs), mix_weights(docs), **MIX_OPTIONS)
+    return mix_sources(_prepared(docs), dealt_weights(docs, MIX_WEIGHTS), **MIX_OPTIONS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

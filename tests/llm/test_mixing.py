@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from fractions import Fraction
+from itertools import cycle
 
 import numpy as np
 import pytest
@@ -10,16 +11,64 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from barsieve.llm.frames import stored
-from barsieve.llm.mixing import fit_budget, mix_sources, plan_mix, source_targets
+from barsieve.llm.mixing import dealt_weights, fit_budget, mix_sources, plan_mix, source_targets
 from tests.llm.made_up_text import in_any_order, odd_rows, split
 
 DOCS = "doc_id long, text string, source string"
 
 
-def test_excess_is_reshared_until_no_target_is_above_its_cap():
+@pytest.fixture
+def targets(frame):
+    """Each source's target by name, with at most two epochs."""
+
+    def share_out(sizes, weights, budget):
+        rows = [(name, size, weights.get(name)) for name, size in sizes.items()]
+        sources = frame("source string, source_size long, weight double", rows)
+        return {row.source: row.target for row in source_targets(sources, budget, 2).collect()}
+
+    return share_out
+
+
+def exact_targets(sizes, weights, budget):
+    """The same in fractions, by filling the sources in the order in which they run full."""
+    found, weight_left = {}, sum(weights.values())
+    for name in sorted(sizes, key=lambda name: Fraction(sizes[name], weights[name])):
+        found[name] = min(budget * weights[name] / weight_left, 2 * sizes[name])
+        budget, weight_left = budget - found[name], weight_left - weights[name]
+    return {name: float(target) for name, target in found.items()}
+
+
+def test_excess_is_reshared_until_no_target_is_above_its_cap(targets):
     sizes, weights = {"a": 10, "b": 40, None: 1000, "d": 5}, {"a": 3, "b": 1, None: 2}
-    assert source_targets(sizes, weights, Fraction(300), 2) == {"a": 20, "b": 80, None: 200, "d": 0}
-    assert sum(source_targets(sizes, weights, Fraction(9999), 2).values()) == 2100
+    assert targets(sizes, weights, Fraction(300)) == {"a": 20, "b": 80, None: 200, "d": 0}
+    assert sum(targets(sizes, weights, Fraction(9999)).values()) == 2100
+    useless = {"a": -1, "b": float("nan"), None: 0.1, "d": 0}
+    assert targets(sizes, useless, Fraction(300)) == {"a": 0, "b": 0, None: 300, "d": 0}
+
+
+def test_many_sources_get_exact_targets_and_are_never_collected(frame, monkeypatch):
+    chance = random.Random(0)
+    names = [*sorted(["", "\uffff", "\U00010000", *(f"host{n}" for n in range(600))]), None]
+    sizes = {name: int(chance.lognormvariate(2, 1.5)) for name in names}
+    docs = frame(DOCS, [(0, "w " * sizes[name], name) for name in chance.sample(names, len(names))])
+    collect, collected = type(docs).collect, []
+
+    def counted(rows):
+        collected.append(len(found := collect(rows)))
+        return found
+
+    monkeypatch.setattr(type(docs), "collect", counted)
+    plan = plan_mix(docs, dealt_weights(docs, (3, 1, 2)), budget_share=1.5)
+    assert max(collected) == 1
+    weights, budget = dict(zip(names, cycle((3, 1, 2)))), Fraction(3, 2) * sum(sizes.values())
+    assert dict(plan.select("source", "target").collect()) == exact_targets(sizes, weights, budget)
+
+
+def test_a_table_of_weights_may_repeat_sources_and_name_absent_ones(frame):
+    docs = frame(DOCS, [(n, "w", source) for n in range(10) for source in ("a", None)])
+    weights = frame("source string, weight int", [("a", 1), ("a", 3), (None, 1), ("absent", 9)])
+    mixed = mix_sources(docs, weights).collect()
+    assert Counter(row.source for row in mixed) == {"a": 15, None: 5}
 
 
 @settings(deadline=None, database=None, max_examples=5000)
