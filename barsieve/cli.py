@@ -125,14 +125,18 @@ def _poll(args: argparse.Namespace) -> None:
 
 def _monitor(args: argparse.Namespace) -> None:
     """Follow a folder of ticks and put alerts in the subscribers' outbox."""
-    spark = _session(args)
-    trimmed = OwnFiles(f"{args.state}/tick_log", f"{args.state}/state")
-    with nullcontext() if args.keep_ticks is None else trimmed as own:
-        monitor = monitoring.open_monitor(spark, args.input, args.state, args.outbox, args.signals)
+    spark, folders = _session(args), (args.input, args.state, args.outbox)
+    shared = sharing.SharedTickLog(spark, args.state)
+    copies = (shared.ticks, shared.flags) if args.share else ()
+    trimmed = (f"{args.state}/tick_log", f"{args.state}/state", *(copy.path for copy in copies))
+    with nullcontext() if args.keep_ticks is None else OwnFiles(*trimmed) as own:
+        monitor = monitoring.open_monitor(spark, *folders, args.signals, args.share)
         query = monitor.start(args.ticks, args.interval)
         if own:
-            retention.keep_trimmed(query, monitor.log, args.keep_ticks, own)
+            retention.keep_trimmed(query, monitor.log, args.keep_ticks, own, copies=copies)
         query.awaitTermination()
+        if args.share:
+            shared.follow(monitor.log)
     print(f"{monitor.read().count()} messages in {args.outbox}")
 
 
@@ -201,10 +205,10 @@ def _parser() -> argparse.ArgumentParser:
         source.add_argument(folder, metavar="PATH")
         source.add_argument("--table", metavar="PATH", help="stored bars, such as bar_history")
     poll = command("poll", _poll, "input", "pages", "state", "outbox")
-    poll.add_argument("--share", action="store_true", help="publish the log after every cycle")
     alerting = (command("monitor", _monitor, "input", "ticks", "state", "outbox"), poll)
     for job in alerting:
         job.add_argument("--keep-ticks", type=int, metavar="ROWS", help="trim the log as it grows")
+        job.add_argument("--share", action="store_true", help="publish the log after every batch")
     for job in (*alerting, command("record", _record, "input", "ticks", "state")):
         job.add_argument("--signals", metavar="PATH", help="the evening job's runs, to follow")
         job.add_argument("--interval", help="such as '30 seconds'; default: catch up and stop")

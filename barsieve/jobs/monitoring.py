@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barsieve.jobs.sharing import SharedTickLog
 from barsieve.jobs.signals import HISTORY, run_parts
 from barsieve.jobs.tick_store import TickLog
 from barsieve.operators import tick_log
@@ -52,17 +53,30 @@ def followed_runs(
     return FollowedRuns(runs, f"{state_dir}/watched")
 
 
+class SharingMonitor(IntradayMonitor):
+    """A monitor that brings its log's CSV copy up to date once a batch's alerts are out."""
+
+    def process(self, ticks: DataFrame, batch_id: int) -> None:
+        super().process(ticks, batch_id)
+        SharedTickLog(self.spark, self.folder).follow(self.log)
+
+
 def open_monitor(
-    spark: SparkSession, input_dir: str, state_dir: str, outbox_dir: str, signals: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    state_dir: str,
+    outbox_dir: str,
+    signals: str | None = None,
+    share: bool = False,
 ) -> IntradayMonitor:
     """The live monitor for the signal log, tick log and subscribers in ``input_dir``.
 
     Given the path of the evening job's ``runs`` or ``signal_history`` as ``signals``, it watches
     that instead of the signal log, and takes up each new run while it is running. Call ``start``
-    on it with the folder in which ticks arrive.
+    on it with the folder in which ticks arrive. With ``share``, it is a `SharingMonitor`.
     """
     subscribers = current_subscribers(read_input(spark, input_dir, "subscribers"))
-    return IntradayMonitor(
+    return (SharingMonitor if share else IntradayMonitor)(
         spark,
         state_dir,
         outbox_dir,

@@ -1,5 +1,7 @@
 """Cut logs down to their newest rows. Nothing else trims: upserts keep everything."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,7 +10,7 @@ from barsieve.jobs.signals import history_table, trim_history
 from barsieve.jobs.tick_store import TickLog
 from barsieve.operators.ranking import check_limit, retain_newest
 from barsieve.runtime import together
-from barsieve.sources.expiry import expire
+from barsieve.sources.expiry import Table, expire
 from barsieve.sources.own_files import OwnFiles
 from barsieve.sources.store import publish
 from barsieve.streaming.tick_log import LiveTickLog
@@ -39,18 +41,23 @@ def find_tick_log(spark: SparkSession, folder: str) -> LiveTickLog | TickLog:
 
 
 def keep_trimmed(
-    query: StreamingQuery, log: LiveTickLog, ticks: int, own: OwnFiles, every_seconds: float = 600
+    query: StreamingQuery,
+    log: LiveTickLog,
+    ticks: int,
+    own: OwnFiles,
+    every_seconds: float = 600,
+    copies: Sequence[Table] = (),
 ) -> None:
     """Wait for a monitor's ``query`` to end, trimming its log now and then and once more at last.
 
-    Superseded versions of the log and the state are deleted if they are ``own``, once no batch can
-    read them any more.
+    Superseded versions of the log, the state and their ``copies`` are deleted if they are ``own``,
+    once no batch can read them any more.
     """
     has_ended = False
     while not has_ended:
         has_ended = query.awaitTermination(every_seconds)
-        expire(log.table, own)
-        expire(log.state, own)
+        for table in (log.table, log.state, *copies):
+            expire(table, own)
         log.trim(ticks)
 
 

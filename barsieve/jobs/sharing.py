@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barsieve.jobs import signals
 from barsieve.jobs.retention import find_tick_log
-from barsieve.jobs.tick_store import QUARTER, TickLog
+from barsieve.jobs.tick_store import TickLog
 from barsieve.operators.alerts import NEW_PAIR_FLAGS
 from barsieve.operators.joins import join_per_key
-from barsieve.operators.tick_log import FLAGS, VALUES
+from barsieve.operators.tick_log import FLAGS, QUARTER, VALUES
 from barsieve.runtime import materialize, together
 from barsieve.schemas import INPUT_TABLES, PAIR, only
 from barsieve.sources.csv_tables import CsvMirror, checksum
-from barsieve.streaming.tick_log import LiveTickLog
+from barsieve.streaming.tick_log import LiveTickLog, Position
 
 
 class SharedTickLog:
@@ -32,18 +32,16 @@ class SharedTickLog:
     def follow(self, log: TickLog | LiveTickLog, repair: bool = False) -> int:
         """Make the copy equal to ``log``, and return how many parts had to be written.
 
-        A polling log knows its checksums, so only its changed quarters are opened. A live log is
-        read whole. See `CsvMirror.update` for ``repair``.
+        Only the quarters that may have changed are read. See `CsvMirror.update` for ``repair``.
         """
         if isinstance(log, TickLog):
-            wanted, read, state = log.quarters(), log.table.read_parts, log.state()
+            follow_ticks, state = self._follow_polled, log.state()
         else:
-            ticks, state = materialize(log.table.read()), log.state.read()
-            wanted, read = self.ticks.summarize(ticks), lambda _: ticks
+            follow_ticks, state = self._follow_live, log.state.read()
         flags = state.select(*PAIR, *FLAGS).fillna(NEW_PAIR_FLAGS)
         written = together(
             self.ticks.spark,
-            lambda: self.ticks.update(wanted, read, repair),
+            lambda: follow_ticks(log, repair),
             lambda: self.flags.follow(flags, repair),
         )
         return sum(map(len, written))
@@ -53,6 +51,26 @@ class SharedTickLog:
         rows = join_per_key(self.ticks.read(), self.flags.read(), PAIR, "left")
         return rows.select(*VALUES, *FLAGS).fillna(NEW_PAIR_FLAGS)
 
+    def _follow_polled(self, log: TickLog, repair: bool) -> set[str]:
+        """A polling log knows the checksums of its quarters."""
+        return self.ticks.update(log.quarters(), log.table.read_parts, repair)
+
+    def _follow_live(self, log: LiveTickLog, repair: bool) -> set[str]:
+        """The copy is committed with the log's position, and later batches name their quarters.
+
+        All quarters are compared at first, after a trim, in a repair, and when those batches have
+        expired.
+        """
+        shared, now = self.ticks.note().get("position"), log.position()
+        touched = log.changed_quarters(Position(*shared), now) if shared and not repair else None
+        if touched is None:
+            ticks, others = materialize(log.table.read(now.batch)), {}
+        else:
+            ticks, known = materialize(log.read_quarters(touched, now)), self.ticks.summaries()
+            others = {quarter: known[quarter] for quarter in known.keys() - touched}
+        wanted = others | self.ticks.summarize(ticks)
+        return self.ticks.update(wanted, lambda _: ticks, repair, note={"position": list(now)})
+
 
 def share_store(spark: SparkSession, folder: str, repair: bool = False) -> int:
     """Publish whichever of the signal history and the tick log ``folder`` has.

@@ -7,18 +7,15 @@ from barsieve.jobs import numbered_logs
 from barsieve.operators import tick_log
 from barsieve.operators.alerts import NEW_PAIR_FLAGS
 from barsieve.operators.ranking import last_number
+from barsieve.operators.tick_log import PART_MINUTES, QUARTER
 from barsieve.runtime import materialize
 from barsieve.schemas import INPUT_TABLES, PAIR
 from barsieve.sources.csv_tables import checksum
 from barsieve.sources.store import SplitTable
 
-PART_MINUTES = 15
 # Changes of state are folded into one part when there are this many.
 STATE_PARTS = 20
 
-QUARTER = f"""format_string(
-    '%sT%02d%02d', string(date(ts)), hour(ts), minute(ts) - minute(ts) % {PART_MINUTES})"""
-
 _STATE = "state-"
 _SCHEMA = f"{INPUT_TABLES['tick_log']}, reached struct<ts: timestamp_ntz, page_id: bigint>"
 _PART = f"IF(ts IS NULL, '{_STATE}' || row_no, {QUARTER})"

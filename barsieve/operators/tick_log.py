@@ -15,6 +15,11 @@ LAST_FLAGS = [f"max_by({flag}, IF({flag} IS NULL, NULL, row_no)) AS {flag}" for
 _COLUMNS = names(INPUT_TABLES["tick_log"])
 VALUES = [name for name in _COLUMNS if name not in ("row_no", *FLAGS)]
 
+# Stored and shared logs are laid out by a tick's quarter of an hour, such as 2024-06-28T1015.
+PART_MINUTES = 15
+QUARTER = f"""format_string(
+    '%sT%02d%02d', string(date(ts)), hour(ts), minute(ts) - minute(ts) % {PART_MINUTES})"""
+
 
 def logged_flags(tick_log: DataFrame) -> DataFrame:
     """Per pair, each flag's last non-null value in order of writing, and the log's extent."""

@@ -72,17 +72,19 @@ class CsvMirror(SplitTable):
         wanted: dict[str, dict],
         read: Callable[[Collection[str]], DataFrame],
         repair: bool = False,
+        note: dict | None = None,
     ) -> set[str]:
         """Rewrite and return the parts whose summary is not the ``wanted`` one.
 
         ``read`` gives at least the rows of such parts. If one does not read back as wanted, this
         raises, and readers keep getting the previous copy. The other parts are trusted to be as
-        they were written, unless ``repair`` asks for an `audit`.
+        they were written, unless ``repair`` asks for an `audit`. ``note`` is committed with them.
         """
         present = (self.audit() if repair else self.summaries()) if self.parts() else {}
         changed = {part: own for part, own in wanted.items() if present.get(part) != own}
         unwanted = self.parts() - wanted.keys()
-        if wanted and not changed and not unwanted:
+        is_noted = not note or note.items() <= self.note().items()
+        if wanted and is_noted and not changed and not unwanted:
             return set()
 
         def check(found: dict[str, dict]) -> None:
@@ -90,7 +92,7 @@ class CsvMirror(SplitTable):
                 raise RuntimeError(f"the copy at {self.path} reads back as {found}, not {changed}")
 
         rows = read(changed).where(F.expr(f"string({self.part})").isin(list(changed)))
-        self.replace_parts(rows.select(names(self.schema)), changed, unwanted, check=check)
+        self.replace_parts(rows.select(names(self.schema)), changed, unwanted, note, check)
         return set(changed)
 
     def audit(self) -> dict[str, dict]:

@@ -123,6 +123,7 @@ class MergedTable(_BatchTable):
 
     ``merge`` folds rows from any number of batches into the table's rows, and accepts its own
     output. Every ``compact_every`` batches the result is stored, and reads start from there.
+    ``arrange`` lays out whatever is stored, for instance sorted by what readers filter on.
     """
 
     def __init__(
@@ -132,10 +133,11 @@ class MergedTable(_BatchTable):
         schema: str | StructType,
         merge: Callable[[DataFrame], DataFrame],
         compact_every: int = 100,
+        arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ):
         changes = AppendTable(spark, f"{path}/changes", schema)
         super().__init__(changes, AppendTable(spark, f"{path}/base", schema), compact_every)
-        self.spark, self.path, self._merge = spark, path, merge
+        self.spark, self.path, self._merge, self._arrange = spark, path, merge, arrange
 
     def last_batch(self) -> int | None:
         """The newest batch that has been written, if any."""
@@ -143,17 +145,27 @@ class MergedTable(_BatchTable):
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Apply one batch's changes, once."""
-        self._write(changes, batch_id)
+        self._write(self._arrange(changes), batch_id)
         if self._is_due(batch_id):
-            self._compacted.append(self.read(batch_id), batch_id)
+            self._compacted.append(self._arrange(self.read(batch_id)), batch_id)
 
-    def read(self, through: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+    def changes(self, after: int, through: int) -> DataFrame | None:
+        """What these batches wrote, unmerged, or None if one of them has expired."""
+        is_whole = all(map(self.has, range(after + 1, through + 1)))
+        return self._batches.read(after, through) if is_whole else None
+
+    def read(
+        self, through: int | None = None, keys: DataFrame | None = None, where: Column | None = None
+    ) -> DataFrame:
         """The table after all batches so far, or after batch ``through``.
 
-        With ``keys``, only the rows that match one are merged. The merge must keep these apart.
+        With ``keys`` or ``where``, only the rows that match are merged. The merge must keep these
+        apart from the others.
         """
         bases, start = self._base(through)
         rows = bases.read_versions([start]).unionByName(self._batches.read(start, through))
+        if where is not None:
+            rows = rows.where(where)
         if keys is not None:
             rows = rows.join(keys, keys.columns, "left_semi").select(rows.columns)
         return self._merge(rows)
@@ -184,8 +196,9 @@ class TrimmedTable(MergedTable):
         merge: Callable[[DataFrame], DataFrame],
         order: Sequence[str],
         compact_every: int = 100,
+        arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ):
-        super().__init__(spark, path, schema, merge, compact_every)
+        super().__init__(spark, path, schema, merge, compact_every, arrange)
         self._trims = AppendTable(spark, f"{path}/trims", schema)
         self._place = _as_struct(map(F.expr, order))
 
@@ -196,11 +209,17 @@ class TrimmedTable(MergedTable):
             return
         rows = self.read(through)
         if floor := list(retention_floor(rows, self._place, limit) or ()):
-            self._trims.rewrite(self._above(rows, floor), through, note={"floor": floor})
+            kept = self._arrange(self._above(rows, floor))
+            self._trims.rewrite(kept, through, note={"floor": floor})
+
+    def floor(self) -> list | None:
+        """The values of ``order`` for the first row that the last trim kept, if there was one."""
+        return SnapshotTable(self.spark, self._trims.path).note().get("floor")
 
-    def read(self, through: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        floor = SnapshotTable(self.spark, self._trims.path).note().get("floor")
-        rows = super().read(through, keys)
+    def read(
+        self, through: int | None = None, keys: DataFrame | None = None, where: Column | None = None
+    ) -> DataFrame:
+        floor, rows = self.floor(), super().read(through, keys, where)
         return self._above(rows, floor) if floor else rows
 
     def in_use(self) -> dict[str, set[str]]:

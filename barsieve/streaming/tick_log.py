@@ -1,6 +1,10 @@
 """What the live monitor keeps of the past: each pair's alert state, and its log of ticks."""
 
+from collections.abc import Collection
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barsieve.operators import tick_log
 from barsieve.operators.alerts import NEW_PAIR_FLAGS
@@ -26,17 +30,30 @@ def alert_state(spark: SparkSession, folder: str) -> MergedTable:
     return MergedTable(spark, f"{folder}/state", STATE, current, compact_every=20)
 
 
+class Position(NamedTuple):
+    """How far a live log has come. At equal positions it has the same ticks."""
+
+    batch: int
+    floor: list | None
+
+
+def _by_quarter(ticks: DataFrame) -> DataFrame:
+    return ticks.withColumn("quarter", F.expr(tick_log.QUARTER)).sortWithinPartitions("quarter")
+
+
 class LiveTickLog:
     """The ``tick_log`` in a monitor's state folder, which can be read and trimmed while it runs.
 
-    The flags are kept apart from the ticks, so no trim can change an alert.
+    The flags are kept apart from the ticks, so no trim can change an alert. Each file of ticks is
+    sorted by ``quarter`` of an hour, so that Parquet's page statistics let a reader skip the rest.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        schema = tick_log.stored_rows(small_table(spark, [], INPUT_TABLES["tick_log"])).schema
+    def __init__(self, spark: SparkSession, folder: str, compact_every: int = 100):
+        no_rows = tick_log.stored_rows(small_table(spark, [], INPUT_TABLES["tick_log"]))
+        path, schema = f"{folder}/tick_log", _by_quarter(no_rows).schema
         self.state = alert_state(spark, folder)
         self.table = TrimmedTable(
-            spark, f"{folder}/tick_log", schema, tick_log.last_per_minute, _LOG_ORDER
+            spark, path, schema, tick_log.last_per_minute, _LOG_ORDER, compact_every, _by_quarter
         )
 
     def read(self) -> DataFrame:
@@ -49,6 +66,25 @@ class LiveTickLog:
         own = tick_log.numbered_after(rows.where("is_new"), last_number(inherited, "row_no"))
         return tick_log.with_flags(inherited.union(own), self.state.read()).fillna(NEW_PAIR_FLAGS)
 
+    def position(self) -> Position:
+        """Where the log is now. Before its first batch, that is batch -1."""
+        batch = self.table.last_batch()
+        return Position(-1 if batch is None else batch, self.table.floor())
+
+    def changed_quarters(self, since: Position, until: Position) -> set[str] | None:
+        """The quarters that got ticks in between, or None if a trim or expiry leaves that open."""
+        if since.floor != until.floor or since.batch > until.batch:
+            return None
+        if (changes := self.table.changes(since.batch, until.batch)) is None:
+            return None
+        return {quarter for (quarter,) in changes.selectExpr(tick_log.QUARTER).distinct().collect()}
+
+    def read_quarters(self, quarters: Collection[str], at: Position) -> DataFrame:
+        """The ticks of these quarters, without flags. Files that lack the column are read whole."""
+        stored, wanted = F.col("quarter"), sorted(quarters)
+        may_match = stored.isNull() | stored.isin(wanted)
+        return self.table.read(at.batch, where=may_match & F.expr(tick_log.QUARTER).isin(wanted))
+
     def trim(self, limit: int) -> None:
         """Keep the newest ``limit`` rows. Earlier trims do not change what a later one keeps."""
         self.table.trim(limit)
