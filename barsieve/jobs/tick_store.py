@@ -35,9 +35,11 @@ class TickLog:
 
     def start(self, logged: DataFrame) -> None:
         """Make ``logged`` the whole log: its last row per minute, and its pairs' last flags."""
-        ticks = tick_log.last_per_minute(tick_log.stored_rows(logged.where("ts IS NOT NULL")))
+        timed = logged.where("ts IS NOT NULL")
+        ticks = tick_log.last_per_minute(tick_log.stored_rows(timed))
         flags = tick_log.logged_flags(logged).select(*PAIR, *tick_log.FLAGS)
-        self._commit(ticks, flags, set(), self.table.parts(), {"part_minutes": PART_MINUTES})
+        quarters = self.table.parts_of(timed)
+        self._commit(ticks, flags, quarters, self.table.parts(), {"part_minutes": PART_MINUTES})
 
     def is_started(self) -> bool:
         """Whether the log exists. One that was stored in another layout is converted."""

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barsieve.runtime import shuffle_partitions
 from barsieve.sources.own_files import OwnFiles
 from barsieve.sources.paths import HadoopPath
 
@@ -239,7 +240,7 @@ class SplitTable(SnapshotTable):
         before = self._json(self.find(), _PARTS) or {}
         folders = {part: at for part, at in before.items() if part not in forget}
         folders |= dict.fromkeys(parts)
-        parted = rows.selectExpr("*", f"string({self.part}) AS part").hint("rebalance", "part")
+        parted = _dealt_to_writers(rows.selectExpr("*", f"string({self.part}) AS part"), len(parts))
         with new_version(self.spark, self.path) as folder:
             self._save(parted, folder, by="part")
             written = {
@@ -260,6 +261,18 @@ class SplitTable(SnapshotTable):
                 (folder / _NOTE).write_text(json.dumps(merged))
 
 
+def _dealt_to_writers(rows: DataFrame, n_parts: int) -> DataFrame:
+    """Gather each ``part`` into few files, and split a large one.
+
+    Rebalancing goes by size alone, so it leaves many small parts to one task, which creates their
+    files one after the other. Parts that far outnumber the tasks are dealt out in ranges instead.
+    """
+    tasks = shuffle_partitions(rows.sparkSession)
+    if n_parts <= 2 * tasks:
+        return rows.hint("rebalance", "part")
+    return rows.repartitionByRange(tasks, "part", F.xxhash64(*rows.columns))
+
+
 class AppendTable(_Versioned):
     """A table whose content is all its versions together."""
 

@@ -195,3 +195,13 @@ def test_a_path_without_a_scheme_is_on_the_default_file_system(spark, tmp_path):
     session.conf.set("fs.viewfs.mounttable.cluster.link./shared", tmp_path.as_uri())
     assert qualified(session, "/shared/files") == "viewfs://cluster/shared/files"
     assert qualified(spark, "/shared/files") == "file:/shared/files"
+
+
+def test_many_small_parts_and_a_large_one_are_written_by_all_tasks(spark, tmp_path, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    table = SplitTable(spark, str(tmp_path), "id long", part="least(id DIV 10, 11)")
+    table.replace_parts(spark.range(400), set(map(str, range(12))))
+    assert sorted(row.id for row in table.read().collect()) == list(range(400))
+    files = list(tmp_path.glob("*/part=*/*.parquet"))
+    assert len({file.name.split("-")[1] for file in files}) == 4 and len(files) < 12 + 4
+    assert sum(file.parent.name == "part=11" for file in files) > 1
