@@ -1,9 +1,9 @@
 """Joins of a large table, in which one key may dominate, with a table of few rows per key."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsieve.runtime import materialize, shuffle_partitions
@@ -32,28 +32,77 @@ def broadcast_if_few(side: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Lookup:
-    """The few-rows-per-key side of an inner join."""
+    """The few-rows-per-key side of an inner join.
+
+    Rows that prove more than ``broadcast_rows`` are joined through a shuffle, in which each of the
+    ``busy`` keys is spread over ``salts`` tasks.
+    """
 
     rows: DataFrame
     keys: tuple[str, ...]
     salts: int = 1
+    broadcast_rows: int = BROADCAST_ROWS
+    is_broadcast: bool = False
+    busy: DataFrame | None = None
 
     def pinned(self, broadcast_rows: int = BROADCAST_ROWS) -> "Lookup":
         """Prepare for a stream, which joins once per batch and gets no adaptive execution.
 
-        The rows are computed once and counted. Few are broadcast; more are repeated under
-        several salts, so that the stream's hot key spreads over as many tasks.
+        The rows are computed once and counted. Few are broadcast; more are `fitted_to` each batch.
         """
         rows = materialize(self.rows)
         if rows.count() <= broadcast_rows:
-            return Lookup(F.broadcast(rows), self.keys)
+            return Lookup(F.broadcast(rows), self.keys, is_broadcast=True)
         salts = min(max(shuffle_partitions(rows.sparkSession), 2), MAX_SALTS)
-        salted = rows.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS salt")
-        return Lookup(salted.hint("merge"), self.keys, salts)
+        return Lookup(rows, self.keys, salts, broadcast_rows)
 
-    def join(self, facts: DataFrame, spread_by: str) -> DataFrame:
-        """Join to ``facts``, whose column ``spread_by`` tells apart the rows of one key."""
+    def fitted_to(self, facts: DataFrame) -> "Lookup":
+        """Just the rows that these ``facts`` need, for joins with them or with some of them.
+
+        If they are still too many to broadcast, only the busiest keys are salted: as many as there
+        are salts, so that no other key has more than one salt's share of the join.
+        """
+        if self.is_broadcast or self.busy is not None or facts.isStreaming:
+            return self
+        keys = list(self.keys)
+        counts = facts.groupBy(keys).agg(F.count("*").alias("_facts"))
+        needed = Lookup(self.rows.join(counts, keys), self.keys).pinned(self.broadcast_rows)
+        fitted = replace(needed, rows=needed.rows.select(self.rows.columns))
+        if fitted.is_broadcast:
+            return fitted
+        loads = needed.rows.groupBy(keys).agg(F.sum("_facts").alias("_load"))
+        busiest = loads.orderBy(F.desc("_load"), *keys).limit(fitted.salts)
+        return replace(fitted, busy=materialize(busiest.select(keys)))
+
+    def may_match(self, facts: DataFrame) -> DataFrame:
+        """All ``facts`` that have a partner and perhaps a few others, from a batch or a stream.
+
+        Keys too many to broadcast each set one bit in a table of bounded size, which is broadcast
+        instead. They must have the same types on both sides.
+        """
         if self.salts == 1:
-            return facts.join(self.rows, list(self.keys))
-        salted = facts.withColumn("salt", F.pmod(F.hash(spread_by), self.salts))
-        return salted.join(self.rows, [*self.keys, "salt"]).drop("salt")
+            return facts.join(self.rows, list(self.keys), "left_semi").select(facts.columns)
+        hashed = f"xxhash64({', '.join(self.keys)})"
+        word = f"pmod(shiftright({hashed}, 6), {BROADCAST_ROWS}) AS _word"
+        bit = f"shiftleft(1L, int({hashed} & 63))"
+        words = self.rows.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bit}) AS _bits"))
+        found = facts.selectExpr("*", word).join(F.broadcast(materialize(words)), "_word")
+        return found.where(f"(_bits & {bit}) <> 0").select(facts.columns)
+
+    def join(self, facts: DataFrame, spread_by: str) -> DataFrame:
+        """Join to ``facts``, whose column ``spread_by`` tells apart the rows of one key.
+
+        A stream's busy keys can only be counted, and so spread, batch by batch in ``foreachBatch``.
+        """
+        side, keys = self if self.salts == 1 else self.fitted_to(facts), list(self.keys)
+        if side.busy is None:
+            return facts.join(side.rows, keys)
+
+        def salted(rows: DataFrame, salt: Column) -> DataFrame:
+            busy = F.broadcast(side.busy.withColumn("_salts", F.lit(side.salts)))
+            return rows.join(busy, keys, "left").withColumn("salt", salt).drop("_salts")
+
+        salts = F.coalesce("_salts", F.lit(1))
+        dealt = salted(facts, F.pmod(F.hash(spread_by), salts))
+        repeated = salted(side.rows, F.explode(F.sequence(F.lit(0), salts - 1)))
+        return dealt.join(repeated.hint("shuffle_hash"), [*keys, "salt"]).drop("salt")

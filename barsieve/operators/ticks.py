@@ -96,15 +96,25 @@ class Watchlist:
         steps = (self.runs.pinned, lambda: self.entries.pinned(broadcast_rows))
         return Watchlist(*together(spark, *steps))
 
+    def fitted_to(self, ticks: DataFrame) -> "Watchlist":
+        """What these ticks need of the watchlist: their own symbols in the runs in force."""
+        return Watchlist(self.runs, self.entries.fitted_to(self._dated(ticks)))
+
+    def watchable(self, ticks: DataFrame) -> DataFrame:
+        """All the ticks that some preset watches, and perhaps a few others."""
+        return self.entries.may_match(self._dated(ticks)).select(ticks.columns)
+
     def classify(self, ticks: DataFrame) -> DataFrame:
         """Repeat each tick for every preset that watches its symbol, with levels and label.
 
         The run in force is the latest before the tick's own date. Older runs are no fallback.
         """
-        dated = self.runs.attach(ticks, F.expr("date_sub(date(ts), 1)"), "inner")
-        watched = self.entries.join(dated, spread_by="ts")
+        watched = self.entries.join(self._dated(ticks), spread_by="ts")
         return watched.selectExpr("*", f"{TICK_LABEL} AS signal_label")
 
+    def _dated(self, ticks: DataFrame) -> DataFrame:
+        return self.runs.attach(ticks, F.expr("date_sub(date(ts), 1)"), "inner")
+
 
 def daily_bars(ticks: DataFrame) -> DataFrame:
     """Roll traded ticks up into provisional bars. A tick's volume is the day's so far."""

@@ -72,5 +72,5 @@ class WatchingJob(StreamJob):
         return watchlist.classify(ticks)
 
     def watchable(self, stream: DataFrame) -> DataFrame:
-        """The stream, perhaps with repeats, less the ticks that no watchlist will ever want."""
-        return stream if self._follows else self.watchlist.classify(stream).select(stream.columns)
+        """The stream, less nearly all the ticks that no watchlist will ever want."""
+        return stream if self._follows else self.watchlist.watchable(stream)
