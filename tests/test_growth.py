@@ -86,6 +86,7 @@ def polling(spark, frame):
     "job_type",
     [
         quotes.SilentRecorder,
+        quotes.MinuteSnapshots,
     ],
 )
 def test_a_long_watchlist_is_not_repeated_for_every_task(
