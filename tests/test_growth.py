@@ -87,6 +87,7 @@ def polling(spark, frame):
     [
         quotes.SilentRecorder,
         quotes.MinuteSnapshots,
+        quotes.ClassifiedTicks,
     ],
 )
 def test_a_long_watchlist_is_not_repeated_for_every_task(
