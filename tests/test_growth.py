@@ -7,6 +7,7 @@ import pytest
 from barsieve.operators.ticks import Watchlist
 from barsieve.schemas import INPUT_TABLES
 from barsieve.streaming import quotes
+from barsieve.streaming.alerts import AlertLatch
 from tests.compare import assert_same_rows, rows_of
 
 
@@ -88,6 +89,7 @@ def polling(spark, frame):
         quotes.SilentRecorder,
         quotes.MinuteSnapshots,
         quotes.ClassifiedTicks,
+        AlertLatch,
     ],
 )
 def test_a_long_watchlist_is_not_repeated_for_every_task(
