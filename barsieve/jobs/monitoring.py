@@ -123,5 +123,6 @@ def rehearse(
 def log_ticks(log: TickLog, ticks: DataFrame, watchlist: Watchlist) -> None:
     """Classify recorded ticks and upsert them into the log. Repeats change nothing."""
     polled = in_session(ticks)
-    flags = tick_log.label_flags(watchlist.classify(polled))
-    log.upsert(watchlist.classify(tick_log.closing_ticks(polled)), "seq", flags)
+    watchlist = watchlist.fitted_to(polled)
+    flags = tick_log.label_flags(watchlist.classify(watchlist.watchable(polled)))
+    log.upsert_minutes(tick_log.closing_rows(polled, watchlist), flags)

@@ -54,7 +54,8 @@ class TickLog:
     def read(self) -> DataFrame:
         """The logged ticks, all with the current flags of their pair."""
         ticks = self.table.read().where("ts IS NOT NULL")
-        return tick_log.with_flags(ticks, self.state()).fillna(NEW_PAIR_FLAGS)
+        flags = tick_log.unusual_flags(self.state())
+        return tick_log.with_flags(ticks, flags).fillna(NEW_PAIR_FLAGS)
 
     def quarters(self) -> dict[str, dict]:
         """The ``checksum`` of each quarter with ticks. Only those stored without one are read."""
@@ -71,16 +72,26 @@ class TickLog:
         The new rows are numbered above all that stay, by time, ``tick_id`` and preset.
         """
         new = materialize(tick_log.last_per_minute(tick_log.new_rows(classified, tick_id)))
+        self.upsert_minutes(new, state, note)
+
+    def upsert_minutes(self, new: DataFrame, state: DataFrame, note: dict | None = None) -> None:
+        """`upsert` for ``new`` log rows that are one per pair and minute already.
+
+        They are shuffled once: the sort that numbers them also gathers their quarters.
+        """
+        new = tick_log.numbered_after(new, 0)
         touched = self.table.parts_of(new)
         kept = materialize(tick_log.surviving_rows(self.table.read_parts(touched), new))
         elsewhere = numbered_logs.last_row_outside(self.table.summaries(), touched)
-        numbered = tick_log.numbered_after(new, max(last_number(kept, "row_no"), elsewhere))
+        last = max(last_number(kept, "row_no"), elsewhere)
+        numbered = new.withColumn("row_no", F.col("row_no") + last)
         folded = parts if len(parts := self._state_parts()) >= STATE_PARTS else set()
         if folded:
             newest = state.withColumn("row_no", self._next_number())
             earlier = self.table.read_parts(folded)
             state = _latest(earlier.unionByName(newest, allowMissingColumns=True))
-        self._commit(kept.union(numbered), state, touched, folded, note)
+        ticks = kept.repartitionByRange("ts").union(numbered)
+        self._commit(ticks, state.hint("rebalance"), touched, folded, note, gathered=True)
 
     def trim(self, limit: int) -> None:
         """Keep the ``limit`` ticks written last, and the state of all pairs."""
@@ -88,11 +99,17 @@ class TickLog:
             numbered_logs.trim(self.table, limit)
 
     def _commit(
-        self, ticks: DataFrame, state: DataFrame, parts: set, forget: set, note: dict | None
+        self,
+        ticks: DataFrame,
+        state: DataFrame,
+        parts: set,
+        forget: set,
+        note: dict | None,
+        gathered: bool = False,
     ) -> None:
         state = state.withColumn("row_no", self._next_number())
         rows = ticks.drop("is_new").unionByName(state, allowMissingColumns=True)
-        self.table.replace_parts(rows, parts, forget, note)
+        self.table.replace_parts(rows, parts, forget, note, gathered=gathered)
 
     def _next_number(self) -> Column:
         return F.lit(newest.number + 1 if (newest := self.table.find()) else 0).cast("long")

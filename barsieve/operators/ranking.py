@@ -27,12 +27,15 @@ def descending(column: str) -> tuple[str, str]:
     return f"{column} IS NULL", f"0L - {column}"
 
 
-def number_rows(rows: DataFrame, group: str, order: Sequence[str], name: str) -> DataFrame:
+def number_rows(
+    rows: DataFrame, group: str, order: Sequence[str], name: str, few_groups: bool = False
+) -> DataFrame:
     """Add ``name``, which counts the rows of each group from 1 in ``order``.
 
     The rows are range-sorted over the whole cluster. Each partition numbers its own slice of a
     group, and only the slices' sizes meet in one place to become offsets. Sorting samples its
-    input first, so materialize ``rows`` if they are costly.
+    input first, so materialize ``rows`` if they are costly. The offsets of ``few_groups`` are
+    broadcast, which leaves the rows sorted and where they are.
     """
     ordered = rows.orderBy(group, *map(F.expr, order))
     placed = materialize(ordered.selectExpr("*", "monotonically_increasing_id() AS _row"))
@@ -42,6 +45,8 @@ def number_rows(rows: DataFrame, group: str, order: Sequence[str], name: str) ->
     )
     through = f"sum(size) OVER (PARTITION BY {group} ORDER BY _slice)"
     offsets = slices.selectExpr(group, "_slice", f"{through} - last_row AS _offset")
+    if few_groups:
+        offsets = F.broadcast(materialize(offsets))
     numbered = placed.join(offsets, [group, "_slice"])
     return numbered.selectExpr(*rows.columns, f"_row + _offset AS {name}")
 

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from barsieve.functions.clock import minute_start
 from barsieve.operators.alerts import NEW_PAIR_FLAGS
-from barsieve.operators.joins import join_per_key
+from barsieve.operators.joins import broadcast_if_few, join_per_key
 from barsieve.operators.keyed import keep_last
 from barsieve.operators.ranking import number_rows
+from barsieve.operators.ticks import Watchlist
 from barsieve.schemas import INPUT_TABLES, PAIR, names
 
 FLAGS = tuple(NEW_PAIR_FLAGS)
@@ -50,6 +51,12 @@ def with_flags(rows: DataFrame, flags: DataFrame) -> DataFrame:
     return flagged.select(_COLUMNS)
 
 
+def unusual_flags(state: DataFrame) -> DataFrame:
+    """The flags of just those pairs that differ from a new one, ready for a join with a log."""
+    differs = " OR ".join(f"{flag} <> {usual}" for flag, usual in NEW_PAIR_FLAGS.items())
+    return broadcast_if_few(state.select(*PAIR, *FLAGS).where(differs))
+
+
 def stored_rows(tick_log: DataFrame) -> DataFrame:
     """The log's rows as input to `last_per_minute`."""
     return tick_log.selectExpr("row_no", *VALUES, "false AS is_new")
@@ -66,6 +73,11 @@ def new_rows(classified: DataFrame, tick_id: str) -> DataFrame:
     return classified.selectExpr(f"{tick_id} AS row_no", *VALUES, "true AS is_new")
 
 
+def closing_rows(ticks: DataFrame, watchlist: Watchlist) -> DataFrame:
+    """The `new_rows` of each pair's last tick of a minute, chosen before presets multiply them."""
+    return new_rows(watchlist.classify(closing_ticks(watchlist.watchable(ticks))), "seq")
+
+
 def last_per_minute(rows: DataFrame) -> DataFrame:
     """One row per pair and minute: the latest new one, or else the stored one written last."""
     minutes = rows.selectExpr("*", f"{minute_start('ts')} AS minute")
@@ -81,12 +93,20 @@ def label_flags(classified: DataFrame) -> DataFrame:
 
 
 def surviving_rows(tick_log: DataFrame, new: DataFrame) -> DataFrame:
-    """Per pair and minute that the `new_rows` do not have, the stored row written last."""
-    return last_per_minute(stored_rows(tick_log).union(new)).where("NOT is_new")
+    """Per pair and minute that the `new_rows` do not have, the stored row written last.
+
+    Only the keys of new rows are moved, and only in the log's minutes, which the calendar bounds.
+    """
+    minute = f"{minute_start('ts')} AS minute"
+    logged = F.broadcast(tick_log.selectExpr(minute).distinct())
+    keys = new.selectExpr("row_no", *PAIR, "ts", "is_new", minute)
+    rivals = keys.join(logged, "minute", "left_semi").drop("minute")
+    rows = stored_rows(tick_log).unionByName(rivals, allowMissingColumns=True)
+    return last_per_minute(rows).where("NOT is_new")
 
 
 def numbered_after(new: DataFrame, last: int) -> DataFrame:
-    """`new_rows` with a ``row_no`` that rises from above ``last`` by time, tick and preset."""
-    order = ["ts", "row_no", "preset"]
-    numbered = number_rows(new.withColumn("log", F.lit(0)), "log", order, "place")
+    """`new_rows` sorted by time, tick and preset, with a ``row_no`` rising from above ``last``."""
+    order, one_log = ["ts", "row_no", "preset"], new.withColumn("log", F.lit(0))
+    numbered = number_rows(one_log, "log", order, "place", few_groups=True)
     return numbered.withColumn("row_no", F.col("place") + last).select(new.columns)

@@ -231,16 +231,19 @@ class SplitTable(SnapshotTable):
         forget: Collection[str] = (),
         note: dict | None = None,
         check: Callable[[dict[str, dict]], None] | None = None,
+        gathered: bool = False,
     ) -> None:
         """Put ``rows`` in the place of `read_parts` and drop the parts to ``forget``, all at once.
 
         ``note`` is merged into the table's. ``check`` sees the summaries of the rows as written,
-        and can keep them from ever being seen by raising.
+        and can keep them from ever being seen by raising. Rows that are ``gathered``, so that each
+        task has only a few parts, are written where they are.
         """
         before = self._json(self.find(), _PARTS) or {}
         folders = {part: at for part, at in before.items() if part not in forget}
         folders |= dict.fromkeys(parts)
-        parted = _dealt_to_writers(rows.selectExpr("*", f"string({self.part}) AS part"), len(parts))
+        parted = rows.selectExpr("*", f"string({self.part}) AS part")
+        parted = parted if gathered else _dealt_to_writers(parted, len(parts))
         with new_version(self.spark, self.path) as folder:
             self._save(parted, folder, by="part")
             written = {

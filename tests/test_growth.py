@@ -4,6 +4,7 @@ import json
 
 import pytest
 
+from barsieve.jobs import monitoring, tick_store
 from barsieve.operators.ticks import Watchlist
 from barsieve.schemas import INPUT_TABLES
 from barsieve.streaming import quotes
@@ -116,3 +117,19 @@ def test_unwatched_ticks_are_dropped_without_a_shuffle(tasks_of, watching, polli
     kept, found = watching(100).pinned(broadcast_rows=0).watchable(polling(1000, 1)), []
     assert shuffled(tasks_of(lambda: found.extend(kept.collect()))) == 0
     assert sorted(tick.seq for tick in found) == list(range(100))
+
+
+@pytest.fixture
+def log(frame, polling, tmp_path):
+    """A stored log with 20 made-up symbols in one minute, half under an unwatched preset."""
+    logged = polling(20, 1).selectExpr("*", "seq + 1 AS row_no", "'p' || (seq % 2 * 2) AS preset")
+    blank = frame(INPUT_TABLES["tick_log"], [])
+    inherited = blank.unionByName(logged.drop("seq"), allowMissingColumns=True)
+    return tick_store.open_tick_log(inherited, str(tmp_path))
+
+
+def test_new_log_rows_are_shuffled_once(tasks_of, watching, polling, log):
+    watchlist, ticks, new = watching(200), polling(300, 60), 200 * 60 * 2
+    assert shuffled(tasks_of(lambda: monitoring.log_ticks(log, ticks, watchlist))) < 2 * new
+    numbers = [row.row_no for row in log.read().select("row_no").collect()]
+    assert sorted(numbers) == [*range(2, 21, 2), *range(21, 21 + new)]
