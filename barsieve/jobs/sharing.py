@@ -11,7 +11,7 @@ from barsieve.jobs.retention import find_tick_log
 from barsieve.jobs.tick_store import TickLog
 from barsieve.operators.alerts import NEW_PAIR_FLAGS
 from barsieve.operators.joins import join_per_key
-from barsieve.operators.tick_log import FLAGS, QUARTER, VALUES
+from barsieve.operators.tick_log import FLAGS, QUARTER, VALUES, unusual_flags
 from barsieve.runtime import materialize, together
 from barsieve.schemas import INPUT_TABLES, PAIR, only
 from barsieve.sources.csv_tables import CsvMirror, checksum
@@ -48,12 +48,12 @@ class SharedTickLog:
 
     def read(self) -> DataFrame:
         """The shared ticks, all with the current flags of their pair."""
-        rows = join_per_key(self.ticks.read(), self.flags.read(), PAIR, "left")
+        rows = join_per_key(self.ticks.read(), unusual_flags(self.flags.read()), PAIR, "left")
         return rows.select(*VALUES, *FLAGS).fillna(NEW_PAIR_FLAGS)
 
     def _follow_polled(self, log: TickLog, repair: bool) -> set[str]:
-        """A polling log knows the checksums of its quarters."""
-        return self.ticks.update(log.quarters(), log.table.read_parts, repair)
+        """A polling log knows the checksums of its quarters, and keeps their files apart."""
+        return self.ticks.update(log.quarters(), log.read_quarters, repair, gathered=True)
 
     def _follow_live(self, log: LiveTickLog, repair: bool) -> set[str]:
         """The copy is committed with the log's position, and later batches name their quarters.

@@ -1,5 +1,9 @@
 """The stored tick log: one row per pair and minute, and each pair's alert state."""
 
+from collections import defaultdict
+from collections.abc import Collection
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +20,9 @@ from barsieve.sources.store import SplitTable
 # Changes of state are folded into one part when there are this many.
 STATE_PARTS = 20
 
+# Ticks pack so well that a file split of the usual size has too many to sort in memory.
+TICKS_PER_TASK = 1_000_000
+
 _STATE = "state-"
 _SCHEMA = f"{INPUT_TABLES['tick_log']}, reached struct<ts: timestamp_ntz, page_id: bigint>"
 _PART = f"IF(ts IS NULL, '{_STATE}' || row_no, {QUARTER})"
@@ -64,6 +71,18 @@ class TickLog:
             known |= self.table.summarize(self.table.read_parts(unchecked))
         return {part: {"checksum": own["checksum"]} for part, own in known.items()}
 
+    def read_quarters(self, quarters: Collection[str]) -> DataFrame:
+        """The ticks of these quarters without flags, in tasks of about `TICKS_PER_TASK` or a file.
+
+        Spark spreads every read over all cores, so each read takes only what these can hold.
+        """
+        at_once = TICKS_PER_TASK * self.table.spark.sparkContext.defaultParallelism
+        summaries, reads, so_far = self.table.summaries(), defaultdict(list), 0
+        for quarter in sorted(quarters):
+            reads[so_far // at_once].append(quarter)
+            so_far += summaries[quarter]["n_rows"]
+        return reduce(DataFrame.union, map(self.table.read_parts, reads.values() or [()]))
+
     def upsert(
         self, classified: DataFrame, tick_id: str, state: DataFrame, note: dict | None = None
     ) -> None:

@@ -73,12 +73,14 @@ class CsvMirror(SplitTable):
         read: Callable[[Collection[str]], DataFrame],
         repair: bool = False,
         note: dict | None = None,
+        gathered: bool = False,
     ) -> set[str]:
         """Rewrite and return the parts whose summary is not the ``wanted`` one.
 
         ``read`` gives at least the rows of such parts. If one does not read back as wanted, this
         raises, and readers keep getting the previous copy. The other parts are trusted to be as
         they were written, unless ``repair`` asks for an `audit`. ``note`` is committed with them.
+        See `replace_parts` for rows that are read ``gathered``.
         """
         present = (self.audit() if repair else self.summaries()) if self.parts() else {}
         changed = {part: own for part, own in wanted.items() if present.get(part) != own}
@@ -92,7 +94,8 @@ class CsvMirror(SplitTable):
                 raise RuntimeError(f"the copy at {self.path} reads back as {found}, not {changed}")
 
         rows = read(changed).where(F.expr(f"string({self.part})").isin(list(changed)))
-        self.replace_parts(rows.select(names(self.schema)), changed, unwanted, note, check)
+        rows = rows.select(names(self.schema))
+        self.replace_parts(rows, changed, unwanted, note, check, gathered)
         return set(changed)
 
     def audit(self) -> dict[str, dict]:

@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from barsieve.jobs import monitoring, tick_store
+from barsieve.jobs import monitoring, sharing, tick_store
 from barsieve.operators.ticks import Watchlist
 from barsieve.schemas import INPUT_TABLES
 from barsieve.streaming import quotes
@@ -133,3 +133,15 @@ def test_new_log_rows_are_shuffled_once(tasks_of, watching, polling, log):
     assert shuffled(tasks_of(lambda: monitoring.log_ticks(log, ticks, watchlist))) < 2 * new
     numbers = [row.row_no for row in log.read().select("row_no").collect()]
     assert sorted(numbers) == [*range(2, 21, 2), *range(21, 21 + new)]
+
+
+def test_a_log_is_shared_without_shuffling_its_ticks(
+    spark, tmp_path, configure, monkeypatch, tasks_of, watching, polling, log
+):
+    monkeypatch.setattr(tick_store, "TICKS_PER_TASK", 2000, raising=False)
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monitoring.log_ticks(log, polling(200, 60), watching(200))
+    shared, copy = sharing.SharedTickLog(spark, str(tmp_path)), []
+    assert shuffled(tasks_of(lambda: shared.follow(log))) < 24_000 / 4
+    assert shuffled(tasks_of(lambda: copy.extend(rows_of(shared.read())))) < 24_000 / 4
+    assert_same_rows(log.read().drop("row_no"), copy)
