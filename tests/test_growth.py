@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from barsieve.jobs import monitoring, sharing, tick_store
+from barsieve.jobs import monitoring, retention, sharing, tick_store
 from barsieve.operators.ticks import Watchlist
 from barsieve.schemas import INPUT_TABLES
 from barsieve.streaming import quotes
@@ -145,3 +145,18 @@ def test_a_log_is_shared_without_shuffling_its_ticks(
     assert shuffled(tasks_of(lambda: shared.follow(log))) < 24_000 / 4
     assert shuffled(tasks_of(lambda: copy.extend(rows_of(shared.read())))) < 24_000 / 4
     assert_same_rows(log.read().drop("row_no"), copy)
+
+
+def test_upkeep_moves_few_rows_when_nothing_is_broadcast(
+    spark, tmp_path, configure, tasks_of, watching, polling, log
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    watchlist, ticks = watching(200).pinned(broadcast_rows=0), polling(300, 60)
+
+    def upkeep():
+        monitoring.log_ticks(log, ticks, watchlist)
+        retention.trim_store(spark, str(tmp_path), ticks=3)
+
+    assert shuffled(tasks_of(upkeep)) < 3 * 24_000
+    kept = log.read().sort("row_no").selectExpr("minute(ts)", "symbol", "preset").collect()
+    assert kept == [(59, "S198", "p1"), (59, "S199", "p0"), (59, "S199", "p1")]
