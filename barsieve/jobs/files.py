@@ -42,7 +42,7 @@ def backtest_files(
     spark: SparkSession, vendor_dir: str, presets: Sequence[Preset], output_dir: str
 ) -> DataFrame:
     """`backtest_bars` for a folder of vendor files."""
-    return backtest_bars(read_vendor_files(spark, vendor_dir), presets, output_dir)
+    return backtest_bars(materialize(read_vendor_files(spark, vendor_dir)), presets, output_dir)
 
 
 def backtest_bars(bars: DataFrame, presets: Sequence[Preset], output_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ the partitioning by symbol that the indicators set up, until results are summed
 """
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,15 +37,30 @@ EVALUATION_INDICATORS = (
 ENTRY_RULE = ("sma_up", "sto_up", "gl_up", "above_mean")
 EXIT_RULE = ("sma_down", "gl_down", "value_ok", "price_ok")
 
+# How many rows of a bar and a preset one task is given to sort and follow.
+SIGNALS_PER_TASK = 2_000_000
+
 _SO_FAR = f"({BY_PAIR} {SO_FAR})"
 _BEFORE = f"({BY_PAIR} {EARLIER})"
 
 
+def _spread_by_symbol(bars: DataFrame, presets: int) -> DataFrame:
+    """Deal the symbols to enough tasks for `SIGNALS_PER_TASK`, in full waves of the cluster.
+
+    Adaptive execution would size the tasks by the packed bars, before the presets multiply them.
+    """
+    if (tasks := bars.count() * presets / SIGNALS_PER_TASK) <= 1:
+        return bars
+    cores = bars.sparkSession.sparkContext.defaultParallelism
+    return bars.repartition(cores * ceil(tasks / cores), "symbol")
+
+
 def historical_signals(
     bars: DataFrame, presets: Sequence[Preset], columns: Sequence[str] = ()
 ) -> DataFrame:
     """Label each bar that ends 100 consecutive closes, from those 100 bars alone."""
     needed = ["unbroken_close_avg", *EVALUATION_INDICATORS, *columns]
+    bars = _spread_by_symbol(bars, len(presets))
     rows = indicators(bars, presets, needed, Scope(EVALUATION_HORIZON))
     evaluated = rows.withColumnRenamed("unbroken_close_avg", "close_avg").dropna(subset="close_avg")
     label = f"""CASE WHEN {" AND ".join(ENTRY_RULE)} THEN 'Entry'

@@ -5,12 +5,16 @@ import json
 import pytest
 
 from barsieve.jobs import monitoring, retention, sharing, tick_store
+from barsieve.operators import evaluation
+from barsieve.operators.settings import Preset
 from barsieve.operators.ticks import Watchlist
 from barsieve.schemas import INPUT_TABLES
 from barsieve.streaming import quotes
 from barsieve.streaming.alerts import AlertLatch
 from tests.compare import assert_same_rows, rows_of
 
+PRESETS = [Preset(f"p{n}", 0, 0, 1e6, 3, 12 + n, 20, 7, 5, 2) for n in range(2)]
+
 
 @pytest.fixture
 def tasks_of(spark, tmp_path_factory):
@@ -160,3 +164,38 @@ def test_upkeep_moves_few_rows_when_nothing_is_broadcast(
     assert shuffled(tasks_of(upkeep)) < 3 * 24_000
     kept = log.read().sort("row_no").selectExpr("minute(ts)", "symbol", "preset").collect()
     assert kept == [(59, "S198", "p1"), (59, "S199", "p0"), (59, "S199", "p1")]
+
+
+@pytest.fixture
+def waves(spark):
+    """Made-up daily bars through 26 June 2024, whose prices swing in waves."""
+
+    def bars(symbols, days):
+        return spark.range(0, symbols * days, 1, 4).selectExpr(
+            f"'S' || (id % {symbols}) AS symbol",
+            f"date_sub(DATE '2024-06-26', int(id DIV {symbols})) AS bar_date",
+            f"round(40 + 9 * sin(id / {symbols} / 4 + id % {symbols}) + sin(id), 2) AS close_price",
+            "close_price AS open_price",
+            "close_price + 1 AS high_price",
+            "close_price - 1 AS low_price",
+            "1000000L AS volume",
+        )
+
+    return bars
+
+
+@pytest.mark.parametrize(
+    "evaluate",
+    [
+        evaluation.strategy_curves,
+    ],
+)
+def test_a_larger_market_is_evaluated_in_more_tasks(monkeypatch, tasks_of, waves, evaluate):
+    def result():
+        return evaluate(evaluation.historical_signals(waves(400, 110), PRESETS))
+
+    expected = rows_of(result())
+    monkeypatch.setattr(evaluation, "SIGNALS_PER_TASK", 6000, raising=False)
+    tasks = tasks_of(lambda: assert_same_rows(result(), expected))
+    most_bars = max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
+    assert expected and most_bars * len(PRESETS) < 2 * 6000
