@@ -1,6 +1,7 @@
 """Jobs move each row only a few times, and their tasks stay small however large the input is."""
 
 import json
+from datetime import date
 
 import pytest
 
@@ -8,6 +9,7 @@ from barsieve.jobs import monitoring, retention, sharing, tick_store
 from barsieve.operators import evaluation
 from barsieve.operators.settings import Preset
 from barsieve.operators.ticks import Watchlist
+from barsieve.runtime import small_table
 from barsieve.schemas import INPUT_TABLES
 from barsieve.streaming import quotes
 from barsieve.streaming.alerts import AlertLatch
@@ -184,10 +186,17 @@ def waves(spark):
     return bars
 
 
+def breadth(signals):
+    schema = "as_of date, return_3m double, return_ytd double"
+    index = small_table(signals.sparkSession, [(date(2024, 6, 1), 1, 2)], schema)
+    return evaluation.market_breadth(signals, index)
+
+
 @pytest.mark.parametrize(
     "evaluate",
     [
         evaluation.strategy_curves,
+        breadth,
     ],
 )
 def test_a_larger_market_is_evaluated_in_more_tasks(monkeypatch, tasks_of, waves, evaluate):
