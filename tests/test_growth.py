@@ -197,6 +197,7 @@ def breadth(signals):
     [
         evaluation.strategy_curves,
         breadth,
+        evaluation.cut_loss_trades,
     ],
 )
 def test_a_larger_market_is_evaluated_in_more_tasks(monkeypatch, tasks_of, waves, evaluate):
