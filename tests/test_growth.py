@@ -192,12 +192,17 @@ def breadth(signals):
     return evaluation.market_breadth(signals, index)
 
 
+def summary(signals):
+    return evaluation.strategy_summary(evaluation.strategy_curves(signals))
+
+
 @pytest.mark.parametrize(
     "evaluate",
     [
         evaluation.strategy_curves,
         breadth,
         evaluation.cut_loss_trades,
+        summary,
     ],
 )
 def test_a_larger_market_is_evaluated_in_more_tasks(monkeypatch, tasks_of, waves, evaluate):
