@@ -203,6 +203,7 @@ def summary(signals):
         breadth,
         evaluation.cut_loss_trades,
         summary,
+        evaluation.trade_ledger,
     ],
 )
 def test_a_larger_market_is_evaluated_in_more_tasks(monkeypatch, tasks_of, waves, evaluate):
