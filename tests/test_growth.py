@@ -196,6 +196,10 @@ def summary(signals):
     return evaluation.strategy_summary(evaluation.strategy_curves(signals))
 
 
+def leaderboard(signals):
+    return evaluation.preset_leaderboard(summary(signals))
+
+
 @pytest.mark.parametrize(
     "evaluate",
     [
@@ -204,6 +208,7 @@ def summary(signals):
         evaluation.cut_loss_trades,
         summary,
         evaluation.trade_ledger,
+        leaderboard,
     ],
 )
 def test_a_larger_market_is_evaluated_in_more_tasks(monkeypatch, tasks_of, waves, evaluate):
