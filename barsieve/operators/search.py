@@ -12,7 +12,10 @@ pairs, and a generation only combines stored test results: one cheap pass for hu
 import random
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import astuple
+from functools import reduce
 from itertools import chain, count, product
+from math import ceil
+from operator import and_, or_
 from typing import NamedTuple
 
 import numpy as np
@@ -58,6 +61,14 @@ _VOTES = (
     (f"gl_up AND ({_IN_BUY_ZONE})", "gl_down", "close_price < prior_breakout_l"),
     ("sto_up", "true", "false"),
 )
+_BITS_PER_PROBE = sum(map(len, _VOTES))
+_PROBES_PER_WORD = 63 // _BITS_PER_PROBE
+
+# What each of the thresholds is compared with, and how.
+_SCREENS = (("value_m", np.greater_equal), ("close_price", np.greater), ("close_price", np.less))
+
+_PACKED = "continues binary, votes array<binary>, screens array<binary>, ahead binary"
+_SYMBOLS_PER_PACK = 500
 
 
 class Trial(NamedTuple):
@@ -101,7 +112,8 @@ def _allele(preset: Preset, gene: Sequence[str]) -> tuple:
 def _paths(history: DataFrame, alleles: Mapping[tuple, list]) -> DataFrame:
     """One row per symbol with its tradable bars in order, each with the `_VOTES` of every pair.
 
-    Entry i of a bar's ``votes`` has three bits for the i-th allele of each gene of lengths.
+    Probe i has three bits for the i-th allele of each gene of lengths. A bar's ``votes`` are words
+    that each hold the bits of several probes.
     """
     probes = [
         Preset(str(i), 0, 0, 0, *chain(*(alleles[g][i % len(alleles[g])] for g in _LENGTH_GENES)))
@@ -110,23 +122,70 @@ def _paths(history: DataFrame, alleles: Mapping[tuple, list]) -> DataFrame:
     levels = ["breakout_l", "breakout_ml", "breakout_mh", "prior_breakout_l"]
     bits = " + ".join(f"IF({test}, {1 << bit}, 0)" for bit, test in enumerate(chain(*_VOTES)))
     values = ["bar_date", "close_price", "value_m", *(f"{name}_ahead" for name in PERIOD_ENDS)]
-    by_probe = ", ".join(f"max(IF(probe = {probe.name}, bits, 0))" for probe in probes)
+    placed = f"shiftleft(bigint(bits), probe % {_PROBES_PER_WORD} * {_BITS_PER_PROBE}) AS bits"
+    words = range(ceil(len(probes) / _PROBES_PER_WORD))
+    by_word = ", ".join(f"bit_or(IF(word = {word}, bits, 0))" for word in words)
     return (
         daily_rules(history, probes, levels, Scope(SCAN_HORIZON))
         .where("close_price > 0")
         .selectExpr("symbol", *values, "int(preset) AS probe", f"{bits} AS bits")
+        .selectExpr("symbol", *values, f"probe DIV {_PROBES_PER_WORD} AS word", placed)
         .groupBy("symbol", *values)
-        .agg(F.expr(f"array({by_probe}) AS votes"))
+        .agg(F.expr(f"array({by_word}) AS votes"))
         .groupBy("symbol")
         .agg(F.sort_array(F.collect_list(F.struct(*values, "votes"))).alias("path"))
     )
 
 
-def _trade(paths: DataFrame, candidates: Sequence[Preset], alleles: Mapping) -> list[np.ndarray]:
+def _packs(paths: DataFrame, alleles: Mapping[tuple, list]) -> DataFrame:
+    """Lay the `_paths` of many symbols end to end, and keep each test as a bit per bar.
+
+    A bar ``continues`` its symbol unless it is the first. ``screens`` has a test for each allele of
+    each threshold, and ``ahead`` the doubles of one period after the other.
+    """
+    least_values, *prices = ([limit for (limit,) in alleles[(name,)]] for name in THRESHOLDS)
+    millions = [Preset("", value, 0, 0, 1, 1, 1, 1, 1, 1).min_value_m for value in least_values]
+
+    def pack_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), _SYMBOLS_PER_PACK):
+                yield _pack(batch["path"].slice(start, _SYMBOLS_PER_PACK), [millions, *prices])
+
+    return paths.select("path").mapInArrow(pack_all, _PACKED)
+
+
+def _pack(paths: pa.ListArray, thresholds: Sequence[Sequence[float]]) -> pa.RecordBatch:
+    bars, sizes = paths.flatten(), paths.value_lengths().to_numpy()
+
+    def column(name: str) -> np.ndarray:
+        return bars.field(name).to_numpy(zero_copy_only=False)
+
+    def as_bits(flags: np.ndarray) -> bytes:
+        return np.packbits(flags, bitorder="little").tobytes()
+
+    words = bars.field("votes").flatten().to_numpy().reshape(len(bars), -1).T.copy()
+    masks = [1 << bit for bit in range(_PROBES_PER_WORD * _BITS_PER_PROBE)]
+    continues = np.ones(len(bars), bool)
+    continues[np.cumsum(sizes) - sizes] = False
+    pack = {
+        "continues": as_bits(continues),
+        "votes": [as_bits(word & mask > 0) for word in words for mask in masks],
+        "screens": [
+            as_bits(passes(column(name), limit))
+            for (name, passes), limits in zip(_SCREENS, thresholds, strict=True)
+            for limit in limits
+        ],
+        "ahead": np.array([column(f"{period}_ahead") for period in PERIOD_ENDS]).tobytes(),
+    }
+    return pa.RecordBatch.from_pylist([pack])
+
+
+def _trade(packs: DataFrame, candidates: Sequence[Preset], alleles: Mapping) -> list[np.ndarray]:
     """Per candidate, its buys and then its returns per period, summed over all symbols."""
+    screens = [(name, limit) for name in THRESHOLDS for (limit,) in alleles[(name,)]]
     plans = [
         (
-            (preset.min_value_m, preset.price_min, preset.price_max),
+            [screens.index((name, getattr(preset, name))) for name in THRESHOLDS],
             [alleles[gene].index(_allele(preset, gene)) for gene in _LENGTH_GENES],
         )
         for preset in candidates
@@ -134,38 +193,41 @@ def _trade(paths: DataFrame, candidates: Sequence[Preset], alleles: Mapping) ->
 
     def trade_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((len(plans), 1 + len(PERIOD_ENDS)))
-        for batch in filter(len, batches):
-            totals += _trade_paths(batch["path"], plans)
+        for pack in chain.from_iterable(batch.to_pylist() for batch in batches):
+            totals += _trade_pack(pack, plans)
         yield pa.record_batch({"figure": np.arange(totals.size), "total": totals.ravel()})
 
-    sums = paths.mapInArrow(trade_all, "figure long, total double").groupBy("figure").sum("total")
+    sums = packs.mapInArrow(trade_all, "figure long, total double").groupBy("figure").sum("total")
     totals = np.zeros((len(plans), 1 + len(PERIOD_ENDS)))
     for figure, total in sums.collect():
         totals.flat[figure] = total
     return list(totals)
 
 
-def _trade_paths(paths: pa.ListArray, plans: Sequence[tuple]) -> list[list[float]]:
-    bars, sizes = paths.flatten(), paths.value_lengths().to_numpy()
-    close, value, *ahead = (
-        bars.field(name).to_numpy(zero_copy_only=False)
-        for name in ("close_price", "value_m", *(f"{period}_ahead" for period in PERIOD_ENDS))
-    )
-    votes = bars.field("votes").flatten().to_numpy().reshape(len(bars), -1).T.astype("i2", "C")
-    is_first = np.zeros(len(bars), bool)
-    is_first[np.cumsum(sizes) - sizes] = True
+def _trade_pack(pack: Mapping, plans: Sequence[tuple]) -> list[list[float]]:
+    def as_number(bits: bytes) -> int:
+        return int.from_bytes(bits, "little")
+
+    def as_flags(number: int) -> np.ndarray:
+        octets = np.frombuffer(number.to_bytes(len(pack["continues"]), "little"), np.uint8)
+        return np.unpackbits(octets, bitorder="little").view(bool)
+
+    continues = as_number(pack["continues"])
+    votes, screens = (list(map(as_number, pack[name])) for name in ("votes", "screens"))
+    ahead = np.frombuffer(pack["ahead"]).reshape(len(PERIOD_ENDS), -1)
 
     results = []
-    for (least_value, above, below), probes in plans:
-        trend, channel, momentum = (votes[probe] >> 3 * gene for gene, probe in enumerate(probes))
-        unanimous = trend & channel & momentum
-        sells = (unanimous & 2 | channel & 4) > 0
-        buys = (unanimous & 1 > 0) & ~sells & (value >= least_value)
-        buys &= (close > above) & (close < below)
-        orders = np.flatnonzero(buys | sells | is_first)
-        is_long = buys[orders].astype(int)
-        bought = is_long - np.roll(is_long, 1) * ~is_first[orders]
-        trades, signs = orders[bought != 0], bought[bought != 0]
+    for limits, probes in plans:
+        firsts = [_BITS_PER_PROBE * probe + 3 * gene for gene, probe in enumerate(probes)]
+        entries, exits, stops = zip(*(votes[first : first + 3] for first in firsts), strict=True)
+        sells = reduce(and_, exits) | reduce(or_, stops)
+        buys = reduce(and_, [*entries, *(screens[limit] for limit in limits)]) & ~sells
+        # In this sum each buy starts a carry, which runs on up to the next sell or symbol.
+        holds = buys | continues & ~sells
+        was_long = ((holds + buys) ^ holds ^ buys) & continues
+        opened, closed = buys & ~was_long, sells & was_long
+        trades = np.flatnonzero(as_flags(opened | closed))
+        signs = 2.0 * as_flags(opened)[trades] - 1
         results.append([np.sum(signs > 0), *(signs @ returns[trades] for returns in ahead)])
     return results
 
@@ -225,14 +287,14 @@ def search_presets(
     totals = history.groupBy("symbol").max(*(f"{name}_all" for name in PERIOD_ENDS))
     means = [F.coalesce(F.avg(f"`{name}`"), F.lit(0.0)) for name in totals.columns[1:]]
     symbols, *holding = totals.agg(F.count("*"), *means).first()
-    paths = materialize(_paths(history, alleles))
+    packs = materialize(_packs(_paths(history, alleles), alleles))
 
     chance, trials, elites = random.Random(seed), [], []
     for generation in count():
         known = [trial.preset for trial in trials] or list(presets)
         parents = known[:elite] if trials else []
         candidates = ([] if trials else known) + _breed(parents, known, population, alleles, chance)
-        for candidate, (buys, *sums) in zip(candidates, _trade(paths, candidates, alleles)):
+        for candidate, (buys, *sums) in zip(candidates, _trade(packs, candidates, alleles)):
             returns = tuple(round(total / max(symbols, 1), 9) for total in sums)
             trials.append(Trial(candidate, generation, int(buys), returns))
         trials.sort(key=lambda trial: (-trial.returns[0], trial.preset.name))

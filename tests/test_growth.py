@@ -2,11 +2,12 @@
 
 import json
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 
 from barsieve.jobs import monitoring, retention, sharing, tick_store
-from barsieve.operators import evaluation
+from barsieve.operators import evaluation, search
 from barsieve.operators.settings import Preset
 from barsieve.operators.ticks import Watchlist
 from barsieve.runtime import small_table
@@ -220,3 +221,15 @@ def test_a_larger_market_is_evaluated_in_more_tasks(monkeypatch, tasks_of, waves
     tasks = tasks_of(lambda: assert_same_rows(result(), expected))
     most_bars = max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
     assert expected and most_bars * len(PRESETS) < 2 * 6000
+
+
+def test_a_generation_reads_few_bytes_a_bar_however_they_are_packed(monkeypatch, waves):
+    def trials():
+        return search.search_presets(waves(24, 150), PRESETS, population=32, patience=0)
+
+    with patch.object(search, "_trade", wraps=search._trade) as trade:
+        side_by_side = rows_of(trials())
+    assert trade.call_args.args[0].toArrow().nbytes < 64 * 24 * 150
+    assert any(trial["buys"] for trial in side_by_side)
+    monkeypatch.setattr(search, "_SYMBOLS_PER_PACK", 1)
+    assert_same_rows(trials(), side_by_side)
