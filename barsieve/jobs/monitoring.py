@@ -11,6 +11,7 @@ from barsieve.jobs.sharing import SharedTickLog
 from barsieve.jobs.signals import HISTORY, run_parts
 from barsieve.jobs.tick_store import TickLog
 from barsieve.operators import tick_log
+from barsieve.operators.bars import horizons_from
 from barsieve.operators.dates import AsOf
 from barsieve.operators.scan import scan
 from barsieve.operators.settings import Preset, current_subscribers
@@ -108,13 +109,15 @@ def rehearse(
     spark, bars = bars.sparkSession, materialize(bars)
     runs = _runs_table(spark, f"{folder}/runs")
 
-    def scan_evening(rec_date: date) -> None:
-        run = scan(bars.where(F.col("bar_date") <= rec_date), presets, LEVELS)
-        runs.replace_parts(run.withColumn("rec_date", F.lit(rec_date)), run_parts(rec_date))
-
     eve = F.expr("date_sub(date(ts), 1)")
     in_force = AsOf.among(bars, "bar_date").attach(in_session(ticks), eve, "inner")
     firsts = in_force.groupBy("bar_date").agg(F.min("seq")).collect()
+    recent = materialize(horizons_from(bars, min(firsts).bar_date)) if firsts else bars
+
+    def scan_evening(rec_date: date) -> None:
+        run = scan(recent.where(F.col("bar_date") <= rec_date), presets, LEVELS)
+        runs.replace_parts(run.withColumn("rec_date", F.lit(rec_date)), run_parts(rec_date))
+
     monitor = AlertTape(spark, f"{folder}/monitor", FollowedRuns(runs, f"{folder}/watched"))
     pauses = {seq: partial(scan_evening, rec_date) for rec_date, seq in firsts}
     return replay_live(monitor, ticks, "seq", pauses)

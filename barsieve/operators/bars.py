@@ -1,6 +1,7 @@
 """From raw loads to one bar per symbol and day, and the scan's horizon of them."""
 
 from collections.abc import Mapping
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -81,6 +82,12 @@ def trailing_bars(bars: DataFrame, horizon: int = SCAN_HORIZON) -> DataFrame:
     return bars.withColumn("day_no", F.expr(f"int({horizon - 1} - ({later}))")).where("day_no >= 0")
 
 
+def horizons_from(bars: DataFrame, first: date) -> DataFrame:
+    """The bars that are among the `trailing_bars` on the day ``first`` or on a later one."""
+    is_known = F.col("bar_date") <= first
+    return trailing_bars(bars.where(is_known)).drop("day_no").union(bars.where(~is_known))
+
+
 def history_stats(bars: DataFrame) -> DataFrame:
     """Each symbol's size, averages and extremes; nulls are skipped and zeros count."""
     measures = (

@@ -298,7 +298,7 @@ def _one_pass(
     used = [series for inputs in group.values() for series in inputs.values()]
     wanted = {series.name: series for series in used if scope.fits(series)}
     slots = {name: slot for slot, name in enumerate(wanted)}
-    packed = with_series(bars, list(wanted.values())).selectExpr(
+    packed = with_series(bars, list(wanted.values()), scope.newest_only).selectExpr(
         *bars.columns, f"CAST(array({', '.join(slots)}) AS array<double>) AS series"
     )
 

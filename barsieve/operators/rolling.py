@@ -15,6 +15,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from functools import cache
 from itertools import groupby
+from math import inf
 from operator import attrgetter
 
 from pyspark.sql import DataFrame
@@ -32,6 +33,7 @@ class Series:
 
     ``reach`` is how many bars, this one included, it needs in order to have a value. ``step``
     says when it can be selected: after so many window passes, and so many projections since.
+    ``looks_back`` is on how many earlier bars it reads its inputs.
     """
 
     name: str
@@ -39,6 +41,7 @@ class Series:
     inputs: tuple["Series", ...]
     reach: int
     step: tuple[int, int]
+    looks_back: float = 0
 
     def __str__(self) -> str:
         return self.name
@@ -55,9 +58,12 @@ def _projection(name: str, sql: str, *inputs: Series) -> Series:
     return Series(name, sql, inputs, reach, (passes, projections + 1))
 
 
-def _window(name: str, call: str, series: Series, frame: str = "", looks_back: int = 0) -> Series:
+def _window(
+    name: str, call: str, series: Series, frame: str = "", looks_back: float = 0
+) -> Series:
     sql = f"{call} OVER ({BY_SYMBOL} {frame})"
-    return Series(name, sql, (series,), series.reach + looks_back, (series.step[0] + 1, 0))
+    reach = series.reach if looks_back == inf else series.reach + looks_back
+    return Series(name, sql, (series,), reach, (series.step[0] + 1, 0), looks_back)
 
 
 def lag(series: Series, bars: int, before_start: str = _GAP) -> Series:
@@ -76,13 +82,13 @@ def lead(series: Series, bars: int) -> Series:
 def so_far(function: str, series: Series) -> Series:
     """An aggregate of the symbol's values up to this bar, with gaps as nulls."""
     call = f"{function}(nanvl({series}, NULL))"
-    return _window(f"{series}_{function}_so_far", call, series, SO_FAR)
+    return _window(f"{series}_{function}_so_far", call, series, SO_FAR, inf)
 
 
 def overall(function: str, series: Series) -> Series:
     """An aggregate of all the symbol's values, with gaps as nulls."""
     call = f"{function}(nanvl({series}, NULL))"
-    return _window(f"{series}_{function}_overall", call, series, WHOLE)
+    return _window(f"{series}_{function}_overall", call, series, WHOLE, inf)
 
 
 def rolling(function: str, series: Series, length: int) -> Series:
@@ -111,14 +117,18 @@ def newest(function: str, series: Series, length: int) -> Series:
 
     One aggregate replaces all the lags, for callers that only keep that bar.
     """
-    one = _projection("one", "1D")
-    place, size = so_far("count", one), overall("count", one)
+    place, size = _place_and_size()
     term = f"IF({size} - {place} >= {length}, {_NEUTRAL[function]}, {series})"
     name = f"{series}_newest_{function}{length}"
     terms = _projection(name, f"IF({size} < {length}, {_GAP}, {term})", series, place, size)
     return _window(f"{name}_overall", f"{function}({terms})", terms, WHOLE, length - 1)
 
 
+def _place_and_size() -> tuple[Series, Series]:
+    one = _projection("one", "1D")
+    return so_far("count", one), overall("count", one)
+
+
 def _from_blocks(function: str, series: Series, length: int, before_start: str) -> Series:
     @cache
     def last(bars: int) -> Series:
@@ -148,15 +158,34 @@ def required(wanted: Iterable[Series]) -> dict[str, Series]:
     return found
 
 
-def with_series(bars: DataFrame, wanted: list[Series]) -> DataFrame:
-    """Add the ``wanted`` series as columns. All passes share one shuffle and one sort."""
+def _bars_read(pending: list[Series]) -> dict[str, float]:
+    """How many of a symbol's newest bars each series reads, if only the newest is kept at last."""
+    needed_on, read = {}, {}
+    for series in reversed(pending):
+        read[series.name] = needed_on.get(series.name, 1) + series.looks_back
+        for used in series.inputs:
+            needed_on[used.name] = max(needed_on.get(used.name, 1), read[series.name])
+    return read
+
+
+def with_series(bars: DataFrame, wanted: list[Series], newest_only: bool = False) -> DataFrame:
+    """Add the ``wanted`` series as columns. All passes share one shuffle and one sort.
+
+    With ``newest_only`` they hold for each symbol's newest bar alone, and older bars are dropped as
+    soon as no later pass reads them.
+    """
+    place, size = _place_and_size()
+    wanted = [*wanted, place, size] if newest_only else wanted
     pending = sorted(required(wanted).values(), key=attrgetter("step", "name"))
     keep = {*bars.columns, *(series.name for series in wanted)}
-    columns = bars.columns
+    columns, read = bars.columns, _bars_read(pending)
     for step, group in groupby(pending, attrgetter("step")):
-        new = list(group)
-        later = {used.name for series in pending if series.step > step for used in series.inputs}
+        new, to_come = list(group), [series for series in pending if series.step > step]
+        later = {used.name for series in to_come for used in series.inputs}
         columns = [name for name in columns if name in keep or name in later]
         bars = bars.selectExpr(*columns, *(f"{series.sql} AS {series}" for series in new))
         columns += [series.name for series in new]
+        still_read = max((read[series.name] for series in to_come), default=1)
+        if newest_only and step[1] == 0 and still_read < inf:
+            bars = bars.where(f"{size} - {place} < {still_read}")
     return bars

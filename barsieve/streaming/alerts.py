@@ -110,16 +110,15 @@ class AlertTape(AlertLatch):
         reached = self._reached.read(through=batch_id)
         last = reached.agg(F.max("seq")).first()[0]
         ticks = ticks if last is None else ticks.where(F.col("seq") > last)
-        classified = self.classify(ticks, batch_id)
+        rows = materialize(each_once(self.classify(ticks, batch_id).select(names(CLASSIFIED))))
         raised, _ = together(
             ticks.sparkSession,
-            lambda: self.raise_alerts(ticks, classified, batch_id),
+            lambda: self.raise_alerts(rows, rows, batch_id),
             lambda: self._reached.replace(
                 reached.union(ticks.select("seq")).agg(F.max("seq").alias("seq")), batch_id + 1
             ),
         )
         advice = raised.select("seq", "preset", "side", "stop_price", "stop_pct")
-        rows = each_once(classified.select(names(CLASSIFIED)))
         self.tape.append(rows.join(advice, ["seq", "preset"], "left"), batch_id)
 
     def read(self) -> DataFrame:

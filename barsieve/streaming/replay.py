@@ -1,25 +1,33 @@
 """Run a streaming job over a recorded table, for catching up or for reproducing a day."""
 
 from collections.abc import Callable, Mapping
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barsieve.runtime import shuffle_partitions
+from barsieve.runtime import shuffle_partitions, together
 from barsieve.sources.paths import HadoopPath
 from barsieve.streaming.base import StreamJob
 
 # Every state partition commits files in every batch, so a short recording gets few of them.
 _ROWS_PER_PARTITION = 1_000_000
 
+# A batch of a sorted recording comes from few tasks. Short files let all cores read it.
+_ROWS_PER_FILE = 200_000
+
 
 def _partitions(job: StreamJob, size: int) -> int:
     enough = max(job.spark.sparkContext.defaultParallelism, size // _ROWS_PER_PARTITION)
     return min(enough, shuffle_partitions(job.spark))
 
 
+def _deliver(rows: DataFrame, folder: str, mode: str = "errorifexists") -> None:
+    rows.write.option("maxRecordsPerFile", _ROWS_PER_FILE).parquet(folder, mode=mode)
+
+
 def replay(
     job: StreamJob,
     recorded: DataFrame,
@@ -40,7 +48,7 @@ def replay(
     for after, through in pairwise([None, *sorted(set(cuts or []))[:-1], None]):
         rows = recorded if after is None else recorded.where(F.col(arrival) > after)
         rows = rows if through is None else rows.where(F.col(arrival) <= through)
-        rows.write.parquet(inbox, mode="append")
+        _deliver(rows, inbox, "append")
         job.start(inbox, partitions=_partitions(job, size)).awaitTermination()
         upkeep()
     return job.read()
@@ -60,10 +68,10 @@ def replay_live(
             rows = recorded if stop is None else recorded.where(F.col(arrival) < stop)
             if start is not None:
                 rows = rows.where(F.col(arrival) >= start)
-                pauses[start]()
             # A running query must not see only some of a batch's files.
             staged = folder / f"staged/{number}"
-            rows.write.parquet(staged.path)
+            pause = pauses.get(start, lambda: None)
+            together(job.spark, pause, partial(_deliver, rows, staged.path))
             staged.move_to(folder / f"inbox/{number}")
             query = query or job.start(f"{job.folder}/inbox/*", "100 milliseconds", partitions)
             while not any(progress.batchId == number for progress in _finished(query)):

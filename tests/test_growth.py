@@ -2,17 +2,18 @@
 
 import json
 from datetime import date
-from unittest.mock import patch
+from unittest.mock import Mock, patch
 
 import pytest
 
 from barsieve.jobs import monitoring, retention, sharing, tick_store
 from barsieve.operators import evaluation, search
+from barsieve.operators.rolling import formula, newest, overall, rolling, with_series
 from barsieve.operators.settings import Preset
 from barsieve.operators.ticks import Watchlist
 from barsieve.runtime import small_table
 from barsieve.schemas import INPUT_TABLES
-from barsieve.streaming import quotes
+from barsieve.streaming import quotes, replay
 from barsieve.streaming.alerts import AlertLatch
 from tests.compare import assert_same_rows, rows_of
 
@@ -233,3 +234,29 @@ def test_a_generation_reads_few_bytes_a_bar_however_they_are_packed(monkeypatch,
     assert any(trial["buys"] for trial in side_by_side)
     monkeypatch.setattr(search, "_SYMBOLS_PER_PACK", 1)
     assert_same_rows(trials(), side_by_side)
+
+
+def test_old_bars_are_not_shuffled_again_every_evening(tmp_path, tasks_of, waves, polling):
+    days = "timestampadd(DAY, seq DIV 10, ts) AS ts"
+    ticks = polling(10, 3).selectExpr("* EXCEPT (ts)", days)
+    tasks = tasks_of(lambda: monitoring.rehearse(waves(10, 3000), PRESETS, ticks, str(tmp_path)))
+    assert len(list(tmp_path.glob("runs/v*"))) == 3
+    assert shuffled(tasks) < 1.5 * 30_000
+
+
+@pytest.mark.parametrize("days", [9, 120])
+def test_bars_are_dropped_once_the_newest_no_longer_needs_them(waves, days):
+    close = formula("close", "close_price")
+    nested = rolling("sum", rolling("min", close, 27), 8)
+    for wanted in ([nested, newest("sum", rolling("max", close, 3), 7)], [overall("sum", nested)]):
+        columns = ["symbol", "bar_date", *map(str, wanted)]
+        expected = with_series(waves(5, days), wanted).where("bar_date = DATE '2024-06-26'")
+        found = with_series(waves(5, days), wanted, newest_only=True).select(columns)
+        assert_same_rows(found.fillna(-1.0), rows_of(expected.fillna(-1.0)))
+
+
+def test_a_replayed_batch_arrives_in_files_for_many_tasks(spark, tmp_path):
+    job = Mock(spark=spark, folder=str(tmp_path))
+    replay.replay(job, spark.range(0, 800_000, 1, 1), "id", batches=1)
+    delivered = spark.read.parquet(f"{tmp_path}/inbox")
+    assert delivered.count() == 800_000 and len(delivered.inputFiles()) >= 4
