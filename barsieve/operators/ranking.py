@@ -3,7 +3,7 @@
 An ``order`` is a list of SQL expressions, all ascending, that leaves no ties in a group.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +13,9 @@ from barsieve.runtime import materialize
 # The most keys that may meet in one task when a log's floor is looked for.
 KEYS_IN_ONE_TASK = 500_000
 
+# How many of the keys drawn at random lie at or above a proposed cutoff.
+_KEYS_DRAWN = 200
+
 # The partition number stands above these bits in a monotonically increasing id.
 _ROW_ID_BITS = 33
 
@@ -92,6 +95,21 @@ def retention_floor(rows: DataFrame, key: Column, limit: int):
     return numbered.where(F.col("place") == size - limit + 1).first().key
 
 
+def proposed_cutoffs(rows: DataFrame, key: Column, limit: int) -> Iterator:
+    """Values of ``key`` that about 2, 16, 128 and more times ``limit`` rows reach, and then None.
+
+    They are estimates, which spare a search for the greatest keys most of a long table. The caller
+    goes on to the next until enough rows do reach one; None stands for the whole table.
+    """
+    size, wanted = rows.count(), 2 * limit
+    while 2 * wanted <= size:
+        place = min(wanted, _KEYS_DRAWN)
+        drawn = rows.sample(place / wanted, seed=0).select(key.alias("key"))
+        yield drawn.orderBy(F.desc("key")).limit(place).agg(F.min("key")).first()[0]
+        wanted *= 8
+    yield None
+
+
 def retain_newest(
     rows: DataFrame, count: int, order: Sequence[str], record_id: str, age: str
 ) -> DataFrame:

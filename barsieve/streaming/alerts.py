@@ -35,7 +35,7 @@ def _fresh(labelled: DataFrame, state: DataFrame) -> DataFrame:
     newest = f"max(ts) OVER (PARTITION BY symbol, preset, block ORDER BY seq {SO_FAR})"
     return (
         labelled.selectExpr("*", f"{newest} AS newest_in_block")
-        .join(carried.hint("merge"), [*PAIR, "block"])
+        .join(carried.hint("shuffle_hash"), [*PAIR, "block"])
         .where("ts = greatest(newest_in_block, newest_before)")
         .where("prior.last_seq IS NULL OR seq > prior.last_seq")
         .drop("newest_in_block", "newest_before")
@@ -161,7 +161,7 @@ class IntradayMonitor(AlertLatch):
             self.outbox.append(alerts.route_alerts(raised, self.listeners), batch_id)
 
         def log() -> None:
-            rows = tick_log.last_per_minute(tick_log.new_rows(classified, "seq"))
+            rows = tick_log.closing_rows(ticks, self.in_force(ticks, batch_id))
             self.log.table.upsert(rows, batch_id + 1)
 
         together(ticks.sparkSession, alert, log)

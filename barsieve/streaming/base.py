@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from barsieve.operators.ranking import check_limit, retention_floor
-from barsieve.runtime import shuffle_partitions
+from barsieve.operators.ranking import check_limit, proposed_cutoffs, retention_floor
+from barsieve.runtime import materialize, shuffle_partitions
 from barsieve.sources.inputs import stream_input
 from barsieve.sources.store import AppendTable, SnapshotTable, committed
 
@@ -162,8 +162,7 @@ class MergedTable(_BatchTable):
         With ``keys`` or ``where``, only the rows that match are merged. The merge must keep these
         apart from the others.
         """
-        bases, start = self._base(through)
-        rows = bases.read_versions([start]).unionByName(self._batches.read(start, through))
+        rows = self._unmerged(through)
         if where is not None:
             rows = rows.where(where)
         if keys is not None:
@@ -175,6 +174,10 @@ class MergedTable(_BatchTable):
         _, start = self._base((self.last_batch() or 0) - 1)
         return _since(self._compacted, start) | _since(self._batches, start + 1)
 
+    def _unmerged(self, through: int | None) -> DataFrame:
+        bases, start = self._base(through)
+        return bases.read_versions([start]).unionByName(self._batches.read(start, through))
+
     def _base(self, through: int | None) -> tuple[AppendTable, int]:
         """Where the newest stored result up to ``through`` lies, and its batch."""
         return self._compacted, self._last_compaction(through)
@@ -203,14 +206,20 @@ class TrimmedTable(MergedTable):
         self._place = _as_struct(map(F.expr, order))
 
     def trim(self, limit: int) -> None:
-        """Keep the last ``limit`` rows. A table that is no longer than that stays as it is."""
+        """Keep the last ``limit`` rows. A table that is no longer than that stays as it is.
+
+        No row below a cutoff can replace one above it, so only those above are merged. The cutoff
+        is lowered until more than ``limit`` of them remain.
+        """
         check_limit(limit)
         if (through := self.last_batch()) is None:
             return
-        rows = self.read(through)
-        if floor := list(retention_floor(rows, self._place, limit) or ()):
-            kept = self._arrange(self._above(rows, floor))
-            self._trims.rewrite(kept, through, note={"floor": floor})
+        for cutoff in proposed_cutoffs(self._unmerged(through), self._place, limit):
+            rows = materialize(self.read(through, where=cutoff and self._reaches(cutoff)))
+            if floor := list(retention_floor(rows, self._place, limit) or ()):
+                kept = self._arrange(rows.where(self._reaches(floor)))
+                self._trims.rewrite(kept, through, note={"floor": floor})
+                return
 
     def floor(self) -> list | None:
         """The values of ``order`` for the first row that the last trim kept, if there was one."""
@@ -220,15 +229,15 @@ class TrimmedTable(MergedTable):
         self, through: int | None = None, keys: DataFrame | None = None, where: Column | None = None
     ) -> DataFrame:
         floor, rows = self.floor(), super().read(through, keys, where)
-        return self._above(rows, floor) if floor else rows
+        return rows.where(self._reaches(floor)) if floor else rows
 
     def in_use(self) -> dict[str, set[str]]:
         _, start = self._base((self.last_batch() or 0) - 1)
         newest = trim.number if (trim := self._trims.find()) else 0
         return super().in_use() | _since(self._trims, min(start, newest))
 
-    def _above(self, rows: DataFrame, floor: list) -> DataFrame:
-        return rows.where(self._place >= _as_struct(map(F.lit, floor)))
+    def _reaches(self, floor: Sequence) -> Column:
+        return self._place >= _as_struct(map(F.lit, floor))
 
     def _base(self, through: int | None) -> tuple[AppendTable, int]:
         trims = (trim.number for trim in committed(self.spark, self._trims.path))

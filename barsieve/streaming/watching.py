@@ -65,12 +65,16 @@ class WatchingJob(StreamJob):
         super().__init__(spark, folder)
         self.watchlist = watchlist
         self._follows = isinstance(watchlist, FollowedRuns)
+        self.in_force = lru_cache(1)(self._find_in_force)
 
     def classify(self, ticks: DataFrame, batch_id: int) -> DataFrame:
         """One batch's ticks with the levels and label of every preset that watches them."""
-        watchlist = self.watchlist.for_batch(ticks, batch_id) if self._follows else self.watchlist
-        return watchlist.classify(ticks)
+        return self.in_force(ticks, batch_id).classify(ticks)
 
     def watchable(self, stream: DataFrame) -> DataFrame:
         """The stream, less nearly all the ticks that no watchlist will ever want."""
         return stream if self._follows else self.watchlist.watchable(stream)
+
+    def _find_in_force(self, ticks: DataFrame, batch_id: int) -> Watchlist:
+        watchlist = self.watchlist.for_batch(ticks, batch_id) if self._follows else self.watchlist
+        return watchlist.fitted_to(ticks)

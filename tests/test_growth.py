@@ -15,6 +15,7 @@ from barsieve.runtime import small_table
 from barsieve.schemas import INPUT_TABLES
 from barsieve.streaming import quotes, replay
 from barsieve.streaming.alerts import AlertLatch
+from barsieve.streaming.base import TrimmedTable
 from tests.compare import assert_same_rows, rows_of
 
 PRESETS = [Preset(f"p{n}", 0, 0, 1e6, 3, 12 + n, 20, 7, 5, 2) for n in range(2)]
@@ -260,3 +261,15 @@ def test_a_replayed_batch_arrives_in_files_for_many_tasks(spark, tmp_path):
     replay.replay(job, spark.range(0, 800_000, 1, 1), "id", batches=1)
     delivered = spark.read.parquet(f"{tmp_path}/inbox")
     assert delivered.count() == 800_000 and len(delivered.inputFiles()) >= 4
+
+
+@pytest.mark.parametrize("crowd", [0, 300], ids=["plain", "newest_replace_each_other"])
+def test_a_trim_merges_only_the_newest_rows(spark, tmp_path, tasks_of, crowd):
+    def merge(rows):
+        return rows.groupBy("name").max("n").toDF("name", "n")
+
+    table = TrimmedTable(spark, str(tmp_path), "name long, n long", merge, ["n"])
+    table.upsert(spark.range(50_000 + crowd).selectExpr("least(id, 49999) AS name", "id AS n"), 0)
+    assert shuffled(tasks_of(lambda: table.trim(50))) < 5000
+    kept = sorted(row.n for row in table.read().collect())
+    assert kept == [*range(49_950, 49_999), 49_999 + crowd]
