@@ -59,31 +59,47 @@ class MinuteSnapshots(WatchingJob):
     _LAST_TICK = """seq bigint, ts timestamp_ntz, last_price double, low_price double,
         volume bigint, signal_label string"""
     _SCHEMA = f"""symbol string, preset string, minute_start timestamp_ntz, tick_count bigint,
-        {_LAST_TICK}"""
+        {_LAST_TICK}, batch bigint"""
 
     def __init__(self, spark: SparkSession, folder: str, watchlist: Watched):
         super().__init__(spark, folder, watchlist)
-        self.table = MergedTable(spark, f"{folder}/snapshots", self._SCHEMA, self._per_minute)
+        self.table = MergedTable(spark, f"{folder}/snapshots", self._SCHEMA, self._merge)
 
-    def _per_minute(self, rows: DataFrame) -> DataFrame:
-        last = F.max_by(F.struct(*names(self._LAST_TICK)), F.struct("ts", "seq")).alias("last")
-        minutes = rows.groupBy(*PAIR, "minute_start")
+    def _per_minute(self, rows: DataFrame, *keys: str) -> DataFrame:
+        tick = [name for name in names(self._LAST_TICK) if name in rows.columns]
+        last = F.max_by(F.struct(*tick), F.struct("ts", "seq")).alias("last")
+        minutes = rows.groupBy(*keys, "minute_start")
         summed = minutes.agg(F.sum("tick_count").alias("tick_count"), last)
-        return summed.select(*PAIR, "minute_start", "tick_count", "last.*")
+        return summed.select(*keys, "minute_start", "tick_count", "last.*")
+
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        """Shuffle only the minutes that several batches, or an unknown one, have written to.
+
+        The calendar bounds their list. The result counts as one batch, numbered -1.
+        """
+        is_shared = F.expr("min(batch) < max(batch) OR count(batch) < count(*) AS is_shared")
+        minutes = rows.groupBy("minute_start").agg(is_shared)
+        shared = F.broadcast(minutes.where("is_shared").select("minute_start"))
+        alone = rows.join(shared, "minute_start", "left_anti").drop("batch")
+        merged = self._per_minute(rows.join(shared, "minute_start", "left_semi"), *PAIR)
+        return merged.unionByName(alone).selectExpr("*", "-1L AS batch")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         ticks = _first_deliveries(self.watchable(in_session(stream)), "low_price", "volume")
         return _in_whole_batches(ticks, self.process)
 
     def process(self, ticks: DataFrame, batch_id: int) -> None:
-        """Merge one batch of first deliveries."""
-        rows = self.classify(ticks, batch_id).selectExpr(
-            "*", f"{minute_start('ts')} AS minute_start", "1 AS tick_count"
-        )
-        self.table.upsert(self._per_minute(rows), batch_id)
+        """Merge one batch of first deliveries.
+
+        The same presets watch a symbol all day, so its minutes are summed up before they repeat it.
+        """
+        rows = ticks.selectExpr("*", f"{minute_start('ts')} AS minute_start", "1 AS tick_count")
+        minutes = self.in_force(ticks, batch_id).classify(self._per_minute(rows, "symbol"))
+        numbered = minutes.selectExpr("*", f"{batch_id}L AS batch")
+        self.table.upsert(numbered.select(names(self._SCHEMA)), batch_id)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().drop("batch")
 
 
 class SilentRecorder(WatchingJob):

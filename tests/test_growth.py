@@ -273,3 +273,28 @@ def test_a_trim_merges_only_the_newest_rows(spark, tmp_path, tasks_of, crowd):
     assert shuffled(tasks_of(lambda: table.trim(50))) < 5000
     kept = sorted(row.n for row in table.read().collect())
     assert kept == [*range(49_950, 49_999), 49_999 + crowd]
+
+
+def test_minutes_are_shuffled_once_and_before_presets_repeat_them(
+    spark, tmp_path, tasks_of, watching, polling
+):
+    job, found = quotes.MinuteSnapshots(spark, str(tmp_path), watching(200).pinned()), []
+    ticks = polling(200, 30, hot=1)
+    job.process(ticks.where("seq < 3000"), 0)
+    assert shuffled(tasks_of(lambda: job.process(ticks.where("seq >= 3000"), 1))) <= 3001
+    assert shuffled(tasks_of(lambda: found.extend(job.read().collect()))) < 12_000 / 10
+    late = sorted((row.symbol, row.preset, row.seq) for row in found if row.tick_count == 2)
+    assert len(found) == 12_000 and late == [("S0", "p0", 6000), ("S0", "p1", 6000)]
+
+
+def test_minutes_add_up_without_batch_numbers_and_across_a_compaction(
+    spark, tmp_path, watching, polling
+):
+    job, ticks = quotes.MinuteSnapshots(spark, str(tmp_path), watching(1).pinned()), polling(1, 2)
+    job.process(ticks, 0)
+    job.table.upsert(job.read(), 1)
+    job.process(ticks, 99)
+    job.process(ticks.where("seq = 1"), 100)
+    assert (tmp_path / "snapshots/base").exists()
+    counts = job.read().select("seq", "preset", "tick_count").collect()
+    assert sorted(counts) == [(0, "p0", 3), (0, "p1", 3), (1, "p0", 4), (1, "p1", 4)]
