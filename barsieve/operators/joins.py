@@ -56,13 +56,24 @@ class Lookup:
         salts = min(max(shuffle_partitions(rows.sparkSession), 2), MAX_SALTS)
         return Lookup(rows, self.keys, salts, broadcast_rows)
 
+    def narrowed_to(self, facts: DataFrame, key: str) -> "Lookup":
+        """The rows whose ``key`` occurs in ``facts``, found without a shuffle of either.
+
+        The key's values are broadcast, so they must be few, as dates are.
+        """
+        if self._is_settled_for(facts):
+            return self
+        values = F.broadcast(facts.select(key).distinct())
+        rows = self.rows.join(values, key, "left_semi").select(self.rows.columns)
+        return Lookup(rows, self.keys).pinned(self.broadcast_rows)
+
     def fitted_to(self, facts: DataFrame) -> "Lookup":
         """Just the rows that these ``facts`` need, for joins with them or with some of them.
 
         If they are still too many to broadcast, only the busiest keys are salted: as many as there
         are salts, so that no other key has more than one salt's share of the join.
         """
-        if self.is_broadcast or self.busy is not None or facts.isStreaming:
+        if self._is_settled_for(facts):
             return self
         keys = list(self.keys)
         counts = facts.groupBy(keys).agg(F.count("*").alias("_facts"))
@@ -106,3 +117,6 @@ class Lookup:
         dealt = salted(facts, F.pmod(F.hash(spread_by), salts))
         repeated = salted(side.rows, F.explode(F.sequence(F.lit(0), salts - 1)))
         return dealt.join(repeated.hint("shuffle_hash"), [*keys, "salt"]).drop("salt")
+
+    def _is_settled_for(self, facts: DataFrame) -> bool:
+        return self.is_broadcast or self.busy is not None or facts.isStreaming

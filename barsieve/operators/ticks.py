@@ -51,7 +51,9 @@ def each_once(ticks: DataFrame) -> DataFrame:
 def run_entries(signal_log: DataFrame) -> DataFrame:
     """Each run's Entry rows with their levels, and one row without a symbol for all its others."""
     entry_key = [f"IF(signal_label = 'Entry', {name}, NULL) AS {name}" for name in PAIR]
-    rows = merge_copies(signal_log).selectExpr("rec_date", *entry_key, *LEVELS, "origin", "row_no")
+    signal = ("rec_date", "bar_date", *PAIR, "close_price", "signal_label", *LEVELS)
+    merged = merge_copies(signal_log.select(*signal, "origin", "row_no"))
+    rows = merged.selectExpr("rec_date", *entry_key, *LEVELS, "origin", "row_no")
     return keep_last(rows, ["rec_date", *PAIR], COPY_PRECEDENCE).drop("origin", "row_no")
 
 
@@ -97,8 +99,9 @@ class Watchlist:
         return Watchlist(*together(spark, *steps))
 
     def fitted_to(self, ticks: DataFrame) -> "Watchlist":
-        """What these ticks need of the watchlist: their own symbols in the runs in force."""
-        return Watchlist(self.runs, self.entries.fitted_to(self._dated(ticks)))
+        """What these ticks need: the runs in force, cut to their own symbols if still too long."""
+        dated = self._dated(ticks)
+        return Watchlist(self.runs, self.entries.narrowed_to(dated, "rec_date").fitted_to(dated))
 
     def watchable(self, ticks: DataFrame) -> DataFrame:
         """All the ticks that some preset watches, and perhaps a few others."""

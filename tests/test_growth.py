@@ -54,14 +54,15 @@ def shuffled(tasks):
 
 @pytest.fixture
 def watching(spark, frame):
-    """A watchlist of so many made-up symbols, each under two presets."""
+    """A watchlist of so many made-up symbols, each under two presets in every run."""
 
-    def watchlist(symbols):
-        entries = spark.range(2 * symbols).selectExpr(
+    def watchlist(symbols, runs=1):
+        entries = spark.range(2 * symbols * runs).selectExpr(
             "id AS row_no",
             "'local' AS origin",
-            "DATE '2024-06-21' AS rec_date",
-            "'S' || (id DIV 2) AS symbol",
+            f"date_sub(DATE '2024-06-21', int(id DIV {2 * symbols})) AS rec_date",
+            "rec_date AS bar_date",
+            f"'S' || (id DIV 2 % {symbols}) AS symbol",
             "'p' || (id % 2) AS preset",
             "'Entry' AS signal_label",
             "10D AS breakout_l",
@@ -298,3 +299,12 @@ def test_minutes_add_up_without_batch_numbers_and_across_a_compaction(
     assert (tmp_path / "snapshots/base").exists()
     counts = job.read().select("seq", "preset", "tick_count").collect()
     assert sorted(counts) == [(0, "p0", 3), (0, "p1", 3), (1, "p0", 4), (1, "p1", 4)]
+
+
+def test_a_batch_shuffles_neither_old_runs_nor_its_symbols(
+    spark, tmp_path, tasks_of, watching, polling
+):
+    watchlist, ticks = watching(100, runs=20).pinned(broadcast_rows=500), polling(100, 5)
+    job = quotes.ClassifiedTicks(spark, str(tmp_path), watchlist)
+    assert shuffled(tasks_of(lambda: job.process(ticks, 0))) < 50
+    assert job.read().groupBy("rec_date").count().collect() == [(date(2024, 6, 21), 1000)]
