@@ -1,8 +1,9 @@
 """From raw loads to one bar per symbol and day, and the scan's horizon of them."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import date
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,9 @@ from barsieve.schemas import PRICES
 SCAN_HORIZON = 101
 MIN_BARS = 21
 
+# How many loaded bars one task is given to clean and sort.
+BARS_PER_TASK = 400_000
+
 
 def _finite(loads: DataFrame) -> DataFrame:
     prices = [f"IF(abs({name}) < double('inf'), {name}, NULL) AS {name}" for name in PRICES]
@@ -35,6 +39,25 @@ def original_bars(loads: DataFrame) -> DataFrame:
     return keep_first(dated, ["symbol", "bar_date"], ["bar_id"])
 
 
+def spread_by_symbol(
+    loads: DataFrame, clean: Callable[[DataFrame], DataFrame], per_task: float | None = None
+) -> DataFrame:
+    """The bars that ``clean`` picks from ``loads``, as whole symbols in tasks of bounded size.
+
+    A task gets about ``per_task`` rows or `BARS_PER_TASK`, and tasks come in full waves of the
+    cluster. Loads are dealt first, so one shuffle serves cleaning and windows, and no task holds a
+    whole file split. Only if a symbol's loads overfill a task are repeats combined beforehand.
+    """
+    per_task, cores = per_task or BARS_PER_TASK, loads.sparkSession.sparkContext.defaultParallelism
+    size, longest = loads.groupBy("symbol").count().agg(F.sum("count"), F.max("count")).first()
+    if (size or 0) <= per_task:
+        return clean(loads)
+    tasks = cores * ceil(size / per_task / cores)
+    if longest > per_task:
+        return clean(loads).repartition(tasks, "symbol")
+    return clean(loads.repartition(tasks, "symbol"))
+
+
 def revised_bars(loads: DataFrame, seen: Column, corrected: bool = True) -> DataFrame:
     """The current bars, and whether each has ``changed`` since the ``seen`` loads, or is ``added``.
 

@@ -49,7 +49,8 @@ def upsert_and_trim_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def upsert_signals() -> None:
         stored = signals.open_history(data.history(), folder)
-        signals.store_run(stored, scan(data.bars(), data.presets()), data.latest_bar_date())
+        run = scan(data.bars_by_symbol(), data.presets())
+        signals.store_run(stored, run, data.latest_bar_date())
 
     def upsert_ticks() -> None:
         log = tick_store.open_tick_log(data.table("tick_log"), folder)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from barsieve.operators import history, ingestion, settings
-from barsieve.operators.bars import current_bars, trailing_bars
+from barsieve.operators.bars import current_bars, spread_by_symbol, trailing_bars
 from barsieve.operators.ticks import Watchlist, each_once, in_session
 from barsieve.runtime import work_folder
 from barsieve.sources.archive import unpack_files
@@ -27,6 +27,10 @@ class Inputs:
         """One bar per symbol and date."""
         return current_bars(self.table("bars")).drop("bar_id")
 
+    def bars_by_symbol(self) -> DataFrame:
+        """The same bars, laid out for work that follows each symbol through time."""
+        return spread_by_symbol(self.table("bars"), current_bars).drop("bar_id")
+
     def latest_bar_date(self) -> date | None:
         """The date of the newest bar, which is that of today's run."""
         return self.table("bars").selectExpr("max(bar_date)").first()[0]

@@ -1,16 +1,18 @@
 """Jobs move each row only a few times, and their tasks stay small however large the input is."""
 
 import json
+import shutil
 from datetime import date
 from unittest.mock import Mock, patch
 
 import pytest
 
 from barsieve.jobs import monitoring, retention, sharing, tick_store
-from barsieve.operators import evaluation, search
+from barsieve.operators import bars, evaluation, search
 from barsieve.operators.rolling import formula, newest, overall, rolling, with_series
 from barsieve.operators.settings import Preset
 from barsieve.operators.ticks import Watchlist
+from barsieve.plans.catalog import QUERIES
 from barsieve.runtime import small_table
 from barsieve.schemas import INPUT_TABLES
 from barsieve.streaming import quotes, replay
@@ -308,3 +310,28 @@ def test_a_batch_shuffles_neither_old_runs_nor_its_symbols(
     job = quotes.ClassifiedTicks(spark, str(tmp_path), watchlist)
     assert shuffled(tasks_of(lambda: job.process(ticks, 0))) < 50
     assert job.read().groupBy("rec_date").count().collect() == [(date(2024, 6, 21), 1000)]
+
+
+def test_upkeep_shuffles_its_bars_once(spark, market, tmp_path, monkeypatch, tasks_of, waves):
+    monkeypatch.setattr(bars, "BARS_PER_TASK", 20_000, raising=False)
+    folder = str(tmp_path / "market")
+    shutil.copytree(market, folder, ignore=shutil.ignore_patterns("bars.parquet"))
+    loads = waves(40, 3000).selectExpr("*", "monotonically_increasing_id() AS bar_id")
+    loads.write.parquet(f"{folder}/bars.parquet")
+    tasks = tasks_of(lambda: QUERIES["upsert_and_trim_logs"](spark, folder))
+    assert 120_000 <= shuffled(tasks) < 1.5 * 120_000
+
+
+@pytest.mark.parametrize("hot", [0, 20_000], ids=["even", "one_symbol_reloaded"])
+def test_loads_are_cleaned_in_tasks_of_bounded_size(spark, frame, tasks_of, hot):
+    loads = spark.range(20_000 + hot).selectExpr(
+        "id AS bar_id",
+        "'S' || IF(id < 20000, id % 500, 0) AS symbol",
+        "date_add(DATE '2024-01-01', int(id DIV 500 % 30)) AS bar_date",
+        "double(id) AS close_price",
+    )
+    loads, found = frame(INPUT_TABLES["bars"], []).unionByName(loads, allowMissingColumns=True), []
+    spread = bars.spread_by_symbol(loads, bars.current_bars, per_task=2000)
+    tasks = tasks_of(lambda: found.extend(rows_of(spread)))
+    assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < 3 * 2000
+    assert_same_rows(bars.current_bars(loads), found)
