@@ -59,8 +59,10 @@ class AlertLatch(WatchingJob):
         return in_session(stream).writeStream.foreachBatch(self.process)
 
     def process(self, ticks: DataFrame, batch_id: int) -> None:
-        """Handle one batch of in-session ticks."""
-        self.raise_alerts(ticks, self.classify(ticks, batch_id), batch_id)
+        """Handle one batch of in-session ticks. Unwatched ones are dropped before any shuffle."""
+        watchlist = self.in_force(ticks, batch_id)
+        watched = ticks if watchlist.entries.is_broadcast else watchlist.watchable(ticks)
+        self.raise_alerts(watched, watchlist.classify(watched), batch_id)
 
     def raise_alerts(self, ticks: DataFrame, classified: DataFrame, batch_id: int) -> DataFrame:
         """Store the batch's alerts and the state after it, and return the alerts.

@@ -8,7 +8,7 @@ from unittest.mock import Mock, patch
 import pytest
 
 from barsieve.jobs import monitoring, retention, sharing, tick_store
-from barsieve.operators import bars, evaluation, search
+from barsieve.operators import alerts, bars, evaluation, search
 from barsieve.operators.rolling import formula, newest, overall, rolling, with_series
 from barsieve.operators.settings import Preset
 from barsieve.operators.ticks import Watchlist
@@ -335,3 +335,12 @@ def test_loads_are_cleaned_in_tasks_of_bounded_size(spark, frame, tasks_of, hot)
     tasks = tasks_of(lambda: found.extend(rows_of(spread)))
     assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < 3 * 2000
     assert_same_rows(bars.current_bars(loads), found)
+
+
+def test_the_latch_shuffles_no_unwatched_ticks(spark, tmp_path, tasks_of, watching, polling):
+    watchlist, ticks = watching(10), polling(300, 60)
+    job = AlertLatch(spark, str(tmp_path), watchlist.pinned(broadcast_rows=0))
+    assert shuffled(tasks_of(lambda: job.process(ticks, 0))) < 18_000 / 2
+    expected = rows_of(alerts.replay_alerts(watchlist.classify(ticks)))
+    assert expected
+    assert_same_rows(job.read(), expected)
