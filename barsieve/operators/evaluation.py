@@ -4,14 +4,14 @@ The strategy holds one share, long only, without costs or compounding. Everythin
 the partitioning by symbol that the indicators set up, until results are summed over symbols.
 """
 
-from collections.abc import Sequence
-from math import ceil
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsieve.functions.exact import from_units, price_return, rounded_percent, to_units
 from barsieve.functions.select import BY_PAIR, EARLIER, SO_FAR
+from barsieve.operators.bars import spread_by_symbol
 from barsieve.operators.dates import AsOf
 from barsieve.operators.indicators import Scope, indicators
 from barsieve.operators.keyed import keep_first
@@ -44,23 +44,19 @@ _SO_FAR = f"({BY_PAIR} {SO_FAR})"
 _BEFORE = f"({BY_PAIR} {EARLIER})"
 
 
-def _spread_by_symbol(bars: DataFrame, presets: int) -> DataFrame:
-    """Deal the symbols to enough tasks for `SIGNALS_PER_TASK`, in full waves of the cluster.
-
-    Adaptive execution would size the tasks by the packed bars, before the presets multiply them.
-    """
-    if (tasks := bars.count() * presets / SIGNALS_PER_TASK) <= 1:
-        return bars
-    cores = bars.sparkSession.sparkContext.defaultParallelism
-    return bars.repartition(cores * ceil(tasks / cores), "symbol")
-
-
 def historical_signals(
-    bars: DataFrame, presets: Sequence[Preset], columns: Sequence[str] = ()
+    bars: DataFrame,
+    presets: Sequence[Preset],
+    columns: Sequence[str] = (),
+    clean: Callable[[DataFrame], DataFrame] = lambda bars: bars,
 ) -> DataFrame:
-    """Label each bar that ends 100 consecutive closes, from those 100 bars alone."""
+    """Label each bar that ends 100 consecutive closes, from those 100 bars alone.
+
+    ``bars`` may be raw loads, if ``clean`` picks one per symbol and date. Tasks are sized here, as
+    adaptive execution would go by the packed bars, before the presets multiply them.
+    """
     needed = ["unbroken_close_avg", *EVALUATION_INDICATORS, *columns]
-    bars = _spread_by_symbol(bars, len(presets))
+    bars = spread_by_symbol(bars, clean, SIGNALS_PER_TASK / max(len(presets), 1))
     rows = indicators(bars, presets, needed, Scope(EVALUATION_HORIZON))
     evaluated = rows.withColumnRenamed("unbroken_close_avg", "close_avg").dropna(subset="close_avg")
     label = f"""CASE WHEN {" AND ".join(ENTRY_RULE)} THEN 'Entry'

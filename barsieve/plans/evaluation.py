@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barsieve.jobs import files
 from barsieve.operators import evaluation, ingestion, portfolio
+from barsieve.operators.bars import current_bars
 from barsieve.plans.inputs import Inputs
 from barsieve.runtime import work_folder
 from barsieve.schemas import PAIR
@@ -12,7 +13,7 @@ from barsieve.sources.inputs import read_input
 
 def _signals(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Inputs(spark, data_dir)
-    return evaluation.historical_signals(data.bars(), data.presets())
+    return evaluation.historical_signals(data.table("bars"), data.presets(), clean=current_bars)
 
 
 def historical_signals(spark: SparkSession, data_dir: str) -> DataFrame:

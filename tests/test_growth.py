@@ -13,11 +13,13 @@ from barsieve.operators.rolling import formula, newest, overall, rolling, with_s
 from barsieve.operators.settings import Preset
 from barsieve.operators.ticks import Watchlist
 from barsieve.plans.catalog import QUERIES
+from barsieve.plans.inputs import Inputs
 from barsieve.runtime import small_table
 from barsieve.schemas import INPUT_TABLES
 from barsieve.streaming import quotes, replay
 from barsieve.streaming.alerts import AlertLatch
 from barsieve.streaming.base import TrimmedTable
+from tests.brute_force import evaluation as brute_force
 from tests.compare import assert_same_rows, rows_of
 
 PRESETS = [Preset(f"p{n}", 0, 0, 1e6, 3, 12 + n, 20, 7, 5, 2) for n in range(2)]
@@ -344,3 +346,19 @@ def test_the_latch_shuffles_no_unwatched_ticks(spark, tmp_path, tasks_of, watchi
     expected = rows_of(alerts.replay_alerts(watchlist.classify(ticks)))
     assert expected
     assert_same_rows(job.read(), expected)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "market_breadth",
+    ],
+)
+def test_an_evaluation_holds_no_file_split_in_memory(spark, market, monkeypatch, tasks_of, name):
+    data, found = Inputs(spark, market), []
+    half = data.table("bars").count() // 2
+    monkeypatch.setattr(evaluation, "SIGNALS_PER_TASK", half * len(data.presets()))
+    tasks = tasks_of(lambda: found.append(QUERIES[name](spark, market).toArrow()))
+    readers = [task for task in tasks if shuffled([task]) > half]
+    assert [task["Peak Execution Memory"] for task in readers] == [0]
+    assert_same_rows(found[0], getattr(brute_force, name)(market))
