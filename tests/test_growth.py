@@ -354,6 +354,7 @@ def test_the_latch_shuffles_no_unwatched_ticks(spark, tmp_path, tasks_of, watchi
         "market_breadth",
         "cut_loss_trades",
         "strategy_summary",
+        "trade_ledger",
     ],
 )
 def test_an_evaluation_holds_no_file_split_in_memory(spark, market, monkeypatch, tasks_of, name):
