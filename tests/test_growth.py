@@ -355,6 +355,7 @@ def test_the_latch_shuffles_no_unwatched_ticks(spark, tmp_path, tasks_of, watchi
         "cut_loss_trades",
         "strategy_summary",
         "trade_ledger",
+        "preset_leaderboard",
     ],
 )
 def test_an_evaluation_holds_no_file_split_in_memory(spark, market, monkeypatch, tasks_of, name):
