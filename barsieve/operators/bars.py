@@ -46,16 +46,21 @@ def spread_by_symbol(
 
     A task gets about ``per_task`` rows or `BARS_PER_TASK`, and tasks come in full waves of the
     cluster. Loads are dealt first, so one shuffle serves cleaning and windows, and no task holds a
-    whole file split. Only if a symbol's loads overfill a task are repeats combined beforehand.
+    whole file split. Symbols whose loads alone overfill a task have their repeats combined apart
+    from the others, and join them in a second shuffle. There are fewer such symbols than tasks.
     """
     per_task, cores = per_task or BARS_PER_TASK, loads.sparkSession.sparkContext.defaultParallelism
-    size, longest = loads.groupBy("symbol").count().agg(F.sum("count"), F.max("count")).first()
+    # Unlike a symbol, its hash is never null, so every load falls on one side of the filter.
+    key = F.xxhash64("symbol")
+    overfull = F.collect_list(F.when(F.col("count") > per_task, key))
+    size, crowded = loads.groupBy("symbol").count().agg(F.sum("count"), overfull).first()
     if (size or 0) <= per_task:
         return clean(loads)
     tasks = cores * ceil(size / per_task / cores)
-    if longest > per_task:
-        return clean(loads).repartition(tasks, "symbol")
-    return clean(loads.repartition(tasks, "symbol"))
+    if not crowded:
+        return clean(loads.repartition(tasks, "symbol"))
+    others = clean(loads.where(~key.isin(crowded)).repartition(tasks, "symbol"))
+    return others.union(clean(loads.where(key.isin(crowded)))).repartition(tasks, "symbol")
 
 
 def revised_bars(loads: DataFrame, seen: Column, corrected: bool = True) -> DataFrame:

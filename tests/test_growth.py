@@ -366,3 +366,33 @@ def test_an_evaluation_holds_no_file_split_in_memory(spark, market, monkeypatch,
     readers = [task for task in tasks if shuffled([task]) > half]
     assert [task["Peak Execution Memory"] for task in readers] == [0]
     assert_same_rows(found[0], getattr(brute_force, name)(market))
+
+
+@pytest.mark.parametrize("name", ["cut_loss_trades"])
+def test_a_reloaded_symbol_puts_no_file_split_in_memory(
+    spark, market, tmp_path, monkeypatch, tasks_of, name
+):
+    data, folder, found = Inputs(spark, market), str(tmp_path / "market"), []
+    loads = data.table("bars")
+    half = loads.count() // 2
+    copies = loads.dropna().limit(1).crossJoin(spark.range(half)).drop("id")
+    shutil.copytree(market, folder, ignore=shutil.ignore_patterns("bars.parquet"))
+    loads.union(copies).coalesce(1).write.parquet(f"{folder}/bars.parquet")
+    monkeypatch.setattr(evaluation, "SIGNALS_PER_TASK", half * len(data.presets()))
+    tasks = tasks_of(lambda: found.append(QUERIES[name](spark, folder).toArrow()))
+    readers = [task for task in tasks if task["Input Metrics"]["Records Read"]]
+    assert [task["Peak Execution Memory"] for task in readers if shuffled([task]) > half] == [0]
+    assert_same_rows(found[0], getattr(brute_force, name)(market))
+
+
+@pytest.mark.parametrize("reloaded", [0, 1], ids=["no_symbol", "another_symbol"])
+def test_loads_without_a_symbol_are_kept_whichever_are_reloaded(spark, frame, reloaded):
+    loads = spark.range(600).selectExpr(
+        "id AS bar_id",
+        f"'S' || nullif(IF(id < 300, id % 10, {reloaded}), 0) AS symbol",
+        "date_add(DATE '2024-01-01', int(id DIV 10 % 20)) AS bar_date",
+        "double(id) AS close_price",
+    )
+    loads = frame(INPUT_TABLES["bars"], []).unionByName(loads, allowMissingColumns=True)
+    spread = bars.spread_by_symbol(loads, bars.current_bars, per_task=100)
+    assert_same_rows(spread, rows_of(bars.current_bars(loads)))
