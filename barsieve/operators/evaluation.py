@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from barsieve.functions.exact import from_units, price_return, rounded_percent, to_units
 from barsieve.functions.select import BY_PAIR, EARLIER, SO_FAR
-from barsieve.operators.bars import spread_by_symbol
+from barsieve.operators.bars import BARS_PER_TASK, spread_by_symbol
 from barsieve.operators.dates import AsOf
 from barsieve.operators.indicators import Scope, indicators
 from barsieve.operators.keyed import keep_first
@@ -53,10 +53,12 @@ def historical_signals(
     """Label each bar that ends 100 consecutive closes, from those 100 bars alone.
 
     ``bars`` may be raw loads, if ``clean`` picks one per symbol and date. Tasks are sized here, as
-    adaptive execution would go by the packed bars, before the presets multiply them.
+    adaptive execution would go by the packed bars, before the presets multiply them. Cleaning and
+    sorting the bars costs the same under any presets, so few of them make a task no larger.
     """
     needed = ["unbroken_close_avg", *EVALUATION_INDICATORS, *columns]
-    bars = spread_by_symbol(bars, clean, SIGNALS_PER_TASK / max(len(presets), 1))
+    per_task = min(SIGNALS_PER_TASK / max(len(presets), 1), BARS_PER_TASK)
+    bars = spread_by_symbol(bars, clean, per_task)
     rows = indicators(bars, presets, needed, Scope(EVALUATION_HORIZON))
     evaluated = rows.withColumnRenamed("unbroken_close_avg", "close_avg").dropna(subset="close_avg")
     label = f"""CASE WHEN {" AND ".join(ENTRY_RULE)} THEN 'Entry'

@@ -368,7 +368,7 @@ def test_an_evaluation_holds_no_file_split_in_memory(spark, market, monkeypatch,
     assert_same_rows(found[0], getattr(brute_force, name)(market))
 
 
-@pytest.mark.parametrize("name", ["cut_loss_trades"])
+@pytest.mark.parametrize("name", ["cut_loss_trades", "strategy_summary"])
 def test_a_reloaded_symbol_puts_no_file_split_in_memory(
     spark, market, tmp_path, monkeypatch, tasks_of, name
 ):
@@ -396,3 +396,14 @@ def test_loads_without_a_symbol_are_kept_whichever_are_reloaded(spark, frame, re
     loads = frame(INPUT_TABLES["bars"], []).unionByName(loads, allowMissingColumns=True)
     spread = bars.spread_by_symbol(loads, bars.current_bars, per_task=100)
     assert_same_rows(spread, rows_of(bars.current_bars(loads)))
+
+
+def test_a_single_preset_gives_a_task_no_more_bars_than_it_can_clean(monkeypatch, tasks_of, waves):
+    def result():
+        return summary(evaluation.historical_signals(waves(400, 110), PRESETS[:1]))
+
+    expected = rows_of(result())
+    monkeypatch.setattr(evaluation, "BARS_PER_TASK", 3000, raising=False)
+    tasks = tasks_of(lambda: assert_same_rows(result(), expected))
+    most_bars = max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
+    assert expected and most_bars < 2 * 3000
