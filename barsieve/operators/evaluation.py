@@ -125,18 +125,34 @@ def _trade_rows(signals: DataFrame) -> DataFrame:
 
 
 def trade_ledger(signals: DataFrame) -> DataFrame:
-    """One row per round trip. An open one is valued at the last bar."""
-    measures = (
-        "min(bar_date) AS entry_date",
-        "max(IF(is_long, NULL, bar_date)) AS exit_date",
-        "min_by(close_price, bar_date) AS entry_price",
-        "max(IF(is_long, NULL, close_price)) AS exit_price",
-        "count(*) - 1 AS bars_held",
-        "max_by(close_price, bar_date) AS valued_at",
+    """One row per round trip. An open one is valued at the last bar.
+
+    Among the bars that begin or end a trade, each opening is followed by its own end. So trades
+    are read off in date order, and a task holds no table of them.
+    """
+    bar = f"struct(bar_date, close_price, is_long, count(*) OVER {_SO_FAR} AS bar_no) AS bar"
+    is_last = f"lead(bar_date) OVER ({BY_PAIR}) IS NULL AS is_last"
+    return (
+        positions(signals)
+        .selectExpr(*PAIR, "bar_date", "is_long", "was_long", bar, is_last)
+        .where("is_long <> was_long OR (is_long AND is_last)")
+        .selectExpr(
+            "*",
+            f"count_if(NOT was_long) OVER {_SO_FAR} AS trade_no",
+            f"coalesce(lead(bar) OVER ({BY_PAIR}), bar) AS ending",
+        )
+        .where("NOT was_long")
+        .selectExpr(
+            *PAIR,
+            "trade_no",
+            "bar_date AS entry_date",
+            "IF(ending.is_long, NULL, ending.bar_date) AS exit_date",
+            "bar.close_price AS entry_price",
+            "IF(ending.is_long, NULL, ending.close_price) AS exit_price",
+            "ending.bar_no - bar.bar_no AS bars_held",
+            f"{price_return('bar.close_price', 'ending.close_price')} AS return_pct",
+        )
     )
-    trades = _trade_rows(signals).groupBy(*PAIR, "trade_no").agg(*map(F.expr, measures))
-    return_pct = F.expr(price_return("entry_price", "valued_at"))
-    return trades.withColumn("return_pct", return_pct).drop("valued_at")
 
 
 def cut_loss_trades(signals: DataFrame) -> DataFrame:

@@ -368,7 +368,7 @@ def test_an_evaluation_holds_no_file_split_in_memory(spark, market, monkeypatch,
     assert_same_rows(found[0], getattr(brute_force, name)(market))
 
 
-@pytest.mark.parametrize("name", ["cut_loss_trades", "strategy_summary"])
+@pytest.mark.parametrize("name", ["cut_loss_trades", "strategy_summary", "trade_ledger"])
 def test_a_reloaded_symbol_puts_no_file_split_in_memory(
     spark, market, tmp_path, monkeypatch, tasks_of, name
 ):
@@ -407,3 +407,23 @@ def test_a_single_preset_gives_a_task_no_more_bars_than_it_can_clean(monkeypatch
     tasks = tasks_of(lambda: assert_same_rows(result(), expected))
     most_bars = max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
     assert expected and most_bars < 2 * 3000
+
+
+def test_a_busy_ledger_needs_no_more_memory_than_its_sorted_signals(spark, tasks_of):
+    found = []
+    signals = spark.range(200 * 101).selectExpr(
+        "'S' || (id % 200) AS symbol",
+        "'p' AS preset",
+        "date_add(DATE '2024-01-01', int(id DIV 200)) AS bar_date",
+        "IF(id DIV 200 % 2 = 0, 10D, 11D) AS close_price",
+        "IF(id DIV 200 % 2 = 0, 'Entry', 'Exit') AS signal_label",
+    )
+
+    def peak(rows):
+        tasks = tasks_of(lambda: found.append(rows_of(rows)))
+        return max(task["Peak Execution Memory"] for task in tasks)
+
+    assert peak(evaluation.trade_ledger(signals)) <= peak(evaluation.positions(signals))
+    trades = [(row["trade_no"], row["bars_held"], row["return_pct"]) for row in found[0]]
+    closed, opened_last = [(number, 1, 10.0) for number in range(1, 51)], (51, 0, 0.0)
+    assert sorted(trades) == sorted([*closed, opened_last] * 200)
