@@ -210,11 +210,12 @@ def return_measures(*returns: str) -> list[str]:
 def preset_leaderboard(summary: DataFrame) -> DataFrame:
     """Rank the presets by mean delayed return over all symbols, with its exact median.
 
-    Only the totals, one row per preset, are broadcast or ranked in one place.
+    The pairs are sorted once across the cluster and stay there. Only the totals, one row per
+    preset, and the offsets of the sorted slices are broadcast or ranked in one place.
     """
     returns = ("hold_pct", "strategy_pct", "delayed_pct")
     finals = materialize(summary.select(*PAIR, *returns).dropna())
-    ordered = number_rows(finals, "preset", ["delayed_pct", "symbol"], "position")
+    ordered = number_rows(finals, "preset", ["delayed_pct", "symbol"], "position", few_groups=True)
     totals = finals.groupBy("preset").agg(*map(F.expr, return_measures(*returns)))
     middle = F.expr("position IN ((symbols + 1) DIV 2, symbols DIV 2 + 1)")
     median = f"{exact_sum('delayed_pct')} / (count(*) * 100) AS median_delayed_pct"

@@ -368,7 +368,9 @@ def test_an_evaluation_holds_no_file_split_in_memory(spark, market, monkeypatch,
     assert_same_rows(found[0], getattr(brute_force, name)(market))
 
 
-@pytest.mark.parametrize("name", ["cut_loss_trades", "strategy_summary", "trade_ledger"])
+@pytest.mark.parametrize(
+    "name", ["cut_loss_trades", "strategy_summary", "trade_ledger", "preset_leaderboard"]
+)
 def test_a_reloaded_symbol_puts_no_file_split_in_memory(
     spark, market, tmp_path, monkeypatch, tasks_of, name
 ):
@@ -427,3 +429,19 @@ def test_a_busy_ledger_needs_no_more_memory_than_its_sorted_signals(spark, tasks
     trades = [(row["trade_no"], row["bars_held"], row["return_pct"]) for row in found[0]]
     closed, opened_last = [(number, 1, 10.0) for number in range(1, 51)], (51, 0, 0.0)
     assert sorted(trades) == sorted([*closed, opened_last] * 200)
+
+
+def test_a_leaderboard_shuffles_its_pairs_once(spark, configure, tasks_of):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    found = []
+    finals = spark.range(20_000).selectExpr(
+        "'S' || (id DIV 2) AS symbol",
+        "'p' || (id % 2) AS preset",
+        "0D AS hold_pct",
+        "0D AS strategy_pct",
+        "double(id) AS delayed_pct",
+    )
+    tasks = tasks_of(lambda: found.extend(evaluation.preset_leaderboard(finals).collect()))
+    assert shuffled(tasks) < 1.5 * 20_000
+    board = sorted((row.place, row.preset, row.symbols, row.median_delayed_pct) for row in found)
+    assert board == [(1, "p1", 10_000, 10_000.0), (2, "p0", 10_000, 9999.0)]
