@@ -1,11 +1,20 @@
 """Carry corrected bars into a rebuilt signal history, and log which past signals they change."""
 
 from collections.abc import Sequence
+from functools import partial
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsieve.operators.bars import current_bars, original_bars, reach_of_changes, revised_bars
+from barsieve.functions.select import WHOLE
+from barsieve.operators.bars import (
+    current_bars,
+    original_bars,
+    reach_of_changes,
+    revised_bars,
+    spread_by_symbol,
+)
 from barsieve.operators.joins import join_per_key
 from barsieve.operators.scan import REBUILT_HISTORY, rebuilt_history
 from barsieve.operators.settings import Preset
@@ -16,8 +25,12 @@ from barsieve.sources.store import AppendTable, SplitTable
 CHANGE = """symbol string, preset string, bar_date date, action string, old_label string,
     new_label string, old_score int, new_score int, corrected_date date"""
 
+# How many rows one task is given to sort, and how many loads if it also cleans them by hashing.
+ROWS_PER_TASK = 150_000
+LOADS_PER_TASK = 100_000
+
 _MONTH = "trunc(bar_date, 'month')"
-_BAR = ["symbol", "bar_date"]
+_KEY = (*PAIR, "bar_date")
 
 
 def rebuilt_table(spark: SparkSession, folder: str) -> SplitTable:
@@ -29,9 +42,13 @@ def start_history(
     loads: DataFrame, presets: Sequence[Preset], folder: str, corrected: bool = True
 ) -> DataFrame:
     """Rebuild the history unless it exists, from the bars as ``corrected`` or as first loaded."""
-    bars = (current_bars if corrected else original_bars)(loads).drop("bar_id")
+    history = rebuilt_table(loads.sparkSession, folder)
+    if history.find():
+        return history.read()
+    clean = current_bars if corrected else original_bars
+    bars = spread_by_symbol(loads, clean, LOADS_PER_TASK).drop("bar_id")
     note = _extent(loads, presets) | {"corrected": corrected}
-    return rebuilt_table(loads.sparkSession, folder).seed(rebuilt_history(bars, presets), note)
+    return history.seed(rebuilt_history(bars, presets), note)
 
 
 def restate(loads: DataFrame, presets: Sequence[Preset], folder: str) -> DataFrame:
@@ -59,17 +76,14 @@ def restate(loads: DataFrame, presets: Sequence[Preset], folder: str) -> DataFra
     if applied["corrected"]:
         unseen = loads.where("bar_date IS NOT NULL").where(~seen.eqNullSafe(True))
         loads = join_per_key(loads, unseen.select("symbol").distinct(), ["symbol"], "left_semi")
-    bars = materialize(reach_of_changes(revised_bars(loads, seen, applied["corrected"])))
-    stale = bars.where("changed_date IS NOT NULL").select(*_BAR, "changed_date", "new_day")
-    rescanned = rebuilt_history(bars.drop("changed_date", "new_day"), presets)
-    new = materialize(rescanned.join(stale, _BAR, "left_semi"))
+    revise = partial(revised_bars, seen=seen, corrected=applied["corrected"])
+    bars = reach_of_changes(spread_by_symbol(loads, revise, ROWS_PER_TASK))
+    rescanned = materialize(_rescan(bars, presets))
 
-    months = history.parts_of(stale)
+    months = history.parts_of(rescanned)
     stored = history.read_parts(months)
-    changes = _changes(stored.join(stale, _BAR, "left_semi"), new, stale.where("NOT new_day"))
-    log.rewrite(changes, history.find().number + 1)
-    rows = stored.join(stale, _BAR, "left_anti").unionByName(new)
-    history.replace_parts(rows.select(names(REBUILT_HISTORY)), months, note=reached)
+    log.rewrite(_changes(stored, rescanned.where("NOT new_day")), history.find().number + 1)
+    history.replace_parts(_merged(stored, rescanned), months, note=reached, gathered=True)
     return log.read()
 
 
@@ -78,13 +92,59 @@ def _extent(loads: DataFrame, presets: Sequence[Preset]) -> dict:
     return latest.first().asDict() | {"presets": sorted(map(repr, presets))}
 
 
-def _changes(before: DataFrame, after: DataFrame, restated: DataFrame) -> DataFrame:
-    """Signals of ``restated`` bars that appeared, vanished or changed, each with its cause."""
-    key = [*PAIR, "bar_date"]
-    old = before.selectExpr(*key, "signal_label AS old_label", "buy_score AS old_score", "1 AS was")
-    new = after.selectExpr(*key, "signal_label AS new_label", "buy_score AS new_score", "1 AS now")
-    action = """CASE WHEN was IS NULL THEN 'insert' WHEN now IS NULL THEN 'delete'
+def _rescan(bars: DataFrame, presets: Sequence[Preset]) -> DataFrame:
+    """The new history of the bars that a change reaches. Bars without a symbol are never restated.
+
+    Each such bar has a row, if only a blank one that is not ``eligible``, so these rows also tell
+    which stored ones are out of date.
+    """
+    marks = ("eligible", "changed_date", "new_day")
+    rows = rebuilt_history(bars.where("symbol IS NOT NULL"), presets, marks, every_bar=True)
+    values = (name for name in names(REBUILT_HISTORY) if name not in _KEY)
+    blanked = (f"IF(eligible, {name}, NULL) AS {name}" for name in values)
+    return rows.where("changed_date IS NOT NULL").selectExpr(*_KEY, *blanked, *marks)
+
+
+def _changes(stored: DataFrame, rescanned: DataFrame) -> DataFrame:
+    """Signals of ``rescanned`` bars that appeared, vanished or changed, each with its cause.
+
+    One shuffle by bar serves to find the stored rows of those bars and to pair them with the new.
+    """
+    old = stored.selectExpr(
+        *_KEY, "signal_label AS old_label", "buy_score AS old_score", "true AS was"
+    )
+    new = rescanned.selectExpr(
+        *_KEY, "signal_label AS new_label", "buy_score AS new_score", "eligible", "changed_date"
+    )
+    cause = f"max(changed_date) OVER (PARTITION BY symbol, bar_date ORDER BY preset {WHOLE})"
+    sides = old.unionByName(new, allowMissingColumns=True)
+    restated = sides.withColumn("corrected_date", F.expr(cause)).where("corrected_date IS NOT NULL")
+    values = ("old_label", "new_label", "old_score", "new_score", "corrected_date")
+    paired = restated.groupBy("symbol", "bar_date", "preset").agg(
+        *(F.max(name).alias(name) for name in values),
+        F.expr("count_if(was) > 0 AS was"),
+        F.expr("count_if(eligible) > 0 AS now"),
+    )
+    action = """CASE WHEN now AND NOT was THEN 'insert' WHEN was AND NOT now THEN 'delete'
         WHEN NOT (old_label <=> new_label AND old_score <=> new_score) THEN 'update' END"""
-    changed = old.join(new, key, "full").withColumn("action", F.expr(action))
-    dated = changed.where("action IS NOT NULL").join(restated, _BAR)
-    return dated.withColumnRenamed("changed_date", "corrected_date").select(names(CHANGE))
+    changed = paired.withColumn("action", F.expr(action)).where("action IS NOT NULL")
+    return changed.select(names(CHANGE))
+
+
+def _merged(stored: DataFrame, rescanned: DataFrame) -> DataFrame:
+    """``stored`` with the rows of the ``rescanned`` bars replaced, gathered by month.
+
+    Ranges of month and symbol keep a bar's rows together and give a task few months, so one
+    shuffle serves both the merge and the write.
+    """
+    new = rescanned.drop("changed_date", "new_day")
+    rows = stored.unionByName(new, allowMissingColumns=True).withColumn("month", F.expr(_MONTH))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, ceil(rows.count() / ROWS_PER_TASK))
+    is_rescanned = "count(eligible) OVER (PARTITION BY month, symbol, bar_date) > 0"
+    return (
+        rows.repartitionByRange(tasks, "month", "symbol")
+        .withColumn("is_rescanned", F.expr(is_rescanned))
+        .where("eligible OR NOT is_rescanned")
+        .select(names(REBUILT_HISTORY))
+    )

@@ -174,14 +174,25 @@ def ranked_run(signals: DataFrame, rec_date: Column) -> DataFrame:
     return rank_runs(materialize(signals.withColumn("rec_date", rec_date)))
 
 
-def backfill(bars: DataFrame, presets: Sequence[Preset], columns: Sequence[str]) -> DataFrame:
-    """What `scan` would have returned on every past bar, in one pass over the history."""
-    return daily_rules(bars, presets, columns, Scope(SCAN_HORIZON)).where("eligible")
+def backfill(
+    bars: DataFrame, presets: Sequence[Preset], columns: Sequence[str], every_bar: bool = False
+) -> DataFrame:
+    """What `scan` would have returned on every past bar, in one pass over the history.
+
+    With ``every_bar``, the first preset's rows stay even where they are not ``eligible``.
+    """
+    wanted = F.col("eligible")
+    if every_bar and presets:
+        wanted |= F.col("preset") == presets[0].name
+    return daily_rules(bars, presets, columns, Scope(SCAN_HORIZON)).where(wanted)
 
 
-def rebuilt_history(bars: DataFrame, presets: Sequence[Preset]) -> DataFrame:
-    """`backfill` with the columns of `REBUILT_HISTORY`."""
-    return backfill(bars, presets, _REBUILT_INDICATORS).select(names(REBUILT_HISTORY))
+def rebuilt_history(
+    bars: DataFrame, presets: Sequence[Preset], extra: Sequence[str] = (), every_bar: bool = False
+) -> DataFrame:
+    """`backfill` with the columns of `REBUILT_HISTORY`, and its ``extra`` ones."""
+    rows = backfill(bars, presets, _REBUILT_INDICATORS, every_bar)
+    return rows.select(*names(REBUILT_HISTORY), *extra)
 
 
 def funnel(bars: DataFrame, presets: Sequence[Preset]) -> DataFrame:

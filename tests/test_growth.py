@@ -7,9 +7,10 @@ from unittest.mock import Mock, patch
 
 import pytest
 
-from barsieve.jobs import monitoring, retention, sharing, tick_store
+from barsieve.jobs import monitoring, restatement, retention, sharing, tick_store
 from barsieve.operators import alerts, bars, evaluation, search
 from barsieve.operators.rolling import formula, newest, overall, rolling, with_series
+from barsieve.operators.scan import rebuilt_history
 from barsieve.operators.settings import Preset
 from barsieve.operators.ticks import Watchlist
 from barsieve.plans.catalog import QUERIES
@@ -445,3 +446,27 @@ def test_a_leaderboard_shuffles_its_pairs_once(spark, configure, tasks_of):
     assert shuffled(tasks) < 1.5 * 20_000
     board = sorted((row.place, row.preset, row.symbols, row.median_delayed_pct) for row in found)
     assert board == [(1, "p1", 10_000, 10_000.0), (2, "p0", 10_000, 9999.0)]
+
+
+def test_a_restatement_shuffles_its_rows_once_per_step(
+    spark, tmp_path, monkeypatch, configure, tasks_of, waves
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for limit in ("ROWS_PER_TASK", "LOADS_PER_TASK"):
+        monkeypatch.setattr(restatement, limit, 2000, raising=False)
+    folder, first = str(tmp_path), waves(100, 110)
+    corrections = first.where("bar_date = DATE '2024-05-15'")
+    corrected = first.union(corrections.withColumn("close_price", first.close_price + 5))
+    loads = corrected.selectExpr("*", "monotonically_increasing_id() AS bar_id")
+
+    started = tasks_of(lambda: restatement.start_history(loads, PRESETS, folder, corrected=False))
+    history = restatement.rebuilt_table(spark, folder)
+    size, stored, restated_bars = loads.count(), history.read().count(), 100 * 43
+    assert size <= shuffled(started) < 1.1 * size
+
+    restated = tasks_of(lambda: restatement.restate(loads, PRESETS, folder))
+    assert shuffled(restated) < 1.1 * size + 2 * (stored + len(PRESETS) * restated_bars)
+    assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in restated) < size
+    rebuilt = rebuilt_history(bars.current_bars(loads).drop("bar_id"), PRESETS)
+    assert_same_rows(history.read(), rows_of(rebuilt))
+    assert len(history.read().inputFiles()) < len(history.parts()) + 12

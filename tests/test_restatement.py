@@ -3,6 +3,7 @@
 import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
 from barsieve import cli
 from barsieve.jobs import restatement
@@ -63,3 +64,18 @@ def test_a_late_bar_is_carried_into_its_own_horizons(spark, market, tmp_path):
     rescanned = reach_of_changes(revised_bars(raw, raw.bar_id < 10**9))
     assert rescanned.selectExpr("count(*)", "count(changed_date)").first() == (111, 101)
     assert len(hot) > 111
+
+
+def test_odd_loads_are_restated_and_bars_without_a_symbol_stay(spark, market, tmp_path):
+    data, folder = Inputs(spark, market), str(tmp_path)
+    raw, presets = data.table("bars"), data.presets()
+    nameless = raw.withColumns({"symbol": F.lit(None).cast("string"), "bar_id": raw.bar_id + 10**9})
+    loads = raw.union(raw).union(nameless)
+    started = restatement.start_history(loads, presets, folder, corrected=False)
+    unchanged = rows_of(started.where("symbol IS NULL"))
+    assert unchanged
+
+    assert_same_rows(restatement.restate(loads, presets, folder), scan.signal_restatement(market))
+    history = restatement.rebuilt_table(spark, folder).read()
+    assert_same_rows(history.where("symbol IS NULL"), unchanged)
+    assert_same_rows(history.where("symbol IS NOT NULL"), scan.scan_backfill(market))
