intraday_monitor: read each batch three times instead of seven

Symptom: Monitoring 341,700 ticks read 3.68 million rows.
Evidence: Each batch was scanned for its dates, its symbols, its block sizes, its block summaries, its labelled ticks, its pairs and its log rows, and its alerts were resolved once for the alert table and again for the state.
Fix: Take dates and pairs from one tick per symbol and day, label the batch once into a narrow checkpoint that the alert steps share, and resolve the alerts once for both writes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1308 -> 1284 s, shuffle 2.09 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 5.96 -> 3.06 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 306 -> 306 MB; at 6 GB of input CPU 5520 -> 5741 s, shuffle 19.57 -> 18.75 GB, spill 0.00 -> 0.00 GB, read 41.44 -> 27.00 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 554 -> 554 MB; with hot keys, at 1 GB of input CPU 1312 -> 1329 s, shuffle 1.99 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 5.98 -> 3.09 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 298 -> 298 MB.

@@ -5,6 +5,8 @@ instead goes through the block-wise operators of `barsieve.operators.alerts`, st
 state table with one row per symbol and preset, which never expires.
 """
 
+from functools import lru_cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -42,6 +44,12 @@ def _fresh(labelled: DataFrame, state: DataFrame) -> DataFrame:
     )
 
 
+def _one_per_day(ticks: DataFrame) -> DataFrame:
+    """Any one tick of each symbol and day. The same presets watch all the others."""
+    days = ticks.selectExpr("symbol", "date(ts) AS day", "ts", "last_price", "low_price")
+    return materialize(days.dropDuplicates(["symbol", "day"]))
+
+
 class AlertLatch(WatchingJob):
     """Raises alerts from ticks that arrive in ``seq`` order, ignoring stale ones.
 
@@ -64,10 +72,13 @@ class AlertLatch(WatchingJob):
         watched = ticks if watchlist.entries.is_broadcast else watchlist.watchable(ticks)
         self.raise_alerts(watched, watchlist.classify(watched), batch_id)
 
-    def raise_alerts(self, ticks: DataFrame, classified: DataFrame, batch_id: int) -> DataFrame:
+    def raise_alerts(
+        self, ticks: DataFrame, classified: DataFrame, batch_id: int, pairs: DataFrame | None = None
+    ) -> DataFrame:
         """Store the batch's alerts and the state after it, and return the alerts.
 
         A copy of a tick follows it directly and has the same label, so it is never a turn.
+        If ``pairs`` names all that the batch watches, only the labelled ticks need be given.
         """
         state = self.state.read(through=batch_id, keys=ticks.select("symbol").distinct())
         labelled = classified.where("signal_label IS NOT NULL").select(*alerts.ALERT_INPUTS)
@@ -75,7 +86,9 @@ class AlertLatch(WatchingJob):
         turns = materialize(marked.where("turn"))
         resolved = alerts.resolve_turns(turns, turns.select(*PAIR, "prior.*").distinct())
         resolved = resolved.withColumn("alert_no", F.expr("alert_no + coalesce(prior.alerts, 0)"))
-        changes = self._state_changes(resolved, classified, batch_id + 1)
+        resolved = materialize(resolved.drop("prior", "block", "turn", "turn_no", "signal_label"))
+        watched = classified if pairs is None else pairs
+        changes = self._state_changes(resolved, watched, batch_id + 1)
         stored, _ = together(
             ticks.sparkSession,
             lambda: self.alerts.append(alerts.raised_alerts(resolved), batch_id),
@@ -83,7 +96,7 @@ class AlertLatch(WatchingJob):
         )
         return stored
 
-    def _state_changes(self, resolved: DataFrame, classified: DataFrame, version: int) -> DataFrame:
+    def _state_changes(self, resolved: DataFrame, watched: DataFrame, version: int) -> DataFrame:
         """The new state of just those pairs that had a fresh tick."""
         measures = (
             *(f"max_by({flag}, alert_no) AS {flag}" for flag in tick_log.FLAGS),
@@ -148,6 +161,7 @@ class IntradayMonitor(AlertLatch):
         self.listeners = alerts.listeners(subscribers)
         self.outbox = BatchLog(spark, outbox, alerts.OUTBOX)
         self.log = LiveTickLog(spark, folder)
+        self._one_per_day = lru_cache(1)(_one_per_day)
         if self.state.last_batch() is None:
             if self.outbox.has(0):
                 raise ValueError(f"the outbox {outbox} was filled from another state folder")
@@ -156,22 +170,27 @@ class IntradayMonitor(AlertLatch):
             self.state.upsert(flags.selectExpr("*", "0L AS alerts", "0L AS version"), 0)
 
     def process(self, ticks: DataFrame, batch_id: int) -> None:
-        classified = self.classify(ticks, batch_id)
+        """Read the batch three times: for its symbols and days, for labels, and for the log."""
+        watchlist = self.in_force(ticks, batch_id)
 
         def alert() -> None:
-            raised = self.raise_alerts(ticks, classified, batch_id)
+            labelled = self.classify(ticks, batch_id).where("signal_label IS NOT NULL")
+            rows = materialize(labelled.select(*alerts.ALERT_INPUTS))
+            raised = self.raise_alerts(rows, rows, batch_id, watchlist.classify(self._days(ticks)))
             self.outbox.append(alerts.route_alerts(raised, self.listeners), batch_id)
 
         def log() -> None:
-            rows = tick_log.closing_rows(ticks, self.in_force(ticks, batch_id))
-            self.log.table.upsert(rows, batch_id + 1)
+            self.log.table.upsert(tick_log.closing_rows(ticks, watchlist), batch_id + 1)
 
         together(ticks.sparkSession, alert, log)
 
-    def _state_changes(self, resolved: DataFrame, classified: DataFrame, version: int) -> DataFrame:
+    def _days(self, ticks: DataFrame) -> DataFrame:
+        return self._one_per_day(ticks)
+
+    def _state_changes(self, resolved: DataFrame, watched: DataFrame, version: int) -> DataFrame:
         """A pair without a label so far gets a blank row, so that it outlives its logged ticks."""
-        seen = classified.select(*PAIR).distinct().selectExpr("*", "-1L AS version")
-        changes = super()._state_changes(resolved, classified, version)
+        seen = watched.select(*PAIR).distinct().selectExpr("*", "-1L AS version")
+        changes = super()._state_changes(resolved, watched, version)
         return changes.unionByName(seen, allowMissingColumns=True)
 
     def read(self) -> DataFrame:

@@ -75,6 +75,11 @@ class WatchingJob(StreamJob):
         """The stream, less nearly all the ticks that no watchlist will ever want."""
         return stream if self._follows else self.watchlist.watchable(stream)
 
+    def _days(self, ticks: DataFrame) -> DataFrame:
+        """Ticks of every day of a batch. A job that has fewer of them at hand saves a scan."""
+        return ticks
+
     def _find_in_force(self, ticks: DataFrame, batch_id: int) -> Watchlist:
-        watchlist = self.watchlist.for_batch(ticks, batch_id) if self._follows else self.watchlist
-        return watchlist.fitted_to(ticks)
+        if self._follows:
+            return self.watchlist.for_batch(self._days(ticks), batch_id).fitted_to(ticks)
+        return self.watchlist.fitted_to(ticks)

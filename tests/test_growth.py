@@ -6,6 +6,7 @@ from datetime import date
 from unittest.mock import Mock, patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from barsieve.jobs import monitoring, restatement, retention, sharing, tick_store
 from barsieve.operators import alerts, bars, evaluation, search
@@ -18,7 +19,7 @@ from barsieve.plans.inputs import Inputs
 from barsieve.runtime import small_table
 from barsieve.schemas import INPUT_TABLES
 from barsieve.streaming import quotes, replay
-from barsieve.streaming.alerts import AlertLatch
+from barsieve.streaming.alerts import AlertLatch, IntradayMonitor
 from barsieve.streaming.base import TrimmedTable
 from tests.brute_force import evaluation as brute_force
 from tests.compare import assert_same_rows, rows_of
@@ -57,6 +58,10 @@ def shuffled(tasks):
     return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
 
 
+def scanned(tasks):
+    return sum(task["Input Metrics"]["Records Read"] for task in tasks)
+
+
 @pytest.fixture
 def watching(spark, frame):
     """A watchlist of so many made-up symbols, each under two presets in every run."""
@@ -470,3 +475,28 @@ def test_a_restatement_shuffles_its_rows_once_per_step(
     rebuilt = rebuilt_history(bars.current_bars(loads).drop("bar_id"), PRESETS)
     assert_same_rows(history.read(), rows_of(rebuilt))
     assert len(history.read().inputFiles()) < len(history.parts()) + 12
+
+
+@pytest.mark.parametrize("broadcast_rows, scans", [(500, 3), (50, 5)], ids=["short", "long"])
+def test_a_monitor_scans_a_batch_few_times_and_keeps_unlabelled_pairs(
+    spark, frame, tmp_path, tasks_of, watching, polling, broadcast_rows, scans
+):
+    polled = polling(100, 100)
+    odd = {
+        "symbol": F.expr("nullif(symbol, 'S2')"),
+        "last_price": F.expr("IF(symbol = 'S1', NULL, last_price)"),
+    }
+    polled.union(polled.where("symbol = 'S3'")).withColumns(odd).write.parquet(f"{tmp_path}/ticks")
+    ticks, watchlist = spark.read.parquet(f"{tmp_path}/ticks"), watching(100).pinned(broadcast_rows)
+    audience = "subscriber_id string, destination string, preset string, realtime boolean"
+    subscribers = frame(audience, [("made-up", "nowhere", "p0", True)])
+    logged = frame(INPUT_TABLES["tick_log"], [])
+    folders = (f"{tmp_path}/state", f"{tmp_path}/outbox")
+    monitor = IntradayMonitor(spark, *folders, watchlist, subscribers, logged)
+
+    tasks = tasks_of(lambda: monitor.process(ticks, 0))
+    assert scanned(tasks) - monitor.alerts.read().count() < (scans + 0.5) * ticks.count()
+    expected = alerts.replay_alerts(watching(100).classify(ticks.distinct()))
+    assert_same_rows(monitor.alerts.read(), rows_of(expected))
+    pairs = {(row.symbol, row.preset): row.alerts for row in monitor.log.pairs().collect()}
+    assert len(pairs) == 2 * 99 and pairs["S1", "p0"] == 0 < pairs["S3", "p0"]
