monitor_with_retention: scan the log less when trimming

Symptom: Monitoring 341,700 ticks with four trims read 3.36 million rows.
Evidence: Each trim of a long log scanned it three times: to count it, to draw a cutoff, and to filter by a struct comparison that Parquet cannot use to skip rows.
Fix: Tell from the draw itself whether the log is long, and add a filter on the stored quarter of an hour, so that Parquet skips older pages and files.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1393 -> 1093 s, shuffle 2.12 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 7.04 -> 3.49 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 306 -> 306 MB; at 6 GB of input CPU 5782 -> 5326 s, shuffle 19.63 -> 18.81 GB, spill 0.00 -> 0.00 GB, read 47.64 -> 28.82 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 554 -> 554 MB; with hot keys, at 1 GB of input CPU 1436 -> 1336 s, shuffle 2.02 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 6.89 -> 3.45 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 298 -> 298 MB.

@@ -99,13 +99,18 @@ def proposed_cutoffs(rows: DataFrame, key: Column, limit: int) -> Iterator:
     """Values of ``key`` that about 2, 16, 128 and more times ``limit`` rows reach, and then None.
 
     They are estimates, which spare a search for the greatest keys most of a long table. The caller
-    goes on to the next until enough rows do reach one; None stands for the whole table.
+    goes on to the next until enough rows do reach one; None stands for the whole table. It comes
+    once a draw shows that a cutoff would spare less than half, so the table need not be counted.
     """
-    size, wanted = rows.count(), 2 * limit
-    while 2 * wanted <= size:
+    wanted = 2 * limit
+    while True:
         place = min(wanted, _KEYS_DRAWN)
         drawn = rows.sample(place / wanted, seed=0).select(key.alias("key"))
-        yield drawn.orderBy(F.desc("key")).limit(place).agg(F.min("key")).first()[0]
+        greatest = drawn.orderBy(F.desc("key")).limit(2 * place)
+        keys = greatest.agg(F.sort_array(F.collect_list("key"), asc=False)).first()[0]
+        if len(keys) < 2 * place:
+            break
+        yield keys[place - 1]
         wanted *= 8
     yield None
 

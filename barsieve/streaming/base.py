@@ -189,6 +189,9 @@ class TrimmedTable(MergedTable):
     ``order`` lists SQL expressions of plain types that leave no ties, and a merge may only replace
     a row by a later one. A trim stores what it keeps beside the writer's own folders, along with a
     *floor*: the place of the first row kept. Reads and compactions drop all that lies below it.
+
+    Parquet cannot skip rows by their place. ``may_reach`` gives a test of stored columns that it
+    can use instead, and that every row at or above a place passes.
     """
 
     def __init__(
@@ -200,10 +203,11 @@ class TrimmedTable(MergedTable):
         order: Sequence[str],
         compact_every: int = 100,
         arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        may_reach: Callable[[Sequence], Column] = lambda place: F.lit(True),
     ):
         super().__init__(spark, path, schema, merge, compact_every, arrange)
         self._trims = AppendTable(spark, f"{path}/trims", schema)
-        self._place = _as_struct(map(F.expr, order))
+        self._place, self._may_reach = _as_struct(map(F.expr, order)), may_reach
 
     def trim(self, limit: int) -> None:
         """Keep the last ``limit`` rows. A table that is no longer than that stays as it is.
@@ -215,7 +219,8 @@ class TrimmedTable(MergedTable):
         if (through := self.last_batch()) is None:
             return
         for cutoff in proposed_cutoffs(self._unmerged(through), self._place, limit):
-            rows = materialize(self.read(through, where=cutoff and self._reaches(cutoff)))
+            newest = cutoff and self._may_reach(cutoff) & self._reaches(cutoff)
+            rows = materialize(self.read(through, where=newest))
             if floor := list(retention_floor(rows, self._place, limit) or ()):
                 kept = self._arrange(rows.where(self._reaches(floor)))
                 self._trims.rewrite(kept, through, note={"floor": floor})

@@ -1,9 +1,9 @@
 """What the live monitor keeps of the past: each pair's alert state, and its log of ticks."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsieve.operators import tick_log
@@ -41,6 +41,19 @@ def _by_quarter(ticks: DataFrame) -> DataFrame:
     return ticks.withColumn("quarter", F.expr(tick_log.QUARTER)).sortWithinPartitions("quarter")
 
 
+def _from_quarter_of(place: Sequence) -> Column:
+    """A test of ``quarter`` that all rows from this place in `_LOG_ORDER` on pass.
+
+    Only the monitor's own rows are in order of time, and files that lack the column are read whole.
+    """
+    is_new, ts, *_ = place
+    if not is_new:
+        return F.lit(True)
+    hour, minute, _ = ts.replace(" ", "T").split(":")
+    first = f"{hour}{int(minute) - int(minute) % tick_log.PART_MINUTES:02d}"
+    return F.col("quarter").isNull() | (F.col("quarter") >= first)
+
+
 class LiveTickLog:
     """The ``tick_log`` in a monitor's state folder, which can be read and trimmed while it runs.
 
@@ -53,7 +66,14 @@ class LiveTickLog:
         path, schema = f"{folder}/tick_log", _by_quarter(no_rows).schema
         self.state = alert_state(spark, folder)
         self.table = TrimmedTable(
-            spark, path, schema, tick_log.last_per_minute, _LOG_ORDER, compact_every, _by_quarter
+            spark,
+            path,
+            schema,
+            tick_log.last_per_minute,
+            _LOG_ORDER,
+            compact_every,
+            arrange=_by_quarter,
+            may_reach=_from_quarter_of,
         )
 
     def read(self) -> DataFrame:

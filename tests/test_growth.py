@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barsieve.jobs import monitoring, restatement, retention, sharing, tick_store
-from barsieve.operators import alerts, bars, evaluation, search
+from barsieve.operators import alerts, bars, evaluation, search, tick_log
 from barsieve.operators.rolling import formula, newest, overall, rolling, with_series
 from barsieve.operators.scan import rebuilt_history
 from barsieve.operators.settings import Preset
@@ -21,6 +21,7 @@ from barsieve.schemas import INPUT_TABLES
 from barsieve.streaming import quotes, replay
 from barsieve.streaming.alerts import AlertLatch, IntradayMonitor
 from barsieve.streaming.base import TrimmedTable
+from barsieve.streaming.tick_log import LiveTickLog
 from tests.brute_force import evaluation as brute_force
 from tests.compare import assert_same_rows, rows_of
 
@@ -500,3 +501,17 @@ def test_a_monitor_scans_a_batch_few_times_and_keeps_unlabelled_pairs(
     assert_same_rows(monitor.alerts.read(), rows_of(expected))
     pairs = {(row.symbol, row.preset): row.alerts for row in monitor.log.pairs().collect()}
     assert len(pairs) == 2 * 99 and pairs["S1", "p0"] == 0 < pairs["S3", "p0"]
+
+
+def test_a_trim_scans_a_long_log_little_more_than_once(spark, frame, tmp_path, tasks_of, polling):
+    log, blank = LiveTickLog(spark, str(tmp_path)), frame(INPUT_TABLES["tick_log"], [])
+    ticks = polling(1000, 200).selectExpr("seq AS row_no", "symbol", "ts", "'p' AS preset")
+    rows = tick_log.new_rows(blank.unionByName(ticks, allowMissingColumns=True), "row_no")
+    inherited = rows.where("row_no % 100 = 0").withColumn("is_new", F.lit(False))
+    log.table.upsert(inherited.withColumn("ts", F.expr("nullif(ts, ts)")), 0)
+    log.table.upsert(inherited.withColumn("ts", F.expr("ts + INTERVAL 1 DAY")), 1)
+    log.table.upsert(rows.coalesce(1), 2)
+
+    assert scanned(tasks_of(lambda: log.trim(6500))) < 1.5 * 204_000
+    kept = log.table.read().selectExpr("count(*)", "min(row_no)", "min(is_new)").first()
+    assert kept == (6500, 200_000 - 6500, True)
